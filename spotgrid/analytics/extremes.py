@@ -5,10 +5,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import SLOT_MINUTES, SLOTS_PER_HOUR, add_slots
+from spotgrid.functions.clock import SLOT_MINUTES, SLOTS_PER_HOUR
 from spotgrid.functions.dates import month_start
 from spotgrid.functions.numbers import array_sum, six_decimals, sorted_quantile, total
-from spotgrid.operators.curves import priced_part
+from spotgrid.operators.curves import explode_slots, priced_part
 from spotgrid.operators.points import ZONE_DAY
 from spotgrid.operators.spans import merge_spans_by_block
 
@@ -35,21 +35,20 @@ def negative_spells(steps: DataFrame) -> DataFrame:
 def cheapest_windows(curves: DataFrame, hours: int = 3) -> DataFrame:
     """Each zone-day's cheapest stretch of ``hours`` priced hours, the earliest on ties."""
     width = hours * SLOTS_PER_HOUR
-    first, length = F.col("point_slots")[0], F.size("prices")
-
-    def mean_from(start: Column) -> Column:
-        return total(F.get("prices", start + offset) for offset in range(width)) / width
-
-    starts = F.sequence(first, length - width)
-    ranked = F.transform(starts, lambda at: F.struct(six_decimals(mean_from(at)), at.alias("slot")))
+    slot, first, length = F.col("slot"), F.col("point_slots")[0], F.size("prices")
+    mean = total(F.get("prices", slot + offset) for offset in range(width)) / width
+    # Less than the sixth decimal's worth is added for the start, which settles only ties.
+    rank = six_decimals("mean") + slot * 1e-8
     return (
         curves.where(length - first >= width)
-        .withColumn("slot", F.array_min(ranked)["slot"])
-        .select(
-            *ZONE_DAY,
-            add_slots("day_start", F.col("slot")).alias("start_ts"),
-            mean_from(F.col("slot")).alias("window_price"),
-            (array_sum(priced_part()) / (length - first)).alias("day_price"),
+        .withColumn("day_price", array_sum(priced_part()) / (length - first))
+        .transform(explode_slots, first, length - width)
+        .withColumn("mean", mean)
+        .groupBy(*ZONE_DAY)
+        .agg(
+            F.min_by("ts", rank).alias("start_ts"),
+            F.min_by("mean", rank).alias("window_price"),
+            F.first("day_price").alias("day_price"),
         )
     )
 

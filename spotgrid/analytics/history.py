@@ -1,6 +1,11 @@
 """Each zone's whole history as a series: filled, compacted or thinned."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import add_slots, local_date, slots_between
@@ -12,6 +17,9 @@ from spotgrid.workspace import checkpoint
 # An outage is filled in pieces of at most a month, which spread over the cluster.
 _PIECE_SLOTS = 31 * 96
 
+# Times cross to Python as seconds, because Arrow timestamps depend on the session time zone.
+_SEGMENT_SCHEMA = "zone string, start bigint, end bigint, low double, high double, at_edge boolean"
+
 
 def fill_history(current: DataFrame, market: Market = OSLO) -> DataFrame:
     """Every quarter-hour from a zone's first price to its last, carrying prices over any gap.
@@ -62,52 +70,53 @@ def thin_steps(steps: DataFrame, max_error: float = 5.0) -> DataFrame:
     offered to one another. No two neighbours of the result fit in one segment, so a zone has fewer
     than twice the least possible number.
     """
-    pieces = steps.select(
-        "zone",
-        month_start("delivery_date").alias("month_start"),
-        "valid_from",
-        "valid_to",
-        F.col("price").alias("low"),
-        F.col("price").alias("high"),
+    cut_greedily = _greedy_cutter(2 * max_error)
+    monthly = checkpoint(
+        steps.select(
+            "zone",
+            month_start("delivery_date").alias("month_start"),
+            F.unix_seconds("valid_from").alias("start"),
+            F.unix_seconds("valid_to").alias("end"),
+            F.col("price").alias("low"),
+            F.col("price").alias("high"),
+        )
+        .groupBy("zone", "month_start")
+        .applyInArrow(cut_greedily, _SEGMENT_SCHEMA)
     )
-    monthly = checkpoint(_greedy_segments(pieces, ["zone", "month_start"], 2 * max_error))
-    monthly = monthly.drop("month_start")
-    joined = _greedy_segments(monthly.where("at_edge"), ["zone"], 2 * max_error)
-    return (
-        monthly.where("NOT at_edge")
-        .unionByName(joined)
-        .selectExpr("zone", "valid_from", "valid_to", "(low + high) / 2 AS price")
+    joined = monthly.where("at_edge").groupBy("zone").applyInArrow(cut_greedily, _SEGMENT_SCHEMA)
+    segments = monthly.where("NOT at_edge").unionByName(joined)
+    return segments.select(
+        "zone",
+        F.timestamp_seconds("start").alias("valid_from"),
+        F.timestamp_seconds("end").alias("valid_to"),
+        (F.col("low") + (F.col("high") - F.col("low")) / 2).alias("price"),
     )
 
 
-def _greedy_segments(pieces: DataFrame, keys: list[str], max_width: float) -> DataFrame:
-    """Join each key's touching pieces from left to right while they fit in ``max_width``."""
-
-    def state(closed: Column, open_segment: Column) -> Column:
-        return F.struct(closed.alias("closed"), open_segment.alias("open"))
-
-    def close(so_far: Column) -> Column:
-        return F.concat(so_far["closed"], F.array(so_far["open"]))
-
-    def take(so_far: Column, piece: Column) -> Column:
-        segment = so_far["open"]
-        low, high = F.least(segment["low"], piece["low"]), F.greatest(segment["high"], piece["high"])
-        fits = (segment["valid_to"] == piece["valid_from"]) & (high - low <= max_width)
-        grown = F.struct(
-            segment["valid_from"].alias("valid_from"),
-            piece["valid_to"].alias("valid_to"),
-            low.alias("low"),
-            high.alias("high"),
+def _greedy_cutter(max_width: float) -> Callable[[pa.Table], pa.Table]:
+    """Joins a zone's touching pieces from left to right while their prices fit in ``max_width``."""
+
+    def cut(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by("start")
+        lows, highs = pieces["low"].to_numpy(), pieces["high"].to_numpy()
+        touches = pieces["start"].to_numpy()[1:] == pieces["end"].to_numpy()[:-1]
+        starts, bottom, top = [], math.inf, -math.inf
+        for index, (low, high) in enumerate(zip(lows.tolist(), highs.tolist(), strict=True)):
+            bottom, top = min(bottom, low), max(top, high)
+            if index == 0 or top - bottom > max_width or not touches[index - 1]:
+                starts.append(index)
+                bottom, top = low, high
+        firsts = np.array(starts)
+        lasts = np.append(firsts[1:], len(pieces)) - 1
+        return pa.table(
+            {
+                "zone": pieces["zone"].take(firsts),
+                "start": pieces["start"].take(firsts),
+                "end": pieces["end"].take(lasts),
+                "low": np.minimum.reduceat(lows, firsts),
+                "high": np.maximum.reduceat(highs, firsts),
+                "at_edge": (firsts == 0) | (firsts == firsts[-1]),
+            }
         )
-        return F.when(fits, state(so_far["closed"], grown)).otherwise(state(close(so_far), piece))
 
-    in_order = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "low", "high")))
-    start = state(F.slice("pieces", 1, 0), F.col("pieces")[0])
-    return (
-        pieces.groupBy(*keys)
-        .agg(in_order.alias("pieces"))
-        .withColumn("segments", F.aggregate(F.slice("pieces", 2, F.size("pieces")), start, take, close))
-        .withColumn("last", F.size("segments") - 1)
-        .select(*keys, "last", F.posexplode_outer("segments").alias("position", "segment"))
-        .select(*keys, "segment.*", F.expr("position IN (0, last)").alias("at_edge"))
-    )
+    return cut

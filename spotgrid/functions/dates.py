@@ -99,9 +99,9 @@ def range_error(start: ColumnOrName, end: ColumnOrName) -> Column:
 def _offset(reference: ColumnOrName, unit_sizes: dict[str, int]) -> Column:
     signed_digits = F.regexp_extract(reference, RELATIVE_REFERENCE, 2)
     unit = F.regexp_extract(reference, RELATIVE_REFERENCE, 3)
-    count = F.regexp_replace(signed_digits, "(?<=[+-])$", "1").try_cast("int")  # a bare sign is 1
+    count = F.regexp_replace(signed_digits, "(?<=[+-])$", "1")  # a bare sign counts one
     sizes = F.map_from_arrays(F.lit(list(unit_sizes)), F.lit(list(unit_sizes.values())))
-    return count * F.try_element_at(sizes, unit)
+    return F.nullif(count, F.lit("")).cast("int") * F.try_element_at(sizes, unit)
 
 
 def _within_calendar(day: Column) -> Column:

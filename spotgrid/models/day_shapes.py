@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import SLOTS_PER_HOUR
 from spotgrid.functions.numbers import array_sum, mean_of
+from spotgrid.operators.columns import compute_once
 from spotgrid.operators.curves import hour_quarters
 from spotgrid.operators.points import ZONE_DAY
 from spotgrid.workspace import checkpoint, small_frame
@@ -28,7 +29,7 @@ def whole_days(curves: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), F.lit(slots - 1), F.lit(SLOTS_PER_HOUR))
     hours = F.transform(starts, lambda start: mean_of(hour_quarters(start)))
     complete = (F.size("prices") == slots) & (F.col("point_slots")[0] < SLOTS_PER_HOUR)
-    return curves.where(complete).select(*ZONE_DAY, hours.alias("hours"))
+    return compute_once(curves.where(complete), hours=hours).select(*ZONE_DAY, "hours")
 
 
 def cluster_shapes(days: DataFrame, clusters: int = 4, seed: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -37,12 +38,11 @@ def cluster_shapes(days: DataFrame, clusters: int = 4, seed: int = 1) -> tuple[D
     Returns each day's ``cluster_no`` and ``distance`` from the cluster's mean, and the mean shapes.
     """
     shapes = checkpoint(
-        days.withColumn("mean", array_sum("hours") / HOURS)
-        .withColumn("hours", F.zip_with("hours", F.array_repeat("mean", HOURS), lambda a, b: a - b))
-        .withColumn("deviation", _length(F.col("hours")) / HOURS**0.5)
-        .where(F.col("deviation") > MIN_DEVIATION)
-        .withColumn("shape", F.zip_with("hours", F.array_repeat("deviation", HOURS), F.try_divide))
-        .select(*ZONE_DAY, "shape")
+        days.transform(compute_once, mean=array_sum("hours") / HOURS)
+        .transform(compute_once, shape=F.transform("hours", lambda price: price - F.col("mean")))
+        .transform(compute_once, scale=_length(F.col("shape")) / HOURS**0.5)
+        .where(F.col("scale") > MIN_DEVIATION)
+        .select(*ZONE_DAY, F.transform("shape", lambda gap: gap / F.col("scale")).alias("shape"))
     ).withColumn("features", array_to_vector(F.col("shape")))
     if shapes.isEmpty():
         assigned, centres = shapes.withColumn("cluster_no", F.lit(0)), []

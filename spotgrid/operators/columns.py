@@ -1,0 +1,16 @@
+"""A guard for columns that are costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, but each expression is evaluated exactly once per row.
+
+    The optimizer copies a plain column's expression into later filters and array functions, where
+    it may run again for every element. It does not look through a generator, so the columns are
+    passed through one that yields a single row.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    kept = (name for name in frame.columns if name not in columns)
+    return frame.select(*kept, F.inline(F.array(values)))

@@ -26,6 +26,7 @@ from spotgrid.functions.clock import (
 )
 from spotgrid.functions.numbers import mean_of, total, weighted_mean
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.columns import compute_once
 from spotgrid.operators.points import ZONE_DAY
 
 _CURVE_COLUMNS = ("day_start", "prices", "point_slots")
@@ -108,11 +109,11 @@ def day_curves(current: DataFrame, market: Market = OSLO) -> DataFrame:
         return F.array_repeat(point["price"], until - point["slot"])
 
     unpriced = F.array_repeat(F.lit(None).cast("double"), F.col("points")[0]["slot"])
-    return with_day_bounds(days, market).select(
-        *ZONE_DAY,
-        "day_start",
-        F.concat(unpriced, F.flatten(F.transform("points", held))).alias("prices"),
-        F.col("points.slot").alias("point_slots"),
+    prices = F.concat(unpriced, F.flatten(F.transform("points", held)))
+    return (
+        with_day_bounds(days, market)
+        .transform(compute_once, prices=prices, point_slots=F.col("points.slot"))
+        .select(*ZONE_DAY, *_CURVE_COLUMNS)
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.dates import LAST_AUCTION, TODAY, days_until, range_error, resolve_reference
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.columns import compute_once
 from spotgrid.operators.zones import Catalog, expand_zones
 
 ORDER_TERMS = ("start_date", "end_date", "resolution", "convert_to_nok")
@@ -27,12 +28,9 @@ def resolve_dates(requests: DataFrame, market: Market = OSLO) -> DataFrame:
     Relative references count from each request's ``as_of``; the real clock is never read.
     """
     dates = F.transform(date_references(), lambda text: resolve_reference(text, "as_of", market))
-    return (
-        requests.withColumn("dates", dates)
-        .withColumns({"start_date": F.col("dates")[0], "end_date": F.col("dates")[1]})
-        .withColumn("error", range_error("start_date", "end_date"))
-        .drop("dates")
-    )
+    start, end = F.col("dates")[0], F.col("dates")[1]
+    resolved = {"start_date": start, "end_date": end, "error": range_error(start, end)}
+    return compute_once(requests, dates=dates).withColumns(resolved).drop("dates")
 
 
 def with_valid_range(rows: DataFrame) -> DataFrame:

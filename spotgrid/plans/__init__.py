@@ -5,3 +5,23 @@ stop; without one the job uses a new folder under ``spark.checkpoint.dir``.
 
 The folder ``sql`` states in plain DuckDB SQL what each job must return, and the tests compare them.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job that needs nothing but a session and a data folder, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            required = [item.name for item in parameters if item.default is item.empty]
+            if required == ["spark", "data_dir"] and not name.startswith("_"):
+                found[name] = function
+    return found

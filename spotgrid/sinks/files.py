@@ -15,6 +15,7 @@ class MarkerFolder:
     """A folder of small text files, each of which appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._path_type(path)
         self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -47,4 +48,4 @@ class MarkerFolder:
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._path_type(self._folder, name)):
-            raise OSError(f"Could not publish {name} in {self._folder}")
+            raise OSError(f"Could not publish {name} in {self.path}")

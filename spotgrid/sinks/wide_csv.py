@@ -32,19 +32,22 @@ def write_wide_csv(
     A long export is cut into files of ``lines_per_file`` lines, each with the header, that are
     written in parallel and named in time order. Pass None for a single file per request.
     """
-    elapsed = slots_between(local_midnight("start_date", market), "ts") * SLOT_MINUTES
-    line = (elapsed / F.col("step_minutes")).cast("long").alias("line")
-    rows = periods.groupBy(key, "ts", line).agg(
-        F.sort_array(F.collect_list(F.struct("zone", "price"))).alias("cells")
-    )
+    elapsed = slots_between(local_midnight("start_date", market), "ts").cast("long") * SLOT_MINUTES
+    line = F.col("line")
+    file_start = line - line % lines_per_file if lines_per_file else F.lit(0)
     header = F.concat(F.lit(SEPARATOR), F.array_join(F.transform("cells.zone", _quote), SEPARATOR))
     prices = F.array_join(F.col("cells.price").cast("array<string>"), SEPARATOR, "")
     text = F.concat_ws(SEPARATOR, local_text("ts", market), prices)
-    file_start = F.col("line") - F.col("line") % lines_per_file if lines_per_file else F.lit(0)
-    texts = F.when(F.col("line") == file_start, F.array(header, text)).otherwise(F.array(text))
+    texts = F.when(line == F.col("file"), F.array(header, text)).otherwise(F.array(text))
+    # Creating files costs more than their bytes suggest, so the tasks must not be coalesced.
+    tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.select(key, file_start.alias("file"), "line", F.posexplode(texts).alias("turn", "text"))
-        .repartitionByRange(key, "file")
+        periods.withColumn("line", (elapsed / F.col("step_minutes")).cast("long"))
+        .select(key, file_start.alias("file"), "line", "ts", "zone", "price")
+        .repartitionByRange(tasks, key, "file")
+        .groupBy(key, "file", "line", "ts")
+        .agg(F.sort_array(F.collect_list(F.struct("zone", "price"))).alias("cells"))
+        .select(key, "line", F.posexplode(texts).alias("turn", "text"))
         .sortWithinPartitions(key, "line", "turn")
         .select(key, "text")
         .write.mode("overwrite")
@@ -83,7 +86,7 @@ def read_wide_csv(spark: SparkSession, path: str, key: str = "request_id") -> Da
             "column_no",
             F.substring_index("text", SEPARATOR, 1).alias("time_text"),
             F.element_at("zones", F.col("column_no")).alias("zone"),
-            F.col("cell").try_cast("double").alias("price"),
+            F.nullif("cell", F.lit("")).cast("double").alias("price"),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.numbers import parse_decimal
+from spotgrid.operators.columns import compute_once
 
 SEPARATOR = ";"
 
@@ -34,42 +35,37 @@ def archive_rejects(files: DataFrame) -> DataFrame:
 
 
 def _files(files: DataFrame) -> DataFrame:
-    body, text = F.col("body"), F.col("text")
+    body, text = F.coalesce("body", F.lit("")), F.col("text")
     without_mark = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
     reason = F.when(text == "", "empty_file").when(~text.startswith(SEPARATOR), "bad_header")
-    texts = files.select("file_id", "unit", F.coalesce(without_mark, F.lit("")).alias("text"))
-    return texts.withColumn("reason", reason)
+    return files.select("file_id", "unit", without_mark.alias("text")).withColumn("reason", reason)
 
 
 def _lines(files: DataFrame) -> DataFrame:
     time_text = F.substring_index("text", SEPARATOR, 1)
+    ts = F.when(time_text.rlike(_TIME), time_text.try_cast("timestamp"))
     reason = F.when(F.size("fields") != F.size("header"), "wrong_field_count")
     return (
         _files(files)
         .where("reason IS NULL")
-        .select("file_id", "unit", F.split("text", _LINE_END).alias("lines"))
+        .transform(compute_once, lines=F.split("text", _LINE_END))
         .withColumn("header", _fields(F.col("lines")[0]))
-        .select("file_id", "unit", "header", F.posexplode_outer("lines").alias("position", "text"))
+        .select("file_id", "unit", "header", F.posexplode("lines").alias("position", "text"))
         .where("position > 0 AND text != ''")
-        .withColumns(
-            {
-                "line_no": F.col("position") + 1,
-                "fields": _fields(F.col("text")),
-                "ts": F.when(time_text.rlike(_TIME), time_text.try_cast("timestamp")),
-            }
-        )
+        .transform(compute_once, fields=_fields(F.col("text")), ts=ts)
+        .withColumn("line_no", F.col("position") + 1)
         .withColumn("reason", reason.when(F.isnull("ts"), "bad_time"))
     )
 
 
 def _cells(files: DataFrame) -> DataFrame:
-    cell = F.posexplode_outer("fields").alias("column_no", "text")
+    cell = F.posexplode("fields").alias("column_no", "text")
     return (
         _lines(files)
         .where("reason IS NULL")
         .select("file_id", "unit", "header", "line_no", "ts", cell)
         .where("column_no > 0 AND text != ''")
-        .withColumns({"zone": F.get("header", "column_no"), "price": parse_decimal("text")})
+        .transform(compute_once, zone=F.get("header", "column_no"), price=parse_decimal("text"))
         .withColumn("reason", F.when(F.isnull("price"), "bad_number"))
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.dates import absolute_date
 from spotgrid.functions.numbers import parse_decimal
+from spotgrid.operators.columns import compute_once
 
 SERIES_KEY = "0:0:0:0"
 
@@ -31,7 +32,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         .when(~_is_json_object(), "bad_json")
         .when(F.coalesce(F.array_size(datasets), F.lit(0)) == 0, "no_data")
     )
-    return payloads.withColumn("reason", reason).withColumn("accepted", F.isnull("reason"))
+    return compute_once(payloads, reason=reason).withColumn("accepted", F.isnull("reason"))
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
@@ -49,33 +50,29 @@ def decode_rates(payloads: DataFrame) -> DataFrame:
     dataset = _parse(F.get("data.dataSets", 0), DATASET_SCHEMA)
     dimension = _parse(F.get("data.structure.dimensions.observation", 0), DIMENSION_SCHEMA)
     keys, key = F.map_keys("observations"), F.col("key")
-    entries = (
+    first_of_key = ~F.col("keys_repeat") | (F.array_position(keys, key) == F.col("place") + 1)
+    rate_date = F.when(F.length("date_text") == 10, absolute_date("date_text"))
+    return (
         payloads.where(_succeeded() & _is_json_object())
         .select(*kept, _parse(F.col("body"), REPLY_SCHEMA)["data"].alias("data"))
+        .transform(
+            compute_once,
+            observations=dataset["series"][SERIES_KEY]["observations"],
+            periods=dimension["values"],
+        )
+        .withColumn("keys_repeat", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("*", F.posexplode("observations").alias("place", "key", "entry"))
+        .where(key.rlike(_POSITION) & first_of_key)
         .select(
             *kept,
-            dataset["series"][SERIES_KEY]["observations"].alias("observations"),
-            dimension["values"].alias("periods"),
+            key.try_cast("int").alias("obs_index"),
+            F.get_json_object(F.get("periods", key.try_cast("int")), "$.name").alias("date_text"),
+            F.get_json_object("entry", "$[0]").alias("rate_text"),
         )
-        .withColumn("keys_repeat", F.size(F.array_distinct(keys)) < F.size(keys))
-        # The outer form keeps the optimizer from adding a filter that parses every body again.
-        .select("*", F.posexplode_outer("observations").alias("place", "key", "entry"))
-        .where(key.rlike(_POSITION))
-        .where(~F.col("keys_repeat") | (F.array_position(keys, key) == F.col("place") + 1))
-        .withColumn("obs_index", key.try_cast("int"))
-    )
-    texts = entries.select(
-        *kept,
-        "obs_index",
-        F.json_tuple(F.get("periods", "obs_index"), "name").alias("date_text"),
-        F.get_json_object("entry", "$[0]").alias("rate_text"),
+        .transform(compute_once, rate_date=rate_date, rate=parse_decimal("rate_text"))
+        .where("rate_date IS NOT NULL AND rate IS NOT NULL")
+        .drop("date_text", "rate_text")
     )
-    return texts.select(
-        *kept,
-        "obs_index",
-        F.when(F.length("date_text") == 10, absolute_date("date_text")).alias("rate_date"),
-        parse_decimal("rate_text").alias("rate"),
-    ).where("rate_date IS NOT NULL AND rate IS NOT NULL")
 
 
 def _parse(text: Column, schema: str) -> Column:
