@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import add_slots, local_date, slots_between
+from spotgrid.functions.clock import add_slots, local_date, local_midnight, slots_between
 from spotgrid.functions.dates import month_start
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.spans import merge_spans_by_block
+from spotgrid.operators.points import ZONE_DAY
+from spotgrid.operators.spans import merge_spans
 from spotgrid.workspace import checkpoint
 
 # An outage is filled in pieces of at most a month, which spread over the cluster.
@@ -58,9 +59,30 @@ def fill_history(current: DataFrame, market: Market = OSLO) -> DataFrame:
     )
 
 
-def flat_intervals(steps: DataFrame) -> DataFrame:
-    """The maximal intervals over which a zone's price stays the same, also across midnight."""
-    return merge_spans_by_block(steps, ["zone"], "delivery_date", {"price": F.max}, same="price")
+def flat_intervals(current: DataFrame, market: Market = OSLO) -> DataFrame:
+    """The maximal intervals over which a zone's price stays the same.
+
+    Within a day these are the steps that change the price. Only its first and last can go
+    on in another day, so only they are merged per zone.
+    """
+    day = Window.partitionBy(*ZONE_DAY).orderBy("valid_from")
+    day_end = local_midnight(F.date_add("delivery_date", 1), market)
+    changes = (
+        current.withColumnRenamed("ts", "valid_from")
+        .withColumn("delivery_date", local_date("valid_from", market))
+        .withColumn("last_price", F.lag("price").over(day))
+        .where("last_price IS DISTINCT FROM price")
+        .withColumn("next_change", F.lead("valid_from").over(day))
+        .select(
+            "zone",
+            "valid_from",
+            F.coalesce("next_change", day_end).alias("valid_to"),
+            "price",
+            (F.isnull("last_price") | F.isnull("next_change")).alias("at_edge"),
+        )
+    )
+    overnight = merge_spans(changes.where("at_edge"), ["zone"], {"price": F.max}, same="price")
+    return changes.where("NOT at_edge").unionByName(overnight).drop("at_edge")
 
 
 def thin_steps(steps: DataFrame, max_error: float = 5.0) -> DataFrame:

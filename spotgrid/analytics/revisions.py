@@ -7,31 +7,40 @@ first ordered within the hour in which they happened, and only the outcome of ea
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import HOUR_SECONDS, local_date
+from spotgrid.functions.clock import HOUR_SECONDS, local_date, utc_date
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import call_orders, order_days
-from spotgrid.operators.points import ZONE_DAY, newest_prices, prune_points, usable_points
+from spotgrid.operators.points import (
+    MAX_BROADCAST_ZONE_DAYS,
+    ZONE_DAY,
+    newest_prices,
+    prune_points,
+    usable_points,
+)
+from spotgrid.workspace import checkpoint
 
 POINT = ["zone", "ts"]
 
+# What one task sorts in well under a second.
+MAX_DAY_ROWS = 100_000
 
-def price_versions(points: DataFrame) -> DataFrame:
+
+def price_versions(points: DataFrame, max_day_rows: int = MAX_DAY_ROWS) -> DataFrame:
     """Every version of every price, numbered, with ``known_from`` and ``known_to``.
 
-    A download that confirms the price starts no version; a return to an earlier price does.
+    A download that confirms the price starts no version; a return to an earlier price does. A count
+    first finds the zone-days with over ``max_day_rows`` rows. Only they need the detour by hours;
+    all others take a single shuffle.
     """
-    within_hour = Window.partitionBy(*POINT, _hour("fetched_at")).orderBy("fetched_at")
-    overall = Window.partitionBy(*POINT).orderBy("fetched_at")
-    changes = _downloads(usable_points(points))
-    for window in (within_hour, overall):
-        confirms = F.lag("price").over(window).eqNullSafe(F.col("price"))
-        changes = changes.withColumn("confirms", confirms).where("NOT confirms")
-    return changes.select(
-        *POINT,
-        F.row_number().over(overall).alias("version_no"),
-        "price",
-        F.col("fetched_at").alias("known_from"),
-        F.lead("fetched_at").over(overall).alias("known_to"),
+    usable = usable_points(points).withColumn("day", utc_date("ts"))
+    busy = checkpoint(usable.groupBy("zone", "day").count().where(F.col("count") > max_day_rows))
+    busy_count = busy.count()
+    if busy_count == 0:
+        return _versions(usable, POINT)
+    busy = F.broadcast(busy) if busy_count <= MAX_BROADCAST_ZONE_DAYS else busy
+    quiet_versions = _versions(usable.join(busy, ["zone", "day"], "left_anti"), POINT)
+    return quiet_versions.unionByName(
+        _versions_by_hour(usable.join(busy, ["zone", "day"], "left_semi"))
     )
 
 
@@ -69,6 +78,60 @@ def _downloads(usable: DataFrame) -> DataFrame:
     return usable.groupBy(*POINT, "fetched_at").agg(F.max("price").alias("price"))
 
 
+def _versions(usable: DataFrame, keys: list[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("fetched_at", "price")
+    return (
+        usable.withColumn("next_at", F.lead("fetched_at").over(in_order))
+        .where("next_at IS DISTINCT FROM fetched_at")
+        .withColumn("last_price", F.lag("price").over(in_order))
+        .where("last_price IS DISTINCT FROM price")
+        .select(
+            *keys,
+            F.row_number().over(in_order).alias("version_no"),
+            "price",
+            F.col("fetched_at").alias("known_from"),
+            F.lead("fetched_at").over(in_order).alias("known_to"),
+        )
+    )
+
+
+def _versions_by_hour(usable: DataFrame) -> DataFrame:
+    """Version each hour of downloads by itself, then renumber them from one summary per hour."""
+    keys, number = [*POINT, "hour"], F.col("version_no")
+    local = checkpoint(_versions(_downloads(usable).withColumn("hour", _hour("fetched_at")), keys))
+    hours = Window.partitionBy(*POINT).orderBy("hour")
+    backwards = Window.partitionBy(*POINT).orderBy(F.desc("hour"))
+    later_hours = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    # An hour's first version is none if it only continues the price that the hour before ended on.
+    continues = F.lag("closing").over(hours).eqNullSafe(F.col("opening"))
+    added = F.col("count") - F.col("continues").cast("int")
+    first_change = F.when(F.col("continues"), F.col("second_at")).otherwise(F.col("first_at"))
+    summaries = (
+        local.groupBy(*keys)
+        .agg(
+            F.count("*").alias("count"),
+            F.min_by("price", number).alias("opening"),
+            F.max_by("price", number).alias("closing"),
+            F.min("known_from").alias("first_at"),
+            F.min("known_to").alias("second_at"),
+        )
+        .withColumn("continues", continues)
+        .withColumn("offset", F.sum(added).over(hours) - F.col("count"))
+        .withColumn("next_change", F.min(first_change).over(later_hours))
+    )
+    return (
+        local.join(summaries, keys)
+        .where((number > 1) | ~F.col("continues"))
+        .select(
+            *POINT,
+            (number + F.col("offset")).cast("int").alias("version_no"),
+            "price",
+            "known_from",
+            F.coalesce("known_to", "next_change").alias("known_to"),
+        )
+    )
+
+
 def _asked_prices(calls: DataFrame, points: DataFrame, market: Market) -> tuple[DataFrame, DataFrame]:
     """Each call with the current prices in its range, and the usable points behind them."""
     days = order_days(call_orders(calls)).select("call_id", "called_at", *ZONE_DAY)

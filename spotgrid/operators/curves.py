@@ -9,6 +9,8 @@ any other. It comes in two forms:
   for joins, which then move one row where a grid would move 96.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,22 +99,17 @@ def day_curves(current: DataFrame, market: Market = OSLO) -> DataFrame:
     ``prices`` has one entry per quarter-hour of the day, null before the day's first price.
     ``point_slots`` lists the positions at which a price was published and not just carried.
     """
-    slot = slots_between(local_midnight("delivery_date", market), "ts").alias("slot")
-    days = (
-        current.withColumn("delivery_date", local_date("ts", market))
-        .groupBy(*ZONE_DAY)
-        .agg(F.sort_array(F.collect_list(F.struct(slot, "price"))).alias("points"))
-    )
-
-    def held(point: Column, index: Column) -> Column:
-        until = F.coalesce(F.get("points", index + 1)["slot"], F.col("day_slots"))
-        return F.array_repeat(point["price"], until - point["slot"])
-
-    unpriced = F.array_repeat(F.lit(None).cast("double"), F.col("points")[0]["slot"])
-    prices = F.concat(unpriced, F.flatten(F.transform("points", held)))
+    slots = F.transform("points.ts", lambda ts: slots_between("day_start", ts))
+    ends = F.concat(F.slice("point_slots", 2, F.size("point_slots")), F.array("day_slots"))
+    held = F.zip_with("points.price", F.zip_with(ends, "point_slots", operator.sub), F.array_repeat)
+    unpriced = F.array_repeat(F.lit(None).cast("double"), F.col("point_slots")[0])
+    as_published = F.when(F.size("points") == F.col("day_slots"), F.col("points.price"))
     return (
-        with_day_bounds(days, market)
-        .transform(compute_once, prices=prices, point_slots=F.col("points.slot"))
+        current.groupBy("zone", local_date("ts", market).alias("delivery_date"))
+        .agg(F.sort_array(F.collect_list(F.struct("ts", "price"))).alias("points"))
+        .transform(with_day_bounds, market)
+        .transform(compute_once, point_slots=slots)
+        .transform(compute_once, prices=as_published.otherwise(F.concat(unpriced, F.flatten(held))))
         .select(*ZONE_DAY, *_CURVE_COLUMNS)
     )
 

@@ -53,7 +53,6 @@ def merge_spans_by_block(
     keys: Sequence[str],
     block: str,
     measures: Measures,
-    same: str | None = None,
     max_gap: timedelta = timedelta(0),
 ) -> DataFrame:
     """:func:`merge_spans` for keys with long histories.
@@ -61,6 +60,6 @@ def merge_spans_by_block(
     ``block`` names a period, such as a day, that no span crosses. Blocks are merged side by side,
     and only the first and last run of each go on to be joined with their neighbours.
     """
-    runs = merge_spans(spans, [*keys, block], measures, same, max_gap).drop(block)
-    joined = merge_spans(runs.where("at_edge"), keys, measures, same, max_gap)
+    runs = merge_spans(spans, [*keys, block], measures, max_gap=max_gap).drop(block)
+    joined = merge_spans(runs.where("at_edge"), keys, measures, max_gap=max_gap)
     return runs.where("NOT at_edge").unionByName(joined).drop("at_edge")

@@ -34,7 +34,7 @@ def pivot_wide(
 
 def step_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history compacted into intervals over which a zone's price stays flat."""
-    return history.flat_intervals(Tables(spark, data_dir).steps())
+    return history.flat_intervals(Tables(spark, data_dir).current_prices())
 
 
 def approx_step_series(spark: SparkSession, data_dir: str) -> DataFrame:

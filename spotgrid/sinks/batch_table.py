@@ -12,12 +12,14 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotgrid.sinks.files import MarkerFolder
 
+FEW_PARTITIONS = 8
+
 Folders = dict[str, list[str]]
 
 
@@ -64,7 +66,7 @@ class BatchTable:
         """The partitions that some rows fall in; None, meaning all, if the table has just one."""
         if self._partition_by is None:
             return None
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+        return [str(row[0]) for row in rows.select(self._partition_by).distinct().collect()]
 
     def live_folders(
         self, partitions: Sequence[str] | None = None, version: int | None = None
@@ -113,7 +115,7 @@ class BatchTable:
             for partition, kept in self._folders(commits).items()
             if partitions is not None and partition not in partitions
         }
-        for partition, folder in self._write(rows).items():
+        for partition, folder in self._write(rows, partitions).items():
             folders.setdefault(partition, []).append(folder)
         if self._commits.names() != commits:
             raise RuntimeError(f"Another writer changed {self._path} during batch {batch}")
@@ -125,15 +127,16 @@ class BatchTable:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
         return self._spark.range(0).select(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partitions: Sequence[str] | None) -> dict[str, str]:
         attempt = f"data/{uuid.uuid4().hex}"
-        (
-            rows.select(*self._schema.names, self._partition().alias("part"))
-            .hint("rebalance", "part")  # splits large partitions and joins small ones
-            .sortWithinPartitions("part", *self._sort_by)
-            .write.partitionBy("part")
-            .parquet(f"{self._path}/{attempt}")
-        )
+        part = F.col(self._partition_by) if self._partition_by else F.lit("all")
+        rows = rows.select(*self._schema.names, part.alias("part"))
+        # Every task writes a file per partition. Unless those are known to be few, rows are first
+        # regrouped, which also splits large partitions over several tasks.
+        if self._partition_by and not (partitions and len(partitions) <= FEW_PARTITIONS):
+            rows = rows.hint("rebalance", "part")
+        in_order = rows.sortWithinPartitions("part", *self._sort_by)
+        in_order.write.partitionBy("part").parquet(f"{self._path}/{attempt}")
         names = MarkerFolder(self._spark, f"{self._path}/{attempt}").names()
         return {
             name.removeprefix("part="): f"{attempt}/{name}"
@@ -141,9 +144,6 @@ class BatchTable:
             if name.startswith("part=")
         }
 
-    def _partition(self) -> Column:
-        return F.col(self._partition_by).cast("string") if self._partition_by else F.lit("all")
-
     def _folders(self, commits: list[str]) -> Folders:
         return json.loads(self._commits.read(commits[-1])) if commits else {}
 

@@ -20,6 +20,7 @@ from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.batch_table import BatchTable
 from spotgrid.sinks.price_store import HourlyStore, PriceStore
 from spotgrid.streaming.job import StreamJob
+from spotgrid.workspace import run_together
 
 
 class PriceStoreJob(StreamJob):
@@ -36,8 +37,11 @@ class PriceStoreJob(StreamJob):
         self._catalog = catalog
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self.quarantine.append(invalid_points(rows, self._catalog), batch)
-        self.store.upsert(valid_points(rows, self._catalog), batch)
+        run_together(
+            rows.sparkSession,
+            lambda: self.quarantine.append(invalid_points(rows, self._catalog), batch),
+            lambda: self.store.upsert(valid_points(rows, self._catalog), batch),
+        )
 
 
 class HourlyPricesJob(StreamJob):

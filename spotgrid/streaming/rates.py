@@ -8,6 +8,7 @@ from spotgrid.sinks.batch_table import BatchTable
 from spotgrid.sinks.rate_store import RateStore
 from spotgrid.sources.sdmx import decode_rates, rejected_payloads
 from spotgrid.streaming.job import StreamJob
+from spotgrid.workspace import run_together
 
 
 class DailyRatesJob(StreamJob):
@@ -28,6 +29,9 @@ class DailyRatesJob(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self.quarantine.append(rejected_payloads(rows), batch)
-        self.store.upsert(decode_rates(rows), batch)
+        run_together(
+            rows.sparkSession,
+            lambda: self.quarantine.append(rejected_payloads(rows), batch),
+            lambda: self.store.upsert(decode_rates(rows), batch),
+        )
         self.daily.overwrite(rate_calendar(self.store.table.read()), batch)

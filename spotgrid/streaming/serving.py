@@ -9,6 +9,7 @@ from spotgrid.operators.orders import rejected_requests
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.batch_table import BatchTable
 from spotgrid.streaming.job import StreamJob
+from spotgrid.workspace import run_together
 
 
 class RequestServingJob(StreamJob):
@@ -37,9 +38,12 @@ class RequestServingJob(StreamJob):
         self._market = market
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self.rejects.append(rejected_requests(rows, self._catalog, self._market), batch)
-        prices = prices_for_requests(rows, self._points, self._rates, self._catalog, self._market)
-        self.prices.append(prices, batch)
+        supply, rules = (self._points, self._rates), (self._catalog, self._market)
+        run_together(
+            rows.sparkSession,
+            lambda: self.rejects.append(rejected_requests(rows, *rules), batch),
+            lambda: self.prices.append(prices_for_requests(rows, *supply, *rules), batch),
+        )
 
     def receipts(self) -> DataFrame:
         """One row per answered request, from what was written: its error, or a summary of its rows."""
