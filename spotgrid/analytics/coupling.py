@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.operators.components import with_component
+from spotgrid.operators.tuning import join_skewed
 from spotgrid.workspace import checkpoint
 
 CROWD_SIZE = 32
@@ -31,7 +32,7 @@ def price_areas(
     fingerprint = F.xxhash64("delivery_date", "point_slots", "prices").alias("curve")
     days = checkpoint(curves.select("zone", fingerprint))
     holders = days.groupBy("curve").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = days.join(holders, "curve")
+    shared = join_skewed(days, holders, "curve")
     crowded = checkpoint(
         shared.where(F.col("holders") > crowd_size)
         .groupBy("zone")
@@ -47,7 +48,7 @@ def price_areas(
     sizes = clustered.groupBy("cluster_zone").agg(F.count("*").alias("cluster_size"))
     return (
         clustered.join(ties.groupBy("zone").agg(F.sum("links").alias("links")), "zone", "left")
-        .join(sizes, "cluster_zone")
+        .transform(join_skewed, sizes, "cluster_zone")
         .select("zone", "cluster_zone", "cluster_size", F.coalesce("links", F.lit(0)).alias("links"))
     )
 
@@ -79,11 +80,11 @@ def _ties_in_crowds(crowded: DataFrame, min_days: int, block_size: int) -> DataF
     )
     holdings = stand_ins.select("zone", F.explode("curves").alias("curve"))
     first_holders = holdings.groupBy("curve").agg(F.min("zone").alias("other"))
-    edges = holdings.join(first_holders, "curve").select("zone", "other")
+    edges = join_skewed(holdings, first_holders, "curve").select("zone", "other")
     regions = with_component(stand_ins, "zone", edges, "region")
     block_counts = regions.groupBy("region").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     compared = checkpoint(
-        regions.join(block_counts, "region")
+        join_skewed(regions, block_counts, "region")
         .withColumn("block", F.pmod(F.xxhash64("zone"), "blocks"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})

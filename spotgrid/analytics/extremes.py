@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import SLOT_MINUTES, SLOTS_PER_HOUR
+from spotgrid.functions.clock import SLOTS_PER_HOUR, SLOT_MINUTES
 from spotgrid.functions.dates import month_start
 from spotgrid.functions.numbers import array_sum, six_decimals, sorted_quantile, total
 from spotgrid.operators.curves import explode_slots, priced_part

@@ -13,7 +13,7 @@ from spotgrid.functions.dates import month_start
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.points import ZONE_DAY
 from spotgrid.operators.spans import merge_spans
-from spotgrid.workspace import checkpoint
+from spotgrid.workspace import materialize
 
 # An outage is filled in pieces of at most a month, which spread over the cluster.
 _PIECE_SLOTS = 31 * 96
@@ -93,7 +93,7 @@ def thin_steps(steps: DataFrame, max_error: float = 5.0) -> DataFrame:
     than twice the least possible number.
     """
     cut_greedily = _greedy_cutter(2 * max_error)
-    monthly = checkpoint(
+    monthly = materialize(
         steps.select(
             "zone",
             month_start("delivery_date").alias("month_start"),

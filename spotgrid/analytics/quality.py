@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import (
     HOUR_SECONDS,
-    SLOT_SECONDS,
     SLOTS_PER_HOUR,
+    SLOT_SECONDS,
     day_slots,
     local_date,
     local_instant,

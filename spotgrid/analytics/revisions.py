@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 from spotgrid.functions.clock import HOUR_SECONDS, local_date, utc_date
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import call_orders, order_days
-from spotgrid.operators.points import (
-    MAX_BROADCAST_ZONE_DAYS,
-    ZONE_DAY,
-    newest_prices,
-    prune_points,
-    usable_points,
-)
-from spotgrid.workspace import checkpoint
+from spotgrid.operators.points import ZONE_DAY, newest_prices, usable_points
+from spotgrid.operators.tuning import broadcast_if_few
+from spotgrid.operators.wanted import WantedDays
+from spotgrid.workspace import checkpoint, materialize
 
 POINT = ["zone", "ts"]
 
@@ -37,7 +33,7 @@ def price_versions(points: DataFrame, max_day_rows: int = MAX_DAY_ROWS) -> DataF
     busy_count = busy.count()
     if busy_count == 0:
         return _versions(usable, POINT)
-    busy = F.broadcast(busy) if busy_count <= MAX_BROADCAST_ZONE_DAYS else busy
+    busy = broadcast_if_few(busy, busy_count)
     quiet_versions = _versions(usable.join(busy, ["zone", "day"], "left_anti"), POINT)
     return quiet_versions.unionByName(
         _versions_by_hour(usable.join(busy, ["zone", "day"], "left_semi"))
@@ -98,7 +94,7 @@ def _versions(usable: DataFrame, keys: list[str]) -> DataFrame:
 def _versions_by_hour(usable: DataFrame) -> DataFrame:
     """Version each hour of downloads by itself, then renumber them from one summary per hour."""
     keys, number = [*POINT, "hour"], F.col("version_no")
-    local = checkpoint(_versions(_downloads(usable).withColumn("hour", _hour("fetched_at")), keys))
+    local = materialize(_versions(_downloads(usable).withColumn("hour", _hour("fetched_at")), keys))
     hours = Window.partitionBy(*POINT).orderBy("hour")
     backwards = Window.partitionBy(*POINT).orderBy(F.desc("hour"))
     later_hours = backwards.rowsBetween(Window.unboundedPreceding, -1)
@@ -135,9 +131,10 @@ def _versions_by_hour(usable: DataFrame) -> DataFrame:
 def _asked_prices(calls: DataFrame, points: DataFrame, market: Market) -> tuple[DataFrame, DataFrame]:
     """Each call with the current prices in its range, and the usable points behind them."""
     days = order_days(call_orders(calls)).select("call_id", "called_at", *ZONE_DAY)
-    usable = usable_points(prune_points(points, days.select(*ZONE_DAY).distinct(), market))
+    wanted = WantedDays(days, market)
+    usable = usable_points(wanted.prune(points))
     current = newest_prices(usable).withColumn("delivery_date", local_date("ts", market))
-    return days.join(current.hint("merge"), ZONE_DAY).drop("delivery_date"), usable
+    return wanted.join(days, current).drop("delivery_date"), usable
 
 
 def _with_known(asked: DataFrame, usable: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import SLOTS_PER_HOUR
 from spotgrid.functions.numbers import array_sum, mean_of
-from spotgrid.operators.columns import compute_once
 from spotgrid.operators.curves import hour_quarters
 from spotgrid.operators.points import ZONE_DAY
+from spotgrid.operators.tuning import compute_once
 from spotgrid.workspace import checkpoint, small_frame
 
 HOURS = 24

@@ -21,6 +21,7 @@ from spotgrid.functions.numbers import clip, sorted_quantile
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import daily_prices, hourly_prices, price_days_ago, priced_part
 from spotgrid.operators.points import ZONE_DAY
+from spotgrid.workspace import small_frame
 
 PRICE_FEATURES = (
     "last_level",
@@ -76,7 +77,9 @@ def price_features(curves: DataFrame, market: Market = OSLO) -> DataFrame:
 
 def train_price_model(features: DataFrame, before: datetime.date) -> PipelineModel:
     """Fit one linear model for all zones to the days ``before``, in a single pass over the rows."""
-    training = _training_rows(features.where("has_history"), before)
+    persistence = [(0.0, 0.0), (100.0, 100.0)]
+    prior = small_frame(features.sparkSession, "last_level double, price double", persistence)
+    training = _training_rows(features.where("has_history"), before, prior)
     regression = LinearRegression(labelCol="price", solver="normal", regParam=0.001)
     return _pipeline(PRICE_FEATURES, regression).fit(training)
 
@@ -125,7 +128,8 @@ def risk_features(steps: DataFrame) -> DataFrame:
 
 def train_risk_model(features: DataFrame, before: datetime.date) -> PipelineModel:
     """Fit one logistic model for all zones to the days ``before``."""
-    training = _training_rows(features, before)
+    even_odds = small_frame(features.sparkSession, "label double", [(0.0,), (1.0,)])
+    training = _training_rows(features, before, even_odds)
     classifier = LogisticRegression(family="binomial", regParam=0.001, tol=0.0001)
     return _pipeline(RISK_FEATURES, classifier).fit(training)
 
@@ -143,11 +147,10 @@ def area_under_curve(risks: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
 
 
-def _training_rows(features: DataFrame, before: datetime.date) -> DataFrame:
-    training = features.where(F.col("delivery_date") < F.lit(before))
-    if training.isEmpty():
-        raise ValueError(f"There is no price history before {before} to train on")
-    return training
+def _training_rows(features: DataFrame, before: datetime.date, prior: DataFrame) -> DataFrame:
+    """The earlier days, and two ``prior`` rows that define the model where there is no history."""
+    history = features.where(F.col("delivery_date") < F.lit(before))
+    return history.unionByName(prior, allowMissingColumns=True).fillna(0.0)
 
 
 def _by_day(*keys: str) -> WindowSpec:

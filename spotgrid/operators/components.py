@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.workspace import checkpoint
+from spotgrid.operators.tuning import join_skewed
+from spotgrid.workspace import checkpoint, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = checkpoint(links.where("node != root").distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     return links
 
 
@@ -35,13 +36,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    handed = join_skewed(links, lowest, "root", "left")
+    return handed.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     return (
-        links.join(_lowest_neighbours(links), "node")
+        join_skewed(links, _lowest_neighbours(links), "node")
         .select(F.explode(F.array("node", "root")).alias("node"), F.col("lowest").alias("root"))
         .where("node != root")
         .distinct()

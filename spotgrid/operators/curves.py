@@ -28,8 +28,8 @@ from spotgrid.functions.clock import (
 )
 from spotgrid.functions.numbers import mean_of, total, weighted_mean
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.columns import compute_once
 from spotgrid.operators.points import ZONE_DAY
+from spotgrid.operators.tuning import compute_once
 
 _CURVE_COLUMNS = ("day_start", "prices", "point_slots")
 

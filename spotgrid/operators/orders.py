@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.dates import LAST_AUCTION, TODAY, days_until, range_error, resolve_reference
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.columns import compute_once
+from spotgrid.operators.tuning import compute_once
 from spotgrid.operators.zones import Catalog, expand_zones
 
 ORDER_TERMS = ("start_date", "end_date", "resolution", "convert_to_nok")

@@ -3,16 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import local_date, local_midnight, on_grid
+from spotgrid.functions.clock import on_grid
 from spotgrid.functions.numbers import finite, is_finite
-from spotgrid.market import OSLO, Market
+from spotgrid.operators.tuning import join_skewed
 from spotgrid.operators.zones import Catalog
 
 ZONE_DAY = ["zone", "delivery_date"]
 
-# About 60 MB as a hash table on each executor.
-MAX_BROADCAST_ZONE_DAYS = 1_000_000
-
 
 def usable_points(points: DataFrame) -> DataFrame:
     """The rows with a finite price exactly on a quarter-hour."""
@@ -37,33 +34,9 @@ def current_prices(points: DataFrame) -> DataFrame:
     return newest_prices(usable_points(points))
 
 
-def prune_points(
-    points: DataFrame,
-    zone_days: DataFrame,
-    market: Market = OSLO,
-    max_broadcast: int = MAX_BROADCAST_ZONE_DAYS,
-) -> DataFrame:
-    """Skip the points outside some distinct zone-days, as far as that needs no shuffle.
-
-    One small job measures ``zone_days``. Their overall period becomes a filter on the scan. If they
-    are few enough to broadcast, the other zone-days go too; if not, those stay for the caller's own
-    join, which then meets them after their copies have collapsed.
-    """
-    count, first, last = zone_days.agg(
-        F.count("*"), F.min("delivery_date").cast("string"), F.max("delivery_date").cast("string")
-    ).first()
-    start = local_midnight(F.lit(first).cast("date"), market)
-    end = local_midnight(F.date_add(F.lit(last).cast("date"), 1), market)
-    in_period = points.where((F.col("ts") >= start) & (F.col("ts") < end))
-    if count > max_broadcast:
-        return in_period
-    dated = in_period.withColumn("delivery_date", local_date("ts", market))
-    return dated.join(F.broadcast(zone_days), ZONE_DAY, "left_semi").select(points.columns)
-
-
 def valid_points(points: DataFrame, catalog: Catalog) -> DataFrame:
     """The usable rows of catalog zones: what may enter a curated price store."""
-    return usable_points(points).join(catalog.zones(), "zone", "left_semi")
+    return join_skewed(usable_points(points), catalog.zones(), "zone", "left_semi")
 
 
 def invalid_points(points: DataFrame, catalog: Catalog) -> DataFrame:
@@ -74,7 +47,7 @@ def invalid_points(points: DataFrame, catalog: Catalog) -> DataFrame:
         .when(~is_finite("price"), "no_price")
     )
     return (
-        points.join(catalog.zones().withColumn("in_catalog", F.lit(True)), "zone", "left")
+        join_skewed(points, catalog.zones().withColumn("in_catalog", F.lit(True)), "zone", "left")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .select("zone", "ts", finite("price").alias("price"), "fetch_id", "fetched_at", "reason")

@@ -15,8 +15,9 @@ from spotgrid.functions.prices import is_filled, step_minutes, to_nok_kwh, unit_
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import day_curves, explode_slots, hour_quarters, with_day_bounds
 from spotgrid.operators.orders import order_days
-from spotgrid.operators.points import ZONE_DAY, current_prices, prune_points
+from spotgrid.operators.points import ZONE_DAY, current_prices
 from spotgrid.operators.rates import is_converted, with_rate, with_seed
+from spotgrid.operators.wanted import WantedDays
 
 PRICE_COLUMNS = ("zone", "ts", "price", "unit")
 
@@ -35,12 +36,10 @@ def price_days(
     The orders are measured here, so that only their points are read, and they are read again
     later; checkpoint them if they are costly to derive.
     """
-    wanted = order_days(orders).select(*ZONE_DAY).distinct()
+    wanted = WantedDays(order_days(orders), market)
     supply = _zone_day_supply(wanted, points, rates, market)
+    days = wanted.join(order_days(with_seed(orders, rates, market)), supply)
     converted = is_converted()
-    # Spark's size estimates do not see that ranges were exploded, so a broadcast is ruled out.
-    # Adaptive execution splits the partition of a zone-day that very many orders want.
-    days = order_days(with_seed(orders, rates, market)).join(supply.hint("merge"), ZONE_DAY)
     return days.withColumns(
         {
             "carried": F.when(F.col("carried.day") >= F.col("start_date"), F.col("carried")),
@@ -90,15 +89,15 @@ def is_last_day() -> Column:
 
 
 def _zone_day_supply(
-    wanted: DataFrame, points: DataFrame, rates: DataFrame, market: Market
+    wanted: WantedDays, points: DataFrame, rates: DataFrame, market: Market
 ) -> DataFrame:
     """Each wanted zone-day with its curve, if any, its rate and the price ``carried`` into it.
 
     A range is wanted in full, so its last earlier price always lies on a wanted day. The window
     sees one row per day of a zone, not one per price or per order.
     """
-    curves = day_curves(current_prices(prune_points(points, wanted, market)), market)
-    days = wanted.join(curves.drop("day_start").hint("merge"), ZONE_DAY, "left")
+    curves = day_curves(current_prices(wanted.prune(points)), market)
+    days = wanted.zone_days.join(curves.drop("day_start").hint("merge"), ZONE_DAY, "left")
     days = with_rate(days, F.col("delivery_date"), rates).drop("source_date")
     closing = F.struct(
         F.element_at("prices", -1).alias("price"), F.col("delivery_date").alias("day"), "rate"

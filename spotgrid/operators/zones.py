@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spotgrid import schemas
 from spotgrid.functions import ColumnOrName
+from spotgrid.operators.tuning import join_skewed
 from spotgrid.workspace import small_frame
 
 DEFAULT_GROUP = "norway"
@@ -84,7 +85,7 @@ def group_listing(catalog: Catalog) -> DataFrame:
     """Every group's members, ``all`` included, with the size of the group."""
     groups = catalog.groups()
     sizes = groups.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_name")
+    return join_skewed(groups, sizes, "group_name")
 
 
 def shorthand_code(token: ColumnOrName) -> Column:

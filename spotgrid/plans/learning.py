@@ -4,11 +4,18 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotgrid.models import anomalies, autoregression, day_shapes, forecast, imputation, market_index
+from spotgrid.models import (
+    anomalies,
+    autoregression,
+    day_shapes,
+    forecast,
+    imputation,
+    market_index,
+)
 from spotgrid.operators.curves import daily_prices, hourly_prices
 from spotgrid.sinks.files import write_table
 from spotgrid.sources.tables import Tables
-from spotgrid.workspace import checkpoint, output_folder, run_together, small_frame
+from spotgrid.workspace import checkpoint, materialize, output_folder, run_together, small_frame
 
 FIRST_TEST_DAY = datetime.date(2024, 3, 1)
 
@@ -24,7 +31,7 @@ def price_forecast(
     Saves the ``price_model`` and writes ``forecast_errors``, the model's beside the baseline's.
     """
     folder = output_folder(spark, output_dir)
-    features = checkpoint(forecast.price_features(Tables(spark, data_dir).curves()))
+    features = materialize(forecast.price_features(Tables(spark, data_dir).curves()))
     model = forecast.train_price_model(features, first_test_day)
     forecasts, _ = run_together(
         spark,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from spotgrid.functions import clock, dates
 from spotgrid.functions.prices import AS_PUBLISHED, unit_name
 from spotgrid.operators import orders, pricing, rates, reports, zones
-from spotgrid.operators.points import ZONE_DAY, current_prices, prune_points
+from spotgrid.operators.points import ZONE_DAY, current_prices
+from spotgrid.operators.wanted import WantedDays
 from spotgrid.sources.tables import Tables
 
 
@@ -139,11 +140,13 @@ def unit_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current prices of the zone-days that any call wants, each once."""
     tables = Tables(spark, data_dir)
-    days = orders.order_days(orders.call_orders(tables.read("price_calls")))
-    wanted = days.select(*ZONE_DAY).distinct()
-    current = current_prices(prune_points(tables.read("price_points"), wanted))
-    dated = current.withColumn("delivery_date", clock.local_date("ts"))
-    return dated.join(wanted.hint("merge"), ZONE_DAY, "left_semi").select("zone", "ts", "price")
+    wanted = WantedDays(orders.order_days(orders.call_orders(tables.read("price_calls"))))
+    return (
+        current_prices(wanted.prune(tables.read("price_points")))
+        .withColumn("delivery_date", clock.local_date("ts"))
+        .join(wanted.zone_days.hint("merge"), ZONE_DAY, "left_semi")
+        .select("zone", "ts", "price")
+    )
 
 
 def grid_align(spark: SparkSession, data_dir: str) -> DataFrame:

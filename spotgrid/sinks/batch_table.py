@@ -103,6 +103,14 @@ class BatchTable:
             touched = self.partitions_of(rows)
             self.overwrite(combine(self.read(touched), rows), batch, touched)
 
+    def upsert(self, rows: DataFrame, batch: str, keys: list[str]) -> None:
+        """Add rows in place of any stored ones with the same keys."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, keys, "left_anti").unionByName(new.select(stored.columns))
+
+        self.merge(rows, batch, combine)
+
     def overwrite(
         self, rows: DataFrame, batch: str, partitions: Sequence[str] | None = None
     ) -> None:

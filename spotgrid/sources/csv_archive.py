@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.numbers import parse_decimal
-from spotgrid.operators.columns import compute_once
+from spotgrid.operators.tuning import compute_once
 
 SEPARATOR = ";"
 

@@ -4,6 +4,7 @@ A fetcher maps a DataFrame of things to download to a DataFrame of replies, so d
 executors. :mod:`spotgrid.sources.services` has the fetchers for the live services.
 """
 
+import datetime
 import math
 import uuid
 from collections.abc import Callable
@@ -82,16 +83,24 @@ class PriceDownloads:
         self.finished = BatchTable(spark, f"{folder}/finished", self.FINISHED_SCHEMA)
 
     def download(
-        self, wanted: DataFrame, fetcher: PriceFetcher, wave_size: int = ZONE_MONTHS_PER_WAVE
+        self,
+        wanted: DataFrame,
+        fetcher: PriceFetcher,
+        wave_size: int | None = ZONE_MONTHS_PER_WAVE,
+        refresh_from: datetime.date = datetime.date.max,
     ) -> DataFrame:
         """Fetch the unfinished ones of some distinct zone-months, and report on all of them.
 
-        They are fetched in waves of about ``wave_size``, and a stop loses at most the wave under
-        way. A zone-month whose download fails is reported as ``failed`` and tried again next time.
+        They are fetched in waves of about ``wave_size``, or all in one, and a stop loses at most
+        the wave under way. A zone-month whose download fails is reported as ``failed`` and tried
+        again next time. Months from ``refresh_from`` on are fetched in any case, as the running
+        month must be.
         """
         self._record_landed()
-        pending = checkpoint(wanted.join(self.finished.read(), ZONE_MONTH, "left_anti"))
-        waves = math.ceil(pending.count() / wave_size)
+        settled = self.finished.read().where(F.col("month_start") < F.lit(refresh_from))
+        pending = checkpoint(wanted.join(settled, ZONE_MONTH, "left_anti"))
+        count = pending.count()
+        waves = math.ceil(count / wave_size) if wave_size else min(count, 1)
         for wave in range(waves):
             share = pending.where(F.pmod(F.xxhash64(*ZONE_MONTH), waves) == wave)
             self.replies.append(fetcher(share), f"wave-{uuid.uuid4().hex}")
@@ -116,7 +125,7 @@ class PriceDownloads:
                 F.min("price").alias("min_price"),
                 F.max("price").alias("max_price"),
             )
-            self.finished.append(summaries, wave)
+            self.finished.upsert(summaries, wave, ZONE_MONTH)
 
 
 class RateDownloads:

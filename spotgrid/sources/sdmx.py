@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.dates import absolute_date
 from spotgrid.functions.numbers import parse_decimal
-from spotgrid.operators.columns import compute_once
+from spotgrid.operators.tuning import compute_once
 
 SERIES_KEY = "0:0:0:0"
 

@@ -22,6 +22,7 @@ from spotgrid.functions.clock import DAY_SECONDS, HOUR_SECONDS, local_date, loca
 from spotgrid.functions.dates import month_start
 from spotgrid.functions.numbers import parse_decimal
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.tuning import compute_once
 from spotgrid.sources.downloads import ZONE_MONTH, PriceFetcher, RateFetcher
 from spotgrid.workspace import small_frame
 
@@ -197,8 +198,11 @@ def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
     start = F.try_to_timestamp("period.timeInterval.start", F.lit("yyyy-MM-dd'T'HH:mmX"))
     ts = F.timestamp_seconds(F.unix_seconds("start") + (F.col("point.position") - 1) * F.col("minutes") * 60)
     in_month = month_start(local_date("ts", market)) == F.col("month_start")
+    # A download that is repeated after a lost executor may answer differently, so no reply is ever
+    # divided between tasks. This also spreads the parsing beyond the few tasks that download.
     return (
-        replies.withColumn("document", F.from_xml("body", PRICE_DOCUMENT_SCHEMA))
+        replies.repartition(*ZONE_MONTH)
+        .transform(compute_once, document=F.from_xml("body", PRICE_DOCUMENT_SCHEMA))
         .select(*ZONE_MONTH, status.alias("status"), F.explode_outer(periods).alias("period"))
         .withColumns({"start": start, "minutes": minutes})
         .withColumn("point", F.explode_outer("period.Point"))

@@ -12,6 +12,7 @@ from spotgrid.market import OSLO, Market
 from spotgrid.operators.spans import merge_spans, merge_spans_by_block
 from spotgrid.sinks.batch_table import BatchTable
 from spotgrid.streaming.job import StreamJob
+from spotgrid.workspace import checkpoint, run_together
 
 # "No data" is an answer, so only other statuses, and no reply at all, are failures.
 ANSWERED_STATUSES = (200, 404)
@@ -67,16 +68,24 @@ class FetchReceiptsJob(StreamJob):
         return fetches.unionByName(points, allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        new_entries = self._log.add(rows.where("status = 200"), batch)
-        self._tallies.append(fetch_tallies(rows.where("ts IS NOT NULL"), self._market), batch)
+        tallies = fetch_tallies(rows.where("ts IS NOT NULL"), self._market)
+        new_entries, _ = run_together(
+            rows.sparkSession,
+            lambda: self._log.add(rows.where("status = 200"), batch),
+            lambda: self._tallies.append(tallies, batch),
+        )
         new_tallies = self._tallies.change(batch).written
         touched = new_entries.select("fetch_id").union(new_tallies.select("fetch_id"))
-        entries = self._log.table.read().join(touched, "fetch_id", "left_semi")
-        self.receipts.merge(entries, batch, self._reissue)
-
-    def _reissue(self, stored: DataFrame, entries: DataFrame) -> DataFrame:
-        fresh = (
-            entries.join(self._tallies.read(), "fetch_id")
+        self.receipts.upsert(checkpoint(self._receipts_of(touched)), batch, ["fetch_id"])
+
+    def _receipts_of(self, downloads: DataFrame) -> DataFrame:
+        # Where ids grow with time, this lets the scans skip the files of all older downloads.
+        nearby = F.col("fetch_id").between(*downloads.agg(F.min("fetch_id"), F.max("fetch_id")).first())
+        return (
+            self._log.table.read()
+            .where(nearby)
+            .join(downloads, "fetch_id", "left_semi")
+            .join(self._tallies.read().where(nearby), "fetch_id")
             .where("delivery_date >= start_date AND delivery_date < end_date")
             .groupBy("fetch_id", "zone", "fetch_month")
             .agg(
@@ -86,7 +95,6 @@ class FetchReceiptsJob(StreamJob):
                 F.max("last_ts").alias("last_ts"),
             )
         )
-        return stored.join(entries, "fetch_id", "left_anti").unionByName(fresh)
 
 
 class OutageJob(StreamJob):

@@ -23,7 +23,7 @@ def replay(
     if MarkerFolder(tables.spark, staged).has("_SUCCESS"):
         rows, path = tables.spark.read.schema(rows.schema).parquet(staged), staged
     elif len(rows.inputFiles()) < batches:
-        files = batches * max(1, rows.rdd.getNumPartitions() // batches)
+        files = batches * math.ceil(tables.spark.sparkContext.defaultParallelism / batches)
         rows, path = write_table(rows.repartitionByRange(files, arrival), staged), staged
     per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
     reader = tables.spark.readStream.schema(rows.schema)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spotgrid.sinks.files import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -39,6 +41,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """:func:`checkpoint` as a Parquet table, for large frames and for loops.
+
+    It takes longer to set up, but it is compressed, can be read by column, and gives the optimizer
+    a true size where a checkpoint inherits an estimate that grows with every pass.
+    """
+    return write_table(frame, output_folder(frame.sparkSession))
+
+
 def small_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A frame of a few literal rows. Going through Arrow keeps Python workers out of its plan."""
     fields = StructType.fromDDL(schema)

@@ -1,5 +1,7 @@
 """Compare a job's result with a DuckDB statement over the same tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,12 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql.statement(name))
 
 
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain(mode=mode)
+    return output.getvalue()
+
+
 def assert_same_rows(frame: DataFrame, wanted: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding."""
     actual = frame.toArrow()

@@ -28,3 +28,8 @@ def medium_data():
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory):
     return awkward_tables.write(spark, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return awkward_tables.write_tables(spark, tmp_path_factory.mktemp("empty"), {})

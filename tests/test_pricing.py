@@ -1,11 +1,12 @@
 """Aligning, filling, averaging and converting, against answers worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import spotgrid
 from spotgrid import schemas
 from spotgrid.operators import rates, reports
-from spotgrid.operators.points import prune_points
+from spotgrid.operators.wanted import WantedDays
 from spotgrid.workspace import small_frame
 from tests.building import FETCHED, at, day, points_frame, rates_frame, records, request, rows
 
@@ -132,10 +133,23 @@ def test_a_bad_single_request_is_refused(points, kept_rates, arguments, error):
         spotgrid.get_prices(points, kept_rates, **arguments)
 
 
+def order_days(spark, zones):
+    numbered = [(number, zone, day("2024-12-12")) for number, zone in enumerate(zones)]
+    return small_frame(spark, "call_id bigint, zone string, delivery_date date", numbered)
+
+
 def test_zone_days_are_broadcast_only_while_they_are_few(spark, points):
-    wanted = small_frame(spark, "zone string, delivery_date date", [("NO_1", day("2024-12-12"))])
-    assert rows(prune_points(points, wanted), "price") == [(-10,), (100,), (140,)]
-    assert prune_points(points, wanted, max_broadcast=0).count() == 6
+    days = order_days(spark, ["NO_1"])
+    assert rows(WantedDays(days).prune(points), "price") == [(-10,), (100,), (140,)]
+    assert WantedDays(days, max_broadcast=0).prune(points).count() == 6
+
+
+def test_a_much_wanted_zone_day_is_shared_out_over_tasks(spark):
+    days = order_days(spark, ["NO_1"] * 990 + ["NO_2"] * 10)
+    wanted = WantedDays(days, days_per_task=50)
+    joined = wanted.join(days, wanted.zone_days.withColumn("supplied", F.col("zone")))
+    assert rows(joined, "call_id", "supplied") == rows(days, "call_id", "zone")
+    assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (300,)
 
 
 def test_rates_start_from_a_recent_seed_and_never_expire(spark, kept_rates):
