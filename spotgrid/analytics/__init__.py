@@ -1,7 +1,7 @@
 """Analyses of the price history, of its quality and of the demand for it.
 
 Arguments are named for the form they take: ``points`` are downloaded rows, ``current`` comes from
-:func:`spotgrid.operators.points.current_prices`, and ``steps``, ``curves``, ``hourly`` and ``daily``
+:mod:`spotgrid.operators.points`, and ``steps``, ``curves``, ``hourly`` and ``daily`` all come
 from :mod:`spotgrid.operators.curves`. A window over a whole zone only ever sees a row or two per
 day; anything finer is partitioned by day or month as well.
 """

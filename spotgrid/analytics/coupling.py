@@ -49,7 +49,7 @@ def price_areas(
     return (
         clustered.join(ties.groupBy("zone").agg(F.sum("links").alias("links")), "zone", "left")
         .transform(join_skewed, sizes, "cluster_zone")
-        .select("zone", "cluster_zone", "cluster_size", F.coalesce("links", F.lit(0)).alias("links"))
+        .selectExpr("zone", "cluster_zone", "cluster_size", "coalesce(links, 0) AS links")
     )
 
 

@@ -41,7 +41,7 @@ def fill_history(current: DataFrame, market: Market = OSLO) -> DataFrame:
         .withColumn("reach", slots_between("source_ts", next_day_opens))
         .where("length IS NULL")
         .withColumn("length", F.coalesce("reach", F.lit(1)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(_PIECE_SLOTS))))
+        .withColumn("piece", F.expr(f"explode(sequence(0, length - 1, {_PIECE_SLOTS}))"))
         .repartition("zone", "source_ts", "piece")
     )
     within_day = sources.where("length IS NOT NULL").withColumn("piece", F.lit(0))
@@ -88,7 +88,7 @@ def flat_intervals(current: DataFrame, market: Market = OSLO) -> DataFrame:
 def thin_steps(steps: DataFrame, max_error: float = 5.0) -> DataFrame:
     """Cover each zone's priced time with few segments that stay within ``max_error`` of each price.
 
-    Every month is cut greedily, which is optimal for that month. The months' outer segments are then
+    Every month is cut greedily, which is optimal within it. The months' outer segments are then
     offered to one another. No two neighbours of the result fit in one segment, so a zone has fewer
     than twice the least possible number.
     """

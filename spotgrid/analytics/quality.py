@@ -41,7 +41,7 @@ def zone_bounds(points: DataFrame, market: Market = OSLO) -> DataFrame:
             "last_ts",
             local_date("first_ts", market).alias("first_date"),
             local_date("last_ts", market).alias("last_date"),
-            F.when(F.col("newest.ts") == F.col("last_ts"), F.col("newest.price")).alias("last_price"),
+            F.expr("if(newest.ts = last_ts, newest.price, NULL)").alias("last_price"),
             F.col("newest.ts").alias("last_priced_ts"),
         )
     )
@@ -204,5 +204,6 @@ def _distinct_slots(ts: Column) -> Column:
     bit = F.pmod(F.floor(F.unix_seconds(ts) / SLOT_SECONDS), 128).cast("int")
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     return total(
-        F.bit_count(F.bit_or(F.when(in_word, flag).otherwise(0))) for in_word in (bit < 64, bit >= 64)
+        F.bit_count(F.bit_or(F.when(in_word, flag).otherwise(0)))
+        for in_word in (bit < 64, bit >= 64)
     )

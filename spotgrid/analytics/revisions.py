@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import HOUR_SECONDS, local_date, utc_date
+from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import call_orders, order_days
 from spotgrid.operators.points import ZONE_DAY, newest_prices, usable_points
@@ -96,8 +97,7 @@ def _versions_by_hour(usable: DataFrame) -> DataFrame:
     keys, number = [*POINT, "hour"], F.col("version_no")
     local = materialize(_versions(_downloads(usable).withColumn("hour", _hour("fetched_at")), keys))
     hours = Window.partitionBy(*POINT).orderBy("hour")
-    backwards = Window.partitionBy(*POINT).orderBy(F.desc("hour"))
-    later_hours = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    later_hours = earlier_rows(Window.partitionBy(*POINT).orderBy(F.desc("hour")))
     # An hour's first version is none if it only continues the price that the hour before ended on.
     continues = F.lag("closing").over(hours).eqNullSafe(F.col("opening"))
     added = F.col("count") - F.col("continues").cast("int")
@@ -128,7 +128,9 @@ def _versions_by_hour(usable: DataFrame) -> DataFrame:
     )
 
 
-def _asked_prices(calls: DataFrame, points: DataFrame, market: Market) -> tuple[DataFrame, DataFrame]:
+def _asked_prices(
+    calls: DataFrame, points: DataFrame, market: Market
+) -> tuple[DataFrame, DataFrame]:
     """Each call with the current prices in its range, and the usable points behind them."""
     days = order_days(call_orders(calls)).select("call_id", "called_at", *ZONE_DAY)
     wanted = WantedDays(days, market)
@@ -149,10 +151,9 @@ def _with_known(asked: DataFrame, usable: DataFrame) -> DataFrame:
     answers = _downloads(usable).select(
         *POINT, F.col("fetched_at").alias("at"), F.struct("fetched_at", "price").alias("known")
     )
-    timeline = questions.unionByName(answers, allowMissingColumns=True).withColumn("hour", _hour("at"))
-    earlier_hours = (
-        Window.partitionBy(*POINT).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    timeline = questions.unionByName(answers, allowMissingColumns=True)
+    timeline = timeline.withColumn("hour", _hour("at"))
+    earlier_hours = earlier_rows(Window.partitionBy(*POINT).orderBy("hour"))
     openings = (
         timeline.groupBy(*POINT, "hour")
         .agg(F.max("known").alias("closing"), F.count("call_id").alias("questions"))

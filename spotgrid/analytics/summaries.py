@@ -102,7 +102,8 @@ def typical_week(hourly: DataFrame, market: Market = OSLO) -> DataFrame:
 def hidden_detail(hourly: DataFrame) -> DataFrame:
     """Per zone and month: how far the quarter-hour prices lie from their hourly means."""
     quarters = (F.col("quarters")[index] for index in range(SLOTS_PER_HOUR))
-    deviation = total(F.coalesce(F.abs(quarter - F.col("price")), F.lit(0.0)) for quarter in quarters)
+    gaps = (F.abs(quarter - F.col("price")) for quarter in quarters)
+    deviation = total(F.coalesce(gap, F.lit(0.0)) for gap in gaps)
     return (
         hourly.withColumn("swing", F.array_max("quarters") - F.array_min("quarters"))
         .groupBy("zone", month_start("delivery_date").alias("month_start"))

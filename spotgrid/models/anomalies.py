@@ -64,10 +64,11 @@ def _traits(curves: DataFrame) -> DataFrame:
         F.log(spread),
         sorted_quantile("moves", 0.5) / spread,
     )
+    by_trait = F.map_from_arrays(F.lit(list(TRAITS)), values)
     return (
         curves.withColumn("priced", priced_part())
         .withColumns({"ranked": F.sort_array("priced"), "moves": F.sort_array(hourly_moves)})
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(TRAITS)), values)).alias("trait", "value"))
+        .select("*", F.explode(by_trait).alias("trait", "value"))
         .withColumn("value", F.when(F.size("priced") >= MIN_PRICED_SLOTS, F.col("value")))
         .select(*ZONE_DAY, "trait", "value")
     )

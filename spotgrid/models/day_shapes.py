@@ -32,7 +32,9 @@ def whole_days(curves: DataFrame) -> DataFrame:
     return compute_once(curves.where(complete), hours=hours).select(*ZONE_DAY, "hours")
 
 
-def cluster_shapes(days: DataFrame, clusters: int = 4, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+def cluster_shapes(
+    days: DataFrame, clusters: int = 4, seed: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """Group the days' standardised curves by k-means; flat days have no shape and are left out.
 
     Returns each day's ``cluster_no`` and ``distance`` from the cluster's mean, and the mean shapes.
@@ -61,7 +63,7 @@ def principal_components(days: DataFrame, count: int = 3) -> DataFrame:
 
     Each has length 1 and a positive largest entry. With no more days than hours there are no rows.
     """
-    vectors = checkpoint(days.select("hours")).select(array_to_vector(F.col("hours")).alias("curve"))
+    vectors = checkpoint(days.select(array_to_vector(F.col("hours")).alias("curve")))
     samples = vectors.count()
     rows = []
     if samples > HOURS:

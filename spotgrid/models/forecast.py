@@ -6,7 +6,7 @@ serves zones that it was not trained on.
 
 import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -46,7 +46,7 @@ SHAPE_LIMIT = 40.0
 
 
 def price_features(curves: DataFrame, market: Market = OSLO) -> DataFrame:
-    """Every priced hour with the recent level of its zone and the recent shape of its local hour."""
+    """Every priced hour with its zone's recent level and the recent shape of its local hour."""
     levels = curves.withColumn("level", F.sort_array(priced_part()))
     close = F.col("level") + clip(F.element_at("prices", -1) - F.col("level"), SHAPE_LIMIT)
     zone_days = _by_day("zone")
@@ -84,8 +84,10 @@ def train_price_model(features: DataFrame, before: datetime.date) -> PipelineMod
     return _pipeline(PRICE_FEATURES, regression).fit(training)
 
 
-def forecast_prices(model: PipelineModel, features: DataFrame, first_day: datetime.date) -> DataFrame:
-    """The hours from ``first_day`` on with their forecast and, as baseline, the price 24 hours before."""
+def forecast_prices(
+    model: PipelineModel, features: DataFrame, first_day: datetime.date
+) -> DataFrame:
+    """Forecast the hours from ``first_day`` on that have a ``baseline``: a price 24 hours ago."""
     day = F.col("delivery_date")
     # After the short spring day, 24 hours reach back over two midnights.
     compared = (
@@ -100,12 +102,13 @@ def forecast_prices(model: PipelineModel, features: DataFrame, first_day: dateti
 
 def absolute_errors(rows: DataFrame, *estimates: str) -> DataFrame:
     """One row with the count of known ``actual`` values and each estimate's mean absolute error."""
-    errors = (F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in estimates)
+    actual = F.col("actual")
+    errors = (F.avg(F.abs(F.col(name) - actual)).alias(f"{name}_error") for name in estimates)
     return rows.agg(F.count("actual").alias("rows"), *errors)
 
 
 def risk_features(steps: DataFrame) -> DataFrame:
-    """Every zone-day that follows a priced day, with ``was_negative`` and the zone's recent lows."""
+    """Every zone-day after a priced day, with ``was_negative`` and the zone's recent lows."""
     zone_days = _by_day("zone")
     day_before, month_before = zone_days.rangeBetween(-1, -1), zone_days.rangeBetween(-28, -1)
     return (
@@ -164,5 +167,6 @@ def _calendar_features() -> dict[str, Column]:
     }
 
 
-def _pipeline(features: tuple[str, ...], estimator: LinearRegression | LogisticRegression) -> Pipeline:
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator])
+def _pipeline(features: tuple[str, ...], estimator: Estimator) -> Pipeline:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return Pipeline(stages=[assembler, estimator])

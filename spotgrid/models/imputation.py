@@ -50,8 +50,9 @@ def _peer_means(curves: DataFrame, members: DataFrame) -> DataFrame:
     )
     memberships = members.join(circles, "zone").select("group_name", "circle").distinct()
     neighbours = memberships.join(memberships.toDF("group_name", "centre"), "group_name")
+    neighbours = neighbours.select("circle", "centre").distinct()
     around = (
-        hourly_prices(curves.join(circles, "zone").join(neighbours.drop("group_name").distinct(), "circle"))
+        hourly_prices(curves.join(circles, "zone").join(neighbours, "circle"))
         .groupBy(F.col("centre").alias("circle"), "delivery_date", "ts")
         .agg(F.sum(F.rint(F.col("price") / _GRAIN)).alias("grains"), F.count("*").alias("priced"))
     )
@@ -66,12 +67,13 @@ def _peer_means(curves: DataFrame, members: DataFrame) -> DataFrame:
         .join(circles, "zone")
         .withColumn("delivery_date", F.explode("delivery_date"))
     )
+    actuals = hourly.select("zone", "ts", F.col("price").alias("actual"))
     own_grains = F.coalesce(F.rint(F.col("actual") / _GRAIN), F.lit(0.0))
     peers = F.col("priced") - F.isnotnull("actual").cast("int")
     return (
         history.join(around.hint("merge"), ["circle", "delivery_date"])
         .where("ts BETWEEN first_ts AND last_ts")
-        .join(hourly.selectExpr("zone", "ts", "price AS actual").hint("merge"), ["zone", "ts"], "left")
+        .join(actuals.hint("merge"), ["zone", "ts"], "left")
         .where(peers > 0)
         .withColumn("baseline", (F.col("grains") - own_grains) * _GRAIN / peers)
     )

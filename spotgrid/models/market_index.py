@@ -75,7 +75,7 @@ def _solve_index(zones: DataFrame) -> Callable[[Column], Column]:
 def _conjugate_gradients(
     apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:
-    """Solve ``apply(x) = target`` for a positive semi-definite map whose diagonal is near ``scale``."""
+    """Solve ``apply(x) = target`` for a positive semi-definite map, preconditioned by ``scale``."""
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
     tolerance = RELATIVE_TOLERANCE * np.abs(direction).max(initial=1.0)

@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name``: the smallest node connected to each row's ``node``, or that itself."""
+    """Add the column ``name``: the smallest node in the component of each row's ``node``."""
     roots = component_roots(edges).select(F.col("node").alias(node), F.col("root").alias(name))
     return rows.join(roots, node, "left").withColumn(name, F.coalesce(name, node))
 

@@ -155,7 +155,7 @@ def hourly_prices(curves: DataFrame) -> DataFrame:
 
 
 def price_days_ago(days: int) -> Column:
-    """Over hourly prices: the zone's price exactly ``days`` times 24 hours earlier, if it has one."""
+    """Over hourly prices: the zone's price exactly ``days`` times 24 hours earlier, or null."""
     seconds = F.unix_seconds("ts")
     same_time = Window.partitionBy("zone", F.pmod(seconds, DAY_SECONDS)).orderBy(seconds)
     return F.max("price").over(same_time.rangeBetween(-days * DAY_SECONDS, -days * DAY_SECONDS))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions.clock import SLOT_MINUTES, add_slots
 from spotgrid.functions.numbers import mean_of
 from spotgrid.functions.prices import is_filled, step_minutes, to_nok_kwh, unit_name
+from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import day_curves, explode_slots, hour_quarters, with_day_bounds
 from spotgrid.operators.orders import order_days
@@ -102,9 +103,7 @@ def _zone_day_supply(
     closing = F.struct(
         F.element_at("prices", -1).alias("price"), F.col("delivery_date").alias("day"), "rate"
     )
-    earlier = (
-        Window.partitionBy("zone").orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = earlier_rows(Window.partitionBy("zone").orderBy("delivery_date"))
     carried = F.last(F.when(F.isnotnull("prices"), closing), ignorenulls=True).over(earlier)
     return with_day_bounds(days.withColumn("carried", carried), market)
 

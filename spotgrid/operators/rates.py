@@ -36,7 +36,7 @@ def rate_calendar(rates: DataFrame) -> DataFrame:
     filled side by side; a year's last rate holds until the next year that has one opens.
     """
     day = F.col("source_date")
-    observed = rates.where(is_finite("rate")).select(F.col("rate_date").alias("source_date"), "rate")
+    observed = rates.where(is_finite("rate")).selectExpr("rate_date AS source_date", "rate")
     openings = observed.groupBy(F.year(day)).agg(F.min(day).alias("opening"))
     next_date = F.coalesce(
         F.lead(day).over(Window.partitionBy(F.year(day)).orderBy(day)),
@@ -106,7 +106,7 @@ def daily_rates(seeds: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def carried_days(daily: DataFrame) -> DataFrame:
-    """The days of :func:`daily_rates` that had no rate of their own, with the age of the one used."""
+    """The days of :func:`daily_rates` without a rate of their own, and the age of the one used."""
     return daily.where("source_date < rate_date").select(
         "call_id",
         F.col("rate_date").alias("missing_date"),

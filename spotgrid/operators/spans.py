@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotgrid.functions.windows import earlier_rows
+
 # Columns to carry along, each with an aggregate that can be applied again to its own results.
 Measures = Mapping[str, Callable[[str], Column]]
 
@@ -25,8 +27,9 @@ def merge_spans(
     """
     order = Window.partitionBy(*keys).orderBy("valid_from", "valid_to")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    reach = F.max("valid_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("valid_from") - F.unix_micros(reach) <= max_gap // timedelta.resolution
+    reach = F.max("valid_to").over(earlier_rows(order))
+    gap = F.unix_micros("valid_from") - F.unix_micros(reach)
+    continues = gap <= max_gap // timedelta(microseconds=1)
     if same is not None:
         continues &= F.lag(same).over(order) == F.col(same)
     return (

@@ -65,10 +65,10 @@ class Catalog:
         return self._entries_with_keyword().where("group_name IS NOT NULL").distinct()
 
     def names(self) -> DataFrame:
-        """``(name, zone)`` for every name that leads to a zone: its own code and its groups."""
+        """``(name, zone)`` for each zone's own code and its groups; a pair may repeat."""
         name = F.explode(F.array("zone", "group_name")).alias("name")
         named = self._entries_with_keyword().select(name, "zone")
-        return named.where("name IS NOT NULL").distinct()
+        return named.where("name IS NOT NULL")
 
     def _entries(self) -> DataFrame:
         entries = self.zone_groups.select("group_name", "zone")

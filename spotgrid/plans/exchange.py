@@ -10,7 +10,9 @@ from spotgrid.sources.tables import Tables
 from spotgrid.workspace import checkpoint, output_folder, run_together
 
 
-def payload_validate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def payload_validate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Accept or reject each reply of the rate service. Writes ``payload_quarantine``."""
     payloads = Tables(spark, data_dir).read("fx_payloads")
     folder = output_folder(spark, output_dir)
@@ -25,7 +27,7 @@ def sdmx_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return ``daily_rates``: a gap-free series from raw replies for each converting call.
+    """Write and return ``daily_rates``: each converting call's gap-free series, from raw replies.
 
     Also writes ``payload_quarantine``, the ``carried_days`` that took an earlier rate, and the
     ``unconverted_calls`` that have no starting rate.

@@ -103,7 +103,7 @@ def single_request_prices(
 def csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Write a wide CSV under ``csv`` for each request that wants one, and return the files' cells."""
+    """Write a wide CSV under ``csv`` for each request that wants one, and return their cells."""
     path = f"{output_folder(spark, output_dir)}/csv"
     prices = _request_prices(spark, data_dir, "save_csv")
     write_wide_csv(prices, path, lines_per_file=None if single_file else LINES_PER_FILE)

@@ -6,5 +6,5 @@ PIVOT (max(price) FOR zone IN (
     'NO_2_NSL' AS no_2_nsl, 'NO_3' AS no_3, 'NO_4' AS no_4, 'NO_5' AS no_5, 'PL' AS pl,
     'SE_1' AS se_1, 'SE_2' AS se_2, 'SE_3' AS se_3, 'SE_4' AS se_4
 ))
-WHERE coalesce("at", be, de_lu, dk_1, dk_2, ee, fi, fr, lt, lv, nl, no_1, no_2, no_2_nsl, no_3, no_4,
-               no_5, pl, se_1, se_2, se_3, se_4) IS NOT NULL
+WHERE coalesce("at", be, de_lu, dk_1, dk_2, ee, fi, fr, lt, lv, nl, no_1, no_2, no_2_nsl, no_3,
+               no_4, no_5, pl, se_1, se_2, se_3, se_4) IS NOT NULL

@@ -9,5 +9,6 @@ SELECT today.*,
        avg(past.price) FILTER (year(today.delivery_date) = year(past.delivery_date)) AS mean_ytd,
        stddev_samp(past.day_change) FILTER (today.delivery_date - past.delivery_date < 30)
            AS volatility_30d
-FROM days today JOIN days past ON today.zone = past.zone AND today.delivery_date >= past.delivery_date
+FROM days today
+JOIN days past ON today.zone = past.zone AND today.delivery_date >= past.delivery_date
 GROUP BY ALL

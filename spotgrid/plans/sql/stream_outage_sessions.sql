@@ -4,7 +4,8 @@ WITH failed AS (
     SELECT zone, fetched_at AS first_at
     FROM failed
     QUALIFY coalesce(
-        fetched_at > lag(fetched_at) OVER (PARTITION BY zone ORDER BY fetched_at) + INTERVAL 30 MINUTE,
+        lag(fetched_at) OVER (PARTITION BY zone ORDER BY fetched_at)
+            < fetched_at - INTERVAL 30 MINUTE,
         true)
 )
 SELECT failed.zone, first_at, max(fetched_at) AS last_at,

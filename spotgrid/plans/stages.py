@@ -40,7 +40,8 @@ def zone_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog zones that are left of each request's names."""
     tables = Tables(spark, data_dir)
-    return zones.expand_zones(tables.read("requests").select("request_id", "zones"), tables.catalog())
+    typed = tables.read("requests").select("request_id", "zones")
+    return zones.expand_zones(typed, tables.catalog())
 
 
 def zone_sort(spark: SparkSession, data_dir: str) -> DataFrame:

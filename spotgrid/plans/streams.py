@@ -14,7 +14,7 @@ from spotgrid.workspace import output_folder
 def stream_price_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The price store, kept current from a stream of downloads with repeats and late corrections."""
+    """The price store, kept current from a stream of downloads with repeats and corrections."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     job = PriceStoreJob(spark, folder, tables.catalog())
     job.catch_up(replay(tables, "price_points", folder))

@@ -118,7 +118,7 @@ class HourlyStore:
         old = replaced.select("zone", "ts", F.col("price").alias("old_price"))
         moved = F.abs(F.col("new_price") - F.col("old_price")) > CHANGE_TOLERANCE
         changed = (
-            written.select(F.lit(batch).alias("batch"), "zone", "ts", F.col("price").alias("new_price"))
+            written.withColumns({"batch": F.lit(batch), "new_price": F.col("price")})
             .join(old, ["zone", "ts"], "left")
             .where(F.isnull("old_price") | moved)
         )

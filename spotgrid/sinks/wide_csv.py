@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import SLOT_MINUTES, local_midnight, local_text, slots_between
+from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
 from spotgrid.sources.csv_archive import SEPARATOR
 
@@ -63,7 +64,7 @@ def read_wide_csv(spark: SparkSession, path: str, key: str = "request_id") -> Da
     """Read exports back, one row per price cell; ``line_no`` runs on across a request's files."""
     folder_id = F.regexp_extract("_metadata.file_path", rf"/{key}=(-?\d+)/[^/]*$", 1)
     header = F.regexp_extract_all(F.col("lines")[0], F.lit(_HEADER_CELL))
-    earlier_files = Window.partitionBy(key).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_files = earlier_rows(Window.partitionBy(key).orderBy("file"))
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         folder_id.cast("long").alias(key),
         F.split(F.rtrim("value", F.lit("\n")), "\n").alias("lines"),

@@ -48,6 +48,12 @@ def wanted_rate_years(calls: DataFrame, market: Market = OSLO) -> DataFrame:
     return with_valid_range(calls).where("convert_to_nok").select(years).distinct()
 
 
+def spanned_rate_years(rates: DataFrame) -> DataFrame:
+    """Every ``fetch_year`` from a rate table's first date to its last."""
+    span = F.sequence(F.year(F.min("rate_date")), F.year(F.max("rate_date")))
+    return rates.agg(span.alias("years")).select(F.explode("years").alias("fetch_year"))
+
+
 def archive_fetcher(points: DataFrame, market: Market = OSLO) -> PriceFetcher:
     """A fetcher that answers from points downloaded earlier, with the newest price per instant."""
 
@@ -69,7 +75,8 @@ class PriceDownloads:
     """
 
     REPLY_SCHEMA = (
-        "zone string, month_start date, status int, ts timestamp, price double, fetched_at timestamp"
+        "zone string, month_start date, status int, ts timestamp, price double, "
+        "fetched_at timestamp"
     )
     FINISHED_SCHEMA = (
         "zone string, month_start date, outcome string, points bigint, first_ts timestamp, "

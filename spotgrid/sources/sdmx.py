@@ -84,7 +84,7 @@ def _succeeded() -> Column:
 
 
 def _is_json_object() -> Column:
-    """``from_json`` ignores trailing text, so the body is embedded before a field that must parse."""
+    """``from_json`` ignores trailing text, so the body is put before a field that must parse."""
     wrapped = F.concat(F.lit('{"reply":'), "body", F.lit(',"complete":true}'))
     complete = _parse(wrapped, "complete boolean")["complete"].eqNullSafe(True)
     return complete & F.col("body").rlike(r"^\s*\{")

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -146,18 +146,23 @@ def rate_fetcher(transport: Transport, endpoint: str = RATE_ENDPOINT) -> RateFet
     return fetch
 
 
+def standard_area_codes(spark: SparkSession) -> DataFrame:
+    """``(zone, area_code)`` for the standard zones."""
+    return small_frame(spark, "zone string, area_code string", AREA_CODES.items())
+
+
 def price_fetcher(
     transport: Transport, endpoint: str, area_codes: DataFrame | None = None, market: Market = OSLO
 ) -> PriceFetcher:
     """A fetcher for the price service at ``endpoint``.
 
-    ``area_codes`` is ``(zone, area_code)``, by default for the standard zones. A zone without a code
+    ``area_codes`` is ``(zone, area_code)``, by default for the standard zones. A zone without one
     is not asked for, and counts as failed.
     """
 
     def fetch(zone_months: DataFrame) -> DataFrame:
         spark, code = zone_months.sparkSession, F.col("area_code")
-        codes = area_codes or small_frame(spark, "zone string, area_code string", AREA_CODES.items())
+        codes = standard_area_codes(spark) if area_codes is None else area_codes
         url = F.format_string(
             "%s?documentType=A44&contract_MarketAgreement.type=A01"
             "&in_Domain=%s&out_Domain=%s&periodStart=%s&periodEnd=%s",
@@ -187,7 +192,7 @@ def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
     instant is given at several resolutions, the finest counts.
     """
     sequence = "classificationSequence_AttributeInstanceComponent.position"
-    coupled = F.filter("document.TimeSeries", lambda series: F.coalesce(series[sequence], F.lit(1)) == 1)
+    coupled = F.filter("document.TimeSeries", lambda s: F.coalesce(s[sequence], F.lit(1)) == 1)
     periods = F.flatten(F.array_compact(coupled["Period"]))
     status = (
         F.when(F.col("status") != 200, F.col("status"))
@@ -196,7 +201,8 @@ def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
     )
     minutes = F.regexp_extract("period.resolution", r"^PT(\d+)M$", 1).try_cast("long")
     start = F.try_to_timestamp("period.timeInterval.start", F.lit("yyyy-MM-dd'T'HH:mmX"))
-    ts = F.timestamp_seconds(F.unix_seconds("start") + (F.col("point.position") - 1) * F.col("minutes") * 60)
+    elapsed = (F.col("point.position") - 1) * F.col("minutes") * 60
+    ts = F.timestamp_seconds(F.unix_seconds("start") + elapsed)
     in_month = month_start(local_date("ts", market)) == F.col("month_start")
     # A download that is repeated after a lost executor may answer differently, so no reply is ever
     # divided between tasks. This also spreads the parsing beyond the few tasks that download.

@@ -80,7 +80,8 @@ class FetchReceiptsJob(StreamJob):
 
     def _receipts_of(self, downloads: DataFrame) -> DataFrame:
         # Where ids grow with time, this lets the scans skip the files of all older downloads.
-        nearby = F.col("fetch_id").between(*downloads.agg(F.min("fetch_id"), F.max("fetch_id")).first())
+        lowest, highest = downloads.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        nearby = F.col("fetch_id").between(lowest, highest)
         return (
             self._log.table.read()
             .where(nearby)

@@ -26,7 +26,7 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", self._checkpoint)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.foreachBatch(lambda rows, number: self.process(rows, f"stream-{number}")).start()
+        return writer.foreachBatch(lambda rows, n: self.process(rows, f"stream-{n}")).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

@@ -80,7 +80,8 @@ class NokFeedJob(StreamJob):
         sent = self.feed.read(self.feed.partitions_of(arrived.select(month)))
         sent = sent.withColumnRenamed("price_eur_mwh", "price")
         unseen = arrived.distinct().join(sent.hint("merge"), arrived.columns, "left_anti")
-        self.feed.append(convert_prices(unseen, self._rates, self._market).select("*", month), batch)
+        converted = convert_prices(unseen, self._rates, self._market)
+        self.feed.append(converted.select("*", month), batch)
 
 
 class LastDayBoardJob(StreamJob):

@@ -46,7 +46,7 @@ class RequestServingJob(StreamJob):
         )
 
     def receipts(self) -> DataFrame:
-        """One row per answered request, from what was written: its error, or a summary of its rows."""
+        """One row per answered request, from what was written: its error, or a summary."""
         served = (
             self.prices.read()
             .groupBy("request_id", "unit")

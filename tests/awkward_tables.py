@@ -112,9 +112,10 @@ def _downloads(chance):
 def _failures(chance):
     entries, now = [], at("2024-01-31 20:00")
     for fetch_id in range(100, 160):
-        now += chance.choice((0, 1, 2, 2)) * QUARTER + chance.choice((0, 0, 1)) * timedelta.resolution
+        now += chance.choice((0, 1, 2, 2)) * QUARTER
+        now += timedelta(microseconds=chance.choice((0, 0, 1)))
         status = chance.choice((None, 401, 429, 503, 503, 503, 404, 200))
-        entries.append((fetch_id, "NO_1", day("2024-02-02"), day("2024-02-01"), now, status, "down"))
+        entries.append((fetch_id, "NO_1", DAYS[1], DAYS[0], now, status, "down"))
     return entries + entries[::7]
 
 
@@ -152,7 +153,7 @@ def _banking_days(chance):
 
 def _rates(chance):
     rates = [(when, round(chance.uniform(11, 12), 1)) for when in _banking_days(chance)]
-    blanks = [(day("2023-10-26"), math.nan), (day("2023-10-27"), None), (day("2027-01-04"), math.inf)]
+    blanks = [(DAYS[0] - DAY, math.nan), (DAYS[0], None), (day("2027-01-04"), math.inf)]
     return rates + blanks + [(day("2026-01-02"), 12.5)]
 
 
@@ -186,7 +187,7 @@ def _files(chance):
         times += ["2024-02-30 00:00:00+01:00", "01.01.2024 00:00", "2024-01-01 00:07:00-03:30"]
         lines = [";".join([time, *chance.choices(cells, k=3)]) for time in times]
         lines = [";NO_1;FI;nowhere", *lines, "", f"{times[0]};1", ";NO_1;FI;nowhere", lines[0]]
-        bodies.append(chance.choice(("", "﻿")) + chance.choice(("\n", "\r\n")).join(lines))
+        bodies.append(chance.choice(("", "\ufeff")) + chance.choice(("\n", "\r\n")).join(lines))
     units = ("EUR/MWh", "EUR/MWh", "EUR/MWh", "NOK/kWh", None)
     return [
         (FIRST_ID + number, "prices.csv", chance.choice(units), body, at("2024-04-05"))

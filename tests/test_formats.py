@@ -67,7 +67,7 @@ def test_a_repeated_key_counts_once(spark):
 
 def test_unreadable_parts_of_the_archive_are_quarantined(spark):
     time = "2024-01-05 00:00:00+01:00"
-    body = f"﻿;A;B\r\n{time};61.2;\r\n\r\n{time};1\r\nnoon;1;2\r\n{time};1,5;-2e1\r"
+    body = f"\ufeff;A;B\r\n{time};61.2;\r\n\r\n{time};1\r\nnoon;1;2\r\n{time};1,5;-2e1\r"
     files = archive(spark, None, "a,b", body)
     assert rows(csv_archive.archive_prices(files), "line_no", "zone", "ts", "price") == [
         (2, "A", at("2024-01-05"), 61.2),

@@ -40,7 +40,7 @@ ZONE_INPUTS = [
     (["NO1", "NO2", "DE"], ["DE_LU", "NO_1", "NO_2"]),
     (["NO_1,SE3", " dk1 "], ["DK_1", "NO_1", "SE_3"]),
     (["NO01", "NO_1", "XX", None], ["NO_1"]),
-    (["\tno2 "], ["NO_2"]),
+    (["\tno2\xa0"], ["NO_2"]),
     (["baltics"], ["EE", "LT", "LV"]),
     (["all"], list(zones.STANDARD_ZONES)),
     (["NO9", "NO0", "NO99999999999999999999"], []),
@@ -71,7 +71,8 @@ def test_zone_input_gives_sorted_catalog_zones(spark):
     typed = requests_frame(spark, [request(n, items) for n, (items, _) in enumerate(ZONE_INPUTS)])
     assert len(zones.STANDARD_ZONES) == 22
     assert rows(zones.resolve_zones(typed, Catalog.standard(spark))) == [
-        (n, wanted, None if wanted else "no_valid_zone") for n, (_, wanted) in enumerate(ZONE_INPUTS)
+        (number, wanted, None if wanted else "no_valid_zone")
+        for number, (_, wanted) in enumerate(ZONE_INPUTS)
     ]
 
 

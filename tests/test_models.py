@@ -21,14 +21,15 @@ def pandas(frame) -> pd.DataFrame:
 
 
 def distorted(current, condition):
-    return current.withColumn("price", F.when(condition, -F.col("price") - 7).otherwise(F.col("price")))
+    price = F.col("price")
+    return current.withColumn("price", F.when(condition, -price - 7).otherwise(price))
 
 
 def whole_days(data) -> pd.DataFrame:
     """One row of 24 hourly prices per zone-day that has them all."""
     hourly = expected(data, "hourly_prices").to_pandas().sort_values("ts")
     lengths = expected(data, "day_completeness").to_pandas()
-    ordinary = hourly[hourly["delivery_date"].isin(lengths.query("day_slots == 96")["delivery_date"])]
+    ordinary = hourly.merge(lengths.query("day_slots == 96"), on=["zone", "delivery_date"])
     days = ordinary.groupby(["zone", "delivery_date"])["price"].agg(list)
     days = days[days.map(len) == 24]
     return pd.DataFrame(days.tolist(), index=days.index)
@@ -87,8 +88,8 @@ def test_imputation_never_sees_a_zones_held_out_prices(spark, awkward_data):
         for prices in (current, distorted(current, held_out))
     )
     assert_same_rows(plain.drop("estimate"), expected(awkward_data, "imputed_hours"))
-    plain, changed = (rows(frame.where("zone = 'FI'"), "ts", "estimate") for frame in (plain, changed))
-    assert plain and plain == changed
+    before, after = (rows(f.where("zone = 'FI'"), "ts", "estimate") for f in (plain, changed))
+    assert before and before == after
 
 
 def test_the_market_index_is_the_least_squares_solution(spark):
@@ -99,7 +100,7 @@ def test_the_market_index_is_the_least_squares_solution(spark):
     prices = np.random.default_rng(5).normal(60, 30, len(cells))
     unknowns = [*spans, *sorted({offset for _, offset in cells})]
     markets = [list(spans)[:5], ["east", "west"], ["lone"]]
-    design = np.array([[name in members for name in unknowns] for members in cells + markets], float)
+    design = np.array([[name in terms for name in unknowns] for terms in cells + markets], float)
     solved = dict(zip(unknowns, np.linalg.lstsq(design, [*prices, 0, 0, 0])[0], strict=True))
 
     first = day("2024-01-01")
