@@ -105,7 +105,7 @@ def _block_comparison(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         rows = np.repeat(np.arange(size), tile["curves"].map(len))
         common_days = np.zeros((size, size), dtype=np.int32)
         for _, holders in pd.Series(rows).groupby(np.concatenate(tile["curves"].to_numpy())):
-            common_days[np.ix_(holders, holders)] += 1
+            common_days[holders] += np.bincount(holders, minlength=size).astype(np.int32)
         linked = common_days >= min_days
         labels, previous = np.arange(size), None
         while not np.array_equal(labels, previous):

@@ -1,10 +1,10 @@
 """Each zone's whole history as a series: filled, compacted or thinned."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +18,6 @@ from spotgrid.workspace import materialize
 # An outage is filled in pieces of at most a month, which spread over the cluster.
 _PIECE_SLOTS = 31 * 96
 
-# Times cross to Python as seconds, because Arrow timestamps depend on the session time zone.
-_SEGMENT_SCHEMA = "zone string, start bigint, end bigint, low double, high double, at_edge boolean"
-
 
 def fill_history(current: DataFrame, market: Market = OSLO) -> DataFrame:
     """Every quarter-hour from a zone's first price to its last, carrying prices over any gap.
@@ -85,60 +82,62 @@ def flat_intervals(current: DataFrame, market: Market = OSLO) -> DataFrame:
     return changes.where("NOT at_edge").unionByName(overnight).drop("at_edge")
 
 
-def thin_steps(steps: DataFrame, max_error: float = 5.0) -> DataFrame:
+def thin_steps(steps: DataFrame, max_error: float = 5.0, market: Market = OSLO) -> DataFrame:
     """Cover each zone's priced time with few segments that stay within ``max_error`` of each price.
 
     Every month is cut greedily, which is optimal within it. The months' outer segments are then
     offered to one another. No two neighbours of the result fit in one segment, so a zone has fewer
     than twice the least possible number.
     """
-    cut_greedily = _greedy_cutter(2 * max_error)
-    monthly = materialize(
-        steps.select(
-            "zone",
-            month_start("delivery_date").alias("month_start"),
-            F.unix_seconds("valid_from").alias("start"),
-            F.unix_seconds("valid_to").alias("end"),
-            F.col("price").alias("low"),
-            F.col("price").alias("high"),
-        )
-        .groupBy("zone", "month_start")
-        .applyInArrow(cut_greedily, _SEGMENT_SCHEMA)
+    pieces = steps.select(
+        "zone",
+        F.unix_date(month_start("delivery_date")).alias("block"),
+        F.unix_seconds("valid_from").alias("start"),
+        F.unix_seconds("valid_to").alias("end"),
+        F.col("price").alias("low"),
+        F.col("price").alias("high"),
     )
-    joined = monthly.where("at_edge").groupBy("zone").applyInArrow(cut_greedily, _SEGMENT_SCHEMA)
-    segments = monthly.where("NOT at_edge").unionByName(joined)
+    monthly = materialize(_cut_greedily(pieces, 2 * max_error))
+    month = F.date_from_unix_date("block")
+    valid_from, valid_to = F.timestamp_seconds("start"), F.timestamp_seconds("end")
+    opens_month = valid_from == local_midnight(month, market)
+    at_edge = opens_month | (valid_to == local_midnight(F.add_months(month, 1), market))
+    joined = _cut_greedily(monthly.where(at_edge).withColumn("block", F.lit(0)), 2 * max_error)
+    segments = monthly.where(~at_edge).unionByName(joined)
     return segments.select(
         "zone",
-        F.timestamp_seconds("start").alias("valid_from"),
-        F.timestamp_seconds("end").alias("valid_to"),
+        valid_from.alias("valid_from"),
+        valid_to.alias("valid_to"),
         (F.col("low") + (F.col("high") - F.col("low")) / 2).alias("price"),
     )
 
 
-def _greedy_cutter(max_width: float) -> Callable[[pa.Table], pa.Table]:
-    """Joins a zone's touching pieces from left to right while their prices fit in ``max_width``."""
+def _cut_greedily(pieces: DataFrame, max_width: float) -> DataFrame:
+    """Join the touching pieces of a zone and block from left to right while they fit the width."""
 
-    def cut(pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by("start")
-        lows, highs = pieces["low"].to_numpy(), pieces["high"].to_numpy()
-        touches = pieces["start"].to_numpy()[1:] == pieces["end"].to_numpy()[:-1]
-        starts, bottom, top = [], math.inf, -math.inf
-        for index, (low, high) in enumerate(zip(lows.tolist(), highs.tolist(), strict=True)):
+    def join_pieces(rows: pd.DataFrame) -> pd.DataFrame:
+        before = rows.shift()
+        same_block = (rows["zone"] == before["zone"]) & (rows["block"] == before["block"])
+        touches = (same_block & (rows["start"] == before["end"])).tolist()
+        firsts, bottom, top = [], math.inf, -math.inf
+        for index, (low, high) in enumerate(zip(rows["low"], rows["high"], strict=True)):
             bottom, top = min(bottom, low), max(top, high)
-            if index == 0 or top - bottom > max_width or not touches[index - 1]:
-                starts.append(index)
+            if top - bottom > max_width or not touches[index]:
+                firsts.append(index)
                 bottom, top = low, high
-        firsts = np.array(starts)
-        lasts = np.append(firsts[1:], len(pieces)) - 1
-        return pa.table(
-            {
-                "zone": pieces["zone"].take(firsts),
-                "start": pieces["start"].take(firsts),
-                "end": pieces["end"].take(lasts),
-                "low": np.minimum.reduceat(lows, firsts),
-                "high": np.maximum.reduceat(highs, firsts),
-                "at_edge": (firsts == 0) | (firsts == firsts[-1]),
-            }
+        return rows.iloc[firsts].assign(
+            end=np.maximum.reduceat(rows["end"].to_numpy(), firsts),
+            low=np.minimum.reduceat(rows["low"].to_numpy(), firsts),
+            high=np.maximum.reduceat(rows["high"].to_numpy(), firsts),
         )
 
-    return cut
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        still_open = []
+        for batch in batches:
+            segments = join_pieces(pd.concat([*still_open, batch], ignore_index=True))
+            still_open = [segments.iloc[-1:]]
+            yield segments.iloc[:-1]
+        yield from still_open
+
+    in_order = pieces.repartition("zone", "block").sortWithinPartitions("zone", "start")
+    return in_order.mapInPandas(cut, pieces.schema)
