@@ -9,6 +9,8 @@ from spotgrid.api import (
 )
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.zones import Catalog
+from spotgrid.sinks.files import read_table
+from spotgrid.sinks.wide_csv import read_wide_csv, write_wide_csv
 from spotgrid.sources.tables import Tables
 
 __all__ = [
@@ -21,4 +23,7 @@ __all__ = [
     "get_prices",
     "prices_for_calls",
     "prices_for_requests",
+    "read_table",
+    "read_wide_csv",
+    "write_wide_csv",
 ]

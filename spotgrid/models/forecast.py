@@ -12,7 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import local_hour
@@ -21,6 +21,7 @@ from spotgrid.functions.numbers import clip, sorted_quantile
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import daily_prices, hourly_prices, price_days_ago, priced_part
 from spotgrid.operators.points import ZONE_DAY
+from spotgrid.sinks.files import Versions
 from spotgrid.workspace import small_frame
 
 PRICE_FEATURES = (
@@ -100,6 +101,17 @@ def forecast_prices(
     )
 
 
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model as the newest version under ``path``."""
+    with Versions(spark, path).new() as folder:
+        model.save(folder)
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest model saved under ``path``."""
+    return PipelineModel.load(Versions(spark, path).latest())
+
+
 def absolute_errors(rows: DataFrame, *estimates: str) -> DataFrame:
     """One row with the count of known ``actual`` values and each estimate's mean absolute error."""
     actual = F.col("actual")

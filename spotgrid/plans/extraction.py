@@ -12,17 +12,12 @@ from spotgrid.operators.orders import check_calls, rejected_requests
 from spotgrid.operators.pricing import PRICE_COLUMNS
 from spotgrid.operators.rates import call_seeds, newest_rates
 from spotgrid.operators.zones import Catalog
-from spotgrid.sinks.files import MarkerFolder, write_table
+from spotgrid.sinks.files import MarkerFolder, read_table, write_table
 from spotgrid.sinks.wide_csv import LINES_PER_FILE, read_wide_csv, write_wide_csv
 from spotgrid.sources.sdmx import decode_rates, rejected_payloads
 from spotgrid.sources.tables import Tables
 from spotgrid.workspace import checkpoint, output_folder, run_together
 
-EXTRACT_SCHEMA = (
-    "request_id bigint, zone string, ts timestamp, price double, unit string, rate double, "
-    "start_date date, step_minutes int"
-)
-
 
 def price_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
@@ -30,8 +25,8 @@ def price_extract(
     """The whole run: typed requests, raw points and raw rate replies in, finished tables out.
 
     Writes ``prices``, ``rejects``, ``payload_quarantine`` and, for the requests that want one, a
-    wide CSV under ``csv``. Every output is replaced and never added to, so no run loses or doubles
-    a request. A restart under the same ``run_id`` also skips the outputs that were finished.
+    wide CSV under ``csv``. Every output gets a whole new version, so no run loses or doubles a
+    request. A restart under the same ``run_id`` also skips the outputs that were finished.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     requests, payloads = tables.read("requests"), tables.read("fx_payloads")
@@ -54,7 +49,7 @@ def price_extract(
         lambda: once("rejects", lambda: rejected_requests(requests, catalog)),
         lambda: once("payload_quarantine", lambda: rejected_payloads(payloads)),
     )
-    written = spark.read.schema(EXTRACT_SCHEMA).parquet(f"{folder}/prices")
+    written = read_table(spark, f"{folder}/prices")
     exported = written.join(requests.where("save_csv"), "request_id", "left_semi")
     once("csv", lambda: exported, write_wide_csv)
     return written.drop("start_date", "step_minutes")

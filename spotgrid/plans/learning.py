@@ -36,7 +36,7 @@ def price_forecast(
     forecasts, _ = run_together(
         spark,
         lambda: checkpoint(forecast.forecast_prices(model, features, first_test_day)),
-        lambda: model.write().overwrite().save(f"{folder}/price_model"),
+        lambda: forecast.save_model(spark, model, f"{folder}/price_model"),
     )
     errors = forecast.absolute_errors(forecasts, "forecast", "baseline")
     write_table(errors, f"{folder}/forecast_errors")

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. No job infers a schema."""
+"""Declared schemas of the input tables."""
 
 PRICE_POINTS = "zone string, ts timestamp, price double, fetch_id bigint, fetched_at timestamp"
 PRICE_FETCHES = (

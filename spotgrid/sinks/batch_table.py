@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spotgrid.sinks.files import MarkerFolder
+from spotgrid.workspace import small_frame
 
 FEW_PARTITIONS = 8
 
@@ -53,7 +54,8 @@ class BatchTable:
     ) -> None:
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._partition_by = partition_by
         self._sort_by = sort_by
         self._commits = MarkerFolder(spark, f"{path}/commits")
@@ -132,13 +134,12 @@ class BatchTable:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self._spark.read.schema(self._schema).parquet(*folders)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-        return self._spark.range(0).select(*nulls).limit(0)
+        return small_frame(self._spark, self._schema, [])
 
     def _write(self, rows: DataFrame, partitions: Sequence[str] | None) -> dict[str, str]:
         attempt = f"data/{uuid.uuid4().hex}"
         part = F.col(self._partition_by) if self._partition_by else F.lit("all")
-        rows = rows.select(*self._schema.names, part.alias("part"))
+        rows = rows.select(*self._columns, part.alias("part"))
         # Every task writes a file per partition. Unless those are known to be few, rows are first
         # regrouped, which also splits large partitions over several tasks.
         if self._partition_by and not (partitions and len(partitions) <= FEW_PARTITIONS):

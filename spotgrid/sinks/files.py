@@ -1,14 +1,52 @@
-"""Plain Parquet outputs, and small marker files on whatever file system Spark writes to."""
+"""Outputs that a rerun replaces without deleting anything, on any file system Spark writes to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a frame as Parquet in place of an earlier run's, and return it as read back."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write a frame as the newest version of a Parquet table, and return it as read back."""
+    with Versions(frame.sparkSession, path).new() as folder:
+        frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of a table."""
+    return spark.read.parquet(Versions(spark, path).latest())
+
+
+class Versions:
+    """An output with a numbered folder for each time it was written, by one writer at a time.
+
+    A folder counts once it is listed under ``_finished``. Readers therefore never see half a table,
+    a stop leaves the last version in place, and a mistaken path destroys nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        self._finished = MarkerFolder(spark, f"{path}/_finished")
+
+    def folders(self) -> list[str]:
+        """The finished versions, oldest first."""
+        return [f"{self._path}/{name}" for name in self._finished.names()]
+
+    def latest(self) -> str:
+        """The newest finished version."""
+        folders = self.folders()
+        if not folders:
+            raise FileNotFoundError(f"Nothing has been written to {self._path}")
+        return folders[-1]
+
+    @contextmanager
+    def new(self) -> Iterator[str]:
+        """A new folder to write to, which is finished if the block ends without an error."""
+        name = f"{len(self._finished.names()):06d}-{uuid.uuid4().hex[:8]}"
+        yield f"{self._path}/{name}"
+        self._finished.write(name)
 
 
 class MarkerFolder:

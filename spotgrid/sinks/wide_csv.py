@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions.clock import SLOT_MINUTES, local_midnight, local_text, slots_between
 from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
+from spotgrid.sinks.files import Versions
 from spotgrid.sources.csv_archive import SEPARATOR
 
 # A leap year of quarter-hours.
@@ -28,8 +29,9 @@ def write_wide_csv(
     lines_per_file: int | None = LINES_PER_FILE,
     market: Market = OSLO,
 ) -> None:
-    """Write each request of a price table to ``<path>/<key>=<id>/``, replacing its earlier export.
+    """Write each request of a price table to ``<path>/<version>/<key>=<id>/``.
 
+    A request's newest export replaces its earlier ones; those of other requests stay in force.
     A long export is cut into files of ``lines_per_file`` lines, each with the header, that are
     written in parallel and named in time order. Pass None for a single file per request.
     """
@@ -42,7 +44,7 @@ def write_wide_csv(
     texts = F.when(line == F.col("file"), F.array(header, text)).otherwise(F.array(text))
     # Creating files costs more than their bytes suggest, so the tasks must not be coalesced.
     tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
+    lines = (
         periods.withColumn("line", (elapsed / F.col("step_minutes")).cast("long"))
         .select(key, file_start.alias("file"), "line", "ts", "zone", "price")
         .repartitionByRange(tasks, key, "file")
@@ -51,31 +53,39 @@ def write_wide_csv(
         .select(key, "line", F.posexplode(texts).alias("turn", "text"))
         .sortWithinPartitions(key, "line", "turn")
         .select(key, "text")
-        .write.mode("overwrite")
-        .partitionBy(key)
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", lines_per_file + 1 if lines_per_file else 0)
-        # The lines are final: with a separator that they do not hold, the writer quotes nothing.
-        .csv(path, sep="\x1f", escapeQuotes=False, ignoreTrailingWhiteSpace=False)
     )
+    writer = lines.write.partitionBy(key)
+    writer = writer.option("maxRecordsPerFile", lines_per_file + 1 if lines_per_file else 0)
+    with Versions(periods.sparkSession, path).new() as folder:
+        # The lines are final: with a separator that they do not hold, the writer quotes nothing.
+        writer.csv(folder, sep="\x1f", escapeQuotes=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_wide_csv(spark: SparkSession, path: str, key: str = "request_id") -> DataFrame:
-    """Read exports back, one row per price cell; ``line_no`` runs on across a request's files."""
-    folder_id = F.regexp_extract("_metadata.file_path", rf"/{key}=(-?\d+)/[^/]*$", 1)
-    header = F.regexp_extract_all(F.col("lines")[0], F.lit(_HEADER_CELL))
-    earlier_files = earlier_rows(Window.partitionBy(key).orderBy("file"))
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        folder_id.cast("long").alias(key),
+    """Each request's newest export as one row per cell; ``line_no`` runs on across its files."""
+    place = rf"/([^/]+)/{key}=(-?\d+)/[^/]*$"
+    files = spark.read.text(
+        Versions(spark, path).folders(), wholetext=True, recursiveFileLookup=True
+    ).select(
+        F.col("_metadata.file_path").alias("file"),
         F.split(F.rtrim("value", F.lit("\n")), "\n").alias("lines"),
     )
-    first_instant = F.substring_index(F.col("lines")[1], SEPARATOR, 1).cast("timestamp")
-    files = files.withColumn("file", first_instant)
-    offsets = files.select(key, "file", (F.size("lines") - 1).alias("length")).select(
-        key, "file", F.coalesce(F.sum("length").over(earlier_files), F.lit(0)).alias("offset")
+    earlier_files = earlier_rows(Window.partitionBy(key).orderBy("first_ts"))
+    current_files = (
+        files.select(
+            "file",
+            F.regexp_extract("file", place, 1).alias("version"),
+            F.regexp_extract("file", place, 2).cast("long").alias(key),
+            F.substring_index(F.col("lines")[1], SEPARATOR, 1).cast("timestamp").alias("first_ts"),
+            (F.size("lines") - 1).alias("length"),
+        )
+        .withColumn("newest", F.max("version").over(Window.partitionBy(key)))
+        .where("version = newest")
+        .withColumn("offset", F.coalesce(F.sum("length").over(earlier_files), F.lit(0)))
     )
+    header = F.regexp_extract_all(F.col("lines")[0], F.lit(_HEADER_CELL))
     return (
-        files.join(offsets, [key, "file"], "left")
+        files.join(current_files, "file")
         .withColumn("zones", F.transform(header, _unquote))
         .select(key, "offset", "zones", F.posexplode_outer("lines").alias("position", "text"))
         .where("position > 0")

@@ -19,7 +19,7 @@ from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import with_valid_range
 from spotgrid.operators.points import newest_prices
 from spotgrid.sinks.batch_table import BatchTable
-from spotgrid.sinks.files import MarkerFolder
+from spotgrid.sinks.files import MarkerFolder, Versions
 from spotgrid.sources.sdmx import decode_rates, validate_payloads
 from spotgrid.workspace import checkpoint, small_frame
 
@@ -140,12 +140,16 @@ class RateDownloads:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self._downloads = Versions(spark, folder)
 
-    def years(self) -> list[int]:
-        """The years that have been landed."""
-        names = (name.partition("=") for name in MarkerFolder(self._spark, self._folder).names())
-        return [int(year) for column, _, year in names if column == "fetch_year"]
+    def years(self) -> dict[int, str]:
+        """The years that have been landed, each with the folder of its newest reply."""
+        return {
+            int(name.removeprefix("fetch_year=")): f"{folder}/{name}"
+            for folder in self._downloads.folders()
+            for name in MarkerFolder(self._spark, folder).names()
+            if name.startswith("fetch_year=")
+        }
 
     def download(
         self, wanted: DataFrame, fetcher: RateFetcher, refresh_from: int | None = None
@@ -162,22 +166,17 @@ class RateDownloads:
             "make_date(fetch_year, 12, 31) AS end_date",
         )
         accepted = validate_payloads(fetcher(ranges)).where("accepted")
-        (
-            accepted.select("fetch_year", "body")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("fetch_year")
-            .text(self._folder)
-        )
+        with self._downloads.new() as folder:
+            accepted.select("fetch_year", "body").write.partitionBy("fetch_year").text(folder)
 
     def payloads(self) -> DataFrame:
-        """``(fetch_year, status, body)`` for every landed file."""
-        schema = "body string, fetch_year int"
-        if self.years():
-            files = self._spark.read.schema(schema).text(self._folder, wholetext=True)
-        else:
-            files = small_frame(self._spark, schema, [])
-        return files.select("fetch_year", F.lit(200).alias("status"), "body")
+        """``(fetch_year, status, body)`` for every landed year."""
+        folders = list(self.years().values())
+        if not folders:
+            return small_frame(self._spark, "fetch_year int, status int, body string", [])
+        year = F.regexp_extract("_metadata.file_path", r"/fetch_year=(\d+)/[^/]*$", 1).cast("int")
+        files = self._spark.read.schema("body string").text(folders, wholetext=True)
+        return files.select(year.alias("fetch_year"), F.lit(200).alias("status"), "body")
 
     def rates(self) -> DataFrame:
         """The rates in the landed files, each with the year that it was fetched for."""

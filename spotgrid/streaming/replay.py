@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from spotgrid.sinks.files import MarkerFolder, write_table
+from spotgrid.sinks.files import Versions
 from spotgrid.sources.tables import Tables
 
 BATCHES = 3
@@ -19,12 +19,14 @@ def replay(
     ``arrival`` column, once, under ``folder``.
     """
     rows, path = tables.read(table), tables.path(table)
-    staged = f"{folder}/replay/{table}"
-    if MarkerFolder(tables.spark, staged).has("_SUCCESS"):
-        rows, path = tables.spark.read.schema(rows.schema).parquet(staged), staged
-    elif len(rows.inputFiles()) < batches:
+    staged = Versions(tables.spark, f"{folder}/replay/{table}")
+    if not staged.folders() and len(rows.inputFiles()) < batches:
         files = batches * math.ceil(tables.spark.sparkContext.defaultParallelism / batches)
-        rows, path = write_table(rows.repartitionByRange(files, arrival), staged), staged
+        with staged.new() as copy:
+            rows.repartitionByRange(files, arrival).write.parquet(copy)
+    if staged.folders():
+        path = staged.latest()
+        rows = tables.spark.read.schema(rows.schema).parquet(path)
     per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
     reader = tables.spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", per_batch).parquet(path)

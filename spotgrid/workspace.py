@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spotgrid.sinks.files import write_table
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -47,7 +45,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     It takes longer to set up, but it is compressed, can be read by column, and gives the optimizer
     a true size where a checkpoint inherits an estimate that grows with every pass.
     """
-    return write_table(frame, output_folder(frame.sparkSession))
+    folder = output_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def small_frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -96,7 +96,7 @@ def autumn_prices(spark):
 
 def test_an_export_is_a_wide_table_in_local_time(spark, autumn_prices, tmp_path):
     write_wide_csv(autumn_prices, str(tmp_path), lines_per_file=None)
-    (file,) = tmp_path.glob("request_id=2/*.csv")
+    (file,) = tmp_path.glob("*/request_id=2/*.csv")
     assert file.read_text().splitlines()[3:5] == [
         "2023-10-29 02:00:00+02:00;2.0;",
         "2023-10-29 02:00:00+01:00;3.0;",
@@ -108,7 +108,7 @@ def test_an_export_is_a_wide_table_in_local_time(spark, autumn_prices, tmp_path)
 
 def test_a_long_export_is_cut_into_files_that_each_have_the_header(spark, autumn_prices, tmp_path):
     write_wide_csv(autumn_prices, str(tmp_path), lines_per_file=4)
-    parts = [pd.read_csv(file, sep=";") for file in sorted(tmp_path.glob("request_id=-1/*.csv"))]
+    parts = [pd.read_csv(file, sep=";") for file in sorted(tmp_path.glob("*/request_id=-1/*.csv"))]
     assert [len(part) for part in parts] == [4] * 6 + [1]
     assert list(pd.concat(parts)["NO_1"]) == list(range(25))
     cells = read_wide_csv(spark, str(tmp_path)).where("request_id = -1")

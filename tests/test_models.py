@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from spotgrid import Tables
@@ -11,6 +10,7 @@ from spotgrid.functions.clock import local_date
 from spotgrid.models import anomalies, forecast, imputation, market_index
 from spotgrid.operators.curves import day_curves, price_steps
 from spotgrid.plans import learning
+from spotgrid.sinks.files import read_table
 from spotgrid.workspace import small_frame
 from tests.building import DAY, day, hourly_points, points_frame, records, rows
 from tests.comparison import assert_same_rows, expected
@@ -41,9 +41,9 @@ def test_the_forecast_beats_yesterdays_price(spark, medium_data, tmp_path):
     found = pandas(result)
     errors = found[["forecast", "baseline"]].sub(found["actual"], axis=0).abs().mean(skipna=False)
     assert errors["forecast"] <= 0.8 * errors["baseline"]
-    reported = rows(spark.read.parquet(str(tmp_path / "forecast_errors")))
+    reported = rows(read_table(spark, str(tmp_path / "forecast_errors")))
     assert reported == [pytest.approx((len(found), *errors))]
-    assert PipelineModel.load(str(tmp_path / "price_model")).stages
+    assert forecast.load_model(spark, str(tmp_path / "price_model")).stages
 
 
 @pytest.mark.parametrize("changed_day", ["2023-10-29", "2024-04-01"])
@@ -67,7 +67,7 @@ def test_negative_days_are_ranked_above_the_others(spark, medium_data, tmp_path)
     hits, misses = (found["probability"][found["was_negative"] == was].values for was in (1, 0))
     area = (np.sign(hits[:, None] - misses).mean() + 1) / 2
     assert area >= 0.8 and found["probability"].between(0, 1).all()
-    reported = rows(spark.read.parquet(str(tmp_path / "risk_quality")))
+    reported = rows(read_table(spark, str(tmp_path / "risk_quality")))
     assert reported == [(pytest.approx(area, abs=0.005),)]
 
 
@@ -75,7 +75,7 @@ def test_imputation_beats_the_mean_of_the_peers(spark, medium_data, tmp_path):
     result = learning.gap_imputation(spark, medium_data, str(tmp_path))
     assert_same_rows(result.drop("estimate"), expected(medium_data, "imputed_hours"))
     assert np.isfinite(pandas(result)["estimate"]).all()
-    (errors,) = records(spark.read.parquet(str(tmp_path / "imputation_errors")))
+    (errors,) = records(read_table(spark, str(tmp_path / "imputation_errors")))
     assert errors["estimate_error"] < errors["baseline_error"]
 
 
@@ -134,7 +134,7 @@ def test_days_lie_nearest_to_their_own_clusters_mean(spark, request, tmp_path, d
     assert (distances.argmin(axis=1) == found["cluster_no"]).mean() >= 0.99
     np.testing.assert_allclose(found["distance"], distances.min(axis=1), atol=0.05)
     assert 1 - (found["distance"] ** 2).mean() / shapes.var(ddof=0).sum() > explained
-    assert spark.read.parquet(str(tmp_path / "mean_shapes")).count() == len(means) == 4
+    assert read_table(spark, str(tmp_path / "mean_shapes")).count() == len(means) == 4
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "small_data"])

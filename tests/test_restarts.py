@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from spotgrid import Tables, plans, schemas
 from spotgrid.plans import extraction
-from spotgrid.sinks.files import MarkerFolder
+from spotgrid.sinks.files import MarkerFolder, Versions, read_table
 from spotgrid.streaming.fetches import FetchReceiptsJob, OutageJob
 from spotgrid.streaming.prices import LastDayBoardJob
 from spotgrid.streaming.replay import replay
@@ -66,12 +66,13 @@ def test_an_extraction_resumes_without_redoing_finished_outputs(
 
     assert set(tmp_path.glob("prices/*")) == price_files
     assert_same_rows(prices, expected(awkward_data, "price_extract"))
-    rejects = spark.read.parquet(str(tmp_path / "rejects"))
+    rejects = read_table(spark, str(tmp_path / "rejects"))
     assert_same_rows(rejects, expected(awkward_data, "request_rejects"))
-    assert spark.read.parquet(str(tmp_path / "payload_quarantine")).count() > 0
+    assert read_table(spark, str(tmp_path / "payload_quarantine")).count() > 0
     requests = Tables(spark, awkward_data).read("requests")
     exported = requests.where("save_csv").join(rejects, "request_id", "left_anti")
-    folders = sorted(file.parent.name for file in tmp_path.glob("csv/*/*.csv"))
+    export = Versions(spark, str(tmp_path / "csv")).latest()
+    folders = sorted(file.parent.name for file in Path(export).glob("*/*.csv"))
     assert folders == [f"request_id={number}" for (number,) in rows(exported, "request_id")]
 
 

@@ -5,21 +5,22 @@ from types import SimpleNamespace
 import pytest
 
 from spotgrid import cli, workspace
+from spotgrid.sinks.files import read_table
 from tests.comparison import assert_same_rows, expected
 
 
 def test_run_writes_a_jobs_tables_and_result(spark, small_data, tmp_path):
     cli.main(["run", "payload_validate", "--data", small_data, "--output", str(tmp_path)])
-    result = spark.read.parquet(str(tmp_path / "results" / "payload_validate"))
+    result = read_table(spark, str(tmp_path / "results" / "payload_validate"))
     assert_same_rows(result, expected(small_data, "payload_validate"))
-    quarantine = spark.read.parquet(str(tmp_path / "payload_quarantine"))
+    quarantine = read_table(spark, str(tmp_path / "payload_quarantine"))
     assert quarantine.select("body", "reason").count() == result.where("NOT accepted").count()
 
 
 def test_prices_answers_one_request(spark, small_data, tmp_path, capsys):
     request = "--zones no1 DE --start 2023-10-29 --end 2023-10-30 --resolution 60min --nok".split()
     cli.main(["prices", "--data", small_data, "--output", str(tmp_path), *request])
-    (file,) = tmp_path.glob("csv/*/*.csv")
+    (file,) = tmp_path.glob("csv/*/*/*.csv")
     header, *lines = file.read_text().splitlines()
     assert (header, len(lines)) == (";DE_LU;NO_1", 25)
     assert "NOK/kWh" in capsys.readouterr().out

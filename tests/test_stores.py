@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spotgrid.sinks.batch_table import BatchTable
+from spotgrid.sinks.files import read_table, write_table
 from spotgrid.sinks.price_store import HourlyStore, PriceStore
 from spotgrid.sinks.rate_store import RateStore
 from spotgrid.workspace import small_frame
@@ -26,6 +27,16 @@ def add_up(stored, new):
     return stored.union(new).groupBy("month").agg(F.sum("value").cast("int").alias("value"))
 
 
+def test_a_rewritten_table_is_replaced_whole_and_nothing_is_deleted(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    first = write_table(spark.range(1), str(tmp_path))
+    write_table(spark.range(2), str(tmp_path))
+    with pytest.raises(PySparkException):
+        write_table(spark.range(3).select(F.raise_error("stop").cast("long")), str(tmp_path))
+    assert (first.count(), read_table(spark, str(tmp_path)).count()) == (1, 2)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, table):
     for _ in range(2):
         table.merge(small_frame(spark, SCHEMA, [(FEBRUARY, 10)]), "second", add_up)
