@@ -3,7 +3,9 @@
 from spotgrid.api import (
     RequestError,
     chart_series_for_requests,
+    download_prices,
     get_prices,
+    order_prices,
     prices_for_calls,
     prices_for_requests,
 )
@@ -20,7 +22,9 @@ __all__ = [
     "RequestError",
     "Tables",
     "chart_series_for_requests",
+    "download_prices",
     "get_prices",
+    "order_prices",
     "prices_for_calls",
     "prices_for_requests",
     "read_table",

@@ -37,11 +37,13 @@ def cheapest_windows(curves: DataFrame, hours: int = 3) -> DataFrame:
     width = hours * SLOTS_PER_HOUR
     slot, first, length = F.col("slot"), F.col("point_slots")[0], F.size("prices")
     mean = total(F.get("prices", slot + offset) for offset in range(width)) / width
-    # Less than the sixth decimal's worth is added for the start, which settles only ties.
-    rank = six_decimals("mean") + slot * 1e-8
+    # The start adds less than the sixth decimal is worth, so it settles only ties. One number,
+    # unlike a struct, keeps the aggregate a hash aggregate.
+    rank = six_decimals("mean") - F.col("lowest") + slot * 1e-8
     return (
         curves.where(length - first >= width)
         .withColumn("day_price", array_sum(priced_part()) / (length - first))
+        .withColumn("lowest", six_decimals(F.array_min("prices")))
         .transform(explode_slots, first, length - width)
         .withColumn("mean", mean)
         .groupBy(*ZONE_DAY)

@@ -140,7 +140,7 @@ def fetch_tallies(points: DataFrame, market: Market = OSLO) -> DataFrame:
 
 
 def reconcile_fetches(fetches: DataFrame, points: DataFrame, market: Market = OSLO) -> DataFrame:
-    """Judge every download in the log or in the points by what the other side says of it."""
+    """Classify every download in the log or in the points by what the other side says of it."""
     log = fetches.select("fetch_id", "start_date", "end_date", "status").distinct()
     rows = F.coalesce("point_rows", F.lit(0))
     inside = F.expr("delivery_date >= start_date AND delivery_date < end_date")

@@ -4,7 +4,7 @@ import datetime
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid import schemas
 from spotgrid.functions.dates import LAST_AUCTION, TODAY
@@ -13,6 +13,7 @@ from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import call_orders, rejected_requests, request_orders
 from spotgrid.operators.pricing import price_days, price_periods, step_series
 from spotgrid.operators.zones import DEFAULT_GROUP, Catalog
+from spotgrid.sources import downloads
 from spotgrid.workspace import checkpoint, small_frame
 
 logger = logging.getLogger(__name__)
@@ -94,7 +95,24 @@ def get_prices(
     Raises:
         RequestError: If the dates are unreadable or out of order, or no zone is known.
     """
-    spark = points.sparkSession
+    terms = (zones, start, end, resolution, convert_to_nok)
+    orders = order_prices(points.sparkSession, *terms, as_of=as_of, catalog=catalog, market=market)
+    return price_periods(price_days(orders, points, rates, market))
+
+
+def order_prices(
+    spark: SparkSession,
+    zones: str | Sequence[str] = DEFAULT_GROUP,
+    start: str = TODAY,
+    end: str = LAST_AUCTION,
+    resolution: str = AS_PUBLISHED,
+    convert_to_nok: bool = False,
+    *,
+    as_of: datetime.datetime | None = None,
+    catalog: Catalog | None = None,
+    market: Market = OSLO,
+) -> DataFrame:
+    """The checked orders of one request, with the arguments and errors of :func:`get_prices`."""
     zones = [zones] if isinstance(zones, str) else list(zones)
     catalog = catalog or Catalog.standard(spark)
     as_of = (as_of or datetime.datetime.now()).astimezone(datetime.UTC)
@@ -106,4 +124,25 @@ def get_prices(
         raise RequestError(error, zones, start, end)
     if resolution not in RESOLUTION_WORDS:
         logger.warning("Unknown resolution %r: giving filled quarter-hours", resolution)
-    return price_periods(price_days(orders, points, rates, market))
+    return orders
+
+
+def download_prices(
+    orders: DataFrame,
+    folder: str,
+    price_fetcher: downloads.PriceFetcher,
+    rate_fetcher: downloads.RateFetcher,
+    market: Market = OSLO,
+) -> DataFrame:
+    """The price table of some orders, after downloading what they need and ``folder`` still lacks.
+
+    Raises:
+        ConnectionError: If a price download failed. What did arrive is kept for the next attempt.
+    """
+    prices = downloads.PriceDownloads(orders.sparkSession, f"{folder}/price_downloads")
+    rates = downloads.RateDownloads(orders.sparkSession, f"{folder}/rate_downloads")
+    report = prices.download(downloads.wanted_zone_months(orders), price_fetcher)
+    if failed := report.where("outcome = 'failed'").count():
+        raise ConnectionError(f"The downloads of {failed} zone-months failed; is the token valid?")
+    rates.download(downloads.wanted_rate_years(orders, market), rate_fetcher)
+    return price_periods(price_days(orders, prices.points(), checkpoint(rates.rates()), market))

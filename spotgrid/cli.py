@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid import api, plans
 from spotgrid.functions.dates import LAST_AUCTION, TODAY
@@ -14,6 +14,7 @@ from spotgrid.operators.zones import DEFAULT_GROUP
 from spotgrid.session import cluster_session
 from spotgrid.sinks.files import write_table
 from spotgrid.sinks.wide_csv import write_wide_csv
+from spotgrid.sources import services
 from spotgrid.sources.tables import Tables
 
 
@@ -28,24 +29,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="the folder with the input tables")
-    folders.add_argument("--output", required=True, help="the folder to write tables under")
     parser = argparse.ArgumentParser(prog="spotgrid", description=main.__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[folders], help="run a job and write its result")
+    run = commands.add_parser("run", help="run a job and write its result")
     run.add_argument("job", choices=sorted(plans.jobs()), metavar="JOB", help="%(choices)s")
     run.add_argument("--run-id", help="lets a restarted extraction skip its finished outputs")
     run.set_defaults(command=_run_job)
 
-    ask = commands.add_parser("prices", parents=[folders], help="answer a single request")
-    ask.add_argument("--zones", nargs="+", default=DEFAULT_GROUP, help="codes, shorthand or groups")
-    ask.add_argument("--start", default=TODAY, help="the first day, like 2024-02 or WEEK-2D")
-    ask.add_argument("--end", default=LAST_AUCTION, help="the day after the last")
-    ask.add_argument("--resolution", default=AS_PUBLISHED, help="SDAC_MTU, 15min or 60min")
-    ask.add_argument("--nok", action="store_true", help="give NOK/kWh in place of EUR/MWh")
-    ask.set_defaults(command=_answer_request)
+    landed = commands.add_parser("prices", help="answer a single request from landed tables")
+    landed.set_defaults(command=_answer_from_tables)
+
+    live = commands.add_parser("fetch", help="answer a single request from the live services")
+    live.add_argument("--endpoint", required=True, help="the address of the price service")
+    live.add_argument("--token-variable", required=True, help="the variable that holds its token")
+    live.set_defaults(command=_answer_from_services)
+
+    for command in (run, landed):
+        command.add_argument("--data", required=True, help="the folder with the input tables")
+    for command in (run, landed, live):
+        command.add_argument("--output", required=True, help="the folder to write tables under")
+    for command in (landed, live):
+        command.add_argument("--zones", nargs="+", default=DEFAULT_GROUP, help="codes or groups")
+        command.add_argument("--start", default=TODAY, help="the first day, like 2024-02 or DAY-2D")
+        command.add_argument("--end", default=LAST_AUCTION, help="the day after the last")
+        command.add_argument("--resolution", default=AS_PUBLISHED, help="SDAC_MTU, 15min or 60min")
+        command.add_argument("--nok", action="store_true", help="give NOK/kWh in place of EUR/MWh")
     return parser
 
 
@@ -56,14 +65,31 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     write_table(job(spark, options.data, **taken), f"{options.output}/results/{options.job}")
 
 
-def _answer_request(spark: SparkSession, options: argparse.Namespace) -> None:
+def _answer_from_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Tables(spark, options.data)
-    terms = (options.zones, options.start, options.end, options.resolution, options.nok)
-    prices = api.get_prices(
-        tables.read("price_points"), tables.read("fx_rates"), *terms, catalog=tables.catalog()
+    points, rates = tables.read("price_points"), tables.read("fx_rates")
+    prices = api.get_prices(points, rates, *_terms(options), catalog=tables.catalog())
+    _deliver(prices, options.output)
+
+
+def _answer_from_services(spark: SparkSession, options: argparse.Namespace) -> None:
+    prices = api.download_prices(
+        api.order_prices(spark, *_terms(options)),
+        options.output,
+        services.price_fetcher(services.HttpTransport(options.token_variable), options.endpoint),
+        services.rate_fetcher(services.HttpTransport()),
     )
-    prices = write_table(prices, f"{options.output}/prices")
-    write_wide_csv(prices, f"{options.output}/csv")
-    write_table(reports.last_day_report(prices, "request_id"), f"{options.output}/last_day")
+    _deliver(prices, options.output)
+
+
+def _terms(options: argparse.Namespace) -> tuple:
+    return options.zones, options.start, options.end, options.resolution, options.nok
+
+
+def _deliver(prices: DataFrame, folder: str) -> None:
+    """Write a request's prices, CSV and reports, and show its statistics."""
+    prices = write_table(prices, f"{folder}/prices")
+    write_wide_csv(prices, f"{folder}/csv")
+    write_table(reports.last_day_report(prices, "request_id"), f"{folder}/last_day")
     statistics = reports.zone_statistics(prices, "request_id").drop("request_id")
-    write_table(statistics, f"{options.output}/statistics").orderBy("zone").show(50)
+    write_table(statistics, f"{folder}/statistics").orderBy("zone").show(50)

@@ -19,7 +19,7 @@ TRAITS = ("level", "spread", "jaggedness")
 # Fewer zones than this on a day are no market to compare with.
 MIN_MARKET_ZONES = 3
 
-# A shorter curve has no shape to judge.
+# A shorter curve has no shape to assess.
 MIN_PRICED_SLOTS = 12 * SLOTS_PER_HOUR
 
 _QUARTILE_RANGE_PER_SIGMA = 1.349

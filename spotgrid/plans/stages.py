@@ -11,6 +11,7 @@ from spotgrid.functions.prices import AS_PUBLISHED, unit_name
 from spotgrid.operators import orders, pricing, rates, reports, zones
 from spotgrid.operators.points import ZONE_DAY, current_prices
 from spotgrid.operators.wanted import WantedDays
+from spotgrid.sources.downloads import wanted_rate_years
 from spotgrid.sources.tables import Tables
 
 
@@ -99,6 +100,19 @@ def local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.select("call_id", start.alias("start_ts"), end.alias("end_ts"), slots)
 
 
+def fx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed replies that cover each year from which a converting call needs rates."""
+    tables = Tables(spark, data_dir)
+    years = F.sequence(F.year("start_date"), F.year("end_date"))
+    wanted = F.broadcast(wanted_rate_years(tables.read("price_calls")))  # one row per year
+    return (
+        tables.read("fx_payloads")
+        .where("start_date <= end_date")
+        .select(F.explode(years).alias("fetch_year"), "payload_id", "status", "body")
+        .join(wanted, "fetch_year")
+    )
+
+
 def weekend_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banking day from which each converting call looks for its starting rate."""
     return _seeds(Tables(spark, data_dir)).select("call_id", "start_date", "anchor_date")

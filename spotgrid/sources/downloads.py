@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import local_date
+from spotgrid.functions.clock import local_date, utc_date
 from spotgrid.functions.dates import month_start, weekend_rollback
 from spotgrid.functions.numbers import is_finite
 from spotgrid.market import OSLO, Market
@@ -80,7 +80,7 @@ class PriceDownloads:
     )
     FINISHED_SCHEMA = (
         "zone string, month_start date, outcome string, points bigint, first_ts timestamp, "
-        "last_ts timestamp, min_price double, max_price double"
+        "last_ts timestamp, min_price double, max_price double, landed_on date"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -90,30 +90,25 @@ class PriceDownloads:
         self.finished = BatchTable(spark, f"{folder}/finished", self.FINISHED_SCHEMA)
 
     def download(
-        self,
-        wanted: DataFrame,
-        fetcher: PriceFetcher,
-        wave_size: int | None = ZONE_MONTHS_PER_WAVE,
-        refresh_from: datetime.date = datetime.date.max,
+        self, wanted: DataFrame, fetcher: PriceFetcher, wave_size: int | None = ZONE_MONTHS_PER_WAVE
     ) -> DataFrame:
         """Fetch the unfinished ones of some distinct zone-months, and report on all of them.
 
         They are fetched in waves of about ``wave_size``, or all in one, and a stop loses at most
         the wave under way. A zone-month whose download fails is reported as ``failed`` and tried
-        again next time. Months from ``refresh_from`` on are fetched in any case, as the running
-        month must be.
+        again next time, and so is one that was not yet over when it was fetched.
         """
         self._record_landed()
-        settled = self.finished.read().where(F.col("month_start") < F.lit(refresh_from))
+        settled = self.finished.read().where("landed_on > last_day(month_start)")
         pending = checkpoint(wanted.join(settled, ZONE_MONTH, "left_anti"))
         count = pending.count()
         waves = math.ceil(count / wave_size) if wave_size else min(count, 1)
         for wave in range(waves):
             share = pending.where(F.pmod(F.xxhash64(*ZONE_MONTH), waves) == wave)
-            self.replies.append(fetcher(share), f"wave-{uuid.uuid4().hex}")
+            self.replies.append(fetcher(share), f"{datetime.date.today()}_{uuid.uuid4().hex}")
             self._record_landed()
         report = wanted.join(self.finished.read(), ZONE_MONTH, "left")
-        return report.fillna({"outcome": "failed", "points": 0})
+        return report.fillna({"outcome": "failed", "points": 0}).drop("landed_on")
 
     def points(self) -> DataFrame:
         """The landed prices in the form of the ``price_points`` table."""
@@ -131,6 +126,7 @@ class PriceDownloads:
                 F.max("ts").alias("last_ts"),
                 F.min("price").alias("min_price"),
                 F.max("price").alias("max_price"),
+                F.lit(wave.partition("_")[0]).cast("date").alias("landed_on"),
             )
             self.finished.upsert(summaries, wave, ZONE_MONTH)
 
@@ -138,29 +134,20 @@ class PriceDownloads:
 class RateDownloads:
     """A landing folder with the rate service's JSON reply for each year in a file of its own."""
 
+    PAYLOAD_SCHEMA = "fetch_year int, landed_on date, status int, body string"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._downloads = Versions(spark, folder)
 
-    def years(self) -> dict[int, str]:
-        """The years that have been landed, each with the folder of its newest reply."""
-        return {
-            int(name.removeprefix("fetch_year=")): f"{folder}/{name}"
-            for folder in self._downloads.folders()
-            for name in MarkerFolder(self._spark, folder).names()
-            if name.startswith("fetch_year=")
-        }
-
-    def download(
-        self, wanted: DataFrame, fetcher: RateFetcher, refresh_from: int | None = None
-    ) -> None:
+    def download(self, wanted: DataFrame, fetcher: RateFetcher) -> None:
         """Fetch those of some distinct ``fetch_year`` rows that have not been landed.
 
-        Only accepted replies are landed, so a failed year is asked for again next time. Years from
-        ``refresh_from`` on are fetched in any case, as the running year must be.
+        Only accepted replies are landed, so a failed year is asked for again next time, and so is
+        one that was not yet over when it was fetched.
         """
-        settled = [year for year in self.years() if refresh_from is None or year < refresh_from]
-        ranges = wanted.where(~F.col("fetch_year").isin(settled)).selectExpr(
+        settled = self.payloads().where("year(landed_on) > fetch_year").select("fetch_year")
+        ranges = wanted.join(settled, "fetch_year", "left_anti").selectExpr(
             "fetch_year",
             "make_date(fetch_year, 1, 1) AS start_date",
             "make_date(fetch_year, 12, 31) AS end_date",
@@ -170,13 +157,23 @@ class RateDownloads:
             accepted.select("fetch_year", "body").write.partitionBy("fetch_year").text(folder)
 
     def payloads(self) -> DataFrame:
-        """``(fetch_year, status, body)`` for every landed year."""
-        folders = list(self.years().values())
-        if not folders:
-            return small_frame(self._spark, "fetch_year int, status int, body string", [])
-        year = F.regexp_extract("_metadata.file_path", r"/fetch_year=(\d+)/[^/]*$", 1).cast("int")
-        files = self._spark.read.schema("body string").text(folders, wholetext=True)
-        return files.select(year.alias("fetch_year"), F.lit(200).alias("status"), "body")
+        """The newest reply of every landed year."""
+        newest = {
+            name: f"{folder}/{name}"
+            for folder in self._downloads.folders()
+            for name in MarkerFolder(self._spark, folder).names()
+            if name.startswith("fetch_year=")
+        }
+        if not newest:
+            return small_frame(self._spark, self.PAYLOAD_SCHEMA, [])
+        year = F.regexp_extract("_metadata.file_path", r"/fetch_year=(\d+)/[^/]*$", 1)
+        files = self._spark.read.schema("body string").text(list(newest.values()), wholetext=True)
+        return files.select(
+            year.cast("int").alias("fetch_year"),
+            utc_date("_metadata.file_modification_time").alias("landed_on"),
+            F.lit(200).alias("status"),
+            "body",
+        )
 
     def rates(self) -> DataFrame:
         """The rates in the landed files, each with the year that it was fetched for."""

@@ -6,10 +6,10 @@ import urllib.error
 import pytest
 from pyspark.sql import functions as F
 
-from spotgrid import schemas
+from spotgrid import api, schemas
 from spotgrid.sources import downloads, services
 from spotgrid.workspace import small_frame
-from tests.building import FETCHED, at, day, points_frame, reply, rows
+from tests.building import at, day, points_frame, reply, rows
 
 JANUARY = day("2024-01-01")
 ENDPOINT = "https://prices.invalid/api"
@@ -106,21 +106,43 @@ def test_area_codes_end_in_their_check_character():
         assert (len(code), weighted % 37) == (16, 0), code
 
 
-def test_rate_years_are_landed_once_unless_refreshed(spark, tmp_path):
-    call = (1, None, day("2024-01-02"), day("2024-01-03"), None, True, FETCHED)
-    wanted = downloads.wanted_rate_years(small_frame(spark, schemas.PRICE_CALLS, [call]))
+def test_a_month_that_is_not_over_is_fetched_again(spark, tmp_path):
+    months = [("FI", JANUARY), ("FI", day("2999-01-01"))]
+    wanted = small_frame(spark, "zone string, month_start date", months)
+    landing, asked = downloads.PriceDownloads(spark, str(tmp_path)), []
+    for _ in range(2):
+        report = landing.download(wanted, services.price_fetcher(answering(404, "", asked), ""))
+    assert [url[-12:-8] for url in asked] == ["2024", "2999", "2999"]
+    assert report.count() == 2
+
+
+def test_a_rate_year_is_fetched_until_it_has_been_landed_in_full(spark, tmp_path):
+    wanted = small_frame(spark, "fetch_year int", [(2023,), (2999,)])
     landing = downloads.RateDownloads(spark, str(tmp_path))
 
-    def download(status, rate, **options):
+    def download(status, rate):
         asked = []
         transport = answering(status, reply(["2024-01-02"], [rate]).replace(", ", ",\n"), asked)
-        landing.download(wanted, services.rate_fetcher(transport), **options)
+        landing.download(wanted, services.rate_fetcher(transport))
         return [url[-10:] for url in asked], rows(landing.rates(), "fetch_year", "rate")
 
-    assert download(503, 9.0) == (["2023-12-31", "2024-12-31"], [])
-    assert download(200, 11.0) == (["2023-12-31", "2024-12-31"], [(2023, 11.0), (2024, 11.0)])
-    assert download(200, 12.0) == ([], [(2023, 11.0), (2024, 11.0)])
-    assert download(200, 12.0, refresh_from=2024) == (["2024-12-31"], [(2023, 11.0), (2024, 12.0)])
+    assert download(503, 9.0) == (["2023-12-31", "2999-12-31"], [])
+    assert download(200, 11.0) == (["2023-12-31", "2999-12-31"], [(2023, 11.0), (2999, 11.0)])
+    assert download(200, 12.0) == (["2999-12-31"], [(2023, 11.0), (2999, 12.0)])
+
+
+def test_a_request_is_answered_from_the_services(spark, tmp_path):
+    orders = api.order_prices(spark, "no1", "2024-01-10", "2024-01-11", "60min", True)
+    body = document(series("2024-01-09T23:00Z", "PT60M", {1: 100, 24: 50}))
+    rate_fetcher = services.rate_fetcher(answering(200, reply(["2024-01-09"], [12.0])))
+
+    def download(status):
+        price_fetcher = services.price_fetcher(answering(status, body), ENDPOINT)
+        return api.download_prices(orders, str(tmp_path), price_fetcher, rate_fetcher)
+
+    with pytest.raises(ConnectionError):
+        download(401)
+    assert rows(download(200), "price", "unit") == [(0.6, "NOK/kWh")] + [(1.2, "NOK/kWh")] * 23
 
 
 def test_the_transport_retries_and_hides_the_token(monkeypatch):

@@ -47,8 +47,8 @@ def archive(spark, *bodies):
     ],
 )
 def test_reasons_for_rejecting_a_reply(spark, status, bodies, reason):
-    judged = sdmx.validate_payloads(payloads(spark, *bodies, status=status))
-    assert rows(judged, "accepted", "reason") == [(reason is None, reason)] * len(bodies)
+    checked = sdmx.validate_payloads(payloads(spark, *bodies, status=status))
+    assert rows(checked, "accepted", "reason") == [(reason is None, reason)] * len(bodies)
 
 
 def test_a_bad_entry_costs_only_itself(spark):
