@@ -5,11 +5,13 @@ from spotgrid.api import (
     chart_series_for_requests,
     download_prices,
     get_prices,
+    get_rates,
     order_prices,
     prices_for_calls,
     prices_for_requests,
 )
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.reports import pivot_zones
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.files import read_table
 from spotgrid.sinks.wide_csv import read_wide_csv, write_wide_csv
@@ -24,7 +26,9 @@ __all__ = [
     "chart_series_for_requests",
     "download_prices",
     "get_prices",
+    "get_rates",
     "order_prices",
+    "pivot_zones",
     "prices_for_calls",
     "prices_for_requests",
     "read_table",

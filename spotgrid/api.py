@@ -12,6 +12,7 @@ from spotgrid.functions.prices import AS_PUBLISHED, RESOLUTION_WORDS
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import call_orders, rejected_requests, request_orders
 from spotgrid.operators.pricing import price_days, price_periods, step_series
+from spotgrid.operators.rates import daily_rates, with_seed
 from spotgrid.operators.zones import DEFAULT_GROUP, Catalog
 from spotgrid.sources import downloads
 from spotgrid.workspace import checkpoint, small_frame
@@ -100,6 +101,15 @@ def get_prices(
     return price_periods(price_days(orders, points, rates, market))
 
 
+def get_rates(
+    rates: DataFrame, start: datetime.date, end: datetime.date, market: Market = OSLO
+) -> DataFrame:
+    """One gap-free series of daily rates, both ends included; empty without a starting rate."""
+    schema = "call_id bigint, start_date date, end_date date"
+    call = small_frame(rates.sparkSession, schema, [(0, start, end)])
+    return daily_rates(with_seed(call, rates, market), rates).drop("call_id")
+
+
 def order_prices(
     spark: SparkSession,
     zones: str | Sequence[str] = DEFAULT_GROUP,

@@ -45,13 +45,16 @@ RISK_FEATURES = (
 # An hour further than this from its day's median, in EUR/MWh, is a spike and not a daily pattern.
 SHAPE_LIMIT = 40.0
 
+# Training takes larger moves and prices as this large, so that a few spikes cannot bend a model.
+OUTLIER_LIMIT = 150.0
+
 
 def price_features(curves: DataFrame, market: Market = OSLO) -> DataFrame:
     """Every priced hour with its zone's recent level and the recent shape of its local hour."""
-    levels = curves.withColumn("level", F.sort_array(priced_part()))
+    ranked = curves.withColumn("ranked", F.sort_array(priced_part()))
     close = F.col("level") + clip(F.element_at("prices", -1) - F.col("level"), SHAPE_LIMIT)
     zone_days = _by_day("zone")
-    days = levels.withColumn("level", sorted_quantile("level", 0.5)).withColumns(
+    days = ranked.withColumn("level", sorted_quantile("ranked", 0.5)).withColumns(
         {
             "last_level": F.lag("level").over(zone_days),
             "last_close": F.lag(close).over(zone_days),
@@ -81,8 +84,9 @@ def train_price_model(features: DataFrame, before: datetime.date) -> PipelineMod
     persistence = [(0.0, 0.0), (100.0, 100.0)]
     prior = small_frame(features.sparkSession, "last_level double, price double", persistence)
     training = _training_rows(features.where("has_history"), before, prior)
-    regression = LinearRegression(labelCol="price", solver="normal", regParam=0.001)
-    return _pipeline(PRICE_FEATURES, regression).fit(training)
+    label = F.col("last_level") + clip(F.col("price") - F.col("last_level"), OUTLIER_LIMIT)
+    regression = LinearRegression(solver="normal", regParam=0.001)
+    return _fit(regression, PRICE_FEATURES, training.withColumn("label", label))
 
 
 def forecast_prices(
@@ -123,14 +127,15 @@ def risk_features(steps: DataFrame) -> DataFrame:
     """Every zone-day after a priced day, with ``was_negative`` and the zone's recent lows."""
     zone_days = _by_day("zone")
     day_before, month_before = zone_days.rangeBetween(-1, -1), zone_days.rangeBetween(-28, -1)
+    low, close = clip(F.col("min_price"), OUTLIER_LIMIT), clip(F.col("close"), OUTLIER_LIMIT)
     return (
         daily_prices(steps, F.max_by("price", "valid_from").alias("close"))
         .withColumn("was_negative", F.col("min_price") < 0)
         .withColumns(
             {
-                "last_low": F.max("min_price").over(day_before),
-                "last_close": F.max("close").over(day_before),
-                "usual_low": F.avg("min_price").over(month_before),
+                "last_low": F.max(low).over(day_before),
+                "last_close": F.max(close).over(day_before),
+                "usual_low": F.avg(low).over(month_before),
                 "negative_share": F.avg(F.col("was_negative").cast("int")).over(month_before),
                 "label": F.col("was_negative").cast("double"),
                 **_calendar_features(),
@@ -146,7 +151,7 @@ def train_risk_model(features: DataFrame, before: datetime.date) -> PipelineMode
     even_odds = small_frame(features.sparkSession, "label double", [(0.0,), (1.0,)])
     training = _training_rows(features, before, even_odds)
     classifier = LogisticRegression(family="binomial", regParam=0.001, tol=0.0001)
-    return _pipeline(RISK_FEATURES, classifier).fit(training)
+    return _fit(classifier, RISK_FEATURES, training)
 
 
 def forecast_risk(model: PipelineModel, features: DataFrame, first_day: datetime.date) -> DataFrame:
@@ -179,6 +184,6 @@ def _calendar_features() -> dict[str, Column]:
     }
 
 
-def _pipeline(features: tuple[str, ...], estimator: Estimator) -> Pipeline:
+def _fit(estimator: Estimator, features: tuple[str, ...], training: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator])
+    return Pipeline(stages=[assembler, estimator]).fit(training)

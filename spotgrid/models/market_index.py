@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.functions.numbers import array_sum
 from spotgrid.operators.components import with_component
+from spotgrid.operators.tuning import join_skewed
 from spotgrid.workspace import checkpoint
 
 # The fit is done once no day's mean residual exceeds this share of the largest at the start.
@@ -41,7 +42,7 @@ def fit_market_index(daily: DataFrame) -> DataFrame:
     )
     shifts = premiums.groupBy("market").agg(F.avg("premium").alias("shift"))
     return (
-        premiums.join(shifts, "market")
+        join_skewed(premiums, shifts, "market")
         .select("*", F.inline("days"))
         .select(
             "zone",

@@ -39,9 +39,9 @@ def with_valid_range(rows: DataFrame) -> DataFrame:
 
 
 def request_orders(requests: DataFrame, catalog: Catalog, market: Market = OSLO) -> DataFrame:
-    """The orders of all accepted requests, under their ``request_id``."""
+    """The orders of all accepted requests, with their ``request_id`` and any further columns."""
     dated = with_valid_range(resolve_dates(requests, market))
-    return expand_zones(dated.select("request_id", "zones", *ORDER_TERMS), catalog)
+    return expand_zones(dated.drop("start_ref", "end_ref", "as_of", "error"), catalog)
 
 
 def rejected_requests(requests: DataFrame, catalog: Catalog, market: Market = OSLO) -> DataFrame:

@@ -18,6 +18,9 @@ from spotgrid.sources.sdmx import decode_rates, rejected_payloads
 from spotgrid.sources.tables import Tables
 from spotgrid.workspace import checkpoint, output_folder, run_together
 
+# Stored with the prices, so that the CSV files are made from the written table without a join.
+EXPORT_COLUMNS = ("save_csv", "start_date", "step_minutes")
+
 
 def price_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
@@ -41,7 +44,7 @@ def price_extract(
     def prices() -> DataFrame:
         rates = checkpoint(newest_rates(decode_rates(payloads)))
         periods = api.prices_for_requests(requests, tables.read("price_points"), rates, catalog)
-        return periods.select("request_id", *PRICE_COLUMNS, "rate", "start_date", "step_minutes")
+        return periods.select("request_id", *PRICE_COLUMNS, "rate", *EXPORT_COLUMNS)
 
     run_together(
         spark,
@@ -50,9 +53,8 @@ def price_extract(
         lambda: once("payload_quarantine", lambda: rejected_payloads(payloads)),
     )
     written = read_table(spark, f"{folder}/prices")
-    exported = written.join(requests.where("save_csv"), "request_id", "left_semi")
-    once("csv", lambda: exported, write_wide_csv)
-    return written.drop("start_date", "step_minutes")
+    once("csv", lambda: written.where("save_csv"), write_wide_csv)
+    return written.drop(*EXPORT_COLUMNS)
 
 
 def day_ahead_prices(spark: SparkSession, data_dir: str) -> DataFrame:

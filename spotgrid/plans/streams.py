@@ -57,7 +57,7 @@ def stream_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     points, rates = tables.read("price_points"), tables.read("fx_rates")
     job = RequestServingJob(spark, folder, tables.catalog(), points, rates)
     job.catch_up(replay(tables, "requests", folder, arrival="as_of"))
-    return job.receipts()
+    return job.receipts.read()
 
 
 def stream_fx_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -93,6 +93,12 @@ class BatchTable:
         kept, replaced, written = before & after, before - after, after - before
         return Change(*(self._read(sorted(part)) for part in (kept, replaced, written)))
 
+    def partitions_written(self, batch: str) -> list[str]:
+        """The partitions to which an applied batch wrote rows."""
+        commits, version = self._commits.names(), self.batches().index(batch)
+        before, after = self._folders(commits[:version]), self._folders(commits[: version + 1])
+        return [partition for partition in after if after[partition] != before.get(partition)]
+
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows."""
         self.overwrite(rows, batch, partitions=[])

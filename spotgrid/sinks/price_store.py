@@ -11,7 +11,7 @@ from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import day_curves, hourly_prices
 from spotgrid.operators.points import ZONE_DAY, newest_prices, usable_points
 from spotgrid.sinks.batch_table import BatchTable
-from spotgrid.workspace import checkpoint
+from spotgrid.workspace import materialize
 
 # A smaller move of an hourly mean is rounding and not a correction.
 CHANGE_TOLERANCE = 0.000001
@@ -102,14 +102,16 @@ class HourlyStore:
         self.points.upsert(points, batch)
         if batch in self.hours.batches():
             return
-        delivery_date = local_date("ts", self._market).alias("delivery_date")
-        month = month_start("delivery_date").alias("month_start")
-        touched = checkpoint(usable_points(points).select("zone", delivery_date).distinct())
-        months = self.hours.partitions_of(touched.select(month))
-        current = self.points.table.read(months).select("*", delivery_date)
-        curves = day_curves(current.join(touched, ZONE_DAY, "left_semi"), self._market)
-        untouched = self.hours.read(months).join(touched, ZONE_DAY, "left_anti")
-        refreshed = hourly_prices(curves).select(*ZONE_DAY, "ts", "price", "slots", month)
+        months = self.points.table.partitions_written(batch)
+        current, untouched = self.points.table.read(months), self.hours.read(months)
+        if self.hours.live_folders(months):
+            day = local_date("ts", self._market).alias("delivery_date")
+            touched = materialize(usable_points(points).select("zone", day).distinct())
+            current = current.select("*", day).join(touched, ZONE_DAY, "left_semi")
+            untouched = untouched.join(touched, ZONE_DAY, "left_anti")
+        refreshed = hourly_prices(day_curves(current, self._market)).select(
+            *ZONE_DAY, "ts", "price", "slots", month_start("delivery_date").alias("month_start")
+        )
         self.hours.overwrite(untouched.unionByName(refreshed), batch, months)
 
     def publish_changes(self, batch: str) -> DataFrame:

@@ -4,7 +4,6 @@ A fetcher maps a DataFrame of things to download to a DataFrame of replies, so d
 executors. :mod:`spotgrid.sources.services` has the fetchers for the live services.
 """
 
-import datetime
 import math
 import uuid
 from collections.abc import Callable
@@ -21,10 +20,10 @@ from spotgrid.operators.points import newest_prices
 from spotgrid.sinks.batch_table import BatchTable
 from spotgrid.sinks.files import MarkerFolder, Versions
 from spotgrid.sources.sdmx import decode_rates, validate_payloads
-from spotgrid.workspace import checkpoint, small_frame
+from spotgrid.workspace import materialize, small_frame
 
-# (zone, month_start) -> PriceDownloads.REPLY_SCHEMA, with one row per point. A reply without
-# points is one row with a null ts, and a null status means that no reply came.
+# (zone, month_start) -> PriceDownloads.REPLY_SCHEMA, with one row per point. A row with a null ts
+# only gives the status, as a reply without points must; a null status means that no reply came.
 PriceFetcher = Callable[[DataFrame], DataFrame]
 
 # Rows with start_date and end_date, both included -> the same rows with status and body.
@@ -58,10 +57,11 @@ def archive_fetcher(points: DataFrame, market: Market = OSLO) -> PriceFetcher:
     """A fetcher that answers from points downloaded earlier, with the newest price per instant."""
 
     def fetch(zone_months: DataFrame) -> DataFrame:
-        month = month_start(local_date("ts", market))
-        newest = newest_prices(points.where(is_finite("price"))).withColumn("month_start", month)
-        replies = zone_months.join(newest.hint("merge"), ZONE_MONTH, "left")
-        return replies.withColumn("status", F.when(F.isnull("ts"), 404).otherwise(200))
+        newest = newest_prices(points.where(is_finite("price")))
+        dated = newest.withColumn("month_start", month_start(local_date("ts", market)))
+        found = dated.join(zone_months, ZONE_MONTH, "left_semi")
+        replies = found.unionByName(zone_months, allowMissingColumns=True)
+        return replies.withColumn("status", F.lit(200))
 
     return fetch
 
@@ -84,9 +84,8 @@ class PriceDownloads:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.replies = BatchTable(
-            spark, f"{folder}/replies", self.REPLY_SCHEMA, "month_start", ("zone", "ts")
-        )
+        landed = f"{self.REPLY_SCHEMA}, landed_on date"
+        self.replies = BatchTable(spark, f"{folder}/replies", landed, "month_start", ("zone", "ts"))
         self.finished = BatchTable(spark, f"{folder}/finished", self.FINISHED_SCHEMA)
 
     def download(
@@ -100,12 +99,13 @@ class PriceDownloads:
         """
         self._record_landed()
         settled = self.finished.read().where("landed_on > last_day(month_start)")
-        pending = checkpoint(wanted.join(settled, ZONE_MONTH, "left_anti"))
+        pending = materialize(wanted.join(settled, ZONE_MONTH, "left_anti"))
         count = pending.count()
         waves = math.ceil(count / wave_size) if wave_size else min(count, 1)
         for wave in range(waves):
             share = pending.where(F.pmod(F.xxhash64(*ZONE_MONTH), waves) == wave)
-            self.replies.append(fetcher(share), f"{datetime.date.today()}_{uuid.uuid4().hex}")
+            replies = fetcher(share).withColumn("landed_on", utc_date(F.current_timestamp()))
+            self.replies.append(replies, f"wave-{uuid.uuid4().hex}")
             self._record_landed()
         report = wanted.join(self.finished.read(), ZONE_MONTH, "left")
         return report.fillna({"outcome": "failed", "points": 0}).drop("landed_on")
@@ -126,7 +126,7 @@ class PriceDownloads:
                 F.max("ts").alias("last_ts"),
                 F.min("price").alias("min_price"),
                 F.max("price").alias("max_price"),
-                F.lit(wave.partition("_")[0]).cast("date").alias("landed_on"),
+                F.max("landed_on").alias("landed_on"),
             )
             self.finished.upsert(summaries, wave, ZONE_MONTH)
 

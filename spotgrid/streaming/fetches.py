@@ -52,7 +52,7 @@ class FetchReceiptsJob(StreamJob):
         super().__init__(folder)
         self.receipts = BatchTable(
             spark,
-            f"{folder}/receipts",
+            f"{folder}/fetch_receipts",
             f"fetch_id bigint, zone string, {self.COUNTS}, fetch_month date",
             "fetch_month",
         )

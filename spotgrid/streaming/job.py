@@ -15,7 +15,7 @@ class StreamJob(ABC):
     """
 
     def __init__(self, folder: str) -> None:
-        self._checkpoint = f"{folder}/checkpoint"
+        self._checkpoint = f"{folder}/checkpoints/{type(self).__name__}"
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: str) -> None:

@@ -30,9 +30,9 @@ class PriceStoreJob(StreamJob):
         self, spark: SparkSession, folder: str, catalog: Catalog, market: Market = OSLO
     ) -> None:
         super().__init__(folder)
-        self.store = PriceStore(spark, f"{folder}/prices", market)
+        self.store = PriceStore(spark, f"{folder}/price_store", market)
         self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", f"{schemas.PRICE_POINTS}, reason string"
+            spark, f"{folder}/invalid_points", f"{schemas.PRICE_POINTS}, reason string"
         )
         self._catalog = catalog
 
@@ -70,7 +70,7 @@ class NokFeedJob(StreamJob):
         self, spark: SparkSession, folder: str, rates: DataFrame, market: Market = OSLO
     ) -> None:
         super().__init__(folder)
-        self.feed = BatchTable(spark, f"{folder}/feed", self.SCHEMA, "month_start")
+        self.feed = BatchTable(spark, f"{folder}/nok_feed", self.SCHEMA, "month_start")
         self._rates = rates
         self._market = market
 

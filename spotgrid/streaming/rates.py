@@ -22,10 +22,10 @@ class DailyRatesJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self.store = RateStore(spark, f"{folder}/observed_rates")
-        self.daily = BatchTable(spark, f"{folder}/daily_rates", self.SCHEMA, sort_by=("rate_date",))
+        self.store = RateStore(spark, f"{folder}/rate_store")
+        self.daily = BatchTable(spark, f"{folder}/rate_calendar", self.SCHEMA)
         self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", f"{schemas.FX_PAYLOADS}, reason string"
+            spark, f"{folder}/rejected_payloads", f"{schemas.FX_PAYLOADS}, reason string"
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:

@@ -13,12 +13,16 @@ from spotgrid.workspace import run_together
 
 
 class RequestServingJob(StreamJob):
-    """Answers each arriving request exactly once, in ``prices`` or in ``rejects``."""
+    """Answers each arriving request exactly once, in ``prices`` or ``rejects``, with a receipt."""
 
     PRICES_SCHEMA = "request_id bigint, zone string, ts timestamp, price double, unit string"
     REJECTS_SCHEMA = (
         "request_id bigint, error string, zones array<string>, start_ref string, end_ref string"
     )
+    RECEIPTS_SCHEMA = (
+        "request_id bigint, error string, row_count bigint, priced_rows bigint, unit string, "
+        "mean_price double"
+    )
 
     def __init__(
         self,
@@ -30,8 +34,9 @@ class RequestServingJob(StreamJob):
         market: Market = OSLO,
     ) -> None:
         super().__init__(folder)
-        self.prices = BatchTable(spark, f"{folder}/prices", self.PRICES_SCHEMA)
-        self.rejects = BatchTable(spark, f"{folder}/rejects", self.REJECTS_SCHEMA)
+        self.prices = BatchTable(spark, f"{folder}/served_prices", self.PRICES_SCHEMA)
+        self.rejects = BatchTable(spark, f"{folder}/served_rejects", self.REJECTS_SCHEMA)
+        self.receipts = BatchTable(spark, f"{folder}/request_receipts", self.RECEIPTS_SCHEMA)
         self._catalog = catalog
         self._points = points
         self._rates = rates
@@ -44,20 +49,15 @@ class RequestServingJob(StreamJob):
             lambda: self.rejects.append(rejected_requests(rows, *rules), batch),
             lambda: self.prices.append(prices_for_requests(rows, *supply, *rules), batch),
         )
-
-    def receipts(self) -> DataFrame:
-        """One row per answered request, from what was written: its error, or a summary."""
-        served = (
-            self.prices.read()
-            .groupBy("request_id", "unit")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count("price").alias("priced_rows"),
-                F.avg("price").alias("mean_price"),
-            )
-        )
-        return (
-            served.unionByName(self.rejects.read(), allowMissingColumns=True)
-            .select("request_id", "error", "row_count", "priced_rows", "unit", "mean_price")
-            .fillna(0, ["row_count", "priced_rows"])
+        self.receipts.append(self._receipts_of(batch), batch)
+
+    def _receipts_of(self, batch: str) -> DataFrame:
+        """One row per request, from what a batch wrote: its error, or a summary of its prices."""
+        prices, rejects = self.prices.change(batch).written, self.rejects.change(batch).written
+        served = prices.groupBy("request_id", "unit").agg(
+            F.count("*").alias("row_count"),
+            F.count("price").alias("priced_rows"),
+            F.avg("price").alias("mean_price"),
         )
+        answered = served.unionByName(rejects, allowMissingColumns=True)
+        return answered.fillna(0, ["row_count", "priced_rows"])

@@ -10,6 +10,7 @@ from spotgrid.operators.wanted import WantedDays
 from spotgrid.workspace import small_frame
 from tests.building import FETCHED, at, day, points_frame, rates_frame, records, request, rows
 
+COLUMNS = ("request_id", "zone", "ts", "price", "unit")
 RATES = {
     "2024-03-27": 11.6,
     "2024-04-02": 11.7,
@@ -170,3 +171,29 @@ def test_rates_start_from_a_recent_seed_and_never_expire(spark, kept_rates):
     assert in_order == [11.5, 11.75] + [11.75, 11.75, 12.0, 12.0] + [11.6, 11.6, 11.7]
     ages = rows(rates.carried_days(daily), "call_id", "age_days")
     assert ages == [(1, 1), (1, 1), (1, 2), (2, 4), (2, 5)]
+
+
+def test_a_single_day_has_a_rate_series(kept_rates):
+    sunday = day("2024-12-15")
+    series = spotgrid.get_rates(kept_rates, sunday, sunday)
+    assert rows(series) == [(sunday, 11.75, day("2024-12-13"))]
+
+
+def test_a_batch_equals_its_requests_run_singly_on_shuffled_and_repeated_points(spark, small_data):
+    tables = spotgrid.Tables(spark, small_data)
+    requests, points, kept = map(tables.read, ("requests", "price_points", "fx_rates"))
+    batch = rows(spotgrid.prices_for_requests(requests, points, kept, tables.catalog()), *COLUMNS)
+    jumbled = points.union(points).repartition(7)
+    priced = sorted({number for number, _, _, price, _ in batch if price is not None})
+    for number in priced[:3]:
+        alone = requests.where(F.col("request_id") == number)
+        prices = spotgrid.prices_for_requests(alone, jumbled, kept, tables.catalog())
+        assert rows(prices, *COLUMNS) == [row for row in batch if row[0] == number]
+    assert len(priced) >= 3
+
+
+def test_another_market_has_its_own_midnights(points, kept_rates):
+    helsinki = spotgrid.Market("Europe/Helsinki")
+    terms = ("NO1", "2024-12-12", "2024-12-13", "60min")
+    prices = spotgrid.get_prices(points, kept_rates, *terms, market=helsinki)
+    assert by_zone(prices)["NO_1"] == [None, 110] + [-10] * 22

@@ -35,13 +35,13 @@ def stop_before_publishing(monkeypatch, folder: Path, name_part: str) -> None:
 @pytest.mark.parametrize(
     ("name", "last_table"),
     [
-        ("stream_price_upsert", "prices"),
+        ("stream_price_upsert", "price_store"),
         ("stream_hourly_prices", "hourly_prices"),
-        ("stream_nok_prices", "feed"),
+        ("stream_nok_prices", "nok_feed"),
         ("stream_last_day_board", "board"),
-        ("stream_requests", "prices"),
-        ("stream_fx_rates", "daily_rates"),
-        ("stream_fetch_receipts", "receipts"),
+        ("stream_requests", "request_receipts"),
+        ("stream_fx_rates", "rate_calendar"),
+        ("stream_fetch_receipts", "fetch_receipts"),
         ("stream_outage_sessions", "outages"),
     ],
 )
