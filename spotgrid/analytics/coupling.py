@@ -100,6 +100,12 @@ def _ties_in_crowds(crowded: DataFrame, min_days: int, block_size: int) -> DataF
 
 
 def _block_comparison(min_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Compares the zones of two blocks, or of one block with itself.
+
+    Each zone gets its ``links`` into the block that it faces, and as ``other`` one fixed member of
+    its component within the two. As a closure the function needs no package on the executors.
+    """
+
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         size = len(tile)
         rows = np.repeat(np.arange(size), tile["curves"].map(len))

@@ -59,8 +59,8 @@ def fill_history(current: DataFrame, market: Market = OSLO) -> DataFrame:
 def flat_intervals(current: DataFrame, market: Market = OSLO) -> DataFrame:
     """The maximal intervals over which a zone's price stays the same.
 
-    Within a day these are the steps that change the price. Only its first and last can go
-    on in another day, so only they are merged per zone.
+    Within a day these are the steps that change the price. Only its first and last can go on in
+    another day, so only they are merged per zone.
     """
     day = Window.partitionBy(*ZONE_DAY).orderBy("valid_from")
     day_end = local_midnight(F.date_add("delivery_date", 1), market)

@@ -1,6 +1,6 @@
 """What was known about a price when, and which calls later downloads have overtaken.
 
-A point may be downloaded without end, so its downloads are never lined up in one task. They are
+A point may be downloaded without end, so many downloads are never lined up in one task. They are
 first ordered within the hour in which they happened, and only the outcome of each hour moves on.
 """
 
@@ -76,6 +76,7 @@ def _downloads(usable: DataFrame) -> DataFrame:
 
 
 def _versions(usable: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep each download's highest price, drop the confirmations, and number what is left."""
     in_order = Window.partitionBy(*keys).orderBy("fetched_at", "price")
     return (
         usable.withColumn("next_at", F.lead("fetched_at").over(in_order))

@@ -1,6 +1,6 @@
 """Calendar dates, and the references like ``2024-02`` or ``WEEK-2W`` that people type for them."""
 
-import datetime
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -105,4 +105,6 @@ def _offset(reference: ColumnOrName, unit_sizes: dict[str, int]) -> Column:
 
 
 def _within_calendar(day: Column) -> Column:
-    return F.when(F.year(day).between(datetime.MINYEAR, datetime.MAXYEAR), day)
+    # Filtering a one-item array evaluates ``day`` once, where a CASE would repeat it three times.
+    in_range = F.filter(F.array(day), lambda item: F.year(item).between(MINYEAR, MAXYEAR))
+    return F.get(in_range, 0)
