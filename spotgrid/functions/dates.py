@@ -1,6 +1,7 @@
 """Calendar dates, and the references like ``2024-02`` or ``WEEK-2W`` that people type for them."""
 
 from datetime import MAXYEAR, MINYEAR
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from spotgrid.functions import ColumnOrName, column
 from spotgrid.functions.clock import local_date, local_hour
 from spotgrid.market import OSLO, Market
 
+Period = Literal["day", "week", "month"]
+
 TODAY = "DAY"
 LAST_AUCTION = "LAST_SDAC"
 
@@ -23,6 +26,12 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def delivery_period(ts: ColumnOrName, period: Period, market: Market = OSLO) -> Column:
+    """The first day of the delivery day, week or month that an instant falls in."""
+    day = local_date(ts, market)
+    return day if period == "day" else F.trunc(day, period)
+
+
 def days_through(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The dates from ``first`` to ``last``, both included; null if the range is reversed."""
     return F.when(column(first) <= column(last), F.sequence(first, last))

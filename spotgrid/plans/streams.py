@@ -18,7 +18,7 @@ def stream_price_upsert(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     job = PriceStoreJob(spark, folder, tables.catalog())
     job.catch_up(replay(tables, "price_points", folder))
-    return job.store.table.read().drop("copies", "month_start")
+    return job.store.table.read().drop("copies")
 
 
 def stream_hourly_prices(
@@ -38,7 +38,7 @@ def stream_nok_prices(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     job = NokFeedJob(spark, folder, tables.read("fx_rates"))
     job.catch_up(replay(tables, "price_points", folder))
-    return job.feed.read().drop("month_start")
+    return job.feed.read()
 
 
 def stream_last_day_board(

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,9 +39,10 @@ class BatchTable:
         spark: The session to read with.
         path: The table's folder.
         schema: Its columns, as DDL.
-        partition_by: A never-null date column with few values, such as a month. A merge reads and
-            rewrites only the partitions that it touches.
+        partition_by: A never-null date that follows from a row, such as its month. A merge reads
+            and rewrites only the partitions that it touches.
         sort_by: The order of rows within files, which lets scans skip row groups.
+        layout: A name for the partitioning. Opening the table under another one is an error.
     """
 
     def __init__(
@@ -49,8 +50,9 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition_by: str | None = None,
+        partition_by: Column | None = None,
         sort_by: Sequence[str] = (),
+        layout: str = "default",
     ) -> None:
         self._spark = spark
         self._path = path
@@ -58,6 +60,7 @@ class BatchTable:
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._layout = layout
         self._commits = MarkerFolder(spark, f"{path}/commits")
 
     def batches(self) -> list[str]:
@@ -119,6 +122,10 @@ class BatchTable:
 
         self.merge(rows, batch, combine)
 
+    def compact(self) -> None:
+        """Rewrite a table that many appends have split up into few, large files."""
+        self.overwrite(self.read(), f"compact-{uuid.uuid4().hex}")
+
     def overwrite(
         self, rows: DataFrame, batch: str, partitions: Sequence[str] | None = None
     ) -> None:
@@ -135,7 +142,8 @@ class BatchTable:
             folders.setdefault(partition, []).append(folder)
         if self._commits.names() != commits:
             raise RuntimeError(f"Another writer changed {self._path} during batch {batch}")
-        self._commits.write(f"{len(commits):09d}-{quote(batch, safe='')}.json", json.dumps(folders))
+        state = json.dumps({"layout": self._layout, "folders": folders})
+        self._commits.write(f"{len(commits):09d}-{quote(batch, safe='')}.json", state)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if folders:
@@ -144,11 +152,12 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, partitions: Sequence[str] | None) -> dict[str, str]:
         attempt = f"data/{uuid.uuid4().hex}"
-        part = F.col(self._partition_by) if self._partition_by else F.lit("all")
+        part = F.lit("all") if self._partition_by is None else self._partition_by
         rows = rows.select(*self._columns, part.alias("part"))
         # Every task writes a file per partition. Unless those are known to be few, rows are first
         # regrouped, which also splits large partitions over several tasks.
-        if self._partition_by and not (partitions and len(partitions) <= FEW_PARTITIONS):
+        known_few = 0 < len(partitions or ()) <= FEW_PARTITIONS
+        if self._partition_by is not None and not known_few:
             rows = rows.hint("rebalance", "part")
         in_order = rows.sortWithinPartitions("part", *self._sort_by)
         in_order.write.partitionBy("part").parquet(f"{self._path}/{attempt}")
@@ -160,7 +169,12 @@ class BatchTable:
         }
 
     def _folders(self, commits: list[str]) -> Folders:
-        return json.loads(self._commits.read(commits[-1])) if commits else {}
+        if not commits:
+            return {}
+        state = json.loads(self._commits.read(commits[-1]))
+        if state["layout"] != self._layout:
+            raise ValueError(f"{self._path} is laid out by {state['layout']}, not {self._layout}")
+        return state["folders"]
 
 
 def _batch_name(commit: str) -> str:

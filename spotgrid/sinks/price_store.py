@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import local_date
-from spotgrid.functions.dates import month_start
+from spotgrid.functions.dates import Period, delivery_period
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import day_curves, hourly_prices
 from spotgrid.operators.points import ZONE_DAY, newest_prices, usable_points
@@ -17,21 +17,31 @@ from spotgrid.workspace import materialize
 CHANGE_TOLERANCE = 0.000001
 
 
+def series_table(
+    spark: SparkSession, path: str, schema: str, market: Market = OSLO, period: Period = "month"
+) -> BatchTable:
+    """A table of rows with a ``zone`` and a ``ts``, partitioned by delivery period."""
+    partition, layout = delivery_period("ts", period, market), f"{market.timezone} {period}"
+    return BatchTable(spark, path, schema, partition, sort_by=("zone", "ts"), layout=layout)
+
+
 class PriceStore:
-    """One current price per zone and quarter-hour, partitioned by delivery month.
+    """One current price per zone and quarter-hour, partitioned by delivery ``period``.
 
     The merge is the aggregate that picks current prices, so the order of batches does not matter
-    and an old download that arrives late replaces nothing. Unusable rows are ignored.
+    and an old download that arrives late replaces nothing. Unusable rows are ignored. A merge
+    rewrites the periods that it touches, so frequent small batches call for ``period="day"``.
     """
 
     SCHEMA = (
         "zone string, ts timestamp, price double, fetched_at timestamp, "
-        "first_fetched_at timestamp, copies bigint, month_start date"
+        "first_fetched_at timestamp, copies bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str, market: Market = OSLO) -> None:
-        self.table = BatchTable(spark, path, self.SCHEMA, "month_start", sort_by=("zone", "ts"))
-        self._month = month_start(local_date("ts", market)).alias("month_start")
+    def __init__(
+        self, spark: SparkSession, path: str, market: Market = OSLO, period: Period = "month"
+    ) -> None:
+        self.table = series_table(spark, path, self.SCHEMA, market, period)
 
     def load(self, points: DataFrame) -> None:
         """Make the store hold the current prices of ``points`` and nothing else."""
@@ -66,13 +76,12 @@ class PriceStore:
             "fetched_at",
             F.col("fetched_at").alias("first_fetched_at"),
             F.lit(1).cast("long").alias("copies"),
-            self._month,
         )
 
     def _reduce(self, entries: DataFrame) -> DataFrame:
         first_seen = F.min("first_fetched_at").alias("first_fetched_at")
         copies = F.sum("copies").alias("copies")
-        return newest_prices(entries, first_seen, copies).select("*", self._month)
+        return newest_prices(entries, first_seen, copies)
 
 
 class HourlyStore:
@@ -84,15 +93,15 @@ class HourlyStore:
         changes: The hours that each published batch added or moved.
     """
 
-    HOURS_SCHEMA = (
-        "zone string, delivery_date date, ts timestamp, price double, slots int, month_start date"
-    )
+    HOURS_SCHEMA = "zone string, delivery_date date, ts timestamp, price double, slots int"
     CHANGES_SCHEMA = "batch string, zone string, ts timestamp, old_price double, new_price double"
 
-    def __init__(self, spark: SparkSession, folder: str, market: Market = OSLO) -> None:
-        self.points = PriceStore(spark, f"{folder}/current_prices", market)
-        self.hours = BatchTable(
-            spark, f"{folder}/hourly_prices", self.HOURS_SCHEMA, "month_start", ("zone", "ts")
+    def __init__(
+        self, spark: SparkSession, folder: str, market: Market = OSLO, period: Period = "month"
+    ) -> None:
+        self.points = PriceStore(spark, f"{folder}/current_prices", market, period)
+        self.hours = series_table(
+            spark, f"{folder}/hourly_prices", self.HOURS_SCHEMA, market, period
         )
         self.changes = BatchTable(spark, f"{folder}/hourly_changes", self.CHANGES_SCHEMA)
         self._market = market
@@ -102,17 +111,15 @@ class HourlyStore:
         self.points.upsert(points, batch)
         if batch in self.hours.batches():
             return
-        months = self.points.table.partitions_written(batch)
-        current, untouched = self.points.table.read(months), self.hours.read(months)
-        if self.hours.live_folders(months):
+        periods = self.points.table.partitions_written(batch)
+        current, untouched = self.points.table.read(periods), self.hours.read(periods)
+        if self.hours.live_folders(periods):
             day = local_date("ts", self._market).alias("delivery_date")
             touched = materialize(usable_points(points).select("zone", day).distinct())
             current = current.select("*", day).join(touched, ZONE_DAY, "left_semi")
             untouched = untouched.join(touched, ZONE_DAY, "left_anti")
-        refreshed = hourly_prices(day_curves(current, self._market)).select(
-            *ZONE_DAY, "ts", "price", "slots", month_start("delivery_date").alias("month_start")
-        )
-        self.hours.overwrite(untouched.unionByName(refreshed), batch, months)
+        refreshed = hourly_prices(day_curves(current, self._market)).select(untouched.columns)
+        self.hours.overwrite(untouched.unionByName(refreshed), batch, periods)
 
     def publish_changes(self, batch: str) -> DataFrame:
         """Write and return the hours that a refresh added or moved, with both their prices."""

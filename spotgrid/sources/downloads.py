@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import local_date, utc_date
-from spotgrid.functions.dates import month_start, weekend_rollback
+from spotgrid.functions.clock import utc_date
+from spotgrid.functions.dates import delivery_period, month_start, weekend_rollback
 from spotgrid.functions.numbers import is_finite
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import with_valid_range
@@ -58,7 +58,7 @@ def archive_fetcher(points: DataFrame, market: Market = OSLO) -> PriceFetcher:
 
     def fetch(zone_months: DataFrame) -> DataFrame:
         newest = newest_prices(points.where(is_finite("price")))
-        dated = newest.withColumn("month_start", month_start(local_date("ts", market)))
+        dated = newest.withColumn("month_start", delivery_period("ts", "month", market))
         found = dated.join(zone_months, ZONE_MONTH, "left_semi")
         replies = found.unionByName(zone_months, allowMissingColumns=True)
         return replies.withColumn("status", F.lit(200))
@@ -85,7 +85,9 @@ class PriceDownloads:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         landed = f"{self.REPLY_SCHEMA}, landed_on date"
-        self.replies = BatchTable(spark, f"{folder}/replies", landed, "month_start", ("zone", "ts"))
+        self.replies = BatchTable(
+            spark, f"{folder}/replies", landed, F.col("month_start"), sort_by=("zone", "ts")
+        )
         self.finished = BatchTable(spark, f"{folder}/finished", self.FINISHED_SCHEMA)
 
     def download(

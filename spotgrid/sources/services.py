@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spotgrid.functions.clock import DAY_SECONDS, HOUR_SECONDS, local_date, local_midnight, utc_date
-from spotgrid.functions.dates import month_start
+from spotgrid.functions.clock import DAY_SECONDS, HOUR_SECONDS, local_midnight, utc_date
+from spotgrid.functions.dates import delivery_period
 from spotgrid.functions.numbers import parse_decimal
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.tuning import compute_once
@@ -203,7 +203,7 @@ def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
     start = F.try_to_timestamp("period.timeInterval.start", F.lit("yyyy-MM-dd'T'HH:mmX"))
     elapsed = (F.col("point.position") - 1) * F.col("minutes") * 60
     ts = F.timestamp_seconds(F.unix_seconds("start") + elapsed)
-    in_month = month_start(local_date("ts", market)) == F.col("month_start")
+    in_month = delivery_period("ts", "month", market) == F.col("month_start")
     # A download that is repeated after a lost executor may answer differently, so no reply is ever
     # divided between tasks. This also spreads the parsing beyond the few tasks that download.
     return (

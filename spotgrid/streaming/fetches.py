@@ -28,7 +28,7 @@ class FetchLog:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = BatchTable(spark, path, self.SCHEMA, "fetch_month")
+        self.table = BatchTable(spark, path, self.SCHEMA, F.col("fetch_month"))
 
     def add(self, entries: DataFrame, batch: str) -> DataFrame:
         """Store the entries not seen before, and return them, also when the batch is repeated."""
@@ -54,7 +54,7 @@ class FetchReceiptsJob(StreamJob):
             spark,
             f"{folder}/fetch_receipts",
             f"fetch_id bigint, zone string, {self.COUNTS}, fetch_month date",
-            "fetch_month",
+            F.col("fetch_month"),
         )
         self._tallies = BatchTable(
             spark, f"{folder}/tallies", f"fetch_id bigint, delivery_date date, {self.COUNTS}"
@@ -113,7 +113,7 @@ class OutageJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = OUTAGE_GAP) -> None:
         super().__init__(folder)
         self._log = FetchLog(spark, f"{folder}/failures")
-        self._pieces = BatchTable(spark, f"{folder}/outages", self.SCHEMA, "fetch_month")
+        self._pieces = BatchTable(spark, f"{folder}/outages", self.SCHEMA, F.col("fetch_month"))
         self._gap = gap
 
     def process(self, rows: DataFrame, batch: str) -> None:

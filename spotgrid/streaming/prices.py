@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spotgrid import schemas
 from spotgrid.functions.clock import local_date
-from spotgrid.functions.dates import month_start
+from spotgrid.functions.dates import Period
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import daily_prices, price_steps
 from spotgrid.operators.points import (
@@ -18,7 +18,7 @@ from spotgrid.operators.points import (
 from spotgrid.operators.rates import convert_prices
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.batch_table import BatchTable
-from spotgrid.sinks.price_store import HourlyStore, PriceStore
+from spotgrid.sinks.price_store import HourlyStore, PriceStore, series_table
 from spotgrid.streaming.job import StreamJob
 from spotgrid.workspace import run_together
 
@@ -27,10 +27,15 @@ class PriceStoreJob(StreamJob):
     """Keeps a ``store`` of the catalog zones' current prices, and a ``quarantine`` of the rest."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: Catalog, market: Market = OSLO
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: Catalog,
+        market: Market = OSLO,
+        period: Period = "month",
     ) -> None:
         super().__init__(folder)
-        self.store = PriceStore(spark, f"{folder}/price_store", market)
+        self.store = PriceStore(spark, f"{folder}/price_store", market, period)
         self.quarantine = BatchTable(
             spark, f"{folder}/invalid_points", f"{schemas.PRICE_POINTS}, reason string"
         )
@@ -47,9 +52,11 @@ class PriceStoreJob(StreamJob):
 class HourlyPricesJob(StreamJob):
     """Keeps a ``store`` of filled hourly prices; a late point revises the rest of its day."""
 
-    def __init__(self, spark: SparkSession, folder: str, market: Market = OSLO) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, market: Market = OSLO, period: Period = "month"
+    ) -> None:
         super().__init__(folder)
-        self.store = HourlyStore(spark, folder, market)
+        self.store = HourlyStore(spark, folder, market, period)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self.store.refresh(rows, batch)
@@ -61,27 +68,22 @@ class NokFeedJob(StreamJob):
     The feed is its own memory of what was sent, so a repeat is recognised however late it comes.
     """
 
-    SCHEMA = (
-        "zone string, ts timestamp, price_eur_mwh double, rate_date date, price_nok_kwh double, "
-        "month_start date"
-    )
+    SCHEMA = "zone string, ts timestamp, price_eur_mwh double, rate_date date, price_nok_kwh double"
 
     def __init__(
         self, spark: SparkSession, folder: str, rates: DataFrame, market: Market = OSLO
     ) -> None:
         super().__init__(folder)
-        self.feed = BatchTable(spark, f"{folder}/nok_feed", self.SCHEMA, "month_start")
+        self.feed = series_table(spark, f"{folder}/nok_feed", self.SCHEMA, market)
         self._rates = rates
         self._market = market
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        month = month_start(local_date("ts", self._market)).alias("month_start")
         arrived = usable_points(rows).select("zone", "ts", "price")
-        sent = self.feed.read(self.feed.partitions_of(arrived.select(month)))
+        sent = self.feed.read(self.feed.partitions_of(arrived))
         sent = sent.withColumnRenamed("price_eur_mwh", "price")
         unseen = arrived.distinct().join(sent.hint("merge"), arrived.columns, "left_anti")
-        converted = convert_prices(unseen, self._rates, self._market)
-        self.feed.append(converted.select("*", month), batch)
+        self.feed.append(convert_prices(unseen, self._rates, self._market), batch)
 
 
 class LastDayBoardJob(StreamJob):

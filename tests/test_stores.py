@@ -18,7 +18,7 @@ EARLY, LATE = at("2024-03-01"), at("2024-03-02")
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), SCHEMA, "month")
+    table = BatchTable(spark, str(tmp_path), SCHEMA, F.col("month"))
     table.append(small_frame(spark, SCHEMA, [(JANUARY, 1), (FEBRUARY, 2)]), "first: a/b")
     return table
 
@@ -45,6 +45,14 @@ def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, table):
     assert [rows(part, "value") for part in table.change("second")] == [[(1,)], [(2,)], [(12,)]]
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, table):
+    for _ in range(2):
+        table.append(small_frame(spark, SCHEMA, [(JANUARY, 3)]), "second")
+        table.compact()
+    assert rows(table.read(), "value") == [(1,), (2,), (3,)]
+    assert len(table.live_folders()) == 2
+
+
 def test_a_failed_batch_leaves_the_table_as_it_was(table):
     with pytest.raises(PySparkException):
         table.overwrite(table.read().withColumn("value", F.raise_error("stop").cast("int")), "bad")
@@ -69,7 +77,7 @@ def test_the_order_of_price_batches_does_not_matter(spark, tmp_path, order):
     store = PriceStore(spark, str(tmp_path))
     for number in order:
         store.upsert(points_frame(spark, batches[number]), str(number))
-    assert rows(store.table.read()) == [("A", ts, 7.0, LATE, EARLY, 3, FEBRUARY)]
+    assert rows(store.table.read()) == [("A", ts, 7.0, LATE, EARLY, 3)]
 
 
 def test_loading_again_doubles_nothing(spark, tmp_path):
@@ -79,10 +87,18 @@ def test_loading_again_doubles_nothing(spark, tmp_path):
     assert rows(store.table.read(), "copies") == [(2,)]
 
 
-def test_one_correction_moves_the_later_hours_of_its_day_only(spark, tmp_path):
+def test_a_store_refuses_another_period(spark, tmp_path):
+    points = points_frame(spark, [("A", at("2024-02-02"), 1.0)])
+    PriceStore(spark, str(tmp_path)).load(points)
+    with pytest.raises(ValueError, match="month"):
+        PriceStore(spark, str(tmp_path), period="day").upsert(points, "next")
+
+
+@pytest.mark.parametrize(("period", "rewritten"), [("month", "2024-01-01"), ("day", "2024-01-30")])
+def test_one_correction_moves_the_later_hours_of_its_day_only(spark, tmp_path, period, rewritten):
     times = ("2024-01-30 21:00", "2024-01-31 23:00")
     first = [(zone, at(time), 10.0, EARLY) for zone in "AB" for time in times]
-    store = HourlyStore(spark, str(tmp_path))
+    store = HourlyStore(spark, str(tmp_path), period=period)
     store.refresh(points_frame(spark, first), "first")
     for batch in ("fix", "fix", "same fix again"):
         store.refresh(points_frame(spark, [("A", at("2024-01-30 22:30"), 20.0, LATE)]), batch)
@@ -92,6 +108,7 @@ def test_one_correction_moves_the_later_hours_of_its_day_only(spark, tmp_path):
     ]
     assert store.publish_changes("same fix again").isEmpty()
     assert store.hours.read().count() == 8
+    assert store.hours.partitions_written("fix") == [rewritten]
 
 
 def test_a_backlog_skips_merged_months_unless_they_have_grown(spark, tmp_path):
