@@ -22,10 +22,13 @@ from spotgrid.functions.dates import month_start
 from spotgrid.functions.numbers import is_finite, mean_of, total
 from spotgrid.functions.prices import EUR_MWH
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.curves import hour_quarters
-from spotgrid.operators.points import ZONE_DAY, usable_points
+from spotgrid.operators.curves import day_curves, hour_quarters
+from spotgrid.operators.points import current_prices, usable_points
+from spotgrid.operators.wanted import WantedDays
+from spotgrid.workspace import materialize
 
 ARCHIVE_TOLERANCE = 0.001
+CELLS_PER_TASK = 2_000_000
 
 
 def zone_bounds(points: DataFrame, market: Market = OSLO) -> DataFrame:
@@ -163,21 +166,23 @@ def reconcile_fetches(fetches: DataFrame, points: DataFrame, market: Market = OS
     )
 
 
-def reconcile_archive(cells: DataFrame, curves: DataFrame, market: Market = OSLO) -> DataFrame:
+def reconcile_archive(cells: DataFrame, points: DataFrame, market: Market = OSLO) -> DataFrame:
     """Count, per archived EUR file and zone, the cells that match today's prices or do not.
 
     Files do not state their resolution, so a cell matches if it is close to either the quarter-hour
     price or the hourly price that starts at its time.
     """
+    in_euros = cells.where(F.col("unit") == EUR_MWH).select("file_id", "zone", "ts", "price")
+    dated = materialize(in_euros.withColumn("delivery_date", local_date("ts", market)))
+    wanted = WantedDays(dated, market, days_per_task=CELLS_PER_TASK)
+    curves = day_curves(current_prices(wanted.prune(points)), market)
     slot = F.when(on_grid("ts"), slots_between("day_start", "ts"))
     quarters = hour_quarters()
     hourly = F.when(F.col("slot") % SLOTS_PER_HOUR == 0, mean_of(quarters))
     gap = F.least(F.abs(F.col("price") - quarters[0]), F.abs(F.col("price") - hourly))
     differs = F.col("gap") > ARCHIVE_TOLERANCE
     return (
-        cells.where(F.col("unit") == EUR_MWH)
-        .withColumn("delivery_date", local_date("ts", market))
-        .join(curves.hint("merge"), ZONE_DAY, "left")
+        wanted.join(dated, curves, "left")
         .withColumn("slot", slot)
         .withColumn("gap", gap)
         .groupBy("file_id", "zone")

@@ -11,8 +11,8 @@ class Market:
         timezone: The zone whose midnights bound a delivery day. Its offset from UTC must be a
             whole number of hours.
         auction_hour: The local hour by which the next day's prices are published.
-        rate_lookback_days: How many days before a range's first banking day a starting exchange
-            rate may lie.
+        rate_lookback_days: How far a starting exchange rate may lie before a range's start date,
+            or before the Friday if the range starts on a weekend.
     """
 
     timezone: str = "Europe/Oslo"

@@ -37,8 +37,8 @@ class WantedDays:
             "count(*) AS zone_days",
             "coalesce(sum(count), 0) AS order_days",
             f"count_if(count > {days_per_task}) AS hot_days",
-            "min(delivery_date) AS first_day",
-            "max(delivery_date) AS last_day",
+            "unix_date(min(delivery_date)) AS first_day",
+            "unix_date(max(delivery_date)) AS last_day",
         ).first()
 
     def prune(self, points: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ class WantedDays:
         broadcast, all others go too; if not, those drop out in a later join, once their copies have
         collapsed.
         """
-        first, last = (F.lit(self._size[end]).cast("date") for end in ("first_day", "last_day"))
+        first = F.date_from_unix_date(F.lit(self._size.first_day))
+        last = F.date_from_unix_date(F.lit(self._size.last_day))
         in_period = points.where(
             (F.col("ts") >= local_midnight(first, self._market))
             & (F.col("ts") < local_midnight(F.date_add(last, 1), self._market))
@@ -58,8 +59,8 @@ class WantedDays:
         dated = in_period.withColumn("delivery_date", local_date("ts", self._market))
         return dated.join(F.broadcast(self.zone_days), ZONE_DAY, "left_semi").select(points.columns)
 
-    def join(self, order_days: DataFrame, supply: DataFrame) -> DataFrame:
-        """Give each order-day the ``supply`` rows of its zone-day.
+    def join(self, order_days: DataFrame, supply: DataFrame, how: str = "inner") -> DataFrame:
+        """Give each order-day the ``supply`` rows of its zone-day, in an inner or left join.
 
         Spark sizes tasks, splits skew and chooses broadcasts by the bytes it sees, and it sees
         neither the days that ranges unfolded into nor the periods still to come. So the tasks are
@@ -75,7 +76,7 @@ class WantedDays:
             supply = self._with_lanes(supply).withColumn("lane", every_lane).drop("lanes")
         if tasks > 1:
             order_days = order_days.repartition(tasks, *keys)
-        return order_days.join(supply.hint("merge"), keys).drop("lane")
+        return order_days.join(supply.hint("merge"), keys, how).drop("lane")
 
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         lanes = F.ceil(F.col("count") / self._days_per_task).alias("lanes")

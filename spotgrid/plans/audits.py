@@ -41,7 +41,8 @@ def fetch_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived EUR exports against today's downloaded prices."""
     tables = Tables(spark, data_dir)
-    return quality.reconcile_archive(archive_prices(tables.read("csv_archive")), tables.curves())
+    cells = archive_prices(tables.read("csv_archive"))
+    return quality.reconcile_archive(cells, tables.read("price_points"))
 
 
 def stale_calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,10 @@ def cluster_session() -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session sized for one machine and for input files of a few megabytes."""
+    """A session sized for one machine and for input files of a few megabytes.
+
+    At that size much of the time goes into building and compiling plans, which is made cheaper.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("spotgrid")
@@ -21,6 +24,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)

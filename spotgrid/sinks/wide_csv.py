@@ -68,7 +68,7 @@ def read_wide_csv(spark: SparkSession, path: str, key: str = "request_id") -> Da
         Versions(spark, path).folders(), wholetext=True, recursiveFileLookup=True
     ).select(
         F.col("_metadata.file_path").alias("file"),
-        F.split(F.rtrim("value", F.lit("\n")), "\n").alias("lines"),
+        F.split(F.btrim("value", F.lit("\n")), "\n").alias("lines"),
     )
     earlier_files = earlier_rows(Window.partitionBy(key).orderBy("first_ts"))
     current_files = (

@@ -3,8 +3,11 @@
 import pytest
 
 from spotgrid import Catalog, plans
+from spotgrid.analytics import quality, revisions
+from spotgrid.operators import pricing
 from spotgrid.operators.points import invalid_points
-from tests.comparison import physical_plan
+from spotgrid.operators.wanted import WantedDays
+from tests.comparison import assert_same_rows, expected, physical_plan
 
 JOBS = plans.jobs()
 
@@ -48,3 +51,17 @@ def test_a_hot_zone_is_split_when_the_catalog_is_too_large_to_broadcast(session)
     invalid = invalid_points(points, Catalog.standard(session))
     assert len(invalid.collect()) == 10
     assert "skew=true" in physical_plan(invalid)
+
+
+@pytest.mark.parametrize(
+    "name", ["day_ahead_prices", "step_series", "prices_as_known", "archive_reconcile"]
+)
+def test_the_plan_for_heavy_demand_gives_the_same_rows(spark, awkward_data, monkeypatch, name):
+    def salted_without_broadcast(days, market, **limits):
+        return WantedDays(days, market, max_broadcast=0, days_per_task=2)
+
+    for module in (pricing, quality, revisions):
+        monkeypatch.setattr(module, "WantedDays", salted_without_broadcast)
+    result = JOBS[name](spark, awkward_data)
+    assert "lane" in physical_plan(result)
+    assert_same_rows(result, expected(awkward_data, name))
