@@ -18,8 +18,9 @@ from spotgrid.operators.components import with_component
 from spotgrid.operators.tuning import join_skewed
 from spotgrid.workspace import checkpoint
 
-# The fit is done once no day's mean residual exceeds this share of the largest at the start.
-RELATIVE_TOLERANCE = 1e-11
+# The fit is done once no day's mean residual exceeds this share of the price level, which is
+# still well above the rounding noise of the sums.
+RELATIVE_TOLERANCE = 1e-12
 
 
 def fit_market_index(daily: DataFrame) -> DataFrame:
@@ -60,9 +61,9 @@ def _solve_index(zones: DataFrame) -> Callable[[Column], Column]:
     totals = (
         zones.select("zone_mean", F.inline("days"))
         .groupBy("day")
-        .agg(F.count("*"), F.sum(F.col("price") - F.col("zone_mean")))
+        .agg(F.count("*"), F.sum(F.col("price") - F.col("zone_mean")), F.avg(F.abs("price")))
     )
-    days, zone_counts, excess = np.array(sorted(totals.collect())).reshape(-1, 3).T
+    days, zone_counts, excess, levels = np.array(sorted(totals.collect())).reshape(-1, 4).T
     days = days.astype(int)
 
     def unexplained(values: np.ndarray) -> np.ndarray:
@@ -70,16 +71,19 @@ def _solve_index(zones: DataFrame) -> Callable[[Column], Column]:
         sums = means.select(F.explode("days.day").alias("day"), "mean").groupBy("day").sum("mean")
         return zone_counts * values - np.array([total for _, total in sorted(sums.collect())])
 
-    return _lookup(days, _conjugate_gradients(unexplained, excess, zone_counts))
+    tolerance = RELATIVE_TOLERANCE * levels.max(initial=1.0)
+    return _lookup(days, _conjugate_gradients(unexplained, excess, zone_counts, tolerance))
 
 
 def _conjugate_gradients(
-    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+    apply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    scale: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
     """Solve ``apply(x) = target`` for a positive semi-definite map, preconditioned by ``scale``."""
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
-    tolerance = RELATIVE_TOLERANCE * np.abs(direction).max(initial=1.0)
     for _ in range(10 * len(target) + 1):
         if np.abs(residual / scale).max(initial=0.0) <= tolerance:
             return solution

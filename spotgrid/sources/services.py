@@ -116,13 +116,17 @@ class HttpTransport:
     def _get_once(self, url: str) -> tuple[int | None, str | None]:
         # The text of an exception may quote the address, and with it the token, so none is kept.
         try:
-            with self.opener(url, timeout=self.timeout_seconds) as reply:
+            with self._open(url) as reply:
                 return reply.status, reply.read().decode("utf-8-sig", errors="replace")
-        except urllib.error.HTTPError as refusal:
-            return refusal.code, None
-        except (OSError, http.client.HTTPException):
+        except (OSError, ValueError, http.client.HTTPException):
             return None, None
 
+    def _open(self, url: str) -> http.client.HTTPResponse | urllib.error.HTTPError:
+        try:
+            return self.opener(url, timeout=self.timeout_seconds)
+        except urllib.error.HTTPError as refusal:
+            return refusal
+
     def _get_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, url in enumerate(batch["url"].to_pylist()):
@@ -194,10 +198,12 @@ def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
     sequence = "classificationSequence_AttributeInstanceComponent.position"
     coupled = F.filter("document.TimeSeries", lambda s: F.coalesce(s[sequence], F.lit(1)) == 1)
     periods = F.flatten(F.array_compact(coupled["Period"]))
+    # Only the service's own document says "no data"; a bare 404 may just be a mistyped address.
+    sent = F.col("status")
     status = (
-        F.when(F.col("status") != 200, F.col("status"))
-        .when(F.isnotnull("document.TimeSeries"), 200)
-        .when(F.col("document.Reason.text").contains(NO_DATA_REASON), 404)
+        F.when((sent == 200) & F.isnotnull("document.TimeSeries"), 200)
+        .when((sent < 500) & F.col("document.Reason.text").contains(NO_DATA_REASON), 404)
+        .when(~sent.isin(200, 404), sent)
     )
     minutes = F.regexp_extract("period.resolution", r"^PT(\d+)M$", 1).try_cast("long")
     start = F.try_to_timestamp("period.timeInterval.start", F.lit("yyyy-MM-dd'T'HH:mmX"))

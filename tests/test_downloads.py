@@ -51,6 +51,9 @@ def document(content):
     )
 
 
+NO_DATA = document("<Reason><text>No matching data found</text></Reason>")
+
+
 def test_a_restart_fetches_only_unfinished_zone_months(spark, tmp_path):
     archive = downloads.archive_fetcher(
         points_frame(spark, [(zone, at("2024-01-05"), 1.0) for zone in "ABCDE"])
@@ -91,12 +94,11 @@ def test_price_documents_are_decoded_into_the_month_asked_for(spark, tmp_path):
 
 
 def test_only_an_answer_finishes_a_zone_month(spark, tmp_path):
-    no_data = document("<Reason><text>No matching data found</text></Reason>")
     landing, outcomes = downloads.PriceDownloads(spark, str(tmp_path)), []
-    for status, body in [(503, no_data), (200, "<html>busy"), (200, no_data)]:
+    for status, body in [(503, NO_DATA), (200, "<html>busy"), (404, "not found"), (200, NO_DATA)]:
         fetcher = services.price_fetcher(answering(status, body), ENDPOINT)
         outcomes += rows(landing.download(zone_months(spark, ["FI"]), fetcher), "outcome")
-    assert outcomes == [("failed",), ("failed",), ("no_data",)]
+    assert outcomes == [("failed",)] * 3 + [("no_data",)]
 
 
 def test_area_codes_end_in_their_check_character():
@@ -111,7 +113,8 @@ def test_a_month_that_is_not_over_is_fetched_again(spark, tmp_path):
     wanted = small_frame(spark, "zone string, month_start date", months)
     landing, asked = downloads.PriceDownloads(spark, str(tmp_path)), []
     for _ in range(2):
-        report = landing.download(wanted, services.price_fetcher(answering(404, "", asked), ""))
+        fetcher = services.price_fetcher(answering(200, NO_DATA, asked), ENDPOINT)
+        report = landing.download(wanted, fetcher)
     assert [url[-12:-8] for url in asked] == ["2024", "2999", "2999"]
     assert report.count() == 2
 
@@ -147,7 +150,8 @@ def test_a_request_is_answered_from_the_services(spark, tmp_path):
 
 def test_the_transport_retries_and_hides_the_token(monkeypatch):
     monkeypatch.setenv("PRICE_TOKEN", TOKEN)
-    failures = [TimeoutError(), urllib.error.HTTPError(ENDPOINT, 429, "slow down", None, None)]
+    busy = urllib.error.HTTPError(ENDPOINT, 429, "slow down", None, None)
+    failures = [TimeoutError(), ValueError(f"unknown url type: {TOKEN}"), busy]
 
     def echo(url, timeout):
         if failures:
