@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the work that a task does on its own rows."""
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -78,3 +79,23 @@ def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def listed(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     """The reverse of :func:`flattened`."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), pa.array(values))
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches, converted about ``SLICE_BYTES`` at a time."""
+    for batch in batches:
+        step = len(batch) * SLICE_BYTES // (batch.nbytes + 1) + 1
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
+
+
+def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows as batches whose values take about ``SLICE_BYTES``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(map(sys.getsizeof, row.values()))
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)

@@ -35,7 +35,8 @@ def compact_windows(
         nodes.append(np.stack((lefts, centres, ends[stretches])))
         starts = np.concatenate((lefts, centres[np.roll(is_first, -1)] + 1))
         ends = np.concatenate((centres, ends))
-    return np.concatenate(nodes, axis=1)
+    nodes = np.concatenate(nodes, axis=1)
+    return nodes[:, nodes[2] - nodes[0] >= width]
 
 
 def sliding_jaccard(ones: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:

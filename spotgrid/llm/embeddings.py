@@ -14,7 +14,6 @@ for every exact method, but it still spreads evenly.
 
 import math
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +55,10 @@ def embedding_classes(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return _linked_points(tile, min_cosine)
+
     rows = _with_points(vectors, id_column, vector_column, group_column)
     points = staged(
         rows.where("point IS NOT NULL")
@@ -68,7 +71,7 @@ def embedding_classes(
     found = staged(
         _tiles(placed, cell_size)
         .groupBy("cell", "low_block", "high_block")
-        .applyInArrow(partial(_join_tile, min_cosine), "node long, root long, links long")
+        .applyInArrow(join_tile, "node long, root long, links long")
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_component_id(points, found.select("node", "root")).join(links, "node", "left")
@@ -161,7 +164,7 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _join_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
+def _linked_points(tile: pa.Table, min_cosine: float) -> pa.Table:
     """The linked points of a tile, each with the rows it links to and the least node it reaches."""
     tile = tile.sort_by("node")
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

@@ -1,36 +1,48 @@
 """DataFrame helpers that the corpus operators share."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.workspace import materialize
+from spotgrid.workspace import output_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write in the block as soon as it has finished.
+def written(frame: DataFrame, folder: str) -> DataFrame:
+    """Write a frame as a new Parquet table, and return it as read back.
 
-    They would otherwise stay until some later garbage collection, and a job of several steps would
-    need scratch space for all its steps together.
+    Spark is told to drop the shuffle files of the write once it has finished. They would otherwise
+    stay until some later garbage collection, and a job would need scratch space for all its steps.
     """
+    spark = frame.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield
+        frame.write.parquet(folder)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def staged(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a table in shared storage, where no lost executor affects it."""
-    with releasing_shuffles(frame.sparkSession):
-        return materialize(frame)
+    return written(frame, output_folder(frame.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a form of :func:`staged` whose tables, in a new folder, last until the block ends."""
+    folder, numbers = output_folder(spark), count()
+    try:
+        yield lambda frame: written(frame, f"{folder}/{next(numbers)}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

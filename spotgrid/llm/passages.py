@@ -37,10 +37,9 @@ from spotgrid.llm.arrays import (
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
 from spotgrid.llm.frames import id_and_text, row_key, shard_count, staged, text_bytes, unused_name
 from spotgrid.llm.shards import gathered, packed, unpacked
-from spotgrid.llm.words import WHITE_SPACE, shingles, split_words
+from spotgrid.llm.words import BYTES_PER_WORD, WHITE_SPACE, shingles, split_words
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
 
-_BYTES_PER_WORD = 6
 _WINDOWS_PER_SHARD = 250_000
 _WORDS_AT_ONCE = 1 << 15
 
@@ -114,14 +113,18 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
     ``texts`` has an ``id`` and a ``text``, and ``key`` is a row's
     :func:`~spotgrid.llm.frames.row_key`. The passages of a text may overlap.
     """
+
+    def join_intervals(collisions: pa.Table) -> pa.Table:
+        return _candidates(collisions, search)
+
     texts = texts.dropna()
-    windows = 2 * search.hashes * text_bytes(texts) / _BYTES_PER_WORD / (search.width + 1)
+    windows = 2 * search.hashes * text_bytes(texts) / BYTES_PER_WORD / (search.width + 1)
     shards = shard_count(texts.sparkSession, windows, _WINDOWS_PER_SHARD)
     candidates = staged(
         _collisions(staged(_shared_windows(texts, search, shards)))
         .groupBy(F.pmod(F.xxhash64("id"), shards))
         .applyInArrow(
-            partial(_join_intervals, search),
+            join_intervals,
             "id long, start long, source long, source_start long, unanimous array<boolean>",
         )
     )
@@ -194,7 +197,7 @@ def _collisions(windows: DataFrame) -> DataFrame:
     )
 
 
-def _join_intervals(search: PassageSearch, collisions: pa.Table) -> pa.Table:
+def _candidates(collisions: pa.Table, search: PassageSearch) -> pa.Table:
     """The candidates in the collisions of some documents: runs of starts along one source.
 
     ``unanimous`` has an entry for each start, which says whether every hash function collides there.
@@ -212,8 +215,7 @@ def _join_intervals(search: PassageSearch, collisions: pa.Table) -> pa.Table:
 
     crowded = opening[depth(opening) >= search.min_collisions]
     holds_crowded = np.searchsorted(crowded, lasts, "right") > np.searchsorted(crowded, firsts)
-    firsts = np.maximum(firsts, origins - shifts)
-    kept = np.flatnonzero(holds_crowded & (firsts <= lasts))
+    kept = np.flatnonzero(holds_crowded)
     apart = firsts[kept] - np.roll(lasts[kept], 1) > search.width
     breaks = np.flatnonzero(changes(ids[kept], sources[kept], shifts[kept]) | apart)
     runs = kept[breaks]
@@ -235,7 +237,10 @@ def _join_intervals(search: PassageSearch, collisions: pa.Table) -> pa.Table:
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Candidates with the words of both sides, ``own`` and ``theirs``, as far as both texts go."""
+    """Candidates with the words of both sides, ``own`` and ``theirs``.
+
+    The source may end before the candidate does, or begin ``lead`` words after it.
+    """
 
     @F.arrow_udf("array<int>")
     def hashed_words(texts: pa.Array) -> pa.Array:
@@ -245,14 +250,16 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
     involved = staged(candidates.selectExpr("explode(array(id, source)) AS id").distinct())
     wanted = texts.join(broadcast_if_few(involved, involved.count()), "id", "left_semi")
     words = staged(wanted.select("id", row_key(wanted).alias("key"), hashed_words("text").alias("words")))
-    length = F.array_size("unanimous") + search.min_words - 1
     return (
-        candidates.join(words.selectExpr("id AS source", "words"), "source")
-        .withColumn("theirs", F.slice("words", F.col("source_start") + 1, length))
+        candidates.withColumn("length", F.array_size("unanimous") + search.min_words - 1)
+        .withColumn("lead", F.expr("greatest(-source_start, 0)"))
+        .join(words.selectExpr("id AS source", "words"), "source")
+        .withColumn("theirs", F.expr("slice(words, source_start + lead + 1, length - lead)"))
         .drop("words")
         .join(words, "id")
-        .withColumn("own", F.expr("slice(words, start + 1, size(theirs))"))
-        .selectExpr("key", "start", "source", "unanimous", "own", "slice(theirs, 1, size(own)) AS theirs")
+        .withColumn("own", F.expr("slice(words, start + 1, length)"))
+        .where("start + length <= size(words)")
+        .select("key", "start", "source", "unanimous", "own", "lead", "theirs")
     )
 
 
@@ -265,11 +272,13 @@ def _verify(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterato
 def _outcomes(candidates: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
     """The verified passages, then the unexplained subsequences with a hash of their ``wording``."""
     own_words, sizes = flattened(candidates["own"])
-    own = shingles(own_words, search.shingle_words)
-    theirs = shingles(flattened(candidates["theirs"])[0], search.shingle_words)
+    source_words, source_sizes = flattened(candidates["theirs"])
     offsets = offsets_of(sizes)[:-1]
+    lined_up = ~own_words
+    lined_up[ranges(offsets + candidates["lead"].to_numpy(), source_sizes)] = source_words
+    own, theirs = (shingles(words, search.shingle_words) for words in (own_words, lined_up))
     row_of = np.repeat(np.arange(len(sizes)), sizes)
-    counts = np.maximum(sizes - search.min_words + 1, 0)
+    unanimous, counts = flattened(candidates["unanimous"])
     starts = ranges(offsets, counts)
     is_foreign = candidates["source"].to_numpy() != candidates["key"].field("id").to_numpy()
     similar = sliding_jaccard(own, theirs, search.width)[starts] >= search.similarity
@@ -286,8 +295,9 @@ def _outcomes(candidates: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.
     begins, ends = _trimmed_runs(starts[verified], row_of, shared, search)
     yield report(begins, ends, pa.nulls(len(begins), pa.int64()))
 
-    flags, flag_counts = flattened(candidates["unanimous"])
-    unexplained = starts[flags[ranges(offsets_of(flag_counts)[:-1], counts)] & ~verified]
+    equal = own == theirs
+    cut_whole = verified & equal[starts] & equal[starts + search.width - 1]
+    unexplained = starts[unanimous & ~cut_whole]
     wording = own[unexplained[:, None] + np.arange(search.width)] @ (mix(np.arange(search.width)) | 1)
     yield report(unexplained, unexplained + search.min_words, pa.array(wording.view(np.int64)))
 

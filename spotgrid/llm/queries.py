@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm.decontamination import benchmark_leaks
 from spotgrid.llm.embeddings import embedding_classes
+from spotgrid.llm.frames import staged
+from spotgrid.llm.katz import fit_katz
 from spotgrid.llm.language import learn_languages
 from spotgrid.llm.mixing import mix_sources, repetition_rates
 from spotgrid.llm.passages import remove_repeated_passages
 from spotgrid.llm.simhash import simhash_classes
+from spotgrid.llm.style_tree import extract_main_text
 from spotgrid.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
+from spotgrid.llm.warc import read_warc, with_originals, write_warc
 from spotgrid.sources.tables import Tables
+from spotgrid.workspace import output_folder
 
 # The crawl policy: a verdict, then a host and the start of a path.
 SITE_RULES = (
@@ -43,6 +48,31 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_classes(read_input(spark, data_dir, "embeddings"), 0.93, group_column="label")
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page in a new folder, and describe each record as it is read back.
+
+    A revisit has the size and digest of the payload that it refers to. Damage fails the job.
+    """
+    folder = output_folder(spark, output_dir)
+    write_warc(read_input(spark, data_dir, "pages"), folder)
+    payload = F.expr("if(error IS NULL, payload, raise_error(concat_ws(' in ', error, archive)))")
+    records = read_warc(spark, folder).select(
+        "page_id",
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.length(payload).cast("long").alias("bytes"),
+        F.sha1(payload).alias("digest"),
+    )
+    return with_originals(staged(records), ["page_id", "bytes", "digest"]).selectExpr(
+        "page_id",
+        "coalesce(bytes, original.bytes) AS payload_bytes",
+        "coalesce(digest, original.digest) AS payload_digest",
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the crawl policy on every page's URL."""
     return judge_urls(read_input(spark, data_dir, "pages"), rule_table(spark, SITE_RULES))
@@ -79,12 +109,34 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", "size(leaks) > 0 AS contaminated", "leaks")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = extract_main_text(read_input(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shuffled corpus of the same size, in which each source weighs the root of its own size."""
     docs = read_input(spark, data_dir, "documents")
     return mix_sources(docs, repetition_rates(docs, temperature=2))
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a bigram model of six sevenths of the documents."""
+    docs = read_input(spark, data_dir, "documents")
+    held_out = _held_out(folds=7)
+    model = fit_katz(docs.where(~held_out), order=2)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the one fold that nothing is learned from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -78,11 +78,10 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     firsts = classes.where("key.id <=> component_id")
     winners = firsts.groupBy("component").agg(F.min("key").alias(key)).select(key)
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != text_column]
-    among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
+    other_columns = F.to_json(F.struct("*").dropFields(text_column))
     return (
-        docs.withColumn(key, row_key(docs, id_column, text_column))
-        .withColumn(place, F.row_number().over(among_repeats))
+        docs.withColumns({key: row_key(docs, id_column, text_column), place: other_columns})
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
         .where(F.col(place) == 1)
         .join(winners, key, "left_semi")
         .drop(key, place)

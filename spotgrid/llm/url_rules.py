@@ -27,6 +27,16 @@ _ANY_TOKEN = ""
 _BYTES_PER_NARROW_ROW = 32
 
 
+def url_host(url: Column) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased."""
+    return _lower_ascii(_url_part(url, 1))
+
+
+def url_path(url: Column) -> Column:
+    """What follows the host up to ``?`` or ``#``."""
+    return _url_part(url, 2)
+
+
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """A table of rules from pairs like ``("block", "example.com/de/")``."""
     return small_frame(spark, "verdict string, rule string", rules)
@@ -41,8 +51,7 @@ def judge_urls(
 ) -> DataFrame:
     """``(id, host, path, rule, verdict)`` for every row of ``pages``, repeated ones included.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
-    path follows it up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
+    Host and path are both empty if the URL is null or has no ``://``.
 
     ``rules`` has a ``verdict`` and a ``rule``, which is a host and then a path. A rule fits its
     host and all subdomains if the URL's path starts with its own; ``*`` stands for any characters
@@ -50,12 +59,8 @@ def judge_urls(
     ``allow``, then the last in sorted order. Without one, ``rule`` is null and the verdict is the
     ``default``. Rules with a null or no text are ignored, and an unknown verdict is an error.
     """
-    url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
-    located = pages.select(
-        F.col(id_column).alias("id"),
-        _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    )
+    url = F.col(url_column)
+    located = pages.select(id_column, url_host(url), url_path(url)).toDF("id", "host", "path")
     located = compute_once(located, address=F.concat("host", "path"))
     tokens = F.array_union(_tokens("address", _TOKEN), F.array(F.lit(_ANY_TOKEN)))
     url_tokens = located.select("address", F.explode(tokens).alias("token"))
@@ -103,6 +108,10 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     )
 
 
+def _url_part(url: Column, group: int) -> Column:
+    return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, group), F.lit(""))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 

@@ -11,6 +11,8 @@ from spotgrid.llm.arrays import mix, offsets_of, ranges, strings
 
 SPACE = ord(" ")
 WHITE_SPACE = " \t\n\v\f\r"
+# A word and its space in ordinary text, for sizing shards before any text has been split.
+BYTES_PER_WORD = 6
 
 # Maps a character to the one that stands for it in a word, or to a space if it separates words.
 Folding = Callable[[str], str]
@@ -77,11 +79,6 @@ def split_words(texts: pa.Array, folding: Folding = between_spaces) -> Words:
     return Words(hashes, starts - origins, ends - origins, offsets)
 
 
-def extended(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The hashes of word sequences that have grown by one word."""
-    return mix(prefixes * 0xD6E8FEB86659FD93 + words)
-
-
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` words from each position on, for as long as that many are left."""
     count = max(len(words) - size + 1, 0)

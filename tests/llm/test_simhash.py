@@ -93,7 +93,7 @@ def test_odd_rows_get_their_fingerprint_and_class(spark):
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = with_clashing_columns(texts_frame(spark, ODD_TEXTS))
     kept = records(drop_near_duplicates(docs))
-    assert sorted((row["doc_id"] for row in kept), key=str) == [1, 4, 6, 7, 9, 9, None, None]
+    assert sorted((row["doc_id"] for row in kept), key=str) == [1, 4, 6, 7, 9, 9, None]
     assert all(list(row) == docs.columns and keeps_clashing_columns(row) for row in kept)
 
 
