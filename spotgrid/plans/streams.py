@@ -56,7 +56,7 @@ def stream_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     points, rates = tables.read("price_points"), tables.read("fx_rates")
     job = RequestServingJob(spark, folder, tables.catalog(), points, rates)
-    job.catch_up(replay(tables, "requests", folder, arrival="as_of"))
+    job.catch_up(replay(tables, "requests", folder))
     return job.receipts.read()
 
 

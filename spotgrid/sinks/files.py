@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(Versions(spark, path).latest())
 
 
+def name_text_files(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the files that the text writer has just put in a folder their proper extension."""
+    path_type = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_type(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.listStatus(path_type(folder)):
+        path = status.getPath().toString()
+        if status.isDirectory():
+            name_text_files(spark, path, extension)
+        elif path.endswith(".txt"):
+            if not files.rename(status.getPath(), path_type(path.removesuffix("txt") + extension)):
+                raise OSError(f"Could not give {path} the extension {extension}")
+
+
 class Versions:
     """An output with a numbered folder for each time it was written, by one writer at a time.
 
@@ -27,6 +40,7 @@ class Versions:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = path
         self._finished = MarkerFolder(spark, f"{path}/_finished")
 
@@ -34,6 +48,20 @@ class Versions:
         """The finished versions, oldest first."""
         return [f"{self._path}/{name}" for name in self._finished.names()]
 
+    def glob(self) -> str:
+        """One pattern for all finished versions, for a reader that takes a single path."""
+        return f"{self._path}/{{{','.join(self._finished.names())}}}"
+
+    def newest_partitions(self, column: str) -> list[str]:
+        """For each value of a partition column, its folder in the last version that has one."""
+        newest = {
+            name: f"{folder}/{name}"
+            for folder in self.folders()
+            for name in MarkerFolder(self._spark, folder).names()
+            if name.startswith(f"{column}=")
+        }
+        return list(newest.values())
+
     def latest(self) -> str:
         """The newest finished version."""
         folders = self.folders()

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import SLOT_MINUTES, local_midnight, local_text, slots_between
-from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
 from spotgrid.sinks.files import Versions
 from spotgrid.sources.csv_archive import SEPARATOR
@@ -62,40 +61,36 @@ def write_wide_csv(
 
 
 def read_wide_csv(spark: SparkSession, path: str, key: str = "request_id") -> DataFrame:
-    """Each request's newest export as one row per cell; ``line_no`` runs on across its files."""
-    place = rf"/([^/]+)/{key}=(-?\d+)/[^/]*$"
-    files = spark.read.text(
-        Versions(spark, path).folders(), wholetext=True, recursiveFileLookup=True
-    ).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.split(F.btrim("value", F.lit("\n")), "\n").alias("lines"),
-    )
-    earlier_files = earlier_rows(Window.partitionBy(key).orderBy("first_ts"))
-    current_files = (
-        files.select(
-            "file",
-            F.regexp_extract("file", place, 1).alias("version"),
-            F.regexp_extract("file", place, 2).cast("long").alias(key),
-            F.substring_index(F.col("lines")[1], SEPARATOR, 1).cast("timestamp").alias("first_ts"),
-            (F.size("lines") - 1).alias("length"),
-        )
-        .withColumn("newest", F.max("version").over(Window.partitionBy(key)))
-        .where("version = newest")
-        .withColumn("offset", F.coalesce(F.sum("length").over(earlier_files), F.lit(0)))
-    )
-    header = F.regexp_extract_all(F.col("lines")[0], F.lit(_HEADER_CELL))
+    """Each request's newest export as one row per cell; ``line_no`` runs on across its files.
+
+    Only those files are opened, once, and they are read line by line.
+    """
+    folders = Versions(spark, path).newest_partitions(key)
+    number = F.regexp_extract("_metadata.file_path", rf"/{key}=(-?\d+)/[^/]*$", 1).cast("long")
+    time_text = F.nullif(F.substring_index("value", SEPARATOR, 1), F.lit(""))
+    # A header has no time, so it sorts before all lines and is not counted among them.
+    so_far = Window.partitionBy(key).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    header = F.transform(F.regexp_extract_all("value", F.lit(_HEADER_CELL)), _unquote)
     return (
-        files.join(current_files, "file")
-        .withColumn("zones", F.transform(header, _unquote))
-        .select(key, "offset", "zones", F.posexplode_outer("lines").alias("position", "text"))
-        .where("position > 0")
-        .select("*", F.posexplode(F.split("text", SEPARATOR)).alias("column_no", "cell"))
+        spark.read.schema("value string")
+        .text(folders, recursiveFileLookup=True)
+        .select(number.alias(key), time_text.alias("time_text"), "value")
+        .withColumn("ts", F.col("time_text").cast("timestamp"))
+        .select(
+            key,
+            F.count("ts").over(so_far).cast("int").alias("line_no"),
+            F.first(F.when(F.isnull("ts"), header)).over(so_far).alias("zones"),
+            "time_text",
+            "value",
+        )
+        .where("time_text IS NOT NULL")
+        .select("*", F.posexplode(F.split("value", SEPARATOR)).alias("column_no", "cell"))
         .where("column_no > 0")
         .select(
             key,
-            (F.col("offset") + F.col("position")).cast("int").alias("line_no"),
+            "line_no",
             "column_no",
-            F.substring_index("text", SEPARATOR, 1).alias("time_text"),
+            "time_text",
             F.element_at("zones", F.col("column_no")).alias("zone"),
             F.nullif("cell", F.lit("")).cast("double").alias("price"),
         )

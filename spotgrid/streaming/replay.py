@@ -1,32 +1,57 @@
 """Read a landed table as a stream, to build a streaming job's tables from history."""
 
+import json
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spotgrid.sinks.files import Versions
+from spotgrid.sinks.files import MarkerFolder, Versions
 from spotgrid.sources.tables import Tables
 
 BATCHES = 3
 
+_SOURCES = "_sources.json"
 
-def replay(
-    tables: Tables, table: str, folder: str, arrival: str = "fetched_at", batches: int = BATCHES
-) -> DataFrame:
-    """A table as a file stream that delivers it in about ``batches`` micro-batches.
 
-    A table of enough files is streamed where it lies. Any other is first cut into files by its
-    ``arrival`` column, once, under ``folder``.
+def replay(tables: Tables, table: str, folder: str, batches: int = BATCHES) -> DataFrame:
+    """A table as a file stream that delivers what is new in about ``batches`` micro-batches.
+
+    A file stream cannot split a file. Each run therefore first copies the rows that have landed
+    since the last one into even files under ``folder``, without a shuffle. A folder that receives
+    small files all the time needs no replay: give its own ``readStream`` to the job.
     """
-    rows, path = tables.read(table), tables.path(table)
-    staged = Versions(tables.spark, f"{folder}/replay/{table}")
-    if not staged.folders() and len(rows.inputFiles()) < batches:
-        files = batches * math.ceil(tables.spark.sparkContext.defaultParallelism / batches)
-        with staged.new() as copy:
-            rows.repartitionByRange(files, arrival).write.parquet(copy)
-    if staged.folders():
-        path = staged.latest()
-        rows = tables.spark.read.schema(rows.schema).parquet(path)
-    per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    reader = tables.spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
+    rows = tables.read(table)
+    copies = Versions(tables.spark, f"{folder}/replay/{table}")
+    sizes = _file_sizes(rows, table)
+    fresh = _rows_not_copied(rows, tables.path(table), sizes, copies)
+    count = fresh.count()
+    files_per_batch = math.ceil(tables.spark.sparkContext.defaultParallelism / batches)
+    if count or not copies.folders():
+        rows_per_file = math.ceil(count / (batches * files_per_batch))
+        with copies.new() as copy:
+            fresh.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
+            MarkerFolder(tables.spark, copy).write(_SOURCES, json.dumps(sizes))
+    files = tables.spark.read.schema(rows.schema).parquet(copies.latest()).inputFiles()
+    reader = tables.spark.readStream.option("maxFilesPerTrigger", math.ceil(len(files) / batches))
+    return reader.schema(rows.schema).parquet(copies.glob())
+
+
+def _file_sizes(rows: DataFrame, table: str) -> dict[str, int]:
+    """A table's files by their path within it, which stays the same if the table is moved."""
+    name = F.substring_index("_metadata.file_path", f"/{table}.parquet", -1)
+    return dict(rows.select(name, "_metadata.file_size").distinct().collect())
+
+
+def _rows_not_copied(
+    rows: DataFrame, path: str, sizes: dict[str, int], copies: Versions
+) -> DataFrame:
+    """The rows of the new files or, if old files were rewritten, those that no copy holds."""
+    if not copies.folders():
+        return rows
+    reader = rows.sparkSession.read.schema(rows.schema)
+    copied = json.loads(MarkerFolder(rows.sparkSession, copies.latest()).read(_SOURCES))
+    if not copied.items() <= sizes.items():
+        return rows.exceptAll(reader.parquet(*copies.folders()))
+    return reader.parquet(*(path + unquote(name) for name in sizes.keys() - copied.keys()))
