@@ -1,7 +1,7 @@
 """Validate and decode the rate service's SDMX-JSON replies.
 
-A reply is read level by level, with each list's items kept as JSON text. An item of the wrong shape
-then costs only itself, where one nested schema would lose the whole list.
+A reply is read level by level, with each list's items kept as JSON text or as variants. An item of
+the wrong shape then costs only itself, where one nested schema would lose the whole list.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,8 @@ REPLY_SCHEMA = (
     "data struct<dataSets: array<string>, "
     "structure: struct<dimensions: struct<observation: array<string>>>>"
 )
-DATASET_SCHEMA = f"series struct<`{SERIES_KEY}`: struct<observations: map<string, string>>>"
-DIMENSION_SCHEMA = "values array<string>"
+DATASET_SCHEMA = f"series struct<`{SERIES_KEY}`: struct<observations: map<string, variant>>>"
+DIMENSION_SCHEMA = "values array<variant>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _POSITION = r"^(0|[1-9]\d*)\z"
@@ -47,18 +47,19 @@ def decode_rates(payloads: DataFrame) -> DataFrame:
     payloads' columns other than ``status`` and ``body`` are kept.
     """
     kept = [name for name in payloads.columns if name not in ("status", "body")]
-    dataset = _parse(F.get("data.dataSets", 0), DATASET_SCHEMA)
-    dimension = _parse(F.get("data.structure.dimensions.observation", 0), DIMENSION_SCHEMA)
+    dataset = _parse(_first_object("data.dataSets", "series"), DATASET_SCHEMA)
+    dimension = _first_object("data.structure.dimensions.observation", "values")
     keys, key = F.map_keys("observations"), F.col("key")
     first_of_key = ~F.col("keys_repeat") | (F.array_position(keys, key) == F.col("place") + 1)
+    period = F.get("periods", key.try_cast("int"))
     rate_date = F.when(F.length("date_text") == 10, absolute_date("date_text"))
     return (
         payloads.where(_succeeded() & _is_json_object())
-        .select(*kept, _parse(F.col("body"), REPLY_SCHEMA)["data"].alias("data"))
+        .select(*kept, "body", _parse(F.col("body"), REPLY_SCHEMA)["data"].alias("data"))
         .transform(
             compute_once,
             observations=dataset["series"][SERIES_KEY]["observations"],
-            periods=dimension["values"],
+            periods=_parse(dimension, DIMENSION_SCHEMA)["values"],
         )
         .withColumn("keys_repeat", F.size(F.array_distinct(keys)) < F.size(keys))
         .select("*", F.posexplode("observations").alias("place", "key", "entry"))
@@ -66,8 +67,8 @@ def decode_rates(payloads: DataFrame) -> DataFrame:
         .select(
             *kept,
             key.try_cast("int").alias("obs_index"),
-            F.get_json_object(F.get("periods", key.try_cast("int")), "$.name").alias("date_text"),
-            F.get_json_object("entry", "$[0]").alias("rate_text"),
+            F.try_variant_get(period, "$.name", "string").alias("date_text"),
+            F.try_variant_get("entry", "$[0]", "string").alias("rate_text"),
         )
         .transform(compute_once, rate_date=rate_date, rate=parse_decimal("rate_text"))
         .where("rate_date IS NOT NULL AND rate IS NOT NULL")
@@ -83,8 +84,21 @@ def _succeeded() -> Column:
     return F.col("status").eqNullSafe(200)
 
 
+def _first_object(path: str, field: str) -> Column:
+    """The first item of a list, unless it is a string that only spells an object with ``field``.
+
+    Both read as the same text. Such a string needs escapes, so most bodies are not parsed again.
+    """
+    is_object = F.get_json_object("body", f"$.{path}[0].{field}").isNotNull()
+    return F.when(~F.col("body").contains("\\") | is_object, F.get(path, 0))
+
+
 def _is_json_object() -> Column:
-    """``from_json`` ignores trailing text, so the body is put before a field that must parse."""
-    wrapped = F.concat(F.lit('{"reply":'), "body", F.lit(',"complete":true}'))
-    complete = _parse(wrapped, "complete boolean")["complete"].eqNullSafe(True)
-    return complete & F.col("body").rlike(r"^\s*\{")
+    """``from_json`` ignores trailing text, so the body is made the first item of a list of two.
+
+    The second holds the body's own hash, which no text at the end of the body can imitate.
+    """
+    seal = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"seal":'), seal, F.lit("}]"))
+    seals = _parse(wrapped, "array<struct<seal: string>>")["seal"]
+    return F.get(seals, 1).eqNullSafe(seal) & F.col("body").rlike(r"^\s*\{")

@@ -21,9 +21,11 @@ from tests.building import (
     request,
     rows,
 )
+from tests.comparison import physical_plan
 
 DATES = ["2024-12-12", "2024-12-13", "2024-12-16"]
 GOOD = reply(DATES, [11.5, 11.75, 12.0])
+FORGED_TAILS = (',"x":1', ',"complete":true} <html>', ',{"seal":1}]', ",{}", "] <html>", ",")
 
 
 def payloads(spark, *bodies, status=200):
@@ -43,6 +45,8 @@ def archive(spark, *bodies):
         (404, [GOOD, None], "bad_status"),
         (None, [GOOD], "bad_status"),
         (200, [None, "", GOOD[:-1], GOOD + "}", GOOD * 2, f"[{GOOD}]", "{'a': 1}"], "bad_json"),
+        (200, [GOOD + tail for tail in FORGED_TAILS], "bad_json"),
+        (200, ['{"seal": [1]}', '{"seal": null}'], "no_data"),
         (200, ["{}", '{"data": [1]}', '{"data": {"dataSets": "[1]"}}', GOOD.upper()], "no_data"),
     ],
 )
@@ -60,6 +64,17 @@ def test_a_bad_entry_costs_only_itself(spark):
     assert rows(decoded, "rate_date", "rate") == [(day(DATES[0]), 11.5), (day(DATES[2]), 12.0)]
 
 
+def test_text_that_only_spells_json_gives_no_rate(spark):
+    entry, period, dataset = (json.loads(reply(DATES[:1], [9.5])) for _ in range(3))
+    entry["data"]["dataSets"][0]["series"]["0:0:0:0"]["observations"]["0"] = "[9.5]"
+    periods = period["data"]["structure"]["dimensions"]["observation"][0]["values"]
+    periods[0] = json.dumps(periods[0])
+    dataset["data"]["dataSets"][0] = json.dumps(dataset["data"]["dataSets"][0])
+    bodies = [*map(json.dumps, (entry, period, dataset)), *(GOOD + tail for tail in FORGED_TAILS)]
+    escaped = GOOD.replace('{"data"', '{"note": "a \\"quote\\"", "data"')
+    assert rows(sdmx.decode_rates(payloads(spark, escaped, *bodies)), "payload_id") == [(0,)] * 3
+
+
 def test_a_repeated_key_counts_once(spark):
     decoded = sdmx.decode_rates(payloads(spark, GOOD.replace('"1":', '"0":')))
     assert rows(decoded, "obs_index") == [(0,), (2,)]
@@ -123,3 +138,10 @@ def test_a_rerun_replaces_only_its_own_requests(spark, autumn_prices, tmp_path):
     write_wide_csv(autumn_prices.where("request_id = 2 AND zone = 'NO_1'"), str(tmp_path))
     counts = read_wide_csv(spark, str(tmp_path)).groupBy("request_id").count()
     assert rows(counts) == [(-1, 50), (2, 25)]
+
+
+def test_a_third_export_is_read_from_no_more_files_than_the_first(spark, autumn_prices, tmp_path):
+    for _ in range(3):
+        write_wide_csv(autumn_prices, str(tmp_path))
+        cells = read_wide_csv(spark, str(tmp_path))
+        assert len(cells.inputFiles()) == 2 and physical_plan(cells).count("FileScan") == 1
