@@ -3,9 +3,10 @@
 Every zone-day is reduced to a fingerprint of its curve, so zones agree on a day exactly when they
 hold the same fingerprint. A fingerprint with few holders names its pairs directly, a bounded number
 per row. One held by a *crowd* never does: its zones are compared block against block inside tasks,
-which return only a count and one edge per zone.
+which return only a count and one edge per zone. Blocks that have too little in common never meet.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.operators.components import with_component
 from spotgrid.operators.tuning import join_skewed
-from spotgrid.workspace import checkpoint
+from spotgrid.workspace import checkpoint, materialize
 
 CROWD_SIZE = 32
 BLOCK_SIZE = 1000
@@ -53,6 +54,31 @@ def price_areas(
     )
 
 
+def tiles(zones: DataFrame, min_days: int, block_size: int) -> DataFrame:
+    """Deal ``(zone, twins, curves)`` to the pairs of blocks, ``low`` and ``high``, that must meet.
+
+    Blocks are cut from the zones in the order of their most widely held fingerprint, so a crowd
+    stays together. A zone faces a block only if ``min_days`` of its fingerprints occur in it, and
+    takes only those along.
+    """
+    holdings = zones.select("zone", "twins", F.explode("curves").alias("curve"))
+    counted = join_skewed(holdings, holdings.groupBy("curve").count(), "curve")
+    by_crowd = counted.groupBy("zone", "twins").agg(
+        F.max(F.struct("count", "curve")).alias("crowd"), F.collect_list("curve").alias("curves")
+    )
+    blocks = by_crowd.repartitionByRange(math.ceil(zones.count() / block_size), "crowd", "zone")
+    placed = materialize(blocks.withColumn("block", F.spark_partition_id()))
+    holdings = placed.select("zone", "twins", "block", F.explode("curves").alias("curve"))
+    offers = holdings.select("curve", F.col("block").alias("facing")).distinct()
+    return (
+        holdings.join(offers, "curve")
+        .groupBy("zone", "twins", "block", "facing")
+        .agg(F.collect_list("curve").alias("curves"))
+        .where(F.size("curves") >= min_days)
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    )
+
+
 def _ties_among_few(holdings: DataFrame, crowded: DataFrame, min_days: int) -> DataFrame:
     """``(zone, other, links)`` for the links that crowded days alone do not establish."""
     others = holdings.select("curve", F.col("zone").alias("other"))
@@ -72,23 +98,14 @@ def _ties_among_few(holdings: DataFrame, crowded: DataFrame, min_days: int) -> D
 def _ties_in_crowds(crowded: DataFrame, min_days: int, block_size: int) -> DataFrame:
     """``(zone, other, links)``: counts of links by crowded days, and edges enough to connect them.
 
-    Zones with the same crowded days are twins, and the first stands in for all. Stand-ins are only
-    compared within a region, a set that shares fingerprints directly or through others.
+    Zones with the same crowded days are twins, and the first stands in for all.
     """
     stand_ins = checkpoint(
         crowded.groupBy("curves").agg(F.min("zone").alias("zone"), F.count("*").alias("twins"))
     )
-    holdings = stand_ins.select("zone", F.explode("curves").alias("curve"))
-    first_holders = holdings.groupBy("curve").agg(F.min("zone").alias("other"))
-    edges = join_skewed(holdings, first_holders, "curve").select("zone", "other")
-    regions = with_component(stand_ins, "zone", edges, "region")
-    block_counts = regions.groupBy("region").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     compared = checkpoint(
-        join_skewed(regions, block_counts, "region")
-        .withColumn("block", F.pmod(F.xxhash64("zone"), "blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .groupBy("region", "low", "high")
+        tiles(stand_ins, min_days, block_size)
+        .groupBy("low", "high")
         .applyInPandas(_block_comparison(min_days), "zone string, other string, links bigint")
     )
     totals = stand_ins.join(compared.groupBy("zone").agg(F.sum("links").alias("links")), "zone")

@@ -1,13 +1,14 @@
 """What was known about a price when, and which calls later downloads have overtaken.
 
 A point may be downloaded without end, so many downloads are never lined up in one task. They are
-first ordered within the hour in which they happened, and only the outcome of each hour moves on.
+first ordered within stretches of equal size, however dense a burst is, and only the outcome of each
+stretch moves on.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import HOUR_SECONDS, local_date, utc_date
+from spotgrid.functions.clock import local_date, utc_date
 from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import call_orders, order_days
@@ -17,6 +18,7 @@ from spotgrid.operators.wanted import WantedDays
 from spotgrid.workspace import checkpoint, materialize
 
 POINT = ["zone", "ts"]
+_DOWNLOAD = ["fetched_at", "price"]
 
 # What one task sorts in well under a second.
 MAX_DAY_ROWS = 100_000
@@ -26,8 +28,8 @@ def price_versions(points: DataFrame, max_day_rows: int = MAX_DAY_ROWS) -> DataF
     """Every version of every price, numbered, with ``known_from`` and ``known_to``.
 
     A download that confirms the price starts no version; a return to an earlier price does. A count
-    first finds the zone-days with over ``max_day_rows`` rows. Only they need the detour by hours;
-    all others take a single shuffle.
+    first finds the zone-days with over ``max_day_rows`` rows. Only they need the detour by
+    stretches; all others take a single shuffle.
     """
     usable = usable_points(points).withColumn("day", utc_date("ts"))
     busy = checkpoint(usable.groupBy("zone", "day").count().where(F.col("count") > max_day_rows))
@@ -37,15 +39,15 @@ def price_versions(points: DataFrame, max_day_rows: int = MAX_DAY_ROWS) -> DataF
     busy = broadcast_if_few(busy, busy_count)
     quiet_versions = _versions(usable.join(busy, ["zone", "day"], "left_anti"), POINT)
     return quiet_versions.unionByName(
-        _versions_by_hour(usable.join(busy, ["zone", "day"], "left_semi"))
+        _versions_by_stretch(usable.join(busy, ["zone", "day"], "left_semi"))
     )
 
 
 def known_prices(calls: DataFrame, points: DataFrame, market: Market = OSLO) -> DataFrame:
     """The published prices in each call's zones and range, as they stood at its ``called_at``."""
-    asked, usable = _asked_prices(calls, points, market)
+    asked, downloads = _asked_prices(calls, points, market)
     still_current = asked.where("fetched_at <= called_at")
-    replaced = _with_known(asked, usable).where("known IS NOT NULL")
+    replaced = _with_known(asked, downloads).where("known IS NOT NULL")
     return still_current.select("call_id", *POINT, "price", "fetched_at").unionByName(
         replaced.select("call_id", *POINT, "known.price", "known.fetched_at")
     )
@@ -67,8 +69,10 @@ def overtaken_calls(calls: DataFrame, points: DataFrame, market: Market = OSLO)
     )
 
 
-def _hour(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / HOUR_SECONDS)
+def _in_stretches(timeline: DataFrame, *order: str) -> DataFrame:
+    """Add ``stretch``, which numbers pieces of about equal size along the points and ``order``."""
+    in_order = timeline.repartitionByRange(*POINT, *order)
+    return materialize(in_order.withColumn("stretch", F.spark_partition_id()))
 
 
 def _downloads(usable: DataFrame) -> DataFrame:
@@ -93,14 +97,14 @@ def _versions(usable: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _versions_by_hour(usable: DataFrame) -> DataFrame:
-    """Version each hour of downloads by itself, then renumber them from one summary per hour."""
-    keys, number = [*POINT, "hour"], F.col("version_no")
-    local = materialize(_versions(_downloads(usable).withColumn("hour", _hour("fetched_at")), keys))
-    hours = Window.partitionBy(*POINT).orderBy("hour")
-    later_hours = earlier_rows(Window.partitionBy(*POINT).orderBy(F.desc("hour")))
-    # An hour's first version is none if it only continues the price that the hour before ended on.
-    continues = F.lag("closing").over(hours).eqNullSafe(F.col("opening"))
+def _versions_by_stretch(usable: DataFrame) -> DataFrame:
+    """Version each stretch of downloads by itself, then renumber them from their summaries."""
+    keys, number = [*POINT, "stretch"], F.col("version_no")
+    local = materialize(_versions(_in_stretches(_downloads(usable), "fetched_at"), keys))
+    stretches = Window.partitionBy(*POINT).orderBy("stretch")
+    later = earlier_rows(Window.partitionBy(*POINT).orderBy(F.desc("stretch")))
+    # A stretch's first version is none if it only continues the price that the last one ended on.
+    continues = F.lag("closing").over(stretches).eqNullSafe(F.col("opening"))
     added = F.col("count") - F.col("continues").cast("int")
     first_change = F.when(F.col("continues"), F.col("second_at")).otherwise(F.col("first_at"))
     summaries = (
@@ -113,8 +117,8 @@ def _versions_by_hour(usable: DataFrame) -> DataFrame:
             F.min("known_to").alias("second_at"),
         )
         .withColumn("continues", continues)
-        .withColumn("offset", F.sum(added).over(hours) - F.col("count"))
-        .withColumn("next_change", F.min(first_change).over(later_hours))
+        .withColumn("offset", F.sum(added).over(stretches) - F.col("count"))
+        .withColumn("next_change", F.min(first_change).over(later))
     )
     return (
         local.join(summaries, keys)
@@ -132,39 +136,48 @@ def _versions_by_hour(usable: DataFrame) -> DataFrame:
 def _asked_prices(
     calls: DataFrame, points: DataFrame, market: Market
 ) -> tuple[DataFrame, DataFrame]:
-    """Each call with the current prices in its range, and the usable points behind them."""
+    """Each call with the current prices in its range, and the downloads behind them.
+
+    The points are scanned once. ``first_at`` is when a point was first downloaded.
+    """
     days = order_days(call_orders(calls)).select("call_id", "called_at", *ZONE_DAY)
     wanted = WantedDays(days, market)
-    usable = usable_points(wanted.prune(points))
-    current = newest_prices(usable).withColumn("delivery_date", local_date("ts", market))
-    return wanted.join(days, current).drop("delivery_date"), usable
+    downloads = materialize(usable_points(wanted.prune(points)).select(*POINT, *_DOWNLOAD))
+    current = newest_prices(downloads, F.min("fetched_at").alias("first_at"))
+    asked = wanted.join(days, current.withColumn("delivery_date", local_date("ts", market)))
+    return materialize(asked.drop("delivery_date")), downloads
 
 
-def _with_known(asked: DataFrame, usable: DataFrame) -> DataFrame:
+def _with_known(asked: DataFrame, downloads: DataFrame) -> DataFrame:
     """The asked prices that were fetched after their call, each with the download ``known`` then.
 
     This is an as-of join by sorting: calls and downloads share one timeline per point, so the work
-    grows with their sum and not with their product.
+    grows with their sum and not with their product. A call made before a point's first download
+    knew nothing, so only the points that a call met between two downloads go on a timeline.
     """
-    questions = asked.where("fetched_at > called_at").select(
+    too_early = asked.where("called_at < first_at").select("call_id", *POINT, "price")
+    questions = asked.where("first_at <= called_at AND called_at < fetched_at").select(
         "call_id", *POINT, "price", F.col("called_at").alias("at")
     )
-    answers = _downloads(usable).select(
-        *POINT, F.col("fetched_at").alias("at"), F.struct("fetched_at", "price").alias("known")
+    questioned = downloads.join(checkpoint(questions.select(*POINT).distinct()), POINT, "left_semi")
+    answers = _downloads(questioned).select(
+        *POINT, F.col("fetched_at").alias("at"), F.struct(*_DOWNLOAD).alias("known")
     )
     timeline = questions.unionByName(answers, allowMissingColumns=True)
-    timeline = timeline.withColumn("hour", _hour("at"))
-    earlier_hours = earlier_rows(Window.partitionBy(*POINT).orderBy("hour"))
+    # A download has no call id, so it comes before the calls of the same instant.
+    timeline = _in_stretches(timeline, "at", "call_id")
+    earlier = earlier_rows(Window.partitionBy(*POINT).orderBy("stretch"))
     openings = (
-        timeline.groupBy(*POINT, "hour")
+        timeline.groupBy(*POINT, "stretch")
         .agg(F.max("known").alias("closing"), F.count("call_id").alias("questions"))
-        .withColumn("opening", F.max("closing").over(earlier_hours))
+        .withColumn("opening", F.max("closing").over(earlier))
         .where("questions > 0 AND opening IS NOT NULL")
     )
-    so_far = Window.partitionBy(*POINT, "hour").orderBy("at")
+    so_far = Window.partitionBy(*POINT, "stretch").orderBy("at")
     return (
         timeline.withColumn("known", F.max("known").over(so_far))
         .where("call_id IS NOT NULL")
-        .join(openings.hint("merge"), [*POINT, "hour"], "left")
+        .join(openings.hint("merge"), [*POINT, "stretch"], "left")
         .select("call_id", *POINT, "price", F.coalesce("known", "opening").alias("known"))
+        .unionByName(too_early, allowMissingColumns=True)
     )

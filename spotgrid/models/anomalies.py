@@ -19,7 +19,7 @@ TRAITS = ("level", "spread", "jaggedness")
 # Fewer zones than this on a day are no market to compare with.
 MIN_MARKET_ZONES = 3
 
-# A shorter curve has no shape to assess.
+# A shorter curve has no shape to assess, and is itself a sign that the publication was cut off.
 MIN_PRICED_SLOTS = 12 * SLOTS_PER_HOUR
 
 _QUARTILE_RANGE_PER_SIGMA = 1.349
@@ -32,7 +32,8 @@ def score_days(curves: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     Each zone's usual value and scatter of every trait are learned from its own history. The score
     is the largest deviation from that, in standard deviations, that the day's other zones do not
-    share. It is null for a day that is priced for less than twelve hours.
+    share. A day that is priced for less than twelve hours has no score, and is anomalous for its
+    ``coverage``.
     """
     scores = checkpoint(_against_own_history(_traits(curves)))
     shared = F.percentile_approx("deviation", 0.5, _QUANTILE_ACCURACY)
@@ -46,7 +47,8 @@ def score_days(curves: DataFrame, threshold: float = 6.0) -> DataFrame:
         scores.join(market, ["delivery_date", "trait"])
         .groupBy(*ZONE_DAY)
         .agg(worst["score"].alias("score"), worst["trait"].alias("trait"))
-        .withColumn("anomalous", (F.col("score") > threshold).eqNullSafe(True))
+        .fillna("coverage", "trait")
+        .withColumn("anomalous", F.isnull("score") | (F.col("score") > threshold))
     )
 
 

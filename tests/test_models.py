@@ -169,4 +169,5 @@ def test_publishing_errors_are_flagged_and_market_events_are_not(spark):
     assert scores.count() == 8 * 40 + 1
     assert rows(scores.where("anomalous"), "zone", "delivery_date") == [
         (str(zone), day("2024-01-01") + offset * DAY) for zone, offset in enumerate((3, 7, 11, 15))
-    ]
+    ] + [("stub", day("2024-01-01"))]
+    assert rows(scores.where("zone = 'stub'"), "score", "trait") == [(None, "coverage")]
