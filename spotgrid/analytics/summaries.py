@@ -10,7 +10,7 @@ from spotgrid.functions.prices import to_nok_kwh
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import daily_prices
 from spotgrid.operators.points import ZONE_DAY
-from spotgrid.operators.rates import with_rate
+from spotgrid.operators.rates import RateCalendar
 
 # Peak load runs from 08:00 to 20:00 local time, Monday to Friday.
 PEAK_HOURS = (8, 20)
@@ -28,7 +28,7 @@ def base_and_peak(steps: DataFrame, market: Market = OSLO) -> DataFrame:
     ).withColumnRenamed("mean_price", "base_price")
 
 
-def monthly_means(daily: DataFrame, rates: DataFrame) -> DataFrame:
+def monthly_means(daily: DataFrame, calendar: RateCalendar) -> DataFrame:
     """Monthly means in both units, converted day by day, and the change from the month before."""
     month_before = (
         Window.partitionBy("zone")
@@ -36,7 +36,7 @@ def monthly_means(daily: DataFrame, rates: DataFrame) -> DataFrame:
         .rangeBetween(-1, -1)
     )
     return (
-        with_rate(daily, F.col("delivery_date"), rates)
+        calendar.with_rate(daily, "delivery_date")
         .groupBy("zone", month_start("delivery_date").alias("month_start"))
         .agg(
             F.sum("slots").alias("slots"),

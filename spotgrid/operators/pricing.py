@@ -9,7 +9,7 @@ rows day by day, and periods are generated after the last shuffle, so the result
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import SLOT_MINUTES, add_slots
+from spotgrid.functions.clock import SLOT_MINUTES, add_slots, day_slots, local_midnight
 from spotgrid.functions.numbers import mean_of
 from spotgrid.functions.prices import is_filled, step_minutes, to_nok_kwh, unit_name
 from spotgrid.functions.windows import earlier_rows
@@ -17,11 +17,13 @@ from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import day_curves, explode_slots, hour_quarters, with_day_bounds
 from spotgrid.operators.orders import order_days
 from spotgrid.operators.points import ZONE_DAY, current_prices
-from spotgrid.operators.rates import is_converted, with_rate, with_seed
+from spotgrid.operators.rates import RateCalendar, is_converted
 from spotgrid.operators.wanted import WantedDays
 
 PRICE_COLUMNS = ("zone", "ts", "price", "unit")
 
+# A range that starts on a Sunday looks for its rate on the Friday.
+_WEEKEND_DAYS = 2
 _WORKING_COLUMNS = ("prices", "point_slots", "carried", "day_start", "day_slots", "slot")
 
 
@@ -38,8 +40,9 @@ def price_days(
     later; checkpoint them if they are costly to derive.
     """
     wanted = WantedDays(order_days(orders), market)
-    supply = _zone_day_supply(wanted, points, rates, market)
-    days = wanted.join(order_days(with_seed(orders, rates, market)), supply)
+    calendar = RateCalendar(rates, range(wanted.days.start - _WEEKEND_DAYS, wanted.days.stop))
+    supply = _zone_day_supply(wanted, points, calendar, market)
+    days = wanted.join(order_days(calendar.with_seed(orders, market)), supply)
     converted = is_converted()
     return days.withColumns(
         {
@@ -84,13 +87,31 @@ def step_series(days: DataFrame) -> DataFrame:
     )
 
 
+def unpriced_periods(days: DataFrame, market: Market = OSLO) -> DataFrame:
+    """One row per order-day and period start ``ts``, with ``step_minutes``. No price is read."""
+    days = with_day_bounds(days.withColumn("step_minutes", step_minutes("resolution")), market)
+    return explode_slots(days, 0, F.col("day_slots") - 1, _stride()).drop(*_WORKING_COLUMNS)
+
+
+def with_period_bounds(ranges: DataFrame, market: Market = OSLO) -> DataFrame:
+    """Add ``step_minutes``, the start of the first and the last period, and the latter's end."""
+    last_day = F.date_sub("end_date", 1)
+    last_slot = day_slots(last_day, market) - 1
+    last_ts = add_slots(local_midnight(last_day, market), last_slot - last_slot % _stride())
+    return (
+        ranges.withColumn("step_minutes", step_minutes("resolution"))
+        .withColumns({"first_ts": local_midnight("start_date", market), "last_ts": last_ts})
+        .withColumn("end_ts", add_slots("last_ts", _stride()))
+    )
+
+
 def is_last_day() -> Column:
     """Whether a row lies on the last delivery day of its order."""
     return F.col("delivery_date") == F.date_sub("end_date", 1)
 
 
 def _zone_day_supply(
-    wanted: WantedDays, points: DataFrame, rates: DataFrame, market: Market
+    wanted: WantedDays, points: DataFrame, calendar: RateCalendar, market: Market
 ) -> DataFrame:
     """Each wanted zone-day with its curve, if any, its rate and the price ``carried`` into it.
 
@@ -99,7 +120,7 @@ def _zone_day_supply(
     """
     curves = day_curves(current_prices(wanted.prune(points)), market)
     days = wanted.zone_days.join(curves.drop("day_start").hint("merge"), ZONE_DAY, "left")
-    days = with_rate(days, F.col("delivery_date"), rates).drop("source_date")
+    days = calendar.with_rate(days, "delivery_date").drop("source_date")
     closing = F.struct(
         F.element_at("prices", -1).alias("price"), F.col("delivery_date").alias("day"), "rate"
     )

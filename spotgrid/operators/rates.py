@@ -7,12 +7,15 @@ rate are ignored.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spotgrid.functions import ColumnOrName, column
 from spotgrid.functions.clock import local_date
 from spotgrid.functions.dates import days_through, days_until, is_weekend, weekend_rollback
 from spotgrid.functions.numbers import is_finite
 from spotgrid.functions.prices import to_nok_kwh, unit_name
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import with_valid_range
+from spotgrid.operators.tuning import broadcast_if_few
+from spotgrid.workspace import checkpoint
 
 # Rates are quoted with four decimals, so anything closer is the same quote.
 RATE_TOLERANCE = 0.00005
@@ -29,9 +32,11 @@ def newest_rates(observations: DataFrame, *measures: Column, by: tuple[str, ...]
     return observations.groupBy(*by, "rate_date").agg(*fields, *measures)
 
 
-def rate_calendar(rates: DataFrame) -> DataFrame:
+def rate_calendar(rates: DataFrame, days: range | None = None) -> DataFrame:
     """``(rate_date, rate, source_date)`` for every day from the first rate to the last.
 
+    Given ``days``, counted from 1970, it has just those, and the last rate holds to their end.
+
     A day without a rate takes that of ``source_date``, the latest day before it with one. Years are
     filled side by side; a year's last rate holds until the next year that has one opens.
     """
@@ -41,43 +46,58 @@ def rate_calendar(rates: DataFrame) -> DataFrame:
     next_date = F.coalesce(
         F.lead(day).over(Window.partitionBy(F.year(day)).orderBy(day)),
         F.array_min(F.filter("year_openings", lambda opening: opening > day)),
-        F.date_add(day, 1),
     )
+    if days is None:
+        held = days_until(day, F.coalesce("next_date", F.date_add(day, 1)))
+    else:
+        start, end = (F.date_from_unix_date(F.lit(bound)) for bound in (days.start, days.stop))
+        held = days_until(F.greatest(day, start), F.least("next_date", end))
     return (
         observed.withColumn("year_openings", openings.agg(F.collect_list("opening")).scalar())
         .withColumn("next_date", next_date)
-        .select(F.explode(days_until(day, "next_date")).alias("rate_date"), "rate", day)
+        .select(F.explode(held).alias("rate_date"), "rate", day)
     )
 
 
-def with_rate(rows: DataFrame, day: Column, rates: DataFrame) -> DataFrame:
-    """Add the latest ``rate`` on or before each row's ``day`` and its ``source_date``, or nulls.
+class RateCalendar:
+    """The as-of rates of some ``days``, counted from 1970, filled once for any number of lookups.
 
-    The calendar has one row per day, 366 a year however large the other tables grow, so it is
-    broadcast and ``rows`` are not shuffled.
+    Its size follows from the days that are asked for, and not from the dates that rates claim. It
+    is broadcast if that size allows, so rows are normally not shuffled for their rate.
     """
-    last_date = rates.where(is_finite("rate")).agg(F.max("rate_date")).scalar()
-    calendar = rate_calendar(rates).withColumnRenamed("rate_date", "lookup_date")
-    return (
-        rows.withColumn("lookup_date", F.when(day.isNotNull(), F.least(day, last_date)))
-        .join(F.broadcast(calendar), "lookup_date", "left")
-        .drop("lookup_date")
-    )
 
+    def __init__(self, rates: DataFrame, days: range) -> None:
+        filled = rate_calendar(rates, days).withColumnRenamed("rate_date", "lookup_date")
+        self._filled = broadcast_if_few(checkpoint(filled), len(days))
 
-def with_seed(ranges: DataFrame, rates: DataFrame, market: Market = OSLO) -> DataFrame:
-    """Add the rate that a range starts from: ``anchor_date``, ``seed_date`` and ``seed_rate``.
+    @classmethod
+    def for_days(cls, rates: DataFrame, rows: DataFrame, day: Column) -> "RateCalendar":
+        """The calendar from the first to the last ``day`` of some rows."""
+        return cls(rates, _day_span(rows, day, day))
 
-    The anchor is ``start_date``, or the Friday before on a weekend. The seed is the latest rate on
-    the anchor or within the market's look-back before it. Without one the range is not converted.
-    """
-    anchored = ranges.withColumn("anchor_date", weekend_rollback("start_date"))
-    recent = F.datediff("anchor_date", "source_date") <= market.rate_lookback_days
-    return with_rate(anchored, F.col("anchor_date"), rates).select(
-        *anchored.columns,
-        F.when(recent, F.col("source_date")).alias("seed_date"),
-        F.when(recent, F.col("rate")).alias("seed_rate"),
-    )
+    @classmethod
+    def for_ranges(cls, rates: DataFrame, ranges: DataFrame) -> "RateCalendar":
+        """The calendar for rows with a ``start_date`` and ``end_date``, their anchors included."""
+        return cls(rates, _day_span(ranges, weekend_rollback("start_date"), F.col("end_date")))
+
+    def with_rate(self, rows: DataFrame, day: ColumnOrName) -> DataFrame:
+        """Add the latest ``rate`` on or before each row's ``day`` and its ``source_date``."""
+        dated = rows.withColumn("lookup_date", column(day))
+        return dated.join(self._filled, "lookup_date", "left").drop("lookup_date")
+
+    def with_seed(self, ranges: DataFrame, market: Market = OSLO) -> DataFrame:
+        """Add the rate that a range starts from: ``anchor_date``, ``seed_date`` and ``seed_rate``.
+
+        The anchor is ``start_date``, or the Friday before on a weekend. The seed is the latest rate
+        on the anchor or within the market's look-back before it. A range without one stays in EUR.
+        """
+        anchored = ranges.withColumn("anchor_date", weekend_rollback("start_date"))
+        recent = F.datediff("anchor_date", "source_date") <= market.rate_lookback_days
+        return self.with_rate(anchored, "anchor_date").select(
+            *anchored.columns,
+            F.when(recent, F.col("source_date")).alias("seed_date"),
+            F.when(recent, F.col("rate")).alias("seed_rate"),
+        )
 
 
 def is_converted() -> Column:
@@ -85,11 +105,11 @@ def is_converted() -> Column:
     return F.col("convert_to_nok") & F.isnotnull("seed_date")
 
 
-def call_seeds(calls: DataFrame, rates: DataFrame, market: Market = OSLO) -> DataFrame:
+def call_seeds(calls: DataFrame, calendar: RateCalendar, market: Market = OSLO) -> DataFrame:
     """Every valid call that wants NOK, with its seed, the days tried and the ``unit`` it gets."""
     converting = with_valid_range(calls).where("convert_to_nok")
     days_back = F.coalesce(F.datediff("anchor_date", "seed_date"), F.lit(market.rate_lookback_days))
-    seeds = with_seed(converting.select("call_id", "start_date", "end_date"), rates, market)
+    seeds = calendar.with_seed(converting.select("call_id", "start_date", "end_date"), market)
     return seeds.withColumns({"probes": days_back + 1, "unit": unit_name(F.isnotnull("seed_date"))})
 
 
@@ -99,10 +119,10 @@ def seeded_days(seeds: DataFrame) -> DataFrame:
     return seeds.select("call_id", "start_date", rate_date)
 
 
-def daily_rates(seeds: DataFrame, rates: DataFrame) -> DataFrame:
+def daily_rates(seeds: DataFrame, calendar: RateCalendar) -> DataFrame:
     """Each seeded call's gap-free rates from its start to its end date, both included."""
     days = seeded_days(seeds).where("rate_date >= start_date").drop("start_date")
-    return with_rate(days, F.col("rate_date"), rates)
+    return calendar.with_rate(days, "rate_date")
 
 
 def carried_days(daily: DataFrame) -> DataFrame:
@@ -116,9 +136,9 @@ def carried_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def convert_prices(prices: DataFrame, rates: DataFrame, market: Market = OSLO) -> DataFrame:
+def convert_prices(prices: DataFrame, calendar: RateCalendar, market: Market = OSLO) -> DataFrame:
     """Give each ``(zone, ts, price)`` in both units, at the as-of rate of its delivery day."""
-    return with_rate(prices, local_date("ts", market), rates).select(
+    return calendar.with_rate(prices, local_date("ts", market)).select(
         "zone",
         "ts",
         F.col("price").alias("price_eur_mwh"),
@@ -146,3 +166,8 @@ def reconcile_rates(observations: DataFrame, rates: DataFrame) -> DataFrame:
         F.coalesce("versions", F.lit(0)).alias("versions"),
         verdict.alias("verdict"),
     )
+
+
+def _day_span(rows: DataFrame, first: Column, last: Column) -> range:
+    start, end = rows.agg(F.unix_date(F.min(first)), F.unix_date(F.max(last))).first()
+    return range(0) if None in (start, end) else range(start, end + 1)

@@ -1,8 +1,11 @@
 """The zone-days that a table of orders wants: read only those, and share them out evenly."""
 
+import functools
 import math
+import operator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import local_date, local_midnight
@@ -13,12 +16,17 @@ from spotgrid.operators.tuning import MAX_BROADCAST_ROWS, broadcast_if_few
 # Each order-day unfolds into up to 100 rows, so this makes tasks of about two million.
 ORDER_DAYS_PER_TASK = 20_000
 
+# The most zones, and the most separate periods, that become a filter on the scan of the points.
+MAX_PUSHED_ZONES = 100
+MAX_PUSHED_PERIODS = 16
+
 
 class WantedDays:
     """Measures order-days with one small job, and plans the work on them by the result.
 
     Attributes:
         zone_days: The distinct ``(zone, delivery_date)`` pairs.
+        days: The days from the first wanted one to the last, counted from 1970.
     """
 
     def __init__(
@@ -29,6 +37,7 @@ class WantedDays:
         days_per_task: int = ORDER_DAYS_PER_TASK,
     ) -> None:
         self.zone_days = order_days.select(*ZONE_DAY).distinct()
+        self._order_zones = order_days.select("zone")
         self._market = market
         self._max_broadcast = max_broadcast
         self._days_per_task = days_per_task
@@ -37,26 +46,30 @@ class WantedDays:
             "count(*) AS zone_days",
             "coalesce(sum(count), 0) AS order_days",
             f"count_if(count > {days_per_task}) AS hot_days",
-            "unix_date(min(delivery_date)) AS first_day",
-            "unix_date(max(delivery_date)) AS last_day",
+            "coalesce(unix_date(min(delivery_date)), 0) AS first_day",
+            "coalesce(unix_date(max(delivery_date)) + 1, 0) AS end_day",
+            "hll_sketch_estimate(hll_sketch_agg(zone)) AS zones",
+            "collect_set(array(unix_date(trunc(delivery_date, 'month')),"
+            " unix_date(last_day(delivery_date)) + 1)) AS months",
         ).first()
+        self.days = range(self._size.first_day, self._size.end_day)
 
     def prune(self, points: DataFrame) -> DataFrame:
         """Skip the points that are not wanted, as far as that needs no shuffle.
 
-        The overall period becomes a filter on the scan. If the zone-days are few enough to
-        broadcast, all others go too; if not, those drop out in a later join, once their copies have
-        collapsed.
+        The wanted periods, and the zones if they are few, become filters on the scan. If the
+        zone-days are few enough to broadcast, all others go too; if not, those drop out in a later
+        join, once their copies have collapsed.
         """
-        first = F.date_from_unix_date(F.lit(self._size.first_day))
-        last = F.date_from_unix_date(F.lit(self._size.last_day))
-        in_period = points.where(
-            (F.col("ts") >= local_midnight(first, self._market))
-            & (F.col("ts") < local_midnight(F.date_add(last, 1), self._market))
-        )
+        scanned = points.where(functools.reduce(operator.or_, map(self._during, self._periods())))
+        if self._size.zones <= MAX_PUSHED_ZONES:
+            zones = [zone for (zone,) in self._order_zones.distinct().collect()]
+            scanned = scanned.where(F.col("zone").isin(zones))
+            if len(zones) * len(self.days) == self._size.zone_days:
+                return scanned
         if self._size.zone_days > self._max_broadcast:
-            return in_period
-        dated = in_period.withColumn("delivery_date", local_date("ts", self._market))
+            return scanned
+        dated = scanned.withColumn("delivery_date", local_date("ts", self._market))
         return dated.join(F.broadcast(self.zone_days), ZONE_DAY, "left_semi").select(points.columns)
 
     def join(self, order_days: DataFrame, supply: DataFrame, how: str = "inner") -> DataFrame:
@@ -78,6 +91,19 @@ class WantedDays:
             order_days = order_days.repartition(tasks, *keys)
         return order_days.join(supply.hint("merge"), keys, how).drop("lane")
 
+    def _periods(self) -> list[range]:
+        """``days`` without the longest stretches of months in which nothing is wanted."""
+        gaps = [range(end, start) for (_, end), (start, _) in pairwise(sorted(self._size.months))]
+        longest = sorted(filter(None, gaps), key=len, reverse=True)[: MAX_PUSHED_PERIODS - 1]
+        starts = sorted([self.days.start, *(gap.stop for gap in longest)])
+        ends = sorted([self.days.stop, *(gap.start for gap in longest)])
+        return list(map(range, starts, ends))
+
+    def _during(self, days: range) -> Column:
+        start, end = (F.date_from_unix_date(F.lit(day)) for day in (days.start, days.stop))
+        ts, market = F.col("ts"), self._market
+        return (ts >= local_midnight(start, market)) & (ts < local_midnight(end, market))
+
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         lanes = F.ceil(F.col("count") / self._days_per_task).alias("lanes")
         hot = self._counts.select(*ZONE_DAY, lanes).where("lanes > 1")

@@ -33,10 +33,11 @@ def daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ``unconverted_calls`` that have no starting rate.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    payloads = tables.read("fx_payloads")
+    payloads, calls = tables.read("fx_payloads"), tables.read("price_calls")
     observed = checkpoint(rates.newest_rates(sdmx.decode_rates(payloads)))
-    seeds = rates.call_seeds(tables.read("price_calls"), observed)
-    daily = rates.daily_rates(seeds, observed)
+    calendar = rates.RateCalendar.for_ranges(observed, calls)
+    seeds = rates.call_seeds(calls, calendar)
+    daily = rates.daily_rates(seeds, calendar)
     written, *_ = run_together(
         spark,
         lambda: write_table(daily, f"{folder}/daily_rates"),
@@ -56,17 +57,14 @@ def fx_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def fx_seed_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate that each converting call starts from, or that it falls back to EUR/MWh."""
-    tables = Tables(spark, data_dir)
-    seeds = rates.call_seeds(tables.read("price_calls"), tables.read("fx_rates"))
+    seeds = rates.call_seeds(*Tables(spark, data_dir).calls_and_rates())
     return seeds.drop("start_date", "end_date")
 
 
 def fx_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a converting call had no published rate and used an earlier one."""
-    tables = Tables(spark, data_dir)
-    kept = tables.read("fx_rates")
-    seeds = rates.call_seeds(tables.read("price_calls"), kept)
-    return rates.carried_days(rates.daily_rates(seeds, kept))
+    calls, calendar = Tables(spark, data_dir).calls_and_rates()
+    return rates.carried_days(rates.daily_rates(rates.call_seeds(calls, calendar), calendar))
 
 
 def fx_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +77,4 @@ def fx_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price history in NOK/kWh, at each delivery day's as-of rate."""
     tables = Tables(spark, data_dir)
-    return rates.convert_prices(tables.current_prices(), tables.read("fx_rates"))
+    return rates.convert_prices(tables.current_prices(), tables.history_rates())

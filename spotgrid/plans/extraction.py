@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid import api
-from spotgrid.operators import reports
-from spotgrid.operators.orders import check_calls, rejected_requests
-from spotgrid.operators.pricing import PRICE_COLUMNS
+from spotgrid.operators import notices, reports
+from spotgrid.operators.orders import check_calls, rejected_requests, request_orders
+from spotgrid.operators.pricing import PRICE_COLUMNS, price_days, price_periods
 from spotgrid.operators.rates import call_seeds, newest_rates
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.files import MarkerFolder, read_table, write_table
@@ -27,13 +27,15 @@ def price_extract(
 ) -> DataFrame:
     """The whole run: typed requests, raw points and raw rate replies in, finished tables out.
 
-    Writes ``prices``, ``rejects``, ``payload_quarantine`` and, for the requests that want one, a
-    wide CSV under ``csv``. Every output gets a whole new version, so no run loses or doubles a
-    request. A restart under the same ``run_id`` also skips the outputs that were finished.
+    Writes ``prices``, ``rejects``, ``payload_quarantine``, a wide CSV under ``csv`` for each
+    request that wants one, and ``request_warnings``, which names the requests that stayed in EUR
+    and the days that took an earlier rate. Every output gets a whole new version, so no run loses
+    or doubles a request. A restart under the same ``run_id`` also skips the outputs that were
+    finished.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     requests, payloads = tables.read("requests"), tables.read("fx_payloads")
-    catalog = tables.catalog()
+    catalog, points = tables.catalog(), tables.read("price_points")
     finished = MarkerFolder(spark, f"{folder}/runs/{run_id or uuid.uuid4().hex}")
 
     def once(name: str, build: Callable[[], DataFrame], write: Callable = write_table) -> None:
@@ -41,22 +43,39 @@ def price_extract(
             write(build(), f"{folder}/{name}")
             finished.write(name)
 
+    orders, rates, *_ = run_together(
+        spark,
+        lambda: checkpoint(request_orders(requests, catalog)),
+        lambda: checkpoint(newest_rates(decode_rates(payloads))),
+        lambda: once("rejects", lambda: rejected_requests(requests, catalog)),
+        lambda: once("payload_quarantine", lambda: rejected_payloads(payloads)),
+    )
+
     def prices() -> DataFrame:
-        rates = checkpoint(newest_rates(decode_rates(payloads)))
-        periods = api.prices_for_requests(requests, tables.read("price_points"), rates, catalog)
+        periods = price_periods(price_days(orders, points, rates))
         return periods.select("request_id", *PRICE_COLUMNS, "rate", *EXPORT_COLUMNS)
 
     run_together(
         spark,
         lambda: once("prices", prices),
-        lambda: once("rejects", lambda: rejected_requests(requests, catalog)),
-        lambda: once("payload_quarantine", lambda: rejected_payloads(payloads)),
+        lambda: once("request_warnings", lambda: notices.request_warnings(orders, points, rates)),
     )
     written = read_table(spark, f"{folder}/prices")
     once("csv", lambda: written.where("save_csv"), write_wide_csv)
     return written.drop(*EXPORT_COLUMNS)
 
 
+def request_warnings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return the ``request_warnings`` of an extraction, without pricing the requests."""
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    orders = checkpoint(request_orders(tables.read("requests"), tables.catalog()))
+    rates = checkpoint(newest_rates(decode_rates(tables.read("fx_payloads"))))
+    warnings = notices.request_warnings(orders, tables.read("price_points"), rates)
+    return write_table(warnings, f"{folder}/request_warnings")
+
+
 def day_ahead_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aligned, filled, resampled and converted prices of every accepted request."""
     return _request_prices(spark, data_dir).select("request_id", *PRICE_COLUMNS)
@@ -67,12 +86,15 @@ def call_prices(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     calls, rates = tables.read("price_calls"), tables.read("fx_rates")
     rejected = check_calls(calls).where("error IS NOT NULL")
-    unconverted = call_seeds(calls, rates).where("seed_date IS NULL")
+
+    def unconverted() -> DataFrame:
+        return call_seeds(*tables.calls_and_rates()).where("seed_date IS NULL")
+
     prices, *_ = run_together(
         spark,
         lambda: api.prices_for_calls(calls, tables.read("price_points"), rates),
         lambda: write_table(rejected, f"{folder}/rejected_calls"),
-        lambda: write_table(unconverted, f"{folder}/unconverted_calls"),
+        lambda: write_table(unconverted(), f"{folder}/unconverted_calls"),
     )
     return prices.select("call_id", *PRICE_COLUMNS)
 

@@ -115,12 +115,13 @@ def fx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekend_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The banking day from which each converting call looks for its starting rate."""
-    return _seeds(Tables(spark, data_dir)).select("call_id", "start_date", "anchor_date")
+    seeds = rates.call_seeds(*Tables(spark, data_dir).calls_and_rates())
+    return seeds.select("call_id", "start_date", "anchor_date")
 
 
 def day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each converting call needs a rate for, from its seed to its end date."""
-    return _rate_days(Tables(spark, data_dir))
+    return _rate_days(*Tables(spark, data_dir).calls_and_rates())
 
 
 def fx_calendar_align(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,21 +132,20 @@ def fx_calendar_align(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those days with rates carried over weekends, holidays and days not yet published."""
-    tables = Tables(spark, data_dir)
-    return rates.with_rate(_rate_days(tables), F.col("rate_date"), tables.read("fx_rates"))
+    calls, calendar = Tables(spark, data_dir).calls_and_rates()
+    return calendar.with_rate(_rate_days(calls, calendar), "rate_date")
 
 
 def fx_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled rates without the look-back days: from start to end date, both included."""
-    tables = Tables(spark, data_dir)
-    return rates.daily_rates(_seeds(tables), tables.read("fx_rates"))
+    calls, calendar = Tables(spark, data_dir).calls_and_rates()
+    return rates.daily_rates(rates.call_seeds(calls, calendar), calendar)
 
 
 def unit_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit that each valid call asked for and the one that it gets."""
-    tables = Tables(spark, data_dir)
-    calls = orders.with_valid_range(tables.read("price_calls"))
-    return rates.with_seed(calls, tables.read("fx_rates")).select(
+    calls, calendar = Tables(spark, data_dir).calls_and_rates()
+    return calendar.with_seed(orders.with_valid_range(calls)).select(
         "call_id",
         unit_name("convert_to_nok").alias("asked_unit"),
         unit_name(rates.is_converted()).alias("unit"),
@@ -178,8 +178,10 @@ def resample_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate at which each period of a converted call is priced."""
-    converted = _call_periods(spark, data_dir).where("rate IS NOT NULL")
-    return converted.select("call_id", "zone", "ts", "rate")
+    calls, calendar = Tables(spark, data_dir).calls_and_rates()
+    converted = calendar.with_seed(orders.call_orders(calls)).where(rates.is_converted())
+    days = calendar.with_rate(orders.order_days(converted), "delivery_date")
+    return pricing.unpriced_periods(days).select("call_id", "zone", "ts", "rate")
 
 
 def last_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +191,11 @@ def last_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels under which the periods of each call's last day are reported."""
-    return reports.last_day_report(_call_periods(spark, data_dir), "call_id").drop("price", "unit")
+    ordered = orders.call_orders(Tables(spark, data_dir).read("price_calls"))
+    last_days = ordered.withColumn("delivery_date", F.date_sub("end_date", 1))
+    label = clock.delivery_label("ts", "step_minutes").alias("label")
+    periods = pricing.unpriced_periods(last_days)
+    return periods.select("call_id", "zone", "ts", "delivery_date", label)
 
 
 def zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,12 +212,12 @@ def extend_last_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's first and last period, and their delivery days."""
     days = (clock.local_date(f"{end}_ts").alias(f"{end}_date") for end in ("first", "last"))
-    return _call_chart(spark, data_dir).select("call_id", "first_ts", "last_ts", *days)
+    return _call_bounds(spark, data_dir).select("call_id", "first_ts", "last_ts", *days)
 
 
 def time_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's period length, and the instant at which its last period ends."""
-    return _call_chart(spark, data_dir).select("call_id", "step_minutes", "end_ts")
+    return _call_bounds(spark, data_dir).select("call_id", "step_minutes", "end_ts")
 
 
 def price_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,12 +256,13 @@ def _date_after(offset: Column) -> Column:
     return F.when(offset.isNotNull(), dates.relative_date("reference", clock.local_date("as_of")))
 
 
-def _seeds(tables: Tables) -> DataFrame:
-    return rates.call_seeds(tables.read("price_calls"), tables.read("fx_rates"))
+def _rate_days(calls: DataFrame, calendar: rates.RateCalendar) -> DataFrame:
+    return rates.seeded_days(rates.call_seeds(calls, calendar)).drop("start_date")
 
 
-def _rate_days(tables: Tables) -> DataFrame:
-    return rates.seeded_days(_seeds(tables)).drop("start_date")
+def _call_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    calls = orders.with_valid_range(Tables(spark, data_dir).read("price_calls"))
+    return pricing.with_period_bounds(calls.where(F.exists("zones", F.isnotnull)))
 
 
 def _call_days(spark: SparkSession, data_dir: str, **terms: str | bool) -> DataFrame:

@@ -15,7 +15,8 @@ from spotgrid.operators.points import (
     usable_points,
     valid_points,
 )
-from spotgrid.operators.rates import convert_prices
+from spotgrid.operators.rates import RateCalendar, convert_prices
+from spotgrid.operators.wanted import WantedDays
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.batch_table import BatchTable
 from spotgrid.sinks.price_store import HourlyStore, PriceStore, series_table
@@ -66,6 +67,7 @@ class NokFeedJob(StreamJob):
     """Appends every price that has not been seen before to a ``feed`` in NOK/kWh.
 
     The feed is its own memory of what was sent, so a repeat is recognised however late it comes.
+    A batch looks only at its own zone-days in it, and so costs the same however long the feed is.
     """
 
     SCHEMA = "zone string, ts timestamp, price_eur_mwh double, rate_date date, price_nok_kwh double"
@@ -79,11 +81,17 @@ class NokFeedJob(StreamJob):
         self._market = market
 
     def process(self, rows: DataFrame, batch: str) -> None:
+        self.feed.append(self.unseen_prices(rows), batch)
+
+    def unseen_prices(self, rows: DataFrame) -> DataFrame:
+        """The prices among some points that the feed does not hold, converted."""
         arrived = usable_points(rows).select("zone", "ts", "price")
-        sent = self.feed.read(self.feed.partitions_of(arrived))
+        dated = arrived.withColumn("delivery_date", local_date("ts", self._market))
+        touched = WantedDays(dated, self._market)
+        sent = touched.prune(self.feed.read(self.feed.partitions_of(arrived)))
         sent = sent.withColumnRenamed("price_eur_mwh", "price")
         unseen = arrived.distinct().join(sent.hint("merge"), arrived.columns, "left_anti")
-        self.feed.append(convert_prices(unseen, self._rates, self._market), batch)
+        return convert_prices(unseen, RateCalendar(self._rates, touched.days), self._market)
 
 
 class LastDayBoardJob(StreamJob):

@@ -1,12 +1,18 @@
 """The properties of the plans that matter on a cluster and cannot be seen in a small result."""
 
+import re
+from datetime import timedelta
+
 import pytest
 
-from spotgrid import Catalog, plans
-from spotgrid.analytics import quality, revisions
+from spotgrid import Catalog, plans, schemas
+from spotgrid.analytics import coupling, quality, revisions
 from spotgrid.operators import pricing
 from spotgrid.operators.points import invalid_points
 from spotgrid.operators.wanted import WantedDays
+from spotgrid.streaming.prices import NokFeedJob
+from spotgrid.workspace import materialize, small_frame
+from tests.building import DAY, FETCHED, at, day, points_frame, rates_frame, rows
 from tests.comparison import assert_same_rows, expected, physical_plan
 
 JOBS = plans.jobs()
@@ -18,12 +24,69 @@ def session(spark):
     return spark.newSession()
 
 
-def test_a_request_reads_only_its_period_and_columns(spark, small_data):
-    prices = JOBS["single_request_prices"](spark, small_data)
-    scans = physical_plan(prices, "formatted").split("\n\n")
-    (scan,) = (text for text in scans if "price_points" in text)
+def only_scan(frame, table: str) -> str:
+    (scan,) = (text for text in physical_plan(frame, "formatted").split("\n\n") if table in text)
+    return scan
+
+
+def test_a_request_reads_only_its_zones_period_and_columns(spark, small_data):
+    scan = only_scan(JOBS["single_request_prices"](spark, small_data), "price_points")
     assert "GreaterThanOrEqual(ts," in scan and "LessThan(ts," in scan
-    assert "fetch_id" not in scan
+    assert "In(zone" in scan and "fetch_id" not in scan
+
+
+@pytest.mark.parametrize("name", ["period_bounds", "time_step", "fx_asof_join", "delivery_labels"])
+def test_a_result_without_prices_reads_none(spark, small_data, name):
+    plan = physical_plan(JOBS[name](spark, small_data), "formatted")
+    assert "price_points" not in plan and "hashpartitioning" not in plan
+
+
+def test_known_prices_scan_the_points_once(spark, small_data, monkeypatch):
+    steps = []
+    monkeypatch.setattr(revisions, "materialize", lambda one: steps.append(one) or materialize(one))
+    steps.append(JOBS["prices_as_known"](spark, small_data))
+    assert sum(physical_plan(step, "formatted").count("price_points") for step in steps) == 1
+
+
+def test_a_burst_within_one_minute_is_spread_over_tasks(session, monkeypatch):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    in_stretches, largest = revisions._in_stretches, []
+
+    def measured(*arguments):
+        timeline = in_stretches(*arguments)
+        sizes = [size for _, size in rows(timeline.groupBy("stretch").count())]
+        largest.append(max(sizes) / sum(sizes))
+        return timeline
+
+    monkeypatch.setattr(revisions, "_in_stretches", measured)
+    ts, instants = at("2024-02-01"), [FETCHED + timedelta(milliseconds=n) for n in range(400)]
+    points = points_frame(session, [("A", ts, float(n // 3), instants[n]) for n in range(400)])
+    terms = (["A"], day("2024-02-01"), day("2024-02-02"), None, None)
+    calls = [(n, *terms, instants[min(n, 200)]) for n in range(600)]
+    known = revisions.known_prices(small_frame(session, schemas.PRICE_CALLS, calls), points)
+    assert rows(known, "call_id", "price") == [(n, min(n, 200) // 3) for n in range(600)]
+    versions = revisions.price_versions(points, max_day_rows=10)
+    assert rows(versions, "version_no", "known_from") == list(enumerate(instants[::3], 1))
+    assert len(largest) == 2 and max(largest) < 0.35
+
+
+def test_a_feed_batch_shuffles_only_its_own_day_and_zone(spark, tmp_path):
+    job = NokFeedJob(spark, str(tmp_path), rates_frame(spark, {"2024-01-31": 10.0}))
+    month = [(zone, at("2024-02-01") + offset * DAY, 1.0) for zone in "AB" for offset in range(28)]
+    job.process(points_frame(spark, month), "history")
+    unseen = job.unseen_prices(points_frame(spark, [month[9], ("A", at("2024-02-10"), 2.0)]))
+    scan = only_scan(unseen, "nok_feed")
+    assert "EqualTo(zone,A)" in scan
+    assert re.search(r"GreaterThanOrEqual\(ts,2024-02-(09|10).*LessThan\(ts,2024-02-1[01]", scan)
+    assert rows(unseen, "price_nok_kwh") == [(0.02,)]
+
+
+def test_blocks_of_zones_with_little_in_common_never_meet(spark):
+    """Twelve crowds of five zones, each of which shares one day with the next."""
+    chain = [(str(n), 1, [9 * (n % 12) + offset for offset in range(10)]) for n in range(60)]
+    zones = small_frame(spark, "zone string, twins bigint, curves array<bigint>", chain)
+    tiles = coupling.tiles(zones, min_days=5, block_size=5)
+    assert 12 <= tiles.select("low", "high").distinct().count() <= 2 * 12
 
 
 def test_copies_of_a_point_collapse_before_the_first_shuffle(spark, small_data):
