@@ -5,14 +5,16 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spotgrid import schemas
 from spotgrid.functions.dates import LAST_AUCTION, TODAY
 from spotgrid.functions.prices import AS_PUBLISHED, RESOLUTION_WORDS
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.notices import RATE_CARRIED, rate_warnings
 from spotgrid.operators.orders import call_orders, rejected_requests, request_orders
 from spotgrid.operators.pricing import price_days, price_periods, step_series
-from spotgrid.operators.rates import daily_rates, with_seed
+from spotgrid.operators.rates import RateCalendar, daily_rates
 from spotgrid.operators.zones import DEFAULT_GROUP, Catalog
 from spotgrid.sources import downloads
 from spotgrid.workspace import checkpoint, small_frame
@@ -88,7 +90,8 @@ def get_prices(
         start: The first delivery day, as an absolute or relative reference.
         end: The day after the last delivery day.
         resolution: ``SDAC_MTU`` for the points as published, or ``15min`` or ``60min``.
-        convert_to_nok: Give NOK/kWh. Without a starting rate the ``unit`` stays EUR/MWh.
+        convert_to_nok: Give NOK/kWh. Without a starting rate the ``unit`` stays EUR/MWh. That is
+            logged as a warning, and so are the days that take an earlier day's rate.
         as_of: The instant that relative references count from; now by default.
         catalog: The known zones; the 22 standard ones by default.
         market: The calendar rules.
@@ -98,6 +101,8 @@ def get_prices(
     """
     terms = (zones, start, end, resolution, convert_to_nok)
     orders = order_prices(points.sparkSession, *terms, as_of=as_of, catalog=catalog, market=market)
+    if convert_to_nok:
+        _log_rate_warnings(orders, rates, market)
     return price_periods(price_days(orders, points, rates, market))
 
 
@@ -107,7 +112,8 @@ def get_rates(
     """One gap-free series of daily rates, both ends included; empty without a starting rate."""
     schema = "call_id bigint, start_date date, end_date date"
     call = small_frame(rates.sparkSession, schema, [(0, start, end)])
-    return daily_rates(with_seed(call, rates, market), rates).drop("call_id")
+    calendar = RateCalendar.for_ranges(rates, call)
+    return daily_rates(calendar.with_seed(call, market), calendar).drop("call_id")
 
 
 def order_prices(
@@ -147,12 +153,27 @@ def download_prices(
     """The price table of some orders, after downloading what they need and ``folder`` still lacks.
 
     Raises:
-        ConnectionError: If a price download failed. What did arrive is kept for the next attempt.
+        ConnectionError: If a download of prices or rates failed, so that no answer rests on stale
+            ones. What did arrive is kept for the next attempt.
     """
     prices = downloads.PriceDownloads(orders.sparkSession, f"{folder}/price_downloads")
     rates = downloads.RateDownloads(orders.sparkSession, f"{folder}/rate_downloads")
-    report = prices.download(downloads.wanted_zone_months(orders), price_fetcher)
-    if failed := report.where("outcome = 'failed'").count():
-        raise ConnectionError(f"The downloads of {failed} zone-months failed; is the token valid?")
-    rates.download(downloads.wanted_rate_years(orders, market), rate_fetcher)
-    return price_periods(price_days(orders, prices.points(), checkpoint(rates.rates()), market))
+    downloads.raise_if_failed(prices.download(downloads.wanted_zone_months(orders), price_fetcher))
+    years = downloads.wanted_rate_years(orders, market)
+    downloads.raise_if_failed(rates.download(years, rate_fetcher))
+    landed_rates = checkpoint(rates.rates())
+    _log_rate_warnings(orders, landed_rates, market)
+    return price_periods(price_days(orders, prices.points(), landed_rates, market))
+
+
+def _log_rate_warnings(orders: DataFrame, rates: DataFrame, market: Market) -> None:
+    """Log the fallbacks of some orders. There are at most two for each day of the calendar."""
+    as_one_request = orders.withColumn("request_id", F.lit(0))
+    carried = []
+    for row in sorted(rate_warnings(as_one_request, rates, market).distinct().collect()):
+        if row.warning == RATE_CARRIED:
+            carried.append(f"{row.subject} (from {row.source_date})")
+        else:
+            logger.warning("No exchange rate to start from on %s: giving EUR/MWh", row.subject)
+    if carried:
+        logger.warning("Days that take an earlier exchange rate: %s", ", ".join(carried))

@@ -26,6 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(cluster_session(), options)
     except api.RequestError as error:
         parser.error(str(error))
+    except ConnectionError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -92,4 +94,5 @@ def _deliver(prices: DataFrame, folder: str) -> None:
     write_wide_csv(prices, f"{folder}/csv")
     write_table(reports.last_day_report(prices, "request_id"), f"{folder}/last_day")
     statistics = reports.zone_statistics(prices, "request_id").drop("request_id")
-    write_table(statistics, f"{folder}/statistics").orderBy("zone").show(50)
+    statistics = write_table(statistics, f"{folder}/statistics")
+    statistics.orderBy("zone").show(statistics.count())

@@ -21,6 +21,11 @@ FX_RATES = "rate_date date, rate double"
 ZONE_GROUPS = "group_name string, zone string"
 EXTRA_ZONES = "zone string, group_name string"
 CSV_ARCHIVE = "file_id bigint, file_name string, unit string, body string, saved_at timestamp"
+ZONE_AREAS = "zone string, area_code string"
+PRICE_REPLIES = (
+    "reply_id bigint, area_code string, month_start date, status int, fetched_at timestamp, "
+    "body string"
+)
 
 BY_TABLE = {
     "price_points": PRICE_POINTS,
@@ -32,4 +37,6 @@ BY_TABLE = {
     "zone_groups": ZONE_GROUPS,
     "extra_zones": EXTRA_ZONES,
     "csv_archive": CSV_ARCHIVE,
+    "zone_areas": ZONE_AREAS,
+    "price_replies": PRICE_REPLIES,
 }

@@ -4,6 +4,7 @@ A fetcher maps a DataFrame of things to download to a DataFrame of replies, so d
 executors. :mod:`spotgrid.sources.services` has the fetchers for the live services.
 """
 
+import functools
 import math
 import uuid
 from collections.abc import Callable
@@ -18,7 +19,7 @@ from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import with_valid_range
 from spotgrid.operators.points import newest_prices
 from spotgrid.sinks.batch_table import BatchTable
-from spotgrid.sinks.files import MarkerFolder, Versions
+from spotgrid.sinks.files import Versions, name_text_files
 from spotgrid.sources.sdmx import decode_rates, validate_payloads
 from spotgrid.workspace import materialize, small_frame
 
@@ -30,7 +31,11 @@ PriceFetcher = Callable[[DataFrame], DataFrame]
 RateFetcher = Callable[[DataFrame], DataFrame]
 
 ZONE_MONTH = ["zone", "month_start"]
-ZONE_MONTHS_PER_WAVE = 100_000
+# A few minutes of work for a live service.
+ZONE_MONTHS_PER_WAVE = 1000
+# A smaller download is still cut into so many waves, as long as each gets more than a handful.
+_MIN_WAVES = 4
+_HANDFUL = 6
 
 
 def wanted_zone_months(orders: DataFrame) -> DataFrame:
@@ -54,18 +59,33 @@ def spanned_rate_years(rates: DataFrame) -> DataFrame:
 
 
 def archive_fetcher(points: DataFrame, market: Market = OSLO) -> PriceFetcher:
-    """A fetcher that answers from points downloaded earlier, with the newest price per instant."""
+    """A fetcher that answers from points downloaded earlier, with the newest price per instant.
 
-    def fetch(zone_months: DataFrame) -> DataFrame:
+    The answers are worked out once, when the first one is needed, and serve all waves.
+    """
+
+    @functools.cache
+    def answers() -> DataFrame:
         newest = newest_prices(points.where(is_finite("price")))
-        dated = newest.withColumn("month_start", delivery_period("ts", "month", market))
-        found = dated.join(zone_months, ZONE_MONTH, "left_semi")
+        return materialize(newest.withColumn("month_start", delivery_period("ts", "month", market)))
+
+    def fetch(zone_months: DataFrame) -> DataFrame:
+        found = answers().join(zone_months, ZONE_MONTH, "left_semi")
         replies = found.unionByName(zone_months, allowMissingColumns=True)
         return replies.withColumn("status", F.lit(200))
 
     return fetch
 
 
+def raise_if_failed(report: DataFrame) -> None:
+    """Raise a ``ConnectionError`` that names the first downloads of a report that failed."""
+    failed = report.where("outcome = 'failed'").drop("outcome")
+    if count := failed.count():
+        first = (row.asDict() for row in failed.orderBy(*failed.columns).take(3))
+        named = [{name: str(row[name]) for name in row if row[name]} for row in first]
+        raise ConnectionError(f"{count} downloads failed, among them {named}")
+
+
 class PriceDownloads:
     """A landing folder for price downloads by zone and month.
 
@@ -80,7 +100,7 @@ class PriceDownloads:
     )
     FINISHED_SCHEMA = (
         "zone string, month_start date, outcome string, points bigint, first_ts timestamp, "
-        "last_ts timestamp, min_price double, max_price double, landed_on date"
+        "last_ts timestamp, min_price double, max_price double, landed_on date, wave string"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -91,26 +111,28 @@ class PriceDownloads:
         self.finished = BatchTable(spark, f"{folder}/finished", self.FINISHED_SCHEMA)
 
     def download(
-        self, wanted: DataFrame, fetcher: PriceFetcher, wave_size: int | None = ZONE_MONTHS_PER_WAVE
+        self, wanted: DataFrame, fetcher: PriceFetcher, wave_size: int = ZONE_MONTHS_PER_WAVE
     ) -> DataFrame:
         """Fetch the unfinished ones of some distinct zone-months, and report on all of them.
 
-        They are fetched in waves of about ``wave_size``, or all in one, and a stop loses at most
-        the wave under way. A zone-month whose download fails is reported as ``failed`` and tried
-        again next time, and so is one that was not yet over when it was fetched.
+        They are fetched in several waves of at most about ``wave_size``, and a stop loses only the
+        wave under way. A zone-month is unfinished until it has been answered after its last day.
+        If its latest download failed it is reported as ``failed``, whatever was landed before.
         """
         self._record_landed()
-        settled = self.finished.read().where("landed_on > last_day(month_start)")
+        is_settled = F.expr("landed_on > last_day(month_start)")
+        settled = self.finished.read().where(is_settled)
         pending = materialize(wanted.join(settled, ZONE_MONTH, "left_anti"))
-        count = pending.count()
-        waves = math.ceil(count / wave_size) if wave_size else min(count, 1)
+        count, run = pending.count(), uuid.uuid4().hex
+        waves = max(math.ceil(count / wave_size), min(math.ceil(count / _HANDFUL), _MIN_WAVES))
         for wave in range(waves):
             share = pending.where(F.pmod(F.xxhash64(*ZONE_MONTH), waves) == wave)
             replies = fetcher(share).withColumn("landed_on", utc_date(F.current_timestamp()))
-            self.replies.append(replies, f"wave-{uuid.uuid4().hex}")
+            self.replies.append(replies, f"{run}-{wave}")
             self._record_landed()
-        report = wanted.join(self.finished.read(), ZONE_MONTH, "left")
-        return report.fillna({"outcome": "failed", "points": 0}).drop("landed_on")
+        current = self.finished.read().where(is_settled | F.col("wave").startswith(run))
+        report = wanted.join(current.drop("landed_on", "wave"), ZONE_MONTH, "left")
+        return report.fillna({"outcome": "failed", "points": 0})
 
     def points(self) -> DataFrame:
         """The landed prices in the form of the ``price_points`` table."""
@@ -130,23 +152,33 @@ class PriceDownloads:
                 F.max("price").alias("max_price"),
                 F.max("landed_on").alias("landed_on"),
             )
-            self.finished.upsert(summaries, wave, ZONE_MONTH)
+            self.finished.upsert(summaries.withColumn("wave", F.lit(wave)), wave, ZONE_MONTH)
 
 
 class RateDownloads:
-    """A landing folder with the rate service's JSON reply for each year in a file of its own."""
+    """A landing folder with the rate service's JSON reply for each year in a file of its own.
+
+    A file's path holds its year and the day on which it was landed, so copies keep both.
+
+    Attributes:
+        rejected: Every reply that was not accepted, with the ``reason``.
+    """
 
     PAYLOAD_SCHEMA = "fetch_year int, landed_on date, status int, body string"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._downloads = Versions(spark, folder)
+        self.rejected = BatchTable(
+            spark, f"{folder}/rejected", f"{self.PAYLOAD_SCHEMA}, reason string"
+        )
 
-    def download(self, wanted: DataFrame, fetcher: RateFetcher) -> None:
-        """Fetch those of some distinct ``fetch_year`` rows that have not been landed.
+    def download(self, wanted: DataFrame, fetcher: RateFetcher) -> DataFrame:
+        """Fetch those of some distinct ``fetch_year`` rows that have not been landed, and report.
 
-        Only accepted replies are landed, so a failed year is asked for again next time, and so is
-        one that was not yet over when it was fetched.
+        Each wanted year gets the ``status`` of its latest download, any ``reason`` for rejecting
+        it, and an ``outcome``: ``ok``, ``no_data`` for a 404, or ``failed``. A year is asked for
+        again until a reply has been accepted after its end.
         """
         settled = self.payloads().where("year(landed_on) > fetch_year").select("fetch_year")
         ranges = wanted.join(settled, "fetch_year", "left_anti").selectExpr(
@@ -154,25 +186,29 @@ class RateDownloads:
             "make_date(fetch_year, 1, 1) AS start_date",
             "make_date(fetch_year, 12, 31) AS end_date",
         )
-        accepted = validate_payloads(fetcher(ranges)).where("accepted")
+        replies = fetcher(ranges).withColumn("landed_on", utc_date(F.current_timestamp()))
+        replies = materialize(validate_payloads(replies))
+        self.rejected.append(replies.where("NOT accepted"), uuid.uuid4().hex)
+        accepted = replies.where("accepted").select("fetch_year", "landed_on", "body")
         with self._downloads.new() as folder:
-            accepted.select("fetch_year", "body").write.partitionBy("fetch_year").text(folder)
+            accepted.write.partitionBy("fetch_year", "landed_on").text(folder)
+            name_text_files(self._spark, folder, "json")
+        earlier = settled.selectExpr("fetch_year", "200", "string(NULL)", "true")
+        latest = replies.select("fetch_year", "status", "reason", "accepted").union(earlier)
+        outcome = "CASE WHEN accepted THEN 'ok' WHEN status = 404 THEN 'no_data' ELSE 'failed' END"
+        report = wanted.join(latest, "fetch_year", "left")
+        return report.selectExpr("fetch_year", f"{outcome} AS outcome", "status", "reason")
 
     def payloads(self) -> DataFrame:
         """The newest reply of every landed year."""
-        newest = {
-            name: f"{folder}/{name}"
-            for folder in self._downloads.folders()
-            for name in MarkerFolder(self._spark, folder).names()
-            if name.startswith("fetch_year=")
-        }
-        if not newest:
+        folders = self._downloads.newest_partitions("fetch_year")
+        if not folders:
             return small_frame(self._spark, self.PAYLOAD_SCHEMA, [])
-        year = F.regexp_extract("_metadata.file_path", r"/fetch_year=(\d+)/[^/]*$", 1)
-        files = self._spark.read.schema("body string").text(list(newest.values()), wholetext=True)
-        return files.select(
-            year.cast("int").alias("fetch_year"),
-            utc_date("_metadata.file_modification_time").alias("landed_on"),
+        place = r"/fetch_year=(\d+)/landed_on=([^/]+)/[^/]*$"
+        reader = self._spark.read.schema("body string")
+        return reader.text(folders, wholetext=True, recursiveFileLookup=True).select(
+            F.regexp_extract("_metadata.file_path", place, 1).cast("int").alias("fetch_year"),
+            F.regexp_extract("_metadata.file_path", place, 2).cast("date").alias("landed_on"),
             F.lit(200).alias("status"),
             "body",
         )

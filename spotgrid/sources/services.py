@@ -1,7 +1,7 @@
 """Fetchers for the live services: day-ahead prices as XML, and EUR/NOK rates as SDMX-JSON.
 
-Spark builds the addresses and decodes the replies. Python only performs the GET requests, in a
-*transport* that can be replaced, for instance by one that goes through a gateway or a cache.
+Spark builds the addresses, and the executors perform the GET requests in a *transport* that can be
+replaced, for instance by one that goes through a gateway or replays recorded replies.
 """
 
 import http.client
@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spotgrid import schemas
 from spotgrid.functions.clock import DAY_SECONDS, HOUR_SECONDS, local_midnight, utc_date
 from spotgrid.functions.dates import delivery_period
-from spotgrid.functions.numbers import parse_decimal
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.tuning import compute_once
+from spotgrid.sources.documents import ACKNOWLEDGEMENT, PUBLICATION, document_points, parse_replies
 from spotgrid.sources.downloads import ZONE_MONTH, PriceFetcher, RateFetcher
 from spotgrid.workspace import small_frame
 
@@ -58,18 +58,7 @@ AREA_CODES = {
     "SE_4": "10Y1001A1001A47J",
 }
 
-# The parts of an IEC 62325 price document (type A44) that carry the prices.
-PRICE_DOCUMENT_SCHEMA = """
-    TimeSeries array<struct<
-        `classificationSequence_AttributeInstanceComponent.position`: int,
-        Period: array<struct<
-            timeInterval: struct<start: string>,
-            resolution: string,
-            Point: array<struct<position: int, `price.amount`: string>>
-        >>
-    >>,
-    Reason struct<text: string>
-"""
+# What the price service says when it refuses a request for want of prices.
 NO_DATA_REASON = "No matching data"
 
 RETRIED_STATUSES = (None, 429, 500, 502, 503, 504)
@@ -152,7 +141,7 @@ def rate_fetcher(transport: Transport, endpoint: str = RATE_ENDPOINT) -> RateFet
 
 def standard_area_codes(spark: SparkSession) -> DataFrame:
     """``(zone, area_code)`` for the standard zones."""
-    return small_frame(spark, "zone string, area_code string", AREA_CODES.items())
+    return small_frame(spark, schemas.ZONE_AREAS, AREA_CODES.items())
 
 
 def price_fetcher(
@@ -183,6 +172,24 @@ def price_fetcher(
     return fetch
 
 
+def recorded_price_transport(replies: DataFrame, market: Market = OSLO) -> Transport:
+    """A transport that repeats the last recorded reply for each area and month, if there is one."""
+
+    def answer(rows: DataFrame) -> DataFrame:
+        area, start = (
+            F.try_parse_url("url", F.lit("QUERY"), F.lit(name))
+            for name in ("in_Domain", "periodStart")
+        )
+        month = _period_stamp(local_midnight("month_start", market)).alias("period_start")
+        last = F.max_by(F.struct("status", "body"), F.struct("fetched_at", "reply_id"))
+        recorded = replies.groupBy("area_code", month).agg(last.alias("reply"))
+        asked = rows.withColumns({"area_code": area, "period_start": start})
+        answered = asked.join(recorded.hint("merge"), ["area_code", "period_start"], "left")
+        return answered.select(*rows.columns, "reply.*")
+
+    return answer
+
+
 def _period_stamp(ts: Column) -> Column:
     """A whole UTC hour as ``yyyyMMddHHmm``."""
     hour = (F.pmod(F.unix_seconds(ts), DAY_SECONDS) / HOUR_SECONDS).cast("int")
@@ -195,32 +202,22 @@ def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
     A zone with several auctions numbers its series, and the coupled one comes first. Where an
     instant is given at several resolutions, the finest counts.
     """
-    sequence = "classificationSequence_AttributeInstanceComponent.position"
-    coupled = F.filter("document.TimeSeries", lambda s: F.coalesce(s[sequence], F.lit(1)) == 1)
-    periods = F.flatten(F.array_compact(coupled["Period"]))
     # Only the service's own document says "no data"; a bare 404 may just be a mistyped address.
-    sent = F.col("status")
+    sent, root = F.col("status"), F.col("document.root")
+    says_no_data = (sent < 500) & F.col("document.notice").contains(NO_DATA_REASON)
     status = (
-        F.when((sent == 200) & F.isnotnull("document.TimeSeries"), 200)
-        .when((sent < 500) & F.col("document.Reason.text").contains(NO_DATA_REASON), 404)
+        F.when((root == PUBLICATION) & (sent == 200), 200)
+        .when((root == ACKNOWLEDGEMENT) & (sent.isin(200, 404) | says_no_data), 404)
         .when(~sent.isin(200, 404), sent)
     )
-    minutes = F.regexp_extract("period.resolution", r"^PT(\d+)M$", 1).try_cast("long")
-    start = F.try_to_timestamp("period.timeInterval.start", F.lit("yyyy-MM-dd'T'HH:mmX"))
-    elapsed = (F.col("point.position") - 1) * F.col("minutes") * 60
-    ts = F.timestamp_seconds(F.unix_seconds("start") + elapsed)
     in_month = delivery_period("ts", "month", market) == F.col("month_start")
     # A download that is repeated after a lost executor may answer differently, so no reply is ever
     # divided between tasks. This also spreads the parsing beyond the few tasks that download.
+    parsed = parse_replies(replies.repartition(*ZONE_MONTH)).withColumn("status", status)
     return (
-        replies.repartition(*ZONE_MONTH)
-        .transform(compute_once, document=F.from_xml("body", PRICE_DOCUMENT_SCHEMA))
-        .select(*ZONE_MONTH, status.alias("status"), F.explode_outer(periods).alias("period"))
-        .withColumns({"start": start, "minutes": minutes})
-        .withColumn("point", F.explode_outer("period.Point"))
-        .withColumns({"ts": ts, "price": parse_decimal(F.col("point")["price.amount"])})
-        .withColumn("ts", F.when(in_month & F.isnotnull("price"), F.col("ts")))
+        document_points(parsed, *ZONE_MONTH, "status")
+        .withColumn("ts", F.when(in_month & (F.coalesce("auction", F.lit(1)) == 1), F.col("ts")))
         .groupBy(*ZONE_MONTH, "status", "ts")
-        .agg(F.min_by(F.when(F.isnotnull("ts"), F.col("price")), "minutes").alias("price"))
+        .agg(F.min_by(F.when(F.isnotnull("ts"), F.col("price")), "step_minutes").alias("price"))
         .withColumn("fetched_at", F.current_timestamp())
     )

@@ -61,3 +61,26 @@ def reply(dates: list, observations: dict | list) -> str:
         "structure": {"dimensions": {"observation": [{"values": values}]}},
     }
     return json.dumps({"data": data})
+
+
+def price_series(start: str, resolution: str, prices: dict, sequence: int | None = None) -> str:
+    """A time series in EUR/MWh with one period of a day, and its prices by position."""
+    tag = "classificationSequence_AttributeInstanceComponent.position"
+    numbered = f"<{tag}>{sequence}</{tag}>" if sequence else ""
+    end = f"{datetime.fromisoformat(start) + DAY:%Y-%m-%dT%H:%MZ}"
+    points = "".join(
+        f"<Point><position>{position}</position><price.amount>{price}</price.amount></Point>"
+        for position, price in prices.items()
+    )
+    return f"""<TimeSeries><in_Domain.mRID>AREA</in_Domain.mRID>{numbered}
+        <currency_Unit.name>EUR</currency_Unit.name>
+        <price_Measure_Unit.name>MWH</price_Measure_Unit.name>
+        <Period><timeInterval><start>{start}</start><end>{end}</end></timeInterval>
+        <resolution>{resolution}</resolution>{points}</Period></TimeSeries>"""
+
+
+def price_document(content: str, root: str = "Publication_MarketDocument") -> str:
+    return (
+        '<?xml version="1.0" encoding="utf-8"?>\n'
+        f'<{root} xmlns="urn:example:prices"><type>A44</type>{content}</{root}>'
+    )

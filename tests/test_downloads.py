@@ -1,15 +1,20 @@
 """Downloads, with made-up replies and a made-up token; nothing here touches the network."""
 
 import io
+import os
 import urllib.error
 
 import pytest
 from pyspark.sql import functions as F
 
 from spotgrid import api, schemas
+from spotgrid.plans import loading
+from spotgrid.sinks.files import read_table
 from spotgrid.sources import downloads, services
+from spotgrid.sources.documents import ACKNOWLEDGEMENT
 from spotgrid.workspace import small_frame
-from tests.building import at, day, points_frame, reply, rows
+from tests.building import at, day, points_frame, price_document, price_series, reply, rows
+from tests.comparison import assert_same_rows, expected
 
 JANUARY = day("2024-01-01")
 ENDPOINT = "https://prices.invalid/api"
@@ -32,26 +37,7 @@ def answering(status, body, asked=None):
     return transport
 
 
-def series(start, resolution, prices, sequence=None):
-    tag = "classificationSequence_AttributeInstanceComponent.position"
-    numbered = f"<{tag}>{sequence}</{tag}>" if sequence else ""
-    points = "".join(
-        f"<Point><position>{position}</position><price.amount>{price}</price.amount></Point>"
-        for position, price in prices.items()
-    )
-    return f"""<TimeSeries><mRID>1</mRID>{numbered}<Period>
-        <timeInterval><start>{start}</start><end>{start}</end></timeInterval>
-        <resolution>{resolution}</resolution>{points}</Period></TimeSeries>"""
-
-
-def document(content):
-    return (
-        '<?xml version="1.0" encoding="utf-8"?>\n'
-        f'<MarketDocument xmlns="urn:example:prices"><type>A44</type>{content}</MarketDocument>'
-    )
-
-
-NO_DATA = document("<Reason><text>No matching data found</text></Reason>")
+NO_DATA = price_document("<Reason><text>No matching data found</text></Reason>", ACKNOWLEDGEMENT)
 
 
 def test_a_restart_fetches_only_unfinished_zone_months(spark, tmp_path):
@@ -76,11 +62,34 @@ def test_a_restart_fetches_only_unfinished_zone_months(spark, tmp_path):
     assert landing.points().dtypes == small_frame(spark, schemas.PRICE_POINTS, []).dtypes
 
 
+def test_the_download_job_resumes_with_its_own_settings(spark, small_data, tmp_path, monkeypatch):
+    archive_fetcher, waves = downloads.archive_fetcher, []
+
+    def stopping_once(points):
+        archive = archive_fetcher(points)
+
+        def fetcher(share):
+            waves.append(set(rows(share)))
+            if len(waves) == 3:
+                raise ConnectionAbortedError
+            return archive(share)
+
+        return fetcher
+
+    monkeypatch.setattr(downloads, "archive_fetcher", stopping_once)
+    with pytest.raises(ConnectionAbortedError):
+        loading.price_download(spark, small_data, str(tmp_path))
+    report = loading.price_download(spark, small_data, str(tmp_path))
+    assert_same_rows(report, expected(small_data, "price_download"))
+    unfinished = set(rows(report, "zone", "month_start")) - waves[0] - waves[1]
+    assert waves[0] and set().union(*waves[3:]) == unfinished
+
+
 def test_price_documents_are_decoded_into_the_month_asked_for(spark, tmp_path):
-    body = document(
-        series("2023-12-31T22:00Z", "PT60M", {1: 999, 2: 999, 4: -3.5})
-        + series("2023-12-31T23:00Z", "PT15M", {1: 10, 2: "n/a"}, sequence=1)
-        + series("2023-12-31T23:00Z", "PT15M", {3: 999}, sequence=2)
+    body = price_document(
+        price_series("2023-12-31T22:00Z", "PT60M", {1: 999, 2: 999, 4: -3.5})
+        + price_series("2023-12-31T23:00Z", "PT15M", {1: 10, 2: "n/a"}, sequence=1)
+        + price_series("2023-12-31T23:00Z", "PT15M", {3: 999}, sequence=2)
     )
     landing, asked = downloads.PriceDownloads(spark, str(tmp_path)), []
     fetcher = services.price_fetcher(answering(200, body, asked), ENDPOINT)
@@ -119,6 +128,32 @@ def test_a_month_that_is_not_over_is_fetched_again(spark, tmp_path):
     assert report.count() == 2
 
 
+def test_a_failed_refresh_of_an_open_month_is_reported(spark, tmp_path):
+    wanted = small_frame(spark, "zone string, month_start date", [("FI", day("2999-01-01"))])
+    body = price_document(price_series("2999-01-05T00:00Z", "PT60M", {1: 10}))
+    landing, reports = downloads.PriceDownloads(spark, str(tmp_path)), []
+    for status in (200, 401):
+        fetcher = services.price_fetcher(answering(status, body), ENDPOINT)
+        reports += rows(landing.download(wanted, fetcher), "outcome", "points")
+    assert reports == [("ok", 1), ("failed", 0)]
+    assert landing.points().count() == 1
+
+
+def test_recorded_replies_answer_with_their_last_attempt(spark, tmp_path):
+    body = price_document(price_series("2024-01-05T00:00Z", "PT60M", {1: 10}))
+    attempts = [("FI", 503), ("FI", 200), ("NL", 200), ("NL", 429)]
+    recorded = [
+        (number, services.AREA_CODES[zone], JANUARY, status, at("2024-02-01"), body)
+        for number, (zone, status) in enumerate(attempts)
+    ]
+    replies = small_frame(spark, schemas.PRICE_REPLIES, recorded)
+    transport = services.recorded_price_transport(replies)
+    report = downloads.PriceDownloads(spark, str(tmp_path)).download(
+        zone_months(spark, ["AT", "FI", "NL"]), services.price_fetcher(transport, ENDPOINT)
+    )
+    assert rows(report, "zone", "outcome") == [("AT", "failed"), ("FI", "ok"), ("NL", "failed")]
+
+
 def test_a_rate_year_is_fetched_until_it_has_been_landed_in_full(spark, tmp_path):
     wanted = small_frame(spark, "fetch_year int", [(2023,), (2999,)])
     landing = downloads.RateDownloads(spark, str(tmp_path))
@@ -131,12 +166,16 @@ def test_a_rate_year_is_fetched_until_it_has_been_landed_in_full(spark, tmp_path
 
     assert download(503, 9.0) == (["2023-12-31", "2999-12-31"], [])
     assert download(200, 11.0) == (["2023-12-31", "2999-12-31"], [(2023, 11.0), (2999, 11.0)])
+    landed = list(tmp_path.glob("*/fetch_year=*/*/*.json"))
+    for file in landed:
+        os.utime(file, (0, 0))
+    assert len(landed) == 2
     assert download(200, 12.0) == (["2999-12-31"], [(2023, 11.0), (2999, 12.0)])
 
 
 def test_a_request_is_answered_from_the_services(spark, tmp_path):
     orders = api.order_prices(spark, "no1", "2024-01-10", "2024-01-11", "60min", True)
-    body = document(series("2024-01-09T23:00Z", "PT60M", {1: 100, 24: 50}))
+    body = price_document(price_series("2024-01-09T23:00Z", "PT60M", {1: 100, 24: 50}))
     rate_fetcher = services.rate_fetcher(answering(200, reply(["2024-01-09"], [12.0])))
 
     def download(status):
@@ -148,6 +187,35 @@ def test_a_request_is_answered_from_the_services(spark, tmp_path):
     assert rows(download(200), "price", "unit") == [(0.6, "NOK/kWh")] + [(1.2, "NOK/kWh")] * 23
 
 
+def rates_until_2023(later_status: int) -> downloads.RateFetcher:
+    status = F.when(F.col("fetch_year") <= 2023, 200).otherwise(later_status)
+    body = F.lit(reply(["2023-12-29"], [10.0]))
+    return lambda ranges: ranges.withColumns({"status": status, "body": body})
+
+
+def test_a_failed_rate_year_never_gives_prices_at_an_old_rate(spark, tmp_path, caplog):
+    orders = api.order_prices(spark, "no1", "2023-12-29", "2024-01-02", "60min", True)
+    body = price_document(price_series("2023-12-28T23:00Z", "PT60M", {1: 100}))
+    price_fetcher = services.price_fetcher(answering(200, body), ENDPOINT)
+    with pytest.raises(ConnectionError, match="'fetch_year': '2024', 'status': '503'"):
+        api.download_prices(orders, str(tmp_path), price_fetcher, rates_until_2023(503))
+    prices = api.download_prices(orders, str(tmp_path), price_fetcher, rates_until_2023(404))
+    assert set(rows(prices, "price", "unit")) == {(1.0, "NOK/kWh")}
+    assert "2024-01-01 (from 2023-12-29)" in caplog.text
+    rejected = downloads.RateDownloads(spark, str(tmp_path / "rate_downloads")).rejected.read()
+    assert rows(rejected, "status", "reason") == [(404, "bad_status"), (503, "bad_status")]
+
+
+def test_the_rate_job_reports_every_year_and_fails_with_one(spark, small_data, tmp_path):
+    with pytest.raises(ConnectionError, match="1 downloads failed"):
+        loading.download_rate_history(spark, small_data, rates_until_2023(500), str(tmp_path))
+    assert rows(read_table(spark, str(tmp_path / "rate_download_report"))) == [
+        (2022, "ok", 200, None),
+        (2023, "ok", 200, None),
+        (2024, "failed", 500, "bad_status"),
+    ]
+
+
 def test_the_transport_retries_and_hides_the_token(monkeypatch):
     monkeypatch.setenv("PRICE_TOKEN", TOKEN)
     busy = urllib.error.HTTPError(ENDPOINT, 429, "slow down", None, None)

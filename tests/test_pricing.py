@@ -140,9 +140,16 @@ def order_days(spark, zones):
 
 
 def test_zone_days_are_broadcast_only_while_they_are_few(spark, points):
-    days = order_days(spark, ["NO_1"])
+    wanted = [("NO_1", day("2024-12-12")), ("NO_2", day("2024-12-13"))]
+    days = small_frame(spark, "zone string, delivery_date date", wanted)
     assert rows(WantedDays(days).prune(points), "price") == [(-10,), (100,), (140,)]
-    assert WantedDays(days, max_broadcast=0).prune(points).count() == 6
+    assert WantedDays(days, max_broadcast=0).prune(points).count() == 7
+
+
+def test_an_outlying_request_does_not_widen_the_scan(spark, points):
+    wanted = [("NO_1", day("2019-01-01")), ("NO_1", day("2025-01-01"))]
+    days = small_frame(spark, "zone string, delivery_date date", wanted)
+    assert WantedDays(days, max_broadcast=0).prune(points).isEmpty()
 
 
 def test_a_much_wanted_zone_day_is_shared_out_over_tasks(spark):
@@ -159,20 +166,52 @@ def test_rates_start_from_a_recent_seed_and_never_expire(spark, kept_rates):
         (n, None, day(f"2024-{start}"), day(f"2024-{end}"), None, True, FETCHED)
         for n, (start, end) in enumerate(ranges)
     ]
-    seeds = rates.call_seeds(small_frame(spark, schemas.PRICE_CALLS, calls), kept_rates)
+    calls = small_frame(spark, schemas.PRICE_CALLS, calls)
+    calendar = rates.RateCalendar.for_ranges(kept_rates, calls)
+    seeds = rates.call_seeds(calls, calendar)
     assert rows(seeds, "call_id", "seed_date", "probes", "unit") == [
         (0, day("2024-12-12"), 1, "NOK/kWh"),
         (1, day("2024-12-13"), 1, "NOK/kWh"),
         (2, day("2024-03-27"), 3, "NOK/kWh"),
         (3, None, 4, "EUR/MWh"),
     ]
-    daily = rates.daily_rates(seeds, kept_rates)
+    daily = rates.daily_rates(seeds, calendar)
     in_order = [rate for *_, rate in rows(daily, "call_id", "rate_date", "rate")]
     assert in_order == [11.5, 11.75] + [11.75, 11.75, 12.0, 12.0] + [11.6, 11.6, 11.7]
     ages = rows(rates.carried_days(daily), "call_id", "age_days")
     assert ages == [(1, 1), (1, 1), (1, 2), (2, 4), (2, 5)]
 
 
+def test_rates_with_far_dates_do_not_enlarge_the_broadcast(spark, points, monkeypatch):
+    broadcast = []
+    monkeypatch.setattr(F, "broadcast", lambda frame: broadcast.append(frame.count()) or frame)
+    far = rates_frame(spark, RATES | {"1900-01-01": 1.0, "9999-12-31": 99.0})
+    prices = spotgrid.get_prices(points, far, "NO1", "2024-12-12", "2024-12-13", "60min", True)
+    assert by_zone(prices)["NO_1"][0] == 110 * 11.5 / 1000
+    assert broadcast and max(broadcast) <= 3
+
+
+@pytest.mark.parametrize(
+    ("start", "end", "logged"),
+    [
+        ("2024-12-12", "2024-12-13", []),
+        (
+            "2024-12-01",
+            "2024-12-13",
+            ["No exchange rate to start from on 2024-12-01: giving EUR/MWh"],
+        ),
+        (
+            "2024-12-13",
+            "2024-12-14",
+            ["Days that take an earlier exchange rate: 2024-12-14 (from 2024-12-13)"],
+        ),
+    ],
+)
+def test_a_single_request_warns_of_fallbacks(points, kept_rates, caplog, start, end, logged):
+    spotgrid.get_prices(points, kept_rates, "NO1", start, end, convert_to_nok=True)
+    assert caplog.messages == logged
+
+
 def test_a_single_day_has_a_rate_series(kept_rates):
     sunday = day("2024-12-15")
     series = spotgrid.get_rates(kept_rates, sunday, sunday)

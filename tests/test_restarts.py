@@ -2,14 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from spotgrid import Tables, plans, schemas
-from spotgrid.plans import extraction
+from spotgrid.plans import extraction, streams
 from spotgrid.sinks.files import MarkerFolder, Versions, read_table
+from spotgrid.sinks.price_store import PriceStore
 from spotgrid.streaming.fetches import FetchReceiptsJob, OutageJob
-from spotgrid.streaming.prices import LastDayBoardJob
+from spotgrid.streaming.job import StreamJob
 from spotgrid.streaming.replay import replay
 from spotgrid.workspace import small_frame
 from tests.building import at, day, points_frame, rows
@@ -68,6 +71,8 @@ def test_an_extraction_resumes_without_redoing_finished_outputs(
     assert_same_rows(prices, expected(awkward_data, "price_extract"))
     rejects = read_table(spark, str(tmp_path / "rejects"))
     assert_same_rows(rejects, expected(awkward_data, "request_rejects"))
+    warnings = read_table(spark, str(tmp_path / "request_warnings"))
+    assert_same_rows(warnings, expected(awkward_data, "request_warnings"))
     assert read_table(spark, str(tmp_path / "payload_quarantine")).count() > 0
     requests = Tables(spark, awkward_data).read("requests")
     exported = requests.where("save_csv").join(rejects, "request_id", "left_anti")
@@ -76,15 +81,65 @@ def test_an_extraction_resumes_without_redoing_finished_outputs(
     assert folders == [f"request_id={number}" for (number,) in rows(exported, "request_id")]
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, small_data, tmp_path):
-    tables, folder = Tables(spark, str(tmp_path / "data")), tmp_path / "job"
-    Tables(spark, small_data).read("price_points").repartition(6).write.parquet(
-        tables.path("price_points")
-    )
-    job = LastDayBoardJob(spark, str(folder))
-    job.catch_up(replay(tables, "price_points", str(folder)))
-    assert len(job.board.batches()) == 3 and not (folder / "replay").exists()
-    assert_same_rows(job.board.read(), expected(small_data, "stream_last_day_board"))
+class GrowingPoints:
+    """A data folder that has half of the points in some files, until the rest lands in one more."""
+
+    def __init__(self, source: str, folder: Path, files: int) -> None:
+        points = pq.read_table(Path(source, "price_points.parquet"))
+        self.folder, self.table = str(folder), folder / "price_points.parquet"
+        self.table.mkdir(parents=True)
+        self._rest = points[1::2]
+        for number in range(files):
+            pq.write_table(points[::2][number::files], self.table / f"{number}.parquet")
+
+    def grow(self) -> None:
+        pq.write_table(self._rest, self.table / "the rest.parquet")
+
+    def grow_in_place(self) -> None:
+        file = self.table / "0.parquet"
+        pq.write_table(pa.concat_tables([pq.read_table(file), self._rest]), file)
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_resumed_stream_takes_the_files_that_landed_since(spark, small_data, tmp_path, files):
+    data, output = GrowingPoints(small_data, tmp_path / "data", files), tmp_path / "job"
+    streams.stream_hourly_prices(spark, data.folder, str(output))
+    assert len(list(output.glob("hourly_prices/commits/[0-9]*"))) > 1
+    data.grow()
+    resumed = streams.stream_hourly_prices(spark, data.folder, str(output))
+    assert_same_rows(resumed, expected(small_data, "stream_hourly_prices"))
+
+
+@pytest.mark.parametrize("growth", [GrowingPoints.grow, GrowingPoints.grow_in_place])
+def test_a_replay_delivers_every_row_once(spark, small_data, tmp_path, growth):
+    class Counting(StreamJob):
+        def process(self, points, batch):
+            delivered.append(points.count())
+
+    data, output, delivered = GrowingPoints(small_data, tmp_path / "data", 1), str(tmp_path), []
+    for run in range(3):
+        if run == 1:
+            growth(data)
+        Counting(output).catch_up(replay(Tables(spark, data.folder), "price_points", output))
+    assert sum(delivered) == Tables(spark, small_data).read("price_points").count()
+    assert len(delivered) == 6
+
+
+@pytest.mark.parametrize(
+    ("name", "store"), [("price_upsert", "price_store"), ("hourly_refresh", "current_prices")]
+)
+def test_a_store_job_takes_grown_input_once(spark, awkward_data, tmp_path, name, store):
+    data, output = GrowingPoints(awkward_data, tmp_path / "data", 1), tmp_path / "job"
+    job = plans.jobs()[name]
+    job(spark, data.folder, str(output))
+    data.grow()
+    assert_same_rows(job(spark, data.folder, str(output)), expected(awkward_data, name))
+    fresh = PriceStore(spark, str(tmp_path / "fresh"))
+    fresh.load(Tables(spark, awkward_data).read("price_points"))
+    assert rows(PriceStore(spark, str(output / store)).table.read()) == rows(fresh.table.read())
+    written = set(output.rglob("*"))
+    assert_same_rows(job(spark, data.folder, str(output)), expected(awkward_data, name))
+    assert set(output.rglob("*")) == written
 
 
 def log(spark, *entries):
