@@ -70,7 +70,7 @@ def embedding_classes(
     placed = staged(points.select("node", "copies", "point.*", cells.alias("cells")))
     found = staged(
         _tiles(placed, cell_size)
-        .groupBy("cell", "low_block", "high_block")
+        .groupBy("tile")
         .applyInArrow(join_tile, "node long, root long, links long")
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -155,12 +155,13 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
         F.ceil(F.count_if(~F.col("resident")) / block_size).alias("guests"),
     )
     block = "if(resident, pmod(hash(node), homes), homes + pmod(hash(node), guests))"
+    # Named by one struct, the tiles of a cell do not stay in the task that joined it.
+    tile = "struct(cell, least(block, other) AS low, greatest(block, other) AS high)"
     return (
         join_skewed(members, blocks.where("homes > 0"), "cell")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, homes + if(resident, guests, 0) - 1))"))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select("cell", "low_block", "high_block", "block", "node", "copies", "vector")
+        .selectExpr(f"{tile} AS tile", "block", "node", "copies", "vector")
     )
 
 
@@ -170,14 +171,13 @@ def _linked_points(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     vectors = _rescaled(_matrix(tile["vector"]))
     norms = np.linalg.norm(vectors, axis=1)
-    left = np.flatnonzero(pc.equal(tile["block"], tile["low_block"]))
-    right = np.flatnonzero(pc.equal(tile["block"], tile["high_block"]))
-    within_block = tile["low_block"][0] == tile["high_block"][0]
+    low, high = tile["tile"][0]["low"], tile["tile"][0]["high"]
+    left, right = (np.flatnonzero(pc.equal(tile["block"], block)) for block in (low, high))
     others = vectors[right].T
     links, stars = np.zeros(len(tile), np.int64), NO_LINKS
     for rows in np.split(left, range(_ROWS_AT_ONCE, len(left), _ROWS_AT_ONCE)):
         linked = vectors[rows] @ others / np.outer(norms[rows], norms[right]) >= min_cosine
-        if within_block:
+        if low == high:
             linked &= rows[:, None] < right
         row_numbers, column_numbers = np.nonzero(linked)
         ends = np.stack((rows[row_numbers], right[column_numbers]))

@@ -102,13 +102,12 @@ def close_fingerprints(
     members = fingerprints.select("node", F.explode(_segments(bounds)).alias("segment"))
     blocks_needed = F.ceil(F.count("*") / block_size).cast("int")
     segments = staged(members.groupBy("segment").agg(blocks_needed.alias("blocks")))
-    blocks = (
+    # Grouped by one struct, the blocks of a segment do not stay in the task that joined it.
+    blocks = staged(
         members.join(segments, "segment")
-        .groupBy("segment", F.pmod(F.hash("node"), "blocks").alias("block"))
+        .groupBy(F.expr("struct(segment, pmod(hash(node), blocks) AS block) AS name"))
         .agg(F.collect_list("node").alias("nodes"))
-        .select(F.struct("segment", "block").alias("name"), "nodes")
     )
-    blocks = staged(blocks)
     meetings = (
         _block_pairs(segments)
         .join(blocks.toDF("left", "left_nodes"), "left")
@@ -144,8 +143,8 @@ def _segments(bounds: list[int]) -> Column:
     segments = []
     for place, (low, high) in enumerate(pairwise(bounds)):
         bits = F.shiftrightunsigned(F.shiftleft("node", _BITS - high), _BITS - high + low)
-        width = F.lit(high - low)
-        segments.append(F.struct(F.lit(place).alias("place"), width.alias("width"), bits.alias("bits")))
+        width = F.lit(high - low).alias("width")
+        segments.append(F.struct(F.lit(place).alias("place"), width, bits.alias("bits")))
     return F.array(*segments)
 
 
@@ -184,7 +183,9 @@ def _block_pairs(segments: DataFrame) -> DataFrame:
     )
 
 
-def _verified_links(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified_links(
+    max_distance: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, left_sizes = flattened(batch["left_nodes"])
         right, right_sizes = flattened(batch["right_nodes"])

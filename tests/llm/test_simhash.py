@@ -41,7 +41,8 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, small_data):
     classes = smallest_reachable(prints, links)
     assert links
     assert rows(queries.simhash_dedup(spark, small_data)) == [
-        (number, f"{prints[number]:016x}", first, number == first) for number, first in classes.items()
+        (number, f"{prints[number]:016x}", first, number == first)
+        for number, first in classes.items()
     ]
 
 
