@@ -9,11 +9,12 @@ from typing import NamedTuple
 # Elements by the part that they play in a page.
 _RAW_TEXT = "script style title textarea iframe noscript noframes noembed".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_OPEN = _VOID | {"html", "head", "body"}
 _UNSEEN = set("template svg canvas object audio video select option datalist button".split())
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre caption figcaption summary address".split())
 _INSETS = set("ul ol dl table thead tbody tfoot tr td th blockquote figure details hgroup".split())
-_FURNITURE = set("nav menu header footer aside form dialog search".split())
-_LAYOUT = set("div section article main center fieldset".split()) | _FURNITURE
+_FURNITURE = set("nav menu footer aside form dialog search".split())
+_LAYOUT = set("div section article main header center fieldset".split()) | _FURNITURE
 _BLOCKS = _PARAGRAPHS | _INSETS | _LAYOUT | {"hr"}
 _SCOPES = _BLOCKS | _UNSEEN
 # The open elements that a start tag closes, besides the paragraph that every block closes.
@@ -32,6 +33,8 @@ _FURNITURE_WORDS = set(
     complementary related share sharing social newsletter subscribe cookie cookies consent notice
     alert popup modal dialog comment comments replies""".split()
 )
+# Words that tell an article's own header from that of the page.
+_ARTICLE_WORDS = {"article", "entry", "post", "story", "content"}
 
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -40,6 +43,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that describe an element's state or topic, like `has-sidebar`, and not what it is.
 _QUALIFIER = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
@@ -58,6 +62,7 @@ class Node:
     children: list[int] | None
     is_furniture: bool = False
     is_article: bool = False
+    in_article: bool = False
     leaves: dict[str, int] = field(default_factory=dict)
 
 
@@ -76,7 +81,6 @@ class _Open(NamedTuple):
     node: int
     leaf: int | None
     unseen: bool
-    in_article: bool
 
 
 class Outline:
@@ -89,10 +93,10 @@ class Outline:
     def __init__(self, html: str) -> None:
         self.nodes = [Node(-1, "body", [])]
         self.blocks: list[Block] = []
-        self._open = [_Open("", 0, None, False, False)]
+        self._open = [_Open("", 0, None, False)]
         self._depths = Counter()
         self._pending, self._linked = [], 0
-        self._landmarks = []
+        self._landmarks = set()
         parts = iter(_MARKUP.split(html.removeprefix("\ufeff")))
         self._text(next(parts))
         for _, is_end, tag, attributes, text in zip(parts, parts, parts, parts, parts):
@@ -103,7 +107,7 @@ class Outline:
             if text:
                 self._text(text)
         self._end_block()
-        self._acquit_wrappers()
+        self._review_furniture()
 
     def _text(self, text: str) -> None:
         if not self._open[-1].unseen:
@@ -120,26 +124,35 @@ class Outline:
                 self._end(closed, past_blocks=False)
         elif tag == "a":
             self._end(tag)
-        if tag in _VOID or tag in ("html", "head", "body") or tag in _UNSEEN and attributes[-1:] == "/":
-            self._text(" " if tag == "br" else "")
-            return
-        _, node, leaf, unseen, in_article = self._open[-1]
-        names, is_furniture, is_hidden = _traits(attributes) if attributes else ("", False, False)
-        is_furniture |= tag in _FURNITURE and not (tag == "header" and in_article)
+        elif tag == "br":
+            self._text(" ")
+        if tag not in _NEVER_OPEN and not (tag in _UNSEEN and attributes.endswith("/")):
+            self._open.append(self._element(tag, attributes))
+            self._depths[tag] += 1
+
+    def _element(self, tag: str, attributes: str) -> _Open:
+        """Open an element. Lists and tables are layout, unless they stand among paragraphs."""
+        _, node, leaf, unseen = self._open[-1]
+        parent = self.nodes[node]
+        names, words, is_hidden = _traits(attributes)
+        is_furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
+        if tag == "header" or "header" in words:
+            is_furniture |= not parent.in_article and words.isdisjoint(_ARTICLE_WORDS)
         if unseen or is_hidden or tag in _UNSEEN:
-            unseen = True
-        elif tag not in _BLOCKS:
-            unseen = is_furniture and not (self._depths["pre"] or self._depths["code"])
-        elif is_furniture or tag in _LAYOUT:
-            node, leaf = self._add(Node(node, tag + names, [], is_furniture, tag == "article")), None
-        elif leaf is None and (tag in _PARAGRAPHS or self.nodes[node].leaves or self.nodes[node].is_article):
+            return _Open(tag, node, leaf, True)
+        if tag not in _BLOCKS:
+            in_code = self._depths["pre"] or self._depths["code"]
+            return _Open(tag, node, leaf, is_furniture and not in_code)
+        is_text = leaf or tag in _PARAGRAPHS or parent.leaves or parent.is_article
+        if is_furniture or tag in _LAYOUT or not is_text:
+            in_article = parent.in_article or tag in ("article", "main")
+            element = Node(node, tag + names, [], is_furniture, tag == "article", in_article)
+            node, leaf = self._add(element), None
+        elif not leaf:
             leaf = self._leaf(node, names)
-        elif leaf is None:
-            node = self._add(Node(node, tag + names, []))
         if tag in ("main", "h1"):
-            self._landmarks.append(node)
-        self._open.append(_Open(tag, node, leaf, unseen, in_article or tag in ("article", "main")))
-        self._depths[tag] += 1
+            self._landmarks.add(leaf or node)
+        return _Open(tag, node, leaf, False)
 
     def _end(self, tag: str, past_blocks: bool = True) -> None:
         """Close the innermost such element, but an inline one never across the edge of a block."""
@@ -157,8 +170,8 @@ class Outline:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
-            _, node, leaf, *_ = self._open[-1]
-            self.blocks.append(Block(leaf or self._leaf(node, ""), text, min(self._linked, len(text))))
+            leaf = self._open[-1].leaf or self._leaf(self._open[-1].node, "")
+            self.blocks.append(Block(leaf, text, min(self._linked, len(text))))
         self._pending, self._linked = [], 0
 
     def _add(self, node: Node) -> int:
@@ -166,35 +179,46 @@ class Outline:
         self.nodes.append(node)
         return len(self.nodes) - 1
 
-    def _leaf(self, parent: int, style: str) -> int:
-        leaves = self.nodes[parent].leaves
-        if style not in leaves:
-            is_article = self.nodes[parent].is_article and not style
-            leaves[style] = self._add(Node(parent, style, None, is_article=is_article))
-        return leaves[style]
-
-    def _acquit_wrappers(self) -> None:
-        """What holds the heading or main element and most of the text wraps the page, whatever its name."""
+    def _leaf(self, number: int, style: str) -> int:
+        parent = self.nodes[number]
+        if style not in parent.leaves:
+            is_article = parent.is_article and not style
+            leaf = Node(number, style, None, False, is_article, parent.in_article)
+            parent.leaves[style] = self._add(leaf)
+        return parent.leaves[style]
+
+    def _review_furniture(self) -> None:
+        """Correct what the names say by where most of the text lies.
+
+        An element that holds it together with the heading or the main element wraps the page,
+        whatever it is called. If articles hold it, all text outside them but the heading is
+        furniture.
+        """
         sizes = [0] * len(self.nodes)
         for leaf, text, linked in self.blocks:
             sizes[leaf] += len(text) - linked
-        holds_landmark, total = set(self._landmarks), sum(sizes)
+        total, landmarks = sum(sizes), self._landmarks
+        article_lead = [size if node.in_article else -size for node, size in zip(self.nodes, sizes)]
         for number in range(len(self.nodes) - 1, 0, -1):
             node = self.nodes[number]
             sizes[node.parent] += sizes[number]
-            if number in holds_landmark:
-                holds_landmark.add(node.parent)
-                if 2 * sizes[number] > total and not node.style.startswith(("header", "nav")):
-                    node.is_furniture = False
-
-
-def _traits(attributes: str) -> tuple[str, bool, bool]:
-    """An element's classes and id without their numbers, if they name furniture, and if it is hidden."""
+            if number in landmarks:
+                landmarks.add(node.parent)
+                node.is_furniture &= 2 * sizes[number] <= total or node.style.startswith("header")
+            if not node.is_furniture:
+                article_lead[node.parent] += article_lead[number]
+        if article_lead[0] > 0:
+            for leaf in {block.leaf for block in self.blocks} - landmarks:
+                self.nodes[leaf].is_furniture = not self.nodes[leaf].in_article
+
+
+def _traits(attributes: str) -> tuple[str, set[str], bool]:
+    """An element's classes, id and role without numbers, their words, and whether it is hidden."""
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        return "", set(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "").lower()))
-    names = [name for key in ("class", "id", "role") for name in values.get(key, "").split()]
-    if not names:
-        return "", False, is_hidden
-    style = "".join(sorted({re.sub("[0-9]+", "", f".{name}") for name in names if not _QUALIFIER.match(name)}))
-    words = (word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", style))
-    return style, not _FURNITURE_WORDS.isdisjoint(words), is_hidden
+    names = (name for key in ("class", "id", "role") for name in values.get(key, "").split())
+    names = {re.sub("[0-9]+", "", f".{name}") for name in names if not _QUALIFIER.match(name)}
+    style = "".join(sorted(names))
+    return style, {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", style)}, is_hidden

@@ -37,14 +37,16 @@ def unlabelled_page(number: int, article: list[str]) -> str:
     [
         ("a <b>b</b>c<br>d\n&nbsp; e<p>&lt;p&gt; &amp;amp; &#x1F600;", ["a bc d e", "<p> &amp; 😀"]),
         ('<title>t</title><SCRIPT>a="</p>"</script ><!-- <p>c --><style>p{}</style>x', ["x"]),
-        ("<p title='a>b' x=\"c>d\">1 < 2 <3<p>open<div>next</div></span>tail", ["1 < 2 <3", "open", "next", "tail"]),
+        ("<p title='a>b' x=\"c>d\">1 < 2 <3", ["1 < 2 <3"]),
+        ("<p>one<p>open<div>next</div></span>tail", ["one", "open", "next", "tail"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", list("abcde")),
-        ('<p hidden>a<p>b<i style="display: none">c</i><svg/>d<button><div>e</button>f', ["bd", "f"]),
+        ('<p hidden>a<p>b<i style="display: none">c</i><svg/>d', ["bd"]),
+        ("<p>d<button><div>e</button>f", ["d", "f"]),
         ("<b><p>one</b> block</p><script>never closed <p>x", ["one block"]),
-        (f"&#{'9' * 5000};<a href='cut", ["�"]),
+        (f"&#{'9' * 5000};<a href='cut", ["\ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_blocks_of_awkward_markup(html, blocks):
     assert [block.text for block in Outline(html).blocks] == blocks
@@ -68,7 +70,9 @@ def test_entropy_alone_removes_a_template_and_only_on_its_own_site(spark):
     assert found == [*enumerate(map("\n\n".join, articles)), (20, prose(2, 300))]
 
 
-@pytest.mark.parametrize(("styles", "presentation", "is_removed"), [(1, 0.0, True), (9, 0.8, False)])
+@pytest.mark.parametrize(
+    ("styles", "presentation", "is_removed"), [(1, 0.0, True), (9, 0.8, False)]
+)
 def test_varied_presentation_saves_a_branch(styles, presentation, is_removed):
     def node(parent: int, content: float | None = None, size: float = 0.0) -> dict:
         own = {"parent": parent, "content": content, "size": size, "declared": None}
@@ -80,10 +84,12 @@ def test_varied_presentation_saves_a_branch(styles, presentation, is_removed):
 
 def test_odd_pages(spark):
     labelled = (
-        '<form><div class="page has-sidebar"><header><p>Site</header><div id="cookieBar">Agree?</div>'
-        "<article><header><h1>Title</h1></header><p>The whole story, <span class=ad>buy</span>told at "
-        'length.</article><aside>More</aside><section class="comments"><article>First!</article></section>'
-        "</div></form><form>Search</form>"
+        '<form><div class="page has-sidebar"><header><p>Site</header>'
+        '<div id="cookieBar">Agree?</div>'
+        "<article><header><h1>Title</h1></header><p>The whole story, <span class=ad>buy</span>"
+        "told at length.</article><aside>More</aside>"
+        '<section class="comments"><article>First!</article></section>'
+        "<div>Stray</div></div></form><form>Search</form>"
     )
     long_text = [prose(number, 10) for number in range(10_000)]
     cases = [
