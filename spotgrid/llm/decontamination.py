@@ -1,9 +1,9 @@
 """Find the documents that hold an item of a benchmark, verbatim or lightly edited.
 
-A window the size of each item slides over every text, and gets the SimHash of its words. Multi-index
-hashing (Norouzi, Punjani and Fleet, 2012) finds every item fingerprint within a Hamming radius of
-it: of four 16-bit blocks, one differs in at most a quarter of the radius. The candidates are then
-verified by their exact weighted Jaccard similarity on word shingles.
+A window the size of each item slides over every text, and gets the SimHash of its words.
+Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every item fingerprint within a Hamming
+radius of it: of four 16-bit blocks, one differs in at most a quarter of the radius. The candidates
+are then verified by their exact weighted Jaccard similarity on word shingles.
 
 Items of nearly the same length share a window size, so that the work grows with the logarithm of
 the lengths and not with their number. An item that is a little longer than its window is indexed at
@@ -43,8 +43,8 @@ class LeakSearch:
 
     A stretch of text leaks an item of its length if their weighted Jaccard similarity, on shingles
     of ``shingle_words``, is at least ``similarity``. A shingle that ``n`` different items have
-    weighs ``1 / (1 + ln n)``, so the template of a benchmark counts for less than its questions. One
-    that the item lacks weighs as much as the item's heaviest.
+    weighs ``1 / (1 + ln n)``, so the template of a benchmark counts for less than its questions.
+    One that the item lacks weighs as much as the item's heaviest.
 
     Every window within ``radius`` bits of an item's is verified, which includes all verbatim
     copies. An item is at most ``size_step`` times as long as its window; at 1 each has its own.
@@ -89,7 +89,8 @@ def benchmark_leaks(
     leak = F.struct("item_id", "start", "end", "similarity")
     found = _leaks(texts, benchmark, search, block_words)
     by_document = found.groupBy("key").agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    return join_skewed(texts.select(row_key(texts).alias("key")), by_document, "key", "left").select(
+    keys = texts.select(row_key(texts).alias("key"))
+    return join_skewed(keys, by_document, "key", "left").select(
         F.col("key.id").alias(id_column), F.coalesce("leaks", F.array()).alias("leaks")
     )
 
@@ -158,7 +159,8 @@ class HammingIndex:
             for piece in pieces(counts, _PAIRS_AT_ONCE):
                 asking = np.repeat(hits[piece], counts[piece])
                 found = entries[ranges(starts[piece], counts[piece])]
-                close = np.bitwise_count(queries[asking] ^ self._fingerprints[found]) <= self._radius
+                distances = np.bitwise_count(queries[asking] ^ self._fingerprints[found])
+                close = distances <= self._radius
                 yield asking[close], found[close]
 
     @staticmethod
@@ -166,7 +168,9 @@ class HammingIndex:
         return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
-def _leaks(texts: DataFrame, benchmark: DataFrame, search: LeakSearch, block_words: int) -> DataFrame:
+def _leaks(
+    texts: DataFrame, benchmark: DataFrame, search: LeakSearch, block_words: int
+) -> DataFrame:
     items = staged(_weighted_items(benchmark, search))
     words = items.agg(F.sum(F.array_size("words"))).first()[0] or 0
     block_count = max(math.ceil(words / block_words), 1)
@@ -187,8 +191,12 @@ def _weighted_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
             words = split_words(batch["text"], letters_and_digits)
             counts = np.maximum(words.sizes - search.shingle_words + 1, 0)
             own = shingles(words.hashes, search.shingle_words)[ranges(words.offsets[:-1], counts)]
-            lists = listed(words.hashes.view(np.int64), words.sizes), listed(own.view(np.int64), counts)
-            yield pa.record_batch([batch["id"], *lists], ["item_id", "words", "shingles"]).filter(counts > 0)
+            columns = {
+                "item_id": batch["id"],
+                "words": listed(words.hashes.view(np.int64), words.sizes),
+                "shingles": listed(own.view(np.int64), counts),
+            }
+            yield pa.record_batch(columns).filter(counts > 0)
 
     items = id_and_text(benchmark, "item_id", "text").mapInArrow(
         hashed, "item_id long, words array<long>, shingles array<long>"
@@ -263,7 +271,9 @@ class _Items:
         return weight(own & other) / weight(own | other)
 
 
-def _scan(block: Broadcast, search: LeakSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    block: Broadcast, search: LeakSearch, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     if not len(block.value):
         return
     items = _Items(block.value, search)

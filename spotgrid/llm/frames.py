@@ -8,12 +8,15 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.workspace import output_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The limit on broadcasts counts rows of about this size.
+_NARROW_ROW_BYTES = 32
 
 
-def written(frame: DataFrame, folder: str) -> DataFrame:
+def written(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write a frame as a new Parquet table, and return it as read back.
 
     Spark is told to drop the shuffle files of the write once it has finished. They would otherwise
@@ -23,7 +26,7 @@ def written(frame: DataFrame, folder: str) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.parquet(folder)
+        frame.write.parquet(folder, partitionBy=partition_by)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -45,6 +48,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
+    """Have a table broadcast if its measured size allows that, and shuffled if not.
+
+    ``row_bytes`` is the size of a row's values of varying length.
+    """
+    narrow_rows = F.sum(1 + F.coalesce(row_bytes, F.lit(0)) / _NARROW_ROW_BYTES)
+    return broadcast_if_few(table, table.agg(narrow_rows).first()[0] or 0)
+
+
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just the two columns, as ``id`` and ``text``."""
     return docs.select(
@@ -71,6 +83,11 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shard_count(spark: SparkSession, records: float, per_shard: int) -> int:
     """How many groups keep each within ``per_shard`` records and the cluster's tasks busy."""
-    return max(math.ceil(records / per_shard), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(math.ceil(records / per_shard), shuffle_partitions(spark))

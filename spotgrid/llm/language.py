@@ -85,8 +85,9 @@ def learn_languages(
         F.col(language_column).cast("string").alias("language"),
         F.col(text_column).cast("string").alias("text"),
     ).dropna()
+    by_task = partial(_task_profiles, dimensions)
     sums = (
-        labelled.mapInArrow(partial(_task_profiles, dimensions), "language string, sums array<long>")
+        labelled.mapInArrow(by_task, "language string, sums array<long>")
         .select("language", F.posexplode("sums").alias("dimension", "value"))
         .groupBy("language", "dimension")
         .agg(F.sum("value").alias("value"))

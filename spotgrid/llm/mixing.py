@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.llm.arrays import changes
-from spotgrid.llm.frames import staged, unused_name
+from spotgrid.llm.frames import shuffle_partitions, staged, unused_name
 from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.workspace import small_frame
 
@@ -38,8 +38,10 @@ def repetition_rates(
     without any text is shared among the others. Without weights, each source weighs its size to the
     power of ``1 / temperature``. Null is a source like any other, and a null text is empty.
     """
-    if temperature <= 0 or not all(0 <= x < math.inf for x in [budget or 0, *(weights or {}).values()]):
-        raise ValueError("The temperature must be positive; weights and budget finite, not negative")
+    if temperature <= 0:
+        raise ValueError("The temperature must be positive")
+    if not all(0 <= amount < math.inf for amount in [budget or 0, *(weights or {}).values()]):
+        raise ValueError("The budget and the weights must be finite and not negative")
     size = F.coalesce(F.sum(F.length(text_column)), F.lit(0)).alias("size")
     sizes = docs.groupBy(F.col(source_column).cast("string").alias("source")).agg(size)
     if weights is None:
@@ -52,7 +54,7 @@ def repetition_rates(
     total_size, total_weight = sizes.agg(F.sum("size"), F.sum("weight")).first()
     weight = F.col("weight") / (total_weight or 1.0)
     rate = F.try_divide(weight * F.lit(total_size if budget is None else budget), "size")
-    return sizes.select("source", "size", weight.alias("weight"), F.nvl(rate, F.lit(0.0)).alias("rate"))
+    return sizes.withColumns({"weight": weight, "rate": F.coalesce(rate, F.lit(0.0))})
 
 
 def mix_sources(
@@ -67,14 +69,15 @@ def mix_sources(
 
     ``rates`` has a ``source`` and a ``rate``, like :func:`repetition_rates`; other sources are left
     out. Two columns are added, or replaced if ``docs`` has them: ``copy`` numbers the copies of a
-    row from zero, and ``shuffle_key`` is what the result is sorted by. The draw depends on the seed,
-    id and text alone, either of which may be null; a repeated row gets the same count each time.
+    row from zero, and ``shuffle_key`` is what the result is sorted by. The draw depends on the
+    seed, id and text alone, either of which may be null; a repeated row gets the same count each
+    time.
     """
     source, rate, draw, count, first = (
         unused_name(docs, name) for name in ("of_source", "rate", "draw", "count", "first")
     )
     sources, largest_rate = rates.agg(F.count("*"), F.max("rate")).first()
-    rates = rates.where("rate > 0").select("source", F.col("rate").cast("double")).toDF(source, rate)
+    rates = rates.where("rate > 0").selectExpr("string(source)", "double(rate)").toDF(source, rate)
     same_source = F.col(source_column).cast("string").eqNullSafe(F.col(source))
     counted = (
         docs.join(broadcast_if_few(rates, sources), same_source)
@@ -85,7 +88,7 @@ def mix_sources(
     firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK)))
     runs = counted.withColumn(first, F.explode(firsts))
     if (largest_rate or 0) > _COPIES_PER_TASK:
-        runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), draw, first)
+        runs = runs.repartition(shuffle_partitions(docs.sparkSession), draw, first)
     copies = F.sequence(first, F.least(last, F.col(first) + _COPIES_PER_TASK - 1))
     return (
         runs.withColumn("copy", F.explode(copies))

@@ -33,8 +33,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one holds."""
-    docs = remove_repeated_passages(read_input(spark, data_dir, "documents").select("doc_id", "text"))
-    return docs.selectExpr(
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).selectExpr(
         "doc_id",
         "text",
         "size(removed) > 0 AS has_repeats",

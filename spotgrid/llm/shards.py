@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.types import ArrayType, StructType
 
 from spotgrid.llm.arrays import listed
 
@@ -34,6 +35,14 @@ def packed(records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": numbers.astype(np.int32), **arrays})
 
 
+def packed_schema(record: str) -> StructType:
+    """The schema of the rows that :func:`packed` makes of records with the given one."""
+    schema = StructType().add("shard", "integer")
+    for column in StructType.fromDDL(record):
+        schema.add(column.name, ArrayType(column.dataType))
+    return schema
+
+
 def unpacked(rows: pa.Table) -> pa.Table:
     """The records of rows that :func:`packed` made."""
     return pa.table({name: pc.list_flatten(rows[name]) for name in rows.column_names[1:]})

@@ -28,16 +28,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spotgrid.llm.arrays import strings, text_slices
-from spotgrid.llm.frames import staged
+from spotgrid.llm.frames import broadcast_if_small, staged
 from spotgrid.llm.outline import Outline
 from spotgrid.llm.url_rules import url_host
-from spotgrid.operators.tuning import broadcast_if_few, join_skewed
+from spotgrid.operators.tuning import join_skewed
 
 # How much an element with a single style leans on its children; with more styles, on its own.
 _ATTENUATION = 0.9
 
 _NODE = {"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "declared": pa.float64()}
-_FEATURE = {"node": pa.int64(), "feature": pa.int64(), "chars": pa.int32(), "linked": pa.int32(), "is_first": pa.bool_()}
+_FEATURE = {
+    "node": pa.int64(),
+    "feature": pa.int64(),
+    "chars": pa.int32(),
+    "linked": pa.int32(),
+    "is_first": pa.bool_(),
+}
 _SKELETON = pa.struct(
     {
         "site": pa.int64(),
@@ -59,16 +65,16 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
     Null or empty html gives an empty text. A page without a host is a site of its own. Ids play no
     part, and a repeated row is one more page of its site.
     """
-    host = F.nullif(url_host(F.col("url")), F.lit(""))
-    site = F.xxhash64(F.coalesce(host, F.col("html").cast("string")))
-    pages = pages.select("page_id", "url", site.alias("site"), F.col("html").cast("string").alias("text"))
-    skeletons = staged(pages.select("site", "text").mapInArrow(_skeletons, from_arrow_schema(_SKELETON)))
+    html = F.col("html").cast("string")
+    site = F.xxhash64(F.coalesce(F.nullif(url_host(F.col("url")), F.lit("")), html))
+    pages = pages.select("page_id", "url", site.alias("site"), html.alias("text"))
+    skeletons = pages.select("site", "text").mapInArrow(_skeletons, from_arrow_schema(_SKELETON))
+    skeletons = staged(skeletons)
     noise = staged(_noise_by_layout(skeletons, style_tree(skeletons), threshold))
-    size = noise.agg(F.sum(1 + F.array_size("noise") / 8)).first()[0] or 0
-    names = pages.select("page_id", "url").schema.toDDL()
-    blocks = pages.mapInArrow(_blocks, f"{names}, layout long, blocks array<struct<leaf: int, text: string>>")
+    columns = f"{pages.select('page_id', 'url').schema.toDDL()}, layout long"
+    blocks = pages.mapInArrow(_blocks, f"{columns}, blocks array<struct<leaf: int, text: string>>")
     kept = F.filter("blocks", lambda block: ~F.get("noise", block["leaf"]))
-    return blocks.join(broadcast_if_few(noise, size), "layout").select(
+    return blocks.join(broadcast_if_small(noise, F.array_size("noise")), "layout").select(
         "page_id", "url", F.array_join(kept["text"], "\n\n").alias("text")
     )
 
@@ -79,6 +85,7 @@ def style_tree(skeletons: DataFrame) -> DataFrame:
     Each ``node`` has its number of ``styles`` and its ``presentation`` importance. A leaf also has
     its ``content`` importance and its mean ``size`` in characters.
     """
+    entropy = "1 - coalesce(try_divide(sum(pages * ln(pages)) / sum(pages), ln(sum(pages))), 0)"
     nodes = (
         skeletons.select(F.inline("nodes"))
         .groupBy("node", "style")
@@ -87,7 +94,7 @@ def style_tree(skeletons: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("styles"),
             F.sum("pages").alias("node_pages"),
-            F.expr("1 - coalesce(try_divide(sum(pages * ln(pages)) / sum(pages), ln(sum(pages))), 0)").alias("presentation"),
+            F.expr(entropy).alias("presentation"),
         )
     )
     return nodes.join(_leaves(skeletons), "node", "left").selectExpr(
@@ -96,7 +103,7 @@ def style_tree(skeletons: DataFrame) -> DataFrame:
 
 
 def _leaves(skeletons: DataFrame) -> DataFrame:
-    """Content importance. A block on ``n`` of a site's ``m`` pages has the entropy ``ln n / ln m``."""
+    """Content importance. A block on ``n`` of ``m`` pages has the entropy ``ln n / ln m``."""
     features = skeletons.select("site", F.inline("features"))
     spread = features.where("is_first").groupBy("feature").agg(F.count("*").alias("pages"))
     distinct = features.groupBy("site", "node", "feature", "chars").agg(
@@ -118,16 +125,17 @@ def _leaves(skeletons: DataFrame) -> DataFrame:
         .join(leaves.groupBy("site").agg(F.min("log_pages").alias("least")), "site")
     )
     variety = "if(most - least > 1e-9, (most - log_pages) / (most - least), 1)"
-    return join_skewed(leaves, sites, "site").selectExpr("node", f"{variety} * unlinked AS content", "all_chars")
+    content = F.expr(f"{variety} * unlinked").alias("content")
+    return join_skewed(leaves, sites, "site").select("node", content, "all_chars")
 
 
 def _noise_by_layout(skeletons: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
     """``(layout, noise)``, which says for each node of the layout whether it is removed."""
     layouts = skeletons.select("layout", "nodes").dropDuplicates(["layout"])
-    places = layouts.select("layout", F.posexplode("nodes").alias("place", "own")).select("layout", "place", "own.*")
+    places = layouts.select("layout", F.posexplode("nodes").alias("place", "own"))
     node = F.struct("place", "parent", "declared", "styles", "presentation", "content", "size")
     return (
-        join_skewed(places, tree, "node")
+        join_skewed(places.select("layout", "place", "own.*"), tree, "node")
         .groupBy("layout")
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         .select("layout", _pruned(F.col("nodes"), threshold).alias("noise"))
@@ -137,7 +145,8 @@ def _noise_by_layout(skeletons: DataFrame, tree: DataFrame, threshold: float) ->
 def _pruned(nodes: Column, threshold: float) -> Column:
     @F.arrow_udf("array<boolean>")
     def pruned(layouts: pa.Array) -> pa.Array:
-        return pa.array([noisy_nodes(one.as_py(), threshold) for one in layouts], pa.list_(pa.bool_()))
+        verdicts = [noisy_nodes(layout.as_py(), threshold) for layout in layouts]
+        return pa.array(verdicts, pa.list_(pa.bool_()))
 
     return pruned(nodes)
 
@@ -158,8 +167,9 @@ def noisy_nodes(nodes: list[dict], threshold: float) -> list[bool]:
             continue
         if node["content"] is not None:
             importance[number], sizes[number] = node["declared"] or node["content"], node["size"]
-            if importance[number] >= threshold and importance[number] * sizes[number] >= main_weight:
-                main_leaf, main_weight = number, importance[number] * sizes[number]
+            weight = importance[number] * sizes[number]
+            if importance[number] >= threshold and weight >= main_weight:
+                main_leaf, main_weight = number, weight
         elif sizes[number]:
             leaning = _ATTENUATION ** node["styles"]
             of_children = weighted[number] / sizes[number]
@@ -204,8 +214,9 @@ def _skeletons(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             layout, nodes = _merged_nodes(outline, site)
             features, seen = [], set()
             for leaf, text, linked in outline.blocks:
-                features.append((nodes[leaf][0], _hash(text, site), len(text), linked, text not in seen))
-                seen.add(text)
+                feature = _hash(text, site)
+                features.append((nodes[leaf][0], feature, len(text), linked, feature not in seen))
+                seen.add(feature)
             skeletons.append((site, layout, nodes, features))
         yield pa.RecordBatch.from_struct_array(pa.array(skeletons, _SKELETON))
 

@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm.frames import staged
-from spotgrid.operators.tuning import broadcast_if_few, compute_once, join_skewed
+from spotgrid.llm.frames import broadcast_if_small, staged
+from spotgrid.operators.tuning import compute_once, join_skewed
 from spotgrid.workspace import small_frame
 
 ALLOW, BLOCK = "allow", "block"
@@ -23,8 +23,6 @@ _TOKEN = "[A-Za-z0-9]+"
 _WHOLE_TOKEN = "(?<![A-Za-z0-9*])[A-Za-z0-9]++(?=[^*])"
 # Every URL has this token. It files the rules that have no other, such as `*casino*`.
 _ANY_TOKEN = ""
-# A filed rule takes about as much room as this many of the narrow rows that broadcasts are sized by.
-_BYTES_PER_NARROW_ROW = 32
 
 
 def url_host(url: Column) -> Column:
@@ -65,9 +63,9 @@ def judge_urls(
     tokens = F.array_union(_tokens("address", _TOKEN), F.array(F.lit(_ANY_TOKEN)))
     url_tokens = located.select("address", F.explode(tokens).alias("token"))
     index = staged(index_rules(rules, url_tokens))
-    size = index.agg(F.sum(F.octet_length(F.concat(*index.columns)))).first()[0] or 0
+    index = broadcast_if_small(index, F.octet_length(F.concat(*index.columns)))
     winners = (
-        url_tokens.join(broadcast_if_few(index, size // _BYTES_PER_NARROW_ROW), "token")
+        url_tokens.join(index, "token")
         .where(F.regexp_like("address", F.col("pattern")))
         .groupBy("address")
         .agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("winner"))
@@ -82,7 +80,7 @@ def judge_urls(
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """``(token, rule, verdict, pattern)``: each rule under its token that is rarest among the URLs."""
+    """``(token, rule, verdict, pattern)``: each rule under its token that the fewest URLs have."""
     unknown = F.raise_error(F.concat(F.lit("Unknown verdict: "), "verdict"))
     verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown)
     host = _lower_ascii(F.substring_index("rule", "/", 1))

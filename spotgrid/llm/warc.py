@@ -9,10 +9,9 @@ Records in one piece are decoded where they are read, so only segments are shuff
 import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spotgrid.llm.arrays import record_batches, rows_of
-from spotgrid.llm.frames import staged
+from spotgrid.llm.frames import broadcast_if_small, staged
 from spotgrid.llm.warc_format import (
     FormatError,
     http_response,
@@ -30,7 +29,8 @@ from spotgrid.llm.warc_format import (
     read_response,
     record_bytes,
 )
-from spotgrid.operators.tuning import broadcast_if_few, join_skewed
+from spotgrid.operators.tuning import join_skewed
+from spotgrid.sinks.files import name_text_files
 
 # A gzip member of less than 16 MiB ends in a zero byte. That byte serves as the line separator of
 # Spark's text writer, whose commit protocol keeps failed and repeated tasks out of the archives.
@@ -38,8 +38,6 @@ _MEMBER_END = b"\0"
 _MAX_SEGMENT_BYTES = 8 << 20
 _UNKNOWN_URL = "about:invalid"
 _PAGE_ID_FIELD = "X-Page-ID"
-# A digest, id and URL take about as much room as this many of the rows that broadcasts are sized by.
-_ORIGINAL_WIDTH = 8
 
 _RECORD = pa.schema(
     {
@@ -64,7 +62,7 @@ _SEGMENT = pa.schema(
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """The most bytes of a file, a segment and an HTTP chunk, and the fewest of a revisited payload."""
+    """The most bytes of a file, a segment and an HTTP chunk, and the fewest worth a revisit."""
 
     file_bytes: int = 256 << 20
     segment_bytes: int = 16 << 10
@@ -103,7 +101,7 @@ def write_warc(
         .where("copies > 1")
         .drop("copies")
     )
-    originals = broadcast_if_few(originals, _ORIGINAL_WIDTH * originals.count())
+    originals = broadcast_if_small(originals, F.octet_length("original.url"))
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +116,7 @@ def write_warc(
         .write.option("maxRecordsPerFile", math.ceil(layout.file_bytes / layout.segment_bytes))
         .text(folder, compression="none", lineSep=_MEMBER_END.decode())
     )
-    _name_as_archives(pages.sparkSession, folder)
+    name_text_files(pages.sparkSession, folder, "warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -134,15 +132,12 @@ def read_warc(spark: SparkSession, path: str | list[str]) -> DataFrame:
     ``bad_chunking``. A file that is ``cut_off``, or has a ``bad_record`` or ``bad_compression``,
     gives its records up to there and a row with that error. A task holds a file as it is stored.
     """
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-    archives = archives.select("path", "content")
-
-    def mapped(frame: DataFrame, step, schema: pa.Schema) -> DataFrame:
-        return frame.mapInArrow(partial(_flat_map, step, schema), from_arrow_schema(schema))
-
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
+    archives = reader.load(path).select("path", "content")
     segments = F.collect_list(F.struct("archive", "fields", "block")).alias("segments")
-    by_origin = mapped(archives, _segments, _SEGMENT).groupBy("origin").agg(segments)
-    records = mapped(archives, _unsegmented, _RECORD).union(mapped(by_origin, _reassembled, _RECORD))
+    by_origin = _flat_map(archives, _segments, _SEGMENT).groupBy("origin").agg(segments)
+    reassembled = _flat_map(by_origin, _reassembled, _RECORD)
+    records = _flat_map(archives, _unsegmented, _RECORD).union(reassembled)
     fields = F.col("fields")
     return records.withColumns(
         {
@@ -159,8 +154,8 @@ def with_originals(records: DataFrame, columns: Sequence[str] = ("payload",)) ->
     It is null for other records, and if the archives lack the original. ``records`` is read twice,
     so it is best reduced to what is needed and written first.
     """
-    responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("target"))
-    originals = responses.agg(F.max(F.struct(*columns)).alias("original"))
+    responses = records.where("record_type = 'response'").withColumn("target", F.col("record_id"))
+    originals = responses.groupBy("target").agg(F.max(F.struct(*columns)).alias("original"))
     # Records that refer to nothing are spread by their own id, and not gathered under null.
     asking = records.withColumn("target", F.expr("coalesce(refers_to, concat('-', record_id))"))
     return join_skewed(asking, originals, "target", "left").drop("target")
@@ -194,7 +189,7 @@ def _members(page: dict, date: str, layout: ArchiveLayout) -> Iterator[bytes]:
         }
         yield record_bytes(revisit | fields, b"")
         return
-    fields = {"WARC-Type": "response", **fields, "Content-Type": "application/http;msgtype=response"}
+    fields |= {"WARC-Type": "response", "Content-Type": "application/http;msgtype=response"}
     block = http_response(page["payload"], layout.chunk_bytes)
     starts = range(0, len(block), layout.segment_bytes)
     for number, start in enumerate(starts, 1):
@@ -209,17 +204,13 @@ def _members(page: dict, date: str, layout: ArchiveLayout) -> Iterator[bytes]:
         yield record_bytes(fields, block[start : start + layout.segment_bytes])
 
 
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in files.listStatus(path(folder)):
-        stem, _, extension = status.getPath().getName().rpartition(".")
-        if extension == "txt" and not files.rename(status.getPath(), path(folder, f"{stem}.warc.gz")):
-            raise OSError(f"Could not name {stem} in {folder} as an archive")
+def _flat_map(rows: DataFrame, step: Callable[..., Iterator[dict]], schema: pa.Schema) -> DataFrame:
+    """All that ``step`` yields when it is called with the columns of each row."""
 
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return record_batches((one for row in rows_of(batches) for one in step(**row)), schema)
 
-def _flat_map(step, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return record_batches((result for row in rows_of(batches) for result in step(**row)), schema)
+    return rows.mapInArrow(apply, from_arrow_schema(schema))
 
 
 def _origin(fields: dict[str, str]) -> str | None:
@@ -278,8 +269,12 @@ def _joined_blocks(segments: list[dict]) -> bytes:
 
 
 def _described(archive: str, fields: dict[str, str]) -> dict:
-    record_id, record_type = fields.get("warc-record-id"), fields.get("warc-type")
-    return {"archive": archive, "record_id": record_id, "record_type": record_type, "fields": fields}
+    return {
+        "archive": archive,
+        "record_id": fields.get("warc-record-id"),
+        "record_type": fields.get("warc-type"),
+        "fields": fields,
+    }
 
 
 def _decoded(fields: dict[str, str], block: bytes) -> dict:

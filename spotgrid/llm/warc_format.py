@@ -27,7 +27,7 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a plain or gzipped archive."""
+    """Each record of a plain or gzipped archive: its fields by lower-case name, and its block."""
     stream = io.BytesIO(archive)
     if archive.startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All words, texts and addresses in them are made up."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -40,6 +41,10 @@ def keeps_clashing_columns(row: dict) -> bool:
     return all(row[name] == f"my {name}" for name in CLASHING_NAMES)
 
 
+def ids_and_texts(docs: list[dict]) -> Counter:
+    return Counter((row["doc_id"], row["text"]) for row in docs)
+
+
 def smallest_reachable(nodes, links) -> dict:
     smallest = {node: node for node in nodes}
     changed = True

@@ -1,6 +1,7 @@
 """Benchmark leaks against plain searches, and the search's parts against their definitions."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from spotgrid.llm.decontamination import (
 from spotgrid.workspace import small_frame
 from tests.building import records, rows
 from tests.llm.corpora import (
+    ids_and_texts,
     keeps_clashing_columns,
     prose,
     texts_frame,
@@ -65,8 +67,8 @@ def test_the_query_finds_the_items_that_a_text_search_finds(spark, medium_data):
         found = rows(queries.read_input(spark, medium_data, table))
         return [(row[0], re.sub(r"[\W_]+", " ", f" {row[1].lower()} ")) for row in found]
 
-    items = normalised("benchmark")
-    wanted = [(doc, [n for n, item in items if item in text]) for doc, text in normalised("documents")]
+    items, docs = normalised("benchmark"), normalised("documents")
+    wanted = [(doc, [number for number, item in items if item in text]) for doc, text in docs]
     assert any(found for _, found in wanted)
     assert leaked_items(queries.decontamination(spark, medium_data)) == sorted(wanted, key=str)
 
@@ -75,7 +77,8 @@ def test_the_query_finds_the_items_that_a_text_search_finds(spark, medium_data):
 def test_hand_worked_leaks(spark, block_words):
     short, long = prose(1, 14), words(2, 300)
     template = prose(3, 40)
-    items = [(1, short), (1, short), (2, " ".join(long)), (3, "Yes"), (4, None), (None, prose(4, 9))]
+    items = [(1, short), (1, short), (2, " ".join(long)), (3, "Yes"), (4, None)]
+    items += [(None, prose(4, 9))]
     items += [(10 + number, f"{template} {prose(20 + number, 4)}") for number in range(8)]
     edited = " ".join([*long[:100], "changed", *long[101:]])
     docs = [
@@ -86,8 +89,9 @@ def test_hand_worked_leaks(spark, block_words):
         (5, f"{template} {prose(21, 4)}"),
         (6, prose(4, 9)),
     ]
-    found = benchmark_leaks(texts_frame(spark, docs), benchmark(spark, items), block_words=block_words)
-    leaks = {row["doc_id"]: [tuple(leak.values()) for leak in row["leaks"]] for row in records(found)}
+    tables = texts_frame(spark, docs), benchmark(spark, items)
+    found = records(benchmark_leaks(*tables, block_words=block_words))
+    leaks = {row["doc_id"]: [tuple(leak.values()) for leak in row["leaks"]] for row in found}
     start = len(prose(5, 50)) + 1
     assert leaks == {
         1: [(1, 8, 8 + len(short) + 13, 1.0)],
@@ -108,11 +112,11 @@ def test_odd_rows(spark):
     wanted = [(row[0], []) for row in clean] + [(row[0], [7]) for row in leaking]
     assert leaked_items(benchmark_leaks(docs, items)) == sorted(wanted, key=str)
     kept = records(drop_contaminated(docs, items))
-    assert sorted(((row["doc_id"], row["text"]) for row in kept), key=str) == sorted(clean, key=str)
+    assert ids_and_texts(kept) == Counter(clean)
     assert all(list(row) == docs.columns and keeps_clashing_columns(row) for row in kept)
 
 
 def test_empty_tables(spark):
     some = [(1, prose(1, 20))]
-    assert leaked_items(benchmark_leaks(texts_frame(spark, some), benchmark(spark, []))) == [(1, [])]
-    assert leaked_items(benchmark_leaks(texts_frame(spark, []), benchmark(spark, some))) == []
+    assert rows(benchmark_leaks(texts_frame(spark, some), benchmark(spark, []))) == [(1, [])]
+    assert rows(benchmark_leaks(texts_frame(spark, []), benchmark(spark, some))) == []

@@ -66,7 +66,8 @@ def profiles(spark):
 def test_odd_texts(spark, profiles):
     assert profiles.languages == ("el", "la", "twin")
     without_letters = [None, "", "12 + 3 ²", "\u0301\u0301"]
-    found = identified(spark, profiles, [*without_letters, prose(4, 9, LATIN), prose(5, 200_000, GREEK)])
+    short_and_long = [prose(4, 9, LATIN), prose(5, 200_000, GREEK)]
+    found = identified(spark, profiles, without_letters + short_and_long)
     assert found[:4] == [("und", 0.0)] * 4
     assert [language for language, _ in found[4:]] == ["la", "el"]
 

@@ -35,7 +35,8 @@ def test_the_quantile_inverts_the_distribution(spark):
 
 
 def test_rates_give_each_source_its_share_of_the_budget(spark):
-    docs = corpus(spark, [(1, "a", "x" * 64), (2, None, "x" * 16), (3, "mute", None), (4, "b", "xxxx")])
+    texts = {"a": "x" * 64, None: "x" * 16, "b": "xxxx", "mute": None}
+    docs = corpus(spark, [(number, *row) for number, row in enumerate(texts.items())])
     weights = {"a": 1, None: 3, "mute": 5, "absent": 5}
     assert rows(repetition_rates(docs, weights, budget=128)) == [
         (None, 16, 0.75, 6.0),
@@ -52,7 +53,7 @@ def test_the_mix_has_the_target_shares_in_a_repeatable_random_order(spark):
     rates = repetition_rates(docs, {"small": 1, "large": 1})
     mixed = records(mix_sources(docs, rates))
     for part in (mixed, mixed[:2000]):
-        assert sum(row["source"] == "small" for row in part) / len(part) == pytest.approx(0.5, abs=0.03)
+        assert 0.47 < sum(row["source"] == "small" for row in part) / len(part) < 0.53
     assert len(mixed) == pytest.approx(10_000, rel=0.04)
     assert [row["shuffle_key"] for row in mixed] == sorted(row["shuffle_key"] for row in mixed)
     counts = Counter(row["doc_id"] for row in mixed)
@@ -64,8 +65,9 @@ def test_the_mix_has_the_target_shares_in_a_repeatable_random_order(spark):
 
 
 def test_odd_rows(spark):
-    docs = [(None, None, "x"), (1, "a", None), (2, "a", "y"), (2, "a", "y"), (3, "b", ""), (4, "c", "z")]
-    docs = with_clashing_columns(corpus(spark, [*docs, (5, "a", "long " * 200_000)]))
+    docs = [(None, None, "x"), (1, "a", None), (2, "a", "y"), (2, "a", "y")]
+    docs += [(3, "b", ""), (4, "c", "z"), (5, "a", "long " * 200_000)]
+    docs = with_clashing_columns(corpus(spark, docs))
     rates = fixed_rates(spark, {None: 20.0, "a": 20.0, "b": 4000.0})
     mixed = records(mix_sources(docs.withColumn("copy", F.lit("replaced")), rates))
     counts = Counter(row["doc_id"] for row in mixed)
