@@ -1,10 +1,13 @@
 """Turn a table of documents into a shuffled training corpus, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. Null, empty and very long texts, null ids,
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given. Null, empty and very long texts, null ids,
 repeated rows and empty tables are treated as each stage's operator describes.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from spotgrid.llm.mixing import mix_sources, repetition_rates
 from spotgrid.llm.passages import remove_repeated_passages
 from spotgrid.llm.queries import read_input
 from spotgrid.llm.simhash import drop_near_duplicates
+from spotgrid.session import cluster_session
+from spotgrid.sinks.files import write_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     edited = remove_repeated_passages(docs, removed_column=removed)
     was_cut = F.array_size(removed) > 0
     if "n_chars" in docs.columns:
-        edited = edited.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
+        n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
+        edited = edited.withColumn("n_chars", n_chars)
     return edited.where(~was_cut | (F.col("text") != "")).drop(removed)
 
 
@@ -70,8 +76,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to shared storage."""
+    """Apply the stages to the folder's ``documents``; shared storage holds what they pass on."""
     docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
         docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a training corpus, and write it as the newest version of a Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="the folder of the table to write")
+    options = parser.parse_args(arguments)
+    write_table(run(cluster_session(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
