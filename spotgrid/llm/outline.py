@@ -54,7 +54,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?|&#0{8,}+")
 class Node:
     """A layout element, or a leaf that stands for the like paragraphs directly inside of one.
 
-    ``style`` is the element's tag, classes and id. A leaf's ``children`` is None.
+    ``style`` is the element's tag, classes and id. A leaf's ``children`` is None. Furniture is
+    what the markup sets apart from the article, such as a menu, and all that lies within it.
     """
 
     parent: int
@@ -210,6 +211,8 @@ class Outline:
         if article_lead[0] > 0:
             for leaf in {block.leaf for block in self.blocks} - landmarks:
                 self.nodes[leaf].is_furniture = not self.nodes[leaf].in_article
+        for node in self.nodes[1:]:
+            node.is_furniture |= self.nodes[node.parent].is_furniture
 
 
 def _traits(attributes: str) -> tuple[str, set[str], bool]:

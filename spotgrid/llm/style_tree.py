@@ -36,12 +36,14 @@ from spotgrid.operators.tuning import join_skewed
 # How much an element with a single style leans on its children; with more styles, on its own.
 _ATTENUATION = 0.9
 
+# A page without its text. `declared` is the importance that the markup gives a node, if any. A
+# feature is a block of text, of which `prose` characters are neither links nor furniture.
 _NODE = {"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "declared": pa.float64()}
 _FEATURE = {
     "node": pa.int64(),
     "feature": pa.int64(),
     "chars": pa.int32(),
-    "linked": pa.int32(),
+    "prose": pa.int32(),
     "is_first": pa.bool_(),
 }
 _SKELETON = pa.struct(
@@ -107,25 +109,26 @@ def _leaves(skeletons: DataFrame) -> DataFrame:
     features = skeletons.select("site", F.inline("features"))
     spread = features.where("is_first").groupBy("feature").agg(F.count("*").alias("pages"))
     distinct = features.groupBy("site", "node", "feature", "chars").agg(
-        F.count("*").alias("uses"), F.avg("linked").alias("linked")
+        F.count("*").alias("uses"), F.avg("prose").alias("prose")
     )
     leaves = (
         join_skewed(distinct, spread.where("pages > 1"), "feature", "left")
         .groupBy("site", "node")
         .agg(
             F.expr("sum(chars * ln(coalesce(pages, 1))) / sum(chars) AS log_pages"),
-            F.expr("1 - sum(linked) / sum(chars) AS unlinked"),
+            F.expr("sum(prose) / sum(chars) AS prose"),
             F.expr("sum(chars * uses) AS all_chars"),
         )
     )
     leaves = staged(leaves)
+    most_varied = F.expr("min(log_pages) FILTER (WHERE prose > 0.5) AS least")
     sites = (
         skeletons.groupBy("site")
         .agg(F.ln(F.count("*")).alias("most"))
-        .join(leaves.groupBy("site").agg(F.min("log_pages").alias("least")), "site")
+        .join(leaves.groupBy("site").agg(most_varied), "site")
     )
     variety = "if(most - least > 1e-9, (most - log_pages) / (most - least), 1)"
-    content = F.expr(f"{variety} * unlinked").alias("content")
+    content = F.expr(f"{variety} * prose").alias("content")
     return join_skewed(leaves, sites, "site").select("node", content, "all_chars")
 
 
@@ -157,13 +160,10 @@ def noisy_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     Children count by the size of their text. The elements around the leaf with the most important
     text are no such branch, however much of a template they also hold.
     """
-    is_furniture = [False] * len(nodes)
-    for number, node in enumerate(nodes[1:], 1):
-        is_furniture[number] = is_furniture[node["parent"]] or node["declared"] == 0
     importance, sizes, weighted = ([0.0] * len(nodes) for _ in range(3))
     main_leaf, main_weight = 0, 0.0
     for number, node in reversed(list(enumerate(nodes))[1:]):
-        if is_furniture[number]:
+        if node["declared"] == 0:
             continue
         if node["content"] is not None:
             importance[number], sizes[number] = node["declared"] or node["content"], node["size"]
@@ -178,9 +178,9 @@ def noisy_nodes(nodes: list[dict], threshold: float) -> list[bool]:
         weighted[node["parent"]] += sizes[number] * importance[number]
     while main_leaf > 0:
         importance[main_leaf], main_leaf = 1.0, nodes[main_leaf]["parent"]
-    noise = is_furniture
+    noise = [False] * len(nodes)
     for number, node in enumerate(nodes[1:], 1):
-        noise[number] |= noise[node["parent"]] or importance[number] < threshold
+        noise[number] = noise[node["parent"]] or importance[number] < threshold
     return noise
 
 
@@ -215,7 +215,8 @@ def _skeletons(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features, seen = [], set()
             for leaf, text, linked in outline.blocks:
                 feature = _hash(text, site)
-                features.append((nodes[leaf][0], feature, len(text), linked, feature not in seen))
+                prose = 0 if outline.nodes[leaf].is_furniture else len(text) - linked
+                features.append((nodes[leaf][0], feature, len(text), prose, feature not in seen))
                 seen.add(feature)
             skeletons.append((site, layout, nodes, features))
         yield pa.RecordBatch.from_struct_array(pa.array(skeletons, _SKELETON))

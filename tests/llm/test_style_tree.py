@@ -98,6 +98,7 @@ def test_odd_pages(spark):
         (2, "no host", "", ""),
         (3, "http://b.example/", "<div>Twice</div>", "Twice"),
         (3, "http://b.example/", "<div>Twice</div>", "Twice"),
+        (3, "http://b.example/again", "<div>Twice</div><aside>New</aside>", "Twice"),
         (4, "http://c.example/", "<nav>Only a menu</nav>", ""),
         (5, "http://d.example/", "<p>".join(long_text), "\n\n".join(long_text)),
     ]
