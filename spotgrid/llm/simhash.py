@@ -11,10 +11,11 @@ compared in blocks that spread over the cluster.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _PAIRS_AT_ONCE = 1 << 18
+_MANY_PAIRS = 1 << 10
 
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
@@ -187,16 +189,29 @@ def _verified_links(
     max_distance: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, left_sizes = flattened(batch["left_nodes"])
-        right, right_sizes = flattened(batch["right_nodes"])
-        first_partner = np.repeat(offsets_of(right_sizes)[:-1], left_sizes)
-        partners = np.repeat(right_sizes, left_sizes)
+        pairs = np.prod([pc.list_value_length(side) for side in batch.columns], axis=0)
+        large, small = batch.filter(pairs >= _MANY_PAIRS), batch.filter(pairs < _MANY_PAIRS)
         links = NO_LINKS
-        for piece in pieces(partners, _PAIRS_AT_ONCE):
-            ones = np.repeat(left[piece], partners[piece])
-            others = right[ranges(first_partner[piece], partners[piece])]
-            distances = np.bitwise_count((ones ^ others).view(np.uint64))
-            close = (distances > 0) & (distances <= max_distance)
+        for ones, others in chain(_as_matrices(large), _as_vectors(small)):
+            close = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
             if close.any():
-                links = spanning_stars(links, np.stack((ones[close], others[close])))
+                ends = [side[close] for side in np.broadcast_arrays(ones, others)]
+                links = spanning_stars(links, np.stack(ends))
         yield pa.record_batch(list(links), ["node", "root"])
+
+
+def _as_matrices(meetings: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The comparisons of large blocks: a column of some of one block against the other."""
+    for left, right in zip(*meetings.columns):
+        ones, others = left.values.to_numpy(), right.values.to_numpy()
+        for some in np.array_split(ones, len(ones) * len(others) // _PAIRS_AT_ONCE + 1):
+            yield some[:, None], others
+
+
+def _as_vectors(meetings: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The comparisons of many small blocks, laid out side by side."""
+    (left, left_sizes), (right, right_sizes) = map(flattened, meetings.columns)
+    firsts = np.repeat(offsets_of(right_sizes)[:-1], left_sizes)
+    partners = np.repeat(right_sizes, left_sizes)
+    for piece in pieces(partners, _PAIRS_AT_ONCE):
+        yield np.repeat(left[piece], partners[piece]), right[ranges(firsts[piece], partners[piece])]

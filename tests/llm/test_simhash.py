@@ -46,7 +46,7 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, small_data):
     ]
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(0, 4096), (1, 4096), (4, 7), (7, 4096)])
+@pytest.mark.parametrize(("distance", "block_size"), [(0, 99), (1, 99), (4, 7), (4, 99), (7, 99)])
 def test_the_search_connects_what_all_close_pairs_connect(spark, distance, block_size):
     chance = random.Random(distance)
     prints = set()
