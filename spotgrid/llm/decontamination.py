@@ -1,6 +1,6 @@
 """Find the documents that hold an item of a benchmark, verbatim or lightly edited.
 
-A window the size of each item slides over every text, and gets the SimHash of its words.
+A window the size of each item slides over every text, and gets the SimHash of its word pairs.
 Multi-index hashing (Norouzi, Punjani and Fleet, 2012) finds every item fingerprint within a Hamming
 radius of it: of four 16-bit blocks, one differs in at most a quarter of the radius. The candidates
 are then verified by their exact weighted Jaccard similarity on word shingles.
@@ -47,17 +47,19 @@ class LeakSearch:
     One that the item lacks weighs as much as the item's heaviest.
 
     Every window within ``radius`` bits of an item's is verified, which includes all verbatim
-    copies. An item is at most ``size_step`` times as long as its window; at 1 each has its own.
+    copies, and so are most of those up to ``slack`` bits further off. An item is at most
+    ``size_step`` times as long as its window; at 1 each has its own.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
     radius: int = 7
+    slack: int = 5
     size_step: float = 1.1
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.radius < 0 or self.size_step < 1:
-            raise ValueError("shingle_words and size_step must be at least 1, radius at least 0")
+        if self.shingle_words < 2 or self.size_step < 1 or min(self.radius, self.slack) < 0:
+            raise ValueError("shingle_words must be at least 2, size_step 1, radius and slack 0")
 
     def window_sizes(self, lengths: np.ndarray) -> np.ndarray:
         """The size of the window for items with these numbers of words."""
@@ -112,27 +114,30 @@ def drop_contaminated(
 
 
 class SlidingSimHash:
-    """The SimHash of the words in every window of a sequence, for sizes up to ``longest``.
+    """The SimHash of every window of a sequence of words, for sizes from two up to ``longest``.
 
-    The bits of the words are summed up once. Several counters share a machine word: what overflows
+    Its features are the pairs of neighbouring words. Single words would make all long windows of a
+    language alike, and longer shingles would let one edit flip too many bits.
+
+    The bits of the pairs are summed up once. Several counters share a machine word: what overflows
     between them cancels out in the difference of two sums.
     """
 
     def __init__(self, words: np.ndarray, longest: int) -> None:
         self._counter = np.min_scalar_type(longest)
-        bits = np.zeros((len(words) + 1, 64), self._counter)
-        bits[1:] = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
+        bits = np.zeros((len(words), 64), self._counter)
+        bits[1:] = np.unpackbits(shingles(words, 2).view(np.uint8)).reshape(-1, 64)
         self._sums = bits.view(np.uint64)
         np.cumsum(self._sums, axis=0, out=self._sums)
 
     def fingerprints(self, size: int) -> np.ndarray:
-        """For each start, the bits that over half of the ``size`` words from there have."""
-        ends, starts = self._sums[size:], self._sums[:-size]
+        """For each start, the bits that over half of the pairs in ``size`` words have."""
+        ends, starts = self._sums[size - 1 :], self._sums[: 1 - size]
         prints = np.empty(len(ends), np.uint64)
         for first in range(0, len(ends), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
             ones = (ends[some] - starts[some]).view(self._counter)
-            prints[some] = np.packbits(ones > size // 2).view(np.uint64)
+            prints[some] = np.packbits(ones > (size - 1) // 2).view(np.uint64)
         return prints
 
 
@@ -150,8 +155,11 @@ class HammingIndex:
             entries = np.argsort(probes, kind="stable") // len(flips)
             self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
 
-    def near(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of queries and of the fingerprints near them. A pair may come several times."""
+    def near(self, queries: np.ndarray, slack: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions of queries and of the fingerprints near them. A pair may come several times.
+
+        Those that the blocks happen to bring up are kept for ``slack`` bits beyond the radius.
+        """
         for block, (occupied, offsets, entries) in zip(self._blocks(queries), self._tables):
             hits = np.flatnonzero(occupied.take(block))
             starts = offsets[block[hits]]
@@ -160,7 +168,7 @@ class HammingIndex:
                 asking = np.repeat(hits[piece], counts[piece])
                 found = entries[ranges(starts[piece], counts[piece])]
                 distances = np.bitwise_count(queries[asking] ^ self._fingerprints[found])
-                close = distances <= self._radius
+                close = distances <= self._radius + slack
                 yield asking[close], found[close]
 
     @staticmethod
@@ -237,7 +245,7 @@ class _Items:
         sliding = SlidingSimHash(words.hashes, self._longest)
         found = [np.empty((0, 3), np.int64)]
         for size, index, items, skipped in self._indexes:
-            for starts, entries in index.near(sliding.fingerprints(size)):
+            for starts, entries in index.near(sliding.fingerprints(size), self._search.slack):
                 texts = words.text_of(starts)
                 rows = np.column_stack((texts, items[entries], starts - skipped[entries]))
                 found.append(rows[starts + size <= words.offsets[texts + 1]])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from spotgrid.llm import queries
+from spotgrid.llm.arrays import mix
 from spotgrid.llm.decontamination import (
     HammingIndex,
     LeakSearch,
@@ -14,6 +15,7 @@ from spotgrid.llm.decontamination import (
     benchmark_leaks,
     drop_contaminated,
 )
+from spotgrid.llm.words import shingles
 from spotgrid.workspace import small_frame
 from tests.building import records, rows
 from tests.llm.corpora import (
@@ -35,14 +37,23 @@ def leaked_items(frame) -> list[tuple]:
     return sorted(found, key=str)
 
 
-@pytest.mark.parametrize("size", [1, 8, 255, 700])
-def test_a_window_has_the_bits_of_most_of_its_words(size):
-    hashes = np.random.default_rng(size).integers(2**64, size=1500, dtype=np.uint64) | 3
+@pytest.mark.parametrize("size", [2, 9, 255, 700])
+def test_a_window_has_the_bits_of_most_of_its_word_pairs(size):
+    hashes = np.random.default_rng(size).integers(2**64, size=1500, dtype=np.uint64)
+    hashes[600:1400] = 7
     prints = SlidingSimHash(hashes, size).fingerprints(size)
     assert len(prints) == 1501 - size
     for start in (0, 601, 1500 - size):
-        ones = [int((hashes[start : start + size] >> bit & 1).sum()) for bit in range(64)]
-        assert prints[start] == sum(1 << bit for bit in range(64) if 2 * ones[bit] > size)
+        pairs = shingles(hashes[start : start + size], 2)
+        ones = [int((pairs >> bit & 1).sum()) for bit in range(64)]
+        assert prints[start] == sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(pairs))
+
+
+def test_long_windows_are_not_alike_for_sharing_frequent_words():
+    hashes = mix(np.random.default_rng(1).zipf(1.1, 60_000))
+    prints = SlidingSimHash(hashes, 600).fingerprints(600)[::600]
+    distances = np.bitwise_count(prints[:, None] ^ prints)
+    assert (distances <= LeakSearch().radius).sum() == len(prints)
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
