@@ -17,7 +17,7 @@ from spotgrid.operators.pricing import price_days, price_periods, step_series
 from spotgrid.operators.rates import RateCalendar, daily_rates
 from spotgrid.operators.zones import DEFAULT_GROUP, Catalog
 from spotgrid.sources import downloads
-from spotgrid.workspace import checkpoint, small_frame
+from spotgrid.workspace import checkpoint, run_together, small_frame
 
 logger = logging.getLogger(__name__)
 
@@ -101,9 +101,9 @@ def get_prices(
     """
     terms = (zones, start, end, resolution, convert_to_nok)
     orders = order_prices(points.sparkSession, *terms, as_of=as_of, catalog=catalog, market=market)
-    if convert_to_nok:
-        _log_rate_warnings(orders, rates, market)
-    return price_periods(price_days(orders, points, rates, market))
+    if not convert_to_nok:
+        return price_periods(price_days(orders, points, rates, market))
+    return _prices_with_warnings(orders, points, rates, market)
 
 
 def get_rates(
@@ -161,9 +161,18 @@ def download_prices(
     downloads.raise_if_failed(prices.download(downloads.wanted_zone_months(orders), price_fetcher))
     years = downloads.wanted_rate_years(orders, market)
     downloads.raise_if_failed(rates.download(years, rate_fetcher))
-    landed_rates = checkpoint(rates.rates())
-    _log_rate_warnings(orders, landed_rates, market)
-    return price_periods(price_days(orders, prices.points(), landed_rates, market))
+    return _prices_with_warnings(orders, prices.points(), checkpoint(rates.rates()), market)
+
+
+def _prices_with_warnings(
+    orders: DataFrame, points: DataFrame, rates: DataFrame, market: Market
+) -> DataFrame:
+    prices, _ = run_together(
+        orders.sparkSession,
+        lambda: price_periods(price_days(orders, points, rates, market)),
+        lambda: _log_rate_warnings(orders, rates, market),
+    )
+    return prices
 
 
 def _log_rate_warnings(orders: DataFrame, rates: DataFrame, market: Market) -> None:
