@@ -14,13 +14,15 @@ from spotgrid.llm.arrays import changes, offsets_of, ranges
 def compact_windows(
     ranks: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
 ) -> np.ndarray:
-    """Rows ``left``, ``centre`` and ``right`` for the nodes that cover at least ``width`` tokens.
+    """Rows ``left``, ``centre``, ``right`` and ``again`` for the nodes that cover ``width`` tokens.
 
-    Each ``ranks[start:end]`` is a text, and the trees of all texts grow together, a level at a time.
+    ``again`` is where the centre's rank next occurs within those bounds, or else ``right``.
+
+    Each ``ranks[start:end]`` is a text, and the trees of all texts grow together, level by level.
     Of equal ranks the leftmost is the ancestor. They all split their stretch in the same step, so a
     text that repeats itself takes no more steps than any other.
     """
-    nodes = [np.empty((3, 0), np.int64)]
+    nodes = [np.empty((4, 0), np.int64)]
     while (wide := ends - starts >= width).any():
         starts, ends = starts[wide], ends[wide]
         sizes = ends - starts
@@ -31,9 +33,11 @@ def compact_windows(
         stretches = np.searchsorted(offsets, lowest, "right") - 1
         centres = positions[lowest]
         is_first = changes(stretches)
+        is_last = np.roll(is_first, -1)
         lefts = np.where(is_first, starts[stretches], np.roll(centres, 1) + 1)
-        nodes.append(np.stack((lefts, centres, ends[stretches])))
-        starts = np.concatenate((lefts, centres[np.roll(is_first, -1)] + 1))
+        again = np.where(is_last, ends[stretches], np.roll(centres, -1))
+        nodes.append(np.stack((lefts, centres, ends[stretches], again)))
+        starts = np.concatenate((lefts, centres[is_last] + 1))
         ends = np.concatenate((centres, ends))
     nodes = np.concatenate(nodes, axis=1)
     return nodes[:, nodes[2] - nodes[0] >= width]

@@ -7,9 +7,9 @@
 3. An interval join over a document's collisions finds the subsequences that collide under enough
    hash functions, and lines them up with their sources.
 4. Those candidates are verified by the exact Jaccard similarity of their shingles.
-5. A passage can be made of parts that were each first seen elsewhere, so that none of its sources
-   holds all of it. The subsequences that collided under every hash function and were not verified
-   are therefore matched with each other by their words. With that, no verbatim repeat is missed.
+5. A passage can be a short refrain, or be made of parts that were each first seen elsewhere, so
+   that it lines up with no source. The subsequences that collided under every hash function and
+   were not verified are therefore matched by their words. With that, no verbatim repeat is missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,7 +36,7 @@ from spotgrid.llm.arrays import (
 )
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
 from spotgrid.llm.frames import id_and_text, row_key, shard_count, staged, text_bytes, unused_name
-from spotgrid.llm.shards import gathered, packed, unpacked
+from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
 from spotgrid.llm.words import BYTES_PER_WORD, WHITE_SPACE, shingles, split_words
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
 
@@ -44,7 +44,8 @@ _WINDOWS_PER_SHARD = 250_000
 _WORDS_AT_ONCE = 1 << 15
 
 # A window stands for the subsequences of the least length that start from `first` to `last`.
-_WINDOW = {"signature": "long", "id": "long", "centre": "int", "first": "int", "last": "int"}
+_WINDOW = "signature long, id long, centre int, first int, last int"
+_NO_CENTRE = -1
 _REMOVAL = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 
 
@@ -139,8 +140,13 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
     firsts = unexplained.groupBy("wording").agg(
         F.min("key.id").alias("source"), F.max("key.id").alias("latest")
     )
-    verbatim = join_skewed(unexplained, firsts.where("source < latest"), "wording")
-    return verified.union(verbatim.where("source < key.id").select(verified.columns))
+    verbatim = (
+        join_skewed(unexplained, firsts.where("source < latest"), "wording")
+        .where("source < key.id")
+        .groupBy("key", F.floor(F.col("start") / search.min_words).alias("overlapping"))
+        .agg(F.min("start"), F.max("end"), F.min("source"))
+    )
+    return verified.union(verbatim.drop("overlapping"))
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, shards: int) -> DataFrame:
@@ -156,7 +162,7 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, shards: int) -> Dat
             targets = mix(mix(windows["id"].to_numpy()).view(np.int64) + signatures) % shards
             targets[envoys] = signatures[envoys] % shards
             shared = np.ones(len(windows), bool)
-            shared[envoys] = counts > 1
+            shared[envoys] = (counts > 1) | (windows["centre"].to_numpy()[envoys] == _NO_CENTRE)
             yield packed(windows.append_column("shared", pa.array(shared)), targets)
 
     def keep_shared(rows: pa.Table) -> pa.Table:
@@ -164,48 +170,67 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, shards: int) -> Dat
         _, which, counts = np.unique(windows["signature"], return_inverse=True, return_counts=True)
         return windows.filter(pc.or_(windows["shared"], counts[which] > 1)).drop("shared")
 
-    arrays = "".join(f"{name} array<{kind}>, " for name, kind in _WINDOW.items())
-    dealt = texts.mapInArrow(deal, f"shard int, {arrays} shared array<boolean>")
-    columns = ", ".join(f"{name} {kind}" for name, kind in _WINDOW.items())
-    return dealt.groupBy("shard").applyInArrow(keep_shared, columns)
+    dealt = texts.mapInArrow(deal, packed_schema(f"{_WINDOW}, shared boolean"))
+    return dealt.groupBy("shard").applyInArrow(keep_shared, _WINDOW)
 
 
 def _windows(texts: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The compact windows of some texts, for one hash function after the other."""
+    """The compact windows of some texts, for one hash function after the other.
+
+    A subsequence that holds its smallest shingle twice lines up with nothing, and in a refrain
+    there is one at every word. Each run of those becomes a single window without a centre.
+    """
     words = split_words(texts["text"])
     tokens = shingles(words.hashes, search.shingle_words)
     starts, ends = words.offsets[:-1], words.offsets[1:] - search.shingle_words + 1
+
+    def located(signature, centre, first, last) -> pa.RecordBatch:
+        text = words.text_of(first)
+        places = np.maximum(np.stack((centre, first, last)) - starts[text], _NO_CENTRE)
+        columns = [signature, texts["id"].take(text), *places.astype(np.int32)]
+        return pa.record_batch(columns, ["signature", "id", "centre", "first", "last"])
+
     for factor in mix(np.arange(search.hashes)) | 1:
-        hashes = tokens * factor
-        ranks = (hashes >> 32).astype(np.uint32)
-        left, centre, right = compact_windows(ranks, starts, ends, search.width)
-        text = words.text_of(centre)
+        hashes = (tokens * factor).view(np.int64)
+        ranks = (hashes >> 32).astype(np.int32)
+        left, centre, right, again = compact_windows(ranks, starts, ends, search.width)
         first = np.maximum(left, centre - search.width + 1)
-        last = np.minimum(centre, right - search.width)
-        places = (np.stack((centre, first, last)) - starts[text]).astype(np.int32)
-        columns = [hashes[centre].view(np.int64), texts["id"].take(text), *places]
-        yield pa.record_batch(columns, list(_WINDOW))
+        last, last_single = (np.minimum(centre, end - search.width) for end in (right, again))
+        yield located(hashes[centre], centre, first, last_single).filter(first <= last_single)
+
+        first = np.maximum(first, last_single + 1)
+        first, last = np.sort(first[first <= last]), np.sort(last[first <= last])
+        opens = first != np.roll(last, 1) + 1
+        first, last = first[opens], last[np.roll(opens, -1)]
+        yield located(hashes[first], np.full(len(first), _NO_CENTRE), first, last)
 
 
 def _collisions(windows: DataFrame) -> DataFrame:
-    """Each window with the ``source`` text and the ``shift`` to the first of its signature."""
-    firsts = windows.groupBy("signature").agg(F.min(F.struct("id", "centre")).alias("origin"))
+    """Each window with the ``source`` text and the ``shift`` to the first of its signature.
+
+    A window without a centre collides with itself.
+    """
+    has_centre = F.col("centre") != _NO_CENTRE
+    centred = windows.where(has_centre)
+    firsts = centred.groupBy("signature").agg(F.min(F.struct("id", "centre")).alias("origin"))
     return (
-        join_skewed(windows, firsts, "signature")
+        join_skewed(centred, firsts, "signature")
         .where("struct(id, centre) != origin")
         .selectExpr("id", "first", "last", "origin.id AS source", "origin.centre - centre AS shift")
+        .union(windows.where(~has_centre).selectExpr("id", "first", "last", "id", "0"))
     )
 
 
 def _candidates(collisions: pa.Table, search: PassageSearch) -> pa.Table:
     """The candidates in the collisions of some documents: runs of starts along one source.
 
-    ``unanimous`` has an entry for each start, which says whether every hash function collides there.
-    The windows of one function never share a start, so intervals are counted without telling the
-    functions apart. All documents lie on one axis, far from each other.
+    ``unanimous`` has an entry for each start, which says whether every hash function collides
+    there. The windows of one function never share a start, so intervals are counted without telling
+    the functions apart. All documents lie on one axis, far from each other.
     """
-    collisions = collisions.sort_by([(name, "ascending") for name in ("id", "source", "shift", "first")])
-    ids, sources, shifts = (collisions[name].to_numpy() for name in ("id", "source", "shift"))
+    alignment = ("id", "source", "shift")
+    collisions = collisions.sort_by([(name, "ascending") for name in (*alignment, "first")])
+    ids, sources, shifts = (collisions[name].to_numpy() for name in alignment)
     origins = np.cumsum(changes(ids)) << 32
     firsts, lasts = (origins + collisions[name].to_numpy() for name in ("first", "last"))
     opening, closing = np.sort(firsts), np.sort(lasts)
@@ -249,7 +274,8 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
 
     involved = staged(candidates.selectExpr("explode(array(id, source)) AS id").distinct())
     wanted = texts.join(broadcast_if_few(involved, involved.count()), "id", "left_semi")
-    words = staged(wanted.select("id", row_key(wanted).alias("key"), hashed_words("text").alias("words")))
+    words = wanted.select("id", row_key(wanted), hashed_words("text"))
+    words = staged(words.toDF("id", "key", "words"))
     return (
         candidates.withColumn("length", F.array_size("unanimous") + search.min_words - 1)
         .withColumn("lead", F.expr("greatest(-source_start, 0)"))
@@ -298,7 +324,8 @@ def _outcomes(candidates: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.
     equal = own == theirs
     cut_whole = verified & equal[starts] & equal[starts + search.width - 1]
     unexplained = starts[unanimous & ~cut_whole]
-    wording = own[unexplained[:, None] + np.arange(search.width)] @ (mix(np.arange(search.width)) | 1)
+    covering = np.append(np.arange(0, search.width - 1, search.shingle_words), search.width - 1)
+    wording = own[unexplained[:, None] + covering] @ (mix(covering) | 1)
     yield report(unexplained, unexplained + search.min_words, pa.array(wording.view(np.int64)))
 
 
@@ -322,9 +349,9 @@ def _cut(text: Column, passages: Column) -> Column:
         results = []
         for piece in text_pieces(texts):
             words = split_words(texts[piece])
-            for row, (old, found) in enumerate(zip(strings(texts[piece]), lists[piece].to_pylist())):
-                own = slice(words.offsets[row], words.offsets[row + 1])
-                results.append(_without(old, words.starts[own], found) if found else (None, []))
+            starts = np.split(words.starts, words.offsets[1:-1])
+            for old, own, found in zip(strings(texts[piece]), starts, lists[piece].to_pylist()):
+                results.append(_without(old, own, found) if found else (None, []))
         return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(_REMOVAL)}))
 
     return cut(text, passages)

@@ -1,15 +1,18 @@
 """Passage removal against plain searches, and its parts against their definitions."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spotgrid.llm import queries
+from spotgrid.llm import passages, queries
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
 from spotgrid.llm.passages import PassageSearch, remove_repeated_passages
 from tests.building import records, rows
 from tests.llm.corpora import (
+    ids_and_texts,
     keeps_clashing_columns,
     prose,
     texts_frame,
@@ -23,7 +26,8 @@ def tree_nodes(ranks: list[int], left: int, right: int, width: int) -> list[tupl
         return []
     centre = min(range(left, right), key=ranks.__getitem__)
     below = tree_nodes(ranks, left, centre, width) + tree_nodes(ranks, centre + 1, right, width)
-    return [(left, centre, right), *below]
+    again = next((at for at in range(centre + 1, right) if ranks[at] == ranks[centre]), right)
+    return [(left, centre, right, again), *below]
 
 
 @pytest.mark.parametrize("values", [1, 3, 10**6])
@@ -34,6 +38,15 @@ def test_compact_windows_are_the_wide_nodes_of_the_cartesian_tree(values):
     assert sorted(map(tuple, compact_windows(ranks, starts, ends, 7).T)) == sorted(wanted)
 
 
+def test_a_refrain_gives_fewer_windows_than_prose():
+    def windows(text: str) -> int:
+        batch = pa.record_batch({"id": [1], "text": [text]})
+        return sum(map(len, passages._windows(batch, PassageSearch())))
+
+    assert windows("tick tock " * 5000) == 6
+    assert windows(prose(1, 10_000)) == pytest.approx(6 * 2 * 10_000 / 47, rel=0.1)
+
+
 def test_sliding_jaccard_is_that_of_the_sets():
     ones, others = np.random.default_rng(1).integers(12, size=(2, 200))
     sets = [(set(ones[i : i + 9]), set(others[i : i + 9])) for i in range(192)]
@@ -44,7 +57,7 @@ def test_sliding_jaccard_is_that_of_the_sets():
 def assert_matches_a_plain_search(docs: list[tuple], result: list[dict], length: int) -> None:
     """All verbatim repeats are cut, and each cut begins and ends with words seen earlier."""
     by_id = {row["doc_id"]: row for row in result}
-    passages, shingles = set(), set()
+    seen, shingles = set(), set()
     for number, text in sorted(docs):
         own, cuts = text.lower().split(), by_id[number]["removed"]
         is_cut = [False] * len(own)
@@ -53,12 +66,12 @@ def assert_matches_a_plain_search(docs: list[tuple], result: list[dict], length:
             is_cut[start:end] = [True] * (end - start)
             assert end - start >= length
             assert {tuple(own[start : start + 5]), tuple(own[end - 5 : end])} <= shingles
-        assert by_id[number]["text"].split() == [w for w, cut in zip(text.split(), is_cut) if not cut]
         exact = text.split()
+        assert by_id[number]["text"].split() == [w for w, cut in zip(exact, is_cut) if not cut]
         windows = [tuple(exact[i : i + length]) for i in range(len(exact) - length + 1)]
         for start, window in enumerate(windows):
-            assert window not in passages or all(is_cut[start : start + length]), (number, start)
-        passages.update(windows)
+            assert window not in seen or all(is_cut[start : start + length]), (number, start)
+        seen.update(windows)
         shingles.update(tuple(own[i : i + 5]) for i in range(len(own)))
 
 
@@ -71,7 +84,8 @@ def test_the_query_cuts_every_verbatim_repeat(spark, medium_data):
 
 def test_passages_made_of_common_lines_are_found(spark):
     chance = random.Random(1)
-    lines = [prose(seed, chance.randint(5, 14)) for seed in range(8)] + ["na " * 9, "tick tock " * 4]
+    lines = [prose(seed, chance.randint(5, 14)) for seed in range(8)]
+    lines += ["na " * 9, "tick tock " * 4]
     docs = [(number, "\n".join(chance.choices(lines, k=5))) for number in range(150)]
     search = PassageSearch(min_words=20, hashes=2, min_collisions=2)
     result = records(remove_repeated_passages(texts_frame(spark, docs), search))
@@ -106,7 +120,7 @@ def test_hand_worked_and_odd_rows(spark):
     docs = with_clashing_columns(texts_frame(spark, unchanged + [row[:2] for row in cut]))
     result = records(remove_repeated_passages(docs))
     wanted = unchanged + [(number, left) for number, _, left in cut]
-    assert sorted(((row["doc_id"], row["text"]) for row in result), key=str) == sorted(wanted, key=str)
+    assert ids_and_texts(result) == Counter(wanted)
     removed = {row["doc_id"]: row["removed"] for row in result}
     assert removed[4] == [{"start": 6, "end": len(whole) + 7, "source_id": 1}]
     assert removed[1] == removed[8] == removed[None] == []
