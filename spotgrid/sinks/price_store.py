@@ -43,13 +43,9 @@ class PriceStore:
     ) -> None:
         self.table = series_table(spark, path, self.SCHEMA, market, period)
 
-    def load(self, points: DataFrame, batch: str | None = None) -> None:
-        """Make the store hold the current prices of ``points`` and nothing else.
-
-        A load that is given a name happens only once.
-        """
-        batch = batch or f"load-{uuid.uuid4().hex}"
-        self.table.overwrite(self._reduce(self._entries(points)), batch)
+    def load(self, points: DataFrame) -> None:
+        """Make the store hold the current prices of ``points`` and nothing else."""
+        self.table.overwrite(self._reduce(self._entries(points)), f"load-{uuid.uuid4().hex}")
 
     def upsert(self, points: DataFrame, batch: str) -> None:
         """Merge a named batch of downloaded points."""
@@ -110,11 +106,9 @@ class HourlyStore:
         self.changes = BatchTable(spark, f"{folder}/hourly_changes", self.CHANGES_SCHEMA)
         self._market = market
 
-    def load(self, points: DataFrame, batch: str) -> None:
-        """Make the store hold the hours of ``points`` and nothing else, once per batch name."""
-        self.points.load(points, batch)
-        curves = day_curves(self.points.table.read(), self._market)
-        self.hours.overwrite(hourly_prices(curves), batch)
+    def tables(self) -> list[BatchTable]:
+        """The three tables, in the order in which a batch reaches them."""
+        return [self.points.table, self.hours, self.changes]
 
     def refresh(self, points: DataFrame, batch: str) -> None:
         """Take a named batch of points. After a stop, the same call finishes what is left."""

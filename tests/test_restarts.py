@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spotgrid import Tables, plans, schemas
-from spotgrid.plans import extraction, streams
+from spotgrid.plans import extraction, loading, streams
 from spotgrid.sinks.files import MarkerFolder, Versions, read_table
 from spotgrid.sinks.price_store import PriceStore
 from spotgrid.streaming.fetches import FetchReceiptsJob, OutageJob
@@ -142,6 +142,24 @@ def test_a_store_job_takes_grown_input_once(spark, awkward_data, tmp_path, name,
     assert set(output.rglob("*")) == written
 
 
+def test_a_stopped_rerun_loses_no_stored_price(spark, awkward_data, tmp_path, monkeypatch):
+    data, output = GrowingPoints(awkward_data, tmp_path / "data", 1), tmp_path / "job"
+    loading.price_upsert(spark, data.folder, str(output))
+    store, upsert = PriceStore(spark, str(output / "price_store")), PriceStore.upsert
+    stored = rows(store.table.read())
+
+    def stop_in_the_merge(self, points, batch):
+        if not batch.startswith("before"):
+            raise Stopped
+        upsert(self, points, batch)
+
+    data.grow()
+    monkeypatch.setattr(PriceStore, "upsert", stop_in_the_merge)
+    with pytest.raises(Stopped):
+        loading.price_upsert(spark, data.folder, str(output))
+    assert rows(store.table.read()) == stored
+
+
 def log(spark, *entries):
     """Log rows for 1 February from ``(fetch_id, time, status)``."""
     days = (day("2024-02-01"), day("2024-02-02"))
