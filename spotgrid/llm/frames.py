@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.workspace import output_folder
 
+# Computes a frame once, and returns it as a table.
+Stage = Callable[[DataFrame], DataFrame]
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The limit on broadcasts counts rows of about this size.
 _NARROW_ROW_BYTES = 32
@@ -38,7 +41,7 @@ def staged(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     """Gives a form of :func:`staged` whose tables, in a new folder, last until the block ends."""
     folder, numbers = output_folder(spark), count()
     try:
