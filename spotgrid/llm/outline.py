@@ -47,7 +47,8 @@ _TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that describe an element's state or topic, like `has-sidebar`, and not what it is.
 _QUALIFIER = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
-_OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?|&#0{8,}+")
+# Eight digits are beyond Unicode already, and thousands of them are more than `int` will read.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -113,7 +114,7 @@ class Outline:
     def _text(self, text: str) -> None:
         if not self._open[-1].unseen:
             if "&" in text:
-                text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+                text = unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text))
             self._pending.append(text)
             if self._depths["a"]:
                 self._linked += len(text)
@@ -127,7 +128,8 @@ class Outline:
             self._end(tag)
         elif tag == "br":
             self._text(" ")
-        if tag not in _NEVER_OPEN and not (tag in _UNSEEN and attributes.endswith("/")):
+        is_anchor = tag == "a" and "href" not in attributes.lower()
+        if not (tag in _NEVER_OPEN or is_anchor or (tag in _UNSEEN and attributes.endswith("/"))):
             self._open.append(self._element(tag, attributes))
             self._depths[tag] += 1
 

@@ -43,7 +43,7 @@ def unlabelled_page(number: int, article: list[str]) -> str:
         ('<p hidden>a<p>b<i style="display: none">c</i><svg/>d', ["bd"]),
         ("<p>d<button><div>e</button>f", ["d", "f"]),
         ("<b><p>one</b> block</p><script>never closed <p>x", ["one block"]),
-        (f"&#{'9' * 5000};<a href='cut", ["\ufffd"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;<a href='cut", ["\ufffdA"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=range(10),
@@ -52,6 +52,11 @@ def test_blocks_of_awkward_markup(html, blocks):
     assert [block.text for block in Outline(html).blocks] == blocks
 
 
+def test_only_links_count_as_linked():
+    blocks = Outline("<a name=top><p>plain<p><a HREF=x>link</a> text").blocks
+    assert [block.linked for block in blocks] == [0, 4]
+
+
 def test_the_query_returns_each_article(spark, medium_data):
     wanted = []
     for number, url, html in rows(queries.read_input(spark, medium_data, "pages")):
