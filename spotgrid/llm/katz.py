@@ -10,51 +10,73 @@ next shorter context::
 ``alpha`` makes each context sum to exactly one. What the single words leave is the probability of
 the unknown word.
 
-Each step of that recursion adds to a token's log probability: ``log alpha`` of its context, and a
-correction if the n-gram is in the model. Both are stored with the n-grams, so the recursion takes
-one lookup per token and order, and the lookups need not wait for each other. The most frequent
-n-grams are broadcast and answered where the text lies; all others are joined with the model's table.
-
-N-grams are known by 64-bit hashes.
+In logarithms, each step of that recursion adds to what the shorter context gave a token: the
+``alpha`` of the longer context, and a correction if the longer n-gram is in the model. Both are
+stored with the n-grams, so a token's steps take one lookup each, and need not wait for one another.
+The most frequent n-grams are broadcast and answered where the text lies, which also leaves no hot
+key among the others. Those are joined with the model's tables.
+
+N-grams are known by 64-bit hashes, and the model is partitioned by them. Each part is counted and
+scored in a pass of its own, so the scratch space needed is that of one part.
 """
 
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.llm.arrays import changes, mix, offsets_of, ranges, text_slices
-from spotgrid.llm.frames import id_and_text, scratch_tables, shard_count, text_bytes, written
-from spotgrid.llm.shards import gathered, packed, unpacked
-from spotgrid.llm.words import BYTES_PER_WORD, split_words
+from spotgrid.llm.frames import (
+    Stage,
+    id_and_text,
+    scratch_tables,
+    shard_count,
+    staged,
+    text_bytes,
+    written,
+)
+from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
+from spotgrid.llm.words import BYTES_PER_WORD, Words, split_words
 from spotgrid.sinks.files import MarkerFolder
 from spotgrid.workspace import output_folder
 
-_NGRAMS_PER_SHARD = 1_000_000
+# The n-grams that a task holds at once.
+_PER_SHARD = 1_000_000
 _SUMMARY_FILE = "_model.json"
 # The token that ends every text, and that is the context of its first word.
 _BOUNDARY = 0
 
+_MODEL_SCHEMA = (
+    "key long, count long, probability double, correction double, backoff double, "
+    "order int, part int"
+)
+_LOOKUP_SCHEMA = (
+    "id long, digest int, key long, "
+    "answered struct<tokens: long, known: long, base: double, weight: double>"
+)
+
 
 @dataclass(frozen=True)
 class KatzModel:
     """A fitted model.
 
-    ``ngrams`` is a table partitioned by ``order``. For each n-gram it has the ``key``, ``count`` and
-    ``probability``, and as logarithms to base ten its ``correction`` and its ``backoff`` weight.
+    ``ngrams`` is a table partitioned by ``order`` and ``part``. For each n-gram it has the ``key``,
+    ``count`` and ``probability``, and the log10 of its ``correction`` and of its ``backoff``
+    weight.
     """
 
     ngrams: DataFrame
     order: int
+    parts: int
     tokens: int
     vocabulary: int
     unknown_probability: float
@@ -63,7 +85,7 @@ class KatzModel:
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         """The model that :func:`fit_katz` finished in a folder."""
         summary = json.loads(MarkerFolder(spark, folder).read(_SUMMARY_FILE))
-        return cls(spark.read.parquet(folder), **summary)
+        return cls(spark.read.schema(_MODEL_SCHEMA).parquet(folder), **summary)
 
     def score(
         self,
@@ -80,39 +102,43 @@ class KatzModel:
         null id and repeated rows are scored like any other.
         """
         texts = id_and_text(docs, id_column, text_column).withColumn("digest", F.hash("text"))
-        entries = self.ngrams.selectExpr(
-            "key", "correction + backoff AS weight", "if(order = 1, count, 0) AS word_count", "count"
-        )
-        is_frequent = F.col("count") >= _least_count_of_top(entries, max_broadcast_ngrams)
-        keys, *values = entries.where(is_frequent).drop("count").toArrow().columns
-        frequent = docs.sparkSession.sparkContext.broadcast(
-            (pd.Index(keys.to_numpy()), *(column.to_numpy() for column in values))
+        sums = [staged(self._sums(texts, part, max_broadcast_ngrams)) for part in range(self.parts)]
+        copies, tokens = F.col("copies"), F.col("n_tokens")
+        known, base, weight = (F.sum(name) / copies for name in ("known", "base", "weight"))
+        return (
+            reduce(DataFrame.union, sums)
+            .groupBy("id", "digest", "copies", "n_tokens")
+            .agg(
+                known.cast("long").alias("n_known"),
+                (base - tokens * math.log10(self.tokens + self.vocabulary + 1)).alias("base_score"),
+                (weight + tokens * math.log10(self.unknown_probability)).alias("score"),
+            )
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(F.col("id").alias(id_column), "n_tokens", "n_known", "base_score", "score")
         )
-        lookups = texts.mapInArrow(
-            partial(_lookups, frequent, self.order),
-            "id long, digest int, key long,"
-            " answered struct<tokens: long, known: long, base: double, weight: double>",
+
+    def _sums(self, texts: DataFrame, part: int, max_broadcast_ngrams: int) -> DataFrame:
+        """What the n-grams of one part add to each text, summed over the ``copies`` of its row."""
+        entries = self.ngrams.where(F.col("part") == part).selectExpr(
+            "key", "correction + backoff AS weight", "if(order = 1, count, 0) AS seen", "count"
         )
-        copies = F.count("answered")
-        sums = (
-            lookups.join(entries.where(~is_frequent), "key", "left")
+        is_frequent = F.col("count") >= _least_count_of_top(entries, max_broadcast_ngrams)
+        frequent = entries.where(is_frequent).drop("count").toArrow().combine_chunks()
+        frequent = texts.sparkSession.sparkContext.broadcast(frequent)
+        lookups = partial(_lookups, frequent, _Part(part, self.parts, self.order))
+        return (
+            texts.mapInArrow(lookups, _LOOKUP_SCHEMA)
+            .join(entries.where(~is_frequent), "key", "left")
             .where("answered IS NOT NULL OR weight IS NOT NULL")
             .groupBy("id", "digest")
             .agg(
-                copies.alias("copies"),
-                F.max("answered.tokens").alias("n_tokens"),
-                (F.expr("sum(coalesce(answered.known, least(word_count, 1)))") / copies).alias("known"),
-                (F.expr("sum(coalesce(answered.base, log10(word_count + 1)))") / copies).alias("base"),
-                (F.expr("sum(coalesce(answered.weight, weight))") / copies).alias("weight"),
+                F.expr("count(answered) AS copies"),
+                F.expr("max(answered.tokens) AS n_tokens"),
+                F.expr("sum(coalesce(answered.known, least(seen, 1))) AS known"),
+                F.expr("sum(coalesce(answered.base, log10(seen + 1))) AS base"),
+                F.expr("sum(coalesce(answered.weight, weight)) AS weight"),
             )
         )
-        return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
-            F.col("id").alias(id_column),
-            "n_tokens",
-            F.col("known").cast("long").alias("n_known"),
-            (sums.base - sums.n_tokens * math.log10(self.tokens + self.vocabulary + 1)).alias("base_score"),
-            (sums.weight + sums.n_tokens * math.log10(self.unknown_probability)).alias("score"),
-        )
 
 
 def fit_katz(
@@ -120,6 +146,7 @@ def fit_katz(
     order: int = 2,
     min_count: int = 2,
     max_discounted: int = 5,
+    parts: int = 2,
     text_column: str = "text",
     folder: str | None = None,
 ) -> KatzModel:
@@ -129,31 +156,26 @@ def fit_katz(
     is empty, and a repeated row counts each time. Without rows, every word is the unknown one.
 
     Counts up to ``max_discounted`` are discounted. An n-gram of several words that was seen fewer
-    than ``min_count`` times gives its whole count to the backoff, as Katz does with those seen once;
-    at 1 all are stored. A context that would leave nothing for unseen words counts as seen once more.
+    than ``min_count`` times gives its whole count to the backoff, as Katz does with those seen
+    once; at 1 all are stored. A context that would leave nothing for unseen words counts as seen
+    once more. More ``parts`` take more passes and less scratch space, and change no score.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or parts < 1:
+        raise ValueError("order and parts must be at least 1")
     spark = docs.sparkSession
     folder = output_folder(spark, folder)
+    texts = docs.select(F.col(text_column).cast("string").alias("text"))
+    shards = shard_count(spark, order * text_bytes(texts) / BYTES_PER_WORD / parts, _PER_SHARD)
     with scratch_tables(spark) as stage:
-        texts = docs.select(F.col(text_column).cast("string").alias("text"))
-        counted = stage(_ngram_counts(texts, order, min_count))
-        kept = _kept_counts(counted, max_discounted)
-        words = kept(1)
-        tokens, vocabulary, kept_tokens = words.selectExpr(
-            "coalesce(sum(count), 0)", "count(*)", "coalesce(sum(kept), 0)"
-        ).first()
-        total = tokens + (kept_tokens >= tokens)
-        unknown = (total - kept_tokens) / total
-        level = words.withColumn("probability", F.col("kept") / total)
-        level = level.withColumn("correction", F.log10(F.col("probability") / unknown))
+        counts = (_counts(texts, _Part(n, parts, order), shards, min_count) for n in range(parts))
+        kept = _kept_counts(reduce(DataFrame.union, map(stage, counts)), max_discounted)
+        level, summary = _first_level(kept(1))
         for length in range(1, order):
             longer, backoffs = _next_level(kept(length + 1), level, stage)
-            _write_level(level.join(backoffs, "key", "left"), folder, length)
+            _write_level(level.join(backoffs, "key", "left"), f"{folder}/order={length}", parts)
             level = longer
-        _write_level(level.withColumn("backoff", F.lit(0.0)), folder, order)
-    summary = {"order": order, "tokens": tokens, "vocabulary": vocabulary, "unknown_probability": unknown}
+        _write_level(level.withColumn("backoff", F.lit(0.0)), f"{folder}/order={order}", parts)
+    summary |= {"order": order, "parts": parts}
     MarkerFolder(spark, folder).write(_SUMMARY_FILE, json.dumps(summary))
     return KatzModel.load(spark, folder)
 
@@ -174,32 +196,36 @@ def good_turing_discounts(ngrams_seen: Mapping[int, int], max_discounted: int) -
     return discounts
 
 
-class _Ngrams(NamedTuple):
-    """N-grams by the keys of their words but the last, and of their words but the first."""
+class _Part(NamedTuple):
+    """The n-grams of up to ``order`` words in one of the ``parts`` of a model."""
 
-    texts: np.ndarray
-    contexts: np.ndarray
-    suffixes: np.ndarray
+    number: int
+    parts: int
+    order: int
 
+    def ngrams(self, words: Words) -> pa.RecordBatch:
+        """A row for each such n-gram at each token: its ``text``, ``key`` and ``order``.
 
-def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return mix(contexts * 0x56E8FEB86659FD93 + suffixes).view(np.int64)
+        ``context`` and ``suffix`` are the keys of its words but the last and but the first.
+        """
+        sizes = words.sizes + 2
+        owners, places = np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)
+        suffixes = np.full(len(places), _BOUNDARY, np.int64)
+        suffixes[ranges(offsets_of(sizes)[:-1] + 1, words.sizes)] = words.hashes.view(np.int64)
+        contexts, levels = np.zeros_like(suffixes), []
+        for length in range(1, self.order + 1):
+            keys = _key(contexts, suffixes)
+            is_whole = places >= max(length - 1, 1)
+            own = np.flatnonzero(is_whole & ((keys >> 32) % self.parts == self.number))
+            columns = {"text": owners, "key": keys, "context": contexts, "suffix": suffixes}
+            lengths = pa.array(np.full(len(own), length, np.int8))
+            levels.append(pa.record_batch(columns).take(own).add_column(2, "order", lengths))
+            contexts, suffixes = np.roll(keys, 1), keys
+        return pa.concat_batches(levels)
 
 
-def _ngrams(texts: pa.Array, order: int) -> Iterator[_Ngrams]:
-    """The n-grams that end at each token of some texts, for one length after the other."""
-    words = split_words(texts)
-    sizes = words.sizes + 2
-    owners, places = np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)
-    suffixes = np.full(len(places), _BOUNDARY, np.int64)
-    suffixes[ranges(offsets_of(sizes)[:-1] + 1, words.sizes)] = words.hashes.view(np.int64)
-    contexts = np.zeros_like(suffixes)
-    for length in range(1, order + 1):
-        if length > 1:
-            suffixes = _key(contexts, suffixes)
-            contexts = np.roll(suffixes, 1)
-        whole = places >= max(length - 1, 1)
-        yield _Ngrams(owners[whole], contexts[whole], suffixes[whole])
+def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(contexts * 0x56E8FEB86659FD93 + suffixes).view(np.int64)
 
 
 def _summed(ngrams: pa.RecordBatch | pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -214,24 +240,20 @@ def _summed(ngrams: pa.RecordBatch | pa.Table) -> tuple[pa.RecordBatch, np.ndarr
     return pa.record_batch(distinct | {"count": counts}), keys[chosen]
 
 
-def _ngram_counts(texts: DataFrame, order: int, min_count: int) -> DataFrame:
-    """``(order, context, suffix, count, key, ngrams)``: a row for each n-gram that the model stores.
+def _counts(texts: DataFrame, part: _Part, shards: int, min_count: int) -> DataFrame:
+    """``(order, context, suffix, count, key, ngrams)``: a row for each n-gram that is stored.
 
     The others matter only by their number: rows without a key say how many ``ngrams`` had a count.
     """
-    expected = order * text_bytes(texts) / BYTES_PER_WORD
-    shards = shard_count(texts.sparkSession, expected, _NGRAMS_PER_SHARD)
 
-    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            for length, (_, contexts, suffixes) in enumerate(_ngrams(batch["text"], order), 1):
-                ones = np.ones(len(contexts), np.int8)
-                names = ["order", "context", "suffix", "count"]
-                yield pa.record_batch([length * ones, contexts, suffixes, ones], names)
+    def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ngrams = part.ngrams(split_words(batch["text"])).select(["order", "context", "suffix"])
+        return ngrams.append_column("count", pa.array(np.ones(len(ngrams), np.int8)))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ngrams, keys in map(_summed, gathered(occurrences(batches), _NGRAMS_PER_SHARD)):
-            yield packed(ngrams, keys % shards)
+        for ngrams in gathered(map(occurrences, text_slices(batches)), _PER_SHARD):
+            distinct, keys = _summed(ngrams)
+            yield packed(distinct, keys % shards)
 
     def add_up(rows: pa.Table) -> pa.Table:
         ngrams, keys = _summed(unpacked(rows))
@@ -242,12 +264,9 @@ def _ngram_counts(texts: DataFrame, order: int, min_count: int) -> DataFrame:
         numbers = others.aggregate([([], "count_all")]).rename_columns({"count_all": "ngrams"})
         return pa.concat_tables([ngrams.filter(is_stored), numbers], promote_options="default")
 
-    dealt = texts.mapInArrow(
-        deal, "shard int, order array<byte>, context array<long>, suffix array<long>, count array<long>"
-    )
-    return dealt.groupBy("shard").applyInArrow(
-        add_up, "order byte, context long, suffix long, count long, key long, ngrams long"
-    )
+    record = "order byte, context long, suffix long, count long"
+    dealt = texts.mapInArrow(deal, packed_schema(record))
+    return dealt.groupBy("shard").applyInArrow(add_up, f"{record}, key long, ngrams long")
 
 
 def _kept_counts(counted: DataFrame, max_discounted: int) -> Callable[[int], DataFrame]:
@@ -264,14 +283,24 @@ def _kept_counts(counted: DataFrame, max_discounted: int) -> Callable[[int], Dat
         discounts = F.lit([*good_turing_discounts(ngrams_seen, max_discounted), 1.0])
         discount = F.element_at(discounts, F.least("count", F.lit(max_discounted + 1)).cast("int"))
         stored = counted.where((F.col("order") == length) & F.col("key").isNotNull())
-        return stored.select("key", "context", "suffix", "count", (discount * F.col("count")).alias("kept"))
+        return stored.drop("order", "ngrams").withColumn("kept", discount * F.col("count"))
 
     return of_length
 
 
-def _next_level(
-    ngrams: DataFrame, shorter: DataFrame, stage: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+def _first_level(words: DataFrame) -> tuple[DataFrame, dict]:
+    """Words with their probabilities, which correct that of the unknown word, and their totals."""
+    tokens, vocabulary, kept = words.selectExpr(
+        "coalesce(sum(count), 0)", "count(*)", "coalesce(sum(kept), 0)"
+    ).first()
+    total = tokens + (kept >= tokens)
+    unknown = (total - kept) / total
+    level = words.withColumn("probability", F.col("kept") / total)
+    level = level.withColumn("correction", F.log10(F.col("probability") / unknown))
+    return level, {"tokens": tokens, "vocabulary": vocabulary, "unknown_probability": unknown}
+
+
+def _next_level(ngrams: DataFrame, shorter: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """N-grams with their probabilities, and the backoff weights of the shorter ones before them.
 
     Every occurrence of a context is followed by a token, so its total is its own count.
@@ -285,15 +314,18 @@ def _next_level(
         .withColumn("total", F.expr("count + int(all_kept >= count)"))
         .selectExpr("context", "total", "(total - all_kept) / total / (1 - all_lower) AS alpha")
     )
-    level = ngrams.join(contexts, "context").selectExpr(
-        "key", "count", "kept / total AS probability", "log10(kept / total / alpha / lower) AS correction"
+    level = (
+        ngrams.join(contexts, "context")
+        .withColumn("probability", F.expr("kept / total"))
+        .withColumn("correction", F.expr("log10(probability / (alpha * lower))"))
     )
-    return stage(level), contexts.selectExpr("context AS key", "log10(alpha) AS backoff")
+    return level, contexts.selectExpr("context AS key", "log10(alpha) AS backoff")
 
 
-def _write_level(ngrams: DataFrame, folder: str, length: int) -> None:
-    columns = ngrams.select("key", "count", "probability", "correction", "backoff")
-    written(columns.fillna(0.0, "backoff"), f"{folder}/order={length}")
+def _write_level(ngrams: DataFrame, folder: str, parts: int) -> None:
+    part = F.pmod(F.shiftright("key", 32), parts).cast("int").alias("part")
+    columns = ngrams.select("key", "count", "probability", "correction", "backoff", part)
+    written(columns.fillna(0.0, "backoff"), folder, partition_by="part")
 
 
 def _least_count_of_top(ngrams: DataFrame, limit: int) -> float:
@@ -307,27 +339,29 @@ def _least_count_of_top(ngrams: DataFrame, limit: int) -> float:
     return least
 
 
-def _lookups(frequent: Broadcast, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each n-gram that is not among the frequent ones, and per text the sums of the rest."""
-    index, weights, word_counts = frequent.value
+def _lookups(
+    frequent: Broadcast, part: _Part, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each text, a row with the sums over its frequent n-grams, and one for each other."""
+    frequent_keys, weights, seen = (column.to_numpy() for column in frequent.value.columns)
+    index = pd.Index(frequent_keys)
     for batch in text_slices(batches):
-        names = batch.select(["id", "digest"])
-        levels = list(_ngrams(batch["text"], order))
-        owners, contexts, suffixes = map(np.concatenate, zip(*levels))
-        keys = _key(contexts, suffixes)
-        places = index.get_indexer(keys)
-        is_open = places < 0
-        places = places[~is_open]
-        by_text = partial(np.bincount, owners[~is_open], minlength=len(batch))
+        names, words = batch.select(["id", "digest"]), split_words(batch["text"])
+        ngrams = part.ngrams(words)
+        places = index.get_indexer(ngrams["key"].to_numpy())
+        is_frequent = places >= 0
+        places = places[is_frequent]
+        by_text = partial(np.bincount, ngrams["text"].to_numpy()[is_frequent], minlength=len(batch))
         sums = {
-            "tokens": np.bincount(levels[0].texts),
-            "known": by_text(word_counts[places] > 0).astype(np.int64),
-            "base": by_text(np.log10(word_counts[places] + 1)).astype(float),
+            "tokens": words.sizes + 1,
+            "known": by_text(seen[places] > 0).astype(np.int64),
+            "base": by_text(np.log10(seen[places] + 1)).astype(float),
             "weight": by_text(weights[places]).astype(float),
         }
         answered = pa.StructArray.from_arrays(list(sums.values()), list(sums))
         # The sums need no entry. Any key will do that spreads them over the join's tasks.
         any_key = _key(names["id"].fill_null(0).to_numpy(), names["digest"].to_numpy())
         yield names.append_column("key", pa.array(any_key)).append_column("answered", answered)
-        asking = names.take(owners[is_open]).append_column("key", pa.array(keys[is_open]))
+        others = ngrams.select(["text", "key"]).filter(~is_frequent)
+        asking = names.take(others["text"]).append_column("key", others["key"])
         yield asking.append_column("answered", pa.nulls(len(asking), answered.type))

@@ -34,10 +34,10 @@ class PlainKatz:
             for end in range(2, len(line) + 1)
             for length in range(1, min(order, end) + 1)
         )
-        discounts = {
-            length: good_turing_discounts(Counter(n for g, n in counts.items() if len(g) == length), 5)
-            for length in range(1, order + 1)
-        }
+        discounts = {}
+        for length in range(1, order + 1):
+            seen = Counter(count for ngram, count in counts.items() if len(ngram) == length)
+            discounts[length] = good_turing_discounts(seen, 5)
         self.totals, self.kept = Counter(), {(): {}}
         for ngram, count in counts.items():
             self.totals[ngram[:-1]] += count
@@ -68,7 +68,8 @@ class PlainKatz:
 def zipf_texts(seed: int, count: int) -> list[str]:
     chance, vocabulary = random.Random(seed), words(0, 1500)
     weights = [rank**-1.2 for rank in range(1, 1501)]
-    return [" ".join(chance.choices(vocabulary, weights, k=chance.randint(0, 40))) for _ in range(count)]
+    lengths = chance.choices(range(41), k=count)
+    return [" ".join(chance.choices(vocabulary, weights, k=length)) for length in lengths]
 
 
 def test_discounts_free_the_mass_of_the_singletons():
@@ -79,23 +80,35 @@ def test_discounts_free_the_mass_of_the_singletons():
     assert good_turing_discounts({2: 7}, 3) == good_turing_discounts({1: 7}, 3) == [1, 1, 1]
 
 
-@pytest.mark.parametrize(("order", "min_count", "broadcast"), [(1, 1, 0), (2, 2, 10**6), (3, 1, 50)])
-def test_scores_are_those_of_the_recursion(spark, tmp_path, order, min_count, broadcast):
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_every_context_of_the_recursion_sums_to_one(min_count):
+    plain = PlainKatz([*zipf_texts(1, 300), *["always this"] * 9], 3, min_count)
+    for context in [*list(plain.kept)[:40], ("always",), ("never", "seen")]:
+        total = sum(plain.probability(word, context) for word in [*plain.kept[()], UNKNOWN])
+        assert total == pytest.approx(1, rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    ("order", "min_count", "parts", "broadcast"), [(1, 1, 1, 0), (2, 2, 1, 10**6), (3, 1, 3, 50)]
+)
+def test_scores_are_those_of_the_recursion(spark, tmp_path, order, min_count, parts, broadcast):
     training = [*zipf_texts(1, 300), None, "", *["Always this"] * 9]
-    asked = [*training[:20], *zipf_texts(2, 20), None, "", "ALWAYS\x0cÉ", " ".join(training[:300] * 30)]
-    docs = [*enumerate(asked), (0, asked[0]), (0, asked[1]), (None, asked[2])]
-    plain = PlainKatz(training, order, min_count)
+    odd_texts = [None, "", "ALWAYS\x0cÉ", " ".join(training[:300] * 30)]
+    asked = [*training[:20], *zipf_texts(2, 20), *odd_texts]
+    docs = [*enumerate(asked), (0, asked[0]), (0, "same id"), (None, asked[2])]
     frame = with_clashing_columns(texts_frame(spark, enumerate(training)))
-    fit_katz(frame, order, min_count, folder=str(tmp_path))
-    model = KatzModel.load(spark, str(tmp_path))
-    scored = model.score(with_clashing_columns(texts_frame(spark, docs)), max_broadcast_ngrams=broadcast)
+    fit_katz(frame, order, min_count, parts=parts, folder=str(tmp_path))
+    assert len(list(tmp_path.glob("order=*/part=*"))) == order * parts
+
+    frame = with_clashing_columns(texts_frame(spark, docs))
+    scored = KatzModel.load(spark, str(tmp_path)).score(frame, max_broadcast_ngrams=broadcast)
     found = sorted(rows(scored, "doc_id", "n_tokens", "score"), key=lambda row: str(row[:2]))
-    wanted = [(n, len(tokens(text)) - 1, pytest.approx(plain.score(text), rel=1e-9)) for n, text in docs]
+    plain = PlainKatz(training, order, min_count)
+    wanted = [
+        (number, len(tokens(text)) - 1, pytest.approx(plain.score(text), rel=1e-9))
+        for number, text in docs
+    ]
     assert found == sorted(wanted, key=lambda row: str(row[:2]))
-    assert len(list(tmp_path.glob("order=*"))) == order
-    for context in [*list(plain.kept)[:40], ("always",)[: order - 1]]:
-        everything = [*plain.kept[()], UNKNOWN]
-        assert sum(plain.probability(word, context) for word in everything) == pytest.approx(1, rel=1e-12)
 
 
 def test_the_query_has_the_stated_base_and_beats_it_on_held_out_texts(spark, small_data):
