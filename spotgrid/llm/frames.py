@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,24 +14,24 @@ from spotgrid.workspace import output_folder
 # Computes a frame once, and returns it as a table.
 Stage = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Shuffle files would stay until a later garbage collection, and so add up over a job's steps.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held outside the heap, by the JVM and again by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 # The limit on broadcasts counts rows of about this size.
 _NARROW_ROW_BYTES = 32
 
 
 def written(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Write a frame as a new Parquet table, and return it as read back.
-
-    Spark is told to drop the shuffle files of the write once it has finished. They would otherwise
-    stay until some later garbage collection, and a job would need scratch space for all its steps.
-    """
+    """Write a frame as a new Parquet table under ``_STEP_SETTINGS``, and return it as read back."""
     spark = frame.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         frame.write.parquet(folder, partitionBy=partition_by)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -46,11 +46,12 @@ from spotgrid.llm.frames import (
 )
 from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
 from spotgrid.llm.words import BYTES_PER_WORD, Words, split_words
+from spotgrid.operators.tuning import MAX_BROADCAST_ROWS
 from spotgrid.sinks.files import MarkerFolder
 from spotgrid.workspace import output_folder
 
 # The n-grams that a task holds at once.
-_PER_SHARD = 1_000_000
+_PER_SHARD = 500_000
 _SUMMARY_FILE = "_model.json"
 # The token that ends every text, and that is the context of its first word.
 _BOUNDARY = 0
@@ -92,7 +93,7 @@ class KatzModel:
         docs: DataFrame,
         id_column: str = "doc_id",
         text_column: str = "text",
-        max_broadcast_ngrams: int = 2_000_000,
+        max_broadcast_ngrams: int = MAX_BROADCAST_ROWS,
     ) -> DataFrame:
         """``(id, n_tokens, n_known, base_score, score)`` for every row of ``docs``.
 
