@@ -35,7 +35,16 @@ from spotgrid.llm.arrays import (
     text_slices,
 )
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
-from spotgrid.llm.frames import id_and_text, row_key, shard_count, staged, text_bytes, unused_name
+from spotgrid.llm.frames import (
+    Stage,
+    id_and_text,
+    row_key,
+    scratch_tables,
+    shard_count,
+    staged,
+    text_bytes,
+    unused_name,
+)
 from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
 from spotgrid.llm.words import BYTES_PER_WORD, WHITE_SPACE, shingles, split_words
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
@@ -46,6 +55,8 @@ _WORDS_AT_ONCE = 1 << 15
 # A window stands for the subsequences of the least length that start from `first` to `last`.
 _WINDOW = "signature long, id long, centre int, first int, last int"
 _NO_CENTRE = -1
+_CANDIDATE = "id long, start long, source long, source_start long, unanimous array<boolean>"
+_OUTCOME = "key struct<id: long, digest: long>, start long, end long, source long, wording long"
 _REMOVAL = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 
 
@@ -97,7 +108,7 @@ def remove_repeated_passages(
     same id are one document in that sense, so a repeated row gives its result again. A row with a
     null id is neither cut nor a source.
     """
-    found = staged(repeated_passages(id_and_text(docs, id_column, text_column), search))
+    found = repeated_passages(id_and_text(docs, id_column, text_column), search)
     key, passages = unused_name(docs, "key"), unused_name(docs, "passages")
     by_document = found.groupBy("key").agg(F.collect_list(F.struct("start", "end", "source")))
     by_document = broadcast_if_few(by_document.toDF(key, passages), found.count())
@@ -121,32 +132,14 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
     texts = texts.dropna()
     windows = 2 * search.hashes * text_bytes(texts) / BYTES_PER_WORD / (search.width + 1)
     shards = shard_count(texts.sparkSession, windows, _WINDOWS_PER_SHARD)
-    candidates = staged(
-        _collisions(staged(_shared_windows(texts, search, shards)))
-        .groupBy(F.pmod(F.xxhash64("id"), shards))
-        .applyInArrow(
-            join_intervals,
-            "id long, start long, source long, source_start long, unanimous array<boolean>",
-        )
-    )
-    outcomes = staged(
-        _with_words(candidates, texts, search).mapInArrow(
-            partial(_verify, search),
-            "key struct<id: long, digest: long>, start long, end long, source long, wording long",
-        )
-    )
-    verified = outcomes.where("wording IS NULL").drop("wording")
-    unexplained = outcomes.where("wording IS NOT NULL").drop("source")
-    firsts = unexplained.groupBy("wording").agg(
-        F.min("key.id").alias("source"), F.max("key.id").alias("latest")
-    )
-    verbatim = (
-        join_skewed(unexplained, firsts.where("source < latest"), "wording")
-        .where("source < key.id")
-        .groupBy("key", F.floor(F.col("start") / search.min_words).alias("overlapping"))
-        .agg(F.min("start"), F.max("end"), F.min("source"))
-    )
-    return verified.union(verbatim.drop("overlapping"))
+    with scratch_tables(texts.sparkSession) as stage:
+        collisions = _collisions(stage(_shared_windows(texts, search, shards)))
+        by_document = collisions.groupBy(F.pmod(F.xxhash64("id"), shards))
+        candidates = stage(by_document.applyInArrow(join_intervals, _CANDIDATE))
+        lined_up = _with_words(candidates, stage(_involved_words(candidates, texts, stage)), search)
+        outcomes = stage(lined_up.mapInArrow(partial(_verify, search), _OUTCOME))
+        verified = outcomes.where("wording IS NULL").drop("wording")
+        return staged(verified.union(_verbatim(outcomes.where("wording IS NOT NULL"), search)))
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, shards: int) -> DataFrame:
@@ -170,7 +163,9 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, shards: int) -> Dat
         _, which, counts = np.unique(windows["signature"], return_inverse=True, return_counts=True)
         return windows.filter(pc.or_(windows["shared"], counts[which] > 1)).drop("shared")
 
-    dealt = texts.mapInArrow(deal, packed_schema(f"{_WINDOW}, shared boolean"))
+    # Where a window goes depends on its neighbours, so a task that runs again needs the same order.
+    in_order = texts.sortWithinPartitions("id", "text")
+    dealt = in_order.mapInArrow(deal, packed_schema(f"{_WINDOW}, shared boolean"))
     return dealt.groupBy("shard").applyInArrow(keep_shared, _WINDOW)
 
 
@@ -261,21 +256,24 @@ def _candidates(collisions: pa.Table, search: PassageSearch) -> pa.Table:
     )
 
 
-def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Candidates with the words of both sides, ``own`` and ``theirs``.
-
-    The source may end before the candidate does, or begin ``lead`` words after it.
-    """
+def _involved_words(candidates: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """``(id, key, words)`` for the texts on either side of a candidate."""
 
     @F.arrow_udf("array<int>")
     def hashed_words(texts: pa.Array) -> pa.Array:
         split = (split_words(texts[piece]) for piece in text_pieces(texts))
         return pa.concat_arrays([listed(one.hashes.astype(np.int32), one.sizes) for one in split])
 
-    involved = staged(candidates.selectExpr("explode(array(id, source)) AS id").distinct())
-    wanted = texts.join(broadcast_if_few(involved, involved.count()), "id", "left_semi")
-    words = wanted.select("id", row_key(wanted), hashed_words("text"))
-    words = staged(words.toDF("id", "key", "words"))
+    ids = stage(candidates.selectExpr("explode(array(id, source)) AS id").distinct())
+    involved = texts.join(broadcast_if_few(ids, ids.count()), "id", "left_semi")
+    return involved.select("id", row_key(involved), hashed_words("text")).toDF("id", "key", "words")
+
+
+def _with_words(candidates: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """Candidates with the words of both sides, ``own`` and ``theirs``.
+
+    The source may end before the candidate does, or begin ``lead`` words after it.
+    """
     return (
         candidates.withColumn("length", F.array_size("unanimous") + search.min_words - 1)
         .withColumn("lead", F.expr("greatest(-source_start, 0)"))
@@ -323,10 +321,20 @@ def _outcomes(candidates: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.
 
     equal = own == theirs
     cut_whole = verified & equal[starts] & equal[starts + search.width - 1]
-    unexplained = starts[unanimous & ~cut_whole]
+    begins, ends, wordings = _wordings(starts[unanimous & ~cut_whole], row_of, own, search)
+    yield report(begins, ends, pa.array(wordings))
+
+
+def _wordings(
+    starts: np.ndarray, row_of: np.ndarray, own: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words that subsequences cover, and a hash of them. Equal ones that overlap become one."""
     covering = np.append(np.arange(0, search.width - 1, search.shingle_words), search.width - 1)
-    wording = own[unexplained[:, None] + covering] @ (mix(covering) | 1)
-    yield report(unexplained, unexplained + search.min_words, pa.array(wording.view(np.int64)))
+    wordings = (own[starts[:, None] + covering] @ (mix(covering) | 1)).view(np.int64)
+    order = np.argsort(wordings, kind="stable")
+    starts, wordings = starts[order], wordings[order]
+    opens = changes(wordings, row_of[starts]) | (starts - np.roll(starts, 1) > search.min_words)
+    return starts[opens], starts[np.roll(opens, -1)] + search.min_words, wordings[opens]
 
 
 def _trimmed_runs(
@@ -341,6 +349,20 @@ def _trimmed_runs(
     return begins[long_enough], ends[long_enough]
 
 
+def _verbatim(unexplained: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stretches whose wording an earlier text has. Those that start close by are merged."""
+    holders = unexplained.groupBy("wording").agg(
+        F.min("key.id").alias("earliest"), F.max("key.id").alias("latest")
+    )
+    return (
+        join_skewed(unexplained, holders.where("earliest < latest"), "wording")
+        .where("earliest < key.id")
+        .groupBy("key", F.floor(F.col("start") / search.min_words).alias("vicinity"))
+        .agg(F.min("start"), F.max("end"), F.min("earliest"))
+        .drop("vicinity")
+    )
+
+
 def _cut(text: Column, passages: Column) -> Column:
     """A struct of what is left of the ``text`` and what was ``removed``, for sorted passages."""
 
