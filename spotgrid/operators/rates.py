@@ -101,7 +101,7 @@ class RateCalendar:
 
 
 def is_converted() -> Column:
-    """After :func:`with_seed`: whether a range both wants NOK and has a rate to start from."""
+    """After ``with_seed``: whether a range both wants NOK and has a rate to start from."""
     return F.col("convert_to_nok") & F.isnotnull("seed_date")
 
 
