@@ -7,7 +7,7 @@ import pytest
 
 from spotgrid import Catalog, plans, schemas
 from spotgrid.analytics import coupling, quality, revisions
-from spotgrid.operators import pricing
+from spotgrid.operators import pricing, tuning
 from spotgrid.operators.points import invalid_points
 from spotgrid.operators.wanted import WantedDays
 from spotgrid.streaming.prices import NokFeedJob
@@ -120,11 +120,19 @@ def test_a_hot_zone_is_split_when_the_catalog_is_too_large_to_broadcast(session)
     "name", ["day_ahead_prices", "step_series", "prices_as_known", "archive_reconcile"]
 )
 def test_the_plan_for_heavy_demand_gives_the_same_rows(spark, awkward_data, monkeypatch, name):
-    def salted_without_broadcast(days, market, **limits):
-        return WantedDays(days, market, max_broadcast=0, days_per_task=2)
+    joins = []
+
+    class SaltedWithoutBroadcast(WantedDays):
+        def __init__(self, days, market, **limits):
+            super().__init__(days, market, max_broadcast=0, days_per_task=2)
+
+        def join(self, *arguments):
+            joins.append(super().join(*arguments))
+            return joins[-1]
 
     for module in (pricing, quality, revisions):
-        monkeypatch.setattr(module, "WantedDays", salted_without_broadcast)
+        monkeypatch.setattr(module, "WantedDays", SaltedWithoutBroadcast)
+    monkeypatch.setattr(tuning, "MAX_BROADCAST_ROWS", 0)
     result = JOBS[name](spark, awkward_data)
-    assert "lane" in physical_plan(result)
+    assert joins and all("lane" in physical_plan(join) for join in joins)
     assert_same_rows(result, expected(awkward_data, name))
