@@ -1,7 +1,7 @@
 """Validate and decode the price service's XML replies.
 
-Spark's own XML reader lets cut-off bodies and trailing text pass, and its XPath functions fail the
-job on them. Tasks therefore parse each reply strictly, and Spark checks and converts the values.
+A reply counts only if all of it is well-formed, whatever prefixes it uses, and a bad one must not
+fail the job. Tasks therefore parse each reply strictly, and Spark checks and converts the values.
 """
 
 import sys
