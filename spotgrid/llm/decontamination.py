@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm.arrays import flattened, listed, offsets_of, pieces, ranges, text_slices
 from spotgrid.llm.frames import id_and_text, row_key, staged, unused_name
-from spotgrid.llm.words import Words, letters_and_digits, shingles, split_words
+from spotgrid.llm.words import Words, alphanumeric_words, shingles
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
 
 _BLOCKS = 4
@@ -196,7 +196,7 @@ def _weighted_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = split_words(batch["text"], letters_and_digits)
+            words = alphanumeric_words(batch["text"])
             counts = np.maximum(words.sizes - search.shingle_words + 1, 0)
             own = shingles(words.hashes, search.shingle_words)[ranges(words.offsets[:-1], counts)]
             columns = {
@@ -286,7 +286,7 @@ def _scan(
         return
     items = _Items(block.value, search)
     for batch in text_slices(batches):
-        if leaks := items.leaks(split_words(batch["text"], letters_and_digits)):
+        if leaks := items.leaks(alphanumeric_words(batch["text"])):
             texts, numbers = map(list, zip(*leaks))
             named = batch["key"].take(texts), items.ids.take(numbers).combine_chunks()
             columns = [*named, *map(pa.array, zip(*leaks.values()))]

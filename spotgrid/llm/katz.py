@@ -45,7 +45,7 @@ from spotgrid.llm.frames import (
     written,
 )
 from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
-from spotgrid.llm.words import BYTES_PER_WORD, Words, split_words
+from spotgrid.llm.words import BYTES_PER_WORD, Words, spaced_words
 from spotgrid.operators.tuning import MAX_BROADCAST_ROWS
 from spotgrid.sinks.files import MarkerFolder
 from spotgrid.workspace import output_folder
@@ -248,7 +248,7 @@ def _counts(texts: DataFrame, part: _Part, shards: int, min_count: int) -> DataF
     """
 
     def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ngrams = part.ngrams(split_words(batch["text"])).select(["order", "context", "suffix"])
+        ngrams = part.ngrams(spaced_words(batch["text"])).select(["order", "context", "suffix"])
         return ngrams.append_column("count", pa.array(np.ones(len(ngrams), np.int8)))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,7 +347,7 @@ def _lookups(
     frequent_keys, weights, seen = (column.to_numpy() for column in frequent.value.columns)
     index = pd.Index(frequent_keys)
     for batch in text_slices(batches):
-        names, words = batch.select(["id", "digest"]), split_words(batch["text"])
+        names, words = batch.select(["id", "digest"]), spaced_words(batch["text"])
         ngrams = part.ngrams(words)
         places = index.get_indexer(ngrams["key"].to_numpy())
         is_frequent = places >= 0

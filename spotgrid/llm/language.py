@@ -10,7 +10,6 @@ Letter vectors are hashed from code points, so every script works without an alp
 Texts are never shuffled: in training, a task sends one profile per language.
 """
 
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -118,10 +117,6 @@ def keep_identified(
     return docs.where(found["language"].isin(wanted) & (found["score"] >= min_score))
 
 
-def _letters(character: str) -> str:
-    return character.lower()[0] if unicodedata.category(character)[0] in "LM" else " "
-
-
 class _Trigrams:
     """The letter trigrams of some texts. Whatever lies between two words reads as one space.
 
@@ -129,7 +124,7 @@ class _Trigrams:
     """
 
     def __init__(self, texts: pa.Array, dimensions: int) -> None:
-        codes, text_starts = folded_codes(texts, _letters)
+        codes, text_starts = folded_codes(texts, "LM")
         in_word = codes != SPACE
         kept = np.flatnonzero(np.concatenate(([True], in_word[1:] | in_word[:-1])))
         present = np.bincount(codes) > 0

@@ -15,6 +15,8 @@
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise
+from string import whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,9 @@ from spotgrid.llm.arrays import (
     offsets_of,
     pieces,
     ranges,
-    strings,
     text_pieces,
     text_slices,
+    utf8_bytes,
 )
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
 from spotgrid.llm.frames import (
@@ -46,7 +48,7 @@ from spotgrid.llm.frames import (
     unused_name,
 )
 from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
-from spotgrid.llm.words import BYTES_PER_WORD, WHITE_SPACE, shingles, split_words
+from spotgrid.llm.words import BYTES_PER_WORD, shingles, spaced_words
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
 
 _WINDOWS_PER_SHARD = 250_000
@@ -175,7 +177,7 @@ def _windows(texts: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.Record
     A subsequence that holds its smallest shingle twice lines up with nothing, and in a refrain
     there is one at every word. Each run of those becomes a single window without a centre.
     """
-    words = split_words(texts["text"])
+    words = spaced_words(texts["text"])
     tokens = shingles(words.hashes, search.shingle_words)
     starts, ends = words.offsets[:-1], words.offsets[1:] - search.shingle_words + 1
 
@@ -261,7 +263,7 @@ def _involved_words(candidates: DataFrame, texts: DataFrame, stage: Stage) -> Da
 
     @F.arrow_udf("array<int>")
     def hashed_words(texts: pa.Array) -> pa.Array:
-        split = (split_words(texts[piece]) for piece in text_pieces(texts))
+        split = (spaced_words(texts[piece]) for piece in text_pieces(texts))
         return pa.concat_arrays([listed(one.hashes.astype(np.int32), one.sizes) for one in split])
 
     ids = stage(candidates.selectExpr("explode(array(id, source)) AS id").distinct())
@@ -370,23 +372,26 @@ def _cut(text: Column, passages: Column) -> Column:
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
         results = []
         for piece in text_pieces(texts):
-            words = split_words(texts[piece])
+            words = spaced_words(texts[piece])
             starts = np.split(words.starts, words.offsets[1:-1])
-            for old, own, found in zip(strings(texts[piece]), starts, lists[piece].to_pylist()):
+            for old, own, found in zip(utf8_bytes(texts[piece]), starts, lists[piece].to_pylist()):
                 results.append(_without(old, own, found) if found else (None, []))
         return pa.array(results, pa.struct({"text": pa.string(), "removed": pa.list_(_REMOVAL)}))
 
     return cut(text, passages)
 
 
-def _without(text: str, word_starts: np.ndarray, passages: list[dict]) -> tuple[str, list[dict]]:
-    edges = np.append(word_starts, len(text))
-    kept, removed, position = [], [], 0
+def _without(text: bytes, word_starts: np.ndarray, passages: list[dict]) -> tuple[str, list[tuple]]:
+    """What is left of a text, and its cuts in characters. Passages that touch make one cut."""
+    word_edges, edges, sources = np.append(word_starts, len(text)), [0], []
     for passage in passages:
-        start, end = int(edges[passage["start"]]), int(edges[passage["end"]])
-        if not removed or start > position:
-            kept.append(text[position:start])
-            removed.append({"start": start, "source_id": passage["source"]})
-        position = removed[-1]["end"] = max(position, end)
-    left = "".join(kept) + text[position:]
-    return left.rstrip(WHITE_SPACE) if position == len(text) else left, removed
+        start, end = word_edges[passage["start"]], word_edges[passage["end"]]
+        if sources and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+            sources.append(passage["source"])
+    parts = [text[start:end].decode(errors="replace") for start, end in pairwise([*edges, None])]
+    places = list(accumulate(map(len, parts)))
+    left, cuts = "".join(parts[::2]), list(zip(places[::2], places[1::2], sources))
+    return (left if parts[-1] else left.rstrip(whitespace)), cuts

@@ -1,49 +1,25 @@
 """The words and word shingles of many texts at once, as arrays of 64-bit hashes."""
 
 import unicodedata
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from spotgrid.llm.arrays import mix, offsets_of, ranges, strings
+from spotgrid.llm.arrays import mix, offsets_of, ranges, strings, utf8_bytes
 
 SPACE = ord(" ")
-WHITE_SPACE = " \t\n\v\f\r"
 # A word and its space in ordinary text, for sizing shards before any text has been split.
 BYTES_PER_WORD = 6
 
-# Maps a character to the one that stands for it in a word, or to a space if it separates words.
-Folding = Callable[[str], str]
-
-
-def between_spaces(character: str) -> str:
-    """Words are what ASCII white space separates, with A-Z lower-cased."""
-    if character in WHITE_SPACE:
-        return " "
-    return character.lower() if character.isascii() else character
-
-
-def letters_and_digits(character: str) -> str:
-    """Words are runs of letters, marks and digits of any script, lower-cased."""
-    return character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " "
-
-
-def folded_codes(texts: pa.Array, folding: Folding) -> tuple[np.ndarray, np.ndarray]:
-    """The folded code points of texts with a space around each, and where each text begins."""
-    decoded = list(strings(texts))
-    codes = np.frombuffer(" ".join(["", *decoded, ""]).encode("utf-32-le"), np.uint32)
-    table = np.bincount(codes).astype(np.uint32)
-    present = np.flatnonzero(table)
-    table[present] = [ord(folding(chr(code))) for code in present.tolist()]
-    return table.take(codes), offsets_of([len(text) + 1 for text in decoded]) + 1
+_ASCII_FOLDING = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 
 class Words(NamedTuple):
     """The words of some texts; those of text ``i`` are ``offsets[i]:offsets[i + 1]``.
 
-    ``starts`` and ``ends`` count characters from the beginning of each word's own text.
+    ``starts`` and ``ends`` count from the beginning of each word's own text. A null text has no
+    words.
     """
 
     hashes: np.ndarray
@@ -61,22 +37,33 @@ class Words(NamedTuple):
         return np.searchsorted(self.offsets, positions, "right") - 1
 
 
-def split_words(texts: pa.Array, folding: Folding = between_spaces) -> Words:
-    """Find and hash the words of whole texts. A null text has none.
+def spaced_words(texts: pa.Array) -> Words:
+    """What ASCII white space separates, with A-Z lower-cased. Places are counted in bytes."""
+    encoded = list(utf8_bytes(texts))
+    folded = b" ".join([b"", *encoded, b""]).translate(_ASCII_FOLDING)
+    return _words(np.frombuffer(folded, np.uint8), _text_starts(encoded))
+
+
+def alphanumeric_words(texts: pa.Array) -> Words:
+    """Runs of letters, marks and digits, lower-cased. Places are counted in characters."""
+    return _words(*folded_codes(texts, "LMN"))
+
 
-    A word's hash is the sum of its characters, each times a random factor for its place.
+def folded_codes(texts: pa.Array, categories: str) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of texts with a space around each, and where each text begins.
+
+    Characters of the given major Unicode categories are lower-cased, and all others become spaces.
     """
-    codes, text_starts = folded_codes(texts, folding)
-    in_word = codes != SPACE
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    lengths = ends - starts
-    terms = mix(np.arange(lengths.max(initial=0))).take(ranges(0, lengths))
-    terms *= codes[in_word] + 1
-    hashes = mix(np.diff(np.cumsum(terms)[np.cumsum(lengths) - 1], prepend=np.uint64(0)))
-    offsets = np.searchsorted(starts, text_starts)
-    origins = np.repeat(text_starts[:-1], np.diff(offsets))
-    return Words(hashes, starts - origins, ends - origins, offsets)
+
+    def folded(character: str) -> str:
+        return character.lower()[0] if unicodedata.category(character)[0] in categories else " "
+
+    decoded = list(strings(texts))
+    codes = np.frombuffer(" ".join(["", *decoded, ""]).encode("utf-32-le"), np.uint32)
+    table = np.bincount(codes).astype(np.uint32)
+    present = np.flatnonzero(table)
+    table[present] = [ord(folded(chr(code))) for code in present.tolist()]
+    return table.take(codes), _text_starts(decoded)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -86,3 +73,32 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for place, factor in enumerate(mix(np.arange(size)) | 1):
         total += words[place : place + count].astype(np.uint64, copy=False) * factor
     return mix(total)
+
+
+def _text_starts(texts: list[str] | list[bytes]) -> np.ndarray:
+    return offsets_of([len(text) + 1 for text in texts]) + 1
+
+
+def _words(units: np.ndarray, text_starts: np.ndarray) -> Words:
+    in_word = units != SPACE
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    hashes = _hashes(units.tobytes(), starts * units.itemsize, (ends - starts) * units.itemsize)
+    offsets = np.searchsorted(starts, text_starts)
+    origins = np.repeat(text_starts[:-1], np.diff(offsets))
+    return Words(hashes, starts - origins, ends - origins, offsets)
+
+
+def _hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash stretches of bytes, eight at a time, each eight together with how many are left."""
+    eights = np.ndarray(len(data), "<i8", data + bytes(8), strides=1)
+
+    def hashed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        unused_bits = 8 * np.maximum(8 - left, 0)
+        return mix((eights[places] << unused_bits) ^ (left * 0x2545F4914F6CDD1D))
+
+    hashes = hashed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    np.add.at(hashes, owners, hashed(starts[owners] + skipped, lengths[owners] - skipped))
+    return hashes

@@ -92,6 +92,18 @@ def test_passages_made_of_common_lines_are_found(spark):
     assert_matches_a_plain_search(docs, result, 20)
 
 
+def test_nearly_all_passages_at_the_threshold_are_found(spark):
+    """With a word changed in the middle, each 50 of the 60 words have a similarity of 41 / 51."""
+    docs = []
+    for seed in range(200):
+        passage = words(seed, 60)
+        edited = [*words(1000 + seed, 30), *passage[:30], "changed", *passage[31:]]
+        docs += [(2 * seed, " ".join(passage)), (2 * seed + 1, " ".join(edited))]
+    result = remove_repeated_passages(texts_frame(spark, docs)).where("size(removed) > 0")
+    cut = rows(result, "doc_id", "text")
+    assert len(cut) >= 194 and all(text == prose(1000 + number // 2, 30) for number, text in cut)
+
+
 def test_hand_worked_and_odd_rows(spark):
     passage, long_text = words(1, 120), prose(2, 150_000)
     edited = [*passage[:30], "changed", *passage[31:90], "inserted", *passage[90:]]
@@ -123,6 +135,8 @@ def test_hand_worked_and_odd_rows(spark):
     assert ids_and_texts(result) == Counter(wanted)
     removed = {row["doc_id"]: row["removed"] for row in result}
     assert removed[4] == [{"start": 6, "end": len(whole) + 7, "source_id": 1}]
+    after_wide_characters = next(row["removed"] for row in result if row["text"] == cut[0][2])
+    assert after_wide_characters == [{"start": 6, "end": len(fifty) + 8, "source_id": 1}]
     assert removed[1] == removed[8] == removed[None] == []
     assert all(map(keeps_clashing_columns, result))
 
