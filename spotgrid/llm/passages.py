@@ -117,6 +117,8 @@ def remove_repeated_passages(
     joined = docs.join(by_document, row_key(docs, id_column, text_column) == F.col(key), "left")
     text = F.col(text_column).cast("string")
     cut = _cut(F.when(F.col(passages).isNotNull(), text), F.sort_array(passages))
+    # Behind a generator, the cut is not made a second time for a filter on its result.
+    joined, cut = joined.withColumn(passages, F.explode(F.array(cut))), F.col(passages)
     edited = {text_column: F.coalesce(cut["text"], text), removed_column: cut["removed"]}
     return joined.withColumns(edited).drop(key, passages)
 

@@ -11,6 +11,7 @@ from spotgrid.llm import passages, queries
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
 from spotgrid.llm.passages import PassageSearch, remove_repeated_passages
 from tests.building import records, rows
+from tests.comparison import physical_plan
 from tests.llm.corpora import (
     ids_and_texts,
     keeps_clashing_columns,
@@ -100,6 +101,7 @@ def test_nearly_all_passages_at_the_threshold_are_found(spark):
         edited = [*words(1000 + seed, 30), *passage[:30], "changed", *passage[31:]]
         docs += [(2 * seed, " ".join(passage)), (2 * seed + 1, " ".join(edited))]
     result = remove_repeated_passages(texts_frame(spark, docs)).where("size(removed) > 0")
+    assert physical_plan(result).count("ArrowEvalPython") == 1
     cut = rows(result, "doc_id", "text")
     assert len(cut) >= 194 and all(text == prose(1000 + number // 2, 30) for number, text in cut)
 
