@@ -68,9 +68,12 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def row_key(docs: DataFrame, id_column: str = "id", text_column: str = "text") -> Column:
-    """A join key for a document that also works if its id is null or used for other texts too."""
+    """A join key for a document that also works if its id is null or used for other texts too.
+
+    It has the type that it is read back with, so a join casts neither side and can reuse a shuffle.
+    """
     digest = F.xxhash64(docs[text_column].cast("string"))
-    return F.struct(docs[id_column].cast("long").alias("id"), digest.alias("digest"))
+    return F.struct(docs[id_column], digest).cast("struct<id: long, digest: long>")
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

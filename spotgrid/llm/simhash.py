@@ -81,11 +81,12 @@ def drop_near_duplicates(
     firsts = classes.where("key.id <=> component_id")
     winners = firsts.groupBy("component").agg(F.min("key").alias(key)).select(key)
     other_columns = F.to_json(F.struct("*").dropFields(text_column))
+    # The join reuses the window's shuffle. A semi join would be moved before it, and add another.
     return (
         docs.withColumns({key: row_key(docs, id_column, text_column), place: other_columns})
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
         .where(F.col(place) == 1)
-        .join(winners, key, "left_semi")
+        .join(winners, key)
         .drop(key, place)
     )
 

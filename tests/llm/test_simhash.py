@@ -9,10 +9,12 @@ import pytest
 import xxhash
 
 from spotgrid.llm import queries
+from spotgrid.llm.frames import staged
 from spotgrid.llm.linking import spanning_stars
 from spotgrid.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_classes
 from spotgrid.workspace import small_frame
 from tests.building import records, rows
+from tests.comparison import physical_plan
 from tests.llm.corpora import (
     keeps_clashing_columns,
     prose,
@@ -91,9 +93,14 @@ def test_odd_rows_get_their_fingerprint_and_class(spark):
     assert sorted(((a, b % 2**64, c) for a, b, c in found), key=str) == sorted(wanted, key=str)
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
-    docs = with_clashing_columns(texts_frame(spark, ODD_TEXTS))
-    kept = records(drop_near_duplicates(docs))
+def test_exactly_one_row_of_each_class_stays_after_one_shuffle_of_the_texts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = staged(with_clashing_columns(texts_frame(session, ODD_TEXTS)))
+    result = drop_near_duplicates(docs)
+    steps = physical_plan(result, "formatted").split("\n\n")[1:]
+    assert sum(") Exchange" in step and "text#" in step for step in steps) == 1
+    kept = records(result)
     assert sorted((row["doc_id"] for row in kept), key=str) == [1, 4, 6, 7, 9, 9, None]
     assert all(list(row) == docs.columns and keeps_clashing_columns(row) for row in kept)
 
