@@ -10,6 +10,8 @@
 5. A passage can be a short refrain, or be made of parts that were each first seen elsewhere, so
    that it lines up with no source. The subsequences that collided under every hash function and
    were not verified are therefore matched by their words. With that, no verbatim repeat is missed.
+6. The windows that collided often enough and still have uncut words are verified against all
+   :mod:`other earlier holders <spotgrid.llm.variants>` of their signatures.
 """
 
 from collections.abc import Iterable, Iterator
@@ -48,6 +50,7 @@ from spotgrid.llm.frames import (
     unused_name,
 )
 from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
+from spotgrid.llm.variants import trimmed_runs, variant_passages
 from spotgrid.llm.words import BYTES_PER_WORD, shingles, spaced_words
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
 
@@ -57,7 +60,10 @@ _WORDS_AT_ONCE = 1 << 15
 # A window stands for the subsequences of the least length that start from `first` to `last`.
 _WINDOW = "signature long, id long, centre int, first int, last int"
 _NO_CENTRE = -1
-_CANDIDATE = "id long, start long, source long, source_start long, unanimous array<boolean>"
+_CANDIDATE = (
+    "id long, start long, source long, source_start long, unanimous array<boolean>, "
+    "contested array<struct<signature: long, centre: int, first: int, last: int>>"
+)
 _OUTCOME = "key struct<id: long, digest: long>, start long, end long, source long, wording long"
 _REMOVAL = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 
@@ -137,13 +143,18 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
     windows = 2 * search.hashes * text_bytes(texts) / BYTES_PER_WORD / (search.width + 1)
     shards = shard_count(texts.sparkSession, windows, _WINDOWS_PER_SHARD)
     with scratch_tables(texts.sparkSession) as stage:
-        collisions = _collisions(stage(_shared_windows(texts, search, shards)))
-        by_document = collisions.groupBy(F.pmod(F.xxhash64("id"), shards))
+        shared = stage(_shared_windows(texts, search, shards))
+        by_document = _collisions(shared).groupBy(F.pmod(F.xxhash64("id"), shards))
         candidates = stage(by_document.applyInArrow(join_intervals, _CANDIDATE))
-        lined_up = _with_words(candidates, stage(_involved_words(candidates, texts, stage)), search)
+        words = stage(_involved_words(candidates, texts, stage))
+        lined_up = _with_words(candidates, words, search)
         outcomes = stage(lined_up.mapInArrow(partial(_verify, search), _OUTCOME))
         verified = outcomes.where("wording IS NULL").drop("wording")
-        return staged(verified.union(_verbatim(outcomes.where("wording IS NOT NULL"), search)))
+        found = stage(verified.union(_verbatim(outcomes.where("wording IS NOT NULL"), search)))
+        contested = candidates.select("id", F.inline("contested"))
+        centred = shared.where(F.col("centre") != _NO_CENTRE)
+        variants = variant_passages(contested, centred, words, found, search, stage)
+        return staged(found.union(variants))
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, shards: int) -> DataFrame:
@@ -207,16 +218,20 @@ def _windows(texts: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.Record
 def _collisions(windows: DataFrame) -> DataFrame:
     """Each window with the ``source`` text and the ``shift`` to the first of its signature.
 
-    A window without a centre collides with itself.
+    A window without a centre collides with itself. The ``signature`` is null unless another text
+    than that source may be an earlier holder of it.
     """
     has_centre = F.col("centre") != _NO_CENTRE
-    centred = windows.where(has_centre)
-    firsts = centred.groupBy("signature").agg(F.min(F.struct("id", "centre")).alias("origin"))
+    centred, own = windows.where(has_centre), ("id", "centre", "first", "last")
+    firsts = centred.groupBy("signature").agg(
+        F.min(F.struct("id", "centre")).alias("origin"), (F.count("*") > 2).alias("has_others")
+    )
+    signature = "if(has_others AND origin.id < id, signature, NULL) AS signature"
     return (
         join_skewed(centred, firsts, "signature")
         .where("struct(id, centre) != origin")
-        .selectExpr("id", "first", "last", "origin.id AS source", "origin.centre - centre AS shift")
-        .union(windows.where(~has_centre).selectExpr("id", "first", "last", "id", "0"))
+        .selectExpr(*own, "origin.id AS source", "origin.centre - centre AS shift", signature)
+        .union(windows.where(~has_centre).selectExpr(*own, "id", "0", "NULL"))
     )
 
 
@@ -226,6 +241,8 @@ def _candidates(collisions: pa.Table, search: PassageSearch) -> pa.Table:
     ``unanimous`` has an entry for each start, which says whether every hash function collides
     there. The windows of one function never share a start, so intervals are counted without telling
     the functions apart. All documents lie on one axis, far from each other.
+
+    ``contested`` lists the windows of the run that may have other sources.
     """
     alignment = ("id", "source", "shift")
     collisions = collisions.sort_by([(name, "ascending") for name in (*alignment, "first")])
@@ -249,6 +266,10 @@ def _candidates(collisions: pa.Table, search: PassageSearch) -> pa.Table:
         listed(depth(ranges(firsts[runs[piece]], sizes[piece])) >= search.hashes, sizes[piece])
         for piece in pieces(sizes, _WORDS_AT_ONCE)
     ]
+    is_contested = collisions["signature"].is_valid().to_numpy()[kept]
+    contested = collisions.select(["signature", "centre", "first", "last"]).take(kept[is_contested])
+    fields = [column.combine_chunks() for column in contested.columns]
+    contested = pa.StructArray.from_arrays(fields, contested.column_names)
     return pa.table(
         {
             "id": ids[runs],
@@ -256,6 +277,7 @@ def _candidates(collisions: pa.Table, search: PassageSearch) -> pa.Table:
             "source": sources[runs],
             "source_start": starts + shifts[runs],
             "unanimous": pa.chunked_array(unanimous, pa.list_(pa.bool_())),
+            "contested": listed(contested, np.add.reduceat(is_contested, breaks, dtype=np.int64)),
         }
     )
 
@@ -318,9 +340,7 @@ def _outcomes(candidates: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.
         columns = [rows["key"], begins + moved, ends + moved, rows["source"], wording]
         return pa.record_batch(columns, ["key", "start", "end", "source", "wording"])
 
-    salt = mix(row_of[: len(own)])
-    shared = np.flatnonzero(pc.is_in(pa.array(own ^ salt), pa.array(theirs ^ salt)))
-    begins, ends = _trimmed_runs(starts[verified], row_of, shared, search)
+    begins, ends = trimmed_runs(own, theirs, starts[verified], row_of, search)
     yield report(begins, ends, pa.nulls(len(begins), pa.int64()))
 
     equal = own == theirs
@@ -341,18 +361,6 @@ def _wordings(
     return starts[opens], starts[np.roll(opens, -1)] + search.min_words, wordings[opens]
 
 
-def _trimmed_runs(
-    starts: np.ndarray, row_of: np.ndarray, shared: np.ndarray, search: PassageSearch
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words that runs of consecutive starts cover, from their first to last shared shingle."""
-    opens = changes(starts - np.arange(len(starts)), row_of[starts])
-    begins = shared[np.searchsorted(shared, starts[opens])]
-    ends = shared[np.searchsorted(shared, starts[np.roll(opens, -1)] + search.width) - 1]
-    ends = ends + search.shingle_words
-    long_enough = ends - begins >= search.min_words
-    return begins[long_enough], ends[long_enough]
-
-
 def _verbatim(unexplained: DataFrame, search: PassageSearch) -> DataFrame:
     """The stretches whose wording an earlier text has. Those that start close by are merged."""
     holders = unexplained.groupBy("wording").agg(

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spotgrid.llm import passages, queries
+from spotgrid.llm import passages, queries, variants
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
 from spotgrid.llm.passages import PassageSearch, remove_repeated_passages
 from tests.building import records, rows
@@ -106,6 +107,56 @@ def test_nearly_all_passages_at_the_threshold_are_found(spark):
     assert len(cut) >= 194 and all(text == prose(1000 + number // 2, 30) for number, text in cut)
 
 
+def words_cut_by_all_pairs(copies: list[list[str]]) -> list[set[int]]:
+    """The words that each of some lined-up copies loses to all those before it."""
+    shingles = [[tuple(copy[at : at + 5]) for at in range(len(copy) - 4)] for copy in copies]
+    bits = {shingle: 1 << number for number, shingle in enumerate(set().union(*shingles))}
+    shingles = [[bits[shingle] for shingle in own] for own in shingles]
+    windows = [[sum(set(own[at : at + 46])) for at in range(len(own) - 45)] for own in shingles]
+    cuts = [set() for _ in copies]
+    for earlier, later in combinations(range(len(copies)), 2):
+        pairs = zip(windows[earlier], windows[later])
+        similar = [(a & b).bit_count() / (a | b).bit_count() >= 0.8 for a, b in pairs]
+        for is_similar, run in groupby(range(len(similar)), similar.__getitem__):
+            if is_similar:
+                run = list(run)
+                covered = range(run[0], run[-1] + 46)
+                shared = [at for at in covered if shingles[earlier][at] == shingles[later][at]]
+                if shared[-1] + 5 - shared[0] >= 50:
+                    cuts[later].update(range(shared[0], shared[-1] + 5))
+    return cuts
+
+
+@pytest.mark.parametrize("tile_side", [variants._TILE_SIDE, 40])
+def test_crowds_of_edited_copies_are_cut_as_by_all_pairs(spark, monkeypatch, tile_side):
+    monkeypatch.setattr(variants, "_TILE_SIDE", tile_side)
+    chance, copies, wanted = random.Random(1), [], []
+    for seed in range(6):
+        crowd = [[f"before{n}", *words(seed, 60), f"after{n}"] for n in range(200)]
+        for number, copy in enumerate(crowd):
+            copy[chance.randint(1, 60)] = f"changed{number}"
+        copies += crowd
+        wanted += words_cut_by_all_pairs(crowd)
+    texts = list(map(" ".join, copies))
+    found = [set() for _ in texts]
+    for row in records(remove_repeated_passages(texts_frame(spark, enumerate(texts)))):
+        for cut in row["removed"]:
+            edges = (len(texts[row["doc_id"]][: cut[edge]].split()) for edge in ("start", "end"))
+            found[row["doc_id"]].update(range(*edges))
+    assert all(own <= plain for own, plain in zip(found, wanted))
+    assert sum(map(len, found)) >= 0.98 * sum(map(len, wanted)) > 0
+
+
+def test_a_source_is_found_behind_texts_that_hold_only_parts_of_it(spark):
+    passage = words(1, 60)
+    parts = [[*words(2, 60), *passage[:40]], [*passage[20:], *words(3, 60)]]
+    parts += [[*words(10 + n, 9), *passage[n : n + 42], *words(40 + n, 9)] for n in range(19)]
+    kept = list(enumerate(map(" ".join, [*parts, passage])))
+    edited = " ".join(["Kept", *passage[:30], "changed", *passage[31:]])
+    result = records(remove_repeated_passages(texts_frame(spark, [*kept, (99, edited)])))
+    assert ids_and_texts(result) == Counter([*kept, (99, "Kept")])
+
+
 def test_hand_worked_and_odd_rows(spark):
     passage, long_text = words(1, 120), prose(2, 150_000)
     edited = [*passage[:30], "changed", *passage[31:90], "inserted", *passage[90:]]
