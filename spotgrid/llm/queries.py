@@ -125,7 +125,7 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a bigram model of six sevenths of the documents."""
     docs = read_input(spark, data_dir, "documents")
     held_out = _held_out(folds=7)
-    model = fit_katz(docs.where(~held_out), order=2)
+    model = fit_katz(docs.where(~held_out), order=2, min_count=1)
     return model.score(docs).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -120,6 +120,14 @@ def test_the_query_has_the_stated_base_and_beats_it_on_held_out_texts(spark, sma
     assert list(numbers) == ids and sum(base) < sum(own) < 0
 
 
+def test_the_query_scores_with_the_bigrams_seen_once(spark, tmp_path):
+    docs = list(enumerate(zipf_texts(1, 200)))
+    texts_frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    plain = PlainKatz([text for number, text in docs if zlib.crc32(b"%d" % number) % 7 != 2], 2, 1)
+    wanted = [(number, pytest.approx(plain.score(text), rel=1e-9)) for number, text in docs]
+    assert rows(queries.lm_scoring(spark, str(tmp_path)), "doc_id", "score") == wanted
+
+
 def test_empty_tables(spark):
     model = fit_katz(texts_frame(spark, []))
     assert rows(model.score(texts_frame(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
