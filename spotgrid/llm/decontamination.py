@@ -7,7 +7,8 @@ are then verified by their exact weighted Jaccard similarity on word shingles.
 
 Items of nearly the same length share a window size, so that the work grows with the logarithm of
 the lengths and not with their number. An item that is a little longer than its window is indexed at
-each offset, and is always verified whole.
+each offset, and is always verified whole. One that is shorter than a shingle is a single shingle,
+whose hash is its fingerprint.
 
 The corpus is never shuffled. The benchmark is broadcast, in blocks of a bounded size.
 """
@@ -66,7 +67,8 @@ class LeakSearch:
         ladder = [self.shingle_words]
         while ladder[-1] < lengths.max(initial=0):
             ladder.append(math.floor(ladder[-1] * self.size_step) + 1)
-        return np.take(ladder, np.searchsorted(ladder, lengths, "right") - 1)
+        sizes = np.take(ladder, np.searchsorted(ladder, lengths, "right") - 1)
+        return np.where(lengths < self.shingle_words, lengths, sizes)
 
 
 def benchmark_leaks(
@@ -84,7 +86,8 @@ def benchmark_leaks(
     stretch, the first one if several tie. It is empty for a clean, null or empty text.
 
     Words are runs of letters and digits, lower-cased, so neither punctuation nor spacing hides a
-    leak. An item with fewer words than a shingle matches nothing, and a repeated one counts once.
+    leak. An item with fewer words than a shingle is leaked wherever all of them stand in a row,
+    however common they are. One without words matches nothing, and a repeated one counts once.
     The corpus is read once for about every ``block_words`` words of the benchmark.
     """
     texts = id_and_text(docs, id_column, text_column)
@@ -204,7 +207,7 @@ def _weighted_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
                 "words": listed(words.hashes.view(np.int64), words.sizes),
                 "shingles": listed(own.view(np.int64), counts),
             }
-            yield pa.record_batch(columns).filter(counts > 0)
+            yield pa.record_batch(columns).filter(words.sizes > 0)
 
     items = id_and_text(benchmark, "item_id", "text").mapInArrow(
         hashed, "item_id long, words array<long>, shingles array<long>"
@@ -236,8 +239,8 @@ class _Items:
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
             counts = self._lengths[members] - size + 1
-            prints = sliding.fingerprints(size)[ranges(self._offsets[members], counts)]
-            index = HammingIndex(prints, search.radius)
+            prints = self._fingerprints(self._words, sliding, size)
+            index = HammingIndex(prints[ranges(self._offsets[members], counts)], search.radius)
             self._indexes.append((size, index, np.repeat(members, counts), ranges(0, counts)))
 
     def candidates(self, words: Words) -> np.ndarray:
@@ -245,7 +248,8 @@ class _Items:
         sliding = SlidingSimHash(words.hashes, self._longest)
         found = [np.empty((0, 3), np.int64)]
         for size, index, items, skipped in self._indexes:
-            for starts, entries in index.near(sliding.fingerprints(size), self._search.slack):
+            prints = self._fingerprints(words.hashes, sliding, size)
+            for starts, entries in index.near(prints, self._search.slack):
                 texts = words.text_of(starts)
                 rows = np.column_stack((texts, items[entries], starts - skipped[entries]))
                 found.append(rows[starts + size <= words.offsets[texts + 1]])
@@ -265,9 +269,14 @@ class _Items:
                 best[text, item] = (words.starts[begin], words.ends[end - 1], similarity)
         return best
 
+    def _fingerprints(self, words: np.ndarray, sliding: SlidingSimHash, size: int) -> np.ndarray:
+        is_short = size < self._search.shingle_words
+        return shingles(words, size) if is_short else sliding.fingerprints(size)
+
     def _similarity(self, item: int, stretch: np.ndarray) -> float:
+        size = min(self._search.shingle_words, self._lengths[item])
         own, other = (
-            Counter(shingles(words, self._search.shingle_words).view(np.int64).tolist())
+            Counter(shingles(words, size).view(np.int64).tolist())
             for words in (self._words[self._offsets[item] : self._offsets[item + 1]], stretch)
         )
         weights = dict.fromkeys(own, 1.0) | dict(self._weights[item].as_py() or ())

@@ -108,12 +108,20 @@ def test_hand_worked_leaks(spark, block_words):
         1: [(1, 8, 8 + len(short) + 13, 1.0)],
         2: [(2, start, start + len(edited), 291 / 301)],
         3: [],
-        4: [],
+        4: [(3, 0, 3, 1.0)],
         5: [(11, 0, len(docs[4][1]), 1.0)],
         6: [(None, 0, len(docs[5][1]), 1.0)],
     }
 
 
+def test_items_shorter_than_a_shingle_are_found_verbatim(spark):
+    items = [(1, "one two three four"), (2, "red fox"), (3, "Zebra"), (4, "?!")]
+    docs = [(1, "So: One, two three FOUR."), (2, "one two three red"), (3, "fox, red zebras")]
+    docs += [(4, "zebra"), (5, "a red fox and a zebra"), (6, "?!")]
+    found = benchmark_leaks(texts_frame(spark, docs).coalesce(1), benchmark(spark, items))
+    assert leaked_items(found) == [(1, [1]), (2, []), (3, []), (4, [3]), (5, [2, 3]), (6, [])]
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     clean = [(1, None), (2, ""), (3, prose(2, 30)), (3, prose(2, 30)), (None, "?!")]
