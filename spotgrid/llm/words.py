@@ -1,6 +1,7 @@
 """The words and word shingles of many texts at once, as arrays of 64-bit hashes."""
 
 import unicodedata
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,8 @@ SPACE = ord(" ")
 # A word and its space in ordinary text, for sizing shards before any text has been split.
 BYTES_PER_WORD = 6
 
-_ASCII_FOLDING = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+_ASCII_SPACING = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_ASCII_FOLDING = _ASCII_SPACING.lower()
 
 
 class Words(NamedTuple):
@@ -41,12 +43,22 @@ def spaced_words(texts: pa.Array) -> Words:
     """What ASCII white space separates, with A-Z lower-cased. Places are counted in bytes."""
     encoded = list(utf8_bytes(texts))
     folded = b" ".join([b"", *encoded, b""]).translate(_ASCII_FOLDING)
-    return _words(np.frombuffer(folded, np.uint8), _text_starts(encoded))
+    return _words(np.frombuffer(folded, np.uint8), _text_starts(encoded), _hashes)
+
+
+def numbered_words(texts: pa.Array) -> Words:
+    """What ASCII white space separates, as written. Places are counted in bytes.
+
+    In place of hashes, the words have numbers that are equal exactly if the words are.
+    """
+    encoded = list(utf8_bytes(texts))
+    spaced = b" ".join([b"", *encoded, b""]).translate(_ASCII_SPACING)
+    return _words(np.frombuffer(spaced, np.uint8), _text_starts(encoded), _numbers)
 
 
 def alphanumeric_words(texts: pa.Array) -> Words:
     """Runs of letters, marks and digits, lower-cased. Places are counted in characters."""
-    return _words(*folded_codes(texts, "LMN"))
+    return _words(*folded_codes(texts, "LMN"), _hashes)
 
 
 def folded_codes(texts: pa.Array, categories: str) -> tuple[np.ndarray, np.ndarray]:
@@ -79,15 +91,23 @@ def _text_starts(texts: list[str] | list[bytes]) -> np.ndarray:
     return offsets_of([len(text) + 1 for text in texts]) + 1
 
 
-def _words(units: np.ndarray, text_starts: np.ndarray) -> Words:
+def _words(units: np.ndarray, text_starts: np.ndarray, identify: Callable) -> Words:
     in_word = units != SPACE
     starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
-    hashes = _hashes(units.tobytes(), starts * units.itemsize, (ends - starts) * units.itemsize)
+    hashes = identify(units.tobytes(), starts * units.itemsize, (ends - starts) * units.itemsize)
     offsets = np.searchsorted(starts, text_starts)
     origins = np.repeat(text_starts[:-1], np.diff(offsets))
     return Words(hashes, starts - origins, ends - origins, offsets)
 
 
+def _numbers(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Number the distinct ones of some stretches of bytes."""
+    edges = np.append(np.column_stack((starts, starts + lengths)), len(data))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    with_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), buffers)
+    return with_gaps.take(2 * np.arange(len(starts))).dictionary_encode().indices.to_numpy()
+
+
 def _hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash stretches of bytes, eight at a time, each eight together with how many are left."""
     eights = np.ndarray(len(data), "<i8", data + bytes(8), strides=1)
