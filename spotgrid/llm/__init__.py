@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with its tasks: executors need NumPy, Arrow and xxhash, but not this package.
+# Task code travels with its tasks: executors need the libraries that it uses, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,14 +1,14 @@
 """DataFrame helpers that the corpus operators share."""
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.operators.tuning import broadcast_if_few
+from spotgrid.operators.tuning import MAX_BROADCAST_ROWS, broadcast_if_few
 from spotgrid.workspace import output_folder
 
 # Computes a frame once, and returns it as a table.
@@ -43,7 +43,7 @@ def staged(frame: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     """Gives a form of :func:`staged` whose tables, in a new folder, last until the block ends."""
-    folder, numbers = output_folder(spark), count()
+    folder, numbers = output_folder(spark), itertools.count()
     try:
         yield lambda frame: written(frame, f"{folder}/{next(numbers)}")
     finally:
@@ -60,6 +60,42 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
     return broadcast_if_few(table, table.agg(narrow_rows).first()[0] or 0)
 
 
+def least_count_of_top(counted: DataFrame, limit: int) -> float:
+    """A ``count`` that at most ``limit`` rows reach; zero if there are no more rows than that.
+
+    It comes from a histogram with logarithmic bins, of which there are a few hundred at most.
+    """
+    bins = counted.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
+    least = math.inf
+    for _, count, size in sorted(bins.collect(), reverse=True):
+        limit -= size
+        if limit < 0:
+            return least
+        least = count
+    return 0
+
+
+def join_counted(
+    rows: DataFrame,
+    counted: DataFrame,
+    keys: Sequence[str],
+    max_broadcast: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join rows to a table that has each of their keys once, with a ``count`` of its uses.
+
+    The most used keys are broadcast, so most rows are not shuffled, and no hot key is left among
+    those that are. ``rows`` is read twice if the table is too large to be broadcast whole.
+    """
+    keys, least = list(keys), least_count_of_top(counted, max_broadcast)
+    is_frequent = F.col("count") >= least
+    frequent = F.broadcast(counted.where(is_frequent))
+    joined = rows.join(frequent, keys)
+    if not least:
+        return joined
+    others = rows.join(frequent, keys, "left_anti")
+    return joined.union(others.join(counted.where(~is_frequent).hint("merge"), keys))
+
+
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just the two columns, as ``id`` and ``text``."""
     return docs.select(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spotgrid.llm.alignment import align_tokens, with_link_support
 from spotgrid.llm.decontamination import benchmark_leaks
 from spotgrid.llm.embeddings import embedding_classes
 from spotgrid.llm.frames import staged
@@ -10,8 +11,10 @@ from spotgrid.llm.katz import fit_katz
 from spotgrid.llm.language import learn_languages
 from spotgrid.llm.mixing import mix_sources, repetition_rates
 from spotgrid.llm.passages import remove_repeated_passages
+from spotgrid.llm.quality import quality
 from spotgrid.llm.simhash import simhash_classes
 from spotgrid.llm.style_tree import extract_main_text
+from spotgrid.llm.tokenization import load_tokenizer
 from spotgrid.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
 from spotgrid.llm.warc import read_warc, with_originals, write_warc
 from spotgrid.sources.tables import Tables
@@ -24,6 +27,8 @@ SITE_RULES = (
     (BLOCK, "example.com/de/"),
     (ALLOW, "org/fr/"),
 )
+# The two vocabularies that are aligned: a byte-level BPE and a SentencePiece one.
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -137,6 +142,51 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's two tokenizations line up, and how well the corpus supports that.
+
+    ``groups_sha256`` digests the groups' ids, written like ``1,2|3;4|5,6``, and is empty for none.
+    """
+
+    def spelled(group: Column) -> Column:
+        sides = (group[side].cast("array<string>") for side in ("a_ids", "b_ids"))
+        return F.concat_ws("|", *(F.array_join(ids, ",") for ids in sides))
+
+    a, b = (load_tokenizer(name, tokenizer_dir) for name in TOKENIZER_FILES)
+    digest = F.sha2(F.array_join(F.transform("groups", spelled), ";"), 256)
+    aligned = align_tokens(read_input(spark, data_dir, "documents"), a, b).withColumns(
+        {
+            "n_groups": F.array_size("groups").cast("long"),
+            "groups_sha256": F.when(F.col("n_a") > 0, digest).otherwise(""),
+        }
+    )
+    return with_link_support(aligned.drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's basic counts, and the verdict of the thresholds for prose.
+
+    ``base_failed`` singles out the texts that are too short, or over a fifth repeated.
+    """
+    docs = read_input(spark, data_dir, "documents")
+    judged = docs.select("doc_id", quality(F.col("text")).alias("quality"))
+    return judged.select("doc_id", "quality.*").selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "arrays_overlap(failed_rules, array('n_words', 'repeat_word_ratio')) AS base_failed",
+        "kept",
+        "array_join(failed_rules, ',') AS failed_rules",
+    )
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the one fold that nothing is learned from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -4,7 +4,7 @@ A record per word is smaller than the bookkeeping of a Spark row. A task therefo
 one row whose columns are arrays, and the shard's task gets them back as one flat table.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +14,18 @@ from pyspark.sql.types import ArrayType, StructType
 from spotgrid.llm.arrays import listed
 
 
-def gathered(parts: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Small batches joined into ones of about ``rows`` rows, so that more can be combined early."""
-    held, count = [], 0
+def gathered(
+    parts: Iterable[pa.RecordBatch], limit: int, size: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.RecordBatch]:
+    """Small batches joined until their ``size`` reaches a limit, so that more is combined early."""
+    held, total = [], 0
     for part in parts:
         held.append(part)
-        count += len(part)
-        if count >= rows:
-            whole, held, count = pa.concat_batches(held), [], 0
+        total += size(part)
+        if total >= limit:
+            whole, held, total = pa.concat_batches(held), [], 0
             yield whole
-    if count:
+    if total:
         yield pa.concat_batches(held)
 
 

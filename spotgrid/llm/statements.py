@@ -69,3 +69,28 @@ SELECT doc_id, count(*) AS n_tokens, count(times) AS n_known, train_tokens,
        sum(log10((coalesce(times, 0) + 1) / (train_tokens + words + 1))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, train_tokens
 """
+
+QUALITY_COUNTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(whole, chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
+           unnest([array_to_string(words[place:place + 4], ' ')
+                   FOR place IN range(1, len(words) - 3)]) AS wording
+    FROM texts
+), repeated AS (
+    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, wording) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT start + step) AS places FROM repeated, range(5) steps(step)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(places, 0) AS n_repeat_words,
+       n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM texts LEFT JOIN covered USING (doc_id)
+"""
