@@ -1,9 +1,8 @@
 """DataFrame helpers that the corpus operators share."""
 
-import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, ExitStack, closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,6 @@ from pyspark.sql import functions as F
 from spotgrid.operators.tuning import MAX_BROADCAST_ROWS, broadcast_if_few
 from spotgrid.workspace import output_folder
 
-# Computes a frame once, and returns it as a table.
-Stage = Callable[[DataFrame], DataFrame]
-
 _STEP_SETTINGS = {
     # Shuffle files would stay until a later garbage collection, and so add up over a job's steps.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -40,15 +36,35 @@ def staged(frame: DataFrame) -> DataFrame:
     return written(frame, output_folder(frame.sparkSession))
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
-    """Gives a form of :func:`staged` whose tables, in a new folder, last until the block ends."""
-    folder, numbers = output_folder(spark), itertools.count()
-    try:
-        yield lambda frame: written(frame, f"{folder}/{next(numbers)}")
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+class Stage:
+    """A form of :func:`staged` for tables that are released again, in a new folder of its own."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, output_folder(spark)
+        self._tables: list[DataFrame] = []
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        self._tables.append(written(frame, f"{self._folder}/{len(self._tables)}"))
+        return self._tables[-1]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some of the tables that were made here, and that nothing will read again."""
+        for number, table in enumerate(self._tables):
+            if any(table is released for released in tables):
+                self._remove(f"{self._folder}/{number}")
+
+    def close(self) -> None:
+        """Remove all tables that were made here."""
+        self._remove(self._folder)
+
+    def _remove(self, folder: str) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def scratch_tables(spark: SparkSession) -> AbstractContextManager[Stage]:
+    """Gives a :class:`Stage` whose tables last until the block ends at most."""
+    return closing(Stage(spark))
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:

@@ -16,13 +16,15 @@ stored with the n-grams, so a token's steps take one lookup each, and need not w
 The most frequent n-grams are broadcast and answered where the text lies, which also leaves no hot
 key among the others. Those are joined with the model's tables.
 
-N-grams are known by 64-bit hashes, and the model is partitioned by them. Each part is counted and
-scored in a pass of its own, so the scratch space needed is that of one part.
+N-grams are known by 64-bit hashes. Those of one length are counted in parts by their context, so
+that each part can be normalised alone, and its counts are released as soon as it is in the model.
+Texts are scored in several passes, each for one range of hashes, which bounds what is shuffled.
 """
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -31,53 +33,49 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from spotgrid.llm.arrays import changes, mix, offsets_of, ranges, text_slices
+from spotgrid.llm.arrays import changes, offsets_of, ranges, text_slices
 from spotgrid.llm.frames import (
     Stage,
     id_and_text,
+    join_counted,
+    least_count_of_top,
     scratch_tables,
     shard_count,
     staged,
     text_bytes,
     written,
 )
-from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
-from spotgrid.llm.words import BYTES_PER_WORD, Words, spaced_words
-from spotgrid.operators.tuning import MAX_BROADCAST_ROWS
+from spotgrid.llm.shards import gathered, packed, packed_schema, sharded, unpacked
+from spotgrid.llm.words import BYTES_PER_WORD, spaced_words
 from spotgrid.sinks.files import MarkerFolder
 from spotgrid.workspace import output_folder
 
-# The n-grams that a task holds at once.
+# The n-grams that a task holds at once, and those that are broadcast for one pass.
 _PER_SHARD = 500_000
+_FREQUENT = 250_000
 _SUMMARY_FILE = "_model.json"
 # The token that ends every text, and that is the context of its first word.
-_BOUNDARY = 0
+_BOUNDARY = 0x2545F4914F6CDD1D
 
-_MODEL_SCHEMA = (
-    "key long, count long, probability double, correction double, backoff double, "
-    "order int, part int"
-)
-_LOOKUP_SCHEMA = (
-    "id long, digest int, key long, "
-    "answered struct<tokens: long, known: long, base: double, weight: double>"
-)
+_MODEL_SCHEMA = "key long, count long, correction double, backoff double, order int, part int"
+# A `text` is a hash of a row's id and text. Only the sums that its own task found name the rest.
+_SUMS = "text long, known long, base double, weight double, id long, tokens long"
 
 
 @dataclass(frozen=True)
 class KatzModel:
     """A fitted model.
 
-    ``ngrams`` is a table partitioned by ``order`` and ``part``. For each n-gram it has the ``key``,
-    ``count`` and ``probability``, and the log10 of its ``correction`` and of its ``backoff``
-    weight.
+    ``ngrams`` is a table partitioned by ``order`` and ``part``. For each n-gram it has the ``key``
+    and ``count``, and the log10 of its ``correction`` and of its ``backoff`` weight.
     """
 
     ngrams: DataFrame
     order: int
-    parts: int
     tokens: int
     vocabulary: int
     unknown_probability: float
@@ -93,59 +91,48 @@ class KatzModel:
         docs: DataFrame,
         id_column: str = "doc_id",
         text_column: str = "text",
-        max_broadcast_ngrams: int = MAX_BROADCAST_ROWS,
+        max_broadcast_ngrams: int = _FREQUENT,
+        passes: int = 4,
     ) -> DataFrame:
         """``(id, n_tokens, n_known, base_score, score)`` for every row of ``docs``.
 
         ``score`` is the model's log10 probability of the whole text, and is always finite.
         ``base_score`` is that of an add-one unigram model, to compare with. ``n_known`` counts the
         tokens that training saw. A null text is empty and so has one token, its end. Rows with a
-        null id and repeated rows are scored like any other.
+        null id and repeated rows are scored like any other, and a task holds a whole text. More
+        ``passes`` need less scratch space, and change no score.
         """
-        texts = id_and_text(docs, id_column, text_column).withColumn("digest", F.hash("text"))
-        sums = [staged(self._sums(texts, part, max_broadcast_ngrams)) for part in range(self.parts)]
-        copies, tokens = F.col("copies"), F.col("n_tokens")
+        spark, texts = docs.sparkSession, id_and_text(docs, id_column, text_column)
+        records = max(self.order - 1, 1) * text_bytes(texts) / BYTES_PER_WORD + self.ngrams.count()
+        shards = shard_count(spark, records / passes, _PER_SHARD)
+        texts = texts.withColumn("hash", F.xxhash64("id", "text"))
+        entries = self.ngrams.selectExpr(
+            "key", "correction + backoff AS weight", "if(order = 1, count, 0) AS seen", "count"
+        )
+        copies, tokens = F.max("copies"), F.max("tokens")
         known, base, weight = (F.sum(name) / copies for name in ("known", "base", "weight"))
-        return (
-            reduce(DataFrame.union, sums)
-            .groupBy("id", "digest", "copies", "n_tokens")
-            .agg(
+        with scratch_tables(spark) as stage:
+            sums = []
+            for part in _Part.all(passes):
+                own = entries.where(part.holds(F.col("key")))
+                with _frequent_and_rare(own, max_broadcast_ngrams, shards) as (frequent, rare):
+                    questions = _questions(texts, frequent, part, self.order, shards)
+                    sums.append(stage(_answered(questions, rare)))
+            scores = _union(sums).groupBy("text", "id").agg(
+                F.sequence(F.lit(1), copies).alias("copies"),
+                tokens.alias("n_tokens"),
                 known.cast("long").alias("n_known"),
                 (base - tokens * math.log10(self.tokens + self.vocabulary + 1)).alias("base_score"),
                 (weight + tokens * math.log10(self.unknown_probability)).alias("score"),
             )
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(F.col("id").alias(id_column), "n_tokens", "n_known", "base_score", "score")
-        )
-
-    def _sums(self, texts: DataFrame, part: int, max_broadcast_ngrams: int) -> DataFrame:
-        """What the n-grams of one part add to each text, summed over the ``copies`` of its row."""
-        entries = self.ngrams.where(F.col("part") == part).selectExpr(
-            "key", "correction + backoff AS weight", "if(order = 1, count, 0) AS seen", "count"
-        )
-        is_frequent = F.col("count") >= _least_count_of_top(entries, max_broadcast_ngrams)
-        frequent = entries.where(is_frequent).drop("count").toArrow().combine_chunks()
-        frequent = texts.sparkSession.sparkContext.broadcast(frequent)
-        lookups = partial(_lookups, frequent, _Part(part, self.parts, self.order))
-        return (
-            texts.mapInArrow(lookups, _LOOKUP_SCHEMA)
-            .join(entries.where(~is_frequent), "key", "left")
-            .where("answered IS NOT NULL OR weight IS NOT NULL")
-            .groupBy("id", "digest")
-            .agg(
-                F.expr("count(answered) AS copies"),
-                F.expr("max(answered.tokens) AS n_tokens"),
-                F.expr("sum(coalesce(answered.known, least(seen, 1))) AS known"),
-                F.expr("sum(coalesce(answered.base, log10(seen + 1))) AS base"),
-                F.expr("sum(coalesce(answered.weight, weight)) AS weight"),
-            )
-        )
+            scores = scores.withColumn("copies", F.explode("copies")).drop("text", "copies")
+            return staged(scores.withColumnRenamed("id", id_column))
 
 
 def fit_katz(
     docs: DataFrame,
     order: int = 2,
-    min_count: int = 2,
+    min_count: int = 1,
     max_discounted: int = 5,
     parts: int = 2,
     text_column: str = "text",
@@ -156,28 +143,44 @@ def fit_katz(
     Tokens are what ASCII white space separates, with A-Z lower-cased, and then one end. A null text
     is empty, and a repeated row counts each time. Without rows, every word is the unknown one.
 
-    Counts up to ``max_discounted`` are discounted. An n-gram of several words that was seen fewer
-    than ``min_count`` times gives its whole count to the backoff, as Katz does with those seen
-    once; at 1 all are stored. A context that would leave nothing for unseen words counts as seen
-    once more. More ``parts`` take more passes and less scratch space, and change no score.
+    Counts up to ``max_discounted`` are discounted. Every n-gram is stored, unless ``min_count`` is
+    raised: one of several words that was seen less often then gives its whole count to the backoff.
+    A context that would leave nothing for unseen words counts as seen once more. More ``parts``
+    take more passes and less scratch space, and change no score.
     """
     if order < 1 or parts < 1:
         raise ValueError("order and parts must be at least 1")
     spark = docs.sparkSession
     folder = output_folder(spark, folder)
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    shards = shard_count(spark, order * text_bytes(texts) / BYTES_PER_WORD / parts, _PER_SHARD)
+    shards = shard_count(spark, text_bytes(texts) / BYTES_PER_WORD / parts, _PER_SHARD)
+
+    def write(ngrams: DataFrame, length: int, part: int) -> None:
+        backoff = F.coalesce("backoff", F.lit(0.0)) if length < order else F.lit(0.0)
+        entries = ngrams.select("key", "count", "correction", backoff.alias("backoff"))
+        written(entries, f"{folder}/order={length}/part={part}")
+
     with scratch_tables(spark) as stage:
-        counts = (_counts(texts, _Part(n, parts, order), shards, min_count) for n in range(parts))
-        kept = _kept_counts(reduce(DataFrame.union, map(stage, counts)), max_discounted)
-        level, summary = _first_level(kept(1))
-        for length in range(1, order):
-            longer, backoffs = _next_level(kept(length + 1), level, stage)
-            _write_level(level.join(backoffs, "key", "left"), f"{folder}/order={length}", parts)
-            level = longer
-        _write_level(level.withColumn("backoff", F.lit(0.0)), f"{folder}/order={order}", parts)
-    summary |= {"order": order, "parts": parts}
-    MarkerFolder(spark, folder).write(_SUMMARY_FILE, json.dumps(summary))
+        words = stage(_word_counts(texts, shards))
+        words, summary = _first_level(words.withColumn("kept", _kept(words, max_discounted)))
+        level = [words.where(part.holds(F.col("key"))) for part in _Part.all(parts)]
+        for length in range(2, order + 1):
+            shorter, level, backoffs = level, [], []
+            counts = _ngram_counts(texts, length, _union(shorter), parts, shards, stage)
+            kept = F.when(F.col("count") >= min_count, _kept(_union(counts), max_discounted))
+            for part, counted in enumerate(counts):
+                ngrams, contexts = _normalised(counted.withColumn("kept", kept), stage)
+                backoffs.append(contexts)
+                if length < order:
+                    level.append(stage(ngrams))
+                else:
+                    write(ngrams, length, part)
+                stage.release(counted)
+            for part, ngrams in enumerate(shorter):
+                write(ngrams.join(_union(backoffs).hint("merge"), "key", "left"), length - 1, part)
+        for part, ngrams in enumerate(level):
+            write(ngrams, order, part)
+    MarkerFolder(spark, folder).write(_SUMMARY_FILE, json.dumps(summary | {"order": order}))
     return KatzModel.load(spark, folder)
 
 
@@ -198,95 +201,141 @@ def good_turing_discounts(ngrams_seen: Mapping[int, int], max_discounted: int) -
 
 
 class _Part(NamedTuple):
-    """The n-grams of up to ``order`` words in one of the ``parts`` of a model."""
+    """One of some equal ranges of hashes."""
 
-    number: int
-    parts: int
-    order: int
+    first: int
+    last: int
 
-    def ngrams(self, words: Words) -> pa.RecordBatch:
-        """A row for each such n-gram at each token: its ``text``, ``key`` and ``order``.
+    @classmethod
+    def all(cls, count: int) -> list["_Part"]:
+        edges = [2**64 * number // count - 2**63 for number in range(count + 1)]
+        return [cls(first, end - 1) for first, end in zip(edges, edges[1:])]
 
-        ``context`` and ``suffix`` are the keys of its words but the last and but the first.
-        """
-        sizes = words.sizes + 2
-        owners, places = np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)
-        suffixes = np.full(len(places), _BOUNDARY, np.int64)
-        suffixes[ranges(offsets_of(sizes)[:-1] + 1, words.sizes)] = words.hashes.view(np.int64)
-        contexts, levels = np.zeros_like(suffixes), []
-        for length in range(1, self.order + 1):
-            keys = _key(contexts, suffixes)
-            is_whole = places >= max(length - 1, 1)
-            own = np.flatnonzero(is_whole & ((keys >> 32) % self.parts == self.number))
-            columns = {"text": owners, "key": keys, "context": contexts, "suffix": suffixes}
-            lengths = pa.array(np.full(len(own), length, np.int8))
-            levels.append(pa.record_batch(columns).take(own).add_column(2, "order", lengths))
-            contexts, suffixes = np.roll(keys, 1), keys
-        return pa.concat_batches(levels)
+    def holds(self, hashes: np.ndarray | Column) -> np.ndarray | Column:
+        return (hashes >= self.first) & (hashes <= self.last)
+
+
+class _Tokens:
+    """The words of some texts in one row, each text between two boundary tokens.
+
+    ``keys[n - 1]`` has the key of the ``n`` tokens that end at each place.
+    """
+
+    def __init__(self, texts: pa.Array, order: int) -> None:
+        words = spaced_words(texts)
+        self.sizes, self.offsets = words.sizes + 2, offsets_of(words.sizes + 2)
+        boundaries = words.offsets.repeat(2)[1:-1]
+        self.keys = [np.insert(words.hashes.view(np.int64), boundaries, _BOUNDARY)]
+        while len(self.keys) < order:
+            self.keys.append(_key(np.roll(self.keys[-1], 1), self.keys[-1]))
+
+    def ends(self, length: int, is_chosen: np.ndarray) -> np.ndarray:
+        """The chosen places at which an n-gram ends that lies within one text."""
+        is_chosen[ranges(self.offsets[:-1], np.minimum(self.sizes, max(length - 1, 1)))] = False
+        return np.flatnonzero(is_chosen)
 
 
 def _key(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return mix(contexts * 0x56E8FEB86659FD93 + suffixes).view(np.int64)
+    """An n-gram's key, from those of its words but the last and of its words but the first."""
+    return contexts * 0x56E8FEB86659FD93 + suffixes
 
 
-def _summed(ngrams: pa.RecordBatch | pa.Table) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Each distinct n-gram once with the sum of its counts, and their keys."""
-    columns = {name: ngrams[name].to_numpy() for name in ngrams.schema.names}
-    keys = _key(columns["context"], columns["suffix"])
-    in_order = np.argsort(keys)
-    firsts = np.flatnonzero(changes(keys[in_order]))
-    counts = np.add.reduceat(columns.pop("count")[in_order], firsts, dtype=np.int64)
-    chosen = in_order[firsts]
-    distinct = {name: column[chosen] for name, column in columns.items()}
-    return pa.record_batch(distinct | {"count": counts}), keys[chosen]
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, frames)
 
 
-def _counts(texts: DataFrame, part: _Part, shards: int, min_count: int) -> DataFrame:
-    """``(order, context, suffix, count, key, ngrams)``: a row for each n-gram that is stored.
+@contextmanager
+def _frequent_and_rare(
+    ngrams: DataFrame, limit: int, shards: int
+) -> Iterator[tuple[Broadcast, GroupedData]]:
+    """At most ``limit`` n-grams as a broadcast, and the less frequent ones in shards by key."""
+    is_frequent = F.col("count") >= least_count_of_top(ngrams, limit)
+    frequent = ngrams.where(is_frequent).drop("count").toArrow().combine_chunks()
+    frequent = ngrams.sparkSession.sparkContext.broadcast(frequent)
+    try:
+        yield frequent, sharded(ngrams.where(~is_frequent).drop("count"), "key", shards, _PER_SHARD)
+    finally:
+        frequent.destroy()
 
-    The others matter only by their number: rows without a key say how many ``ngrams`` had a count.
-    """
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of each distinct key, and the sum of that key's counts."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(changes(keys[order]))
+    return order[firsts], np.add.reduceat(counts[order], firsts, dtype=np.int64)
+
+
+def _word_counts(texts: DataFrame, shards: int) -> DataFrame:
+    """``(key, count)`` for every distinct token."""
 
     def occurrences(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ngrams = part.ngrams(spaced_words(batch["text"])).select(["order", "context", "suffix"])
-        return ngrams.append_column("count", pa.array(np.ones(len(ngrams), np.int8)))
+        words = spaced_words(batch["text"]).hashes.view(np.int64)
+        return pa.record_batch({"key": np.append(words, np.full(len(batch), _BOUNDARY))})
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ngrams in gathered(map(occurrences, text_slices(batches)), _PER_SHARD):
-            distinct, keys = _summed(ngrams)
-            yield packed(distinct, keys % shards)
+        for tokens in gathered(map(occurrences, text_slices(batches)), 4 * _PER_SHARD):
+            keys, counts = np.unique(tokens["key"], return_counts=True)
+            yield packed(pa.record_batch({"key": keys, "count": counts}), keys % shards)
 
     def add_up(rows: pa.Table) -> pa.Table:
-        ngrams, keys = _summed(unpacked(rows))
-        counts, lengths = ngrams["count"].to_numpy(), ngrams["order"].to_numpy()
-        is_stored = (counts >= min_count) | (lengths == 1)
-        ngrams = pa.table(ngrams.append_column("key", pa.array(keys)))
-        others = ngrams.select(["order", "count"]).filter(~is_stored).group_by(["order", "count"])
-        numbers = others.aggregate([([], "count_all")]).rename_columns({"count_all": "ngrams"})
-        return pa.concat_tables([ngrams.filter(is_stored), numbers], promote_options="default")
-
-    record = "order byte, context long, suffix long, count long"
-    dealt = texts.mapInArrow(deal, packed_schema(record))
-    return dealt.groupBy("shard").applyInArrow(add_up, f"{record}, key long, ngrams long")
-
-
-def _kept_counts(counted: DataFrame, max_discounted: int) -> Callable[[int], DataFrame]:
-    """Gives the stored n-grams of a length, with the part of its count that each has ``kept``."""
-    seen = (
-        counted.where(F.col("count") <= max_discounted + 1)
-        .groupBy("order", "count")
-        .agg(F.expr("sum(coalesce(ngrams, 1))"))
-        .collect()
-    )
+        keys, counts = (column.to_numpy() for column in unpacked(rows).columns)
+        distinct, counts = _summed(keys, counts)
+        return pa.table({"key": keys[distinct], "count": counts})
+
+    dealt = texts.mapInArrow(deal, packed_schema("key long, count long"))
+    return dealt.groupBy("shard").applyInArrow(add_up, "key long, count long")
+
+
+def _ngram_counts(
+    texts: DataFrame, length: int, shorter: DataFrame, parts: int, shards: int, stage: Stage
+) -> list[DataFrame]:
+    """For each part of the contexts, a table of ``(key, context, count, lower)``.
+
+    ``lower`` is the probability of an n-gram's suffix. The n-gram is counted in the shard that
+    knows this, unless the suffix is frequent. Then all shards know it, and share its n-grams.
+    """
 
-    def of_length(length: int) -> DataFrame:
-        ngrams_seen = {times: ngrams for order, times, ngrams in seen if order == length}
-        discounts = F.lit([*good_turing_discounts(ngrams_seen, max_discounted), 1.0])
-        discount = F.element_at(discounts, F.least("count", F.lit(max_discounted + 1)).cast("int"))
-        stored = counted.where((F.col("order") == length) & F.col("key").isNotNull())
-        return stored.drop("order", "ngrams").withColumn("kept", discount * F.col("count"))
+    def occurrences(part: _Part, batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens = _Tokens(batch["text"], length - 1)
+        keys = tokens.keys[-1]
+        ends = tokens.ends(length, np.roll(part.holds(keys), 1))
+        return pa.record_batch({"context": keys[ends - 1], "suffix": keys[ends]})
 
-    return of_length
+    def deal(part: _Part, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(frequent.value["key"].to_numpy())
+        for seen in gathered((occurrences(part, one) for one in text_slices(batches)), _PER_SHARD):
+            contexts, suffixes = (column.to_numpy() for column in seen.columns)
+            keys = _key(contexts, suffixes)
+            distinct, counts = _summed(keys, np.ones(len(keys), np.int8))
+            is_frequent = index.get_indexer(suffixes[distinct]) >= 0
+            ngrams = seen.take(distinct).append_column("count", pa.array(counts, pa.int32()))
+            yield packed(ngrams, np.where(is_frequent, keys[distinct], suffixes[distinct]) % shards)
+
+    def add_up(rows: pa.Table, own: pa.Table) -> pa.Table:
+        contexts, suffixes, counts = (column.to_numpy() for column in unpacked(rows).columns)
+        keys = _key(contexts, suffixes)
+        distinct, counts = _summed(keys, counts)
+        known = pa.concat_tables([frequent.value, unpacked(own)], promote_options="default")
+        places = pd.Index(known["key"].to_numpy()).get_indexer(suffixes[distinct])
+        columns = [keys[distinct], contexts[distinct], counts, known["probability"].take(places)]
+        return pa.table(columns, ["key", "context", "count", "lower"])
+
+    def counted(part: _Part) -> DataFrame:
+        record = packed_schema("context long, suffix long, count int")
+        dealt = texts.mapInArrow(partial(deal, part), record).groupBy("shard").cogroup(rare)
+        return dealt.applyInArrow(add_up, "key long, context long, count long, lower double")
+
+    shorter = shorter.select("key", "probability", "count")
+    with _frequent_and_rare(shorter, _FREQUENT, shards) as (frequent, rare):
+        return [stage(counted(part)) for part in _Part.all(parts)]
+
+
+def _kept(counted: DataFrame, max_discounted: int) -> Column:
+    """How much of its ``count`` an n-gram keeps, given all the n-grams of its length."""
+    seen = counted.where(F.col("count") <= max_discounted + 1).groupBy("count").agg(F.count("*"))
+    discounts = F.lit([*good_turing_discounts(dict(seen.collect()), max_discounted), 1.0])
+    times = F.least("count", F.lit(max_discounted + 1)).cast("int")
+    return F.element_at(discounts, times) * F.col("count")
 
 
 def _first_level(words: DataFrame) -> tuple[DataFrame, dict]:
@@ -301,68 +350,91 @@ def _first_level(words: DataFrame) -> tuple[DataFrame, dict]:
     return level, {"tokens": tokens, "vocabulary": vocabulary, "unknown_probability": unknown}
 
 
-def _next_level(ngrams: DataFrame, shorter: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """N-grams with their probabilities, and the backoff weights of the shorter ones before them.
-
-    Every occurrence of a context is followed by a token, so its total is its own count.
-    """
-    lower = shorter.selectExpr("key AS suffix", "probability AS lower")
-    ngrams = stage(ngrams.join(lower, "suffix").drop("suffix"))
+def _normalised(ngrams: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The n-grams that have ``kept`` something, with probabilities; and the backoff weights."""
     contexts = stage(
         ngrams.groupBy("context")
-        .agg(F.sum("kept").alias("all_kept"), F.sum("lower").alias("all_lower"))
-        .join(shorter.selectExpr("key AS context", "count"), "context")
-        .withColumn("total", F.expr("count + int(all_kept >= count)"))
-        .selectExpr("context", "total", "(total - all_kept) / total / (1 - all_lower) AS alpha")
+        .agg(
+            F.expr("sum(count) AS count"),
+            F.expr("sum(coalesce(kept, 0)) AS all_kept"),
+            F.expr("sum(if(kept IS NULL, 0, lower)) AS all_lower"),
+        )
+        .withColumn("count", F.expr("count + int(all_kept >= count)"))
+        .selectExpr("context", "count", "(count - all_kept) / count / (1 - all_lower) AS alpha")
     )
-    level = (
-        ngrams.join(contexts, "context")
-        .withColumn("probability", F.expr("kept / total"))
-        .withColumn("correction", F.expr("log10(probability / (alpha * lower))"))
+    stored = ngrams.where("kept IS NOT NULL").withColumnRenamed("count", "seen")
+    level = join_counted(stored, contexts, ["context"], _FREQUENT).selectExpr(
+        "key",
+        "seen AS count",
+        "kept / count AS probability",
+        "log10(kept / count / (alpha * lower)) AS correction",
     )
     return level, contexts.selectExpr("context AS key", "log10(alpha) AS backoff")
 
 
-def _write_level(ngrams: DataFrame, folder: str, parts: int) -> None:
-    part = F.pmod(F.shiftright("key", 32), parts).cast("int").alias("part")
-    columns = ngrams.select("key", "count", "probability", "correction", "backoff", part)
-    written(columns.fillna(0.0, "backoff"), folder, partition_by="part")
-
-
-def _least_count_of_top(ngrams: DataFrame, limit: int) -> float:
-    """A count that at most ``limit`` n-grams reach, from a histogram with logarithmic bins."""
-    bins = ngrams.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"))
-    least = math.inf
-    for _, count, size in sorted(bins.collect(), reverse=True):
-        limit -= size
-        if limit >= 0:
-            least = count
-    return least
-
-
-def _lookups(
-    frequent: Broadcast, part: _Part, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each text, a row with the sums over its frequent n-grams, and one for each other."""
-    frequent_keys, weights, seen = (column.to_numpy() for column in frequent.value.columns)
-    index = pd.Index(frequent_keys)
-    for batch in text_slices(batches):
-        names, words = batch.select(["id", "digest"]), spaced_words(batch["text"])
-        ngrams = part.ngrams(words)
-        places = index.get_indexer(ngrams["key"].to_numpy())
-        is_frequent = places >= 0
-        places = places[is_frequent]
-        by_text = partial(np.bincount, ngrams["text"].to_numpy()[is_frequent], minlength=len(batch))
-        sums = {
-            "tokens": words.sizes + 1,
-            "known": by_text(seen[places] > 0).astype(np.int64),
-            "base": by_text(np.log10(seen[places] + 1)).astype(float),
-            "weight": by_text(weights[places]).astype(float),
-        }
-        answered = pa.StructArray.from_arrays(list(sums.values()), list(sums))
-        # The sums need no entry. Any key will do that spreads them over the join's tasks.
-        any_key = _key(names["id"].fill_null(0).to_numpy(), names["digest"].to_numpy())
-        yield names.append_column("key", pa.array(any_key)).append_column("answered", answered)
-        others = ngrams.select(["text", "key"]).filter(~is_frequent)
-        asking = names.take(others["text"]).append_column("key", others["key"])
-        yield asking.append_column("answered", pa.nulls(len(asking), answered.type))
+def _weights(entries: pa.Table) -> dict[str, np.ndarray]:
+    """What each entry adds to the sums of a text. The place -1, for no entry, adds nothing."""
+    seen, weights = (np.append(entries[name].to_numpy(), 0) for name in ("seen", "weight"))
+    return {"known": np.minimum(seen, 1), "base": np.log10(seen + 1), "weight": weights}
+
+
+def _questions(
+    texts: DataFrame, frequent: Broadcast, part: _Part, order: int, shards: int
+) -> DataFrame:
+    """Packed by shard: each text's sums over its frequent n-grams, and the keys of its others."""
+    schema = packed_schema(f"asker long, key long, {_SUMS}")
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, weights = pd.Index(frequent.value["key"].to_numpy()), _weights(frequent.value)
+        for group in gathered(batches, 4 * _PER_SHARD * BYTES_PER_WORD, lambda one: one.nbytes):
+            found = (_looked_up(one, part, order, index, weights) for one in text_slices([group]))
+            dealt = [
+                pa.table(packed(records, records[name].to_numpy() % shards))
+                for records, name in zip(map(pa.concat_batches, zip(*found)), ("key", "text"))
+            ]
+            yield from pa.concat_tables([nothing, *dealt], promote_options="default").to_batches()
+
+    return texts.mapInArrow(deal, schema)
+
+
+def _looked_up(
+    batch: pa.RecordBatch, part: _Part, order: int, index: pd.Index, weights: dict[str, np.ndarray]
+) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The n-grams of some texts that an index lacks, and each text's sums over the others."""
+    tokens, keys, texts = _Tokens(batch["text"], order), [], []
+    for length, level in enumerate(tokens.keys, 1):
+        ends = tokens.ends(length, part.holds(level))
+        keys.append(level[ends])
+        texts.append(np.arange(len(batch)).repeat(np.diff(ends.searchsorted(tokens.offsets))))
+    keys, texts = np.concatenate(keys), np.concatenate(texts)
+    places = index.get_indexer(keys)
+    sums = {
+        name: np.bincount(texts, values[places], len(batch)).astype(values.dtype)
+        for name, values in weights.items()
+    }
+    sums = {"text": batch["hash"], **sums, "id": batch["id"], "tokens": tokens.sizes - 1}
+    others = np.flatnonzero(places < 0)
+    asked = {"asker": batch["hash"].take(texts[others]), "key": keys[others]}
+    return pa.record_batch(asked), pa.record_batch(sums)
+
+
+def _answered(questions: DataFrame, entries: GroupedData) -> DataFrame:
+    """The sums of each distinct ``text``, added up over all the ``copies`` of its row."""
+
+    def answer(rows: pa.Table, own: pa.Table) -> pa.Table:
+        asked, own = unpacked(rows.select(["shard", "asker", "key"])), unpacked(own)
+        askers, keys = (column.to_numpy() for column in asked.columns)
+        places = pd.Index(own["key"].to_numpy()).get_indexer(keys)
+        askers, places = askers[places >= 0], places[places >= 0]
+        firsts = np.flatnonzero(changes(askers))
+        sums = {name: np.add.reduceat(one[places], firsts) for name, one in _weights(own).items()}
+        tables = [unpacked(rows.drop(["asker", "key"])), pa.table({"text": askers[firsts], **sums})]
+        return pa.concat_tables(tables, promote_options="default")
+
+    answers = questions.groupBy("shard").cogroup(entries).applyInArrow(answer, _SUMS)
+    return answers.groupBy("text").agg(
+        F.count("tokens").alias("copies"),
+        *(F.max(name).alias(name) for name in ("id", "tokens")),
+        *(F.sum(name).alias(name) for name in ("known", "base", "weight")),
+    )

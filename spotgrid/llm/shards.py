@@ -9,9 +9,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import ArrayType, StructType
 
-from spotgrid.llm.arrays import listed
+from spotgrid.llm.arrays import changes, listed
 
 
 def gathered(
@@ -31,10 +32,12 @@ def gathered(
 
 def packed(records: pa.RecordBatch, shards: np.ndarray) -> pa.RecordBatch:
     """One row per shard: ``shard``, then each column as an array of the shard's records."""
-    in_order = records.take(np.argsort(shards, kind="stable"))
-    numbers, sizes = np.unique(shards, return_counts=True)
+    # The narrower the numbers, the faster they are sorted.
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    in_order, firsts = records.take(order), np.flatnonzero(changes(shards[order]))
+    sizes = np.diff(firsts, append=len(order))
     arrays = {name: listed(in_order[name], sizes) for name in records.schema.names}
-    return pa.record_batch({"shard": numbers.astype(np.int32), **arrays})
+    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), **arrays})
 
 
 def packed_schema(record: str) -> StructType:
@@ -48,3 +51,13 @@ def packed_schema(record: str) -> StructType:
 def unpacked(rows: pa.Table) -> pa.Table:
     """The records of rows that :func:`packed` made."""
     return pa.table({name: pc.list_flatten(rows[name]) for name in rows.column_names[1:]})
+
+
+def sharded(table: DataFrame, key: str, shards: int, rows_at_once: int) -> GroupedData:
+    """A narrow table, :func:`packed` and grouped by the remainder of an integer ``key``."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in gathered(batches, rows_at_once):
+            yield packed(records, records[key].to_numpy() % shards)
+
+    return table.mapInArrow(deal, packed_schema(table.schema.toDDL())).groupBy("shard")

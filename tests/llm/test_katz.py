@@ -8,9 +8,10 @@ from collections import Counter
 from functools import cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from spotgrid.llm import queries, statements
+from spotgrid.llm import frames, katz, queries, statements
 from spotgrid.llm.frames import staged
 from spotgrid.llm.katz import KatzModel, fit_katz, good_turing_discounts
 from tests.building import rows
@@ -128,6 +129,29 @@ def test_the_query_scores_with_the_bigrams_seen_once(spark, tmp_path):
     assert rows(queries.lm_scoring(spark, str(tmp_path)), "doc_id", "score") == wanted
 
 
+def test_a_parts_counts_are_released_once_it_is_in_the_model(spark, tmp_path, monkeypatch):
+    scratch, model, waiting = tmp_path / "scratch", tmp_path / "model", []
+
+    def counting_tables(frame, folder):
+        files = scratch.rglob("*.parquet")
+        waiting.append(len({one.parent for one in files if "lower" in pq.read_schema(one).names}))
+        return frames.written(frame, folder)
+
+    monkeypatch.setattr(frames, "output_folder", lambda _: str(scratch))
+    monkeypatch.setattr(katz, "written", counting_tables)
+    fit_katz(texts_frame(spark, enumerate(zipf_texts(1, 50))), parts=3, folder=str(model))
+    assert waiting == [3, 2, 1, 0, 0, 0] and not scratch.exists()
+
+
+def test_words_beyond_the_broadcast_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_FREQUENT", 20)
+    docs = list(enumerate(zipf_texts(1, 200)))
+    plain = PlainKatz([text for _, text in docs[:150]], 2, 1)
+    scored = fit_katz(texts_frame(spark, docs[:150])).score(texts_frame(spark, docs), passes=1)
+    wanted = [(number, pytest.approx(plain.score(text), rel=1e-9)) for number, text in docs]
+    assert rows(scored, "doc_id", "score") == wanted
+
+
 def test_empty_tables(spark):
     model = fit_katz(texts_frame(spark, []))
     assert rows(model.score(texts_frame(spark, [(1, "two words")]))) == [(1, 3, 0, 0.0, 0.0)]
