@@ -11,10 +11,12 @@ from spotgrid.api import (
     prices_for_requests,
 )
 from spotgrid.market import OSLO, Market
+from spotgrid.online import extract_from_services
 from spotgrid.operators.reports import pivot_zones
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.files import read_table
-from spotgrid.sinks.wide_csv import read_wide_csv, write_wide_csv
+from spotgrid.sinks.wide_csv import export_index, read_wide_csv, write_wide_csv
+from spotgrid.sources.services import Services
 from spotgrid.sources.tables import Tables
 
 __all__ = [
@@ -22,9 +24,12 @@ __all__ = [
     "Catalog",
     "Market",
     "RequestError",
+    "Services",
     "Tables",
     "chart_series_for_requests",
     "download_prices",
+    "export_index",
+    "extract_from_services",
     "get_prices",
     "get_rates",
     "order_prices",

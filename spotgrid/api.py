@@ -112,7 +112,7 @@ def get_rates(
     """One gap-free series of daily rates, both ends included; empty without a starting rate."""
     schema = "call_id bigint, start_date date, end_date date"
     call = small_frame(rates.sparkSession, schema, [(0, start, end)])
-    calendar = RateCalendar.for_ranges(rates, call)
+    calendar = RateCalendar(rates)
     return daily_rates(calendar.with_seed(call, market), calendar).drop("call_id")
 
 
@@ -161,7 +161,7 @@ def download_prices(
     downloads.raise_if_failed(prices.download(downloads.wanted_zone_months(orders), price_fetcher))
     years = downloads.wanted_rate_years(orders, market)
     downloads.raise_if_failed(rates.download(years, rate_fetcher))
-    return _prices_with_warnings(orders, prices.points(), checkpoint(rates.rates()), market)
+    return _prices_with_warnings(orders, prices.points(), checkpoint(rates.daily_quotes()), market)
 
 
 def _prices_with_warnings(

@@ -14,7 +14,7 @@ from spotgrid.operators.zones import DEFAULT_GROUP
 from spotgrid.session import cluster_session
 from spotgrid.sinks.files import write_table
 from spotgrid.sinks.wide_csv import write_wide_csv
-from spotgrid.sources import services
+from spotgrid.sources.services import PRICE_ENDPOINT, Services
 from spotgrid.sources.tables import Tables
 
 
@@ -37,13 +37,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job and write its result")
     run.add_argument("job", choices=sorted(plans.jobs()), metavar="JOB", help="%(choices)s")
     run.add_argument("--run-id", help="lets a restarted extraction skip its finished outputs")
+    run.add_argument("--token-variable", help="lets service_extract ask the live services")
     run.set_defaults(command=_run_job)
 
     landed = commands.add_parser("prices", help="answer a single request from landed tables")
     landed.set_defaults(command=_answer_from_tables)
 
     live = commands.add_parser("fetch", help="answer a single request from the live services")
-    live.add_argument("--endpoint", required=True, help="the address of the price service")
+    live.add_argument("--endpoint", default=PRICE_ENDPOINT, help="the price service's address")
     live.add_argument("--token-variable", required=True, help="the variable that holds its token")
     live.set_defaults(command=_answer_from_services)
 
@@ -62,7 +63,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = plans.jobs()[options.job]
-    offered = {"output_dir": options.output, "run_id": options.run_id}
+    offered = {
+        "output_dir": options.output,
+        "run_id": options.run_id,
+        "token_variable": options.token_variable,
+    }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     write_table(job(spark, options.data, **taken), f"{options.output}/results/{options.job}")
 
@@ -75,13 +80,9 @@ def _answer_from_tables(spark: SparkSession, options: argparse.Namespace) -> Non
 
 
 def _answer_from_services(spark: SparkSession, options: argparse.Namespace) -> None:
-    prices = api.download_prices(
-        api.order_prices(spark, *_terms(options)),
-        options.output,
-        services.price_fetcher(services.HttpTransport(options.token_variable), options.endpoint),
-        services.rate_fetcher(services.HttpTransport()),
-    )
-    _deliver(prices, options.output)
+    live = Services.live(options.token_variable, endpoint=options.endpoint)
+    orders = api.order_prices(spark, *_terms(options))
+    _deliver(api.download_prices(orders, options.output, live.prices, live.rates), options.output)
 
 
 def _terms(options: argparse.Namespace) -> tuple:

@@ -18,6 +18,7 @@ STAYED_IN_EUR = "stayed_in_eur"
 RATE_CARRIED = "rate_carried"
 UNSUPPORTED_RESOLUTION = "unsupported_resolution"
 NO_PRICES = "no_prices"
+RATE_DOWNLOAD_FAILED = "rate_download_failed"
 
 
 def request_warnings(
@@ -28,13 +29,24 @@ def request_warnings(
     Besides the :func:`rate_warnings`, ``unsupported_resolution`` has the word as its subject, and
     ``no_prices`` each zone that has no price anywhere in the request's range.
     """
-    unsupported = orders.where(~is_supported("resolution")).select("request_id", "resolution")
-    found = [
-        rate_warnings(orders, rates, market),
-        _warning(unsupported.distinct(), UNSUPPORTED_RESOLUTION, "resolution"),
-        _warning(_unpriced_zones(orders, points, market), NO_PRICES, "zone"),
-    ]
-    return reduce(DataFrame.union, found)
+    return _all_warnings(orders, _unpriced_zones(orders, points, market), rates, market)
+
+
+def price_table_warnings(
+    orders: DataFrame, prices: DataFrame, rates: DataFrame, market: Market = OSLO
+) -> DataFrame:
+    """The :func:`request_warnings` of orders whose price table is at hand; no point is read."""
+    by_zone = prices.groupBy("request_id", "zone").agg(F.count("price").alias("priced_periods"))
+    return _all_warnings(orders, by_zone.where("priced_periods = 0"), rates, market)
+
+
+def failed_year_warnings(needs: DataFrame) -> DataFrame:
+    """The warnings for each ``(request_id, start_date, fetch_year)`` whose rates did not come.
+
+    Such a request has ``stayed_in_eur``, and ``rate_download_failed`` with each year as a subject.
+    """
+    in_euros = _warning(needs, STAYED_IN_EUR, "start_date").distinct()
+    return in_euros.union(_warning(needs, RATE_DOWNLOAD_FAILED, "fetch_year"))
 
 
 def rate_warnings(orders: DataFrame, rates: DataFrame, market: Market = OSLO) -> DataFrame:
@@ -44,7 +56,7 @@ def rate_warnings(orders: DataFrame, rates: DataFrame, market: Market = OSLO) ->
     end date, both included, that took the rate of the earlier ``source_date``.
     """
     ranges = orders.where("convert_to_nok").select("request_id", *ORDER_TERMS)
-    calendar = RateCalendar.for_ranges(rates, ranges)
+    calendar = RateCalendar(rates)
     seeded = calendar.with_seed(ranges.distinct(), market)
     days = seeded.where("seed_date IS NOT NULL").select(
         "request_id", F.explode(days_through("start_date", "end_date")).alias("day")
@@ -54,6 +66,18 @@ def rate_warnings(orders: DataFrame, rates: DataFrame, market: Market = OSLO) ->
     return unconverted.union(_warning(carried, RATE_CARRIED, "day", "source_date"))
 
 
+def _all_warnings(
+    orders: DataFrame, unpriced: DataFrame, rates: DataFrame, market: Market
+) -> DataFrame:
+    unsupported = orders.where(~is_supported("resolution")).select("request_id", "resolution")
+    found = [
+        rate_warnings(orders, rates, market),
+        _warning(unsupported.distinct(), UNSUPPORTED_RESOLUTION, "resolution"),
+        _warning(unpriced, NO_PRICES, "zone"),
+    ]
+    return reduce(DataFrame.union, found)
+
+
 def _unpriced_zones(orders: DataFrame, points: DataFrame, market: Market) -> DataFrame:
     days = order_days(orders).select("request_id", *ZONE_DAY)
     wanted = WantedDays(days, market)

@@ -19,11 +19,10 @@ from spotgrid.operators.orders import order_days
 from spotgrid.operators.points import ZONE_DAY, current_prices
 from spotgrid.operators.rates import RateCalendar, is_converted
 from spotgrid.operators.wanted import WantedDays
+from spotgrid.workspace import run_together
 
 PRICE_COLUMNS = ("zone", "ts", "price", "unit")
 
-# A range that starts on a Sunday looks for its rate on the Friday.
-_WEEKEND_DAYS = 2
 _WORKING_COLUMNS = ("prices", "point_slots", "carried", "day_start", "day_slots", "slot")
 
 
@@ -39,8 +38,11 @@ def price_days(
     The orders are measured here, so that only their points are read, and they are read again
     later; checkpoint them if they are costly to derive.
     """
-    wanted = WantedDays(order_days(orders), market)
-    calendar = RateCalendar(rates, range(wanted.days.start - _WEEKEND_DAYS, wanted.days.stop))
+    wanted, calendar = run_together(
+        orders.sparkSession,
+        lambda: WantedDays(order_days(orders), market),
+        lambda: RateCalendar(rates),
+    )
     supply = _zone_day_supply(wanted, points, calendar, market)
     days = wanted.join(order_days(calendar.with_seed(orders, market)), supply)
     converted = is_converted()

@@ -32,58 +32,61 @@ def newest_rates(observations: DataFrame, *measures: Column, by: tuple[str, ...]
     return observations.groupBy(*by, "rate_date").agg(*fields, *measures)
 
 
-def rate_calendar(rates: DataFrame, days: range | None = None) -> DataFrame:
+def rate_calendar(rates: DataFrame) -> DataFrame:
     """``(rate_date, rate, source_date)`` for every day from the first rate to the last.
 
-    Given ``days``, counted from 1970, it has just those, and the last rate holds to their end.
-
     A day without a rate takes that of ``source_date``, the latest day before it with one. Years are
     filled side by side; a year's last rate holds until the next year that has one opens.
     """
-    day = F.col("source_date")
-    observed = rates.where(is_finite("rate")).selectExpr("rate_date AS source_date", "rate")
+    day, observed = F.col("source_date"), _observed(rates)
     openings = observed.groupBy(F.year(day)).agg(F.min(day).alias("opening"))
     next_date = F.coalesce(
         F.lead(day).over(Window.partitionBy(F.year(day)).orderBy(day)),
         F.array_min(F.filter("year_openings", lambda opening: opening > day)),
+        F.date_add(day, 1),
     )
-    if days is None:
-        held = days_until(day, F.coalesce("next_date", F.date_add(day, 1)))
-    else:
-        start, end = (F.date_from_unix_date(F.lit(bound)) for bound in (days.start, days.stop))
-        held = days_until(F.greatest(day, start), F.least("next_date", end))
     return (
         observed.withColumn("year_openings", openings.agg(F.collect_list("opening")).scalar())
         .withColumn("next_date", next_date)
-        .select(F.explode(held).alias("rate_date"), "rate", day)
+        .select(F.explode(days_until(day, "next_date")).alias("rate_date"), "rate", day)
     )
 
 
 class RateCalendar:
-    """The as-of rates of some ``days``, counted from 1970, filled once for any number of lookups.
-
-    Its size follows from the days that are asked for, and not from the dates that rates claim. It
-    is broadcast if that size allows, so rows are normally not shuffled for their rate.
-    """
+    """The as-of rate of any day, prepared in one pass over the rates alone.
 
-    def __init__(self, rates: DataFrame, days: range) -> None:
-        filled = rate_calendar(rates, days).withColumnRenamed("rate_date", "lookup_date")
-        self._filled = broadcast_if_few(checkpoint(filled), len(days))
+    It has a row for each year with rates, which is valid from that year's first rate until the next
+    row begins. The row has an entry per day up to the year's last rate, and later days take that
+    last entry. So neither a gap in the rates nor any date among the rows that ask can enlarge it,
+    and those rows need not be measured. It is broadcast unless rates fill thousands of years.
 
-    @classmethod
-    def for_days(cls, rates: DataFrame, rows: DataFrame, day: Column) -> "RateCalendar":
-        """The calendar from the first to the last ``day`` of some rows."""
-        return cls(rates, _day_span(rows, day, day))
+    Attributes:
+        entries: How many entries all rows have together.
+    """
 
-    @classmethod
-    def for_ranges(cls, rates: DataFrame, ranges: DataFrame) -> "RateCalendar":
-        """The calendar for rows with a ``start_date`` and ``end_date``, their anchors included."""
-        return cls(rates, _day_span(ranges, weekend_rollback("start_date"), F.col("end_date")))
+    def __init__(self, rates: DataFrame) -> None:
+        by_day = """flatten(transform(quotes, (quote, place) -> array_repeat(quote,
+            coalesce(datediff(get(quotes, place + 1).source_date, quote.source_date), 1))))"""
+        years = checkpoint(
+            _observed(rates)
+            .groupBy(F.year("source_date"))
+            .agg(F.sort_array(F.collect_list(F.struct("source_date", "rate"))).alias("quotes"))
+            .selectExpr("unix_date(quotes[0].source_date) AS opening", f"{by_day} AS entries")
+        )
+        sizes = dict(years.select("opening", F.array_size("entries")).collect())
+        self.entries, self._openings = sum(sizes.values()), sorted(sizes) or [0]
+        self._years = broadcast_if_few(years, self.entries)
 
     def with_rate(self, rows: DataFrame, day: ColumnOrName) -> DataFrame:
         """Add the latest ``rate`` on or before each row's ``day`` and its ``source_date``."""
-        dated = rows.withColumn("lookup_date", column(day))
-        return dated.join(self._filled, "lookup_date", "left").drop("lookup_date")
+        place = F.least(F.col("lookup_day") - F.col("opening"), F.array_size("entries") - 1)
+        return (
+            rows.withColumn("lookup_day", F.unix_date(column(day)))
+            .withColumn("opening", F.expr(_latest_up_to("lookup_day", self._openings)))
+            .join(self._years, "opening", "left")
+            .withColumns({name: F.get("entries", place)[name] for name in ("rate", "source_date")})
+            .drop("lookup_day", "opening", "entries")
+        )
 
     def with_seed(self, ranges: DataFrame, market: Market = OSLO) -> DataFrame:
         """Add the rate that a range starts from: ``anchor_date``, ``seed_date`` and ``seed_rate``.
@@ -168,6 +171,13 @@ def reconcile_rates(observations: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _day_span(rows: DataFrame, first: Column, last: Column) -> range:
-    start, end = rows.agg(F.unix_date(F.min(first)), F.unix_date(F.max(last))).first()
-    return range(0) if None in (start, end) else range(start, end + 1)
+def _observed(rates: DataFrame) -> DataFrame:
+    return rates.where(is_finite("rate")).selectExpr("rate_date AS source_date", "rate")
+
+
+def _latest_up_to(name: str, days: list[int]) -> str:
+    """A binary search, as SQL, for the last of some sorted days up to a column's; else null."""
+    if middle := len(days) // 2:
+        earlier, later = _latest_up_to(name, days[:middle]), _latest_up_to(name, days[middle:])
+        return f"if({name} < {days[middle]}, {earlier}, {later})"
+    return f"if({name} >= {days[0]}, {days[0]}, NULL)"

@@ -7,7 +7,7 @@ from spotgrid.sinks.files import write_table
 from spotgrid.sinks.rate_store import RateStore
 from spotgrid.sources import sdmx
 from spotgrid.sources.tables import Tables
-from spotgrid.workspace import checkpoint, output_folder, run_together
+from spotgrid.workspace import output_folder, run_together
 
 
 def payload_validate(
@@ -34,8 +34,7 @@ def daily_rates(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     payloads, calls = tables.read("fx_payloads"), tables.read("price_calls")
-    observed = checkpoint(rates.newest_rates(sdmx.decode_rates(payloads)))
-    calendar = rates.RateCalendar.for_ranges(observed, calls)
+    calendar = rates.RateCalendar(rates.newest_rates(sdmx.decode_rates(payloads)))
     seeds = rates.call_seeds(calls, calendar)
     daily = rates.daily_rates(seeds, calendar)
     written, *_ = run_together(
@@ -77,4 +76,4 @@ def fx_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def currency_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price history in NOK/kWh, at each delivery day's as-of rate."""
     tables = Tables(spark, data_dir)
-    return rates.convert_prices(tables.current_prices(), tables.history_rates())
+    return rates.convert_prices(tables.current_prices(), tables.calendar())

@@ -7,20 +7,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid import api
+from spotgrid.online import extract_from_services
 from spotgrid.operators import notices, reports
 from spotgrid.operators.orders import check_calls, rejected_requests, request_orders
 from spotgrid.operators.pricing import PRICE_COLUMNS, price_days, price_periods
 from spotgrid.operators.rates import call_seeds, newest_rates
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.files import MarkerFolder, read_table, write_table
-from spotgrid.sinks.wide_csv import LINES_PER_FILE, read_wide_csv, write_wide_csv
+from spotgrid.sinks.wide_csv import EXPORT_COLUMNS, LINES_PER_FILE, read_wide_csv, write_wide_csv
 from spotgrid.sources.sdmx import decode_rates, rejected_payloads
+from spotgrid.sources.services import Services
 from spotgrid.sources.tables import Tables
 from spotgrid.workspace import checkpoint, output_folder, run_together
 
-# Stored with the prices, so that the CSV files are made from the written table without a join.
-EXPORT_COLUMNS = ("save_csv", "start_date", "step_minutes")
-
 
 def price_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
@@ -55,23 +54,46 @@ def price_extract(
         periods = price_periods(price_days(orders, points, rates))
         return periods.select("request_id", *PRICE_COLUMNS, "rate", *EXPORT_COLUMNS)
 
+    once("prices", prices)
+    written = read_table(spark, f"{folder}/prices")
+
+    def warnings() -> DataFrame:
+        return notices.price_table_warnings(orders, written, rates)
+
     run_together(
         spark,
-        lambda: once("prices", prices),
-        lambda: once("request_warnings", lambda: notices.request_warnings(orders, points, rates)),
+        lambda: once("request_warnings", warnings),
+        lambda: once("csv", lambda: written.where("save_csv"), write_wide_csv),
     )
-    written = read_table(spark, f"{folder}/prices")
-    once("csv", lambda: written.where("save_csv"), write_wide_csv)
     return written.drop(*EXPORT_COLUMNS)
 
 
+def service_extract(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    token_variable: str | None = None,
+) -> DataFrame:
+    """The whole run with nothing downloaded yet: fetch what the requests need, and price them.
+
+    With a ``token_variable`` the live services are asked, and without one the folder's recorded
+    replies answer. :func:`spotgrid.online.extract_from_services` says what is written.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    if token_variable:
+        services = Services.live(token_variable, tables.read("zone_areas"))
+    else:
+        services = tables.recorded_services()
+    return extract_from_services(tables.read("requests"), services, folder, tables.catalog())
+
+
 def request_warnings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write and return the ``request_warnings`` of an extraction, without pricing the requests."""
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     orders = checkpoint(request_orders(tables.read("requests"), tables.catalog()))
-    rates = checkpoint(newest_rates(decode_rates(tables.read("fx_payloads"))))
+    rates = newest_rates(decode_rates(tables.read("fx_payloads")))
     warnings = notices.request_warnings(orders, tables.read("price_points"), rates)
     return write_table(warnings, f"{folder}/request_warnings")
 

@@ -15,7 +15,7 @@ def daily_base_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_nok_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly means per zone in EUR/MWh and NOK/kWh, with the change from the month before."""
     tables = Tables(spark, data_dir)
-    return summaries.monthly_means(daily_prices(tables.steps()), tables.history_rates())
+    return summaries.monthly_means(daily_prices(tables.steps()), tables.calendar())
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

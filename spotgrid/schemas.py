@@ -26,6 +26,7 @@ PRICE_REPLIES = (
     "reply_id bigint, area_code string, month_start date, status int, fetched_at timestamp, "
     "body string"
 )
+FX_YEAR_REPLIES = "reply_id bigint, fetch_year int, status int, fetched_at timestamp, body string"
 
 BY_TABLE = {
     "price_points": PRICE_POINTS,
@@ -39,4 +40,5 @@ BY_TABLE = {
     "csv_archive": CSV_ARCHIVE,
     "zone_areas": ZONE_AREAS,
     "price_replies": PRICE_REPLIES,
+    "fx_year_replies": FX_YEAR_REPLIES,
 }

@@ -1,7 +1,7 @@
 """Spark sessions for the command line and for work on one machine.
 
-The library runs in any session and changes none of its settings; the session time zone does not
-affect a result.
+The price jobs run in any session and change none of its settings, and the session time zone affects
+no result. The corpus operators change two settings while they write a step, and restore them.
 """
 
 from pyspark.sql import SparkSession
@@ -23,6 +23,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "256k")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")

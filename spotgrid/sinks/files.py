@@ -5,6 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from spotgrid.workspace import small_frame
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -53,7 +56,7 @@ class Versions:
         return f"{self._path}/{{{','.join(self._finished.names())}}}"
 
     def newest_partitions(self, column: str) -> list[str]:
-        """For each value of a partition column, its folder in the last version that has one."""
+        """For each of the few values of a column, its folder in the last version that has one."""
         newest = {
             name: f"{folder}/{name}"
             for folder in self.folders()
@@ -77,6 +80,41 @@ class Versions:
         self._finished.write(name)
 
 
+class AppendOnlyTable:
+    """A Parquet table that grows by numbered batches, each of which appears whole or not at all.
+
+    Adding one neither reads nor lists the others, so it costs the same however many there are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._finished = MarkerFolder(spark, f"{path}/_finished")
+
+    def batches(self) -> dict[int, str]:
+        """The folder of each finished batch."""
+        names = self._finished.names()
+        return {int(name.partition("-")[0]): f"{self._path}/{name}" for name in names}
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add a batch under a number that the table has not used, and return it as read back."""
+        name = f"{batch:09d}-{uuid.uuid4().hex[:8]}"
+        rows.select(StructType.fromDDL(self._schema).names).write.parquet(f"{self._path}/{name}")
+        self._finished.write(name)
+        return self._read([f"{self._path}/{name}"])
+
+    def read(self, batch: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all that are finished now."""
+        folders = self.batches()
+        return self._read(list(folders.values()) if batch is None else [folders[batch]])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if folders:
+            return self._spark.read.schema(self._schema).parquet(*folders)
+        return small_frame(self._spark, self._schema, [])
+
+
 class MarkerFolder:
     """A folder of small text files, each of which appears whole or not at all."""
 

@@ -5,19 +5,35 @@ one job. A file looks like this, with an empty cell for a missing price::
 
     ;NO_1;NO_2
     2023-10-29 02:00:00+01:00;61.2;
+
+Each export has an index, a table with a row per file. It says which files are in force and which
+lines they hold, so reading exports back is a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import SLOT_MINUTES, local_midnight, local_text, slots_between
+from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.sinks.files import Versions
 from spotgrid.sources.csv_archive import SEPARATOR
+from spotgrid.workspace import checkpoint
+
+# Stored with a price table, these let its CSV files be made from it without a join.
+EXPORT_COLUMNS = ("save_csv", "start_date", "step_minutes")
 
 # A leap year of quarter-hours.
 LINES_PER_FILE = 366 * 96
 
+_INDEX_FOLDER = "_index/files"
+_INDEX_SCHEMA = (
+    "version string, file string, first_line bigint, lines bigint, first_ts timestamp, "
+    "last_ts timestamp, zones array<string>"
+)
 _HEADER_CELL = rf'{SEPARATOR}("(?:[^"]|"")*"|[^{SEPARATOR}]*)'
 
 
@@ -28,7 +44,7 @@ def write_wide_csv(
     lines_per_file: int | None = LINES_PER_FILE,
     market: Market = OSLO,
 ) -> None:
-    """Write each request of a price table to ``<path>/<version>/<key>=<id>/``.
+    """Write each whole request of a price table to ``<path>/<version>/<key>=<id>/``.
 
     A request's newest export replaces its earlier ones; those of other requests stay in force.
     A long export is cut into files of ``lines_per_file`` lines, each with the header, that are
@@ -58,32 +74,44 @@ def write_wide_csv(
     with Versions(periods.sparkSession, path).new() as folder:
         # The lines are final: with a separator that they do not hold, the writer quotes nothing.
         writer.csv(folder, sep="\x1f", escapeQuotes=False, ignoreTrailingWhiteSpace=False)
+        index = _index(_lines(periods.sparkSession, [folder]), key)
+        index.write.parquet(f"{folder}/{_INDEX_FOLDER}")
 
 
-def read_wide_csv(spark: SparkSession, path: str, key: str = "request_id") -> DataFrame:
+def export_index(spark: SparkSession, path: str, key: str = "request_id") -> DataFrame:
+    """One row for each file of each request's newest export.
+
+    Besides the key, it has the ``version``, the ``file`` relative to ``path``, the number of its
+    ``first_line`` within the request, its ``lines``, ``first_ts``, ``last_ts`` and ``zones``.
+    """
+    folders = [f"{folder}/{_INDEX_FOLDER}" for folder in Versions(spark, path).folders()]
+    index = spark.read.schema(f"{key} bigint, {_INDEX_SCHEMA}").parquet(*folders)
+    newest = F.max("version").over(Window.partitionBy(key))
+    return index.withColumn("newest", newest).where("version = newest").drop("newest")
+
+
+def read_wide_csv(
+    spark: SparkSession, path: str, key: str = "request_id", only: Sequence[int] | None = None
+) -> DataFrame:
     """Each request's newest export as one row per cell; ``line_no`` runs on across its files.
 
-    Only those files are opened, once, and they are read line by line.
+    The versions that are still in force for some request are scanned once. If ``only`` names some
+    requests, just their own files are opened. A line's number follows from its time and its file's
+    entry in the index, so lines are not sorted, and are shuffled only if the index is large.
     """
-    folders = Versions(spark, path).newest_partitions(key)
-    number = F.regexp_extract("_metadata.file_path", rf"/{key}=(-?\d+)/[^/]*$", 1).cast("long")
-    time_text = F.nullif(F.substring_index("value", SEPARATOR, 1), F.lit(""))
-    # A header has no time, so it sorts before all lines and is not counted among them.
-    so_far = Window.partitionBy(key).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-    header = F.transform(F.regexp_extract_all("value", F.lit(_HEADER_CELL)), _unquote)
+    index = export_index(spark, path, key)
+    index = checkpoint(index if only is None else index.where(F.col(key).isin(list(only))))
+    # A file's name is about as large as four narrow rows, and a zone as one.
+    narrow_rows = F.coalesce(F.sum(4 + F.array_size("zones")), F.lit(0))
+    roots = F.collect_set("version" if only is None else "file")
+    size, names = index.agg(narrow_rows, roots).first()
+    elapsed, whole = (slots_between("first_ts", end).cast("long") for end in ("ts", "last_ts"))
+    in_file = F.coalesce(F.try_divide(elapsed * (F.col("lines") - 1), whole), F.lit(0))
     return (
-        spark.read.schema("value string")
-        .text(folders, recursiveFileLookup=True)
-        .select(number.alias(key), time_text.alias("time_text"), "value")
-        .withColumn("ts", F.col("time_text").cast("timestamp"))
-        .select(
-            key,
-            F.count("ts").over(so_far).cast("int").alias("line_no"),
-            F.first(F.when(F.isnull("ts"), header)).over(so_far).alias("zones"),
-            "time_text",
-            "value",
-        )
+        _lines(spark, [f"{path}/{name}" for name in names])
         .where("time_text IS NOT NULL")
+        .join(broadcast_if_few(index, size), "file")
+        .withColumn("line_no", (F.col("first_line") + in_file).cast("int"))
         .select("*", F.posexplode(F.split("value", SEPARATOR)).alias("column_no", "cell"))
         .where("column_no > 0")
         .select(
@@ -97,6 +125,36 @@ def read_wide_csv(spark: SparkSession, path: str, key: str = "request_id") -> Da
     )
 
 
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(file, time_text, value, ts)`` for every line under some paths. A header has no time."""
+    file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+    time_text = F.nullif(F.substring_index("value", SEPARATOR, 1), F.lit("")).alias("time_text")
+    lines = spark.read.schema("value string").text(paths, recursiveFileLookup=True)
+    return lines.select(file, time_text, "value", time_text.cast("timestamp").alias("ts"))
+
+
+def _index(lines: DataFrame, key: str) -> DataFrame:
+    """The index of one export, from what its files really hold."""
+    files = lines.groupBy("file").agg(
+        F.count("ts").alias("lines"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max(F.when(F.isnull("ts"), F.col("value"))).alias("header"),
+    )
+    number = F.regexp_extract("file", rf"/{key}=(-?\d+)/", 1).cast("long")
+    before = F.sum("lines").over(earlier_rows(Window.partitionBy(number).orderBy("first_ts")))
+    return files.select(
+        number.alias(key),
+        F.substring_index("file", "/", 1).alias("version"),
+        "file",
+        (F.coalesce(before, F.lit(0)) + 1).alias("first_line"),
+        "lines",
+        "first_ts",
+        "last_ts",
+        F.transform(F.regexp_extract_all("header", F.lit(_HEADER_CELL)), _unquote).alias("zones"),
+    )
+
+
 def _quote(name: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.regexp_replace(name, '"', '""'), F.lit('"'))
     return F.when(name.rlike(f'[{SEPARATOR}"]'), quoted).otherwise(name)

@@ -12,10 +12,13 @@ _LINE_END = r"\r?\n|\r\z"
 _TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d[+-]\d\d:\d\d\z"
 
 
-def archive_prices(files: DataFrame) -> DataFrame:
-    """One row per cell that holds a number, with its place in the file, zone, time and unit."""
-    cells = _cells(files).where("price IS NOT NULL")
-    return cells.select("file_id", "line_no", "column_no", "zone", "ts", "price", "unit")
+def archive_prices(files: DataFrame, *kept: str) -> DataFrame:
+    """One row per cell that holds a number, with its place in the file, zone, time and unit.
+
+    ``kept`` names further columns of the files to pass on.
+    """
+    cells = _cells(files, *kept).where("price IS NOT NULL")
+    return cells.select("file_id", "line_no", "column_no", "zone", "ts", "price", "unit", *kept)
 
 
 def archive_rejects(files: DataFrame) -> DataFrame:
@@ -34,23 +37,25 @@ def archive_rejects(files: DataFrame) -> DataFrame:
     )
 
 
-def _files(files: DataFrame) -> DataFrame:
+def _files(files: DataFrame, *kept: str) -> DataFrame:
     body, text = F.coalesce("body", F.lit("")), F.col("text")
     without_mark = F.when(body.startswith("\ufeff"), F.substr(body, F.lit(2))).otherwise(body)
     reason = F.when(text == "", "empty_file").when(~text.startswith(SEPARATOR), "bad_header")
-    return files.select("file_id", "unit", without_mark.alias("text")).withColumn("reason", reason)
+    texts = files.select("file_id", "unit", *kept, without_mark.alias("text"))
+    return texts.withColumn("reason", reason)
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, *kept: str) -> DataFrame:
+    line = F.posexplode("lines").alias("position", "text")
     time_text = F.substring_index("text", SEPARATOR, 1)
     ts = F.when(time_text.rlike(_TIME), time_text.try_cast("timestamp"))
     reason = F.when(F.size("fields") != F.size("header"), "wrong_field_count")
     return (
-        _files(files)
+        _files(files, *kept)
         .where("reason IS NULL")
         .transform(compute_once, lines=F.split("text", _LINE_END))
         .withColumn("header", _fields(F.col("lines")[0]))
-        .select("file_id", "unit", "header", F.posexplode("lines").alias("position", "text"))
+        .select("file_id", "unit", *kept, "header", line)
         .where("position > 0 AND text != ''")
         .transform(compute_once, fields=_fields(F.col("text")), ts=ts)
         .withColumn("line_no", F.col("position") + 1)
@@ -58,12 +63,12 @@ def _lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _cells(files: DataFrame) -> DataFrame:
+def _cells(files: DataFrame, *kept: str) -> DataFrame:
     cell = F.posexplode("fields").alias("column_no", "text")
     return (
-        _lines(files)
+        _lines(files, *kept)
         .where("reason IS NULL")
-        .select("file_id", "unit", "header", "line_no", "ts", cell)
+        .select("file_id", "unit", *kept, "header", "line_no", "ts", cell)
         .where("column_no > 0 AND text != ''")
         .transform(compute_once, zone=F.get("header", "column_no"), price=parse_decimal("text"))
         .withColumn("reason", F.when(F.isnull("price"), "bad_number"))

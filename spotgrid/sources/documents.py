@@ -42,10 +42,11 @@ _PERIOD = pa.struct(
 _DOCUMENT = pa.struct({"root": pa.string(), "notice": pa.string(), "periods": pa.list_(_PERIOD)})
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, refusals: bool = False) -> DataFrame:
     """Add the parsed ``document``, and the ``reason`` for rejecting the reply if there is one.
 
-    That is ``bad_status``, ``bad_xml`` or ``wrong_root``, whichever applies first.
+    That is ``bad_status``, ``bad_xml`` or ``wrong_root``, whichever applies first. Only replies
+    with the status 200 are parsed, and with ``refusals`` also those with one from 400 to 499.
     """
 
     @F.arrow_udf(from_arrow_type(_DOCUMENT))
@@ -58,7 +59,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .when(F.isnull("document.root"), "bad_xml")
         .when(~F.col("document.root").isin(PUBLICATION, ACKNOWLEDGEMENT), "wrong_root")
     )
-    return compute_once(replies, document=parsed("body")).withColumn("reason", reason)
+    is_parsed = (F.col("status") == 200) | (F.lit(refusals) & F.col("status").between(400, 499))
+    document = parsed(F.when(is_parsed, F.col("body")))
+    return compute_once(replies, document=document).withColumn("reason", reason)
 
 
 def document_points(parsed: DataFrame, *kept: str) -> DataFrame:
@@ -73,15 +76,17 @@ def document_points(parsed: DataFrame, *kept: str) -> DataFrame:
     position = F.regexp_extract("point.position", r"^0*([1-9]\d*)\z", 1).try_cast("int")
     second = F.col("start") + (position.cast("long") - 1) * F.col("step_minutes") * 60
     is_readable = (F.col("second") < F.col("end")) & F.isnotnull("price")
+    of_period = {name: F.col("period")[name] for name in ("area_code", "auction", "points")}
+    of_period |= {"start": _seconds("start"), "end": _seconds("end"), "step_minutes": minutes}
     return (
         parsed.select(*kept, F.explode_outer(F.when(F.isnull("reason"), in_euros)).alias("period"))
-        .transform(compute_once, start=_seconds("start"), end=_seconds("end"), step_minutes=minutes)
-        .withColumn("point", F.explode_outer("period.points"))
+        .transform(compute_once, **of_period)
+        .withColumn("point", F.explode_outer("points"))
         .transform(compute_once, second=second, price=parse_decimal("point.price"))
         .select(
             *kept,
-            "period.area_code",
-            F.col("period.auction").try_cast("int").alias("auction"),
+            "area_code",
+            F.col("auction").try_cast("int").alias("auction"),
             F.when(is_readable, F.timestamp_seconds("second")).alias("ts"),
             "step_minutes",
             "price",

@@ -7,9 +7,9 @@ executors. :mod:`spotgrid.sources.services` has the fetchers for the live servic
 import functools
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import utc_date
@@ -18,10 +18,11 @@ from spotgrid.functions.numbers import is_finite
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.orders import with_valid_range
 from spotgrid.operators.points import newest_prices
+from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.sinks.batch_table import BatchTable
-from spotgrid.sinks.files import Versions, name_text_files
+from spotgrid.sinks.files import AppendOnlyTable, Versions, name_text_files
 from spotgrid.sources.sdmx import decode_rates, validate_payloads
-from spotgrid.workspace import materialize, small_frame
+from spotgrid.workspace import checkpoint, materialize, small_frame
 
 # (zone, month_start) -> PriceDownloads.REPLY_SCHEMA, with one row per point. A row with a null ts
 # only gives the status, as a reply without points must; a null status means that no reply came.
@@ -30,26 +31,40 @@ PriceFetcher = Callable[[DataFrame], DataFrame]
 # Rows with start_date and end_date, both included -> the same rows with status and body.
 RateFetcher = Callable[[DataFrame], DataFrame]
 
+# The status of a zone-month that was not asked for, because the service has no code for the zone.
+NO_AREA = 0
+
 ZONE_MONTH = ["zone", "month_start"]
 # A few minutes of work for a live service.
 ZONE_MONTHS_PER_WAVE = 1000
+# Answers from a table have no rate limit, so their waves may be large.
+STORED_ZONE_MONTHS_PER_WAVE = 50_000_000
 # A smaller download is still cut into so many waves, as long as each gets more than a handful.
 _MIN_WAVES = 4
 _HANDFUL = 6
 
 
-def wanted_zone_months(orders: DataFrame) -> DataFrame:
-    """Every zone and calendar month that an order touches, once."""
+def needed_months() -> Column:
+    """A row for each ``month_start`` of a calendar month that an order touches."""
     last_day = F.date_sub("end_date", 1)
     months = F.sequence(month_start("start_date"), last_day, F.expr("INTERVAL 1 MONTH"))
-    return orders.select("zone", F.explode(months).alias("month_start")).distinct()
+    return F.explode(months).alias("month_start")
 
 
-def wanted_rate_years(calls: DataFrame, market: Market = OSLO) -> DataFrame:
-    """Every ``fetch_year`` that a converting call needs rates from, its look-back included."""
+def needed_years(market: Market = OSLO) -> Column:
+    """A row for each ``fetch_year`` that a range takes rates from, its look-back included."""
     earliest = F.date_sub(weekend_rollback("start_date"), market.rate_lookback_days)
-    years = F.explode(F.sequence(F.year(earliest), F.year("end_date"))).alias("fetch_year")
-    return with_valid_range(calls).where("convert_to_nok").select(years).distinct()
+    return F.explode(F.sequence(F.year(earliest), F.year("end_date"))).alias("fetch_year")
+
+
+def wanted_zone_months(orders: DataFrame) -> DataFrame:
+    """Every zone and calendar month that an order touches, once."""
+    return orders.select("zone", needed_months()).distinct()
+
+
+def wanted_rate_years(calls: DataFrame, market: Market = OSLO) -> DataFrame:
+    """Every ``fetch_year`` that a converting call needs, once."""
+    return with_valid_range(calls).where("convert_to_nok").select(needed_years(market)).distinct()
 
 
 def spanned_rate_years(rates: DataFrame) -> DataFrame:
@@ -87,28 +102,31 @@ def raise_if_failed(report: DataFrame) -> None:
 
 
 class PriceDownloads:
-    """A landing folder for price downloads by zone and month.
+    """A landing folder for price downloads by zone and month, with one writer at a time.
+
+    A wave of downloads adds one batch to each of two tables and reads no earlier one, so the
+    thousandth wave costs what the first did.
 
     Attributes:
         replies: What the service answered, as it came.
-        finished: One summary per zone-month that was answered, with prices or with "no data".
+        progress: A summary of every download of a zone-month, failed ones included.
     """
 
     REPLY_SCHEMA = (
         "zone string, month_start date, status int, ts timestamp, price double, "
         "fetched_at timestamp"
     )
-    FINISHED_SCHEMA = (
+    PROGRESS_SCHEMA = (
         "zone string, month_start date, outcome string, points bigint, first_ts timestamp, "
-        "last_ts timestamp, min_price double, max_price double, landed_on date, wave string"
+        "last_ts timestamp, min_price double, max_price double, status int"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        landed = f"{self.REPLY_SCHEMA}, landed_on date"
-        self.replies = BatchTable(
-            spark, f"{folder}/replies", landed, F.col("month_start"), sort_by=("zone", "ts")
-        )
-        self.finished = BatchTable(spark, f"{folder}/finished", self.FINISHED_SCHEMA)
+        def table(name: str, schema: str) -> AppendOnlyTable:
+            return AppendOnlyTable(spark, f"{folder}/{name}", f"{schema}, landed_on date, wave int")
+
+        self.replies = table("replies", self.REPLY_SCHEMA)
+        self.progress = table("progress", self.PROGRESS_SCHEMA)
 
     def download(
         self, wanted: DataFrame, fetcher: PriceFetcher, wave_size: int = ZONE_MONTHS_PER_WAVE
@@ -117,42 +135,64 @@ class PriceDownloads:
 
         They are fetched in several waves of at most about ``wave_size``, and a stop loses only the
         wave under way. A zone-month is unfinished until it has been answered after its last day.
-        If its latest download failed it is reported as ``failed``, whatever was landed before.
+
+        The ``outcome`` is that of its latest download, whatever was landed before: ``ok``,
+        ``no_data``, ``failed``, or ``no_area`` if the service has no code for the zone.
         """
-        self._record_landed()
-        is_settled = F.expr("landed_on > last_day(month_start)")
-        settled = self.finished.read().where(is_settled)
-        pending = materialize(wanted.join(settled, ZONE_MONTH, "left_anti"))
-        count, run = pending.count(), uuid.uuid4().hex
-        waves = max(math.ceil(count / wave_size), min(math.ceil(count / _HANDFUL), _MIN_WAVES))
-        for wave in range(waves):
-            share = pending.where(F.pmod(F.xxhash64(*ZONE_MONTH), waves) == wave)
-            replies = fetcher(share).withColumn("landed_on", utc_date(F.current_timestamp()))
-            self.replies.append(replies, f"{run}-{wave}")
-            self._record_landed()
-        current = self.finished.read().where(is_settled | F.col("wave").startswith(run))
-        report = wanted.join(current.drop("landed_on", "wave"), ZONE_MONTH, "left")
+        landed = self.replies.batches()
+        for wave in landed.keys() - self.progress.batches().keys():
+            self._record(self.replies.read(wave), wave)
+        is_settled = F.expr("outcome IN ('ok', 'no_data') AND landed_on > last_day(month_start)")
+        pending = wanted.join(self.progress.read().where(is_settled), ZONE_MONTH, "left_anti")
+        for wave, share in enumerate(_waves(pending, wave_size), len(landed)):
+            stamp = {"landed_on": utc_date(F.current_timestamp()), "wave": F.lit(wave)}
+            replies = fetcher(share).withColumns(stamp).sortWithinPartitions(*ZONE_MONTH, "ts")
+            self._record(self.replies.append(replies, wave), wave)
+        latest = self.progress.read().where(is_settled | (F.col("wave") >= len(landed)))
+        report = wanted.join(latest.drop("status", "landed_on", "wave"), ZONE_MONTH, "left")
         return report.fillna({"outcome": "failed", "points": 0})
 
     def points(self) -> DataFrame:
-        """The landed prices in the form of the ``price_points`` table."""
-        fetch_id = F.xxhash64(*ZONE_MONTH, "fetched_at").alias("fetch_id")
+        """The prices of each zone-month's latest answer, in the form of ``price_points``.
+
+        Earlier answers are left out whole. A price that repeats the one before is not sent, so a
+        correction may consist in the absence of a point.
+        """
+        answers = self.progress.read().where("outcome IN ('ok', 'no_data')")
+        answers = answers.withColumn("latest", F.max("wave").over(Window.partitionBy(*ZONE_MONTH)))
+        outdated = answers.where("wave < latest").select(*ZONE_MONTH, "wave")
         delivered = self.replies.read().where("status = 200 AND ts IS NOT NULL")
+        if count := outdated.count():
+            delivered = delivered.join(broadcast_if_few(outdated, count), outdated.columns, "anti")
+        fetch_id = F.xxhash64(*ZONE_MONTH, "fetched_at").alias("fetch_id")
         return delivered.select("zone", "ts", "price", fetch_id, "fetched_at")
 
-    def _record_landed(self) -> None:
-        for wave in sorted(set(self.replies.batches()) - set(self.finished.batches())):
-            answered = self.replies.change(wave).written.where("status IN (200, 404)")
-            summaries = answered.groupBy(*ZONE_MONTH).agg(
-                F.when(F.count("ts") > 0, "ok").otherwise("no_data").alias("outcome"),
-                F.count("ts").alias("points"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-                F.max("landed_on").alias("landed_on"),
-            )
-            self.finished.upsert(summaries.withColumn("wave", F.lit(wave)), wave, ZONE_MONTH)
+    def _record(self, replies: DataFrame, wave: int) -> None:
+        outcome = f"""CASE WHEN status = {NO_AREA} THEN 'no_area'
+            WHEN status = 200 AND points > 0 THEN 'ok'
+            WHEN status IN (200, 404) THEN 'no_data' ELSE 'failed' END"""
+        summaries = replies.groupBy(*ZONE_MONTH, "landed_on", "wave").agg(
+            F.max("status").alias("status"),
+            F.count("ts").alias("points"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
+        self.progress.append(summaries.withColumn("outcome", F.expr(outcome)), wave)
+
+
+def _waves(zone_months: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+    """Zone-months dealt once into waves, each of which reads only its own files.
+
+    Waves follow the calendar, so that a scan of some months can skip what the others landed.
+    """
+    zone_months = checkpoint(zone_months)
+    if count := zone_months.count():
+        waves = max(math.ceil(count / wave_size), min(math.ceil(count / _HANDFUL), _MIN_WAVES))
+        in_ranges = zone_months.repartitionByRange(waves, "month_start", "zone")
+        dealt = materialize(in_ranges.withColumn("wave", F.spark_partition_id()), "wave")
+        yield from (dealt.where(F.col("wave") == wave).drop("wave") for wave in range(waves))
 
 
 class RateDownloads:
@@ -178,9 +218,11 @@ class RateDownloads:
 
         Each wanted year gets the ``status`` of its latest download, any ``reason`` for rejecting
         it, and an ``outcome``: ``ok``, ``no_data`` for a 404, or ``failed``. A year is asked for
-        again until a reply has been accepted after its end.
+        again until it has been answered in one of the first two ways after its end.
         """
-        settled = self.payloads().where("year(landed_on) > fetch_year").select("fetch_year")
+        answers = self.payloads().union(self.rejected.read().where("status = 404").drop("reason"))
+        answers = answers.where("year(landed_on) > fetch_year")
+        settled = answers.groupBy("fetch_year").agg(F.min("status").alias("status"))
         ranges = wanted.join(settled, "fetch_year", "left_anti").selectExpr(
             "fetch_year",
             "make_date(fetch_year, 1, 1) AS start_date",
@@ -193,7 +235,7 @@ class RateDownloads:
         with self._downloads.new() as folder:
             accepted.write.partitionBy("fetch_year", "landed_on").text(folder)
             name_text_files(self._spark, folder, "json")
-        earlier = settled.selectExpr("fetch_year", "200", "string(NULL)", "true")
+        earlier = settled.selectExpr("fetch_year", "status", "string(NULL)", "status = 200")
         latest = replies.select("fetch_year", "status", "reason", "accepted").union(earlier)
         outcome = "CASE WHEN accepted THEN 'ok' WHEN status = 404 THEN 'no_data' ELSE 'failed' END"
         report = wanted.join(latest, "fetch_year", "left")
@@ -216,3 +258,12 @@ class RateDownloads:
     def rates(self) -> DataFrame:
         """The rates in the landed files, each with the year that it was fetched for."""
         return decode_rates(self.payloads()).select("rate_date", "rate", "fetch_year")
+
+    def daily_quotes(self) -> DataFrame:
+        """The :meth:`rates` with one row per date: the highest that the date's own year gave.
+
+        A reply may stray into a neighbouring year. Those days are ignored, so that no rate depends
+        on which other years happen to have been fetched.
+        """
+        own = self.rates().where("year(rate_date) = fetch_year")
+        return own.groupBy("fetch_year", "rate_date").agg(F.max("rate").alias("rate"))

@@ -4,6 +4,7 @@ Spark builds the addresses, and the executors perform the GET requests in a *tra
 replaced, for instance by one that goes through a gateway or replays recorded replies.
 """
 
+import functools
 import http.client
 import os
 import time
@@ -22,13 +23,24 @@ from spotgrid import schemas
 from spotgrid.functions.clock import DAY_SECONDS, HOUR_SECONDS, local_midnight, utc_date
 from spotgrid.functions.dates import delivery_period
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.sources.documents import ACKNOWLEDGEMENT, PUBLICATION, document_points, parse_replies
-from spotgrid.sources.downloads import ZONE_MONTH, PriceFetcher, RateFetcher
-from spotgrid.workspace import small_frame
+from spotgrid.sources.downloads import (
+    NO_AREA,
+    STORED_ZONE_MONTHS_PER_WAVE,
+    ZONE_MONTH,
+    ZONE_MONTHS_PER_WAVE,
+    PriceFetcher,
+    RateFetcher,
+)
+from spotgrid.sources.sdmx import validate_payloads
+from spotgrid.workspace import materialize, small_frame
 
 # Rows with a url -> the same rows with status and body, both null if no reply came.
 Transport = Callable[[DataFrame], DataFrame]
 
+# The REST interface of the European transmission operators' transparency platform.
+PRICE_ENDPOINT = "https://web-api.tp.entsoe.eu/api"
 # The central bank's series of daily EUR/NOK spot rates.
 RATE_ENDPOINT = "https://data.norges-bank.no/api/data/EXR/B.EUR.NOK.SP"
 
@@ -145,12 +157,15 @@ def standard_area_codes(spark: SparkSession) -> DataFrame:
 
 
 def price_fetcher(
-    transport: Transport, endpoint: str, area_codes: DataFrame | None = None, market: Market = OSLO
+    transport: Transport,
+    endpoint: str = PRICE_ENDPOINT,
+    area_codes: DataFrame | None = None,
+    market: Market = OSLO,
 ) -> PriceFetcher:
     """A fetcher for the price service at ``endpoint``.
 
     ``area_codes`` is ``(zone, area_code)``, by default for the standard zones. A zone without one
-    is not asked for, and counts as failed.
+    is not asked for, and gets the status ``NO_AREA``.
     """
 
     def fetch(zone_months: DataFrame) -> DataFrame:
@@ -166,26 +181,91 @@ def price_fetcher(
             _period_stamp(local_midnight(F.add_months("month_start", 1), market)),
         )
         coded = zone_months.join(codes, "zone", "left")
-        replies = transport(coded.select(*ZONE_MONTH, F.when(code.isNotNull(), url).alias("url")))
-        return _decode_prices(replies, market)
+        url = F.when(code.isNotNull(), url).alias("url")
+        return _decode_prices(transport(coded.select(*ZONE_MONTH, code.alias("area"), url)), market)
 
     return fetch
 
 
-def recorded_price_transport(replies: DataFrame, market: Market = OSLO) -> Transport:
-    """A transport that repeats the last recorded reply for each area and month, if there is one."""
+def recorded_price_transport(
+    replies: DataFrame, market: Market = OSLO, skip_failures: bool = False
+) -> Transport:
+    """A transport that repeats the last recorded reply for each area and month, if there is one.
+
+    With ``skip_failures``, an attempt that failed does not hide an earlier one that was answered.
+    """
+    if skip_failures:
+        merit = _meant_status().isin(200, 404)
+        replies = parse_replies(replies, refusals=True)
+    else:
+        merit = F.lit(True)
+    month = _period_stamp(local_midnight("month_start", market))
+    return _replay(replies, merit, periodStart=month, in_Domain=F.col("area_code"))
+
+
+def recorded_rate_transport(replies: DataFrame, skip_failures: bool = False) -> Transport:
+    """The like of :func:`recorded_price_transport` for the replies to whole years of rates."""
+    merit = F.expr("accepted OR status = 404") if skip_failures else F.lit(True)
+    first_day = F.format_string("%04d-01-01", "fetch_year")
+    return _replay(validate_payloads(replies), merit, startPeriod=first_day)
+
+
+@dataclass(frozen=True)
+class Services:
+    """A fetcher for each service, and how many zone-months of prices to fetch in one wave."""
+
+    prices: PriceFetcher
+    rates: RateFetcher
+    wave_size: int = ZONE_MONTHS_PER_WAVE
+
+    @classmethod
+    def live(
+        cls,
+        token_variable: str,
+        area_codes: DataFrame | None = None,
+        endpoint: str = PRICE_ENDPOINT,
+        market: Market = OSLO,
+    ) -> "Services":
+        """The real services. The executors hold the price service's token in ``token_variable``."""
+        prices = price_fetcher(HttpTransport(token_variable), endpoint, area_codes, market)
+        return cls(prices, rate_fetcher(HttpTransport()))
+
+    @classmethod
+    def recorded(
+        cls,
+        price_replies: DataFrame,
+        rate_replies: DataFrame,
+        area_codes: DataFrame | None = None,
+        market: Market = OSLO,
+    ) -> "Services":
+        """The last answers that the services are recorded to have given; all else fails."""
+        transport = recorded_price_transport(price_replies, market, skip_failures=True)
+        prices = price_fetcher(transport, area_codes=area_codes, market=market)
+        rates = rate_fetcher(recorded_rate_transport(rate_replies, skip_failures=True))
+        return cls(prices, rates, STORED_ZONE_MONTHS_PER_WAVE)
+
+
+def _replay(attempts: DataFrame, is_preferred: Column, **parameters: Column) -> Transport:
+    """Answers an address with the last of the attempts that had its ``parameters``.
+
+    The attempts are reduced once, into a table partitioned by the first parameter, a month or year.
+    Each use reads only its own periods of that, and shuffles only the bodies that it asked for.
+    """
+    keys = list(parameters)
+
+    @functools.cache
+    def answers() -> DataFrame:
+        standing = F.struct(is_preferred.eqNullSafe(True), "fetched_at", "reply_id")
+        reply = F.max_by(F.struct("status", "body"), standing).alias("reply")
+        return materialize(attempts.withColumns(parameters).groupBy(keys).agg(reply), keys[0])
 
     def answer(rows: DataFrame) -> DataFrame:
-        area, start = (
-            F.try_parse_url("url", F.lit("QUERY"), F.lit(name))
-            for name in ("in_Domain", "periodStart")
-        )
-        month = _period_stamp(local_midnight("month_start", market)).alias("period_start")
-        last = F.max_by(F.struct("status", "body"), F.struct("fetched_at", "reply_id"))
-        recorded = replies.groupBy("area_code", month).agg(last.alias("reply"))
-        asked = rows.withColumns({"area_code": area, "period_start": start})
-        answered = asked.join(recorded.hint("merge"), ["area_code", "period_start"], "left")
-        return answered.select(*rows.columns, "reply.*")
+        values = {key: F.try_parse_url("url", F.lit("QUERY"), F.lit(key)) for key in keys}
+        asked = rows.withColumns(values)
+        count, periods = asked.agg(F.count("*"), F.collect_set(keys[0])).first()
+        found = answers().where(F.col(keys[0]).isin(periods))
+        found = found.join(broadcast_if_few(asked.select(keys), count), keys, "left_semi")
+        return asked.join(found.hint("merge"), keys, "left").select(*rows.columns, "reply.*")
 
     return answer
 
@@ -196,28 +276,40 @@ def _period_stamp(ts: Column) -> Column:
     return F.format_string("%s%02d00", F.date_format(utc_date(ts), "yyyyMMdd"), hour)
 
 
-def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
-    """One row per point of the month asked for, or one empty row for a reply without any.
+def _meant_status() -> Column:
+    """For a parsed reply: 200 if it has prices, 404 if there are none, and else how it failed.
 
-    A zone with several auctions numbers its series, and the coupled one comes first. Where an
-    instant is given at several resolutions, the finest counts.
+    Only the service's own document says "no data"; a bare 404 may just be a mistyped address.
     """
-    # Only the service's own document says "no data"; a bare 404 may just be a mistyped address.
     sent, root = F.col("status"), F.col("document.root")
-    says_no_data = (sent < 500) & F.col("document.notice").contains(NO_DATA_REASON)
-    status = (
+    says_no_data = sent.isin(200, 404) | F.col("document.notice").contains(NO_DATA_REASON)
+    return (
         F.when((root == PUBLICATION) & (sent == 200), 200)
-        .when((root == ACKNOWLEDGEMENT) & (sent.isin(200, 404) | says_no_data), 404)
+        .when((root == ACKNOWLEDGEMENT) & says_no_data, 404)
         .when(~sent.isin(200, 404), sent)
     )
-    in_month = delivery_period("ts", "month", market) == F.col("month_start")
+
+
+def _decode_prices(replies: DataFrame, market: Market) -> DataFrame:
+    """One row per point of the area and month asked for, or an empty one for a reply without any.
+
+    A zone with several auctions numbers its series, and the coupled one comes first. Where an
+    instant is given more than once, the finest resolution counts, and then the highest price.
+    """
+    status = F.when(F.isnull("area"), NO_AREA).otherwise(_meant_status())
+    is_wanted = (
+        (F.col("area_code") == F.col("area"))
+        & (delivery_period("ts", "month", market) == F.col("month_start"))
+        & (F.coalesce("auction", F.lit(1)) == 1)
+    )
+    point = F.when(F.isnotnull("ts"), F.struct(-F.col("step_minutes"), "price"))
     # A download that is repeated after a lost executor may answer differently, so no reply is ever
     # divided between tasks. This also spreads the parsing beyond the few tasks that download.
-    parsed = parse_replies(replies.repartition(*ZONE_MONTH)).withColumn("status", status)
+    parsed = parse_replies(replies.repartition(*ZONE_MONTH), refusals=True)
     return (
-        document_points(parsed, *ZONE_MONTH, "status")
-        .withColumn("ts", F.when(in_month & (F.coalesce("auction", F.lit(1)) == 1), F.col("ts")))
+        document_points(parsed.withColumn("status", status), *ZONE_MONTH, "area", "status")
+        .withColumn("ts", F.when(is_wanted, F.col("ts")))
         .groupBy(*ZONE_MONTH, "status", "ts")
-        .agg(F.min_by(F.when(F.isnotnull("ts"), F.col("price")), "step_minutes").alias("price"))
+        .agg(F.max(point)["price"].alias("price"))
         .withColumn("fetched_at", F.current_timestamp())
     )

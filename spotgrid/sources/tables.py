@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid import schemas
-from spotgrid.functions.clock import local_date
 from spotgrid.operators.curves import day_curves, price_steps
 from spotgrid.operators.points import current_prices
 from spotgrid.operators.rates import RateCalendar
 from spotgrid.operators.zones import Catalog
+from spotgrid.sources.services import Services
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,18 @@ class Tables:
         """The standard and the extra zones."""
         return Catalog(self.read("zone_groups"), self.read("extra_zones"))
 
+    def recorded_services(self) -> Services:
+        """Both services, as ``price_replies`` and ``fx_year_replies`` recorded them."""
+        tables = ("price_replies", "fx_year_replies", "zone_areas")
+        return Services.recorded(*map(self.read, tables))
+
+    def calendar(self) -> RateCalendar:
+        """The kept rates, ready for as-of lookups."""
+        return RateCalendar(self.read("fx_rates"))
+
     def calls_and_rates(self) -> tuple[DataFrame, RateCalendar]:
-        """``price_calls``, and the kept rates for the days that they span."""
-        calls = self.read("price_calls")
-        return calls, RateCalendar.for_ranges(self.read("fx_rates"), calls)
-
-    def history_rates(self) -> RateCalendar:
-        """The kept rates for the days that ``price_points`` spans."""
-        ends = self.read("price_points").selectExpr("explode(array(min(ts), max(ts))) AS ts")
-        return RateCalendar.for_days(self.read("fx_rates"), ends, local_date("ts"))
+        """``price_calls``, and the :meth:`calendar`."""
+        return self.read("price_calls"), self.calendar()
 
     def current_prices(self) -> DataFrame:
         """The current price of every zone and quarter-hour in ``price_points``."""

@@ -91,7 +91,7 @@ class NokFeedJob(StreamJob):
         sent = touched.prune(self.feed.read(self.feed.partitions_of(arrived)))
         sent = sent.withColumnRenamed("price_eur_mwh", "price")
         unseen = arrived.distinct().join(sent.hint("merge"), arrived.columns, "left_anti")
-        return convert_prices(unseen, RateCalendar(self._rates, touched.days), self._market)
+        return convert_prices(unseen, RateCalendar(self._rates), self._market)
 
 
 class LastDayBoardJob(StreamJob):

@@ -39,14 +39,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """:func:`checkpoint` as a Parquet table, for large frames and for loops.
 
     It takes longer to set up, but it is compressed, can be read by column, and gives the optimizer
     a true size where a checkpoint inherits an estimate that grows with every pass.
     """
     folder = output_folder(frame.sparkSession)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

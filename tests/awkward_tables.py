@@ -14,7 +14,17 @@ from pyspark.sql import SparkSession
 
 from spotgrid import schemas
 from spotgrid.workspace import small_frame
-from tests.building import DAY, HOUR, OSLO_TIME, QUARTER, at, day, reply
+from tests.building import (
+    DAY,
+    HOUR,
+    OSLO_TIME,
+    QUARTER,
+    at,
+    day,
+    price_document,
+    price_series,
+    reply,
+)
 
 STRETCHES = (("2023-10-27", 12), ("2023-12-30", 4), ("2024-02-28", 4), ("2024-03-29", 5))
 DAYS = [day(first) + offset * DAY for first, length in STRETCHES for offset in range(length)]
@@ -31,6 +41,8 @@ ZONE_GROUPS = [
     ("FI", "SE_1"),
 ]
 EXTRA_ZONES = [("NO_10", None), ("Ｚ_1", "øst"), ("𝐙_1", "øst"), ("FI", "øst"), ("X;1", "SE_7")]
+# Two zones share a code, one has a null code, and others have no row.
+AREAS = {"NO_1": "N1", "NO_2": "N2", "NO_3": "N2", "SE_1": "S1", "FI": "F", "NO_10": None}
 ZONE_INPUTS = (
     None,
     [],
@@ -72,6 +84,9 @@ def write(spark: SparkSession, folder: Path) -> str:
         "zone_groups": ZONE_GROUPS,
         "extra_zones": EXTRA_ZONES,
         "csv_archive": _files(chance),
+        "zone_areas": list(AREAS.items()),
+        "price_replies": _price_replies(chance),
+        "fx_year_replies": _year_replies(chance),
     }
     return write_tables(spark, folder, tables)
 
@@ -193,3 +208,44 @@ def _files(chance):
         (FIRST_ID + number, "prices.csv", chance.choice(units), body, at("2024-04-05"))
         for number, body in enumerate(bodies)
     ]
+
+
+def _price_replies(chance):
+    """Area S1 has only failures for November, and no attempt at all for January."""
+
+    def document(area, days):
+        series = []
+        for when in chance.choices(days, k=len(days)):
+            prices = {place: chance.choice(LEVELS) for place in chance.sample(range(1, 27), 6)}
+            start, step = f"{at(str(when)):%Y-%m-%dT%H:%MZ}", chance.choice(("PT60M", "PT15M"))
+            about = chance.choice((area,) * 9 + ("N1", "unknown"))
+            series.append(price_series(start, step, prices).replace("AREA", about))
+        return price_document("".join(series))
+
+    nothing, replies = price_document("", "Acknowledgement_MarketDocument"), []
+    for month in sorted({day("2023-09-01"), *(when.replace(day=1) for when in DAYS)}):
+        days = [when for when in DAYS if -2 < (when - month).days < 33]
+        for area in ("N1", "N2", "S1", "F", "unknown"):
+            good = document(area, days)
+            failures = [(None, None), (500, good), (200, good[:-1]), (404, "not found")]
+            answers = [(200, good), (200, document(area, days))] * 4 + [(404, nothing)]
+            counts = {("S1", 11): (2, 0), ("S1", 1): (0, 0)}.get((area, month.month), (1, 2))
+            for kind, count in zip((failures, answers), counts):
+                for status, body in chance.sample(kind, count):
+                    fetched_at = at(chance.choice(("2024-04-08", "2024-04-09")))
+                    replies.append((FIRST_ID - len(replies), area, month, status, fetched_at, body))
+    return replies
+
+
+def _year_replies(chance):
+    """Every reply strays into the other year and lists a date twice; the last attempts fail."""
+    attempts = [(2025, 404, "nothing")]
+    for year in (2023, 2024) * 2:
+        dates = [str(when) for when in _banking_days(chance)]
+        dates += [dates[0], dates[-1]]
+        attempts.append((year, 200, reply(dates, [chance.randint(110, 120) / 10 for _ in dates])))
+    attempts += [(2023, 503, attempts[1][2]), (2024, 200, attempts[2][2][:-1])]
+    return [
+        (number, year, status, at("2024-04-08"), body)
+        for number, (year, status, body) in enumerate(attempts)
+    ]

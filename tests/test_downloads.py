@@ -2,19 +2,22 @@
 
 import io
 import os
+import re
 import urllib.error
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spotgrid import api, schemas
+from spotgrid import Tables, api, schemas
 from spotgrid.plans import loading
-from spotgrid.sinks.files import read_table
+from spotgrid.sinks.files import MarkerFolder, read_table
 from spotgrid.sources import downloads, services
 from spotgrid.sources.documents import ACKNOWLEDGEMENT
 from spotgrid.workspace import small_frame
 from tests.building import at, day, points_frame, price_document, price_series, reply, rows
-from tests.comparison import assert_same_rows, expected
+from tests.comparison import assert_same_rows, expected, physical_plan
 
 JANUARY = day("2024-01-01")
 ENDPOINT = "https://prices.invalid/api"
@@ -32,7 +35,9 @@ def answering(status, body, asked=None):
         if asked is not None:
             asked.extend(url for (url,) in rows(frame, "url"))
         answered = F.when(F.isnotnull("url"), status).cast("int")
-        return frame.withColumns({"status": answered, "body": F.when(F.isnotnull("url"), body)})
+        area = F.regexp_extract("url", "in_Domain=([^&]*)", 1)
+        about_area = F.replace(F.lit(body), F.lit("AREA"), area)
+        return frame.withColumns({"status": answered, "body": about_area})
 
     return transport
 
@@ -90,11 +95,13 @@ def test_price_documents_are_decoded_into_the_month_asked_for(spark, tmp_path):
         price_series("2023-12-31T22:00Z", "PT60M", {1: 999, 2: 999, 4: -3.5})
         + price_series("2023-12-31T23:00Z", "PT15M", {1: 10, 2: "n/a"}, sequence=1)
         + price_series("2023-12-31T23:00Z", "PT15M", {3: 999}, sequence=2)
+        + price_series("2023-12-31T23:00Z", "PT15M", {4: 999}).replace("AREA", "ELSEWHERE")
+        + price_series("2023-12-31T23:00Z", "PT15M", {1: 9})
     )
     landing, asked = downloads.PriceDownloads(spark, str(tmp_path)), []
     fetcher = services.price_fetcher(answering(200, body, asked), ENDPOINT)
     report = landing.download(zone_months(spark, ["NO_1", "Narnia"]), fetcher)
-    assert rows(report, "zone", "outcome") == [("NO_1", "ok"), ("Narnia", "failed")]
+    assert rows(report, "zone", "outcome") == [("NO_1", "ok"), ("Narnia", "no_area")]
     assert rows(landing.points(), "ts", "price") == [
         (at("2024-01-01 00:00"), 10.0),
         (at("2024-01-01 02:00"), -3.5),
@@ -139,12 +146,60 @@ def test_a_failed_refresh_of_an_open_month_is_reported(spark, tmp_path):
     assert landing.points().count() == 1
 
 
+def test_a_refreshed_month_replaces_its_earlier_answer_whole(spark, tmp_path):
+    """The second hour is corrected to the price of the first, and so is no longer sent."""
+    wanted = small_frame(spark, "zone string, month_start date", [("FI", day("2999-01-01"))])
+    landing = downloads.PriceDownloads(spark, str(tmp_path))
+    for prices in ({1: 10, 2: 999}, {1: 10}):
+        body = price_document(price_series("2999-01-05T00:00Z", "PT60M", prices))
+        landing.download(wanted, services.price_fetcher(answering(200, body)))
+    assert rows(landing.points(), "price") == [(10.0,)]
+    assert rows(landing.progress.read(), "wave", "points") == [(0, 2), (1, 1)]
+
+
+def test_a_wave_touches_nothing_of_the_waves_before_it(spark, tmp_path, monkeypatch):
+    names, listings, seen = MarkerFolder.names, [], []
+    monkeypatch.setattr(MarkerFolder, "names", lambda self: listings.append(1) or names(self))
+    archive = downloads.archive_fetcher(points_frame(spark, []))
+
+    def fetcher(share):
+        stored = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+        seen.append((len(listings), stored))
+        assert re.search(r"PartitionFilters: \[.*wave#\d+ = ", physical_plan(share))
+        return archive(share)
+
+    downloads.PriceDownloads(spark, str(tmp_path)).download(zone_months(spark, "ABCDE"), fetcher, 1)
+    assert seen == [(seen[0][0], 2 * wave) for wave in range(5)]
+
+
+def test_a_wave_that_landed_before_a_stop_is_not_fetched_again(spark, tmp_path, monkeypatch):
+    archive = downloads.archive_fetcher(points_frame(spark, [("A", at("2024-01-05"), 1.0)]))
+    stopped, wanted = downloads.PriceDownloads(spark, str(tmp_path)), zone_months(spark, "A")
+    monkeypatch.setattr(stopped.progress, "append", Mock(side_effect=ConnectionAbortedError))
+    with pytest.raises(ConnectionAbortedError):
+        stopped.download(wanted, archive)
+    report = downloads.PriceDownloads(spark, str(tmp_path)).download(wanted, pytest.fail)
+    assert rows(report, "outcome", "points") == [("ok", 1)]
+
+
+def test_recordings_are_reduced_once_and_read_by_month(spark, small_data, monkeypatch):
+    reduce_once = Mock(wraps=services.materialize)
+    monkeypatch.setattr(services, "materialize", reduce_once)
+    fetcher = Tables(spark, small_data).recorded_services().prices
+    for zone in ("NO_1", "FI"):
+        plan = physical_plan(fetcher(zone_months(spark, [zone])), "formatted")
+        assert "price_replies" not in plan
+        assert re.search(r"PartitionFilters: .*periodStart#\d+ = 202312312300", plan)
+    assert reduce_once.call_count == 1
+
+
 def test_recorded_replies_answer_with_their_last_attempt(spark, tmp_path):
     body = price_document(price_series("2024-01-05T00:00Z", "PT60M", {1: 10}))
     attempts = [("FI", 503), ("FI", 200), ("NL", 200), ("NL", 429)]
     recorded = [
-        (number, services.AREA_CODES[zone], JANUARY, status, at("2024-02-01"), body)
+        (number, area, JANUARY, status, at("2024-02-01"), body.replace("AREA", area))
         for number, (zone, status) in enumerate(attempts)
+        for area in [services.AREA_CODES[zone]]
     ]
     replies = small_frame(spark, schemas.PRICE_REPLIES, recorded)
     transport = services.recorded_price_transport(replies)

@@ -7,7 +7,9 @@ import pytest
 
 import spotgrid
 from spotgrid import schemas
-from spotgrid.sinks.wide_csv import read_wide_csv, write_wide_csv
+from spotgrid.operators import tuning
+from spotgrid.sinks.files import MarkerFolder
+from spotgrid.sinks.wide_csv import export_index, read_wide_csv, write_wide_csv
 from spotgrid.sources import csv_archive, sdmx
 from spotgrid.workspace import checkpoint, small_frame
 from tests.building import (
@@ -145,3 +147,35 @@ def test_a_third_export_is_read_from_no_more_files_than_the_first(spark, autumn_
         write_wide_csv(autumn_prices, str(tmp_path))
         cells = read_wide_csv(spark, str(tmp_path))
         assert len(cells.inputFiles()) == 2 and physical_plan(cells).count("FileScan") == 1
+
+
+def test_the_index_lists_the_files_in_force_with_their_lines(spark, autumn_prices, tmp_path):
+    folder = tmp_path / "with a space"
+    write_wide_csv(autumn_prices, str(folder), lines_per_file=12)
+    write_wide_csv(autumn_prices.where("request_id = 2 AND zone = 'NO_1'"), str(folder))
+    index, both = export_index(spark, str(folder)), ["NO_1", 'X;"1"']
+    assert rows(index, "request_id", "first_line", "lines", "first_ts", "zones") == [
+        (-1, 1, 12, at("2023-10-29 00:00"), both),
+        (-1, 13, 12, at("2023-10-29 11:00"), both),
+        (-1, 25, 1, at("2023-10-29 23:00"), both),
+        (2, 1, 25, at("2023-10-29 00:00"), ["NO_1"]),
+    ]
+    for file, lines in rows(index, "file", "lines"):
+        assert len((folder / file).read_text().splitlines()) == lines + 1
+    one = read_wide_csv(spark, str(folder), only=[2, 3])
+    assert (len(one.inputFiles()), one.count()) == (1, 25)
+    assert read_wide_csv(spark, str(folder), only=[3]).count() == 0
+
+
+def test_reading_exports_lists_no_requests_and_sorts_no_lines(
+    spark, autumn_prices, tmp_path, monkeypatch
+):
+    write_wide_csv(autumn_prices, str(tmp_path), lines_per_file=4)
+    names, listed = MarkerFolder.names, []
+    monkeypatch.setattr(MarkerFolder, "names", lambda self: listed.append(self.path) or names(self))
+    cells = read_wide_csv(spark, str(tmp_path))
+    assert listed == [f"{tmp_path}/_finished"]
+    assert not any(step in physical_plan(cells) for step in ("Window", "Sort", "hashpartitioning"))
+    monkeypatch.setattr(tuning, "MAX_BROADCAST_ROWS", 0)
+    shuffled = read_wide_csv(spark, str(tmp_path))
+    assert "Broadcast" not in physical_plan(shuffled) and rows(shuffled) == rows(cells)

@@ -167,7 +167,7 @@ def test_rates_start_from_a_recent_seed_and_never_expire(spark, kept_rates):
         for n, (start, end) in enumerate(ranges)
     ]
     calls = small_frame(spark, schemas.PRICE_CALLS, calls)
-    calendar = rates.RateCalendar.for_ranges(kept_rates, calls)
+    calendar = rates.RateCalendar(kept_rates)
     seeds = rates.call_seeds(calls, calendar)
     assert rows(seeds, "call_id", "seed_date", "probes", "unit") == [
         (0, day("2024-12-12"), 1, "NOK/kWh"),
