@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -12,6 +14,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _NEVER_OPEN = _VOID | {"html", "head", "body"}
 _UNSEEN = set("template svg canvas object audio video select option datalist button".split())
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre caption figcaption summary address".split())
+_LABELS = set("h1 h2 h3 h4 h5 h6 th dt caption summary".split())
 _INSETS = set("ul ol dl table thead tbody tfoot tr td th blockquote figure details hgroup".split())
 _FURNITURE = set("nav menu footer aside form dialog search".split())
 _LAYOUT = set("div section article main header center fieldset".split()) | _FURNITURE
@@ -26,15 +29,26 @@ _CLOSED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role by which authors say that an element is not the article.
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar
-    navigation menu breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar
+# The classes, ids and roles by which authors say that an element is not the article.
+_ADVERT_NAMES = set("ad ads advert adverts advertisement sponsored promo".split())
+_MASTHEAD_NAMES = set("banner masthead nav navbar navigation menu".split())
+_FURNITURE_NAMES = _ADVERT_NAMES.union(
+    _MASTHEAD_NAMES,
+    """advertising sponsor breadcrumb breadcrumbs pagination footer contentinfo sidebar
     complementary related share sharing social newsletter subscribe cookie cookies consent notice
-    alert popup modal dialog comment comments replies""".split()
+    alert popup modal dialog comment comments replies""".split(),
+)
+# Words for a place or a container. `cookie-bar` is still such a name, and `share-price` is not.
+_NEUTRAL_WORDS = set(
+    """site page main primary secondary global top bottom left right inline sticky bar box area
+    block section panel widget container wrapper wrap slot unit list item items links buttons icons
+    tools form signup thread body text content media user reader post posts article articles entry
+    story stories""".split()
 )
 # Words that tell an article's own header from that of the page.
 _ARTICLE_WORDS = {"article", "entry", "post", "story", "content"}
+# A block of fewer characters, like "Yes" or a price, recurs by chance.
+_LABEL_CHARS = 10
 
 _TAG_END = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -51,29 +65,50 @@ _QUALIFIER = re.compile(r"(?:has|no|with|without|is|tag|category)[-_]")
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class Role(IntEnum):
+    """What the markup says about a node."""
+
+    # It is a menu, an advert, a comment or the like, or lies within one.
+    FURNITURE = 0
+    # It is a leaf outside the articles of a page that marks its own.
+    BESIDE = 1
+    # It is the leaf of the plain paragraphs of the page's own article.
+    ARTICLE = 2
+
+
+class _Naming(IntEnum):
+    """Whether an element is called furniture. Forms and some names may wrap a whole page."""
+
+    NONE = 0
+    LOOSE = 1
+    FIRM = 2
+
+
 @dataclass(slots=True)
 class Node:
     """A layout element, or a leaf that stands for the like paragraphs directly inside of one.
 
-    ``style`` is the element's tag, classes and id. A leaf's ``children`` is None. Furniture is
-    what the markup sets apart from the article, such as a menu, and all that lies within it.
+    ``style`` is the element's tag, classes and id. A leaf's ``children`` is None. ``naming`` is the
+    strongest that the node or one around it has.
     """
 
     parent: int
     style: str
     children: list[int] | None
-    is_furniture: bool = False
-    is_article: bool = False
+    role: Role | None = None
+    naming: _Naming = _Naming.NONE
     in_article: bool = False
+    is_article: bool = False
     leaves: dict[str, int] = field(default_factory=dict)
 
 
 class Block(NamedTuple):
-    """A run of text with its leaf, and how many of its characters are links."""
+    """A run of text with its leaf, how many of its characters are links, and whether it labels."""
 
     leaf: int
     text: str
     linked: int
+    is_label: bool
 
 
 class _Open(NamedTuple):
@@ -98,7 +133,7 @@ class Outline:
         self._open = [_Open("", 0, None, False)]
         self._depths = Counter()
         self._pending, self._linked = [], 0
-        self._landmarks = set()
+        self._landmarks = {"h1": [], "main": []}
         parts = iter(_MARKUP.split(html.removeprefix("\ufeff")))
         self._text(next(parts))
         for _, is_end, tag, attributes, text in zip(parts, parts, parts, parts, parts):
@@ -109,7 +144,7 @@ class Outline:
             if text:
                 self._text(text)
         self._end_block()
-        self._review_furniture()
+        self._assign_roles()
 
     def _text(self, text: str) -> None:
         if not self._open[-1].unseen:
@@ -138,23 +173,21 @@ class Outline:
         _, node, leaf, unseen = self._open[-1]
         parent = self.nodes[node]
         names, words, is_hidden = _traits(attributes)
-        is_furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
-        if tag == "header" or "header" in words:
-            is_furniture |= not parent.in_article and words.isdisjoint(_ARTICLE_WORDS)
         if unseen or is_hidden or tag in _UNSEEN:
             return _Open(tag, node, leaf, True)
         if tag not in _BLOCKS:
             in_code = self._depths["pre"] or self._depths["code"]
-            return _Open(tag, node, leaf, is_furniture and not in_code)
+            return _Open(tag, node, leaf, not (in_code or words.isdisjoint(_ADVERT_NAMES)))
+        naming = _naming(tag, words, parent.in_article)
         is_text = leaf or tag in _PARAGRAPHS or parent.leaves or parent.is_article
-        if is_furniture or tag in _LAYOUT or not is_text:
-            in_article = parent.in_article or tag in ("article", "main")
-            element = Node(node, tag + names, [], is_furniture, tag == "article", in_article)
+        if naming or tag in _LAYOUT or not is_text:
+            element = Node(node, tag + names, [], Role.FURNITURE if naming else None, naming)
+            element.in_article, element.is_article = tag in ("article", "main"), tag == "article"
             node, leaf = self._add(element), None
         elif not leaf:
             leaf = self._leaf(node, names)
-        if tag in ("main", "h1"):
-            self._landmarks.add(leaf or node)
+        if tag in self._landmarks:
+            self._landmarks[tag].append(leaf or node)
         return _Open(tag, node, leaf, False)
 
     def _end(self, tag: str, past_blocks: bool = True) -> None:
@@ -174,56 +207,72 @@ class Outline:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
             leaf = self._open[-1].leaf or self._leaf(self._open[-1].node, "")
-            self.blocks.append(Block(leaf, text, min(self._linked, len(text))))
+            is_label = len(text) < _LABEL_CHARS or self._open[-1].tag in _LABELS
+            self.blocks.append(Block(leaf, text, min(self._linked, len(text)), is_label))
         self._pending, self._linked = [], 0
 
     def _add(self, node: Node) -> int:
-        self.nodes[node.parent].children.append(len(self.nodes))
+        parent = self.nodes[node.parent]
+        node.naming = max(node.naming, parent.naming)
+        node.in_article |= parent.in_article
+        parent.children.append(len(self.nodes))
         self.nodes.append(node)
         return len(self.nodes) - 1
 
     def _leaf(self, number: int, style: str) -> int:
-        parent = self.nodes[number]
-        if style not in parent.leaves:
-            is_article = parent.is_article and not style
-            leaf = Node(number, style, None, False, is_article, parent.in_article)
-            parent.leaves[style] = self._add(leaf)
-        return parent.leaves[style]
-
-    def _review_furniture(self) -> None:
-        """Correct what the names say by where most of the text lies.
-
-        An element that holds it together with the heading or the main element wraps the page,
-        whatever it is called. If articles hold it, all text outside them but the heading is
-        furniture.
+        leaves = self.nodes[number].leaves
+        if style not in leaves:
+            leaves[style] = self._add(Node(number, style, None))
+        return leaves[style]
+
+    def _assign_roles(self) -> None:
+        """What holds the title or the main element wraps the page, whatever it is called.
+
+        The page's own article is the one with the title, or else the only one.
         """
-        sizes = [0] * len(self.nodes)
-        for leaf, text, linked in self.blocks:
-            sizes[leaf] += len(text) - linked
-        total, landmarks = sum(sizes), self._landmarks
-        article_lead = [size if node.in_article else -size for node, size in zip(self.nodes, sizes)]
-        for number in range(len(self.nodes) - 1, 0, -1):
-            node = self.nodes[number]
-            sizes[node.parent] += sizes[number]
-            if number in landmarks:
-                landmarks.add(node.parent)
-                node.is_furniture &= 2 * sizes[number] <= total or node.style.startswith("header")
-            if not node.is_furniture:
-                article_lead[node.parent] += article_lead[number]
-        if article_lead[0] > 0:
-            for leaf in {block.leaf for block in self.blocks} - landmarks:
-                self.nodes[leaf].is_furniture = not self.nodes[leaf].in_article
-        for node in self.nodes[1:]:
-            node.is_furniture |= self.nodes[node.parent].is_furniture
-
-
-def _traits(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's classes, id and role without numbers, their words, and whether it is hidden."""
+        nodes, mains = self.nodes, self._landmarks["main"]
+        headings = (at for at in self._landmarks["h1"] if nodes[at].naming < _Naming.FIRM)
+        title = min(headings, key=lambda at: (nodes[at].naming, -nodes[at].in_article), default=0)
+        wrappers = {0}
+        for number in (title, *mains):
+            while number not in wrappers:
+                wrappers.add(number)
+                nodes[number].role, number = None, nodes[number].parent
+        for node in nodes[1:]:
+            if nodes[node.parent].role == Role.FURNITURE:
+                node.role = Role.FURNITURE
+        articles = {at for at, node in enumerate(nodes) if node.is_article and node.role is None}
+        own = articles if len(articles) == 1 else articles & wrappers
+        for number, node in enumerate(nodes):
+            if node.children is None and node.role is None:
+                if node.parent in own and not node.style:
+                    node.role = Role.ARTICLE
+                elif (own or mains) and not node.in_article and number != title:
+                    node.role = Role.BESIDE
+
+
+def _naming(tag: str, words: frozenset[str], in_article: bool) -> _Naming:
+    is_header = tag == "header" or "header" in words
+    if is_header and not in_article and words.isdisjoint(_ARTICLE_WORDS):
+        return _Naming.FIRM
+    if (tag in _FURNITURE and tag != "form") or words & _MASTHEAD_NAMES:
+        return _Naming.FIRM
+    return _Naming.LOOSE if tag == "form" or words & _FURNITURE_NAMES else _Naming.NONE
+
+
+def _traits(attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's classes, id and role without numbers, their known words, and if it is hidden."""
     if not _TELLING_ATTRIBUTE.search(attributes):
-        return "", set(), False
+        return "", frozenset(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style", "").lower()))
     names = (name for key in ("class", "id", "role") for name in values.get(key, "").split())
     names = {re.sub("[0-9]+", "", f".{name}") for name in names if not _QUALIFIER.match(name)}
-    style = "".join(sorted(names))
-    return style, {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", style)}, is_hidden
+    return "".join(sorted(names)), frozenset().union(*map(_known_words, names)), is_hidden
+
+
+@lru_cache(maxsize=4096)
+def _known_words(name: str) -> frozenset[str]:
+    """The words of a name, if all of them speak of the page's layout, and else none."""
+    words = frozenset(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", name)))
+    return frozenset() if words - _FURNITURE_NAMES - _NEUTRAL_WORDS - {"header"} else words

@@ -3,16 +3,18 @@
 The method is that of Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining"
 (2003). The :mod:`outlines <spotgrid.llm.outline>` of all pages of a host are merged into one tree.
 What a template puts on every page has the same content and the same presentation each time, and
-what the pages are about varies in both. Entropy measures that:
+what the pages are about varies in both. Entropy measures that, inside an ``<article>`` as outside:
 
 * A leaf's content importance is one less the mean entropy of its blocks of text over the site's
   pages, times the share of that text that is not links.
+* A single block of a varied leaf has none to speak of if it is spread over most of the leaf's pages.
 * An element's presentation importance is the entropy of its styles, the sequences of its children.
 * An element's composite importance blends its own with the mean of its children's.
 
-Branches of low composite importance are removed from each page. Entropy cannot tell reader comments
-or rotating adverts from an article, and knows nothing about a site of one page. An element that its
-markup calls furniture therefore has no importance, and an article's own paragraphs have all of it.
+Branches of low importance are removed from each page. The markup is a prior for what entropy cannot
+see. Comments and rotating adverts vary like any article, so named furniture is discounted, and text
+beside the page's article is weighed against the variety that the tree finds in that article. A
+handful of pages prove little, so an article's paragraphs start with some credit, which fades.
 
 The tree is a table with a row per node, built by aggregation, so no task ever holds a site. Pages
 with the same layout are pruned once. The html is parsed twice, which costs less than storing it.
@@ -25,25 +27,31 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from spotgrid.llm.arrays import strings, text_slices
-from spotgrid.llm.frames import broadcast_if_small, staged
-from spotgrid.llm.outline import Outline
+from spotgrid.llm.frames import Stage, broadcast_if_small, scratch_tables, staged
+from spotgrid.llm.outline import Outline, Role
 from spotgrid.llm.url_rules import url_host
 from spotgrid.operators.tuning import join_skewed
 
 # How much an element with a single style leans on its children; with more styles, on its own.
-_ATTENUATION = 0.9
-
-# A page without its text. `declared` is the importance that the markup gives a node, if any. A
-# feature is a block of text, of which `prose` characters are neither links nor furniture.
-_NODE = {"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "declared": pa.float64()}
+ATTENUATION = 0.9
+# An article's text is credited with this many more pages on which it was different.
+PRIOR_PAGES = 2
+# What is left of the importance of a leaf that the markup calls furniture.
+FURNITURE_WEIGHT = 0.2
+
+# A page without its text. `declared` is a node's role by the markup, if it has one. A feature is a
+# distinct block of a leaf, of which `prose` characters are not links.
+_NODE = {"node": pa.int64(), "parent": pa.int32(), "style": pa.int64(), "declared": pa.int8()}
 _FEATURE = {
     "node": pa.int64(),
     "feature": pa.int64(),
     "chars": pa.int32(),
     "prose": pa.int32(),
+    "uses": pa.int32(),
+    "is_label": pa.bool_(),
     "is_first": pa.bool_(),
 }
 _SKELETON = pa.struct(
@@ -54,65 +62,94 @@ _SKELETON = pa.struct(
         "features": pa.list_(pa.struct(_FEATURE)),
     }
 )
-_BLOCKS = pa.list_(pa.struct({"leaf": pa.int32(), "text": pa.string()}))
+_BLOCKS = pa.list_(pa.struct({"leaf": pa.int32(), "key": pa.int64(), "text": pa.string()}))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
     """``(page_id, url, text)`` for every row with a ``page_id``, ``url`` and ``html``.
 
     The text has character references decoded, single spaces within a block and two line feeds
-    between blocks. Branches with an importance under ``threshold`` are left out. Content importance
-    is relative to the most varied leaf of the site, so a site of identical pages keeps its text.
+    between blocks. Branches and blocks with an importance under ``threshold`` are left out. Content
+    importance is relative to the most varied leaf of the site, so a site of identical pages keeps
+    its text. Headings and other labels recur in any article, and are judged with their leaf.
 
-    Null or empty html gives an empty text. A page without a host is a site of its own. Ids play no
-    part, and a repeated row is one more page of its site.
+    Null or empty html gives an empty text, and a very long page is parsed whole by one task. A page
+    without a host is a site of its own. Ids play no part, and a repeated row is one more page of
+    its site.
     """
+    if not 0 <= threshold <= 0.9:
+        raise ValueError("The threshold must be from 0 to 0.9")
     html = F.col("html").cast("string")
     site = F.xxhash64(F.coalesce(F.nullif(url_host(F.col("url")), F.lit("")), html))
     pages = pages.select("page_id", "url", site.alias("site"), html.alias("text"))
-    skeletons = pages.select("site", "text").mapInArrow(_skeletons, from_arrow_schema(_SKELETON))
-    skeletons = staged(skeletons)
-    noise = staged(_noise_by_layout(skeletons, style_tree(skeletons), threshold))
-    columns = f"{pages.select('page_id', 'url').schema.toDDL()}, layout long"
-    blocks = pages.mapInArrow(_blocks, f"{columns}, blocks array<struct<leaf: int, text: string>>")
-    kept = F.filter("blocks", lambda block: ~F.get("noise", block["leaf"]))
-    return blocks.join(broadcast_if_small(noise, F.array_size("noise")), "layout").select(
-        "page_id", "url", F.array_join(kept["text"], "\n\n").alias("text")
-    )
+    with scratch_tables(pages.sparkSession) as stage:
+        parsed = pages.select("site", "text").mapInArrow(_skeletons, from_arrow_schema(_SKELETON))
+        skeletons = stage(parsed)
+        tree = style_tree(skeletons, threshold, stage)
+        noise = staged(_noise_by_layout(skeletons, tree, threshold))
+
+    def is_kept(block: Column) -> Column:
+        return ~F.get("noise", block["leaf"]) & ~F.array_contains("template", block["key"])
 
+    columns = pages.select("page_id", "url").schema.add("layout", "long")
+    blocks = pages.mapInArrow(_blocks, columns.add("blocks", from_arrow_type(_BLOCKS)))
+    noise = broadcast_if_small(noise, F.array_size("noise") + 8 * F.array_size("template"))
+    text = F.array_join(F.filter("blocks", is_kept)["text"], "\n\n")
+    return blocks.join(noise, "layout").select("page_id", "url", text.alias("text"))
 
-def style_tree(skeletons: DataFrame) -> DataFrame:
+
+def style_tree(skeletons: DataFrame, threshold: float, stage: Stage) -> DataFrame:
     """The merged nodes of all sites.
 
     Each ``node`` has its number of ``styles`` and its ``presentation`` importance. A leaf also has
-    its ``content`` importance and its mean ``size`` in characters.
+    its ``content`` importance, its mean ``size`` in characters, and the keys of its ``template``
+    blocks. Each of those is on most of the leaf's pages, so they are about as few as one page's.
     """
     entropy = "1 - coalesce(try_divide(sum(pages * ln(pages)) / sum(pages), ln(sum(pages))), 0)"
-    nodes = (
+    nodes = stage(
         skeletons.select(F.inline("nodes"))
-        .groupBy("node", "style")
+        .groupBy("node", "declared", "style")
         .agg(F.count("*").alias("pages"))
-        .groupBy("node")
+        .groupBy("node", "declared")
         .agg(
             F.count("*").alias("styles"),
             F.sum("pages").alias("node_pages"),
             F.expr(entropy).alias("presentation"),
         )
     )
-    return nodes.join(_leaves(skeletons), "node", "left").selectExpr(
-        "node", "styles", "presentation", "content", "coalesce(all_chars / node_pages, 0) AS size"
+    features = stage(
+        skeletons.select("site", F.inline("features"))
+        .groupBy("site", "node", "feature", "chars")
+        .agg(
+            F.count("*").alias("leaf_pages"),
+            F.count_if("is_first").alias("first_on"),
+            F.sum("uses").alias("uses"),
+            F.avg("prose").alias("prose"),
+            F.bool_or("is_label").alias("is_label"),
+        )
+    )
+    leaves = stage(_leaves(features).join(nodes, "node"))
+    # A block's pages are the exponential of its entropy. In a site of copies, all have that many.
+    importance = F.expr(f"1 - leaf_pages / (node_pages + {PRIOR_PAGES} * exp(log_pages))")
+    templates = (
+        features.where("leaf_pages > 1 AND NOT is_label")
+        .join(leaves, "node")
+        .where(importance < threshold)
+        .groupBy("node")
+        .agg(F.expr("collect_list(node ^ feature) AS template"))
+    )
+    return (
+        nodes.select("node", "styles", "presentation")
+        .join(_content_importance(leaves, skeletons), "node", "left")
+        .join(templates, "node", "left")
     )
 
 
-def _leaves(skeletons: DataFrame) -> DataFrame:
-    """Content importance. A block on ``n`` of ``m`` pages has the entropy ``ln n / ln m``."""
-    features = skeletons.select("site", F.inline("features"))
-    spread = features.where("is_first").groupBy("feature").agg(F.count("*").alias("pages"))
-    distinct = features.groupBy("site", "node", "feature", "chars").agg(
-        F.count("*").alias("uses"), F.avg("prose").alias("prose")
-    )
-    leaves = (
-        join_skewed(distinct, spread.where("pages > 1"), "feature", "left")
+def _leaves(features: DataFrame) -> DataFrame:
+    """Each leaf with the mean logarithm of the number of the site's pages that have its blocks."""
+    spread = features.groupBy("feature").agg(F.sum("first_on").alias("pages"))
+    return (
+        join_skewed(features, spread.where("pages > 1"), "feature", "left")
         .groupBy("site", "node")
         .agg(
             F.expr("sum(chars * ln(coalesce(pages, 1))) / sum(chars) AS log_pages"),
@@ -120,28 +157,39 @@ def _leaves(skeletons: DataFrame) -> DataFrame:
             F.expr("sum(chars * uses) AS all_chars"),
         )
     )
-    leaves = staged(leaves)
-    most_varied = F.expr("min(log_pages) FILTER (WHERE prose > 0.5) AS least")
+
+
+def _content_importance(leaves: DataFrame, skeletons: DataFrame) -> DataFrame:
+    """``(node, content, size)``. A block on ``n`` of ``m`` pages has the entropy ``ln n / ln m``."""
+    is_prose = (F.col("prose") > 0.5) & ~F.col("declared").eqNullSafe(Role.FURNITURE.value)
+    most_varied = F.min(F.when(is_prose, F.col("log_pages"))).alias("least")
     sites = (
         skeletons.groupBy("site")
-        .agg(F.ln(F.count("*")).alias("most"))
+        .agg(F.count("*").alias("pages"), F.ln(F.count("*")).alias("most"))
         .join(leaves.groupBy("site").agg(most_varied), "site")
     )
-    variety = "if(most - least > 1e-9, (most - log_pages) / (most - least), 1)"
-    content = F.expr(f"{variety} * prose").alias("content")
-    return join_skewed(leaves, sites, "site").select("node", content, "all_chars")
+    variety = F.expr("if(most - least > 1e-9, least((most - log_pages) / (most - least), 1), 1)")
+    evidence = F.col("pages") - 1
+    credited = (evidence * variety + PRIOR_PAGES) / (evidence + PRIOR_PAGES)
+    variety = F.when(F.col("declared") == Role.ARTICLE.value, credited).otherwise(variety)
+    return join_skewed(leaves, sites, "site").select(
+        "node", (variety * F.col("prose")).alias("content"), F.expr("all_chars / node_pages size")
+    )
 
 
 def _noise_by_layout(skeletons: DataFrame, tree: DataFrame, threshold: float) -> DataFrame:
-    """``(layout, noise)``, which says for each node of the layout whether it is removed."""
+    """``(layout, noise, template)``: which of a layout's nodes are removed, and which blocks."""
     layouts = skeletons.select("layout", "nodes").dropDuplicates(["layout"])
     places = layouts.select("layout", F.posexplode("nodes").alias("place", "own"))
     node = F.struct("place", "parent", "declared", "styles", "presentation", "content", "size")
     return (
         join_skewed(places.select("layout", "place", "own.*"), tree, "node")
         .groupBy("layout")
-        .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
-        .select("layout", _pruned(F.col("nodes"), threshold).alias("noise"))
+        .agg(
+            F.sort_array(F.collect_list(node)).alias("nodes"),
+            F.flatten(F.collect_list("template")).alias("template"),
+        )
+        .select("layout", _pruned(F.col("nodes"), threshold).alias("noise"), "template")
     )
 
 
@@ -157,25 +205,26 @@ def _pruned(nodes: Column, threshold: float) -> Column:
 def noisy_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     """Which nodes of one layout, parents first, lie in a branch of low composite importance.
 
-    Children count by the size of their text. The elements around the leaf with the most important
-    text are no such branch, however much of a template they also hold.
+    Children count by the size of their text, and furniture does not count against what holds it.
+    The elements around the leaf with the most important text are no such branch, however much of a
+    template they also hold.
     """
-    importance, sizes, weighted = ([0.0] * len(nodes) for _ in range(3))
+    importance = _leaf_importance(nodes)
+    sizes, weighted = [node["size"] or 0.0 for node in nodes], [0.0] * len(nodes)
     main_leaf, main_weight = 0, 0.0
     for number, node in reversed(list(enumerate(nodes))[1:]):
-        if node["declared"] == 0:
-            continue
         if node["content"] is not None:
-            importance[number], sizes[number] = node["declared"] or node["content"], node["size"]
             weight = importance[number] * sizes[number]
             if importance[number] >= threshold and weight >= main_weight:
                 main_leaf, main_weight = number, weight
         elif sizes[number]:
-            leaning = _ATTENUATION ** node["styles"]
+            leaning = ATTENUATION ** node["styles"]
             of_children = weighted[number] / sizes[number]
             importance[number] = (1 - leaning) * node["presentation"] + leaning * of_children
-        sizes[node["parent"]] += sizes[number]
-        weighted[node["parent"]] += sizes[number] * importance[number]
+        parent = node["parent"]
+        if node["declared"] != Role.FURNITURE or nodes[parent]["declared"] == Role.FURNITURE:
+            sizes[parent] += sizes[number]
+            weighted[parent] += sizes[number] * importance[number]
     while main_leaf > 0:
         importance[main_leaf], main_leaf = 1.0, nodes[main_leaf]["parent"]
     noise = [False] * len(nodes)
@@ -184,6 +233,20 @@ def noisy_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     return noise
 
 
+def _leaf_importance(nodes: list[dict]) -> list[float]:
+    """The content importance of a layout's leaves, weighed by their roles; zero for elements."""
+    importance = [node["content"] or 0.0 for node in nodes]
+    varied = [content * (node["size"] or 0.0) for content, node in zip(importance, nodes)]
+    is_inside = [node["declared"] in (None, Role.ARTICLE) for node in nodes]
+    in_article = sum(chars for chars, counts in zip(varied, is_inside) if counts)
+    for number, node in enumerate(nodes):
+        if node["declared"] == Role.FURNITURE:
+            importance[number] *= FURNITURE_WEIGHT
+        elif node["declared"] == Role.BESIDE and in_article:
+            importance[number] *= varied[number] / (varied[number] + in_article)
+    return importance
+
+
 def _hash(text: str, seed: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed % 2**64) - 2**63
 
@@ -191,7 +254,8 @@ def _hash(text: str, seed: int) -> int:
 def _merged_nodes(outline: Outline, site: int) -> tuple[int, list[tuple]]:
     """A page's layout, and its nodes under the keys that they have in the tree of their site.
 
-    Nodes are the same if their parents are, and they are the same of equally many of their style.
+    Nodes are the same if their parents and roles are, and they are the same of equally many of
+    their style.
     """
     keys, nodes = [site] * len(outline.nodes), []
     for number, node in enumerate(outline.nodes):
@@ -200,10 +264,10 @@ def _merged_nodes(outline: Outline, site: int) -> tuple[int, list[tuple]]:
             totals, seen = Counter(styles), dict.fromkeys(styles, 0)
             for child, style in zip(node.children, styles):
                 seen[style] += 1
-                keys[child] = _hash(f"{style} {seen[style]}/{totals[style]}", keys[number])
-        declared = 0.0 if node.is_furniture else 1.0 if node.is_article else None
-        nodes.append((keys[number], node.parent, _hash(" ".join(styles), 0), declared))
-    return _hash(repr([(key, declared) for key, _, _, declared in nodes]), site), nodes
+                name = f"{style} {seen[style]}/{totals[style]} {outline.nodes[child].role}"
+                keys[child] = _hash(name, keys[number])
+        nodes.append((keys[number], node.parent, _hash(" ".join(styles), len(styles)), node.role))
+    return _hash(repr(keys), site), nodes
 
 
 def _skeletons(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,12 +276,12 @@ def _skeletons(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         skeletons = []
         for site, outline in zip(batch["site"].to_pylist(), map(Outline, strings(batch["text"]))):
             layout, nodes = _merged_nodes(outline, site)
-            features, seen = [], set()
-            for leaf, text, linked in outline.blocks:
-                feature = _hash(text, site)
-                prose = 0 if outline.nodes[leaf].is_furniture else len(text) - linked
-                features.append((nodes[leaf][0], feature, len(text), prose, feature not in seen))
-                seen.add(feature)
+            uses, features, seen = Counter(block[:2] for block in outline.blocks), [], set()
+            for leaf, text, linked, is_label in outline.blocks:
+                if count := uses.pop((leaf, text), 0):
+                    sizes, is_first = (len(text), len(text) - linked, count), text not in seen
+                    features.append((nodes[leaf][0], _hash(text, site), *sizes, is_label, is_first))
+                    seen.add(text)
             skeletons.append((site, layout, nodes, features))
         yield pa.RecordBatch.from_struct_array(pa.array(skeletons, _SKELETON))
 
@@ -225,9 +289,11 @@ def _skeletons(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pages with their layout and their blocks of text."""
     for batch in text_slices(batches):
-        layouts, blocks = [], []
+        layouts, pages = [], []
         for site, outline in zip(batch["site"].to_pylist(), map(Outline, strings(batch["text"]))):
-            layouts.append(_merged_nodes(outline, site)[0])
-            blocks.append([block[:2] for block in outline.blocks])
+            layout, nodes = _merged_nodes(outline, site)
+            blocks = (block[:2] for block in outline.blocks)
+            pages.append([(at, nodes[at][0] ^ _hash(text, site), text) for at, text in blocks])
+            layouts.append(layout)
         with_layout = batch.select(["page_id", "url"]).append_column("layout", pa.array(layouts))
-        yield with_layout.append_column("blocks", pa.array(blocks, _BLOCKS))
+        yield with_layout.append_column("blocks", pa.array(pages, _BLOCKS))

@@ -1,16 +1,20 @@
 """Main text extraction on sites whose articles are known. All pages are made up."""
 
+import random
 import re
+from collections import defaultdict
 from html import unescape
+from urllib.parse import urlsplit
 
 import pytest
 
 from spotgrid.llm import queries
-from spotgrid.llm.outline import Outline
+from spotgrid.llm.outline import Outline, Role
 from spotgrid.llm.style_tree import extract_main_text, noisy_nodes
 from spotgrid.workspace import small_frame
 from tests.building import rows
 from tests.llm.corpora import prose, with_clashing_columns
+from tests.llm.plain_style_tree import main_texts
 
 
 def pages(spark, found):
@@ -87,6 +91,95 @@ def test_varied_presentation_saves_a_branch(styles, presentation, is_removed):
     assert noisy_nodes(nodes, 0.35) == [False, False, is_removed, True, is_removed]
 
 
+def story(number: int) -> list[str]:
+    return [prose(1000 + 10 * number + line, 20) for line in range(3)]
+
+
+TEASERS = "".join(f"<article><p>{prose(seed, 40)}</article>" for seed in (1, 2))
+# Pages on which the markup misleads, as templates for a story's paragraphs, and their main text.
+MISLEADING = {
+    "notice": ("<article><p>{0}<p>We use cookies.<p>{1}<p>{2}</article>", "{0}|{1}|{2}"),
+    "teasers": (TEASERS + "<article><p>{0}<p>{1}<p>{2}</article>", "{0}|{1}|{2}"),
+    "sections": (
+        "<article><p>{0}<section id=related-work><h2>Related work</h2><p>{1}</section>"
+        "<section id=social-impact><p>{2}</section></article>",
+        "{0}|Related work|{1}|{2}",
+    ),
+    "short-story": (TEASERS + "<div><p>{0}<p>{1}<p>{2}</div>", "{0}|{1}|{2}"),
+    "titled-teaser": (f"<article><h1>Picks</h1>{prose(3, 200)}</article><div>{{0}}</div>", "{0}"),
+    "span": ("<article><p>{0} <span class=share-price>{1}</span> {2}</article>", "{0} {1} {2}"),
+    "unnamed-comment": ("<article><h1>{0}</h1><p>{1} {2}</article><div>{2}!</div>", "{0}|{1} {2}"),
+}
+
+
+@pytest.fixture(scope="module")
+def misleading_sites(spark):
+    found = [
+        (number, f"https://{host}.example/", html.format(*story(number)))
+        for host, (html, _) in MISLEADING.items()
+        for number in range(30)
+    ]
+    return rows(extract_main_text(pages(spark, found)))
+
+
+@pytest.mark.parametrize("host", MISLEADING)
+def test_the_site_overrules_misleading_markup(misleading_sites, host):
+    found = [text for _, url, text in misleading_sites if url == f"https://{host}.example/"]
+    wanted = MISLEADING[host][1].replace("|", "\n\n")
+    assert found == [wanted.format(*story(number)) for number in range(30)]
+
+
+@pytest.mark.parametrize("name", ["ad", "related-posts", "siteFooter", "comment_list", "sidebar-2"])
+def test_only_whole_names_mark_furniture(name):
+    nodes = Outline(f'<div class="wide {name}"></div><div class="{name}-history"></div>').nodes
+    assert [node.role for node in nodes[1:]] == [Role.FURNITURE, None]
+
+
+def test_the_tree_finds_the_articles_when_no_furniture_is_named(spark, medium_data):
+    given = rows(queries.read_input(spark, medium_data, "pages"))
+    named = '(?<=[</])(nav|footer|div class="ad")(?=>)'
+    unnamed = pages(spark, [(*page, re.sub(named, "div", html)) for *page, html in given])
+    wanted = rows(queries.html_extraction(spark, medium_data), "page_id", "url", "text")
+    assert len(set(rows(extract_main_text(unnamed))) & set(wanted)) >= 0.95 * len(given)
+
+
+def random_site(seed: int) -> list[str]:
+    """Pages of one nested template, whose parts are fixed, rotate or differ, and may be absent."""
+    design, chance = random.Random(seed), random.Random(-seed)
+
+    def part(depth: int):
+        if depth == 0 or design.random() < 0.3:
+            markup = design.choice(["<p>{}</p>"] * 3 + ["<h1>{}</h1>", "<p><a href=x>{}</a></p>"])
+            pool, origin = design.choice([1, 1, 3, 10**6, 10**6]), design.randrange(10**9)
+            size = design.randint(1, 40)
+            return lambda: markup.format(prose(origin + chance.randrange(pool), size))
+        tag = design.choice(["div", "div", "section", "article", "aside", "form"])
+        name, presence = design.choice(["a", "b", "c", "d", "ad"]), design.choice([0.5, 1, 1])
+        parts = [part(depth - 1) for _ in range(design.randint(1, 4))]
+
+        def element() -> str:
+            inner = "".join(child() for child in parts if chance.random() < presence)
+            return f"<{tag} class={name}>{inner}</{tag}>"
+
+        return element
+
+    template = [part(3) for _ in range(4)]
+    return ["".join(part() for part in template) for _ in range(design.choice([1, 2, 5, 25]))]
+
+
+def test_the_query_agrees_with_a_plain_style_tree(spark, medium_data, tmp_path):
+    found = [page[1:] for page in rows(queries.read_input(spark, medium_data, "pages"))]
+    found += [(f"//{seed}.example", html) for seed in range(1, 41) for html in random_site(seed)]
+    found = [(at, re.sub("^//", "http://", url), html) for at, (url, html) in enumerate(found)]
+    sites, wanted = defaultdict(dict), {}
+    for number, url, html in found:
+        sites[urlsplit(url).netloc.lower()][number] = html
+    for site in sites.values():
+        wanted.update(zip(site, main_texts(list(site.values()))))
+    pages(spark, found).write.parquet(f"{tmp_path}/pages.parquet")
+    assert dict(rows(queries.html_extraction(spark, str(tmp_path)), "page_id", "text")) == wanted
+
+
 def test_odd_pages(spark):
     labelled = (
         '<form><div class="page has-sidebar"><header><p>Site</header>'
