@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 _GRAM = 3
 _WORD_BITS = 64
 _MOST_IN_A_BYTE = 255
+# Cosines this close are tied. Rounding differs between processors, and is far smaller.
+_TIE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,25 +48,31 @@ class LanguageProfiles:
         languages the first wins. A text that is null or has no letter is ``und`` with the score
         zero, and so is every text if no language was learned.
         """
-        directions = self.prototypes / np.linalg.norm(self.prototypes, axis=1, keepdims=True)
-        languages = self.languages
+        languages, prototypes = self.languages, self.prototypes
+        lengths = np.linalg.norm(prototypes, axis=1)
 
         def nearest(profile: np.ndarray) -> tuple[str, float]:
             if not (languages and profile.any()):
                 return UNDETERMINED, 0.0
-            cosines = directions @ profile / np.linalg.norm(profile)
-            return languages[cosines.argmax()], min(max(cosines.max(), 0.0), 1.0)
+            cosines = prototypes @ profile / (lengths * np.linalg.norm(profile))
+            best = first_best(cosines)
+            return languages[best], min(max(cosines[best], 0.0), 1.0)
 
         @F.arrow_udf("language string, score double")
         def identified(texts: pa.Array) -> pa.Array:
             found = []
             for piece in text_pieces(texts):
-                found += map(nearest, _Trigrams(texts[piece], directions.shape[1]).profiles())
+                found += map(nearest, _Trigrams(texts[piece], prototypes.shape[1]).profiles())
             return pa.array(found, pa.struct({"language": pa.string(), "score": pa.float64()}))
 
         return identified(text.cast("string"))
 
 
+def first_best(cosines: np.ndarray) -> int:
+    """The place of the first cosine that is the highest but for rounding."""
+    return int(np.argmax(cosines >= cosines.max() - _TIE))
+
+
 def learn_languages(
     docs: DataFrame,
     dimensions: int = 2048,

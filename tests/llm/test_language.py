@@ -1,6 +1,9 @@
 """Language identification: held-out accuracy, and profiles against their definition."""
 
 import re
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spotgrid.llm import queries
 from spotgrid.llm.arrays import mix
-from spotgrid.llm.language import keep_identified, learn_languages
+from spotgrid.llm.language import LanguageProfiles, first_best, keep_identified, learn_languages
 from spotgrid.workspace import small_frame
 from tests.building import records, rows
 from tests.llm.corpora import keeps_clashing_columns, prose, texts_frame, with_clashing_columns
@@ -26,14 +29,48 @@ def identified(spark, profiles, texts: list) -> list[tuple]:
     return [row[1:] for row in rows(found, "doc_id", "found.*")]
 
 
-def plain_profile(text: str, dimensions: int) -> np.ndarray:
+@cache
+def trigram_vector(trigram: tuple[str, ...], dimensions: int) -> np.ndarray:
     def vector(letter: str) -> np.ndarray:
         hashed = mix(ord(letter) * (dimensions // 64) + np.arange(dimensions // 64))
-        return 1 - 2 * np.unpackbits(hashed.view(np.uint8)).astype(int)
+        return 1 - 2 * np.unpackbits(hashed.view(np.uint8)).astype(np.int8)
+
+    first, second, third = map(vector, trigram)
+    return np.roll(first, 128) * np.roll(second, 64) * third
 
-    letters = [vector(letter) for letter in re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")]
-    trigrams = zip(letters, letters[1:], letters[2:])
-    return sum(np.roll(a, 128) * np.roll(b, 64) * c for a, b, c in trigrams)
+
+def plain_profile(text: str, dimensions: int) -> np.ndarray:
+    letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    counts = Counter(zip(letters, letters[1:], letters[2:]))
+    vectors = np.array([trigram_vector(trigram, dimensions) for trigram in counts])
+    return np.einsum("i,ij->j", list(counts.values()), vectors.reshape(-1, dimensions))
+
+
+def test_the_query_agrees_with_plain_profiles(spark, small_data):
+    docs = rows(queries.read_input(spark, small_data, "documents"), "doc_id", "lang", "text")
+    held_out = {number: zlib.crc32(str(number).encode()) % 4 == 2 for number, _, _ in docs}
+    own = {number: plain_profile(text, 2048) for number, _, text in docs}
+    prototypes, wanted = defaultdict(int), []
+    for number, language, _ in docs:
+        if not held_out[number]:
+            prototypes[language] += own[number]
+    for number, profile in own.items():
+        cosines = {
+            language: profile @ prototype / np.linalg.norm(profile) / np.linalg.norm(prototype)
+            for language, prototype in prototypes.items()
+        }
+        best = max(sorted(cosines), key=cosines.get)
+        wanted.append((number, held_out[number], best, pytest.approx(max(cosines[best], 0))))
+    assert len(prototypes) > 1 and rows(queries.language_id(spark, small_data)) == wanted
+
+
+def test_rounding_breaks_no_tie(spark):
+    assert first_best(np.array([0.1, 0.3, np.nextafter(0.3, 1)])) == 1
+    assert first_best(np.array([0.1, 0.3, 0.300001])) == 2
+    parallel = np.outer(np.sqrt(np.arange(1, 27)), plain_profile(prose(1, 500), 256))
+    profiles = LanguageProfiles(tuple("abcdefghijklmnopqrstuvwxyz"), parallel)
+    found = identified(spark, profiles, [prose(seed, 30) for seed in range(20)])
+    assert {language for language, _ in found} == {"a"}
 
 
 def test_held_out_documents_get_their_language(spark, medium_data):
