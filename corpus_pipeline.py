@@ -6,20 +6,25 @@ repeated rows and empty tables are treated as each stage's operator describes.
 """
 
 import argparse
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotgrid.llm.decontamination import drop_contaminated
-from spotgrid.llm.frames import staged, unused_name
+from spotgrid.llm.decontamination import Contamination
+from spotgrid.llm.frames import Stage, unused_name
 from spotgrid.llm.language import keep_identified, learn_languages
 from spotgrid.llm.mixing import mix_sources, repetition_rates
 from spotgrid.llm.passages import remove_repeated_passages
 from spotgrid.llm.queries import read_input
 from spotgrid.llm.simhash import drop_near_duplicates
 from spotgrid.session import cluster_session
-from spotgrid.sinks.files import write_table
+from spotgrid.sinks.files import read_table, write_table
+from spotgrid.workspace import output_folder
+
+_log = logging.getLogger(__name__)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,29 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return edited.where(~was_cut | (F.col("text") != "")).drop(removed)
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table; all others stay."""
-    return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
+def drop_benchmark_leaks(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    report_dir: str | None = None,
+    drop_for_short_items: bool = False,
+) -> DataFrame:
+    """Drop the documents that hold an item of the folder's ``benchmark`` table; all others stay.
+
+    The number of documents that hold each item is written as a table to ``report_dir``, by default
+    a new folder of shared storage. Items of under five words are only reported, unless
+    ``drop_for_short_items`` is set.
+    """
+    found = Contamination(docs, read_input(spark, sf_dir, "benchmark"))
+    report_dir = output_folder(spark, report_dir)
+    write_table(found.by_item(), report_dir)
+    leaked = read_table(spark, report_dir).where("n_documents > 0")
+    totals = leaked.agg(F.count("*"), F.count_if("is_short"), F.max("n_documents"))
+    items, short, most = totals.first()
+    if items:
+        summary = "%d benchmark items leak (%d short ones), into up to %d documents each; see %s"
+        _log.warning(summary, items, short, most, report_dir)
+    return found.clean(drop_for_short_items)
 
 
 def mix_and_shuffle(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,12 +100,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``; shared storage holds what they pass on."""
-    docs = read_input(spark, sf_dir, "documents")
-    *earlier, last = (stage for _, stage in STAGES)
+def run(spark: SparkSession, sf_dir: str, **leak_options) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, with options for the benchmark's stage.
+
+    Shared storage holds what a stage passes on, until the next one has written its own result.
+    """
+    docs, store = read_input(spark, sf_dir, "documents"), Stage(spark)
+    configured = {drop_benchmark_leaks: partial(drop_benchmark_leaks, **leak_options)}
+    *earlier, last = (configured.get(stage, stage) for _, stage in STAGES)
     for stage in earlier:
-        docs = staged(stage(spark, docs, sf_dir))
+        consumed, docs = docs, store(stage(spark, docs, sf_dir))
+        store.release(consumed)
     return last(spark, docs, sf_dir)
 
 
@@ -89,8 +119,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
     parser.add_argument("--output", required=True, help="the folder of the table to write")
-    options = parser.parse_args(arguments)
-    write_table(run(cluster_session(), options.data), options.output)
+    parser.add_argument("--report-dir", help="the folder for the table of leaks by benchmark item")
+    parser.add_argument(
+        "--drop-for-short-items",
+        action="store_true",
+        help="also drop the documents that hold a benchmark item of under five words",
+    )
+    options = vars(parser.parse_args(arguments))
+    data, output = options.pop("data"), options.pop("output")
+    write_table(run(cluster_session(), data, **options), output)
 
 
 if __name__ == "__main__":

@@ -10,14 +10,14 @@ the lengths and not with their number. An item that is a little longer than its
 each offset, and is always verified whole. One that is shorter than a shingle is a single shingle,
 whose hash is its fingerprint.
 
-The corpus is never shuffled. The benchmark is broadcast, in blocks of a bounded size.
+The corpus is never shuffled. The benchmark is broadcast in blocks of a bounded size, one at a time.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotgrid.llm.arrays import flattened, listed, offsets_of, pieces, ranges, text_slices
-from spotgrid.llm.frames import id_and_text, row_key, staged, unused_name
+from spotgrid.llm.frames import id_and_text, row_key, staged, unused_name, written
 from spotgrid.llm.words import Words, alphanumeric_words, shingles
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
+from spotgrid.workspace import output_folder
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 12
 _PAIRS_AT_ONCE = 1 << 20
 
-_LEAK = "key struct<id: long, digest: long>, item_id long, start long, end long, similarity double"
+_LEAK = (
+    "key struct<id: long, digest: long>, item_id long, n_words long, "
+    "start long, end long, similarity double"
+)
 
 
 @dataclass(frozen=True)
@@ -71,49 +75,81 @@ class LeakSearch:
         return np.where(lengths < self.shingle_words, lengths, sizes)
 
 
-def benchmark_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    search: LeakSearch = LeakSearch(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    block_words: int = 500_000,
-) -> DataFrame:
-    """``(id, leaks)`` for every row of ``docs``, repeated ones and those with a null id included.
+class Contamination:
+    """The leaks of a benchmark into some documents: searched once, then read in three ways.
 
-    ``benchmark`` has an ``item_id`` and a ``text``. ``leaks`` holds ``(item_id, start, end,
-    similarity)`` for each leaked item in the order of their ids: the characters of its most similar
-    stretch, the first one if several tie. It is empty for a clean, null or empty text.
+    ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits,
+    lower-cased, so neither punctuation nor spacing hides a leak. A short item, of fewer words than
+    a shingle, is leaked wherever all of them stand in a row, however common they are. An item
+    without words matches nothing, and a repeated one counts once.
 
-    Words are runs of letters and digits, lower-cased, so neither punctuation nor spacing hides a
-    leak. An item with fewer words than a shingle is leaked wherever all of them stand in a row,
-    however common they are. One without words matches nothing, and a repeated one counts once.
-    The corpus is read once for about every ``block_words`` words of the benchmark.
+    The corpus is read once for about every ``block_words`` words of the benchmark. A very long text
+    is searched whole by one task, which needs about 200 bytes for each of its words.
     """
-    texts = id_and_text(docs, id_column, text_column)
-    leak = F.struct("item_id", "start", "end", "similarity")
-    found = _leaks(texts, benchmark, search, block_words)
-    by_document = found.groupBy("key").agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    keys = texts.select(row_key(texts).alias("key"))
-    return join_skewed(keys, by_document, "key", "left").select(
-        F.col("key.id").alias(id_column), F.coalesce("leaks", F.array()).alias("leaks")
-    )
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        benchmark: DataFrame,
+        search: LeakSearch = LeakSearch(),
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        block_words: int = 500_000,
+    ) -> None:
+        self._docs, self._id_column = docs, id_column
+        self._key = row_key(docs, id_column, text_column)
+        self._is_short = F.col("n_words") < search.shingle_words
+        self._items = staged(_weighted_items(benchmark, search))
+        texts = id_and_text(docs, id_column, text_column)
+        self._leaks = _leaks(texts, self._items, search, block_words)
+
+    def by_document(self) -> DataFrame:
+        """``(id, leaks)`` for every document, repeated rows and those with a null id included.
+
+        ``leaks`` holds ``(item_id, start, end, similarity)`` for each leaked item in the order of
+        their ids: the characters of its most similar stretch, the first one if several tie. It is
+        empty for a clean, null or empty text.
+        """
+        leaks = F.sort_array(F.collect_set(F.struct("item_id", "start", "end", "similarity")))
+        found = self._leaks.groupBy("key").agg(leaks.alias("leaks"))
+        return join_skewed(self._docs.select(self._key.alias("key")), found, "key", "left").select(
+            F.col("key.id").alias(self._id_column), F.coalesce("leaks", F.array()).alias("leaks")
+        )
+
+    def by_item(self) -> DataFrame:
+        """``(item_id, n_words, is_short, n_documents)`` for every item that has a word.
+
+        ``n_documents`` counts those that leak it, a repeated row once.
+        """
+        items = self._items.select("item_id", F.array_size("words").alias("n_words"))
+        return (
+            self._leaks.unionByName(items, allowMissingColumns=True)
+            .groupBy("item_id", "n_words", self._is_short.alias("is_short"))
+            .agg(F.count_distinct("key").alias("n_documents"))
+        )
+
+    def clean(self, drop_for_short_items: bool = False) -> DataFrame:
+        """The documents that leak no item, as they are.
+
+        An answer like "yes" is in most texts, so short items drop nothing unless that is asked for.
+        """
+        decisive = self._leaks if drop_for_short_items else self._leaks.where(~self._is_short)
+        key = unused_name(self._docs, "key")
+        leaking = staged(decisive.select(F.col("key").alias(key)).distinct())
+        leaking = broadcast_if_few(leaking, leaking.count())
+        return self._docs.join(leaking, self._key == F.col(key), "left_anti")
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """:meth:`Contamination.by_document`, with the options of that class."""
+    return Contamination(docs, benchmark, **options).by_document()
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    search: LeakSearch = LeakSearch(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    block_words: int = 500_000,
+    docs: DataFrame, benchmark: DataFrame, *, drop_for_short_items: bool = False, **options
 ) -> DataFrame:
-    """The rows of ``docs`` that have no :func:`benchmark_leaks`, as they are."""
-    found = _leaks(id_and_text(docs, id_column, text_column), benchmark, search, block_words)
-    key = unused_name(docs, "key")
-    leaking = staged(found.select(F.col("key").alias(key)).distinct())
-    is_leaking = row_key(docs, id_column, text_column) == F.col(key)
-    return docs.join(broadcast_if_few(leaking, leaking.count()), is_leaking, "left_anti")
+    """:meth:`Contamination.clean`, with the options of that class."""
+    return Contamination(docs, benchmark, **options).clean(drop_for_short_items)
 
 
 class SlidingSimHash:
@@ -179,19 +215,20 @@ class HammingIndex:
         return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
-def _leaks(
-    texts: DataFrame, benchmark: DataFrame, search: LeakSearch, block_words: int
-) -> DataFrame:
-    items = staged(_weighted_items(benchmark, search))
+def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch, block_words: int) -> DataFrame:
+    """The leaks of all blocks of items. Each block's are written before the next is broadcast."""
+    spark = texts.sparkSession
     words = items.agg(F.sum(F.array_size("words"))).first()[0] or 0
-    block_count = max(math.ceil(words / block_words), 1)
+    block_count, folder = max(math.ceil(words / block_words), 1), output_folder(spark)
     keyed = texts.select(row_key(texts).alias("key"), "text")
-    scans = []
     for number in range(block_count):
         block = items.where(F.pmod(F.xxhash64("item_id", "words"), block_count) == number)
-        shared = texts.sparkSession.sparkContext.broadcast(block.toArrow())
-        scans.append(keyed.mapInArrow(partial(_scan, shared, search), _LEAK))
-    return reduce(DataFrame.union, scans)
+        shared = spark.sparkContext.broadcast(block.toArrow())
+        try:
+            written(keyed.mapInArrow(partial(_scan, shared, search), _LEAK), f"{folder}/{number}")
+        finally:
+            shared.destroy()
+    return spark.read.schema(_LEAK).option("recursiveFileLookup", True).parquet(folder)
 
 
 def _weighted_items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
@@ -230,15 +267,15 @@ class _Items:
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         self._search = search
         self.ids, self._weights = items["item_id"], items["weights"]
-        self._words, self._lengths = flattened(items["words"])
-        self._offsets = offsets_of(self._lengths)
-        self._longest = int(self._lengths.max())
-        sizes = search.window_sizes(self._lengths)
+        self._words, self.lengths = flattened(items["words"])
+        self._offsets = offsets_of(self.lengths)
+        self._longest = int(self.lengths.max())
+        sizes = search.window_sizes(self.lengths)
         sliding = SlidingSimHash(self._words, self._longest)
         self._indexes = []
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            counts = self._lengths[members] - size + 1
+            counts = self.lengths[members] - size + 1
             prints = self._fingerprints(self._words, sliding, size)
             index = HammingIndex(prints[ranges(self._offsets[members], counts)], search.radius)
             self._indexes.append((size, index, np.repeat(members, counts), ranges(0, counts)))
@@ -262,7 +299,7 @@ class _Items:
             to_beat = best.get((text, item), (0, 0, 0.0))[2]
             if to_beat == 1:
                 continue
-            end = min(begin + self._lengths[item], words.offsets[text + 1])
+            end = min(begin + self.lengths[item], words.offsets[text + 1])
             begin = max(begin, words.offsets[text])
             similarity = self._similarity(item, words.hashes[begin:end])
             if similarity > to_beat and similarity >= self._search.similarity:
@@ -274,7 +311,7 @@ class _Items:
         return shingles(words, size) if is_short else sliding.fingerprints(size)
 
     def _similarity(self, item: int, stretch: np.ndarray) -> float:
-        size = min(self._search.shingle_words, self._lengths[item])
+        size = min(self._search.shingle_words, self.lengths[item])
         own, other = (
             Counter(shingles(words, size).view(np.int64).tolist())
             for words in (self._words[self._offsets[item] : self._offsets[item + 1]], stretch)
@@ -298,5 +335,6 @@ def _scan(
         if leaks := items.leaks(alphanumeric_words(batch["text"])):
             texts, numbers = map(list, zip(*leaks))
             named = batch["key"].take(texts), items.ids.take(numbers).combine_chunks()
-            columns = [*named, *map(pa.array, zip(*leaks.values()))]
-            yield pa.record_batch(columns, ["key", "item_id", "start", "end", "similarity"])
+            columns = [*named, items.lengths[numbers], *map(pa.array, zip(*leaks.values()))]
+            names = ["key", "item_id", "n_words", "start", "end", "similarity"]
+            yield pa.record_batch(columns, names)

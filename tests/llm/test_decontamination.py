@@ -1,14 +1,18 @@
 """Benchmark leaks against plain searches, and the search's parts against their definitions."""
 
+import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from spotgrid.llm import queries
 from spotgrid.llm.arrays import mix
 from spotgrid.llm.decontamination import (
+    Contamination,
     HammingIndex,
     LeakSearch,
     SlidingSimHash,
@@ -84,6 +88,56 @@ def test_the_query_finds_the_items_that_a_text_search_finds(spark, medium_data):
     assert leaked_items(queries.decontamination(spark, medium_data)) == sorted(wanted, key=str)
 
 
+def leaks_in_all_windows(docs: dict, items: dict) -> dict[tuple, float]:
+    """The best similarity, by document and item, of any stretch of the item's length."""
+
+    def counted(sequence: list[str]) -> Counter:
+        return Counter(zip(*(sequence[skipped:] for skipped in range(5))))
+
+    def weight(counts: Counter, weights: dict) -> float:
+        heaviest = max(weights.values())
+        return sum(weights.get(shingle, heaviest) * count for shingle, count in counts.items())
+
+    holders, found = Counter(one for item in items.values() for one in counted(item)), {}
+    held = {number: set(counted(doc)) for number, doc in docs.items()}
+    for item_id, item in items.items():
+        own = counted(item)
+        weights = {shingle: 1 / (1 + math.log(holders[shingle])) for shingle in own}
+        for number in docs:
+            # No window has more of an item than its whole document does.
+            in_document = Counter({shingle: own[shingle] for shingle in held[number] & own.keys()})
+            if weight(in_document, weights) < weight(own, weights) / 2:
+                continue
+            starts = range(1 - len(item), len(docs[number]))
+            windows = (counted(docs[number][max(at, 0) : at + len(item)]) for at in starts)
+            best = max(weight(own & one, weights) / weight(own | one, weights) for one in windows)
+            if best >= 0.8:
+                found[number, item_id] = best
+    return found
+
+
+def test_the_query_finds_edited_items_as_a_scan_of_all_windows_does(spark, tmp_path):
+    chance, template, docs = random.Random(1), words(999, 8), {}
+    items = {n: template[: 8 * (n % 2)] + words(n, chance.randint(15, 90)) for n in range(60)}
+    for number in range(240):
+        leak = list(items[number % 60])
+        for _ in range(chance.randint(1, 2)):
+            at = chance.choice([0, len(leak) - 1, chance.randrange(len(leak))])
+            leak[at : at + 1] = chance.choice([[], ["changed"], ["added", leak[at]]])
+        docs[number] = words(2000 + number, chance.randint(0, 20)) + leak + words(3000 + number, 9)
+    texts = texts_frame(spark, [(number, " ".join(doc)) for number, doc in docs.items()])
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    questions = benchmark(spark, [(number, " ".join(item)) for number, item in items.items()])
+    questions.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    result = records(queries.decontamination(spark, str(tmp_path)))
+    found = {(row["doc_id"], leak["item_id"]): leak for row in result for leak in row["leaks"]}
+    wanted = leaks_in_all_windows(docs, items)
+    assert 100 < len(wanted) < len(docs) and set(found) <= set(wanted)
+    assert all(0.8 <= leak["similarity"] <= wanted[pair] + 1e-9 for pair, leak in found.items())
+    assert len(found) >= 0.9 * len(wanted)
+
+
 @pytest.mark.parametrize("block_words", [500_000, 200])
 def test_hand_worked_leaks(spark, block_words):
     short, long = prose(1, 14), words(2, 300)
@@ -122,6 +176,28 @@ def test_items_shorter_than_a_shingle_are_found_verbatim(spark):
     assert leaked_items(found) == [(1, [1]), (2, []), (3, []), (4, [3]), (5, [2, 3]), (6, [])]
 
 
+def test_short_items_are_reported_and_drop_documents_only_on_request(spark):
+    docs = [(1, "in here"), (1, "in here"), (2, f"in {prose(1, 20)}"), (3, "clean")]
+    items = [(1, "In"), (2, prose(1, 20)), (3, prose(2, 20)), (4, None)]
+    found = Contamination(texts_frame(spark, docs), benchmark(spark, items))
+    assert rows(found.by_item()) == [(1, 1, True, 2), (2, 20, False, 1), (3, 20, False, 0)]
+    assert leaked_items(found.by_document()) == [(1, [1]), (1, [1]), (2, [1, 2]), (3, [])]
+    assert rows(found.clean(), "doc_id") == [(1,), (1,), (3,)]
+    assert rows(found.clean(drop_for_short_items=True), "doc_id") == [(3,)]
+
+
+def test_one_block_of_the_benchmark_is_broadcast_at_a_time(spark, monkeypatch):
+    def noting(method):
+        return lambda *arguments: (calls.append(method.__name__), method(*arguments))[1]
+
+    calls, items = [], [(number, prose(number, 20)) for number in range(3)]
+    monkeypatch.setattr(SparkContext, "broadcast", noting(SparkContext.broadcast))
+    monkeypatch.setattr(Broadcast, "destroy", noting(Broadcast.destroy))
+    found = benchmark_leaks(texts_frame(spark, items), benchmark(spark, items), block_words=20)
+    assert calls == ["broadcast", "destroy"] * 3
+    assert leaked_items(found) == [(0, [0]), (1, [1]), (2, [2])]
+
+
 def test_odd_rows(spark):
     item = prose(1, 20)
     clean = [(1, None), (2, ""), (3, prose(2, 30)), (3, prose(2, 30)), (None, "?!")]

@@ -1,12 +1,15 @@
 """The corpus pipeline, stage by stage, on a made-up corpus with one case for each decision."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from spotgrid.llm.frames import staged
 from spotgrid.sinks.files import read_table
-from spotgrid.workspace import small_frame
-from tests.building import records
+from spotgrid.workspace import shared_folder, small_frame
+from tests.building import records, rows
 from tests.llm.corpora import DOCUMENTS, keeps_clashing_columns, prose, with_clashing_columns
 
 LETTERS = "aeklmn"
@@ -76,3 +79,22 @@ def test_the_command_writes_a_corpus(spark, tmp_path, count):
     assert corpus.columns == ["doc_id", "text", "lang", "source", "n_chars", "copy", "shuffle_key"]
     numbers = {row["doc_id"] for row in records(corpus)}
     assert numbers <= set(range(20)) and len(numbers) >= count / 5
+
+
+def test_a_short_item_is_reported_and_drops_nothing_unasked(spark, tmp_path, caplog):
+    items = small_frame(spark, "item_id long, text string", [(1, ITEM), (2, "in")])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = small_frame(spark, DOCUMENTS, map(document, (1, 2, 3), (ITEM, "in it", "clean")))
+    stage, report = corpus_pipeline.drop_benchmark_leaks, f"{tmp_path}/report"
+    assert rows(stage(spark, docs, str(tmp_path), report), "doc_id") == [(2,), (3,)]
+    assert rows(read_table(spark, report)) == [(1, 20, False, 1), (2, 1, True, 1)]
+    assert "2 benchmark items leak (1 short ones)" in caplog.text and report in caplog.text
+    assert rows(stage(spark, docs, str(tmp_path), drop_for_short_items=True), "doc_id") == [(3,)]
+
+
+def test_only_the_last_copy_of_the_corpus_is_left_in_shared_storage(spark, tmp_path):
+    storage = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(storage.rglob("*.parquet"))
+    assert records(corpus_pipeline.run(spark, write_inputs(spark, tmp_path, CLEAN[:3] + [UNCUT])))
+    written = set(storage.rglob("*.parquet")) - before
+    assert len({file.parent for file in written if "text" in pq.read_schema(file).names}) == 1
