@@ -130,7 +130,8 @@ def read_warc(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Nothing that is damaged fails the job or goes missing. It has no payload, and an ``error``:
     ``missing_segment``, ``conflicting_segments``, ``wrong_length``, ``bad_response`` or
     ``bad_chunking``. A file that is ``cut_off``, or has a ``bad_record`` or ``bad_compression``,
-    gives its records up to there and a row with that error. A task holds a file as it is stored.
+    gives its records up to there and a row with that error. A segment without any id is a record of
+    its own. A task holds a file as it is stored.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     archives = reader.load(path).select("path", "content")
@@ -214,17 +215,20 @@ def _flat_map(rows: DataFrame, step: Callable[..., Iterator[dict]], schema: pa.S
 
 
 def _origin(fields: dict[str, str]) -> str | None:
-    """The id of the first segment, if this record is one of several segments."""
+    """The id of the first segment, if this record is one of several; empty if it names none."""
     if fields.get("warc-type") == "continuation":
         return fields.get("warc-segment-origin-id") or fields.get("warc-record-id", "")
     return fields.get("warc-record-id", "") if "warc-segment-number" in fields else None
 
 
 def _unsegmented(path: str, content: bytes) -> Iterator[dict]:
+    """The whole records of an archive, and the segments that no id joins to any other."""
     try:
         for fields, block in read_records(content):
-            if _origin(fields) is None:
+            if (origin := _origin(fields)) is None:
                 yield _described(path, fields) | _decoded(fields, block)
+            elif not origin:
+                yield from _reassembled(None, [{"archive": path, "fields": fields, "block": block}])
     except FormatError as error:
         yield {"archive": path, "error": str(error)}
 
@@ -233,13 +237,13 @@ def _segments(path: str, content: bytes) -> Iterator[dict]:
     """The segments of an archive up to any damage, which :func:`_unsegmented` reports."""
     try:
         for fields, block in read_records(content):
-            if (origin := _origin(fields)) is not None:
+            if origin := _origin(fields):
                 yield {"origin": origin, "archive": path, "fields": fields, "block": block}
     except FormatError:
         return
 
 
-def _reassembled(origin: str, segments: list[dict]) -> Iterator[dict]:
+def _reassembled(origin: str | None, segments: list[dict]) -> Iterator[dict]:
     for segment in segments:
         segment["fields"] = dict(segment["fields"])
     firsts = [one for one in segments if one["fields"].get("warc-type") != "continuation"]
