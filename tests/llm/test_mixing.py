@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from spotgrid.llm import queries
@@ -87,3 +88,26 @@ def test_the_query_keeps_the_size_of_the_corpus(spark, medium_data):
     size = queries.read_input(spark, medium_data, "documents").agg(F.sum("n_chars")).first()[0]
     mixed = queries.source_mixing(spark, medium_data)
     assert mixed.agg(F.sum("n_chars")).first()[0] == pytest.approx(size, rel=0.15)
+
+
+def spark_hash(*values: bytes) -> int:
+    """``xxhash64``, unsigned: the hash of each value seeds that of the next."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state
+
+
+def test_the_query_agrees_with_a_plain_draw_for_every_document(spark, medium_data):
+    docs = records(queries.read_input(spark, medium_data, "documents"))
+    sizes, wanted = Counter(), []
+    for doc in docs:
+        sizes[doc["source"]] += len(doc["text"])
+    per_root = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    for doc in docs:
+        draw = spark_hash(bytes(4), doc["doc_id"].to_bytes(8, "little"), doc["text"].encode())
+        for copy in range(plain_quantile(draw / 2**64, per_root / math.sqrt(sizes[doc["source"]]))):
+            key = spark_hash(draw.to_bytes(8, "little"), copy.to_bytes(8, "little"))
+            wanted.append(doc | {"copy": copy, "shuffle_key": (key + 2**63) % 2**64 - 2**63})
+    wanted.sort(key=lambda row: row["shuffle_key"])
+    assert records(queries.source_mixing(spark, medium_data)) == wanted
