@@ -54,7 +54,7 @@ from spotgrid.llm.words import BYTES_PER_WORD, spaced_words
 from spotgrid.sinks.files import MarkerFolder
 from spotgrid.workspace import output_folder
 
-# The n-grams that a task holds at once, and those that are broadcast for one pass.
+# The n-grams that a task holds at once, and those that are broadcast.
 _PER_SHARD = 500_000
 _FREQUENT = 250_000
 _SUMMARY_FILE = "_model.json"
@@ -91,8 +91,8 @@ class KatzModel:
         docs: DataFrame,
         id_column: str = "doc_id",
         text_column: str = "text",
-        max_broadcast_ngrams: int = _FREQUENT,
-        passes: int = 4,
+        max_broadcast_ngrams: int = 2 * _FREQUENT,
+        passes: int = 3,
     ) -> DataFrame:
         """``(id, n_tokens, n_known, base_score, score)`` for every row of ``docs``.
 
@@ -111,13 +111,13 @@ class KatzModel:
         )
         copies, tokens = F.max("copies"), F.max("tokens")
         known, base, weight = (F.sum(name) / copies for name in ("known", "base", "weight"))
-        with scratch_tables(spark) as stage:
+        split = _frequent_and_rare(entries, max_broadcast_ngrams)
+        with scratch_tables(spark) as stage, split as (frequent, rare):
             sums = []
             for part in _Part.all(passes):
-                own = entries.where(part.holds(F.col("key")))
-                with _frequent_and_rare(own, max_broadcast_ngrams, shards) as (frequent, rare):
-                    questions = _questions(texts, frequent, part, self.order, shards)
-                    sums.append(stage(_answered(questions, rare)))
+                questions = _questions(texts, frequent, part, self.order, shards)
+                own = sharded(rare.where(part.holds(F.col("key"))), "key", shards, _PER_SHARD)
+                sums.append(stage(_answered(questions, own)))
             scores = _union(sums).groupBy("text", "id").agg(
                 F.sequence(F.lit(1), copies).alias("copies"),
                 tokens.alias("n_tokens"),
@@ -245,15 +245,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def _frequent_and_rare(
-    ngrams: DataFrame, limit: int, shards: int
-) -> Iterator[tuple[Broadcast, GroupedData]]:
-    """At most ``limit`` n-grams as a broadcast, and the less frequent ones in shards by key."""
+def _frequent_and_rare(ngrams: DataFrame, limit: int) -> Iterator[tuple[Broadcast, DataFrame]]:
+    """At most ``limit`` n-grams as a broadcast, and the less frequent ones as a table."""
     is_frequent = F.col("count") >= least_count_of_top(ngrams, limit)
     frequent = ngrams.where(is_frequent).drop("count").toArrow().combine_chunks()
     frequent = ngrams.sparkSession.sparkContext.broadcast(frequent)
     try:
-        yield frequent, sharded(ngrams.where(~is_frequent).drop("count"), "key", shards, _PER_SHARD)
+        yield frequent, ngrams.where(~is_frequent).drop("count")
     finally:
         frequent.destroy()
 
@@ -322,11 +320,12 @@ def _ngram_counts(
 
     def counted(part: _Part) -> DataFrame:
         record = packed_schema("context long, suffix long, count int")
-        dealt = texts.mapInArrow(partial(deal, part), record).groupBy("shard").cogroup(rare)
+        dealt = texts.mapInArrow(partial(deal, part), record).groupBy("shard")
+        dealt = dealt.cogroup(sharded(rare, "key", shards, _PER_SHARD))
         return dealt.applyInArrow(add_up, "key long, context long, count long, lower double")
 
     shorter = shorter.select("key", "probability", "count")
-    with _frequent_and_rare(shorter, _FREQUENT, shards) as (frequent, rare):
+    with _frequent_and_rare(shorter, _FREQUENT) as (frequent, rare):
         return [stage(counted(part)) for part in _Part.all(parts)]
 
 
@@ -386,7 +385,8 @@ def _questions(
     nothing = to_arrow_schema(schema).empty_table()
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, weights = pd.Index(frequent.value["key"].to_numpy()), _weights(frequent.value)
+        own = frequent.value.filter(part.holds(frequent.value["key"].to_numpy()))
+        index, weights = pd.Index(own["key"].to_numpy()), _weights(own)
         for group in gathered(batches, 4 * _PER_SHARD * BYTES_PER_WORD, lambda one: one.nbytes):
             found = (_looked_up(one, part, order, index, weights) for one in text_slices([group]))
             dealt = [
