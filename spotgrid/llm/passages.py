@@ -14,6 +14,7 @@
    :mod:`other earlier holders <spotgrid.llm.variants>` of their signatures.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -39,6 +40,7 @@ from spotgrid.llm.arrays import (
     utf8_bytes,
 )
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
+from spotgrid.llm.excerpts import trimmed_runs
 from spotgrid.llm.frames import (
     Stage,
     id_and_text,
@@ -50,7 +52,7 @@ from spotgrid.llm.frames import (
     unused_name,
 )
 from spotgrid.llm.shards import gathered, packed, packed_schema, unpacked
-from spotgrid.llm.variants import trimmed_runs, variant_passages
+from spotgrid.llm.variants import asking_excerpts, holding_excerpts, variant_passages
 from spotgrid.llm.words import BYTES_PER_WORD, shingles, spaced_words
 from spotgrid.operators.tuning import broadcast_if_few, join_skewed
 
@@ -60,9 +62,11 @@ _WORDS_AT_ONCE = 1 << 15
 # A window stands for the subsequences of the least length that start from `first` to `last`.
 _WINDOW = "signature long, id long, centre int, first int, last int"
 _NO_CENTRE = -1
+# Above these bits of its hash, a signature has the number of its hash function.
+_HASH_BITS = 56
 _CANDIDATE = (
     "id long, start long, source long, source_start long, unanimous array<boolean>, "
-    "contested array<struct<signature: long, centre: int, first: int, last: int>>"
+    "contested array<struct<signature: long, crowd: int, centre: int, first: int, last: int>>"
 )
 _OUTCOME = "key struct<id: long, digest: long>, start long, end long, source long, wording long"
 _REMOVAL = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
@@ -87,8 +91,8 @@ class PassageSearch:
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.min_words:
             raise ValueError("shingle_words must be from 1 to min_words")
-        if not 1 <= self.min_collisions <= self.hashes:
-            raise ValueError("min_collisions must be from 1 to hashes")
+        if not 1 <= self.min_collisions <= self.hashes <= 128:
+            raise ValueError("min_collisions must be from 1 to hashes, and hashes at most 128")
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must be above 0 and at most 1")
 
@@ -97,6 +101,11 @@ class PassageSearch:
         """The number of shingles in ``min_words`` words."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def most_missing(self) -> int:
+        """How many of a subsequence's distinct shingles a similar one can lack."""
+        return math.floor((1 - self.similarity) * self.width + 1e-9)
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -114,7 +123,11 @@ def remove_repeated_passages(
 
     Null, empty and short texts stay as they are, as do repeats within one document. Rows with the
     same id are one document in that sense, so a repeated row gives its result again. A row with a
-    null id is neither cut nor a source.
+    null id is neither cut nor a source. A very long text is searched whole by one task, which needs
+    a few hundred bytes for each of its words.
+
+    No verbatim repeat is missed. An edited one can be, by the odds of :class:`PassageSearch`, and
+    usually is if it is a refrain that says each of its shingles twice within ``min_words`` words.
     """
     found = repeated_passages(id_and_text(docs, id_column, text_column), search)
     key, passages = unused_name(docs, "key"), unused_name(docs, "passages")
@@ -152,9 +165,12 @@ def repeated_passages(texts: DataFrame, search: PassageSearch = PassageSearch())
         verified = outcomes.where("wording IS NULL").drop("wording")
         found = stage(verified.union(_verbatim(outcomes.where("wording IS NOT NULL"), search)))
         contested = candidates.select("id", F.inline("contested"))
+        askers = stage(asking_excerpts(contested, words, found, search))
+        stage.release(candidates, outcomes)
         centred = shared.where(F.col("centre") != _NO_CENTRE)
-        variants = variant_passages(contested, centred, words, found, search, stage)
-        return staged(found.union(variants))
+        holders = stage(holding_excerpts(centred, words, askers, search))
+        stage.release(shared, words)
+        return staged(found.union(variant_passages(askers, holders, search, stage)))
 
 
 def _shared_windows(texts: DataFrame, search: PassageSearch, shards: int) -> DataFrame:
@@ -200,13 +216,14 @@ def _windows(texts: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.Record
         columns = [signature, texts["id"].take(text), *places.astype(np.int32)]
         return pa.record_batch(columns, ["signature", "id", "centre", "first", "last"])
 
-    for factor in mix(np.arange(search.hashes)) | 1:
+    for number, factor in enumerate(mix(np.arange(search.hashes)) | 1):
         hashes = (tokens * factor).view(np.int64)
         ranks = (hashes >> 32).astype(np.int32)
         left, centre, right, again = compact_windows(ranks, starts, ends, search.width)
         first = np.maximum(left, centre - search.width + 1)
         last, last_single = (np.minimum(centre, end - search.width) for end in (right, again))
-        yield located(hashes[centre], centre, first, last_single).filter(first <= last_single)
+        signatures = number << _HASH_BITS | hashes[centre] & (1 << _HASH_BITS) - 1
+        yield located(signatures, centre, first, last_single).filter(first <= last_single)
 
         first = np.maximum(first, last_single + 1)
         first, last = np.sort(first[first <= last]), np.sort(last[first <= last])
@@ -218,20 +235,24 @@ def _windows(texts: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.Record
 def _collisions(windows: DataFrame) -> DataFrame:
     """Each window with the ``source`` text and the ``shift`` to the first of its signature.
 
-    A window without a centre collides with itself. The ``signature`` is null unless another text
-    than that source may be an earlier holder of it.
+    The ``signature`` is null unless another text than that source may be an earlier holder of it.
+    ``crowd`` is the logarithm of its number of holders. A window without a centre collides with
+    itself, and counts as more crowded than any other.
     """
     has_centre = F.col("centre") != _NO_CENTRE
     centred, own = windows.where(has_centre), ("id", "centre", "first", "last")
     firsts = centred.groupBy("signature").agg(
-        F.min(F.struct("id", "centre")).alias("origin"), (F.count("*") > 2).alias("has_others")
+        F.min(F.struct("id", "centre")).alias("origin"), F.count("*").alias("holders")
+    )
+    contest = (
+        "if(holders > 2 AND origin.id < id, signature, NULL) AS signature",
+        "int(log2(holders)) AS crowd",
     )
-    signature = "if(has_others AND origin.id < id, signature, NULL) AS signature"
     return (
         join_skewed(centred, firsts, "signature")
         .where("struct(id, centre) != origin")
-        .selectExpr(*own, "origin.id AS source", "origin.centre - centre AS shift", signature)
-        .union(windows.where(~has_centre).selectExpr(*own, "id", "0", "NULL"))
+        .selectExpr(*own, "origin.id AS source", "origin.centre - centre AS shift", *contest)
+        .union(windows.where(~has_centre).selectExpr(*own, "id", "0", "signature", "64"))
     )
 
 
@@ -267,7 +288,8 @@ def _candidates(collisions: pa.Table, search: PassageSearch) -> pa.Table:
         for piece in pieces(sizes, _WORDS_AT_ONCE)
     ]
     is_contested = collisions["signature"].is_valid().to_numpy()[kept]
-    contested = collisions.select(["signature", "centre", "first", "last"]).take(kept[is_contested])
+    contested = collisions.select(["signature", "crowd", "centre", "first", "last"])
+    contested = contested.take(kept[is_contested])
     fields = [column.combine_chunks() for column in contested.columns]
     contested = pa.StructArray.from_arrays(fields, contested.column_names)
     return pa.table(

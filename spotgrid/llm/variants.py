@@ -1,156 +1,160 @@
 """Find a passage's source among all earlier holders of its signatures.
 
-The first holder of a signature may have another variant of a passage, or only a part of it. Each
-window that still has uncut words is therefore set against every earlier holder. Both sides travel
-as excerpts of one size around the signature, which lines them up.
-
-Equal excerpts collapse to their earliest holder, and crowded signatures are cut into tiles. A task
-tries the holders in order, and skips only those that share too little to cut another word.
+The first holder of a signature may have another variant of a passage, or only a part of it. The
+subsequences that still have uncut words therefore ask the other holders. Both sides travel as
+excerpts of one size around the signature, which lines them up.
+
+* A pair that collides under ``k`` hash functions does so under one that is not among the asker's
+  ``k - 1`` most crowded. Those never ask, which keeps the commonest signatures out.
+* Equal excerpts collapse to their earliest holder, and crowded signatures are cut into tiles.
+* In a tile, an :mod:`index of shingles <spotgrid.llm.excerpts>` leaves only the holders that could
+  cut another word, and these are verified in order until none is left.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import TYPE_CHECKING, NamedTuple
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.llm.arrays import changes, flattened, mix, offsets_of, pieces, ranges
-from spotgrid.llm.compact_windows import sliding_jaccard
+from spotgrid.llm.arrays import changes, flattened, offsets_of, pieces, ranges
+from spotgrid.llm.excerpts import Excerpts, between, matches
 from spotgrid.llm.frames import Stage, shard_count
-from spotgrid.llm.words import shingles
 from spotgrid.operators.tuning import broadcast_if_few
 
 if TYPE_CHECKING:
     from spotgrid.llm.passages import PassageSearch
 
 _TILE_SIDE = 2000
+_LEAST_TILE_SIDE = 250
 _EXCERPTS_PER_SHARD = 20_000
-_WORDS_AT_ONCE = 1 << 15
-_ASKERS_AT_ONCE = 64
+_WORDS_AT_ONCE = 1 << 17
 
 # An excerpt begins at the word `start` of its text, which fills the places `begin:end` of it.
 _EXCERPT = (
     "signature long, id long, digest long, start long, begin long, end long, "
     "words binary, uncut binary"
 )
+_WINDOW = ("signature", "crowd", "centre", "first", "last")
 _PASSAGE = ("id", "digest", "start", "end", "source")
 
 
-def variant_passages(
-    contested: DataFrame,
-    windows: DataFrame,
-    words: DataFrame,
-    found: DataFrame,
-    search: PassageSearch,
-    stage: Stage,
+def asking_excerpts(
+    contested: DataFrame, words: DataFrame, found: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """``(key, start, end, source)``: what other sources add to the passages already ``found``.
+    """The excerpts of the ``contested`` windows that must ask, given the passages ``found``.
 
-    ``contested`` are those of the ``windows`` that ask for a source, and ``words`` has the
-    ``(id, key, words)`` of the texts.
+    ``words`` has the ``(id, key, words)`` of the texts.
     """
-    askers = stage(_excerpts(contested, words, found, search))
-    if not (asker_count := askers.count()):
-        return found.limit(0)
-    asked = broadcast_if_few(askers.select("signature").distinct(), asker_count)
-    holders = stage(
-        _excerpts(windows.join(asked, "signature", "left_semi"), words, found.limit(0), search)
+    cuts = found.groupBy("key.id").agg(F.expr("collect_list((key.digest, start, end)) AS cuts"))
+    texts = _with_windows(words, contested).join(cuts.hint("merge"), "id", "left")
+    texts = texts.withColumn("cuts", F.expr("filter(cuts, cut -> cut.digest = digest)"))
+    return texts.mapInArrow(partial(_excerpts, search), _EXCERPT)
+
+
+def holding_excerpts(
+    windows: DataFrame, words: DataFrame, askers: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The distinct excerpts around the signatures that are asked for, each with its first text."""
+    asked = broadcast_if_few(askers.select("signature").distinct(), askers.count())
+    held = windows.join(asked, "signature", "left_semi").withColumn("crowd", F.lit(0))
+    return (
+        _with_windows(words, held)
+        .mapInArrow(partial(_excerpts, search), _EXCERPT)
         .groupBy("signature", "begin", "end", "words")
         .agg(F.min("id").alias("id"))
     )
-    tiles = _tiles(askers.unionByName(holders, allowMissingColumns=True), stage)
 
-    def compare(excerpts: pa.Table) -> pa.Table:
-        return _compared(excerpts, search)
 
-    passages = tiles.applyInArrow(compare, ", ".join(f"{name} long" for name in _PASSAGE))
+def variant_passages(
+    askers: DataFrame, holders: DataFrame, search: PassageSearch, stage: Stage
+) -> DataFrame:
+    """``(key, start, end, source)``: the passages by which earlier holders cut more words."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := list(batches):
+            yield _compared(pa.Table.from_batches(shard), search)
+
+    tiles = _tiles(askers.unionByName(holders, allowMissingColumns=True), stage)
+    passages = tiles.mapInArrow(compare, ", ".join(f"{name} long" for name in _PASSAGE))
     return passages.selectExpr("struct(id, digest) AS key", "start", "end", "source")
 
 
-def trimmed_runs(
-    own: np.ndarray,
-    theirs: np.ndarray,
-    starts: np.ndarray,
-    row_of: np.ndarray,
-    search: PassageSearch,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words that runs of consecutive starts cover, from their first to last shared shingle."""
-    salt = mix(row_of[: len(own)])
-    shared = np.flatnonzero(pc.is_in(pa.array(own ^ salt), pa.array(theirs ^ salt)))
-    opens = changes(starts - np.arange(len(starts)), row_of[starts])
-    begins = shared[np.searchsorted(shared, starts[opens])]
-    ends = shared[np.searchsorted(shared, starts[np.roll(opens, -1)] + search.width) - 1]
-    ends = ends + search.shingle_words
-    long_enough = ends - begins >= search.min_words
-    return begins[long_enough], ends[long_enough]
-
-
-def _excerpts(
-    windows: DataFrame, words: DataFrame, cuts: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """The excerpts of the windows that have words outside the ``cuts``."""
-    window = F.struct("signature", "centre", "first", "last")
-    windows = windows.groupBy("id").agg(F.collect_list(window).alias("windows"))
-    cuts = cuts.groupBy("key.id").agg(F.expr("collect_list((key.digest, start, end)) AS cuts"))
-    return (
-        words.join(windows.hint("merge"), "id")
-        .join(cuts.hint("merge"), "id", "left")
-        .select("key.*", "words", "windows", "cuts")
-        .withColumn("cuts", F.expr("filter(cuts, cut -> cut.digest = digest)"))
-        .mapInArrow(partial(_excerpt_batches, search), _EXCERPT)
-    )
+def _with_windows(words: DataFrame, windows: DataFrame) -> DataFrame:
+    by_text = windows.groupBy("id").agg(F.collect_list(F.struct(*_WINDOW)).alias("windows"))
+    return words.join(by_text.hint("merge"), "id").select("id", "key.digest", "words", "windows")
 
 
-def _excerpt_batches(
-    search: PassageSearch, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _excerpts(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The excerpts of all ``windows`` of texts; if they come with ``cuts``, of those that ask."""
     # Beyond a window's own words, an excerpt has as many as trimming can take from a run.
-    reach = search.width + _most_missing(search)
+    reach = search.width + search.most_missing
     span = np.arange(2 * reach + search.shingle_words)
     for texts in batches:
         words, sizes = flattened(texts["words"])
         ids, digests = (texts[name].to_numpy() for name in ("id", "digest"))
-        offsets = offsets_of(sizes)
-        text, starts, ends = _fields(texts["cuts"], "start", "end")
-        depth = np.bincount(offsets[text] + starts, minlength=len(words) + 1)
-        depth -= np.bincount(offsets[text] + ends, minlength=len(words) + 1)
-        is_uncut = np.cumsum(depth) == 0
-        uncut_before = offsets_of(is_uncut)
-
-        windows = _fields(texts["windows"], "signature", "centre", "first", "last")
-        windows[-1] += search.min_words
-        windows = windows[:, windows[-1] <= sizes[windows[0]]]
-        before, through = uncut_before[offsets[windows[0]] + windows[-2:]]
-        windows = windows[:, before < through]
+        offsets, is_uncut = offsets_of(sizes), np.ones(len(words), bool)
+        windows = _fields(texts["windows"], *_WINDOW)
+        windows = windows[:, windows[-1] + search.min_words <= sizes[windows[0]]]
+        if "cuts" in texts.column_names:
+            text, starts, ends = _fields(texts["cuts"], "start", "end")
+            depth = np.bincount(offsets[text] + starts, minlength=len(words) + 1)
+            depth -= np.bincount(offsets[text] + ends, minlength=len(words) + 1)
+            is_uncut = np.cumsum(depth) == 0
+            windows = windows[:, _asking(windows, offsets, is_uncut, search)]
         for piece in pieces(np.full(windows.shape[1], len(span)), _WORDS_AT_ONCE):
-            text, signature, centre, first, end = windows[:, piece]
+            text, signature, _, centre, first, last = windows[:, piece]
             start = centre - reach
-            places = start[:, None] + span
-            inside = (places >= 0) & (places < sizes[text, None])
-            at = np.where(inside, offsets[text, None] + places, 0)
-            uncut = is_uncut[at] & (places >= first[:, None]) & (places < end[:, None])
             filled = np.maximum(-start, 0), np.minimum(sizes[text] - start, len(span))
-            columns = [signature, ids[text], digests[text], start, *filled]
+            inside = between(*filled, len(span))
+            at = ((offsets[text] + start)[:, None] + span) * inside
+            own = between(first - start, last - start + search.min_words, len(span))
+            matrices = words.take(at) * inside, np.packbits(is_uncut.take(at) & own, axis=1)
             yield pa.record_batch(
-                [*columns, _as_binary(words[at] * inside), _as_binary(np.packbits(uncut, axis=1))],
+                [signature, ids[text], digests[text], start, *filled, *map(_as_binary, matrices)],
                 ["signature", "id", "digest", "start", "begin", "end", "words", "uncut"],
             )
 
 
-def _tiles(excerpts: DataFrame, stage: Stage) -> GroupedData:
-    """Shards of tiles, in one of which each asker meets each holder of its signature."""
-    sides = stage(
-        excerpts.groupBy("signature")
-        .agg(F.expr("count(digest) AS askers"), F.expr("count_if(digest IS NULL) AS holders"))
-        .withColumn("height", F.ceil(F.col("askers") / _TILE_SIDE))
-        .withColumn("breadth", F.ceil(F.col("holders") / _TILE_SIDE))
+def _asking(
+    windows: np.ndarray, offsets: np.ndarray, is_uncut: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """The windows with a centre that are not among the most crowded of an unfinished subsequence.
+
+    Of equally crowded ones, those of the same hash functions are spared at every start.
+    """
+    texts, signatures, crowds, centres, firsts, lasts = windows
+    firsts, lasts, uncut = offsets[texts] + firsts, offsets[texts] + lasts, offsets_of(is_uncut)
+    unfinished = np.flatnonzero(uncut[firsts] < uncut[lasts + search.min_words])
+    by_crowd = unfinished[np.lexsort((signatures[unfinished], -crowds[unfinished]))]
+    sizes = (lasts - firsts + 1)[by_crowd]
+    owners, starts = np.repeat(by_crowd, sizes), ranges(firsts[by_crowd], sizes)
+    order = np.argsort(starts, kind="stable")
+    owners, starts = owners[order], starts[order]
+    is_spared = np.arange(len(starts)) - np.searchsorted(starts, starts) < search.min_collisions - 1
+    asks = ~is_spared & (uncut[starts] < uncut[starts + search.min_words]) & (centres[owners] >= 0)
+    return np.unique(owners[asks])
+
+
+def _tiles(excerpts: DataFrame, stage: Stage) -> DataFrame:
+    """Partitions of whole tiles, in one of which each asker meets each holder of its signature.
+
+    A tile has at most half of a task's share of the excerpts, so that the tasks come out even.
+    """
+    spark = excerpts.sparkSession
+    counts = F.expr("count(digest) AS askers"), F.expr("count_if(digest IS NULL) AS holders")
+    sides = stage(excerpts.groupBy("signature").agg(*counts))
+    total = sides.selectExpr("sum(askers + holders)").first()[0] or 0
+    share = total // shard_count(spark, total, _EXCERPTS_PER_SHARD)
+    side = min(max(share // 4, _LEAST_TILE_SIDE), _TILE_SIDE)
+    sides = sides.withColumns(
+        {"height": F.ceil(F.col("askers") / side), "breadth": F.ceil(F.col("holders") / side)}
     )
     copies, crowds = sides.selectExpr(
         "sum(askers * breadth + holders * height)", "count_if(height * breadth > 1)"
@@ -158,170 +162,39 @@ def _tiles(excerpts: DataFrame, stage: Stage) -> GroupedData:
     crowded = sides.where("height * breadth > 1").select("signature", "height", "breadth")
     tile = """if(digest IS NULL, other * breadth + pmod(xxhash64(words), breadth),
         pmod(xxhash64(id, start), height) * breadth + other)"""
-    shards = shard_count(excerpts.sparkSession, copies, _EXCERPTS_PER_SHARD)
     return (
         excerpts.join(broadcast_if_few(crowded, crowds), "signature", "left")
         .fillna(1, ["height", "breadth"])
         .selectExpr("*", "explode(sequence(0, if(digest IS NULL, height, breadth) - 1)) AS other")
         .select(*excerpts.columns, F.expr(tile).alias("tile"))
-        .groupBy(F.pmod(F.xxhash64("signature", "tile"), shards))
+        .repartition(shard_count(spark, copies or 0, _EXCERPTS_PER_SHARD), "signature", "tile")
     )
 
 
-class _Side(NamedTuple):
-    """Excerpts by tile and id, as rows of words of which some are ``inside`` the text.
-
-    A rank is the number of holders that come earlier in the tile.
-    """
-
-    ids: np.ndarray
-    words: np.ndarray
-    inside: np.ndarray
-    tiles: np.ndarray
-    ranks: np.ndarray
-
-    def take(self, rows: np.ndarray) -> _Side:
-        return _Side(*(column[rows] for column in self))
-
-
-def _compared(excerpts: pa.Table, search: PassageSearch) -> pa.Table:
+def _compared(excerpts: pa.Table, search: PassageSearch) -> pa.RecordBatch:
     """The passages in some whole tiles. Most are tiny, so many are compared at once."""
     # Holders have no digest, which puts them behind the askers of their own id.
-    order = [(name, "ascending") for name in ("signature", "tile", "id", "digest")]
+    order = [(name, "ascending") for name in ("signature", "tile", "id", "digest", "words")]
     excerpts = excerpts.sort_by(order)
     signatures, tiles, ids, digests, starts, begins, ends = (
         excerpts[name].fill_null(0).to_numpy()
         for name in ("signature", "tile", "id", "digest", "start", "begin", "end")
     )
     words, asks = _as_matrix(excerpts["words"], np.int32), excerpts["uncut"].is_valid().to_numpy()
-    size = words.shape[1]
-    uncut = np.zeros(words.shape, bool)
-    uncut[asks] = np.unpackbits(_as_matrix(excerpts["uncut"].drop_null(), np.uint8), 1, size)
-    opens, before = changes(signatures, tiles), offsets_of(~asks)[:-1]
-    tiles = np.cumsum(opens) - 1
-    both = _Side(ids, words, _between(begins, ends, size), tiles, before - before[opens][tiles])
+    size, tiles = words.shape[1], np.cumsum(changes(signatures, tiles)) - 1
+    both = Excerpts(words, between(begins, ends, size), tiles)
     sizes, found = np.bincount(tiles), [np.empty((len(_PASSAGE), 0), np.int64)]
     offsets = offsets_of(sizes)
     for piece in pieces(sizes * size, _WORDS_AT_ONCE):
         rows = np.arange(offsets[piece.start], offsets[piece.stop])
         askers, holders = rows[asks[rows]], rows[~asks[rows]]
         if len(askers) and len(holders):
-            matches = _matches(both.take(askers), both.take(holders), uncut[askers], search)
-            for asker, holder, begin, end in matches:
+            uncut = np.unpackbits(_as_matrix(excerpts["uncut"].take(askers), np.uint8), 1, size)
+            sides = both.take(askers), both.take(holders), np.searchsorted(holders, askers)
+            for asker, holder, begin, end in matches(*sides, uncut.view(bool), search):
                 own, source = askers[asker], ids[holders[holder]]
                 found.append([ids[own], digests[own], *(starts[own] + [begin, end]), source])
-    return pa.table(dict(zip(_PASSAGE, np.concatenate(found, axis=1))))
-
-
-def _matches(
-    askers: _Side, holders: _Side, uncut: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Askers, their earlier holders, and the places ``begin:end`` that repeat those."""
-    own, theirs = (_shingle_rows(side, search) for side in (askers, holders))
-    count, size = own.shape[1], uncut.shape[1]
-    known, firsts, their_codes = np.unique(theirs.ravel(), return_index=True, return_inverse=True)
-    codes = np.minimum(np.searchsorted(known, own), len(known) - 1)
-    seen = (known[codes] == own) & (holders.ids[firsts[codes] // count] < askers.ids[:, None])
-    is_new = _first_occurrences(own)
-    # No single holder cuts more than one would that had the shingles of them all.
-    uncut = uncut & _within_reach(seen, is_new, search)
-    hopeful = np.flatnonzero(uncut.any(axis=1))
-    if not len(hopeful):
-        return
-
-    # For each shingle, a bit for each holder. The first row stands for those that none has earlier.
-    rows = np.zeros(len(known), np.int64)
-    needed = np.unique(codes[seen])
-    rows[needed] = np.arange(len(needed)) + 1
-    owners, breadth = np.repeat(holders.ranks, count), holders.ranks.max() + 1
-    bits = np.zeros((len(needed) + 1, 8 * math.ceil(breadth / 64)), np.uint8)
-    np.bitwise_or.at(bits, (rows[their_codes], owners // 8), _bit(owners))
-    bits[0] = 0
-
-    places, first_holders = np.arange(size), np.searchsorted(holders.tiles, askers.tiles)
-    for some in np.array_split(hopeful, math.ceil(len(hopeful) / _ASKERS_AT_ONCE)):
-        held, wanted = bits[rows[codes[some]] * seen[some]], uncut[some]
-        # To cut a word, a holder must share a shingle up to it and one from it on.
-        before = np.bitwise_or.accumulate(held.view(np.uint64), axis=1)
-        after = np.bitwise_or.accumulate(held.view(np.uint64)[:, ::-1], axis=1)[:, ::-1]
-        around = before.take(places, 1, mode="clip")
-        around &= after.take(places - search.shingle_words + 1, 1, mode="clip")
-        untried, at_once = np.arange(breadth) < askers.ranks[some, None], 1
-        while True:
-            useful = np.bitwise_or.reduce(around * wanted[:, :, None], axis=1)
-            untried &= np.unpackbits(useful.view(np.uint8), 1, breadth).view(bool)
-            asker, holder = np.nonzero(untried)
-            if not len(asker):
-                break
-            is_next = np.arange(len(asker)) - np.searchsorted(asker, asker) < at_once
-            asker, holder = asker[is_next], holder[is_next]
-            untried[asker, holder], at_once = False, min(4 * at_once, 256)
-            shared = held[asker, :, holder // 8] & _bit(holder)[:, None] > 0
-            may_cut = (_within_reach(shared, is_new[some[asker]], search) & wanted[asker]).any(1)
-            pairs = np.stack((asker, first_holders[some[asker]] + holder))[:, may_cut]
-            for piece in pieces(np.full(pairs.shape[1], size), _WORDS_AT_ONCE):
-                asker, holder = pairs[:, piece]
-                pair, begin, end = _verified(askers.take(some[asker]), holders.take(holder), search)
-                adds = (_between(begin, end, size) & wanted[asker[pair]]).any(axis=1)
-                pair, begin, end = pair[adds], begin[adds], end[adds]
-                wanted.flat[ranges(asker[pair] * size + begin, end - begin)] = False
-                yield some[asker[pair]], holder[pair], begin, end
-
-
-def _within_reach(shared: np.ndarray, is_new: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """The words of excerpts that a source could cut at most, given their ``shared`` shingles."""
-    count = shared.shape[1]
-    missing = np.zeros((len(shared), count + 1), np.int32)
-    np.cumsum(is_new & ~shared, axis=1, out=missing[:, 1:])
-    close = missing[:, search.width :] - missing[:, : -search.width] <= _most_missing(search)
-    shared = shared & _between(close.argmax(1), count - close[:, ::-1].argmax(1), count)
-    size = count + search.shingle_words - 1
-    begins, ends = shared.argmax(1), size - shared[:, ::-1].argmax(1)
-    possible = close.any(1) & shared.any(1) & (ends - begins >= search.min_words)
-    return _between(begins, ends * possible, size)
-
-
-def _verified(askers: _Side, holders: _Side, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """The rows in which the two sides have a passage in common, and its places ``begin:end``."""
-    size = askers.words.shape[1]
-    lined_up = np.where(holders.inside & askers.inside, holders.words, ~askers.words)
-    own, theirs = (shingles(one.ravel(), search.shingle_words) for one in (askers.words, lined_up))
-    fits = askers.inside[:, search.min_words - 1 :]
-    row, place = np.nonzero(askers.inside[:, : fits.shape[1]] & fits)
-    starts = row * size + place
-    starts = starts[sliding_jaccard(own, theirs, search.width)[starts] >= search.similarity]
-    begins, ends = trimmed_runs(own, theirs, starts, np.arange(lined_up.size) // size, search)
-    row = begins // size
-    return row, begins - row * size, ends - row * size
-
-
-def _most_missing(search: PassageSearch) -> int:
-    """How many of a subsequence's distinct shingles a similar one can lack."""
-    return math.floor((1 - search.similarity) * search.width + 1e-9)
-
-
-def _shingle_rows(side: _Side, search: PassageSearch) -> np.ndarray:
-    """The shingles of each excerpt, hashed differently in each tile."""
-    places = np.arange(side.words.size).reshape(side.words.shape)
-    whole = places[:, : places.shape[1] - search.shingle_words + 1]
-    return shingles(side.words.ravel(), search.shingle_words)[whole] ^ mix(side.tiles)[:, None]
-
-
-def _first_occurrences(rows: np.ndarray) -> np.ndarray:
-    """Which values are the first of their kind in their row."""
-    order = np.argsort(rows, axis=1, kind="stable")
-    in_order, firsts = np.take_along_axis(rows, order, 1), np.ones(rows.shape, bool)
-    np.put_along_axis(firsts, order[:, 1:], in_order[:, 1:] != in_order[:, :-1], 1)
-    return firsts
-
-
-def _between(begins: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    places = np.arange(size)
-    return (begins[:, None] <= places) & (places < ends[:, None])
-
-
-def _bit(numbers: np.ndarray) -> np.ndarray:
-    return (0x80 >> numbers % 8).astype(np.uint8)
+    return pa.record_batch(dict(zip(_PASSAGE, np.concatenate(found, axis=1))))
 
 
 def _fields(lists: pa.Array, *names: str) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spotgrid.llm import passages, queries, variants
+from spotgrid.llm import excerpts, passages, queries, variants
 from spotgrid.llm.compact_windows import compact_windows, sliding_jaccard
 from spotgrid.llm.passages import PassageSearch, remove_repeated_passages
 from tests.building import records, rows
@@ -157,6 +157,49 @@ def test_a_source_is_found_behind_texts_that_hold_only_parts_of_it(spark):
     assert ids_and_texts(result) == Counter([*kept, (99, "Kept")])
 
 
+def test_documents_made_of_few_common_lines_lose_all_their_repeats(spark):
+    chance, lines = random.Random(2), [prose(seed, 12) for seed in range(30)]
+    docs = [(number, "\n".join(chance.sample(lines, 8))) for number in range(2000)]
+    result = records(remove_repeated_passages(texts_frame(spark, docs)))
+    assert_matches_a_plain_search(docs, result, 50)
+    assert 0 < sum(bool(row["removed"]) for row in result) < 200
+
+
+def edited_excerpts(seed: int, count: int, shifting: bool, size: int = 114) -> excerpts.Excerpts:
+    """Copies of a passage with a refrain in it, each with a few of the same possible edits."""
+    chance, copies = random.Random(seed), []
+    for _ in range(count):
+        copy = [*range(1, 30), *[30, 31, 32] * 4, *range(33, 140)]
+        for place in chance.sample(range(0, size, 3), chance.randint(0, 5)):
+            added, taken = (chance.randint(0, 1), chance.randint(0, 2)) if shifting else (1, 1)
+            copy[place : place + taken] = [-place] * added
+        copies.append(copy[:size])
+    edges = [(chance.choice([0, 0, 20]), size - chance.choice([0, 0, 15])) for _ in copies]
+    inside = excerpts.between(*np.transpose(edges), size)
+    return excerpts.Excerpts(np.array(copies, np.int32) * inside, inside, np.zeros(count, np.int64))
+
+
+@pytest.mark.parametrize(("shifting", "share"), [(False, 1 / 10), (True, 1 / 3)])
+def test_the_shingle_index_spares_verifications_and_loses_no_word(monkeypatch, shifting, share):
+    """The index does not know where a holder has a shingle, so it spares less if edits shift."""
+    askers, holders = edited_excerpts(1, 60, shifting), edited_excerpts(2, 300, shifting)
+    earlier, wanted, search = 5 * np.arange(60), askers.inside.copy(), PassageSearch()
+    for asker, count in enumerate(earlier[1:], 1):
+        sides = askers.take(np.full(count, asker)), holders.take(np.arange(count))
+        for _, begin, end in zip(*excerpts._verified(*sides, search)):
+            wanted[asker, begin:end] = False
+
+    def counted(own, theirs, search, verify=excerpts._verified):
+        verified.append(len(own.words))
+        return verify(own, theirs, search)
+
+    uncut, verified = askers.inside.copy(), []
+    monkeypatch.setattr(excerpts, "_verified", counted)
+    assert list(excerpts.matches(askers, holders, earlier, uncut, search))
+    assert (uncut == wanted).all() and wanted.any()
+    assert sum(verified) < share * earlier.sum()
+
+
 def test_hand_worked_and_odd_rows(spark):
     passage, long_text = words(1, 120), prose(2, 150_000)
     edited = [*passage[:30], "changed", *passage[31:90], "inserted", *passage[90:]]
