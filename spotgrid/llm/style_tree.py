@@ -7,7 +7,7 @@ what the pages are about varies in both. Entropy measures that, inside an ``<art
 
 * A leaf's content importance is one less the mean entropy of its blocks of text over the site's
   pages, times the share of that text that is not links.
-* A single block of a varied leaf has none to speak of if it is spread over most of the leaf's pages.
+* A single block of a varied leaf has little if it is spread over most of the leaf's pages.
 * An element's presentation importance is the entropy of its styles, the sequences of its children.
 * An element's composite importance blends its own with the mean of its children's.
 
@@ -160,7 +160,7 @@ def _leaves(features: DataFrame) -> DataFrame:
 
 
 def _content_importance(leaves: DataFrame, skeletons: DataFrame) -> DataFrame:
-    """``(node, content, size)``. A block on ``n`` of ``m`` pages has the entropy ``ln n / ln m``."""
+    """``(node, content, size)``. A block on ``n`` of ``m`` pages has entropy ``ln n / ln m``."""
     is_prose = (F.col("prose") > 0.5) & ~F.col("declared").eqNullSafe(Role.FURNITURE.value)
     most_varied = F.min(F.when(is_prose, F.col("log_pages"))).alias("least")
     sites = (

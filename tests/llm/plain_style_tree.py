@@ -66,7 +66,7 @@ def main_texts(site: list[str], threshold: float = 0.35) -> list[str]:
     texts = []
     for outline, own in zip(outlines, places):
         kept = kept_nodes(outline, own, content, threshold)
-        blocks = (block for block in outline.blocks if (own[block.leaf], block.text) not in template)
+        blocks = (one for one in outline.blocks if (own[one.leaf], one.text) not in template)
         texts.append("\n\n".join(block.text for block in blocks if block.leaf in kept))
     return texts
 
@@ -100,8 +100,8 @@ def kept_nodes(outline: Outline, places: dict, content: dict, threshold: float)
         below = [weighed(child) for child in children if places[child].role != Role.FURNITURE]
         if not (size := sum(chars for _, chars in below)):
             return 0, 0
-        leaning = ATTENUATION ** len(node.styles)
-        return (1 - leaning) * node.presentation() + leaning * sum(map(math.prod, below)) / size, size
+        leaning, of_children = ATTENUATION ** len(node.styles), sum(map(math.prod, below)) / size
+        return (1 - leaning) * node.presentation() + leaning * of_children, size
 
     def branch(number: int) -> set[int]:
         below = set().union(*map(branch, outline.nodes[number].children or []))
