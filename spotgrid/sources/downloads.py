@@ -76,16 +76,20 @@ def spanned_rate_years(rates: DataFrame) -> DataFrame:
 def archive_fetcher(points: DataFrame, market: Market = OSLO) -> PriceFetcher:
     """A fetcher that answers from points downloaded earlier, with the newest price per instant.
 
-    The answers are worked out once, when the first one is needed, and serve all waves.
+    The answers are worked out once, when the first one is needed, and serve all waves. They are
+    stored by month, so each wave skips the months of the others.
     """
 
     @functools.cache
     def answers() -> DataFrame:
         newest = newest_prices(points.where(is_finite("price")))
-        return materialize(newest.withColumn("month_start", delivery_period("ts", "month", market)))
+        by_month = newest.withColumn("month_start", delivery_period("ts", "month", market))
+        return materialize(by_month.sortWithinPartitions("month_start"))
 
     def fetch(zone_months: DataFrame) -> DataFrame:
-        found = answers().join(zone_months, ZONE_MONTH, "left_semi")
+        months = zone_months.agg(F.min("month_start"), F.max("month_start")).first()
+        in_months = answers().where(F.col("month_start").between(*months))
+        found = in_months.join(zone_months, ZONE_MONTH, "left_semi")
         replies = found.unionByName(zone_months, allowMissingColumns=True)
         return replies.withColumn("status", F.lit(200))
 

@@ -6,6 +6,7 @@ replaced, for instance by one that goes through a gateway or replays recorded re
 
 import functools
 import http.client
+import math
 import os
 import time
 import urllib.error
@@ -73,21 +74,34 @@ AREA_CODES = {
 # What the price service says when it refuses a request for want of prices.
 NO_DATA_REASON = "No matching data"
 
+# The price service suspends a token that makes more than 400 requests in a minute.
+PRICE_REQUESTS_PER_MINUTE = 360
+
 RETRIED_STATUSES = (None, 429, 500, 502, 503, 504)
+_UNAUTHORIZED = 401
+# So many refusals in a row mean that the token is wrong, and not that one reply went astray.
+_CONCLUSIVE_REFUSALS = 3
+_LONGEST_ASKED_PAUSE_SECONDS = 600
 
 
 @dataclass(frozen=True)
 class HttpTransport:
     """GETs each row's ``url`` on the executors, retrying passing failures with growing pauses.
 
+    A connection whose token is refused several times in a row stops asking, and gives the rest of
+    its rows that refusal. A wrong token thus costs a few requests a wave, and not one for each row.
+
     Attributes:
         token_variable: The environment variable that holds the access token on the executors. Only
             this name travels with the job, so the token appears in no plan, log or output.
-        connections: How many requests run at once; keep it within the service's rate limit.
+        connections: How many requests run at once.
         attempts: How often a request is made before its failure is passed on as a row.
-        pause_seconds: The pause before the first retry; it doubles with each further one.
+        pause_seconds: The pause before the first retry; it doubles with each further one. A longer
+            ``Retry-After`` of up to ten minutes is honoured.
         timeout_seconds: How long to wait for a reply.
         opener: Opens a URL, like ``urllib.request.urlopen``.
+        requests_per_minute: The limit for all connections together, retries included. Each keeps to
+            its share, so they need not know of one another.
     """
 
     token_variable: str | None = None
@@ -96,6 +110,7 @@ class HttpTransport:
     pause_seconds: float = 2.0
     timeout_seconds: float = 20.0
     opener: Callable = urllib.request.urlopen
+    requests_per_minute: float = math.inf
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         schema = StructType(list(rows.schema)).add("status", "integer").add("body", "string")
@@ -103,18 +118,47 @@ class HttpTransport:
 
     def get(self, url: str) -> tuple[int | None, str | None]:
         """The status and body of one request."""
-        token = os.environ[self.token_variable] if self.token_variable else None
-        if token:
-            url = f"{url}&securityToken={urllib.parse.quote(token)}"
+        return _Connection(self).get(url)
+
+    def _get_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connection = _Connection(self)
+        for batch in batches:
+            for index, url in enumerate(batch["url"].to_pylist()):
+                status, body = connection.get(url) if url else (None, None)
+                row = batch.slice(index, 1).append_column("status", pa.array([status], pa.int32()))
+                yield row.append_column("body", pa.array([body], pa.string()))
+
+
+class _Connection:
+    """The requests of one task, which know when they may next ask and how the token has fared."""
+
+    def __init__(self, settings: HttpTransport) -> None:
+        self._settings = settings
+        self._token = os.environ[settings.token_variable] if settings.token_variable else None
+        self._not_before, self._refusals = time.monotonic(), 0
+
+    def get(self, url: str) -> tuple[int | None, str | None]:
+        if self._refusals >= _CONCLUSIVE_REFUSALS:
+            return _UNAUTHORIZED, None
+        if self._token:
+            url = f"{url}&securityToken={urllib.parse.quote(self._token)}"
         status, body = self._get_once(url)
-        for retry in range(self.attempts - 1):
+        for retry in range(self._settings.attempts - 1):
             if status not in RETRIED_STATUSES:
                 break
-            time.sleep(self.pause_seconds * 2**retry)
+            self._hold_off(self._settings.pause_seconds * 2**retry)
             status, body = self._get_once(url)
-        return status, body.replace(token, "***") if body and token else body
+        self._refusals = self._refusals + 1 if self._token and status == _UNAUTHORIZED else 0
+        if body and self._token:
+            body = body.replace(urllib.parse.quote(self._token), "***").replace(self._token, "***")
+        return status, body
+
+    def _hold_off(self, seconds: float) -> None:
+        self._not_before = max(self._not_before, time.monotonic() + seconds)
 
     def _get_once(self, url: str) -> tuple[int | None, str | None]:
+        time.sleep(max(self._not_before - time.monotonic(), 0))
+        self._hold_off(60 * self._settings.connections / self._settings.requests_per_minute)
         # The text of an exception may quote the address, and with it the token, so none is kept.
         try:
             with self._open(url) as reply:
@@ -124,17 +168,12 @@ class HttpTransport:
 
     def _open(self, url: str) -> http.client.HTTPResponse | urllib.error.HTTPError:
         try:
-            return self.opener(url, timeout=self.timeout_seconds)
+            return self._settings.opener(url, timeout=self._settings.timeout_seconds)
         except urllib.error.HTTPError as refusal:
+            if (asked := (refusal.headers or {}).get("Retry-After", "")).isdecimal():
+                self._hold_off(min(float(asked), _LONGEST_ASKED_PAUSE_SECONDS))
             return refusal
 
-    def _get_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, url in enumerate(batch["url"].to_pylist()):
-                status, body = self.get(url) if url else (None, None)
-                row = batch.slice(index, 1).append_column("status", pa.array([status], pa.int32()))
-                yield row.append_column("body", pa.array([body], pa.string()))
-
 
 def rate_fetcher(transport: Transport, endpoint: str = RATE_ENDPOINT) -> RateFetcher:
     """A fetcher for the rate service."""
@@ -227,7 +266,8 @@ class Services:
         market: Market = OSLO,
     ) -> "Services":
         """The real services. The executors hold the price service's token in ``token_variable``."""
-        prices = price_fetcher(HttpTransport(token_variable), endpoint, area_codes, market)
+        transport = HttpTransport(token_variable, requests_per_minute=PRICE_REQUESTS_PER_MINUTE)
+        prices = price_fetcher(transport, endpoint, area_codes, market)
         return cls(prices, rate_fetcher(HttpTransport()))
 
     @classmethod

@@ -6,6 +6,7 @@ import re
 import urllib.error
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +194,13 @@ def test_recordings_are_reduced_once_and_read_by_month(spark, small_data, monkey
     assert reduce_once.call_count == 1
 
 
+def test_a_wave_reads_only_its_own_months_of_an_archive(spark):
+    points = points_frame(spark, [("A", at(when), 1.0) for when in ("2024-01-05", "2024-02-05")])
+    replies = downloads.archive_fetcher(points)(zone_months(spark, "A"))
+    assert "LessThanOrEqual(month_start,2024-01-01)" in physical_plan(replies, "formatted")
+    assert rows(replies, "ts") == [(None,), (at("2024-01-05"),)]
+
+
 def test_recorded_replies_answer_with_their_last_attempt(spark, tmp_path):
     body = price_document(price_series("2024-01-05T00:00Z", "PT60M", {1: 10}))
     attempts = [("FI", 503), ("FI", 200), ("NL", 200), ("NL", 429)]
@@ -297,3 +305,52 @@ def test_the_transport_turns_failures_into_rows_on_the_executors(spark):
     addresses = small_frame(spark, "url string", [("denied",), ("lost",), (None,)])
     replies = services.HttpTransport(pause_seconds=0, opener=refuse)(addresses)
     assert rows(replies, "url", "status") == [(None, None), ("denied", 401), ("lost", None)]
+
+
+class ScriptedService:
+    """Answers with some statuses in turn, and notes the times on a clock that only pauses move."""
+
+    def __init__(self, monkeypatch, *statuses: int | tuple[int, str]) -> None:
+        self.now, self.asked_at, self._script = 0.0, [], iter(statuses)
+        monkeypatch.setattr(services, "time", self)
+        monkeypatch.setenv("PRICE_TOKEN", f"{TOKEN}+")
+
+    def monotonic(self) -> float:
+        return self.now
+
+    def sleep(self, seconds: float) -> None:
+        self.now += seconds
+
+    def replies(self, count: int, **settings) -> list[tuple]:
+        """What one connection makes of so many addresses."""
+        transport = services.HttpTransport("PRICE_TOKEN", opener=self._open, **settings)
+        batches = transport._get_all([pa.record_batch({"url": ["?a=1"] * count})])
+        return [(batch["status"][0].as_py(), batch["body"][0].as_py()) for batch in batches]
+
+    def _open(self, url: str, timeout: float):
+        self.asked_at.append(self.now)
+        status, pause = step if isinstance(step := next(self._script), tuple) else (step, "")
+        echo = io.BytesIO(url.encode())
+        answer = urllib.error.HTTPError(url, status, "", {"Retry-After": pause}, echo)
+        if status != 200:
+            raise answer
+        return answer
+
+
+def test_each_connection_keeps_to_its_share_of_the_rate_limit(monkeypatch):
+    service = ScriptedService(monkeypatch, 200, 503, 200, 200)
+    replies = service.replies(3, connections=2, requests_per_minute=40, pause_seconds=1)
+    assert service.asked_at == [0, 3, 6, 9]
+    assert replies == [(200, "?a=1&securityToken=***")] * 3
+
+
+def test_a_pause_that_the_service_asks_for_is_kept_within_reason(monkeypatch):
+    service = ScriptedService(monkeypatch, (429, "30"), (503, "soon"), (429, "9" * 400), 200)
+    assert [status for status, _ in service.replies(1)] == [200]
+    assert service.asked_at == [0, 30, 34, 634]
+
+
+def test_a_connection_stops_asking_with_a_refused_token(monkeypatch):
+    service = ScriptedService(monkeypatch, 401, 401, 200, 401, 401, 401)
+    assert [status for status, _ in service.replies(100)] == [401, 401, 200] + [401] * 97
+    assert len(service.asked_at) == 6

@@ -2,7 +2,7 @@
 
 import dataclasses
 import io
-from functools import cache
+from functools import cache, partial
 
 import pytest
 
@@ -144,8 +144,7 @@ def test_the_token_reaches_the_service_and_no_output(spark, tmp_path, monkeypatc
         response.status = 200 if url.endswith(f"securityToken={token}") else 401
         return response
 
-    transport = services.HttpTransport
-    monkeypatch.setattr(services, "HttpTransport", lambda *named: transport(*named, opener=echoing))
+    monkeypatch.setattr(services, "HttpTransport", partial(services.HttpTransport, opener=echoing))
     typed = small_frame(spark, schemas.REQUESTS, [request(1, ["FI"], "2023-12-28", "2024", "h")])
     prices = extract_from_services(typed, Services.live("PRICE_TOKEN"), str(tmp_path))
     assert rows(prices, "price") == [(5.0,)] * 96
