@@ -23,11 +23,8 @@ from spotgrid.llm.frames import id_and_text, join_counted, scratch_tables, stage
 from spotgrid.llm.tokenization import Tokenizer, tokenized
 from spotgrid.operators.tuning import MAX_BROADCAST_ROWS
 
-_ALIGNMENT = (
-    "id long, n_a long, n_b long, "
-    "groups array<struct<start: int, end: int, a_ids: array<int>, b_ids: array<int>>>, "
-    "links array<struct<a_id: int, b_id: int, times: int>>"
-)
+_GROUPS = "array<struct<start: int, end: int, a_ids: array<int>, b_ids: array<int>>>"
+_LINKS = "array<struct<a_id: int, b_id: int, times: int>>"
 _PAIR = ["a_id", "b_id"]
 
 
@@ -37,18 +34,23 @@ def align_tokens(
     b: Tokenizer,
     id_column: str = "doc_id",
     text_column: str = "text",
+    compact: bool = False,
 ) -> DataFrame:
     """``(id, n_a, n_b, groups, links)`` for every row: two tokenizations of a space and its text.
 
     ``groups`` holds ``(start, end, a_ids, b_ids)`` in text order, where the bytes count from that
-    space. ``links`` holds ``(a_id, b_id, times)`` for each pair of ids whose tokens overlap.
+    space. If ``compact``, it is one string of the ids alone, like ``1,2|3;4|5,6``, which is several
+    times cheaper to move and store. ``links`` holds ``(a_id, b_id, times)`` for each pair of ids
+    whose tokens overlap.
 
     A text has no tokens if it is null or empty, or if either side's tokens do not spell it, as
     happens to U+2581 in SentencePiece. Repeated rows and those with a null id are aligned like any
     other. A task holds a whole text, and needs about 100 bytes for each of its bytes.
     """
     texts = id_and_text(docs, id_column, text_column)
-    aligned = texts.mapInArrow(partial(_aligned, a, b), _ALIGNMENT)
+    groups = "string" if compact else _GROUPS
+    schema = f"id long, n_a long, n_b long, groups {groups}, links {_LINKS}"
+    aligned = texts.mapInArrow(partial(_aligned, a, b, compact), schema)
     return aligned.withColumnRenamed("id", id_column)
 
 
@@ -114,16 +116,18 @@ class _Tokens:
 
 
 def _aligned(
-    one: Tokenizer, other: Tokenizer, batches: Iterable[pa.RecordBatch]
+    one: Tokenizer, other: Tokenizer, compact: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    vocabulary = max(len(one.token_bytes), len(other.token_bytes))
+    grouped = partial(_spelled_groups, _signed_ids(vocabulary)) if compact else _groups
     for rows, encodings in tokenized(batches, (one, other)):
         a, b = map(_Tokens, encodings, (one, other))
+        groups = grouped(a, b, terminal_tokens(a.ends, b.ends))
         counts = {"id": rows["id"], "n_a": a.counts, "n_b": b.counts}
-        yield pa.record_batch(counts | {"groups": _groups(a, b), "links": _links(a, b)})
+        yield pa.record_batch(counts | {"groups": groups, "links": _links(a, b)})
 
 
-def _groups(a: _Tokens, b: _Tokens) -> pa.ListArray:
-    labels = terminal_tokens(a.ends, b.ends)
+def _groups(a: _Tokens, b: _Tokens, labels: tuple[np.ndarray, np.ndarray]) -> pa.ListArray:
     a_firsts, b_firsts = (np.flatnonzero(changes(side)) for side in labels)
     texts, starts, ends = a.texts[a_firsts], a.starts[a_firsts], a.ends[labels[0][a_firsts]]
     origins = np.maximum.accumulate(starts * changes(texts))
@@ -136,6 +140,24 @@ def _groups(a: _Tokens, b: _Tokens) -> pa.ListArray:
     return _by_text(fields, texts, len(a.counts))
 
 
+def _spelled_groups(
+    signed_ids: pa.Array, a: _Tokens, b: _Tokens, labels: tuple[np.ndarray, np.ndarray]
+) -> pa.Array:
+    """Each text's ids, group by group, and each after the sign that separates it from the last."""
+    # The first token of a text also opens a group, so an A token's sign is the sum of both flags.
+    a_signs = changes(labels[0]).astype(np.int64) + changes(a.texts)
+    b_signs, vocabulary = 3 * changes(labels[1]), max(a.vocabulary, b.vocabulary)
+    entries = np.concatenate((a_signs * vocabulary + a.ids, b_signs * vocabulary + b.ids))
+    in_order = entries.take(np.argsort(np.concatenate(labels), kind="stable"))
+    return pc.binary_join(listed(signed_ids.take(in_order), a.counts + b.counts), "")
+
+
+def _signed_ids(vocabulary: int) -> pa.Array:
+    """Every id as it is written within a side, opening a group, opening a text, and opening B."""
+    signs = (",", ";", "", "|")
+    return pa.array([f"{sign}{token}" for sign in signs for token in range(vocabulary)])
+
+
 def _links(a: _Tokens, b: _Tokens) -> pa.ListArray:
     firsts = np.searchsorted(b.ends, a.starts, "right")
     overlaps = np.searchsorted(b.ends, a.ends) - firsts + 1

@@ -149,17 +149,13 @@ def token_alignment(
 
     ``groups_sha256`` digests the groups' ids, written like ``1,2|3;4|5,6``, and is empty for none.
     """
-
-    def spelled(group: Column) -> Column:
-        sides = (group[side].cast("array<string>") for side in ("a_ids", "b_ids"))
-        return F.concat_ws("|", *(F.array_join(ids, ",") for ids in sides))
-
     a, b = (load_tokenizer(name, tokenizer_dir) for name in TOKENIZER_FILES)
-    digest = F.sha2(F.array_join(F.transform("groups", spelled), ";"), 256)
-    aligned = align_tokens(read_input(spark, data_dir, "documents"), a, b).withColumns(
+    aligned = align_tokens(read_input(spark, data_dir, "documents"), a, b, compact=True)
+    n_groups = F.expr("octet_length(groups) - octet_length(replace(groups, '|'))")
+    aligned = aligned.withColumns(
         {
-            "n_groups": F.array_size("groups").cast("long"),
-            "groups_sha256": F.when(F.col("n_a") > 0, digest).otherwise(""),
+            "n_groups": n_groups.cast("long"),
+            "groups_sha256": F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""),
         }
     )
     return with_link_support(aligned.drop("groups")).select(

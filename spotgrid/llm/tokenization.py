@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from spotgrid.llm.arrays import flattened, listed, offsets_of, pieces, strings, text_pieces
+from spotgrid.llm.arrays import flattened, listed, offsets_of, pieces, text_pieces
 from spotgrid.llm.shards import gathered
 from spotgrid.llm.words import SPACE
 
@@ -121,7 +121,8 @@ def _spellings(encoder: Tokenizer, parts: pa.Array) -> pa.ListArray:
     """The ids of each part, or null if their bytes are not the part's."""
     found = [pa.array([], pa.list_(pa.int32()))]
     for piece in pieces(pc.binary_length(parts).to_numpy(), _BYTES_PER_CALL):
-        found.append(encoder.encode(list(strings(parts[piece]))))
+        texts = [part.decode(errors="replace") for part in parts[piece].to_numpy(False)]
+        found.append(encoder.encode(texts))
     encoded = pa.concat_arrays(found)
     ids, sizes = flattened(encoded)
     spelled = pc.binary_join(listed(encoder.token_bytes.take(ids), sizes), b"")
