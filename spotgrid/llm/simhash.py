@@ -9,7 +9,7 @@ distinct segments, so each is held by at most two, and fingerprints that crowd o
 compared in blocks that spread over the cluster.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, islice, pairwise, repeat
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.llm.arrays import flattened, offsets_of, pieces, ranges, utf8_bytes
-from spotgrid.llm.frames import id_and_text, row_key, staged, unused_name
+from spotgrid.llm.frames import id_and_text, row_key, scratch_tables, staged, unused_name
 from spotgrid.llm.linking import NO_LINKS, spanning_stars, with_component_id
 from spotgrid.operators.tuning import join_skewed
 
@@ -31,6 +31,8 @@ _SHINGLES_AT_ONCE = (1 << 16) - 1
 _PAIRS_AT_ONCE = 1 << 18
 _MANY_PAIRS = 1 << 10
 
+_Staging = Callable[[DataFrame], DataFrame]
+
 
 def simhash(text: Column, shingle_words: int = 4) -> Column:
     """The 64-bit fingerprint of a whole text, as a signed long.
@@ -74,12 +76,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`simhash_classes`, with all its columns.
 
-    That is the row with the smallest id. Null ids come last, and ties are broken by content.
+    That is the row with the smallest id. Null ids come last, and ties are broken by content. The
+    fingerprints and their index are released as soon as these rows are known.
     """
-    classes = _classes(id_and_text(docs, id_column, text_column), shingle_words, max_distance)
+    texts = id_and_text(docs, id_column, text_column)
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    firsts = classes.where("key.id <=> component_id")
-    winners = firsts.groupBy("component").agg(F.min("key").alias(key)).select(key)
+    with scratch_tables(docs.sparkSession) as stage:
+        classes = _classes(texts, shingle_words, max_distance, stage)
+        firsts = classes.where("key.id <=> component_id")
+        winners = staged(firsts.groupBy("component").agg(F.min("key").alias(key)).select(key))
     other_columns = F.to_json(F.struct("*").dropFields(text_column))
     # The join reuses the window's shuffle. A semi join would be moved before it, and add another.
     return (
@@ -92,21 +97,21 @@ def drop_near_duplicates(
 
 
 def close_fingerprints(
-    fingerprints: DataFrame, max_distance: int = 4, block_size: int = 4096
+    fingerprints: DataFrame, max_distance: int = 4, block_size: int = 4096, stage: _Staging = staged
 ) -> DataFrame:
     """Links ``(node, root)`` that connect what the pairs within ``max_distance`` bits connect.
 
     ``fingerprints`` has distinct longs in the column ``node``. A task compares about ``block_size``
-    of them with as many others at a time.
+    of them with as many others at a time. ``stage`` stores the index that the links are read from.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
     bounds = np.linspace(0, _BITS, max_distance // 2 + 2).astype(int).tolist()
     members = fingerprints.select("node", F.explode(_segments(bounds)).alias("segment"))
     blocks_needed = F.ceil(F.count("*") / block_size).cast("int")
-    segments = staged(members.groupBy("segment").agg(blocks_needed.alias("blocks")))
+    segments = stage(members.groupBy("segment").agg(blocks_needed.alias("blocks")))
     # Grouped by one struct, the blocks of a segment do not stay in the task that joined it.
-    blocks = staged(
+    blocks = stage(
         members.join(segments, "segment")
         .groupBy(F.expr("struct(segment, pmod(hash(node), blocks) AS block) AS name"))
         .agg(F.collect_list("node").alias("nodes"))
@@ -121,12 +126,14 @@ def close_fingerprints(
     return meetings.mapInArrow(partial(_verified_links, max_distance), "node long, root long")
 
 
-def _classes(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    prints = staged(
+def _classes(
+    texts: DataFrame, shingle_words: int, max_distance: int, stage: _Staging = staged
+) -> DataFrame:
+    prints = stage(
         texts.select(row_key(texts).alias("key"), simhash(texts.text, shingle_words).alias("node"))
     )
-    nodes = staged(prints.groupBy("node").agg(F.min("key.id").alias("first_id")))
-    classes = with_component_id(nodes, close_fingerprints(nodes, max_distance))
+    nodes = stage(prints.groupBy("node").agg(F.min("key.id").alias("first_id")))
+    classes = with_component_id(nodes, close_fingerprints(nodes, max_distance, stage=stage))
     return join_skewed(prints, classes, "node").withColumnRenamed("node", "fingerprint")
 
 
