@@ -2,13 +2,17 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spotgrid.workspace import small_frame
 
+_RENAMES_AT_ONCE = 32
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame as the newest version of a Parquet table, and return it as read back."""
@@ -23,16 +27,31 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def name_text_files(spark: SparkSession, folder: str, extension: str) -> None:
-    """Give the files that the text writer has just put in a folder their proper extension."""
+    """Give the files that the text writer has just put in a folder their proper extension.
+
+    An object store renames by copying, so files are renamed side by side, as they are listed.
+    """
     path_type = spark._jvm.org.apache.hadoop.fs.Path
     files = path_type(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in files.listStatus(path_type(folder)):
-        path = status.getPath().toString()
-        if status.isDirectory():
-            name_text_files(spark, path, extension)
-        elif path.endswith(".txt"):
-            if not files.rename(status.getPath(), path_type(path.removesuffix("txt") + extension)):
-                raise OSError(f"Could not give {path} the extension {extension}")
+
+    def text_files(parent: str) -> Iterator[str]:
+        listing = files.listStatusIterator(path_type(parent))
+        while listing.hasNext():
+            status = listing.next()
+            path = status.getPath().toString()
+            if status.isDirectory():
+                yield from text_files(path)
+            elif path.endswith(".txt"):
+                yield path
+
+    def rename(path: str) -> None:
+        if not files.rename(path_type(path), path_type(path.removesuffix("txt") + extension)):
+            raise OSError(f"Could not give {path} the extension {extension}")
+
+    paths = text_files(folder)
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        while some := list(islice(paths, _RENAMES_AT_ONCE)):
+            list(pool.map(rename, some))
 
 
 class Versions:
