@@ -103,7 +103,7 @@ def get_prices(
     orders = order_prices(points.sparkSession, *terms, as_of=as_of, catalog=catalog, market=market)
     if not convert_to_nok:
         return price_periods(price_days(orders, points, rates, market))
-    return _prices_with_warnings(orders, points, rates, market)
+    return prices_for_orders(orders, points, rates, market)
 
 
 def get_rates(
@@ -150,7 +150,19 @@ def download_prices(
     rate_fetcher: downloads.RateFetcher,
     market: Market = OSLO,
 ) -> DataFrame:
-    """The price table of some orders, after downloading what they need and ``folder`` still lacks.
+    """The price table of some orders, with the downloads and errors of :func:`download_inputs`."""
+    points, rates = download_inputs(orders, folder, price_fetcher, rate_fetcher, market)
+    return prices_for_orders(orders, points, rates, market)
+
+
+def download_inputs(
+    orders: DataFrame,
+    folder: str,
+    price_fetcher: downloads.PriceFetcher,
+    rate_fetcher: downloads.RateFetcher,
+    market: Market = OSLO,
+) -> tuple[DataFrame, DataFrame]:
+    """The points and rates in ``folder``, after downloading what some orders need and it lacks.
 
     Raises:
         ConnectionError: If a download of prices or rates failed, so that no answer rests on stale
@@ -158,15 +170,17 @@ def download_prices(
     """
     prices = downloads.PriceDownloads(orders.sparkSession, f"{folder}/price_downloads")
     rates = downloads.RateDownloads(orders.sparkSession, f"{folder}/rate_downloads")
-    downloads.raise_if_failed(prices.download(downloads.wanted_zone_months(orders), price_fetcher))
+    months = downloads.wanted_zone_months(orders)
+    downloads.raise_if_failed(prices.download(months, price_fetcher, with_status=True))
     years = downloads.wanted_rate_years(orders, market)
     downloads.raise_if_failed(rates.download(years, rate_fetcher))
-    return _prices_with_warnings(orders, prices.points(), checkpoint(rates.daily_quotes()), market)
+    return prices.points(), checkpoint(rates.daily_quotes())
 
 
-def _prices_with_warnings(
-    orders: DataFrame, points: DataFrame, rates: DataFrame, market: Market
+def prices_for_orders(
+    orders: DataFrame, points: DataFrame, rates: DataFrame, market: Market = OSLO
 ) -> DataFrame:
+    """The price table of checked orders. Fallbacks to EUR/MWh or to an earlier rate are logged."""
     prices, _ = run_together(
         orders.sparkSession,
         lambda: price_periods(price_days(orders, points, rates, market)),

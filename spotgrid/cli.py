@@ -10,10 +10,11 @@ from spotgrid import api, plans
 from spotgrid.functions.dates import LAST_AUCTION, TODAY
 from spotgrid.functions.prices import AS_PUBLISHED
 from spotgrid.operators import reports
+from spotgrid.operators.pricing import price_days, step_series
 from spotgrid.operators.zones import DEFAULT_GROUP
 from spotgrid.session import cluster_session
 from spotgrid.sinks.files import write_table
-from spotgrid.sinks.wide_csv import write_wide_csv
+from spotgrid.sinks.wide_csv import LINES_PER_FILE, write_wide_csv
 from spotgrid.sources.services import PRICE_ENDPOINT, Services
 from spotgrid.sources.tables import Tables
 
@@ -58,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--end", default=LAST_AUCTION, help="the day after the last")
         command.add_argument("--resolution", default=AS_PUBLISHED, help="SDAC_MTU, 15min or 60min")
         command.add_argument("--nok", action="store_true", help="give NOK/kWh in place of EUR/MWh")
+        command.add_argument("--chart", action="store_true", help="also write a chart's tables")
+        command.add_argument("--single-file", action="store_true", help="never split the CSV")
     return parser
 
 
@@ -74,26 +77,35 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _answer_from_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = Tables(spark, options.data)
-    points, rates = tables.read("price_points"), tables.read("fx_rates")
-    prices = api.get_prices(points, rates, *_terms(options), catalog=tables.catalog())
-    _deliver(prices, options.output)
+    orders = api.order_prices(spark, *_terms(options), catalog=tables.catalog())
+    _deliver(orders, tables.read("price_points"), tables.read("fx_rates"), options)
 
 
 def _answer_from_services(spark: SparkSession, options: argparse.Namespace) -> None:
     live = Services.live(options.token_variable, endpoint=options.endpoint)
     orders = api.order_prices(spark, *_terms(options))
-    _deliver(api.download_prices(orders, options.output, live.prices, live.rates), options.output)
+    points, rates = api.download_inputs(orders, options.output, live.prices, live.rates)
+    _deliver(orders, points, rates, options)
 
 
 def _terms(options: argparse.Namespace) -> tuple:
     return options.zones, options.start, options.end, options.resolution, options.nok
 
 
-def _deliver(prices: DataFrame, folder: str) -> None:
+def _deliver(
+    orders: DataFrame, points: DataFrame, rates: DataFrame, options: argparse.Namespace
+) -> None:
     """Write a request's prices, CSV and reports, and show its statistics."""
-    prices = write_table(prices, f"{folder}/prices")
-    write_wide_csv(prices, f"{folder}/csv")
+    folder = options.output
+    prices = write_table(api.prices_for_orders(orders, points, rates), f"{folder}/prices")
+    lines_per_file = None if options.single_file else LINES_PER_FILE
+    write_wide_csv(prices, f"{folder}/csv", lines_per_file=lines_per_file)
     write_table(reports.last_day_report(prices, "request_id"), f"{folder}/last_day")
+    if options.chart:
+        steps = step_series(price_days(orders, points, rates))
+        steps = steps.select("request_id", "zone", "ts", "valid_to", "price", "unit")
+        write_table(steps, f"{folder}/chart_steps")
+        write_table(reports.chart_range(prices, "request_id"), f"{folder}/chart_range")
     statistics = reports.zone_statistics(prices, "request_id").drop("request_id")
     statistics = write_table(statistics, f"{folder}/statistics")
     statistics.orderBy("zone").show(statistics.count())

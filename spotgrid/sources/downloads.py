@@ -133,7 +133,11 @@ class PriceDownloads:
         self.progress = table("progress", self.PROGRESS_SCHEMA)
 
     def download(
-        self, wanted: DataFrame, fetcher: PriceFetcher, wave_size: int = ZONE_MONTHS_PER_WAVE
+        self,
+        wanted: DataFrame,
+        fetcher: PriceFetcher,
+        wave_size: int = ZONE_MONTHS_PER_WAVE,
+        with_status: bool = False,
     ) -> DataFrame:
         """Fetch the unfinished ones of some distinct zone-months, and report on all of them.
 
@@ -142,6 +146,7 @@ class PriceDownloads:
 
         The ``outcome`` is that of its latest download, whatever was landed before: ``ok``,
         ``no_data``, ``failed``, or ``no_area`` if the service has no code for the zone.
+        ``with_status`` adds that download's ``status``, which tells a refused token from an outage.
         """
         landed = self.replies.batches()
         for wave in landed.keys() - self.progress.batches().keys():
@@ -153,8 +158,9 @@ class PriceDownloads:
             replies = fetcher(share).withColumns(stamp).sortWithinPartitions(*ZONE_MONTH, "ts")
             self._record(self.replies.append(replies, wave), wave)
         latest = self.progress.read().where(is_settled | (F.col("wave") >= len(landed)))
-        report = wanted.join(latest.drop("status", "landed_on", "wave"), ZONE_MONTH, "left")
-        return report.fillna({"outcome": "failed", "points": 0})
+        report = wanted.join(latest.drop("landed_on", "wave"), ZONE_MONTH, "left")
+        report = report.fillna({"outcome": "failed", "points": 0})
+        return report if with_status else report.drop("status")
 
     def points(self) -> DataFrame:
         """The prices of each zone-month's latest answer, in the form of ``price_points``.

@@ -1,11 +1,17 @@
 """The command line, and where jobs put their intermediate results."""
 
+import io
+import urllib.error
+from functools import partial
 from types import SimpleNamespace
+from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
 from spotgrid import cli, workspace
 from spotgrid.sinks.files import read_table
+from spotgrid.sources import services
+from tests.building import HOUR, at, price_document, price_series, reply, rows
 from tests.comparison import assert_same_rows, expected
 
 
@@ -32,6 +38,43 @@ def test_prices_explains_a_refusal(spark, small_data, tmp_path, capsys):
     assert "invalid_date" in capsys.readouterr().err
 
 
+def test_fetch_answers_one_request_once_its_token_is_right(spark, tmp_path, monkeypatch, capsys):
+    # The tokens and both replies are made up for the test.
+    token = "made-up-token"
+    document = price_document(price_series("2024-01-04T23:00Z", "PT60M", {1: 50, 2: 100}))
+    rates = reply(["2024-01-05"], [10.0])
+
+    def answer(url, timeout):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        area = asked.get("in_Domain")
+        if asked.get("securityToken") != (token if area else None):
+            raise urllib.error.HTTPError(url, 401, "no", None, None)
+        response = io.BytesIO((document.replace("AREA", area) if area else rates).encode())
+        response.status = 200
+        return response
+
+    def fetch(with_token):
+        monkeypatch.setitem(spark.sparkContext.environment, "PRICE_TOKEN", with_token)
+        request = "--zones no1 --start 2024-01-05 --end 2024-01-06 --resolution 60min --nok"
+        options = f"--token-variable PRICE_TOKEN {request} --chart --single-file".split()
+        cli.main(["fetch", "--output", str(tmp_path), *options])
+
+    monkeypatch.setattr(services, "HttpTransport", partial(services.HttpTransport, opener=answer))
+    with pytest.raises(SystemExit, match="1"):
+        fetch("another-made-up-token")
+    assert "401" in capsys.readouterr().err and not (tmp_path / "prices").exists()
+
+    fetch(token)
+    (file,) = tmp_path.glob("csv/*/*/*.csv")
+    header, first, *others = file.read_text().splitlines()
+    assert (header, first, len(others)) == (";NO_1", "2024-01-05 00:00:00+01:00;0.5", 23)
+    start, end = at("2024-01-05"), at("2024-01-06")
+    steps = rows(read_table(spark, str(tmp_path / "chart_steps")), "ts", "valid_to", "price")
+    assert (len(steps), steps[0], steps[-1]) == (25, (start, start + HOUR, 0.5), (end, None, 1.0))
+    axes = read_table(spark, str(tmp_path / "chart_range"))
+    assert rows(axes, "first_ts", "end_ts", "range_low", "range_high") == [(start, end, 0, 1.02)]
+
+
 def cluster(settings: dict, chosen: list) -> SimpleNamespace:
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
