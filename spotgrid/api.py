@@ -149,9 +149,10 @@ def download_prices(
     price_fetcher: downloads.PriceFetcher,
     rate_fetcher: downloads.RateFetcher,
     market: Market = OSLO,
+    refresh: str | None = None,
 ) -> DataFrame:
     """The price table of some orders, with the downloads and errors of :func:`download_inputs`."""
-    points, rates = download_inputs(orders, folder, price_fetcher, rate_fetcher, market)
+    points, rates = download_inputs(orders, folder, price_fetcher, rate_fetcher, market, refresh)
     return prices_for_orders(orders, points, rates, market)
 
 
@@ -161,8 +162,11 @@ def download_inputs(
     price_fetcher: downloads.PriceFetcher,
     rate_fetcher: downloads.RateFetcher,
     market: Market = OSLO,
+    refresh: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The points and rates in ``folder``, after downloading what some orders need and it lacks.
+    """The points and rates for some orders, after downloading those that ``folder`` lacks.
+
+    A new name for a ``refresh`` also fetches those that it has, and so brings late corrections.
 
     Raises:
         ConnectionError: If a download of prices or rates failed, so that no answer rests on stale
@@ -171,10 +175,11 @@ def download_inputs(
     prices = downloads.PriceDownloads(orders.sparkSession, f"{folder}/price_downloads")
     rates = downloads.RateDownloads(orders.sparkSession, f"{folder}/rate_downloads")
     months = downloads.wanted_zone_months(orders)
-    downloads.raise_if_failed(prices.download(months, price_fetcher, with_status=True))
+    report = prices.download(months, price_fetcher, with_status=True, refresh=refresh)
+    downloads.raise_if_failed(report)
     years = downloads.wanted_rate_years(orders, market)
-    downloads.raise_if_failed(rates.download(years, rate_fetcher))
-    return prices.points(), checkpoint(rates.daily_quotes())
+    downloads.raise_if_failed(rates.download(years, rate_fetcher, again=refresh is not None))
+    return prices.points(months), checkpoint(rates.daily_quotes())
 
 
 def prices_for_orders(

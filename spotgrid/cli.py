@@ -51,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, landed):
         command.add_argument("--data", required=True, help="the folder with the input tables")
+    for command in (run, live):
+        command.add_argument("--refresh", metavar="NAME", help="repeat finished downloads, once")
     for command in (run, landed, live):
         command.add_argument("--output", required=True, help="the folder to write tables under")
     for command in (landed, live):
@@ -70,6 +72,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         "output_dir": options.output,
         "run_id": options.run_id,
         "token_variable": options.token_variable,
+        "refresh": options.refresh,
     }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     write_table(job(spark, options.data, **taken), f"{options.output}/results/{options.job}")
@@ -84,7 +87,9 @@ def _answer_from_tables(spark: SparkSession, options: argparse.Namespace) -> Non
 def _answer_from_services(spark: SparkSession, options: argparse.Namespace) -> None:
     live = Services.live(options.token_variable, endpoint=options.endpoint)
     orders = api.order_prices(spark, *_terms(options))
-    points, rates = api.download_inputs(orders, options.output, live.prices, live.rates)
+    points, rates = api.download_inputs(
+        orders, options.output, live.prices, live.rates, refresh=options.refresh
+    )
     _deliver(orders, points, rates, options)
 
 

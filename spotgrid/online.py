@@ -26,6 +26,7 @@ def extract_from_services(
     folder: str,
     catalog: Catalog | None = None,
     market: Market = OSLO,
+    refresh: str | None = None,
 ) -> DataFrame:
     """Download what typed requests need and ``folder`` lacks, and write and return their prices.
 
@@ -34,15 +35,16 @@ def extract_from_services(
     of download, and ``request_warnings``, which names among others the requests that stayed in EUR.
 
     Run it again on the same folder to retry what failed. No finished download is repeated, and
-    every table gets a whole new version.
+    every table gets a whole new version. To get late corrections, give a new name for a
+    ``refresh``: finished downloads are then made once more, and that name resumes after a stop.
     """
     spark = requests.sparkSession
     catalog = catalog or Catalog.standard(spark)
     orders = checkpoint(request_orders(requests, catalog, market))
     (points, held_back), (rates, unrated), _ = run_together(
         spark,
-        lambda: _fetch_prices(orders, services, folder),
-        lambda: _fetch_rates(orders, services, folder, market),
+        lambda: _fetch_prices(orders, services, folder, refresh),
+        lambda: _fetch_rates(orders, services, folder, market, again=refresh is not None),
         lambda: write_table(rejected_requests(requests, catalog, market), f"{folder}/rejects"),
     )
     unrated = unrated.join(held_back, "request_id", "left_anti")
@@ -67,26 +69,26 @@ def extract_from_services(
 
 
 def _fetch_prices(
-    orders: DataFrame, services: Services, folder: str
+    orders: DataFrame, services: Services, folder: str, refresh: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The landed points, and a row for each request and failed zone-month that it needs."""
     landing = downloads.PriceDownloads(orders.sparkSession, f"{folder}/price_downloads")
     wanted = downloads.wanted_zone_months(orders)
-    report = landing.download(wanted, services.prices, services.wave_size)
+    report = landing.download(wanted, services.prices, services.wave_size, refresh=refresh)
     failed = write_table(report, f"{folder}/price_download_report").where("outcome = 'failed'")
     needs = orders.select("request_id", "zone", downloads.needed_months())
     held_back = needs.join(failed, downloads.ZONE_MONTH, "left_semi").selectExpr(
         "request_id", "'price_download_failed' AS reason", *downloads.ZONE_MONTH
     )
-    return landing.points(), write_table(held_back, f"{folder}/held_back")
+    return landing.points(wanted), write_table(held_back, f"{folder}/held_back")
 
 
 def _fetch_rates(
-    orders: DataFrame, services: Services, folder: str, market: Market
+    orders: DataFrame, services: Services, folder: str, market: Market, again: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The landed rates, and a row for each request and failed year that it needs."""
     landing = downloads.RateDownloads(orders.sparkSession, f"{folder}/rate_downloads")
-    report = landing.download(downloads.wanted_rate_years(orders, market), services.rates)
+    report = landing.download(downloads.wanted_rate_years(orders, market), services.rates, again)
     failed = write_table(report, f"{folder}/rate_download_report").where("outcome = 'failed'")
     converting = orders.where("convert_to_nok")
     needs = converting.select("request_id", "start_date", downloads.needed_years(market))

@@ -1,7 +1,7 @@
 """Outputs that a rerun replaces without deleting anything, on any file system Spark writes to."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import islice
@@ -123,10 +123,10 @@ class AppendOnlyTable:
         self._finished.write(name)
         return self._read([f"{self._path}/{name}"])
 
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all that are finished now."""
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some batches, or of all that are finished now."""
         folders = self.batches()
-        return self._read(list(folders.values()) if batch is None else [folders[batch]])
+        return self._read([folders[batch] for batch in (folders if batches is None else batches)])
 
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:

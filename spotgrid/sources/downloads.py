@@ -8,8 +8,9 @@ import functools
 import math
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import utc_date
@@ -20,7 +21,7 @@ from spotgrid.operators.orders import with_valid_range
 from spotgrid.operators.points import newest_prices
 from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.sinks.batch_table import BatchTable
-from spotgrid.sinks.files import AppendOnlyTable, Versions, name_text_files
+from spotgrid.sinks.files import AppendOnlyTable, MarkerFolder, Versions, name_text_files
 from spotgrid.sources.sdmx import decode_rates, validate_payloads
 from spotgrid.workspace import checkpoint, materialize, small_frame
 
@@ -35,6 +36,7 @@ RateFetcher = Callable[[DataFrame], DataFrame]
 NO_AREA = 0
 
 ZONE_MONTH = ["zone", "month_start"]
+_ANSWER = [*ZONE_MONTH, "wave"]
 # A few minutes of work for a live service.
 ZONE_MONTHS_PER_WAVE = 1000
 # Answers from a table have no rate limit, so their waves may be large.
@@ -131,6 +133,7 @@ class PriceDownloads:
 
         self.replies = table("replies", self.REPLY_SCHEMA)
         self.progress = table("progress", self.PROGRESS_SCHEMA)
+        self._refreshes = MarkerFolder(spark, f"{folder}/refreshes")
 
     def download(
         self,
@@ -138,6 +141,7 @@ class PriceDownloads:
         fetcher: PriceFetcher,
         wave_size: int = ZONE_MONTHS_PER_WAVE,
         with_status: bool = False,
+        refresh: str | None = None,
     ) -> DataFrame:
         """Fetch the unfinished ones of some distinct zone-months, and report on all of them.
 
@@ -147,36 +151,84 @@ class PriceDownloads:
         The ``outcome`` is that of its latest download, whatever was landed before: ``ok``,
         ``no_data``, ``failed``, or ``no_area`` if the service has no code for the zone.
         ``with_status`` adds that download's ``status``, which tells a refused token from an outage.
+
+        The service may correct a month long after its end. Under the name of a ``refresh``, only
+        answers since that name was first used count, so finished zone-months are fetched once more,
+        and the same call resumes after a stop. A failure leaves the earlier answer in place.
         """
         landed = self.replies.batches()
         for wave in landed.keys() - self.progress.batches().keys():
-            self._record(self.replies.read(wave), wave)
+            self._record(self.replies.read([wave]), wave)
         is_settled = F.expr("outcome IN ('ok', 'no_data') AND landed_on > last_day(month_start)")
+        if refresh is not None:
+            if not self._refreshes.has(_marker(refresh)):
+                self._refreshes.write(_marker(refresh), str(len(landed)))
+            is_settled &= self._is_since(refresh)
         pending = wanted.join(self.progress.read().where(is_settled), ZONE_MONTH, "left_anti")
         for wave, share in enumerate(_waves(pending, wave_size), len(landed)):
             stamp = {"landed_on": utc_date(F.current_timestamp()), "wave": F.lit(wave)}
             replies = fetcher(share).withColumns(stamp).sortWithinPartitions(*ZONE_MONTH, "ts")
             self._record(self.replies.append(replies, wave), wave)
-        latest = self.progress.read().where(is_settled | (F.col("wave") >= len(landed)))
-        report = wanted.join(latest.drop("landed_on", "wave"), ZONE_MONTH, "left")
+        counted = self.progress.read().where(is_settled | (F.col("wave") >= len(landed)))
+        report = wanted.join(_latest(counted).drop("landed_on", "wave"), ZONE_MONTH, "left")
         report = report.fillna({"outcome": "failed", "points": 0})
         return report if with_status else report.drop("status")
 
-    def points(self) -> DataFrame:
+    def points(self, wanted: DataFrame | None = None) -> DataFrame:
         """The prices of each zone-month's latest answer, in the form of ``price_points``.
 
         Earlier answers are left out whole. A price that repeats the one before is not sent, so a
         correction may consist in the absence of a point.
+
+        Given some ``wanted`` zone-months, only the waves that hold them are opened, however large
+        the folder has grown. The other current answers of those waves come along.
         """
-        answers = self.progress.read().where("outcome IN ('ok', 'no_data')")
-        answers = answers.withColumn("latest", F.max("wave").over(Window.partitionBy(*ZONE_MONTH)))
-        outdated = answers.where("wave < latest").select(*ZONE_MONTH, "wave")
-        delivered = self.replies.read().where("status = 200 AND ts IS NOT NULL")
+        answers = self._answers()
+        latest = _latest(answers)
+        needed = latest if wanted is None else latest.join(wanted, ZONE_MONTH, "left_semi")
+        delivered, outdated = self._delivered(needed), answers.join(latest, _ANSWER, "left_anti")
         if count := outdated.count():
-            delivered = delivered.join(broadcast_if_few(outdated, count), outdated.columns, "anti")
+            delivered = delivered.join(broadcast_if_few(outdated, count), _ANSWER, "left_anti")
         fetch_id = F.xxhash64(*ZONE_MONTH, "fetched_at").alias("fetch_id")
         return delivered.select("zone", "ts", "price", fetch_id, "fetched_at")
 
+    def corrections(self, refresh: str) -> DataFrame:
+        """How the answers since a refresh began differ from those in force before it.
+
+        One row per ``zone`` and ``ts``, with ``old_price``, ``new_price`` and the ``change``:
+        ``added``, ``changed`` or ``withdrawn``. Only zone-months with both answers are compared.
+        """
+        answers, is_new = self._answers(), self._is_since(refresh)
+        old, new = _latest(answers.where(~is_new)), _latest(answers.where(is_new))
+        both = old.join(new.withColumnRenamed("wave", "new_wave"), ZONE_MONTH)
+        both = checkpoint(both.selectExpr(*ZONE_MONTH, "explode(array(wave, new_wave)) AS wave"))
+        change = """CASE WHEN old_price IS NULL THEN 'added'
+            WHEN new_price IS NULL THEN 'withdrawn' ELSE 'changed' END"""
+        return (
+            self._delivered(both)
+            .join(broadcast_if_few(both, both.count()), _ANSWER, "left_semi")
+            .groupBy("zone", "ts")
+            .agg(
+                F.max(F.when(~is_new, F.col("price"))).alias("old_price"),
+                F.max(F.when(is_new, F.col("price"))).alias("new_price"),
+            )
+            .where("old_price IS DISTINCT FROM new_price")
+            .withColumn("change", F.expr(change))
+        )
+
+    def _answers(self) -> DataFrame:
+        return self.progress.read().where("outcome IN ('ok', 'no_data')").select(_ANSWER)
+
+    def _delivered(self, answers: DataFrame) -> DataFrame:
+        """All points of the waves that brought some answers."""
+        (waves,) = answers.agg(F.collect_set("wave")).first()
+        return self.replies.read(sorted(waves)).where("status = 200 AND ts IS NOT NULL")
+
+    def _is_since(self, refresh: str) -> Column:
+        if not self._refreshes.has(_marker(refresh)):
+            raise LookupError(f"{self._refreshes.path} has no refresh named {refresh!r}")
+        return F.col("wave") >= int(self._refreshes.read(_marker(refresh)))
+
     def _record(self, replies: DataFrame, wave: int) -> None:
         outcome = f"""CASE WHEN status = {NO_AREA} THEN 'no_area'
             WHEN status = 200 AND points > 0 THEN 'ok'
@@ -192,6 +244,17 @@ class PriceDownloads:
         self.progress.append(summaries.withColumn("outcome", F.expr(outcome)), wave)
 
 
+def _marker(refresh: str) -> str:
+    return f"first-wave-of-{quote(refresh, safe='')}"
+
+
+def _latest(progress: DataFrame) -> DataFrame:
+    """The row of each zone-month's last wave."""
+    row = F.struct(*(name for name in progress.columns if name not in ZONE_MONTH))
+    latest = progress.groupBy(ZONE_MONTH).agg(F.max_by(row, "wave").alias("row"))
+    return latest.select(*ZONE_MONTH, "row.*")
+
+
 def _waves(zone_months: DataFrame, wave_size: int) -> Iterator[DataFrame]:
     """Zone-months dealt once into waves, each of which reads only its own files.
 
@@ -223,15 +286,16 @@ class RateDownloads:
             spark, f"{folder}/rejected", f"{self.PAYLOAD_SCHEMA}, reason string"
         )
 
-    def download(self, wanted: DataFrame, fetcher: RateFetcher) -> DataFrame:
+    def download(self, wanted: DataFrame, fetcher: RateFetcher, again: bool = False) -> DataFrame:
         """Fetch those of some distinct ``fetch_year`` rows that have not been landed, and report.
 
         Each wanted year gets the ``status`` of its latest download, any ``reason`` for rejecting
         it, and an ``outcome``: ``ok``, ``no_data`` for a 404, or ``failed``. A year is asked for
-        again until it has been answered in one of the first two ways after its end.
+        again until it has been answered in one of the first two ways after its end. To get revised
+        rates, ``again`` asks for every wanted year; they are too few to need resuming.
         """
         answers = self.payloads().union(self.rejected.read().where("status = 404").drop("reason"))
-        answers = answers.where("year(landed_on) > fetch_year")
+        answers = answers.where("year(landed_on) > fetch_year").where(F.lit(not again))
         settled = answers.groupBy("fetch_year").agg(F.min("status").alias("status"))
         ranges = wanted.join(settled, "fetch_year", "left_anti").selectExpr(
             "fetch_year",

@@ -158,6 +158,72 @@ def test_a_refreshed_month_replaces_its_earlier_answer_whole(spark, tmp_path):
     assert rows(landing.progress.read(), "wave", "points") == [(0, 2), (1, 1)]
 
 
+def archive_of(spark, prices: dict[str, dict[str, float]]) -> downloads.PriceFetcher:
+    points = [(zone, at(when), own[when]) for zone, own in prices.items() for when in own]
+    return downloads.archive_fetcher(points_frame(spark, points))
+
+
+def test_a_refresh_brings_the_corrections_of_finished_months(spark, tmp_path):
+    first, second, third, fourth = (f"2024-01-0{number}" for number in range(1, 5))
+    before = {"A": {first: 1.0, second: 2.0, third: 3.0}, "B": {first: 5.0}, "C": {first: 6.0}}
+    after = {"A": {first: 1.0, second: 2.5, fourth: 4.0}, "C": {first: 999.0}, "D": {first: 7.0}}
+    landing = downloads.PriceDownloads(spark, str(tmp_path))
+    landing.download(zone_months(spark, "ABC"), archive_of(spark, before))
+    landing.download(zone_months(spark, "ABD"), archive_of(spark, after), refresh="week 5/2024")
+    assert rows(landing.corrections("week 5/2024")) == [
+        ("A", at(second), 2.0, 2.5, "changed"),
+        ("A", at(third), 3.0, None, "withdrawn"),
+        ("A", at(fourth), None, 4.0, "added"),
+        ("B", at(first), 5.0, None, "withdrawn"),
+    ]
+    assert rows(landing.points(), "price") == [(1.0,), (2.5,), (4.0,), (6.0,), (7.0,)]
+    report = landing.download(zone_months(spark, "AB"), pytest.fail)
+    assert rows(report, "outcome", "max_price") == [("no_data", None), ("ok", 4.0)]
+    with pytest.raises(LookupError, match="week 6"):
+        landing.corrections("week 6")
+
+
+def test_a_refresh_resumes_and_its_failures_keep_the_earlier_answers(spark, tmp_path):
+    landing, wanted = downloads.PriceDownloads(spark, str(tmp_path)), zone_months(spark, "AB")
+    old, new = (archive_of(spark, dict.fromkeys("AB", {"2024-01-05": n})) for n in (1.0, 2.0))
+    landing.download(wanted, old)
+    report = landing.download(wanted, lambda share: new(share.where("zone = 'A'")), refresh="once")
+    assert rows(report, "zone", "outcome") == [("A", "ok"), ("B", "failed")]
+    assert rows(landing.points(), "zone", "price") == [("A", 2.0), ("B", 1.0)]
+    assert rows(landing.corrections("once"), "zone") == [("A",)]
+
+    fetcher = Mock(wraps=new)
+    for _ in range(2):
+        landing.download(wanted, fetcher, refresh="once")
+    assert [rows(call.args[0], "zone") for call in fetcher.call_args_list] == [[("B",)]]
+    assert rows(landing.points(), "zone", "price") == [("A", 2.0), ("B", 2.0)]
+
+
+def test_reading_some_zone_months_opens_only_their_waves(spark, tmp_path):
+    landing = downloads.PriceDownloads(spark, str(tmp_path))
+    archive = archive_of(spark, dict.fromkeys("ABC", {"2024-01-05": 1.0}))
+    for zone in "ABC":
+        landing.download(zone_months(spark, zone), archive)
+    points = landing.points(zone_months(spark, "BZ"))
+    assert rows(points, "zone") == [("B",)]
+    assert all("/replies/000000001-" in file for file in points.inputFiles())
+    assert rows(landing.points(zone_months(spark, "Z"))) == []
+
+
+def test_a_request_gets_revised_prices_and_rates_only_by_a_refresh(spark, tmp_path):
+    orders = api.order_prices(spark, "no1", "2024-01-10", "2024-01-11", "60min", True)
+
+    def price(in_euros: int, rate: float, refresh: str | None = None) -> set[tuple]:
+        body = price_document(price_series("2024-01-09T23:00Z", "PT60M", {1: in_euros}))
+        prices = services.price_fetcher(answering(200, body), ENDPOINT)
+        rates = services.rate_fetcher(answering(200, reply(["2024-01-10"], [rate])))
+        table = api.download_prices(orders, str(tmp_path), prices, rates, refresh=refresh)
+        return set(rows(table, "price"))
+
+    assert price(100, 10.0) == price(200, 12.0) == {(1.0,)}
+    assert price(200, 12.0, "revised") == {(2.4,)}
+
+
 def test_a_wave_touches_nothing_of_the_waves_before_it(spark, tmp_path, monkeypatch):
     names, listings, seen = MarkerFolder.names, [], []
     monkeypatch.setattr(MarkerFolder, "names", lambda self: listings.append(1) or names(self))
