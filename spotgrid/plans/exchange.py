@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spotgrid.analytics.rate_history import RateHistory
 from spotgrid.operators import rates
 from spotgrid.sinks.files import write_table
 from spotgrid.sinks.rate_store import RateStore
@@ -77,3 +78,24 @@ def currency_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole price history in NOK/kWh, at each delivery day's as-of rate."""
     tables = Tables(spark, data_dir)
     return rates.convert_prices(tables.current_prices(), tables.calendar())
+
+
+def fx_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every date's rate: what the service quoted, from when until when."""
+    return _history(Tables(spark, data_dir)).versions()
+
+
+def daily_rates_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each converting call's gap-free rates as they were known when the call was made."""
+    tables = Tables(spark, data_dir)
+    return _history(tables).known_daily_rates(tables.read("price_calls"))
+
+
+def conversion_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of each call whose NOK prices a later rate has overtaken, and by what factor."""
+    tables = Tables(spark, data_dir)
+    return _history(tables).restatements(tables.read("price_calls"))
+
+
+def _history(tables: Tables) -> RateHistory:
+    return RateHistory(sdmx.decode_rates(tables.read("fx_payloads")))
