@@ -15,7 +15,7 @@ from spotgrid.online import extract_from_services
 from spotgrid.operators.reports import pivot_zones
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.files import read_table
-from spotgrid.sinks.wide_csv import export_index, read_wide_csv, write_wide_csv
+from spotgrid.sinks.wide_csv import audit_exports, export_index, read_wide_csv, write_wide_csv
 from spotgrid.sources.services import Services
 from spotgrid.sources.tables import Tables
 
@@ -26,6 +26,7 @@ __all__ = [
     "RequestError",
     "Services",
     "Tables",
+    "audit_exports",
     "chart_series_for_requests",
     "download_prices",
     "export_index",

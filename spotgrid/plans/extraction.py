@@ -14,7 +14,14 @@ from spotgrid.operators.pricing import PRICE_COLUMNS, price_days, price_periods
 from spotgrid.operators.rates import call_seeds, newest_rates
 from spotgrid.operators.zones import Catalog
 from spotgrid.sinks.files import MarkerFolder, read_table, write_table
-from spotgrid.sinks.wide_csv import EXPORT_COLUMNS, LINES_PER_FILE, read_wide_csv, write_wide_csv
+from spotgrid.sinks.wide_csv import (
+    EXPORT_COLUMNS,
+    LINES_PER_FILE,
+    audit_exports,
+    export_index,
+    read_wide_csv,
+    write_wide_csv,
+)
 from spotgrid.sources.sdmx import decode_rates, rejected_payloads
 from spotgrid.sources.services import Services
 from spotgrid.sources.tables import Tables
@@ -73,6 +80,7 @@ def service_extract(
     data_dir: str,
     output_dir: str | None = None,
     token_variable: str | None = None,
+    refresh: str | None = None,
 ) -> DataFrame:
     """The whole run with nothing downloaded yet: fetch what the requests need, and price them.
 
@@ -84,7 +92,8 @@ def service_extract(
         services = Services.live(token_variable, tables.read("zone_areas"))
     else:
         services = tables.recorded_services()
-    return extract_from_services(tables.read("requests"), services, folder, tables.catalog())
+    requests = tables.read("requests")
+    return extract_from_services(requests, services, folder, tables.catalog(), refresh=refresh)
 
 
 def request_warnings(
@@ -151,6 +160,24 @@ def csv_export(
     return read_wide_csv(spark, path)
 
 
+def csv_export_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Price and export just the requests that want a CSV and have no intact one under ``csv``.
+
+    Writes what it found as ``csv_audit``, and returns a row for each file that is then in force.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    requests, points, rates = map(tables.read, ("requests", "price_points", "fx_rates"))
+    audit = write_table(audit_exports(spark, f"{folder}/csv"), f"{folder}/csv_audit")
+    intact = audit.join(audit.where("verdict != 'intact'"), "request_id", "left_anti")
+    lacking = checkpoint(requests.where("save_csv").join(intact, "request_id", "left_anti"))
+    orders = checkpoint(request_orders(lacking, tables.catalog()))
+    if not orders.isEmpty():
+        write_wide_csv(price_periods(price_days(orders, points, rates)), f"{folder}/csv")
+    return export_index(spark, f"{folder}/csv").drop("version", "file", "checksum")
+
+
 def price_report_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's prices on its last delivery day, with delivery-period labels."""
     return reports.last_day_report(_request_prices(spark, data_dir), "request_id")

@@ -7,7 +7,7 @@ one job. A file looks like this, with an empty cell for a missing price::
     2023-10-29 02:00:00+01:00;61.2;
 
 Each export has an index, a table with a row per file. It says which files are in force and which
-lines they hold, so reading exports back is a join.
+lines they hold, so reading exports back is a join, and so is finding files that were lost or edited.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,7 @@ LINES_PER_FILE = 366 * 96
 _INDEX_FOLDER = "_index/files"
 _INDEX_SCHEMA = (
     "version string, file string, first_line bigint, lines bigint, first_ts timestamp, "
-    "last_ts timestamp, zones array<string>"
+    "last_ts timestamp, zones array<string>, checksum bigint"
 )
 _HEADER_CELL = rf'{SEPARATOR}("(?:[^"]|"")*"|[^{SEPARATOR}]*)'
 
@@ -82,7 +82,8 @@ def export_index(spark: SparkSession, path: str, key: str = "request_id") -> Dat
     """One row for each file of each request's newest export.
 
     Besides the key, it has the ``version``, the ``file`` relative to ``path``, the number of its
-    ``first_line`` within the request, its ``lines``, ``first_ts``, ``last_ts`` and ``zones``.
+    ``first_line`` within the request, its ``lines``, ``first_ts``, ``last_ts`` and ``zones``, and
+    a ``checksum`` of its lines.
     """
     folders = [f"{folder}/{_INDEX_FOLDER}" for folder in Versions(spark, path).folders()]
     index = spark.read.schema(f"{key} bigint, {_INDEX_SCHEMA}").parquet(*folders)
@@ -125,11 +126,34 @@ def read_wide_csv(
     )
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def audit_exports(spark: SparkSession, path: str, key: str = "request_id") -> DataFrame:
+    """The :func:`export_index`, with a ``verdict`` on what each file holds now.
+
+    People open exports and save them again, and clean-ups remove too much. A file is ``intact`` if
+    it has the lines that were written, in any order and with any line ending. It is ``lost`` if it
+    is gone, empty or refused by its file system, and otherwise ``altered``. To mend a request's
+    export, write it again.
+    """
+    index = checkpoint(export_index(spark, path, key))
+    (versions,) = index.agg(F.collect_set("version")).first()
+    folders = [f"{path}/{version}" for version in versions]
+    lines = _lines(spark, folders, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    found = lines.groupBy("file").agg(F.count("*").alias("found"), _checksum().alias("found_sum"))
+    verdict = """CASE WHEN found IS NULL THEN 'lost'
+        WHEN found != lines + 1 OR found_sum != checksum THEN 'altered' ELSE 'intact' END"""
+    return index.join(found, "file", "left").selectExpr(*index.columns, f"{verdict} AS verdict")
+
+
+def _checksum() -> Column:
+    return F.bit_xor(F.xxhash64("value"))
+
+
+def _lines(spark: SparkSession, paths: list[str], **options: bool) -> DataFrame:
     """``(file, time_text, value, ts)`` for every line under some paths. A header has no time."""
     file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
     time_text = F.nullif(F.substring_index("value", SEPARATOR, 1), F.lit("")).alias("time_text")
-    lines = spark.read.schema("value string").text(paths, recursiveFileLookup=True)
+    reader = spark.read.schema("value string").options(**options)
+    lines = reader.text(paths, recursiveFileLookup=True)
     return lines.select(file, time_text, "value", time_text.cast("timestamp").alias("ts"))
 
 
@@ -140,6 +164,7 @@ def _index(lines: DataFrame, key: str) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.max(F.when(F.isnull("ts"), F.col("value"))).alias("header"),
+        _checksum().alias("checksum"),
     )
     number = F.regexp_extract("file", rf"/{key}=(-?\d+)/", 1).cast("long")
     before = F.sum("lines").over(earlier_rows(Window.partitionBy(number).orderBy("first_ts")))
@@ -152,6 +177,7 @@ def _index(lines: DataFrame, key: str) -> DataFrame:
         "first_ts",
         "last_ts",
         F.transform(F.regexp_extract_all("header", F.lit(_HEADER_CELL)), _unquote).alias("zones"),
+        "checksum",
     )
 
 

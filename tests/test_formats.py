@@ -8,8 +8,9 @@ import pytest
 import spotgrid
 from spotgrid import schemas
 from spotgrid.operators import tuning
+from spotgrid.plans import extraction
 from spotgrid.sinks.files import MarkerFolder
-from spotgrid.sinks.wide_csv import export_index, read_wide_csv, write_wide_csv
+from spotgrid.sinks.wide_csv import audit_exports, export_index, read_wide_csv, write_wide_csv
 from spotgrid.sources import csv_archive, sdmx
 from spotgrid.workspace import checkpoint, small_frame
 from tests.building import (
@@ -23,7 +24,7 @@ from tests.building import (
     request,
     rows,
 )
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, expected, physical_plan
 
 DATES = ["2024-12-12", "2024-12-13", "2024-12-16"]
 GOOD = reply(DATES, [11.5, 11.75, 12.0])
@@ -179,3 +180,39 @@ def test_reading_exports_lists_no_requests_and_sorts_no_lines(
     monkeypatch.setattr(tuning, "MAX_BROADCAST_ROWS", 0)
     shuffled = read_wide_csv(spark, str(tmp_path))
     assert "Broadcast" not in physical_plan(shuffled) and rows(shuffled) == rows(cells)
+
+
+def edit(file, change) -> None:
+    """Damage a file on purpose, as in a store that keeps no checksums of its own."""
+    file.write_bytes(change(file.read_bytes()))
+    file.with_name(f".{file.name}.crc").unlink()
+
+
+def test_the_audit_tells_lost_and_altered_files_from_intact_ones(spark, autumn_prices, tmp_path):
+    assert audit_exports(spark, str(tmp_path)).count() == 0
+    write_wide_csv(autumn_prices, str(tmp_path), lines_per_file=3)
+    files = sorted(tmp_path.glob("*/request_id=2/*.csv"))
+    edit(files[0], lambda data: data.replace(b"\n", b"\r\n"))
+    edit(files[1], lambda data: data.replace(b";4.0;", b";4,0;"))
+    edit(files[2], lambda data: data.replace(b"NO_1", b"NO_2"))
+    edit(files[3], lambda data: data[:-20])
+    edit(files[4], lambda data: data * 3)
+    edit(files[5], lambda data: b"")
+    files[6].unlink()
+    files[7].write_bytes(files[7].read_bytes().replace(b"2023", b"2024"))
+    verdicts = rows(audit_exports(spark, str(tmp_path)), "request_id", "first_line", "verdict")
+    wanted = ["intact"] * 10 + ["altered"] * 4 + ["lost"] * 3 + ["intact"]
+    assert [verdict for *_, verdict in verdicts] == wanted
+
+
+def test_a_repair_writes_only_the_damaged_exports_again(spark, small_data, tmp_path):
+    extraction.csv_export(spark, small_data, str(tmp_path))
+    lost, altered, *_ = sorted(tmp_path.glob("csv/*/request_id=*/*.csv"))
+    lost.unlink()
+    edit(altered, lambda data: data.replace(b":00+", b":01+"))
+    for _ in range(2):
+        extraction.csv_export_repair(spark, small_data, str(tmp_path))
+    _, repaired = sorted(tmp_path.glob("csv/0*"))
+    written = {folder.name for folder in repaired.glob("request_id=*")}
+    assert written == {lost.parent.name, altered.parent.name}
+    assert_same_rows(read_wide_csv(spark, f"{tmp_path}/csv"), expected(small_data, "csv_export"))
