@@ -1,18 +1,21 @@
 """Read a landed table as a stream, to build a streaming job's tables from history."""
 
-import json
 import math
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.sinks.files import MarkerFolder, Versions
 from spotgrid.sources.tables import Tables
+from spotgrid.workspace import checkpoint
 
 BATCHES = 3
 
-_SOURCES = "_sources.json"
+# Beside each copy lies a table of the files that had landed when it was made.
+_SOURCES = "_sources/files"
+# A file's name is about as large as so many narrow rows.
+_ROWS_PER_NAME = 4
 
 
 def replay(tables: Tables, table: str, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -24,34 +27,41 @@ def replay(tables: Tables, table: str, folder: str, batches: int = BATCHES) -> D
     """
     rows = tables.read(table)
     copies = Versions(tables.spark, f"{folder}/replay/{table}")
-    sizes = _file_sizes(rows, table)
-    fresh = _rows_not_copied(rows, tables.path(table), sizes, copies)
+    # A file's path within the table stays the same if the table is moved.
+    name = F.substring_index("_metadata.file_path", f"/{table}.parquet", -1)
+    modified = F.unix_micros("_metadata.file_modification_time")
+    files = rows.select(name, "_metadata.file_size", modified).toDF("name", "size", "modified")
+    files = checkpoint(files.distinct())
+    fresh = _rows_not_copied(rows, name, files, copies)
     count = fresh.count()
     files_per_batch = math.ceil(tables.spark.sparkContext.defaultParallelism / batches)
     if count or not copies.folders():
         rows_per_file = math.ceil(count / (batches * files_per_batch))
         with copies.new() as copy:
             fresh.write.option("maxRecordsPerFile", rows_per_file).parquet(copy)
-            MarkerFolder(tables.spark, copy).write(_SOURCES, json.dumps(sizes))
-    files = tables.spark.read.schema(rows.schema).parquet(copies.latest()).inputFiles()
-    reader = tables.spark.readStream.option("maxFilesPerTrigger", math.ceil(len(files) / batches))
+            files.write.parquet(f"{copy}/{_SOURCES}")
+    parts = tables.spark.read.format("binaryFile").load(copies.latest()).count()
+    reader = tables.spark.readStream.option("maxFilesPerTrigger", math.ceil(parts / batches))
     return reader.schema(rows.schema).parquet(copies.glob())
 
 
-def _file_sizes(rows: DataFrame, table: str) -> dict[str, int]:
-    """A table's files by their path within it, which stays the same if the table is moved."""
-    name = F.substring_index("_metadata.file_path", f"/{table}.parquet", -1)
-    return dict(rows.select(name, "_metadata.file_size").distinct().collect())
-
-
 def _rows_not_copied(
-    rows: DataFrame, path: str, sizes: dict[str, int], copies: Versions
+    rows: DataFrame, name: Column, files: DataFrame, copies: Versions
 ) -> DataFrame:
-    """The rows of the new files or, if old files were rewritten, those that no copy holds."""
+    """The rows of the new files or, if old files were rewritten, those that no copy holds.
+
+    Files that are older than all new ones are not opened.
+    """
     if not copies.folders():
         return rows
-    reader = rows.sparkSession.read.schema(rows.schema)
-    copied = json.loads(MarkerFolder(rows.sparkSession, copies.latest()).read(_SOURCES))
-    if not copied.items() <= sizes.items():
-        return rows.exceptAll(reader.parquet(*copies.folders()))
-    return reader.parquet(*(path + unquote(name) for name in sizes.keys() - copied.keys()))
+    spark = rows.sparkSession
+    if MarkerFolder(spark, copies.latest()).has(_SOURCES):
+        copied = spark.read.schema(files.schema).parquet(f"{copies.latest()}/{_SOURCES}")
+        if copied.join(files, ["name", "size"], "left_anti").isEmpty():
+            new = files.join(copied, "name", "left_anti")
+            count, oldest = new.agg(F.count("*"), F.min("modified")).first()
+            since = F.timestamp_micros(F.lit(oldest).cast("long"))
+            recent = rows.where(F.col("_metadata.file_modification_time") >= since)
+            names = broadcast_if_few(new.select("name"), _ROWS_PER_NAME * count)
+            return recent.withColumn("name", name).join(names, "name", "left_semi").drop("name")
+    return rows.exceptAll(spark.read.schema(rows.schema).parquet(*copies.folders()))

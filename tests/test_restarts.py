@@ -1,5 +1,6 @@
 """A job that is stopped between two of its writes and started again ends like an unbroken one."""
 
+import os
 from pathlib import Path
 
 import pyarrow as pa
@@ -125,6 +126,21 @@ def test_a_replay_delivers_every_row_once(spark, small_data, tmp_path, growth):
     assert len(delivered) == 6
 
 
+def test_a_replay_takes_a_new_file_whose_time_lies_before_the_others(spark, tmp_path):
+    class Noting(StreamJob):
+        def process(self, points, batch):
+            delivered.extend(zone for (zone,) in rows(points, "zone"))
+
+    table, output, delivered = tmp_path / "price_points.parquet", str(tmp_path / "job"), []
+    table.mkdir()
+    for zone, modified in (("A", 2000), ("B", 3000), ("C", 1000)):
+        file = table / f"zone {zone}.parquet"
+        pq.write_table(points_frame(spark, [(zone, at("2024-01-05"), 1.0)]).toArrow(), file)
+        os.utime(file, (modified, modified))
+        Noting(output).catch_up(replay(Tables(spark, str(tmp_path)), "price_points", output))
+    assert delivered == ["A", "B", "C"]
+
+
 @pytest.mark.parametrize(
     ("name", "store"), [("price_upsert", "price_store"), ("hourly_refresh", "current_prices")]
 )
