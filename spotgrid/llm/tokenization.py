@@ -1,10 +1,12 @@
 """Published tokenizers, with the bytes that each of their tokens stands for.
 
-A tokenizer's file is read once and travels with the tasks, so executors need not have it. Neither
-kind makes a token that runs from a word into the space after it. Texts are therefore cut at those
-spaces, and a task encodes each distinct part once for many megabytes of text.
+A tokenizer's file is read once and travels with the tasks, so executors need not have it. Most
+vocabularies have no token that runs from a word into the space after it. Texts are then cut at
+those spaces, and a task encodes each distinct part once for many megabytes of text. With a
+vocabulary that has such a token, each text is one part.
 """
 
+import base64
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from typing import Protocol
@@ -13,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from spotgrid.llm.arrays import flattened, listed, offsets_of, pieces, text_pieces
@@ -26,6 +29,8 @@ _BYTES_PER_CALL = 1 << 12
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes in which a white space character can end; U+3000 is the last such character.
 _SPACE_ENDINGS = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
+# How byte-level BPEs usually split a text: contractions, letters, digits, other signs, white space.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Tokenizer(Protocol):
@@ -55,6 +60,23 @@ class ByteLevelTokenizer:
         return listed(np.array(found.ids, np.int32), sizes)
 
 
+class RankTokenizer:
+    """A byte-level BPE in a ``tiktoken`` file of ranks, which does not hold its split pattern."""
+
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN) -> None:
+        with open(path, "rb") as lines:
+            entries = {int(rank): base64.b64decode(data) for data, rank in map(bytes.split, lines)}
+        ranks = {entry: rank for rank, entry in entries.items()}
+        self._encoding = tiktoken.Encoding(
+            path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+        by_rank = [entries.get(rank, b"") for rank in range(max(entries) + 1)]
+        self.token_bytes = pa.array(by_rank, pa.binary())
+
+    def encode(self, parts: list[str]) -> pa.ListArray:
+        return pa.array(map(self._encoding.encode_ordinary, parts), pa.list_(pa.int32()))
+
+
 class PieceTokenizer:
     """A SentencePiece BPE that puts a space before a text by itself."""
 
@@ -74,9 +96,19 @@ class PieceTokenizer:
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
-    """The tokenizer in a ``.json`` or ``.model`` file of a folder, by default ``TOKENIZER_DIR``."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-    return PieceTokenizer(path) if name.endswith(".model") else ByteLevelTokenizer(path)
+    """The tokenizer in a file of a folder, by default ``TOKENIZER_DIR``.
+
+    Raises:
+        ValueError: If the file is no ``.json``, ``.tiktoken`` or ``.model``, or if its tokenizer
+            loses case or spaces, so that hardly any text could be aligned.
+    """
+    kinds = {".json": ByteLevelTokenizer, ".tiktoken": RankTokenizer, ".model": PieceTokenizer}
+    if not (kind := kinds.get(os.path.splitext(name)[1])):
+        raise ValueError(f"{name} has none of the extensions {list(kinds)}")
+    tokenizer = kind(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+    if _spellings(tokenizer, pa.array([b" A plain text."], pa.large_binary())).null_count:
+        raise ValueError(f"The tokens of {name} do not spell the text that they encode")
+    return tokenizer
 
 
 def tokenized(
@@ -86,8 +118,9 @@ def tokenized(
 
     A text has no tokens at all if it is null or empty, or if some tokenizer's do not spell it.
     """
+    by_word = not any(map(_spans_words, encoders))
     for batch in gathered(batches, _BYTES_PER_VOCABULARY, lambda part: part.nbytes):
-        parts, counts = _parts(batch["text"])
+        parts, counts = _parts(batch["text"], by_word)
         tables = [_spellings(encoder, parts.dictionary) for encoder in encoders]
         is_lossy = np.logical_or.reduce([np.array(table.is_null()) for table in tables])
         numbers, offsets = parts.indices.to_numpy(), offsets_of(counts)
@@ -100,13 +133,19 @@ def tokenized(
             yield rows, [listed(ids, np.diff(offsets_of(sizes)[edges])) for ids, sizes in found]
 
 
-def _parts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Texts after a space, cut before the spaces that follow a word; and each one's part count."""
+def _spans_words(tokenizer: Tokenizer) -> bool:
+    """Whether some token runs across a place where :func:`_parts` would cut."""
+    endings = "".join(rf"\x{byte:02x}" for byte in _SPACE_ENDINGS)
+    return pc.any(pc.match_substring_regex(tokenizer.token_bytes, f"[^{endings}] ")).as_py()
+
+
+def _parts(texts: pa.Array, by_word: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Texts after a space, whole or cut before the spaces that follow a word; and their counts."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     data = b"".join(b" " + text for text in texts.to_pylist() if text)
     sizes, units = pc.binary_length(texts).to_numpy(), np.frombuffer(data, np.uint8)
     text_edges = offsets_of(sizes + (sizes > 0))
-    is_cut = np.append(units == SPACE, True)
+    is_cut = np.append(units == SPACE, True) & by_word
     is_cut[1:] &= ~np.isin(np.arange(256), _SPACE_ENDINGS)[units]
     # A space that ends a text stays with its word, because SentencePiece cannot encode it alone.
     is_cut[text_edges - 1] = False

@@ -1,5 +1,6 @@
 """Token alignment against whole-text encoding and a comparison of the tokens' bytes."""
 
+import base64
 import os
 import random
 import re
@@ -112,6 +113,35 @@ def test_encoding_by_distinct_parts_equals_encoding_whole_texts(plain, encoders,
         assert [ids for sides in found for ids in sides[side].to_pylist()] == wanted
 
 
+def test_a_token_may_span_words(spark, encoders, tmp_path):
+    # A vocabulary made up for the test: all bytes, and the merges that lead to "a b".
+    entries = [*(bytes([byte]) for byte in range(256)), b"a ", b"a b"]
+    lines = (b"%s %d\n" % (base64.b64encode(entry), rank) for rank, entry in enumerate(entries))
+    (tmp_path / "phrases.tiktoken").write_bytes(b"".join(lines))
+    phrases = tokenization.RankTokenizer(str(tmp_path / "phrases.tiktoken"), r"(?s).+")
+    docs = texts_frame(spark, [(1, "a b c"), (2, None), (3, "")])
+    first, *empty = rows(align_tokens(docs, phrases, encoders[1]), "doc_id", "groups")
+    spans = [(group["end"], group["a_ids"], len(group["b_ids"])) for group in first[1]]
+    assert spans == [(4, [32, 257], 2), (6, [32, ord("c")], 1)]
+    assert empty == [(2, []), (3, [])]
+    assert not any(map(tokenization._spans_words, encoders))
+
+
+def test_a_vocabulary_gives_the_same_tokens_from_its_file_of_ranks(encoders):
+    chance = random.Random(2)
+    texts = [*ODD_TEXTS, *("".join(chance.choices(SIGNS, k=12)) for _ in range(2000))]
+    both = encoders[0], load_tokenizer("byte_bpe_50k.tiktoken")
+    found = [sides for _, sides in tokenized(pa.table({"text": texts}).to_batches(), both)]
+    a, b = ([ids for sides in found for ids in sides[side].to_pylist()] for side in (0, 1))
+    assert a == b and list(map(bool, a)) == list(map(bool, texts))
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "vocabulary.txt"])
+def test_a_tokenizer_that_cannot_be_aligned_is_refused(name):
+    with pytest.raises(ValueError, match=name):
+        load_tokenizer(name)
+
+
 def test_the_query_matches_plain_python(spark, small_data, plain):
     docs = rows(queries.read_input(spark, small_data, "documents"), "doc_id", "text")
     result = queries.token_alignment(spark, small_data)
