@@ -1,14 +1,12 @@
 """The corpus pipeline, stage by stage, on a made-up corpus with one case for each decision."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from spotgrid.llm.frames import staged
 from spotgrid.sinks.files import read_table
-from spotgrid.workspace import shared_folder, small_frame
+from spotgrid.workspace import small_frame
 from tests.building import records, rows
 from tests.llm.corpora import DOCUMENTS, keeps_clashing_columns, prose, with_clashing_columns
 
@@ -92,9 +90,7 @@ def test_a_short_item_is_reported_and_drops_nothing_unasked(spark, tmp_path, cap
     assert rows(stage(spark, docs, str(tmp_path), drop_for_short_items=True), "doc_id") == [(3,)]
 
 
-def test_only_the_last_copy_of_the_corpus_is_left_in_shared_storage(spark, tmp_path):
-    storage = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(storage.rglob("*.parquet"))
+def test_only_the_last_copy_of_the_corpus_is_left_in_shared_storage(spark, tmp_path, storage):
     assert records(corpus_pipeline.run(spark, write_inputs(spark, tmp_path, CLEAN[:3] + [UNCUT])))
-    written = set(storage.rglob("*.parquet")) - before
+    written = set(storage.rglob("*.parquet"))
     assert len({file.parent for file in written if "text" in pq.read_schema(file).names}) == 1

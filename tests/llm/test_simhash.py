@@ -3,8 +3,6 @@
 import random
 import re
 from itertools import combinations
-from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,7 +12,7 @@ from spotgrid.llm import queries
 from spotgrid.llm.frames import staged
 from spotgrid.llm.linking import spanning_stars
 from spotgrid.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_classes
-from spotgrid.workspace import shared_folder, small_frame
+from spotgrid.workspace import small_frame
 from tests.building import records, rows
 from tests.comparison import physical_plan
 from tests.llm.corpora import (
@@ -111,11 +109,9 @@ def test_an_empty_table_has_no_classes(spark):
     assert rows(simhash_classes(texts_frame(spark, []))) == []
 
 
-def test_fingerprints_are_released_before_the_kept_rows_are_read(spark):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.glob("spotgrid-*"))
+def test_fingerprints_are_released_before_the_kept_rows_are_read(spark, storage):
     texts = [(1, "a b c d e"), (2, "A b c d e"), (3, "quite another text than those two")]
     kept = drop_near_duplicates(small_frame(spark, "doc_id long, text string", texts))
-    left = set(shared.glob("spotgrid-*")) - before
+    left = set(storage.glob("spotgrid-*"))
     assert [spark.read.parquet(str(table)).columns for table in left] == [["key"]]
     assert rows(kept, "doc_id") == [(1,), (3,)]
