@@ -29,9 +29,9 @@ def replay(tables: Tables, table: str, folder: str, batches: int = BATCHES) -> D
     copies = Versions(tables.spark, f"{folder}/replay/{table}")
     # A file's path within the table stays the same if the table is moved.
     name = F.substring_index("_metadata.file_path", f"/{table}.parquet", -1)
-    modified = F.unix_micros("_metadata.file_modification_time")
-    files = rows.select(name, "_metadata.file_size", modified).toDF("name", "size", "modified")
-    files = checkpoint(files.distinct())
+    listing = tables.spark.read.load(tables.path(table), "binaryFile", recursiveFileLookup=True)
+    files = listing.select(name, "length", F.unix_micros("modificationTime"))
+    files = checkpoint(files.toDF("name", "size", "modified"))
     fresh = _rows_not_copied(rows, name, files, copies)
     count = fresh.count()
     files_per_batch = math.ceil(tables.spark.sparkContext.defaultParallelism / batches)

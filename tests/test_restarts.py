@@ -126,19 +126,24 @@ def test_a_replay_delivers_every_row_once(spark, small_data, tmp_path, growth):
     assert len(delivered) == 6
 
 
-def test_a_replay_takes_a_new_file_whose_time_lies_before_the_others(spark, tmp_path):
+def test_a_replay_takes_a_backdated_file_and_opens_no_older_one(spark, tmp_path):
     class Noting(StreamJob):
         def process(self, points, batch):
             delivered.extend(zone for (zone,) in rows(points, "zone"))
 
     table, output, delivered = tmp_path / "price_points.parquet", str(tmp_path / "job"), []
     table.mkdir()
-    for zone, modified in (("A", 2000), ("B", 3000), ("C", 1000)):
+    for zone, modified in (("A", 2000), ("B", 3000), ("C", 1000), ("D", 4000)):
+        if zone == "D":
+            # Corrupted on purpose, with its size and time kept: opening it would fail the run.
+            oldest = table / "zone C.parquet"
+            oldest.write_bytes(bytes(oldest.stat().st_size))
+            os.utime(oldest, (1000, 1000))
         file = table / f"zone {zone}.parquet"
         pq.write_table(points_frame(spark, [(zone, at("2024-01-05"), 1.0)]).toArrow(), file)
         os.utime(file, (modified, modified))
         Noting(output).catch_up(replay(Tables(spark, str(tmp_path)), "price_points", output))
-    assert delivered == ["A", "B", "C"]
+    assert delivered == ["A", "B", "C", "D"]
 
 
 @pytest.mark.parametrize(
