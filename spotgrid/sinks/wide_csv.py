@@ -7,7 +7,7 @@ one job. A file looks like this, with an empty cell for a missing price::
     2023-10-29 02:00:00+01:00;61.2;
 
 Each export has an index, a table with a row per file. It says which files are in force and which
-lines they hold, so reading exports back is a join, and so is finding files that were lost or edited.
+lines they hold, so reading exports back is a join, and so is finding lost or edited files.
 """
 
 from collections.abc import Sequence

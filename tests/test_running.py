@@ -11,6 +11,7 @@ import pytest
 from spotgrid import cli, workspace
 from spotgrid.sinks.files import read_table
 from spotgrid.sources import services
+from spotgrid.sources.downloads import PriceDownloads
 from tests.building import HOUR, at, price_document, price_series, reply, rows
 from tests.comparison import assert_same_rows, expected
 
@@ -23,6 +24,17 @@ def test_run_writes_a_jobs_tables_and_result(spark, small_data, tmp_path):
     assert quarantine.select("body", "reason").count() == result.where("NOT accepted").count()
 
 
+def test_run_repeats_finished_downloads_under_a_refresh(spark, awkward_data, tmp_path):
+    command = ["run", "service_extract", "--data", awkward_data, "--output", str(tmp_path)]
+    landing, answers, prices = PriceDownloads(spark, f"{tmp_path}/price_downloads"), [], []
+    for options in ([], ["--refresh", "again"]):
+        cli.main([*command, *options])
+        answers.append(landing.progress.read().where("outcome = 'ok'").count())
+        prices.append(rows(read_table(spark, f"{tmp_path}/results/service_extract")))
+    assert answers[1] == 2 * answers[0] > 0 and prices[0] == prices[1]
+    assert rows(landing.corrections("again")) == []
+
+
 def test_prices_answers_one_request(spark, small_data, tmp_path, capsys):
     request = "--zones no1 DE --start 2023-10-29 --end 2023-10-30 --resolution 60min --nok".split()
     cli.main(["prices", "--data", small_data, "--output", str(tmp_path), *request])
