@@ -7,6 +7,9 @@ in at most one bit. Such segments are equal, or share a variant with a wildcard
 Equal texts cost nothing, because only distinct fingerprints are searched. Variants are made of
 distinct segments, so each is held by at most two, and fingerprints that crowd one segment are
 compared in blocks that spread over the cluster.
+
+The joins of the search are always shuffled. Spark would judge their sides by the compressed files
+that they come from, and overlook that a segment unfolds into a variant for each of its bits.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -91,7 +94,7 @@ def drop_near_duplicates(
         docs.withColumns({key: row_key(docs, id_column, text_column), place: other_columns})
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
         .where(F.col(place) == 1)
-        .join(winners, key)
+        .join(winners.hint("merge"), key)
         .drop(key, place)
     )
 
@@ -112,15 +115,15 @@ def close_fingerprints(
     segments = stage(members.groupBy("segment").agg(blocks_needed.alias("blocks")))
     # Grouped by one struct, the blocks of a segment do not stay in the task that joined it.
     blocks = stage(
-        members.join(segments, "segment")
+        members.join(segments.hint("merge"), "segment")
         .groupBy(F.expr("struct(segment, pmod(hash(node), blocks) AS block) AS name"))
         .agg(F.collect_list("node").alias("nodes"))
     )
     meetings = (
         _block_pairs(segments)
-        .join(blocks.toDF("left", "left_nodes"), "left")
+        .join(blocks.toDF("left", "left_nodes").hint("merge"), "left")
         .where("left != right OR size(left_nodes) > 1")
-        .join(blocks.toDF("right", "right_nodes"), "right")
+        .join(blocks.toDF("right", "right_nodes").hint("merge"), "right")
         .select("left_nodes", "right_nodes")
     )
     return meetings.mapInArrow(partial(_verified_links, max_distance), "node long, root long")
@@ -170,9 +173,8 @@ def _block_pairs(segments: DataFrame) -> DataFrame:
     )
     with_zero = variants.where("rest = segment.bits")
     with_one = variants.where("rest != segment.bits").select("place", "wildcard", "rest", "blocks")
-    one_bit_apart = with_zero.join(
-        with_one.withColumnRenamed("blocks", "other_blocks"), ["place", "wildcard", "rest"]
-    ).select(
+    with_one = with_one.withColumnRenamed("blocks", "other_blocks")
+    one_bit_apart = with_zero.join(with_one.hint("merge"), ["place", "wildcard", "rest"]).select(
         "segment",
         "blocks",
         F.col("segment").withField("bits", F.expr("rest | shiftleft(1L, wildcard)")).alias("other"),

@@ -115,3 +115,10 @@ def test_fingerprints_are_released_before_the_kept_rows_are_read(spark, storage)
     left = set(storage.glob("spotgrid-*"))
     assert [spark.read.parquet(str(table)).columns for table in left] == [["key"]]
     assert rows(kept, "doc_id") == [(1,), (3,)]
+
+
+def test_the_search_and_the_choice_of_rows_broadcast_nothing(spark):
+    fingerprints = staged(spark.range(50).selectExpr("xxhash64(id) AS node"))
+    assert "Broadcast" not in physical_plan(close_fingerprints(fingerprints))
+    kept = drop_near_duplicates(texts_frame(spark, [(1, "a b c d"), (2, "A b c d")]))
+    assert "Broadcast" not in physical_plan(kept)
