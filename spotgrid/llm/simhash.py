@@ -136,8 +136,10 @@ def _classes(
         texts.select(row_key(texts).alias("key"), simhash(texts.text, shingle_words).alias("node"))
     )
     nodes = stage(prints.groupBy("node").agg(F.min("key.id").alias("first_id")))
-    classes = with_component_id(nodes, close_fingerprints(nodes, max_distance, stage=stage))
-    return join_skewed(prints, classes, "node").withColumnRenamed("node", "fingerprint")
+    links = close_fingerprints(nodes, max_distance, stage=stage)
+    classes = with_component_id(nodes.hint("merge"), links)
+    classified = join_skewed(prints.hint("merge"), classes, "node")
+    return classified.withColumnRenamed("node", "fingerprint")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

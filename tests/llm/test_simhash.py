@@ -122,3 +122,9 @@ def test_the_search_and_the_choice_of_rows_broadcast_nothing(spark):
     assert "Broadcast" not in physical_plan(close_fingerprints(fingerprints))
     kept = drop_near_duplicates(texts_frame(spark, [(1, "a b c d"), (2, "A b c d")]))
     assert "Broadcast" not in physical_plan(kept)
+
+
+def test_documents_get_their_classes_without_a_broadcast(spark):
+    classes = simhash_classes(texts_frame(spark, [(1, "a b c d"), (2, "A b c d")]))
+    assert "Broadcast" not in physical_plan(classes)
+    assert rows(classes, "doc_id", "component_id") == [(1, 1), (2, 1)]
