@@ -35,6 +35,7 @@ PERIOD_PATHS = {"start": "timeInterval/start", "end": "timeInterval/end", "step"
 POINT_PATHS = {"position": "position", "price": "price.amount"}
 
 _INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\dZ\z"
+_BODY_BYTES_AT_ONCE = 1 << 19
 _POINT = pa.struct(dict.fromkeys(POINT_PATHS, pa.string()))
 _PERIOD = pa.struct(
     dict.fromkeys(SERIES_PATHS | PERIOD_PATHS, pa.string()) | {"points": pa.list_(_POINT)}
@@ -51,8 +52,7 @@ def parse_replies(replies: DataFrame, refusals: bool = False) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_DOCUMENT))
     def parsed(bodies: pa.Array) -> pa.Array:
-        bodies = bodies.cast(pa.large_binary())
-        return pa.concat_arrays([pa.array([_document(body.as_py())], _DOCUMENT) for body in bodies])
+        return _documents(bodies.cast(pa.large_binary()))
 
     reason = (
         F.when(~F.col("status").eqNullSafe(200), "bad_status")
@@ -100,18 +100,37 @@ def _seconds(bound: str) -> Column:
     return F.when(text.rlike(_INSTANT), F.unix_seconds(instant))
 
 
-def _document(body: bytes | None) -> dict:
+def _documents(bodies: pa.Array) -> pa.Array:
+    """The documents of a batch of bodies, converted a few at a time.
+
+    As Python objects they take several times the size of their text, and as an array each they take
+    more still, since every nested field has buffers of its own.
+    """
+    converted, waiting, size = [], [], 0
+    for body in bodies:
+        text = body.as_py() or b""
+        waiting.append(_document(text))
+        size += len(text)
+        if size >= _BODY_BYTES_AT_ONCE:
+            converted.append(pa.array(waiting, _DOCUMENT))
+            waiting, size = [], 0
+    return pa.concat_arrays([*converted, pa.array(waiting, _DOCUMENT)])
+
+
+def _document(body: bytes) -> dict:
     """The texts that matter in a body, or nothing if it is not well-formed."""
     builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
     parser.buffer_text = True
-    parser.StartElementHandler = lambda name, _: builder.start(name.rpartition(":")[2], {})
-    parser.EndElementHandler = lambda name: builder.end(name.rpartition(":")[2])
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler = builder.data
     try:
-        parser.Parse(body or b"", True)
+        parser.Parse(body, True)
     except expat.ExpatError:
         return {}
     root = builder.close()
+    for element in root.iter():
+        if ":" in element.tag:
+            element.tag = element.tag.rpartition(":")[2]
     periods = [
         _texts(series, SERIES_PATHS)
         | _texts(period, PERIOD_PATHS)
