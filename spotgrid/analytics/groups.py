@@ -1,24 +1,49 @@
 """Prices compared across the zones of a group. ``members`` is ``(group_name, zone)``, distinct."""
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spotgrid.functions.clock import add_slots
 from spotgrid.functions.dates import month_start
-from spotgrid.operators.curves import quarter_hour_prices
+from spotgrid.operators.bundles import ENTRIES_AT_ONCE, list_sizes, opens_run, slices
+
+# The code that runs in tasks travels with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_GROUP_DAY = ["group_name", "day_start"]
+_TOTALS = (
+    "group_name string, day_start timestamp, slot bigint, priced_zones bigint, total double, "
+    "low double, cheapest_zone string, high double, dearest_zone string"
+)
 
 
 def group_index(curves: DataFrame, members: DataFrame) -> DataFrame:
-    """Per group and quarter-hour: the mean and spread of its zones, and the two at the ends."""
-    price = F.col("price")
+    """Per group and quarter-hour: the mean and spread of its zones, and the two at the ends.
+
+    Curves are shuffled whole, by group and day, and added up a slice at a time as they stream by.
+    """
     return (
-        quarter_hour_prices(curves.join(members, "zone"))
-        .groupBy("group_name", "ts")
-        .agg(
-            F.count("*").cast("int").alias("priced_zones"),
-            F.avg(price).alias("mean_price"),
-            (F.max(price) - F.min(price)).alias("spread"),
-            F.min(F.struct(price, "zone"))["zone"].alias("cheapest_zone"),
-            F.min(F.struct(-price, "zone"))["zone"].alias("dearest_zone"),
+        curves.join(members, "zone")
+        .select(*_GROUP_DAY, "zone", "prices")
+        .repartition(*_GROUP_DAY)
+        .sortWithinPartitions(*_GROUP_DAY, "zone")
+        .mapInArrow(_group_totals, _TOTALS)
+        .where("priced_zones > 0")
+        .select(
+            "group_name",
+            add_slots("day_start", F.col("slot")).alias("ts"),
+            F.col("priced_zones").cast("int"),
+            (F.col("total") / F.col("priced_zones")).alias("mean_price"),
+            (F.col("high") - F.col("low")).alias("spread"),
+            "cheapest_zone",
+            "dearest_zone",
         )
     )
 
@@ -59,3 +84,51 @@ def pair_spreads(curves: DataFrame, members: DataFrame) -> DataFrame:
             F.when(both_vary, correlation).alias("correlation"),
         )
     )
+
+
+def _group_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``_TOTALS`` of curves that are sorted by group, day and zone."""
+    still_open = None
+    for batch in batches:
+        for curves in slices(batch, list_sizes(batch["prices"]), ENTRIES_AT_ONCE):
+            totals, last_length = _slot_totals(curves), len(curves["prices"][-1])
+            if still_open is not None:
+                totals = _continued(still_open, totals)
+            still_open = totals[-last_length:]
+            yield totals[:-last_length]
+    if still_open is not None:
+        yield still_open
+
+
+def _slot_totals(curves: pa.RecordBatch) -> pa.RecordBatch:
+    sizes, opens_day = list_sizes(curves["prices"]), opens_run(curves.select(_GROUP_DAY))
+    in_day = np.arange(sizes.max()) < sizes[:, None]
+    prices = np.full(in_day.shape, np.nan)
+    prices[in_day] = curves["prices"].flatten().to_numpy(zero_copy_only=False)
+    starts, is_priced = np.flatnonzero(opens_day), ~np.isnan(prices)
+    day, slot = np.nonzero(in_day[starts])
+    totals = {name: curves[name].take(starts[day]) for name in _GROUP_DAY} | {
+        "slot": slot,
+        "priced_zones": np.add.reduceat(is_priced, starts, dtype=np.int64)[day, slot],
+        "total": np.add.reduceat(np.where(is_priced, prices, 0), starts)[day, slot],
+    }
+    for end, zone, pick in ("low", "cheapest_zone", np.fmin), ("high", "dearest_zone", np.fmax):
+        ends = pick.reduceat(prices, starts)
+        at_end = prices == ends[np.cumsum(opens_day) - 1]
+        holders = np.where(at_end, np.arange(len(curves))[:, None], len(curves) - 1)
+        totals[end] = ends[day, slot]
+        totals[zone] = curves["zone"].take(np.minimum.reduceat(holders, starts)[day, slot])
+    return pa.record_batch(totals)
+
+
+def _continued(day: pa.RecordBatch, later: pa.RecordBatch) -> pa.RecordBatch:
+    """The totals of one group-day, followed by later ones that may begin with more of its zones."""
+    more = later[: len(day)]
+    if not more.select(_GROUP_DAY).equals(day.select(_GROUP_DAY)):
+        return pa.concat_batches([day, later])
+    totals = dict(zip(day.column_names, day.columns, strict=True))
+    totals |= {name: pc.add(day[name], more[name]) for name in ("priced_zones", "total")}
+    for end, zone, beats in ("low", "cheapest_zone", pc.less), ("high", "dearest_zone", pc.greater):
+        is_beaten = pc.or_(beats(more[end], day[end]), pc.is_nan(day[end]))
+        totals |= {name: pc.if_else(is_beaten, more[name], day[name]) for name in (end, zone)}
+    return pa.concat_batches([pa.record_batch(totals), later[len(day) :]])

@@ -21,14 +21,13 @@ from spotgrid.functions.clock import (
     add_slots,
     day_slots,
     local_clock,
-    local_date,
     local_midnight,
     offset_minutes,
     slots_between,
 )
 from spotgrid.functions.numbers import mean_of, total, weighted_mean
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.points import ZONE_DAY
+from spotgrid.operators.points import ZONE_DAY, day_points, instant
 from spotgrid.operators.tuning import compute_once
 
 _CURVE_COLUMNS = ("day_start", "prices", "point_slots")
@@ -66,18 +65,22 @@ def time_grid(days: DataFrame, market: Market = OSLO) -> DataFrame:
     )
 
 
-def price_steps(current: DataFrame, market: Market = OSLO) -> DataFrame:
-    """``(zone, delivery_date, valid_from, valid_to, price, slots)`` for each current price."""
-    day = Window.partitionBy(*ZONE_DAY).orderBy("valid_from")
+def price_steps(points: DataFrame, market: Market = OSLO) -> DataFrame:
+    """``(zone, delivery_date, valid_from, valid_to, price, slots)`` for each current price.
+
+    ``points`` are usable ones, and may still hold copies and outdated prices.
+    """
     day_end = local_midnight(F.date_add("delivery_date", 1), market)
+    next_price = instant(F.get("time", F.col("place") + 1))
     return (
-        current.select(
-            "zone",
-            local_date("ts", market).alias("delivery_date"),
-            F.col("ts").alias("valid_from"),
-            "price",
+        compute_once(day_points(points, market), day_end=day_end)
+        .select("*", F.posexplode("time").alias("place", "start"))
+        .select(
+            *ZONE_DAY,
+            instant("start").alias("valid_from"),
+            F.get("price", "place").alias("price"),
+            F.coalesce(next_price, "day_end").alias("valid_to"),
         )
-        .withColumn("valid_to", F.coalesce(F.lead("valid_from").over(day), day_end))
         .withColumn("slots", slots_between("valid_from", "valid_to"))
     )
 
@@ -93,21 +96,24 @@ def daily_prices(steps: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def day_curves(current: DataFrame, market: Market = OSLO) -> DataFrame:
-    """One row per zone-day that has a current price.
+def day_curves(points: DataFrame, market: Market = OSLO) -> DataFrame:
+    """One row per zone-day of some usable points, with the current prices among them.
 
     ``prices`` has one entry per quarter-hour of the day, null before the day's first price.
     ``point_slots`` lists the positions at which a price was published and not just carried.
     """
-    slots = F.transform("points.ts", lambda ts: slots_between("day_start", ts))
+    return fill_days(day_points(points, market), market)
+
+
+def fill_days(days: DataFrame, market: Market = OSLO) -> DataFrame:
+    """The :func:`day_curves` of prices that are already bundled by zone-day."""
+    slots = F.transform("time", lambda time: slots_between("day_start", instant(time)))
     ends = F.concat(F.slice("point_slots", 2, F.size("point_slots")), F.array("day_slots"))
-    held = F.zip_with("points.price", F.zip_with(ends, "point_slots", operator.sub), F.array_repeat)
+    held = F.zip_with("price", F.zip_with(ends, "point_slots", operator.sub), F.array_repeat)
     unpriced = F.array_repeat(F.lit(None).cast("double"), F.col("point_slots")[0])
-    as_published = F.when(F.size("points") == F.col("day_slots"), F.col("points.price"))
+    as_published = F.when(F.size("price") == F.col("day_slots"), F.col("price"))
     return (
-        current.groupBy("zone", local_date("ts", market).alias("delivery_date"))
-        .agg(F.sort_array(F.collect_list(F.struct("ts", "price"))).alias("points"))
-        .transform(with_day_bounds, market)
+        with_day_bounds(days, market)
         .transform(compute_once, point_slots=slots)
         .transform(compute_once, prices=as_published.otherwise(F.concat(unpriced, F.flatten(held))))
         .select(*ZONE_DAY, *_CURVE_COLUMNS)
@@ -124,10 +130,10 @@ def hour_quarters(slot: ColumnOrName = "slot") -> list[Column]:
     return [F.get("prices", column(slot) + quarter) for quarter in range(SLOTS_PER_HOUR)]
 
 
-def quarter_hour_prices(curves: DataFrame) -> DataFrame:
-    """Unpack curves into one row per priced quarter-hour, with ``ts`` and ``price``."""
-    slots = explode_slots(curves, F.col("point_slots")[0], F.size("prices") - 1)
-    return slots.withColumn("price", F.get("prices", "slot")).drop(*_CURVE_COLUMNS, "slot")
+def hour_means() -> Column:
+    """A curve's price in each of its hours, as in :func:`hourly_prices`; null before the first."""
+    hours = F.sequence(F.lit(0), F.size("prices") - 1, F.lit(SLOTS_PER_HOUR))
+    return F.transform(hours, lambda slot: mean_of(hour_quarters(slot)))
 
 
 def hourly_prices(curves: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Downloaded price points: which rows are usable, and which price is the current one."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import on_grid
+from spotgrid.functions import ColumnOrName, column
+from spotgrid.functions.clock import DAY_SECONDS, local_date, on_grid
 from spotgrid.functions.numbers import finite, is_finite
+from spotgrid.market import OSLO, Market
+from spotgrid.operators.bundles import Bundling
 from spotgrid.operators.tuning import join_skewed
 from spotgrid.operators.zones import Catalog
 
@@ -29,9 +33,48 @@ def newest_prices(points: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def by_day(*rank: str, **folds: np.ufunc) -> Bundling:
+    """A bundle for each zone-day of rows :func:`with_day_time`, with an entry for each instant."""
+    return Bundling(ZONE_DAY, ["time"], rank, folds)
+
+
+def newest_by_day(**folds: np.ufunc) -> Bundling:
+    """:func:`by_day` under the rule of :func:`newest_prices`, for long histories."""
+    return by_day("fetched_at", "price", **folds)
+
+
+def with_day_time(rows: DataFrame, market: Market = OSLO) -> DataFrame:
+    """Add the ``delivery_date`` of ``ts``, and its ``time`` in microseconds from that UTC midnight.
+
+    Unlike instants, such times repeat from day to day, and so take almost no room in a shuffle.
+    """
+    dated = rows.withColumn("delivery_date", local_date("ts", market))
+    return dated.withColumn("time", F.unix_micros("ts") - _date_micros())
+
+
+def instant(time: ColumnOrName = "time") -> Column:
+    """The ``ts`` that :func:`with_day_time` took apart."""
+    return F.timestamp_micros(_date_micros() + column(time))
+
+
+def unpack_days(bundling: Bundling, days: DataFrame) -> DataFrame:
+    """One row for each entry of some bundled zone-days, with ``ts`` in place of ``time``."""
+    return bundling.unpack(days).withColumn("ts", instant()).drop("time")
+
+
+def day_points(points: DataFrame, market: Market = OSLO) -> DataFrame:
+    """One row per zone-day of some usable points, with the ``time`` and ``price`` that count.
+
+    Points that are known to be current need no ``fetched_at``.
+    """
+    bundling = newest_by_day() if "fetched_at" in points.columns else by_day("price")
+    return bundling.bundle(with_day_time(points, market))
+
+
 def current_prices(points: DataFrame) -> DataFrame:
     """``(zone, ts, price, fetched_at)``: the price that counts for each zone and quarter-hour."""
-    return newest_prices(usable_points(points))
+    current = unpack_days(newest_by_day(), day_points(usable_points(points)))
+    return current.select("zone", "ts", "price", "fetched_at")
 
 
 def valid_points(points: DataFrame, catalog: Catalog) -> DataFrame:
@@ -52,3 +95,7 @@ def invalid_points(points: DataFrame, catalog: Catalog) -> DataFrame:
         .where("reason IS NOT NULL")
         .select("zone", "ts", finite("price").alias("price"), "fetch_id", "fetched_at", "reason")
     )
+
+
+def _date_micros() -> Column:
+    return F.unix_date("delivery_date").cast("long") * (DAY_SECONDS * 1_000_000)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid.analytics import history, revisions
-from spotgrid.operators.curves import hourly_prices
+from spotgrid.operators.curves import day_curves, hourly_prices
+from spotgrid.operators.points import current_prices, newest_prices
 from spotgrid.operators.reports import pivot_zones
 from spotgrid.operators.zones import STANDARD_ZONES
 from spotgrid.sinks.files import write_table
@@ -20,7 +21,7 @@ def price_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly history, each day as a one-day hourly request would give it."""
-    hourly = hourly_prices(Tables(spark, data_dir).curves())
+    hourly = hourly_prices(day_curves(newest_prices(Tables(spark, data_dir).usable_points())))
     return hourly.select("zone", "ts", "price", "slots", "points")
 
 
@@ -28,7 +29,8 @@ def pivot_wide(
     spark: SparkSession, data_dir: str, zones: Sequence[str] = STANDARD_ZONES
 ) -> DataFrame:
     """The current prices with one lower-cased column for each of ``zones``."""
-    wide = pivot_zones(Tables(spark, data_dir).current_prices(), zones)
+    points = Tables(spark, data_dir).read("price_points")
+    wide = pivot_zones(current_prices(points.where(points["zone"].isin(*zones))), zones)
     return wide.toDF(*(name.lower() for name in wide.columns))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spotgrid import schemas
 from spotgrid.operators.curves import day_curves, price_steps
-from spotgrid.operators.points import current_prices
+from spotgrid.operators.points import current_prices, usable_points
 from spotgrid.operators.rates import RateCalendar
 from spotgrid.operators.zones import Catalog
 from spotgrid.sources.services import Services
@@ -44,14 +44,18 @@ class Tables:
         """``price_calls``, and the :meth:`calendar`."""
         return self.read("price_calls"), self.calendar()
 
+    def usable_points(self) -> DataFrame:
+        """The rows of ``price_points`` that can be current prices, copies included."""
+        return usable_points(self.read("price_points"))
+
     def current_prices(self) -> DataFrame:
         """The current price of every zone and quarter-hour in ``price_points``."""
         return current_prices(self.read("price_points"))
 
     def steps(self) -> DataFrame:
         """The current prices with how long each holds."""
-        return price_steps(self.current_prices())
+        return price_steps(self.usable_points())
 
     def curves(self) -> DataFrame:
         """The current prices as one filled curve per zone-day."""
-        return day_curves(self.current_prices())
+        return day_curves(self.usable_points())

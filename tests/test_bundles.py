@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 
 from spotgrid.analytics import distribution, groups
 from spotgrid.models import forecast, imputation
+from spotgrid.operators.bundles import Bundling
 from spotgrid.operators.curves import day_curves, price_steps
 from spotgrid.operators.merging import merge_sources
 from spotgrid.plans import extraction, markets, series
@@ -52,3 +53,38 @@ def test_many_short_replies_are_not_an_array_each():
         parsed = documents._documents(bodies)
     assert parsed.field("root").to_pylist() == [documents.PUBLICATION, None, None] * 3000
     assert 1 < convert.call_count < 10
+
+
+def test_bundles_do_not_depend_on_order_or_slices(spark):
+    chance = random.Random(1)
+    choices = (["a", "b", None], [*range(40), None], [1, 2, None], [3, 4, None, None])
+    made = [tuple(map(chance.choice, choices)) for _ in range(400)]
+    entries = defaultdict(list)
+    for key, entry, *values in made:
+        entries[key, entry].append(values)
+    wanted = set()
+    for name, found in entries.items():
+        ranks, weights = (list(filter(None, values)) for values in zip(*found))
+        wanted.add((*name, max(ranks, default=None), sum(weights) or None))
+    bundling = Bundling(["key"], ["entry"], ["rank"], {"weight": np.add}, entries_at_once=7)
+    frame = small_frame(spark, "key string, entry int, rank int, weight long", made)
+    found = rows(bundling.unpack(bundling.bundle(frame, tasks=2)))
+    assert len(found) == len(wanted) and set(found) == wanted
+
+
+def test_the_group_index_moves_whole_days(spark, small_data):
+    assert moves_whole_days(markets.group_price_index(spark, small_data))
+
+
+@pytest.mark.parametrize("batch_size", [1, 2, 3, 9])
+def test_a_group_is_added_up_across_batches(batch_size):
+    prices = [[None, None, 2.0], [None, 5.0, 2.0], [None, 5.0, 1.0], [1.0, 6.0, 1.0], [7.0] * 3]
+    columns = {"group_name": list("ggggh"), "day_start": [NOON] * 5, "zone": list("ABCDA")}
+    batches = pa.table(columns | {"prices": prices}).to_batches(batch_size)
+    totals = pa.Table.from_batches(groups._group_totals(batches)).drop_columns("day_start")
+    assert [tuple(row.values()) for row in totals.to_pylist()] == [
+        ("g", 0, 1, 1.0, 1.0, "D", 1.0, "D"),
+        ("g", 1, 3, 16.0, 5.0, "B", 6.0, "D"),
+        ("g", 2, 4, 6.0, 1.0, "C", 2.0, "A"),
+        *(("h", slot, 1, 7.0, 7.0, "A", 7.0, "A") for slot in range(3)),
+    ]
