@@ -2,14 +2,25 @@
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotgrid.functions.clock import local_date
 from spotgrid.functions.dates import Period, delivery_period
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.curves import day_curves, hourly_prices
-from spotgrid.operators.points import ZONE_DAY, newest_prices, usable_points
+from spotgrid.operators.bundles import sorting_tasks
+from spotgrid.operators.curves import fill_days, hourly_prices
+from spotgrid.operators.points import (
+    ZONE_DAY,
+    by_day,
+    newest_by_day,
+    newest_prices,
+    unpack_days,
+    usable_points,
+    with_day_time,
+)
+from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.sinks.batch_table import BatchTable
 from spotgrid.workspace import materialize
 
@@ -28,7 +39,7 @@ def series_table(
 class PriceStore:
     """One current price per zone and quarter-hour, partitioned by delivery ``period``.
 
-    The merge is the aggregate that picks current prices, so the order of batches does not matter
+    The merge follows the rule that picks current prices, so the order of batches does not matter
     and an old download that arrives late replaces nothing. Unusable rows are ignored. A merge
     rewrites the periods that it touches, so frequent small batches call for ``period="day"``.
     """
@@ -42,6 +53,7 @@ class PriceStore:
         self, spark: SparkSession, path: str, market: Market = OSLO, period: Period = "month"
     ) -> None:
         self.table = series_table(spark, path, self.SCHEMA, market, period)
+        self._market = market
 
     def load(self, points: DataFrame) -> None:
         """Make the store hold the current prices of ``points`` and nothing else."""
@@ -116,14 +128,15 @@ class HourlyStore:
         if batch in self.hours.batches():
             return
         periods = self.points.table.partitions_written(batch)
-        current, untouched = self.points.table.read(periods), self.hours.read(periods)
+        touched = None
         if self.hours.live_folders(periods):
             day = local_date("ts", self._market).alias("delivery_date")
             touched = materialize(usable_points(points).select("zone", day).distinct())
-            current = current.select("*", day).join(touched, ZONE_DAY, "left_semi")
-            untouched = untouched.join(touched, ZONE_DAY, "left_anti")
-        refreshed = hourly_prices(day_curves(current, self._market)).select(untouched.columns)
-        self.hours.overwrite(untouched.unionByName(refreshed), batch, periods)
+            touched = broadcast_if_few(touched, touched.count())
+        hours = self._filled_hours(periods, touched)
+        if touched is not None:
+            hours = hours.unionByName(self._kept_hours(periods, touched))
+        self.hours.overwrite(hours, batch, periods)
 
     def publish_changes(self, batch: str) -> DataFrame:
         """Write and return the hours that a refresh added or moved, with both their prices."""
@@ -137,3 +150,18 @@ class HourlyStore:
         )
         self.changes.append(changed, batch)
         return self.changes.read().where(F.col("batch") == batch).drop("batch")
+
+    def _filled_hours(self, periods: list[str], touched: DataFrame | None) -> DataFrame:
+        """The hours that the current prices give for the ``touched`` zone-days, or for all."""
+        current, newest = self.points.table.read(periods), by_day("price")
+        pieces = newest.pack(with_day_time(current, self._market))
+        if touched is not None:
+            pieces = pieces.join(touched, ZONE_DAY, "left_semi")
+        days = newest.merge(newest.shuffle(pieces, sorting_tasks(current)))
+        return hourly_prices(fill_days(days, self._market)).drop("points", "quarters")
+
+    def _kept_hours(self, periods: list[str], touched: DataFrame) -> DataFrame:
+        """The stored hours of all other zone-days."""
+        stored, hours = self.hours.read(periods), by_day("price", "slots")
+        kept = hours.pack(with_day_time(stored, self._market)).join(touched, ZONE_DAY, "left_anti")
+        return unpack_days(hours, hours.shuffle(kept, sorting_tasks(stored)))

@@ -88,3 +88,12 @@ def test_a_group_is_added_up_across_batches(batch_size):
         ("g", 2, 4, 6.0, 1.0, "C", 2.0, "A"),
         *(("h", slot, 1, 7.0, 7.0, "A", 7.0, "A") for slot in range(3)),
     ]
+
+
+def test_an_hourly_refresh_moves_whole_days(spark, tmp_path, monkeypatch):
+    store, late = HourlyStore(spark, str(tmp_path)), NOON + 11 * HOUR
+    monkeypatch.setattr(store.hours, "overwrite", write := Mock(wraps=store.hours.overwrite))
+    store.refresh(points_frame(spark, [("A", late, 1.0), ("B", late, 2.0)]), "first")
+    store.refresh(points_frame(spark, [("A", late, 3.0, FETCHED + DAY)]), "second")
+    assert moves_whole_days(write.call_args.args[0])
+    assert rows(store.hours.read(), "zone", "ts", "price") == [("A", late, 3.0), ("B", late, 2.0)]
