@@ -1,14 +1,16 @@
 """Estimate a zone's missing hours from its peers, the other zones of its groups."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import local_hour
+from spotgrid.functions.clock import SLOTS_PER_HOUR, add_slots, local_hour, local_midnight
 from spotgrid.functions.dates import days_through
 from spotgrid.functions.numbers import clip
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.curves import hourly_prices
-from spotgrid.workspace import checkpoint
+from spotgrid.operators.curves import hour_means
+from spotgrid.operators.points import ZONE_DAY
+from spotgrid.operators.tuning import compute_once
+from spotgrid.workspace import materialize
 
 HELD_OUT_DAYS = (5, 15, 25)
 
@@ -30,7 +32,7 @@ def impute_gaps(curves: DataFrame, members: DataFrame, market: Market = OSLO) ->
     lesson = F.when(~held_out, clip(F.col("actual") - F.col("baseline"), PREMIUM_LIMIT))
     premium = F.avg(lesson).over(Window.partitionBy("zone", local_hour("ts", market)))
     return (
-        _peer_means(checkpoint(curves), members)
+        _peer_means(curves, members, market)
         .withColumn("estimate", F.col("baseline") + F.coalesce(premium, F.lit(0.0)))
         .withColumn("kind", F.when(F.isnull("actual"), "gap").when(held_out, "held_out"))
         .where("kind IS NOT NULL")
@@ -38,12 +40,12 @@ def impute_gaps(curves: DataFrame, members: DataFrame, market: Market = OSLO) ->
     )
 
 
-def _peer_means(curves: DataFrame, members: DataFrame) -> DataFrame:
+def _peer_means(curves: DataFrame, members: DataFrame, market: Market) -> DataFrame:
     """Each zone's ``actual`` price and its peers' mean, for the hours of its history that have one.
 
     Zones are never paired. Those in exactly the same groups form a circle and share their peers, so
     prices are summed per circle, then over circles with a group in common, and the zone's own price
-    is taken out again.
+    is taken out again. The hours of a zone-day stay in one row until after the last shuffle.
     """
     circles = members.groupBy("zone").agg(
         F.xxhash64(F.sort_array(F.collect_list("group_name"))).alias("circle")
@@ -51,29 +53,46 @@ def _peer_means(curves: DataFrame, members: DataFrame) -> DataFrame:
     memberships = members.join(circles, "zone").select("group_name", "circle").distinct()
     neighbours = memberships.join(memberships.toDF("group_name", "centre"), "group_name")
     neighbours = neighbours.select("circle", "centre").distinct()
+    days = curves.select(*ZONE_DAY, hour_means().alias("actuals"))
+    days = materialize(days.join(circles, "zone"))
+    circle_day = ["circle", "delivery_date"]
     around = (
-        hourly_prices(curves.join(circles, "zone").join(neighbours, "circle"))
-        .groupBy(F.col("centre").alias("circle"), "delivery_date", "ts")
-        .agg(F.sum(F.rint(F.col("price") / _GRAIN)).alias("grains"), F.count("*").alias("priced"))
+        days.join(neighbours, "circle")
+        .select(F.col("centre").alias("circle"), "delivery_date", "actuals")
+        .repartition(*circle_day)
+        .select(*circle_day, F.posexplode("actuals").alias("hour", "price"))
+        .groupBy(*circle_day, "hour")
+        .agg(F.sum(_grains(F.col("price"))).alias("grains"), F.count("price").alias("priced"))
+        .groupBy(circle_day)
+        .agg(F.sort_array(F.collect_list(F.struct("hour", "grains", "priced"))).alias("around"))
     )
-    hourly = hourly_prices(curves)
-    history = (
-        hourly.groupBy("zone")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            days_through(F.min("delivery_date"), F.max("delivery_date")).alias("delivery_date"),
-        )
-        .join(circles, "zone")
+    unpriced = (
+        days.groupBy("zone", "circle")
+        .agg(days_through(F.min("delivery_date"), F.max("delivery_date")).alias("delivery_date"))
         .withColumn("delivery_date", F.explode("delivery_date"))
+        .join(days.select(ZONE_DAY).hint("merge"), ZONE_DAY, "left_anti")
+        .withColumn("actuals", F.array().cast("array<double>"))
     )
-    actuals = hourly.select("zone", "ts", F.col("price").alias("actual"))
-    own_grains = F.coalesce(F.rint(F.col("actual") / _GRAIN), F.lit(0.0))
-    peers = F.col("priced") - F.isnotnull("actual").cast("int")
+    # A day is priced up to its end, so only a zone's first day has hours outside its history.
     return (
-        history.join(around.hint("merge"), ["circle", "delivery_date"])
-        .where("ts BETWEEN first_ts AND last_ts")
-        .join(actuals.hint("merge"), ["zone", "ts"], "left")
-        .where(peers > 0)
-        .withColumn("baseline", (F.col("grains") - own_grains) * _GRAIN / peers)
+        days.unionByName(unpriced)
+        .join(around.hint("merge"), circle_day)
+        .transform(compute_once, baselines=F.zip_with("around", "actuals", _mean_of_others))
+        .select(*ZONE_DAY, "actuals", "baselines")
+        .withColumn("first_day", F.min("delivery_date").over(Window.partitionBy("zone")))
+        .transform(compute_once, day_start=local_midnight("delivery_date", market))
+        .select("*", F.posexplode("baselines").alias("hour", "baseline"))
+        .withColumn("ts", add_slots("day_start", F.col("hour") * SLOTS_PER_HOUR))
+        .withColumn("actual", F.get("actuals", "hour"))
+        .where("baseline IS NOT NULL AND (delivery_date > first_day OR actual IS NOT NULL)")
     )
+
+
+def _grains(price: Column) -> Column:
+    return F.rint(price / _GRAIN)
+
+
+def _mean_of_others(hour: Column, own: Column) -> Column:
+    """The mean of an hour's summed prices without a zone's ``own``; null if none is left."""
+    peers = hour["priced"] - own.isNotNull().cast("int")
+    return F.try_divide((hour["grains"] - F.coalesce(_grains(own), F.lit(0.0))) * _GRAIN, peers)

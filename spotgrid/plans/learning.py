@@ -64,7 +64,7 @@ def negative_price_risk(
 def gap_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate missing hours from a zone's peers. Writes ``imputation_errors`` on held-out days."""
     tables = Tables(spark, data_dir)
-    estimates = checkpoint(imputation.impute_gaps(tables.curves(), tables.catalog().members()))
+    estimates = materialize(imputation.impute_gaps(tables.curves(), tables.catalog().members()))
     errors = forecast.absolute_errors(estimates, "estimate", "baseline")
     write_table(errors, f"{output_folder(spark, output_dir)}/imputation_errors")
     return estimates

@@ -97,3 +97,16 @@ def test_an_hourly_refresh_moves_whole_days(spark, tmp_path, monkeypatch):
     store.refresh(points_frame(spark, [("A", late, 3.0, FETCHED + DAY)]), "second")
     assert moves_whole_days(write.call_args.args[0])
     assert rows(store.hours.read(), "zone", "ts", "price") == [("A", late, 3.0), ("B", late, 2.0)]
+
+
+def test_gaps_are_imputed_by_whole_days(spark):
+    own = [("A", NOON, 15.0), ("A", NOON + 2 * DAY, 15.0)]
+    peer = [("B", at("2024-02-01") + offset * DAY, 10.0) for offset in range(4)]
+    members = small_frame(spark, MEMBERS, [("g", "A"), ("g", "B")])
+    estimates = imputation.impute_gaps(day_curves(points_frame(spark, own + peer)), members)
+    assert moves_whole_days(estimates)
+    # The zone has never had a price before noon, and so has no premium for those hours.
+    assert rows(estimates) == [
+        ("A", at("2024-02-02") + hour * HOUR, "gap", None, 10.0, 15.0 if hour % 24 >= 12 else 10.0)
+        for hour in range(36)
+    ]
