@@ -5,7 +5,12 @@ serves zones that it was not trained on.
 """
 
 import datetime
+import sys
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,15 +20,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import local_hour
+from spotgrid.functions.clock import SLOTS_PER_HOUR, add_slots, local_hour
 from spotgrid.functions.dates import is_weekend
 from spotgrid.functions.numbers import clip, sorted_quantile
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.curves import daily_prices, hourly_prices, price_days_ago, priced_part
+from spotgrid.operators.bundles import ENTRIES_AT_ONCE, list_sizes, opens_run, slices
+from spotgrid.operators.curves import daily_prices, hour_means, price_days_ago, priced_part
 from spotgrid.operators.points import ZONE_DAY
+from spotgrid.operators.tuning import compute_once
 from spotgrid.sinks.files import Versions
 from spotgrid.workspace import small_frame
 
+# The code that runs in tasks travels with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRICE_FEATURES = (
     "last_level",
     "last_close",
@@ -48,28 +58,52 @@ SHAPE_LIMIT = 40.0
 # Training takes larger moves and prices as this large, so that a few spikes cannot bend a model.
 OUTLIER_LIMIT = 150.0
 
+# Over how many earlier days each feature averages the shape of a local hour.
+_SHAPE_DAYS = {"last_shape": 1, "usual_shape": 14}
+_CLOCK_HOURS = 24
+
 
 def price_features(curves: DataFrame, market: Market = OSLO) -> DataFrame:
     """Every priced hour with its zone's recent level and the recent shape of its local hour."""
-    ranked = curves.withColumn("ranked", F.sort_array(priced_part()))
-    close = F.col("level") + clip(F.element_at("prices", -1) - F.col("level"), SHAPE_LIMIT)
+    levels = compute_once(curves, ranked=F.sort_array(priced_part())).select(
+        *ZONE_DAY,
+        "day_start",
+        sorted_quantile("ranked", 0.5).alias("level"),
+        F.element_at("prices", -1).alias("close"),
+        hour_means().alias("prices"),
+    )
+    close = F.col("level") + clip(F.col("close") - F.col("level"), SHAPE_LIMIT)
     zone_days = _by_day("zone")
-    days = ranked.withColumn("level", sorted_quantile("ranked", 0.5)).withColumns(
+    days = levels.withColumns(
         {
             "last_level": F.lag("level").over(zone_days),
             "last_close": F.lag(close).over(zone_days),
             "usual_level": F.avg("level").over(zone_days.rangeBetween(-28, -1)),
         }
     )
-    hour_days = _by_day("zone", "local_hour")
+
+    def start(hour: Column) -> Column:
+        return add_slots("day_start", hour * SLOTS_PER_HOUR)
+
+    hours = F.sequence(F.lit(0), F.size("prices") - 1)
+    shifted = F.transform(hours, lambda hour: local_hour(start(hour), market))
+    days = days.withColumns(
+        {
+            "usual_level": F.coalesce("usual_level", "last_level"),
+            "local_hours": F.when(F.size("prices") == _CLOCK_HOURS, hours).otherwise(shifted),
+        }
+    )
+    schema = days.withColumns(dict.fromkeys(_SHAPE_DAYS, F.col("prices"))).schema
+    # The windows have brought all days of a zone to one task.
     return (
-        hourly_prices(days.withColumn("usual_level", F.coalesce("usual_level", "last_level")))
-        .withColumn("local_hour", local_hour("ts", market))
-        .withColumn("shape", clip(F.col("price") - F.col("level"), SHAPE_LIMIT))
+        days.sortWithinPartitions("zone", F.unix_date("delivery_date"))
+        .mapInArrow(_with_recent_shapes, schema)
+        .select("*", F.posexplode("prices").alias("hour", "price"))
+        .where("price IS NOT NULL")
         .withColumns(
             {
-                "last_shape": F.avg("shape").over(hour_days.rangeBetween(-1, -1)),
-                "usual_shape": F.avg("shape").over(hour_days.rangeBetween(-14, -1)),
+                "ts": start(F.col("hour")),
+                **{name: F.get(name, "hour") for name in _SHAPE_DAYS},
                 "has_history": F.isnotnull("last_level"),
                 **_calendar_features(),
             }
@@ -86,7 +120,8 @@ def train_price_model(features: DataFrame, before: datetime.date) -> PipelineMod
     training = _training_rows(features.where("has_history"), before, prior)
     label = F.col("last_level") + clip(F.col("price") - F.col("last_level"), OUTLIER_LIMIT)
     regression = LinearRegression(solver="normal", regParam=0.001)
-    return _fit(regression, PRICE_FEATURES, training.withColumn("label", label))
+    condensed = _with_same_moments(training.select(*PRICE_FEATURES, label.alias("label")))
+    return _fit(regression, PRICE_FEATURES, condensed)
 
 
 def forecast_prices(
@@ -167,6 +202,61 @@ def area_under_curve(risks: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
 
 
+def _with_recent_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``_SHAPE_DAYS`` features, one value per hour, to days sorted by zone and date."""
+    earlier = []
+    for batch in batches:
+        for some in slices(batch, list_sizes(batch["prices"]), ENTRIES_AT_ONCE):
+            days = pa.concat_batches([*earlier, some])
+            earlier = [days[-max(_SHAPE_DAYS.values()) :]]
+            yield _recent_shapes(days)[-len(some) :]
+
+
+def _recent_shapes(days: pa.RecordBatch) -> pa.RecordBatch:
+    sizes = list_sizes(days["prices"])
+    prices = days["prices"].flatten().to_numpy(zero_copy_only=False)
+    day = np.repeat(np.arange(len(days)), sizes)
+    cell = day * _CLOCK_HOURS + days["local_hours"].flatten().to_numpy()
+    shapes = np.clip(prices - days["level"].to_numpy()[day], -SHAPE_LIMIT, SHAPE_LIMIT)
+    terms = (np.nan_to_num(shapes), ~np.isnan(shapes))
+    own = np.stack([np.bincount(cell, term, len(days) * _CLOCK_HOURS) for term in terms])
+    own = own.reshape(2, len(days), _CLOCK_HOURS)
+    zones = np.cumsum(opens_run(days.select(["zone"])))
+    dates = days["delivery_date"].cast(pa.int32()).to_numpy()
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    for name, span in _SHAPE_DAYS.items():
+        recent = np.zeros_like(own)
+        for back in range(span, 0, -1):
+            is_near = (zones[back:] == zones[:-back]) & (dates[back:] - dates[:-back] <= span)
+            recent[:, back:] += own[:, :-back] * is_near[:, None]
+        sums, counts = recent.reshape(2, -1)[:, cell]
+        means = sums / np.maximum(counts, 1)
+        days = days.append_column(name, pa.ListArray.from_arrays(offsets, means))
+    return days
+
+
+def _with_same_moments(rows: DataFrame) -> DataFrame:
+    """Two rows per column that have the means and covariances of all ``rows``.
+
+    A least-squares fit depends on nothing else, so it gives the same model for both. One aggregate
+    over all rows thus takes the place of two passes that build a vector for each.
+    """
+    columns = [F.lit(1.0), *map(F.col, rows.columns)]
+    ones, others = np.triu_indices(len(columns))
+    sums = rows.agg(*(F.sum(columns[a] * columns[b]) for a, b in zip(ones, others))).first()
+    moments = np.empty((len(columns), len(columns)))
+    moments[ones, others] = moments[others, ones] = np.array(sums) / sums[0]
+    means = moments[0, 1:]
+    covariances = moments[1:, 1:] - np.outer(means, means)
+    # Working on correlations keeps rounding noise out of a column that never varies.
+    deviations = np.sqrt(covariances.diagonal().clip(0))
+    scales = np.where(deviations > 0, deviations, 1)
+    variances, axes = np.linalg.eigh(covariances / np.outer(scales, scales))
+    steps = (axes * np.sqrt(len(means) * variances.clip(0))).T * deviations
+    schema = ", ".join(f"{name} double" for name in rows.columns)
+    return small_frame(rows.sparkSession, schema, (means + np.vstack([steps, -steps])).tolist())
+
+
 def _training_rows(features: DataFrame, before: datetime.date, prior: DataFrame) -> DataFrame:
     """The earlier days, and two ``prior`` rows that define the model where there is no history."""
     history = features.where(F.col("delivery_date") < F.lit(before))

@@ -35,7 +35,7 @@ def price_forecast(
     model = forecast.train_price_model(features, first_test_day)
     forecasts, _ = run_together(
         spark,
-        lambda: checkpoint(forecast.forecast_prices(model, features, first_test_day)),
+        lambda: materialize(forecast.forecast_prices(model, features, first_test_day)),
         lambda: forecast.save_model(spark, model, f"{folder}/price_model"),
     )
     errors = forecast.absolute_errors(forecasts, "forecast", "baseline")

@@ -110,3 +110,33 @@ def test_gaps_are_imputed_by_whole_days(spark):
         ("A", at("2024-02-02") + hour * HOUR, "gap", None, 10.0, 15.0 if hour % 24 >= 12 else 10.0)
         for hour in range(36)
     ]
+
+
+@pytest.mark.parametrize("batch_size", [1, 5, 99])
+def test_recent_shapes_reach_across_batches_but_not_across_zones(batch_size):
+    days = [(zone, offset) for zone in "AB" for offset in range(20) if offset != 3]
+    columns = {
+        "zone": [zone for zone, _ in days],
+        "delivery_date": [day("2024-01-01") + offset * DAY for _, offset in days],
+        "level": [1.0] * len(days),
+        "prices": [[None, offset + 1.0] for _, offset in days],
+        "local_hours": [[0, 1]] * len(days),
+    }
+    shaped = forecast._with_recent_shapes(pa.table(columns).to_batches(batch_size))
+    for (_, offset), row in zip(days, pa.Table.from_batches(shaped).to_pylist(), strict=True):
+        for name, span in ("last_shape", 1), ("usual_shape", 14):
+            earlier = [one for one in range(max(offset - span, 0), offset) if one != 3]
+            assert row[name] == pytest.approx([0, np.mean(earlier or [0])])
+
+
+def test_rows_with_the_same_moments_give_the_same_model(spark):
+    values = np.random.default_rng(1).normal(50, 20, (200, 3))
+    made = [(a, a + b, 0.0, 2 * a - b + noise) for a, b, noise in values.tolist()]
+    frame = small_frame(spark, "a double, b double, constant double, label double", made)
+    regression = LinearRegression(solver="normal", regParam=0.001)
+    whole, condensed = (
+        forecast._fit(regression, ("a", "b", "constant"), training).stages[-1]
+        for training in (frame, forecast._with_same_moments(frame))
+    )
+    wanted = pytest.approx([whole.intercept, *whole.coefficients], rel=1e-9)
+    assert [condensed.intercept, *condensed.coefficients] == wanted
