@@ -140,3 +140,14 @@ def test_rows_with_the_same_moments_give_the_same_model(spark):
     )
     wanted = pytest.approx([whole.intercept, *whole.coefficients], rel=1e-9)
     assert [condensed.intercept, *condensed.coefficients] == wanted
+
+
+def test_downloads_are_compared_by_whole_days(spark, tmp_path):
+    landing = downloads.PriceDownloads(spark, str(tmp_path))
+    wanted = small_frame(spark, "zone string, month_start date", [("A", day("2024-02-01"))])
+    for refresh, prices in (None, {0: 1.0, 1: 2.0, 2: 3.0}), ("again", {0: 1.0, 1: 4.0, 3: 5.0}):
+        points = points_frame(spark, [("A", NOON + n * HOUR, price) for n, price in prices.items()])
+        landing.download(wanted, downloads.archive_fetcher(points), refresh=refresh)
+    corrections = landing.corrections("again")
+    assert moves_whole_days(corrections)
+    assert rows(corrections, "old_price", "new_price") == [(None, 5.0), (2.0, 4.0), (3.0, None)]
