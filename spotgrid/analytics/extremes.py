@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions.clock import SLOTS_PER_HOUR, SLOT_MINUTES
 from spotgrid.functions.dates import month_start
 from spotgrid.functions.numbers import array_sum, six_decimals, sorted_quantile, total
+from spotgrid.operators.bundles import Bundling
 from spotgrid.operators.curves import explode_slots, priced_part
 from spotgrid.operators.points import ZONE_DAY
 from spotgrid.operators.spans import merge_spans_by_block
@@ -67,14 +68,15 @@ def dearest_of_month(hourly: DataFrame, count: int = 10) -> DataFrame:
 
 def spikes(hourly: DataFrame, threshold: float = 7.0) -> DataFrame:
     """The hours further than ``threshold`` median absolute deviations from their month's median."""
-    deviations = F.transform("hours.price", lambda price: F.abs(price - F.col("median_price")))
+    deviations = F.transform("prices", lambda price: F.abs(price - F.col("median_price")))
     return (
         _month_hours(hourly)
-        .withColumn("ranked", F.sort_array("hours.price"))
+        .withColumn("ranked", F.sort_array("prices"))
         .withColumn("median_price", sorted_quantile("ranked", 0.5))
         .withColumn("ranked", F.sort_array(deviations))
         .withColumn("mad", sorted_quantile("ranked", 0.5))
-        .select("zone", F.inline("hours"), "median_price", "mad")
+        .select("*", F.posexplode("hours").alias("place", "ts"))
+        .select("zone", "ts", F.get("prices", "place").alias("price"), "median_price", "mad")
         .withColumn("score", F.expr(f"if(mad >= {MIN_DEVIATION}, (price - median_price) / mad, 0)"))
         .where(six_decimals(F.abs("score")) > threshold)
     )
@@ -103,12 +105,12 @@ def battery_profit(hourly: DataFrame, capacity: int = 4, efficiency: float = 0.9
         "zone",
         "month_start",
         F.size("hours").cast("long").alias("hours"),
-        F.aggregate("hours.price", empty, trade)[0].alias("profit_eur"),
+        F.aggregate("prices", empty, trade)[0].alias("profit_eur"),
     )
 
 
 def _month_hours(hourly: DataFrame) -> DataFrame:
-    """One row per zone and month with its priced ``hours`` in time order: at most 745."""
-    return hourly.groupBy("zone", month_start("delivery_date").alias("month_start")).agg(
-        F.sort_array(F.collect_list(F.struct("ts", "price"))).alias("hours")
-    )
+    """One row per zone and month with at most 745 priced ``hours`` in order, and ``prices``."""
+    months = Bundling(["zone", "month_start"], ["hours"], ["prices"])
+    named = hourly.withColumnsRenamed({"ts": "hours", "price": "prices"})
+    return months.bundle(named.withColumn("month_start", month_start("delivery_date")))

@@ -151,3 +151,8 @@ def test_downloads_are_compared_by_whole_days(spark, tmp_path):
     corrections = landing.corrections("again")
     assert moves_whole_days(corrections)
     assert rows(corrections, "old_price", "new_price") == [(None, 5.0), (2.0, 4.0), (3.0, None)]
+
+
+def test_spikes_are_found_without_a_sorting_aggregate(spark, small_data):
+    plan = physical_plan(markets.price_spikes(spark, small_data))
+    assert not re.search("SortAggregate|ObjectHashAggregate", plan)
