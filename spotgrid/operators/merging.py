@@ -7,12 +7,15 @@ within a day would give a curve that neither published, so each zone-day comes f
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotgrid.functions.clock import local_date
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.points import usable_points
+from spotgrid.operators.bundles import Bundling
+from spotgrid.operators.points import ZONE_DAY, unpack_days, usable_points, with_day_time
+from spotgrid.workspace import materialize
+
+_ORIGIN = ["trust", "saved_at", "file_id"]
 
 
 def merge_sources(sources: Mapping[str, DataFrame], market: Market = OSLO) -> DataFrame:
@@ -25,24 +28,24 @@ def merge_sources(sources: Mapping[str, DataFrame], market: Market = OSLO) -> Da
     A source that also has a ``file_id`` consists of files that must not be mixed either. It gives
     a zone-day only the points of the file known last, and then of that with the highest id.
 
-    Each instant is settled first, by an aggregate. However often a day was downloaded or saved,
-    its window therefore sees at most one row per quarter-hour.
+    The sources are read once, into pieces of zone-days. An aggregate chooses each day's origin, and
+    only that origin's pieces are merged, however often the day was downloaded or saved.
     """
 
     def candidates(rank: int, name: str) -> DataFrame:
         points = usable_points(sources[name])
-        file = F.struct("known_at", "file_id") if "file_id" in points.columns else F.lit(None)
-        file = file.cast("struct<known_at: timestamp, id: bigint>")
-        origin = F.struct(F.lit(-rank).alias("trust"), file.alias("file"))
-        point = F.struct(origin.alias("origin"), "known_at", "price", F.lit(name).alias("source"))
-        return points.select("zone", "ts", point.alias("point"))
-
-    zone_day = Window.partitionBy("zone", local_date("ts", market))
-    return (
-        reduce(DataFrame.union, (candidates(*source) for source in enumerate(sources)))
-        .groupBy("zone", "ts")
-        .agg(F.max("point").alias("point"))
-        .withColumn("chosen", F.max("point.origin").over(zone_day))
-        .where("point.origin = chosen")
-        .select("zone", "ts", "point.price", "point.source", "point.known_at")
-    )
+        file = ["known_at AS saved_at", "bigint(file_id) AS file_id"]
+        if "file_id" not in points.columns:
+            file = ["timestamp(NULL) AS saved_at", "bigint(NULL) AS file_id"]
+        return points.selectExpr("zone", "ts", "known_at", "price", f"{-rank} AS trust", *file)
+
+    bundling = Bundling([*ZONE_DAY, *_ORIGIN], ["time"], ["known_at", "price"])
+    points = reduce(DataFrame.union, (candidates(*source) for source in enumerate(sources)))
+    pieces = bundling.pack(with_day_time(points, market))
+    # As part of a struct, a null zone equals itself.
+    pieces = materialize(pieces.withColumn("day", F.struct(*ZONE_DAY)))
+    origins = pieces.groupBy("day").agg(F.max(F.struct(*_ORIGIN)).alias("chosen"))
+    chosen = pieces.repartition("day").join(origins.hint("merge"), "day")
+    days = bundling.merge(chosen.where(F.struct(*_ORIGIN) >= F.col("chosen")))
+    source = F.get(F.lit(list(sources)), -F.col("trust")).alias("source")
+    return unpack_days(bundling, days).select("zone", "ts", "price", source, "known_at")

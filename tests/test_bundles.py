@@ -156,3 +156,11 @@ def test_downloads_are_compared_by_whole_days(spark, tmp_path):
 def test_spikes_are_found_without_a_sorting_aggregate(spark, small_data):
     plan = physical_plan(markets.price_spikes(spark, small_data))
     assert not re.search("SortAggregate|ObjectHashAggregate", plan)
+
+
+def test_sources_are_merged_by_whole_days_and_keep_their_nulls(spark):
+    schema = "zone string, ts timestamp, price double, known_at timestamp"
+    feed = [(None, NOON, 1.0, None), ("A", NOON, 9.0, None), ("A", NOON, 2.0, FETCHED)]
+    merged = merge_sources({"feed": small_frame(spark, schema, feed)})
+    assert moves_whole_days(merged)
+    assert rows(merged) == [(None, NOON, 1.0, "feed", None), ("A", NOON, 2.0, "feed", FETCHED)]
