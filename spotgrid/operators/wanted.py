@@ -83,14 +83,20 @@ class WantedDays:
         keys = ZONE_DAY
         if self._size.hot_days:
             keys = [*ZONE_DAY, "lane"]
-            own_lane = F.pmod(F.xxhash64(*order_days.columns), "lanes")
             every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-            order_days = self._with_lanes(order_days).withColumn("lane", own_lane).drop("lanes")
+            order_days = self.with_lane(order_days, *order_days.columns)
             supply = self._with_lanes(supply).withColumn("lane", every_lane).drop("lanes")
         if tasks > 1:
             order_days = order_days.repartition(tasks, *keys)
         return order_days.join(supply.hint("merge"), keys, how).drop("lane")
 
+    def with_lane(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add a ``lane`` that follows from some columns, and divides the overfull zone-days."""
+        if not self._size.hot_days:
+            return rows.withColumn("lane", F.lit(0))
+        lane = F.pmod(F.xxhash64(*columns), "lanes")
+        return self._with_lanes(rows).withColumn("lane", lane).drop("lanes")
+
     def _periods(self) -> list[range]:
         """``days`` without the longest stretches of months in which nothing is wanted."""
         gaps = [range(end, start) for (_, end), (start, _) in pairwise(sorted(self._size.months))]

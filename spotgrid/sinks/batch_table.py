@@ -102,9 +102,9 @@ class BatchTable:
         before, after = self._folders(commits[:version]), self._folders(commits[: version + 1])
         return [partition for partition in after if after[partition] != before.get(partition)]
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows."""
-        self.overwrite(rows, batch, partitions=[])
+    def append(self, rows: DataFrame, batch: str, into: Sequence[str] | None = None) -> None:
+        """Add rows. Naming the partitions that they fall ``into`` may save a shuffle."""
+        self._commit(rows, batch, [], into)
 
     def merge(
         self, rows: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -130,15 +130,20 @@ class BatchTable:
         self, rows: DataFrame, batch: str, partitions: Sequence[str] | None = None
     ) -> None:
         """Drop some or all partitions and add ``rows``, in one step."""
+        self._commit(rows, batch, partitions, partitions)
+
+    def _commit(
+        self, rows: DataFrame, batch: str, dropped: Sequence[str] | None, into: Sequence[str] | None
+    ) -> None:
         commits = self._commits.names()
         if batch in map(_batch_name, commits):
             return
         folders = {
             partition: kept
             for partition, kept in self._folders(commits).items()
-            if partitions is not None and partition not in partitions
+            if dropped is not None and partition not in dropped
         }
-        for partition, folder in self._write(rows, partitions).items():
+        for partition, folder in self._write(rows, into).items():
             folders.setdefault(partition, []).append(folder)
         if self._commits.names() != commits:
             raise RuntimeError(f"Another writer changed {self._path} during batch {batch}")

@@ -7,13 +7,16 @@ from spotgrid import schemas
 from spotgrid.functions.clock import local_date
 from spotgrid.functions.dates import Period
 from spotgrid.market import OSLO, Market
+from spotgrid.operators.bundles import Bundling, sorting_tasks
 from spotgrid.operators.curves import daily_prices, price_steps
 from spotgrid.operators.points import (
     ZONE_DAY,
     invalid_points,
     newest_prices,
+    unpack_days,
     usable_points,
     valid_points,
+    with_day_time,
 )
 from spotgrid.operators.rates import RateCalendar, convert_prices
 from spotgrid.operators.wanted import WantedDays
@@ -81,7 +84,8 @@ class NokFeedJob(StreamJob):
         self._market = market
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        self.feed.append(self.unseen_prices(rows), batch)
+        periods = self.feed.partitions_of(usable_points(rows))
+        self.feed.append(self.unseen_prices(rows), batch, periods)
 
     def unseen_prices(self, rows: DataFrame) -> DataFrame:
         """The prices among some points that the feed does not hold, converted."""
@@ -89,8 +93,15 @@ class NokFeedJob(StreamJob):
         dated = arrived.withColumn("delivery_date", local_date("ts", self._market))
         touched = WantedDays(dated, self._market)
         sent = touched.prune(self.feed.read(self.feed.partitions_of(arrived)))
-        sent = sent.withColumnRenamed("price_eur_mwh", "price")
-        unseen = arrived.distinct().join(sent.hint("merge"), arrived.columns, "left_anti")
+        sent = sent.selectExpr("zone", "ts", "price_eur_mwh AS price", "true AS was_sent")
+        # Adding zero turns a negative zero into the plain one.
+        both = sent.union(arrived.selectExpr("zone", "ts", "price + 0", "false"))
+        both = with_day_time(both, self._market)
+        # A zone-day can have any number of distinct prices, so an overfull one is divided.
+        in_lanes = WantedDays(both, self._market).with_lane(both, "time", "price")
+        distinct = Bundling([*ZONE_DAY, "lane"], ["time", "price"], ["was_sent"])
+        days = distinct.bundle(in_lanes, sorting_tasks(both))
+        unseen = unpack_days(distinct, days).where("NOT was_sent").select(arrived.columns)
         return convert_prices(unseen, RateCalendar(self._rates), self._market)
 
 

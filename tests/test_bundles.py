@@ -164,3 +164,11 @@ def test_sources_are_merged_by_whole_days_and_keep_their_nulls(spark):
     merged = merge_sources({"feed": small_frame(spark, schema, feed)})
     assert moves_whole_days(merged)
     assert rows(merged) == [(None, NOON, 1.0, "feed", None), ("A", NOON, 2.0, "feed", FETCHED)]
+
+
+def test_a_feed_finds_new_prices_by_whole_days(spark, tmp_path):
+    job = NokFeedJob(spark, str(tmp_path), rates_frame(spark, {"2024-01-31": 10.0}))
+    prices = [-0.0, *map(float, range(25_000)), 7.0]
+    unseen = job.unseen_prices(points_frame(spark, [("A", NOON, price) for price in prices]))
+    assert moves_whole_days(unseen)
+    assert rows(unseen, "price_eur_mwh") == [(price,) for price in range(25_000)]
