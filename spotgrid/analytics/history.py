@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spotgrid.functions.clock import add_slots, local_date, local_midnight, slots_between
 from spotgrid.functions.dates import month_start
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.points import ZONE_DAY
+from spotgrid.operators.points import ZONE_DAY, day_points, instant
 from spotgrid.operators.spans import merge_spans
 from spotgrid.workspace import materialize
 
@@ -19,32 +19,38 @@ from spotgrid.workspace import materialize
 _PIECE_SLOTS = 31 * 96
 
 
-def fill_history(current: DataFrame, market: Market = OSLO) -> DataFrame:
+def fill_history(points: DataFrame, market: Market = OSLO) -> DataFrame:
     """Every quarter-hour from a zone's first price to its last, carrying prices over any gap.
 
-    ``source_ts`` is where the price was published. Days are filled side by side; only their first
-    and last prices are lined up per zone, to see how far each last one must be carried.
+    The prices are the current ones among some usable ``points``, and ``source_ts`` is where each
+    was published. Days are filled side by side; only their first and last prices are lined up per
+    zone, to see how far each last one must be carried.
     """
-    day = Window.partitionBy("zone", local_date("source_ts", market)).orderBy("source_ts")
-    sources = current.select("zone", "price", F.col("ts").alias("source_ts")).withColumns(
-        {
-            "length": slots_between("source_ts", F.lead("source_ts").over(day)),
-            "opens_day": F.lag("source_ts").over(day).isNull(),
-        }
-    )
-    next_day_opens = F.lead("source_ts").over(Window.partitionBy("zone").orderBy("source_ts"))
+    days = day_points(points, market)
+    next_day_opens = F.lead("first_ts").over(Window.partitionBy("zone").orderBy("first_ts"))
     overnight = (
-        sources.where("opens_day OR length IS NULL")
-        .withColumn("reach", slots_between("source_ts", next_day_opens))
-        .where("length IS NULL")
-        .withColumn("length", F.coalesce("reach", F.lit(1)))
+        days.select(
+            "zone",
+            F.element_at("price", -1).alias("price"),
+            instant(F.element_at("time", -1)).alias("source_ts"),
+            instant(F.element_at("time", 1)).alias("first_ts"),
+        )
+        .withColumn("length", F.coalesce(slots_between("source_ts", next_day_opens), F.lit(1)))
         .withColumn("piece", F.expr(f"explode(sequence(0, length - 1, {_PIECE_SLOTS}))"))
         .repartition("zone", "source_ts", "piece")
     )
-    within_day = sources.where("length IS NOT NULL").withColumn("piece", F.lit(0))
+    ends = F.posexplode(F.slice("time", 2, F.size("time"))).alias("place", "end")
+    source_ts = instant(F.get("time", "place"))
+    within_day = days.select("*", ends).select(
+        "zone",
+        F.get("price", "place").alias("price"),
+        source_ts.alias("source_ts"),
+        slots_between(source_ts, instant("end")).alias("length"),
+        F.lit(0).alias("piece"),
+    )
     piece_end = F.least("length", F.col("piece") + _PIECE_SLOTS)
     return (
-        within_day.unionByName(overnight.drop("reach"))
+        within_day.unionByName(overnight.drop("first_ts"))
         .withColumn("age", F.explode(F.sequence("piece", piece_end - 1)))
         .select(
             "zone",

@@ -16,7 +16,7 @@ from spotgrid.workspace import output_folder
 
 def price_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's history on the quarter-hour grid, with prices carried over every gap."""
-    return history.fill_history(Tables(spark, data_dir).current_prices())
+    return history.fill_history(Tables(spark, data_dir).usable_points())
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

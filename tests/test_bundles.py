@@ -172,3 +172,8 @@ def test_a_feed_finds_new_prices_by_whole_days(spark, tmp_path):
     unseen = job.unseen_prices(points_frame(spark, [("A", NOON, price) for price in prices]))
     assert moves_whole_days(unseen)
     assert rows(unseen, "price_eur_mwh") == [(price,) for price in range(25_000)]
+
+
+def test_a_history_is_filled_with_one_window_over_its_days(spark, small_data):
+    filled = series.price_ffill(spark, small_data)
+    assert moves_whole_days(filled) and physical_plan(filled).count("Window [") == 1
