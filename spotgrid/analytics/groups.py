@@ -48,30 +48,30 @@ def group_index(curves: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def pair_spreads(curves: DataFrame, members: DataFrame) -> DataFrame:
+def pair_spreads(curves: DataFrame, members: DataFrame, block_size: int = 32) -> DataFrame:
     """Per month and pair of zones that share a group: their spread, agreement and correlation.
 
-    The pairs are the result, so they have to be formed. That happens once, on the catalog alone;
-    each pair then picks up its two zones' curves by key, and no group's prices meet in one task.
+    The pairs are the result, so they have to be formed, but no curve is shuffled once per pair. A
+    group is cut into blocks of about ``block_size`` zones, and each two blocks meet month by month.
+    Zones that share several groups are compared in the first of them.
     """
-    pairs = (
-        members.withColumnRenamed("zone", "zone_a")
-        .join(members.withColumnRenamed("zone", "zone_b"), "group_name")
-        .where("zone_a < zone_b")
-        .select("zone_a", "zone_b")
-        .distinct()
-    )
+    tile = ["group_name", "low", "high", "month_start"]
+    dealt = curves.join(_seats(members, block_size), "zone")
+    dealt = dealt.withColumn("month_start", month_start("delivery_date"))
+    own = ("zone", "groups", "block", "delivery_date", "prices")
     curves_a, curves_b = (
-        curves.selectExpr(f"zone AS zone_{side}", "delivery_date", f"prices AS prices_{side}")
-        for side in "ab"
+        dealt.select(*tile, *(F.col(name).alias(f"{name}_{side}") for name in own)) for side in "ab"
     )
+    # Equal dates would become a key of the join, and scatter a pair's month over the tasks.
+    is_pair = F.expr("""datediff(delivery_date_a, delivery_date_b) = 0 AND zone_a < zone_b
+        AND (low = high OR block_a != block_b)
+        AND array_min(array_intersect(groups_a, groups_b)) = group_name""")
     a, b = F.col("a"), F.col("b")
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        pairs.join(curves_a.hint("merge"), "zone_a")
-        .join(curves_b.hint("merge"), ["zone_b", "delivery_date"])
-        .withColumn("month_start", month_start("delivery_date"))
+        curves_a.join(curves_b.hint("merge"), tile)
+        .where(is_pair)
         .select("*", F.posexplode_outer("prices_a").alias("slot", "a"))
         .withColumn("b", F.get("prices_b", "slot"))
         .where("a IS NOT NULL AND b IS NOT NULL")
@@ -86,6 +86,19 @@ def pair_spreads(curves: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _seats(members: DataFrame, block_size: int) -> DataFrame:
+    """Each member with all its ``groups``, once per pair of blocks that its ``block`` is in."""
+    groups = members.groupBy("zone").agg(F.collect_list("group_name").alias("groups"))
+    sizes = members.groupBy("group_name").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    return (
+        members.join(groups, "zone")
+        .join(sizes, "group_name")
+        .withColumn("block", F.pmod(F.xxhash64("zone"), "blocks"))
+        .withColumn("facing", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+    )
+
+
 def _group_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ``_TOTALS`` of curves that are sorted by group, day and zone."""
     still_open = None

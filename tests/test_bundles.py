@@ -177,3 +177,14 @@ def test_a_feed_finds_new_prices_by_whole_days(spark, tmp_path):
 def test_a_history_is_filled_with_one_window_over_its_days(spark, small_data):
     filled = series.price_ffill(spark, small_data)
     assert moves_whole_days(filled) and physical_plan(filled).count("Window [") == 1
+
+
+def test_a_pair_is_compared_once_whatever_its_blocks_and_groups(spark):
+    prices = {zone: float(number) for number, zone in enumerate("ABCDEF")}
+    curves = day_curves(points_frame(spark, [(zone, NOON, prices[zone]) for zone in prices]))
+    members = [("g", zone) for zone in prices] + [("h", zone) for zone in "ABC"]
+    spreads = groups.pair_spreads(curves, small_frame(spark, MEMBERS, members), block_size=2)
+    assert "hashpartitioning(zone_b" not in physical_plan(spreads)
+    assert rows(spreads, "zone_a", "zone_b", "slots", "mean_spread") == [
+        (a, b, 48, prices[a] - prices[b]) for a in prices for b in prices if a < b
+    ]
