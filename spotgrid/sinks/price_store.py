@@ -15,7 +15,6 @@ from spotgrid.operators.points import (
     ZONE_DAY,
     by_day,
     newest_by_day,
-    newest_prices,
     unpack_days,
     usable_points,
     with_day_time,
@@ -91,9 +90,9 @@ class PriceStore:
         )
 
     def _reduce(self, entries: DataFrame) -> DataFrame:
-        first_seen = F.min("first_fetched_at").alias("first_fetched_at")
-        copies = F.sum("copies").alias("copies")
-        return newest_prices(entries, first_seen, copies)
+        newest = newest_by_day(first_fetched_at=np.minimum, copies=np.add)
+        days = newest.bundle(with_day_time(entries, self._market), sorting_tasks(entries))
+        return unpack_days(newest, days)
 
 
 class HourlyStore:

@@ -90,6 +90,15 @@ def test_a_group_is_added_up_across_batches(batch_size):
     ]
 
 
+def test_a_store_merges_whole_days(spark, tmp_path, monkeypatch):
+    store, later = PriceStore(spark, str(tmp_path)), FETCHED + DAY
+    monkeypatch.setattr(store.table, "overwrite", write := Mock(wraps=store.table.overwrite))
+    store.upsert(points_frame(spark, [("A", NOON, 2.0, later), ("A", NOON, 1.0, later)]), "new")
+    store.upsert(points_frame(spark, [("A", NOON, 9.0, FETCHED)]), "late")
+    assert moves_whole_days(write.call_args.args[0])
+    assert rows(store.table.read()) == [("A", NOON, 2.0, later, FETCHED, 3)]
+
+
 def test_an_hourly_refresh_moves_whole_days(spark, tmp_path, monkeypatch):
     store, late = HourlyStore(spark, str(tmp_path)), NOON + 11 * HOUR
     monkeypatch.setattr(store.hours, "overwrite", write := Mock(wraps=store.hours.overwrite))
