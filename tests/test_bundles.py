@@ -197,3 +197,10 @@ def test_a_pair_is_compared_once_whatever_its_blocks_and_groups(spark):
     assert rows(spreads, "zone_a", "zone_b", "slots", "mean_spread") == [
         (a, b, 48, prices[a] - prices[b]) for a in prices for b in prices if a < b
     ]
+
+
+def test_a_robust_level_needs_no_window_and_withstands_huge_prices(spark):
+    points = hourly_points("A", "2024-01-01", [-1e15, 1e15] + [10.01] * 22)
+    levels = distribution.robust_levels(price_steps(points_frame(spark, points)))
+    assert "Window" not in physical_plan(levels)
+    assert rows(levels, "slots", "robust_price") == [(96, pytest.approx(10.01))]
