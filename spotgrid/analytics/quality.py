@@ -23,7 +23,7 @@ from spotgrid.functions.numbers import is_finite, mean_of, total
 from spotgrid.functions.prices import EUR_MWH
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import day_curves, hour_quarters
-from spotgrid.operators.points import current_prices, usable_points
+from spotgrid.operators.points import usable_points
 from spotgrid.operators.wanted import WantedDays
 from spotgrid.workspace import materialize
 
@@ -175,7 +175,7 @@ def reconcile_archive(cells: DataFrame, points: DataFrame, market: Market = OSLO
     in_euros = cells.where(F.col("unit") == EUR_MWH).select("file_id", "zone", "ts", "price")
     dated = materialize(in_euros.withColumn("delivery_date", local_date("ts", market)))
     wanted = WantedDays(dated, market, days_per_task=CELLS_PER_TASK)
-    curves = day_curves(current_prices(wanted.prune(points)), market)
+    curves = day_curves(usable_points(wanted.prune(points)), market)
     slot = F.when(on_grid("ts"), slots_between("day_start", "ts"))
     quarters = hour_quarters()
     hourly = F.when(F.col("slot") % SLOTS_PER_HOUR == 0, mean_of(quarters))

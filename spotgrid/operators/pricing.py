@@ -16,7 +16,7 @@ from spotgrid.functions.windows import earlier_rows
 from spotgrid.market import OSLO, Market
 from spotgrid.operators.curves import day_curves, explode_slots, hour_quarters, with_day_bounds
 from spotgrid.operators.orders import order_days
-from spotgrid.operators.points import ZONE_DAY, current_prices
+from spotgrid.operators.points import ZONE_DAY, usable_points
 from spotgrid.operators.rates import RateCalendar, is_converted
 from spotgrid.operators.wanted import WantedDays
 from spotgrid.workspace import run_together
@@ -120,7 +120,7 @@ def _zone_day_supply(
     A range is wanted in full, so its last earlier price always lies on a wanted day. The window
     sees one row per day of a zone, not one per price or per order.
     """
-    curves = day_curves(current_prices(wanted.prune(points)), market)
+    curves = day_curves(usable_points(wanted.prune(points)), market)
     days = wanted.zone_days.join(curves.drop("day_start").hint("merge"), ZONE_DAY, "left")
     days = calendar.with_rate(days, "delivery_date").drop("source_date")
     closing = F.struct(

@@ -204,3 +204,7 @@ def test_a_robust_level_needs_no_window_and_withstands_huge_prices(spark):
     levels = distribution.robust_levels(price_steps(points_frame(spark, points)))
     assert "Window" not in physical_plan(levels)
     assert rows(levels, "slots", "robust_price") == [(96, pytest.approx(10.01))]
+
+
+def test_requests_are_priced_from_whole_days(spark, small_data):
+    assert moves_whole_days(extraction.day_ahead_prices(spark, small_data))
