@@ -206,5 +206,12 @@ def test_a_robust_level_needs_no_window_and_withstands_huge_prices(spark):
     assert rows(levels, "slots", "robust_price") == [(96, pytest.approx(10.01))]
 
 
+def test_the_percentiles_of_a_zone_are_exact(spark):
+    points = points_frame(spark, hourly_points("A", "2024-01-01", range(1, 10_001)))
+    found = records(distribution.approximate_percentiles(points).where("scope = 'zone'"))
+    wanted = {point: 100.0 * point for point in distribution.PERCENT_POINTS}
+    assert {row["percent_point"]: row["price"] for row in found} == wanted
+
+
 def test_requests_are_priced_from_whole_days(spark, small_data):
     assert moves_whole_days(extraction.day_ahead_prices(spark, small_data))
