@@ -213,5 +213,16 @@ def test_the_percentiles_of_a_zone_are_exact(spark):
     assert {row["percent_point"]: row["price"] for row in found} == wanted
 
 
+def test_a_duration_curve_does_not_shuffle_each_price_of_a_zone(spark):
+    points = points_frame(spark, hourly_points("A", "2024-01-01", range(24)))
+    curves = distribution.duration_curves(price_steps(points))
+    assert not re.search(r"hashpartitioning\(.*zone#\d+, price#", physical_plan(curves))
+    assert rows(curves, "scope", "time_percent", "price") == [
+        (scope, percent, 96 * (100 - percent) // 400)
+        for scope in ("all", "zone")
+        for percent in range(1, 101)
+    ]
+
+
 def test_requests_are_priced_from_whole_days(spark, small_data):
     assert moves_whole_days(extraction.day_ahead_prices(spark, small_data))
