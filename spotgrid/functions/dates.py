@@ -28,8 +28,12 @@ def month_start(day: ColumnOrName) -> Column:
 
 def delivery_period(ts: ColumnOrName, period: Period, market: Market = OSLO) -> Column:
     """The first day of the delivery day, week or month that an instant falls in."""
-    day = local_date(ts, market)
-    return day if period == "day" else F.trunc(day, period)
+    return period_start(local_date(ts, market), period)
+
+
+def period_start(day: ColumnOrName, period: Period) -> Column:
+    """A date itself, or the first day of its week or month."""
+    return column(day) if period == "day" else F.trunc(day, period)
 
 
 def days_through(first: ColumnOrName, last: ColumnOrName) -> Column:

@@ -40,6 +40,8 @@ class Bundling:
         folds: Further columns, each with the function that combines its non-null values, such as
             ``np.add`` or ``np.minimum``.
         entries_at_once: Only divides the work; it does not change the result.
+        defaults: For folded columns that rows may lack, the other column or the whole number that
+            stands in. Tasks fill them in, which is cheaper than sending them with every row.
     """
 
     keys: Sequence[str]
@@ -47,6 +49,7 @@ class Bundling:
     rank: Sequence[str] = ()
     folds: Mapping[str, np.ufunc] = field(default_factory=dict)
     entries_at_once: int = ENTRIES_AT_ONCE
+    defaults: Mapping[str, str | int] = field(default_factory=dict)
 
     @property
     def arrays(self) -> list[str]:
@@ -66,11 +69,15 @@ class Bundling:
 
     def pack(self, rows: DataFrame) -> DataFrame:
         """The rows as pieces, which look like bundles but may share a key. Nothing is shuffled."""
+        lacking = {name: one for name, one in self.defaults.items() if name not in rows.columns}
+        for name, one in lacking.items():
+            stand_in = F.col(one) if isinstance(one, str) else F.lit(one).cast("long")
+            rows = rows.withColumn(name, stand_in)
         rows = rows.select(*self.keys, *self.arrays)
         schema = StructType()
         for one in rows.schema:
             schema.add(one.name, one.dataType if one.name in self.keys else ArrayType(one.dataType))
-        return rows.mapInArrow(self._packed, schema)
+        return rows.drop(*lacking).mapInArrow(self._packed, schema)
 
     def shuffle(self, pieces: DataFrame, tasks: int | None = None) -> DataFrame:
         """Bring each key's pieces to one task, of ``tasks`` or of as many as their size needs."""
@@ -93,7 +100,12 @@ class Bundling:
             keys = rows.select(list(self.keys))
             starts = np.flatnonzero(opens_run(keys))
             sizes = np.diff(starts, append=len(rows))
-            yield self._settled(keys.take(starts), sizes, rows.select(self.arrays).columns)
+            values = [self._values(rows, name) for name in self.arrays]
+            yield self._settled(keys.take(starts), sizes, values)
+
+    def _values(self, rows: pa.RecordBatch, name: str) -> pa.Array:
+        source = name if name in rows.column_names else self.defaults[name]
+        return rows[source] if isinstance(source, str) else pa.repeat(source, len(rows))
 
     def _merged(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         still_open = []
@@ -180,6 +192,8 @@ def _sort_order(rows: pa.RecordBatch) -> np.ndarray:
 
 def _folded(values: pa.Array, starts: np.ndarray, fold: np.ufunc) -> pa.Array:
     """The non-null values of each run combined; null for a run without any."""
+    if not values.null_count:
+        return pa.array(fold.reduceat(values.to_numpy(), starts), values.type)
     counts = np.add.reduceat(values.is_valid().to_numpy(zero_copy_only=False), starts, dtype=int)
     has_any = counts > 0
     results = fold.reduceat(values.drop_null().to_numpy(), (np.cumsum(counts) - counts)[has_any])

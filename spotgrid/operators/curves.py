@@ -10,13 +10,21 @@ any other. It comes in two forms:
 """
 
 import operator
+import sys
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotgrid.functions import ColumnOrName, column
 from spotgrid.functions.clock import (
     DAY_SECONDS,
+    HOUR_SECONDS,
+    SLOT_SECONDS,
     SLOTS_PER_HOUR,
     add_slots,
     day_slots,
@@ -27,10 +35,19 @@ from spotgrid.functions.clock import (
 )
 from spotgrid.functions.numbers import mean_of, total, weighted_mean
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.points import ZONE_DAY, day_points, instant
+from spotgrid.operators.bundles import ENTRIES_AT_ONCE, list_sizes, slices
+from spotgrid.operators.points import ZONE_DAY, day_points, day_time, instant
 from spotgrid.operators.tuning import compute_once
 
+# The code travels with its tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _CURVE_COLUMNS = ("day_start", "prices", "point_slots")
+_SLOT_MICROS = SLOT_SECONDS * 1_000_000
+_HOUR_MICROS = HOUR_SECONDS * 1_000_000
+_HOURLY_DAYS_SCHEMA = (
+    "zone string, delivery_date date, time array<bigint>, price array<double>, slots array<int>"
+)
 
 
 def with_day_bounds(days: DataFrame, market: Market = OSLO) -> DataFrame:
@@ -107,15 +124,18 @@ def day_curves(points: DataFrame, market: Market = OSLO) -> DataFrame:
 
 def fill_days(days: DataFrame, market: Market = OSLO) -> DataFrame:
     """The :func:`day_curves` of prices that are already bundled by zone-day."""
-    slots = F.transform("time", lambda time: slots_between("day_start", instant(time)))
+    slots = F.transform("time", lambda time: ((time - F.col("start")) / _SLOT_MICROS).cast("int"))
     ends = F.concat(F.slice("point_slots", 2, F.size("point_slots")), F.array("day_slots"))
     held = F.zip_with("price", F.zip_with(ends, "point_slots", operator.sub), F.array_repeat)
     unpriced = F.array_repeat(F.lit(None).cast("double"), F.col("point_slots")[0])
     as_published = F.when(F.size("price") == F.col("day_slots"), F.col("price"))
     return (
         with_day_bounds(days, market)
+        .withColumn("start", day_time("day_start"))
         .transform(compute_once, point_slots=slots)
-        .transform(compute_once, prices=as_published.otherwise(F.concat(unpriced, F.flatten(held))))
+        # As a plain column this is compiled; inside the generator it would be interpreted.
+        .withColumn("prices", as_published.otherwise(F.concat(unpriced, F.flatten(held))))
+        .transform(compute_once, prices=F.col("prices"))
         .select(*ZONE_DAY, *_CURVE_COLUMNS)
     )
 
@@ -160,8 +180,37 @@ def hourly_prices(curves: DataFrame) -> DataFrame:
     )
 
 
+def hourly_days(curves: DataFrame) -> DataFrame:
+    """The ``time``, ``price`` and ``slots`` of :func:`hourly_prices`, as a bundle per zone-day."""
+    curves = curves.select(*ZONE_DAY, day_time("day_start").alias("start"), "prices")
+    return curves.mapInArrow(_hourly_days, _HOURLY_DAYS_SCHEMA)
+
+
 def price_days_ago(days: int) -> Column:
     """Over hourly prices: the zone's price exactly ``days`` times 24 hours earlier, or null."""
     seconds = F.unix_seconds("ts")
     same_time = Window.partitionBy("zone", F.pmod(seconds, DAY_SECONDS)).orderBy(seconds)
     return F.max("price").over(same_time.rangeBetween(-days * DAY_SECONDS, -days * DAY_SECONDS))
+
+
+def _hourly_days(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from map(_averaged, slices(batch, list_sizes(batch["prices"]), ENTRIES_AT_ONCE))
+
+
+def _averaged(curves: pa.RecordBatch) -> pa.RecordBatch:
+    """The priced hours of some curves, summed in the order of :func:`hour_quarters`."""
+    sizes = list_sizes(curves["prices"])
+    width = sizes.max() + -sizes.max() % SLOTS_PER_HOUR
+    grid = np.full((len(curves), width), np.nan)
+    grid[np.arange(width) < sizes[:, None]] = curves["prices"].flatten()
+    quarters = [grid[:, quarter::SLOTS_PER_HOUR] for quarter in range(SLOTS_PER_HOUR)]
+    slots = sum(~np.isnan(prices) for prices in quarters).astype(np.int32)
+    totals = reduce(np.add, (np.where(np.isnan(prices), 0.0, prices) for prices in quarters))
+    times = curves["start"].to_numpy()[:, None] + np.arange(slots.shape[1]) * _HOUR_MICROS
+    priced = slots > 0
+    offsets = np.append(0, np.cumsum(priced.sum(axis=1))).astype(np.int32)
+    days = curves.select(ZONE_DAY)
+    for name, values in {"time": times, "price": totals / slots.clip(1), "slots": slots}.items():
+        days = days.append_column(name, pa.ListArray.from_arrays(offsets, values[priced]))
+    return days

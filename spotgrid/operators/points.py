@@ -49,7 +49,12 @@ def with_day_time(rows: DataFrame, market: Market = OSLO) -> DataFrame:
     Unlike instants, such times repeat from day to day, and so take almost no room in a shuffle.
     """
     dated = rows.withColumn("delivery_date", local_date("ts", market))
-    return dated.withColumn("time", F.unix_micros("ts") - _date_micros())
+    return dated.withColumn("time", day_time("ts"))
+
+
+def day_time(ts: ColumnOrName) -> Column:
+    """The ``time`` of an instant on the row's ``delivery_date``."""
+    return F.unix_micros(ts) - _date_micros()
 
 
 def instant(time: ColumnOrName = "time") -> Column:

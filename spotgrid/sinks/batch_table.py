@@ -45,6 +45,8 @@ class BatchTable:
         layout: A name for the partitioning. Opening the table under another one is an error.
     """
 
+    _DATA_FOLDER = "data"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -90,11 +92,7 @@ class BatchTable:
 
     def change(self, batch: str) -> Change:
         """What an applied batch did to the table."""
-        version = self.batches().index(batch)
-        before = set(self.live_folders(version=version))
-        after = set(self.live_folders(version=version + 1))
-        kept, replaced, written = before & after, before - after, after - before
-        return Change(*(self._read(sorted(part)) for part in (kept, replaced, written)))
+        return Change(*map(self._read, self._changed_folders(batch)))
 
     def partitions_written(self, batch: str) -> list[str]:
         """The partitions to which an applied batch wrote rows."""
@@ -156,7 +154,7 @@ class BatchTable:
         return small_frame(self._spark, self._schema, [])
 
     def _write(self, rows: DataFrame, partitions: Sequence[str] | None) -> dict[str, str]:
-        attempt = f"data/{uuid.uuid4().hex}"
+        attempt = f"{self._DATA_FOLDER}/{uuid.uuid4().hex}"
         part = F.lit("all") if self._partition_by is None else self._partition_by
         rows = rows.select(*self._columns, part.alias("part"))
         # Every task writes a file per partition. Unless those are known to be few, rows are first
@@ -173,6 +171,13 @@ class BatchTable:
             if name.startswith("part=")
         }
 
+    def _changed_folders(self, batch: str) -> list[list[str]]:
+        """The folders of each part of a :class:`Change`."""
+        version = self.batches().index(batch)
+        before = set(self.live_folders(version=version))
+        after = set(self.live_folders(version=version + 1))
+        return [sorted(part) for part in (before & after, before - after, after - before)]
+
     def _folders(self, commits: list[str]) -> Folders:
         if not commits:
             return {}

@@ -1,6 +1,7 @@
 """The stored current prices, and the hourly table that is kept in step with them."""
 
 import uuid
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,11 @@ from pyspark.sql import functions as F
 from spotgrid.functions.clock import local_date
 from spotgrid.functions.dates import Period, delivery_period
 from spotgrid.market import OSLO, Market
-from spotgrid.operators.bundles import sorting_tasks
-from spotgrid.operators.curves import fill_days, hourly_prices
-from spotgrid.operators.points import (
-    ZONE_DAY,
-    by_day,
-    newest_by_day,
-    unpack_days,
-    usable_points,
-    with_day_time,
-)
+from spotgrid.operators.curves import fill_days, hourly_days
+from spotgrid.operators.points import ZONE_DAY, by_day, newest_by_day, usable_points
 from spotgrid.operators.tuning import broadcast_if_few
 from spotgrid.sinks.batch_table import BatchTable
+from spotgrid.sinks.day_table import DayTable, spread_days
 from spotgrid.workspace import materialize
 
 # A smaller move of an hourly mean is rounding and not a correction.
@@ -51,48 +45,35 @@ class PriceStore:
     def __init__(
         self, spark: SparkSession, path: str, market: Market = OSLO, period: Period = "month"
     ) -> None:
-        self.table = series_table(spark, path, self.SCHEMA, market, period)
-        self._market = market
+        newest = newest_by_day(first_fetched_at=np.minimum, copies=np.add)
+        newest = replace(newest, defaults={"first_fetched_at": "fetched_at", "copies": 1})
+        self.table = DayTable(spark, path, self.SCHEMA, newest, market, period)
 
     def load(self, points: DataFrame) -> None:
         """Make the store hold the current prices of ``points`` and nothing else."""
-        self.table.overwrite(self._reduce(self._entries(points)), f"load-{uuid.uuid4().hex}")
+        self.table.overwrite(self._entries(points), f"load-{uuid.uuid4().hex}")
 
     def upsert(self, points: DataFrame, batch: str) -> None:
         """Merge a named batch of downloaded points."""
-        self.table.merge(
-            self._entries(points), batch, lambda stored, new: self._reduce(stored.unionByName(new))
-        )
+        self.table.append(self._entries(points), batch)
 
     def outcomes(self, batch: str) -> DataFrame:
         """The store as a batch left it, with each row's ``previous_price`` and ``outcome``."""
-        kept, replaced, written = self.table.change(batch)
-        previous = replaced.select("zone", "ts", F.col("price").alias("previous_price"))
+        kept = self.table.change(batch).kept
         outcome = (
             F.when(F.isnull("previous_price"), "inserted")
             .when(F.col("price") != F.col("previous_price"), "updated")
             .otherwise("unchanged")
         )
         return (
-            written.join(previous, ["zone", "ts"], "left")
+            self.table.with_previous(batch, "price")
+            .withColumnRenamed("previous", "previous_price")
             .unionByName(kept.withColumn("previous_price", F.col("price")))
             .select("zone", "ts", "price", "fetched_at", "previous_price", outcome.alias("outcome"))
         )
 
     def _entries(self, points: DataFrame) -> DataFrame:
-        return usable_points(points).select(
-            "zone",
-            "ts",
-            "price",
-            "fetched_at",
-            F.col("fetched_at").alias("first_fetched_at"),
-            F.lit(1).cast("long").alias("copies"),
-        )
-
-    def _reduce(self, entries: DataFrame) -> DataFrame:
-        newest = newest_by_day(first_fetched_at=np.minimum, copies=np.add)
-        days = newest.bundle(with_day_time(entries, self._market), sorting_tasks(entries))
-        return unpack_days(newest, days)
+        return usable_points(points).select("zone", "ts", "price", "fetched_at")
 
 
 class HourlyStore:
@@ -111,8 +92,9 @@ class HourlyStore:
         self, spark: SparkSession, folder: str, market: Market = OSLO, period: Period = "month"
     ) -> None:
         self.points = PriceStore(spark, f"{folder}/current_prices", market, period)
-        self.hours = series_table(
-            spark, f"{folder}/hourly_prices", self.HOURS_SCHEMA, market, period
+        hours = by_day("price", "slots")
+        self.hours = DayTable(
+            spark, f"{folder}/hourly_prices", self.HOURS_SCHEMA, hours, market, period
         )
         self.changes = BatchTable(spark, f"{folder}/hourly_changes", self.CHANGES_SCHEMA)
         self._market = market
@@ -127,40 +109,31 @@ class HourlyStore:
         if batch in self.hours.batches():
             return
         periods = self.points.table.partitions_written(batch)
-        touched = None
+        current = self.points.table.days(periods).select(*ZONE_DAY, "time", "price")
         if self.hours.live_folders(periods):
             day = local_date("ts", self._market).alias("delivery_date")
             touched = materialize(usable_points(points).select("zone", day).distinct())
-            touched = broadcast_if_few(touched, touched.count())
-        hours = self._filled_hours(periods, touched)
-        if touched is not None:
-            hours = hours.unionByName(self._kept_hours(periods, touched))
+            count, stored = touched.count(), self.hours.days(periods)
+            touched = broadcast_if_few(touched, count)
+            kept = spread_days(stored.join(touched, ZONE_DAY, "left_anti"), stored.count())
+            filled = self._filled_hours(current.join(touched, ZONE_DAY, "left_semi"), count)
+            hours = filled.unionByName(kept)
+        else:
+            hours = self._filled_hours(current, current.count())
         self.hours.overwrite(hours, batch, periods)
 
     def publish_changes(self, batch: str) -> DataFrame:
         """Write and return the hours that a refresh added or moved, with both their prices."""
-        _, replaced, written = self.hours.change(batch)
-        old = replaced.select("zone", "ts", F.col("price").alias("old_price"))
+        written = self.hours.with_previous(batch, "price", changed_days_only=True)
         moved = F.abs(F.col("new_price") - F.col("old_price")) > CHANGE_TOLERANCE
         changed = (
             written.withColumns({"batch": F.lit(batch), "new_price": F.col("price")})
-            .join(old, ["zone", "ts"], "left")
+            .withColumnRenamed("previous", "old_price")
             .where(F.isnull("old_price") | moved)
         )
         self.changes.append(changed, batch)
         return self.changes.read().where(F.col("batch") == batch).drop("batch")
 
-    def _filled_hours(self, periods: list[str], touched: DataFrame | None) -> DataFrame:
-        """The hours that the current prices give for the ``touched`` zone-days, or for all."""
-        current, newest = self.points.table.read(periods), by_day("price")
-        pieces = newest.pack(with_day_time(current, self._market))
-        if touched is not None:
-            pieces = pieces.join(touched, ZONE_DAY, "left_semi")
-        days = newest.merge(newest.shuffle(pieces, sorting_tasks(current)))
-        return hourly_prices(fill_days(days, self._market)).drop("points", "quarters")
-
-    def _kept_hours(self, periods: list[str], touched: DataFrame) -> DataFrame:
-        """The stored hours of all other zone-days."""
-        stored, hours = self.hours.read(periods), by_day("price", "slots")
-        kept = hours.pack(with_day_time(stored, self._market)).join(touched, ZONE_DAY, "left_anti")
-        return unpack_days(hours, hours.shuffle(kept, sorting_tasks(stored)))
+    def _filled_hours(self, days: DataFrame, count: int) -> DataFrame:
+        """The hours that ``count`` zone-days of current prices give."""
+        return hourly_days(fill_days(spread_days(days, count), self._market))
